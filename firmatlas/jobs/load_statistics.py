@@ -1,0 +1,230 @@
+"""Loading the side sources: gzipped open-data tables, exported sheets and JSON slices of statistics.
+
+Their columns come from the files and may change, so each month of each is a table of its own, all
+text. A refused file is only a warning: readers go on seeing the latest month that was published.
+"""
+
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from firmatlas.functions.cleaning import SUPPRESSED_SYMBOL, clean, integer
+from firmatlas.functions.expressions import columns, literal, matches, named
+from firmatlas.operators.frames import constant_rows
+from firmatlas.operators.joins import lookup
+from firmatlas.operators.records import plain_column_name, with_fields
+from firmatlas.operators.snapshots import latest_deliveries
+from firmatlas.session import concurrently
+from firmatlas.sources.deliveries import text_file_records, with_content, with_sha256
+from firmatlas.sources.schemas import all_text
+from firmatlas.sources.storage import materialize
+from firmatlas.sources.warehouse import Draft, Warehouse
+
+log = logging.getLogger(__name__)
+
+PORTAL_ENDING, SHEET_ENDING = ".csv.gz", ".planilha.csv"
+SLICE_NAME = r"(?s)^(.+)_([0-9]{1,9})_de_([0-9]{1,9})\.json\z"
+LINEAGE_COLUMNS = ("arquivo_origem", "ingerido_em")
+
+CELL_SCHEMA = all_text(["d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "v", "arquivo_origem"]) + ", ingerido_em timestamp_ntz"
+PARSED_SLICES = "parsed_slices"
+PARSED_SLICES_SCHEMA = "sha256 string, cell map<string,string>"
+
+
+def read_side_table(warehouse: Warehouse, table: str, if_missing: str = CELL_SCHEMA) -> DataFrame:
+    """The latest published month of a side source; empty, with the given schema, if it was never loaded."""
+    months = [name for name in warehouse.table_names() if name.rpartition("/")[0] == f"side_{table}"]
+    return warehouse.read(max(months, default=f"side_{table}/"), if_missing)
+
+
+def load_portal_tables(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Load each ``<table>.csv.gz`` strictly: one damaged record refuses the file, and so does having none."""
+    records = _csv_records(deliveries, PORTAL_ENDING)
+    status = (
+        "CASE WHEN damaged OR fewest_fields <> most_fields THEN 'malformed' "
+        "WHEN row_count = 0 THEN 'empty' ELSE 'published' END"
+    )
+    files = _per_file(
+        records,
+        PORTAL_ENDING,
+        fewest_fields="min(array_size(fields))",
+        most_fields="max(array_size(fields))",
+        row_count="count_if(record_id > 0)",
+        characters="sum(length(array_join(fields, ''))) FILTER (WHERE record_id > 0)",
+    ).withColumns(columns(status=status, column_names="header"))
+    _publish_csv_files(warehouse, records, files)
+    return _report(files, "column_names", "row_count", "null_cells", "characters")
+
+
+def load_sheet_exports(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Load each ``<table>.planilha.csv`` under plain column names, without its blank rows.
+
+    Short rows are filled with nulls, but every value needs a header that gives a name of its own.
+    """
+    records = _csv_records(deliveries, SHEET_ENDING)
+    has_value = "exists(fields, field -> field <> '')"
+    files = _per_file(
+        records,
+        SHEET_ENDING,
+        widest="max(array_max(transform(fields, (field, index) -> if(field = '', 0, index + 1))))",
+        row_count=f"count_if(record_id > 0 AND {has_value})",
+    )
+    plain_headers = constant_rows(
+        warehouse.spark,
+        [
+            (file.file_id, ",".join(map(plain_column_name, file.header or [])))
+            for file in files.select("file_id", "header").collect()
+        ],
+        file_id="bigint",
+        names="string",
+    ).selectExpr("file_id", "split(names, ',') AS column_names")
+    usable_names = "size(array_distinct(array_remove(column_names, '')))"
+    status = (
+        f"CASE WHEN damaged THEN 'malformed' WHEN {usable_names} < greatest(size(column_names), widest) "
+        "THEN 'bad_header' ELSE 'published' END"
+    )
+    files = files.join(plain_headers, "file_id").withColumns(columns(status=status))
+    _publish_csv_files(warehouse, records.where(has_value), files)
+    return _report(files, "column_names", "row_count", "null_cells")
+
+
+def load_statistic_slices(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """Merge the files ``<table>_<k>_de_<n>.json`` into a table, if all are there, readable and of one period.
+
+    Parsed slices are kept by digest, so a restart, or the arrival of the last slice, parses only new ones.
+    """
+    slices = with_sha256(with_content(latest_deliveries(deliveries.where(matches("name", SLICE_NAME)))))
+    _parse_new_slices(warehouse, slices)
+
+    def name_part(group: int) -> str:
+        return f"regexp_extract(name, {literal(SLICE_NAME)}, {group})"
+
+    listing = (
+        slices.select("month", "name", "sha256", *named(table_name=name_part(1), slice=f"int({name_part(2)})"))
+        .withColumns(columns(slices_expected=f"max(int({name_part(3)})) OVER (PARTITION BY month, table_name)"))
+        .withColumns(columns(is_wanted="slice BETWEEN 1 AND slices_expected"))
+    )
+    cells = lookup(warehouse.read(PARSED_SLICES, PARSED_SLICES_SCHEMA), materialize(listing), "sha256", "inner")
+    tables = _slice_tables(cells)
+
+    def draft(table: Row) -> Draft:
+        rows = cells.where(f"is_wanted AND month = {literal(table.month)} AND table_name = {literal(table.table_name)}")
+        return _draft(warehouse, table, rows, {name: _cell_field(name) for name in _storable(table.column_names)})
+
+    _publish(warehouse, tables.select("month", "table_name", "status", "column_names").collect(), draft)
+    details = ("period", "column_names", "cells", "suppressed_cells", "value_sum")
+    return tables.select("month", "table_name", "slices_expected", "slices_found", "status", *_if_published(details))
+
+
+def _parse_new_slices(warehouse: Warehouse, slices: DataFrame) -> None:
+    """Store one row per cell, with lower-case field names. A malformed slice gives a null cell."""
+    known = warehouse.read(PARSED_SLICES, PARSED_SLICES_SCHEMA).select("sha256").distinct()
+    new = lookup(slices, known, "sha256", "left_anti").dropDuplicates(["sha256"])
+    # Spark stops reading after the first JSON value. A second one behind it exposes any text in between.
+    wrapped = "concat('[', try_validate_utf8(string(content)), ',[]]')"
+    parsed = f"from_json({wrapped}, 'array<array<map<string,string>>>', map('allowSingleQuotes', 'false'))"
+    lowered = "transform(map_keys(cell), key -> lower(key))"
+    cells = (
+        new.selectExpr("sha256", f"{parsed} AS parsed")
+        .selectExpr("sha256", "explode_outer(CASE WHEN array_size(parsed) = 2 THEN parsed[0] END) AS cell")
+        .selectExpr(
+            "sha256",
+            f"CASE WHEN array_distinct({lowered}) = {lowered} THEN map_from_arrays({lowered}, map_values(cell)) END AS cell",
+        )
+    )
+    warehouse.publish(warehouse.draft(PARSED_SLICES, cells).appended())
+
+
+def _slice_tables(cells: DataFrame) -> DataFrame:
+    period, value = clean(_cell_field("d3c")), clean(_cell_field("v"))
+    status = (
+        "CASE WHEN slices_found < slices_expected OR slices_found = 0 THEN 'incomplete' WHEN malformed THEN 'malformed' "
+        "WHEN NOT one_period THEN 'mixed_period' ELSE 'published' END"
+    )
+    return materialize(
+        cells.withColumns(columns(cell="if(is_wanted, cell, NULL)"))
+        .withColumns(columns(period=period, value=value))
+        .groupBy("month", "table_name", "slices_expected")
+        .agg(
+            *named(
+                slices_found="int(count(DISTINCT if(is_wanted, slice, NULL)))",
+                malformed="bool_or(is_wanted AND cell IS NULL)",
+                one_period="count(period) = count(cell) AND min(period) = max(period)",
+                period="min(period)",
+                column_names="sort_array(array_distinct(flatten(collect_set(map_keys(cell)))))",
+                cells="count(cell)",
+                suppressed_cells=f"count_if(value = '{SUPPRESSED_SYMBOL}')",
+                value_sum=f"try_sum({integer('value', 'bigint')})",
+            )
+        )
+        .withColumns(columns(status=status))
+    )
+
+
+def _cell_field(name: str) -> str:
+    return f"try_element_at(cell, {literal(name)})"
+
+
+def _csv_records(deliveries: DataFrame, ending: str) -> DataFrame:
+    files = latest_deliveries(deliveries.where(f"endswith(name, '{ending}')"))
+    return materialize(with_fields(text_file_records(files, ","), ",").drop("record"))
+
+
+def _per_file(records: DataFrame, ending: str, **measures: str) -> DataFrame:
+    """Each file's header and health, and the given measures, which must include ``row_count``."""
+    return (
+        records.groupBy("file_id", "month", *named(table_name=f"left(name, length(name) - {len(ending)})"))
+        .agg(
+            *named(
+                header="max(fields) FILTER (WHERE record_id = 0)",
+                damaged="bool_or(damaged OR record_id IS NOT NULL AND fields IS NULL)",
+                filled_cells="coalesce(sum(array_size(array_remove(fields, ''))) FILTER (WHERE record_id > 0), 0)",
+                **measures,
+            )
+        )
+        .withColumns(columns(null_cells="row_count * array_size(header) - filled_cells"))
+    )
+
+
+def _publish_csv_files(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
+    def draft(file: Row) -> Draft:
+        cells = {name: f"nullif(get(fields, {index}), '')" for index, name in enumerate(_storable(file.column_names))}
+        return _draft(warehouse, file, records.where(f"file_id = {file.file_id} AND record_id > 0"), cells)
+
+    _publish(warehouse, files.select("month", "table_name", "status", "column_names", "file_id").collect(), draft)
+
+
+def _publish(warehouse: Warehouse, tables: list[Row], draft) -> None:
+    for table in tables:
+        if table.status != "published":
+            log.warning("%s of %s is refused as %s and keeps its earlier data", table.table_name, table.month, table.status)
+    writes = (partial(draft, table) for table in tables if table.status == "published")
+    warehouse.publish(*concurrently(warehouse.spark, writes))
+
+
+def _draft(warehouse: Warehouse, table: Row, rows: DataFrame, cells: Mapping[str, str]) -> Draft:
+    lineage = dict(zip(LINEAGE_COLUMNS, ("name", "convert_timezone('UTC', localtimestamp())")))
+    values = [F.expr(value).alias(name) for name, value in {**cells, **lineage}.items()]
+    return warehouse.draft(f"side_{table.table_name}/{table.month}", rows.select(*values))
+
+
+def _storable(names: Sequence[str]) -> list[str]:
+    """Parquet needs distinct names, so a blank or repeated one gets its position appended."""
+    taken, result = set(LINEAGE_COLUMNS) | {""}, []
+    for position, name in enumerate(names, 1):
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        taken.add(name.lower())
+        result.append(name)
+    return result
+
+
+def _report(files: DataFrame, *details: str) -> DataFrame:
+    return files.select("month", "table_name", "status", *_if_published(details))
+
+
+def _if_published(details: Sequence[str]) -> list:
+    return named(**{name: f"CASE WHEN status = 'published' THEN {name} END" for name in details})
