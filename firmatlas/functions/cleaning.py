@@ -11,6 +11,11 @@ SPACES = " " + NO_BREAK_SPACE
 INTEGER = "-?[0-9]+"
 NUMBER = r"-?0*[0-9]{1,308}(?:\.[0-9]+)?"
 
+# yyyyMMdd for exactly the days that exist, so that no parser has to run, or fail, on each row.
+_MULTIPLE_OF_4 = "(?:0[48]|[2468][048]|[13579][26])"
+_EVERY_YEARS_DAYS = "(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+REAL_DAY = f"(?!0000)(?:[0-9]{{4}}(?:{_EVERY_YEARS_DAYS})|(?:[0-9][0-9]{_MULTIPLE_OF_4}|{_MULTIPLE_OF_4}00)0229)"
+
 # How the registry writes "no date".
 NO_DATE = ("0", "00000000")
 
@@ -52,7 +57,8 @@ def money(raw: str) -> str:
 
 def date(raw: str) -> str:
     """A real day written as yyyyMMdd."""
-    return _if_written_as(raw, "(?!0000)[0-9]{8}", f"try_to_date(trim({_castable(raw)}), 'yyyyMMdd')")
+    day = f"int({_castable(raw)})"
+    return _if_written_as(raw, REAL_DAY, f"make_date({day} div 10000, {day} div 100 % 100, {day} % 100)")
 
 
 def flag(raw: str) -> str:

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 Value = str | bool | int | float | dt.date | None
 
 
+def aliased(**expressions: str) -> list[str]:
+    """One expression per keyword, for ``selectExpr``."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
 def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for ``select`` and ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    """One column per keyword, for ``groupBy`` and ``agg``."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
 
 
 def columns(**expressions: str) -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """Validating establishment ids, and finding and masking personal tax ids."""
 
 import re
+from collections.abc import Callable
 
 from firmatlas.functions.expressions import literal, matches
 
@@ -21,11 +22,20 @@ SEPARATED_SITE_ID = r"(?<![0-9A-Z./-])[./-]*+(?:[0-9A-Z][./-]*+){12}(?:[0-9][./-
 CONTACT_NAME = re.compile("email|e_mail|tel|ddd|fax|contato", re.IGNORECASE)
 
 
-def site_id_fault(site_id: str) -> str:
-    """'format' or 'digits' for an invalid id; null for a valid or missing one."""
+def packed_id_half(site_id: str, half: int) -> str:
+    """The first (0) or second (1) seven bytes of an id as one number, from which single bytes are cheap to take."""
+    return f"bigint(conv(hex(substr(binary({site_id}), {1 + 7 * half}, 7)), 16, 10))"
+
+
+def site_id_fault(site_id: str, halves: tuple[str, str]) -> str:
+    """'format' or 'digits' for an invalid id, null for a valid or missing one, given its packed halves."""
+
+    def code_at(index: int) -> str:
+        return f"(shiftright({halves[index // 7]}, {8 * (6 - index % 7)}) & 255)"
+
     return (
         f"CASE WHEN NOT {matches(site_id, SITE_ID_FORMAT)} THEN 'format' "
-        f"WHEN NOT {_check_digits_hold(site_id, SITE_ID_WEIGHTS)} THEN 'digits' END"
+        f"WHEN NOT {_check_digits_hold(code_at, SITE_ID_WEIGHTS)} THEN 'digits' END"
     )
 
 
@@ -39,7 +49,8 @@ def person_id_runs(text: str) -> str:
 
 def valid_person_ids(text: str) -> str:
     """How many of the text's 11-digit runs have the check digits of a personal id."""
-    return f"size(filter({person_id_runs(text)}, run -> {_check_digits_hold('run', PERSON_ID_WEIGHTS)}))"
+    is_valid = _check_digits_hold(lambda index: f"ascii(substr(run, {index + 1}, 1))", PERSON_ID_WEIGHTS)
+    return f"size(filter({person_id_runs(text)}, run -> {is_valid}))"
 
 
 def masked(text: str) -> str:
@@ -59,14 +70,11 @@ def is_contact_column(name: str) -> bool:
     return CONTACT_NAME.search(name) is not None
 
 
-def _check_digits_hold(text: str, weight_sets: tuple[tuple[int, ...], ...]) -> str:
+def _check_digits_hold(code_at: Callable[[int], str], weight_sets: tuple[tuple[int, ...], ...]) -> str:
     """Each weight set checks the character after those it weighs. A character is worth its code minus 48."""
 
-    def value_at(position: int) -> str:
-        return f"(ascii(substr({text}, {position}, 1)) - 48)"
-
     def holds(weights: tuple[int, ...]) -> str:
-        total = " + ".join(f"{weight} * {value_at(position)}" for position, weight in enumerate(weights, 1))
-        return f"({total}) * 10L % 11 % 10 = {value_at(len(weights) + 1)}"
+        weighted_codes = " + ".join(f"{weight} * {code_at(index)}" for index, weight in enumerate(weights))
+        return f"({weighted_codes} - {48 * sum(weights)}) * 10 % 11 % 10 = {code_at(len(weights))} - 48"
 
     return f"({' AND '.join(map(holds, weight_sets))})"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from firmatlas.functions.expressions import named, one_of
+from firmatlas.functions.expressions import aliased, one_of
 from firmatlas.functions.file_names import is_archive_of
 from firmatlas.jobs.load_records import ParsedRecords, raw_table
 from firmatlas.operators.joins import lookup
@@ -113,12 +113,12 @@ def _manifest_rows(archives: DataFrame, counts: DataFrame, reject_limit: float)
         f"bool_and(is_sound) {entity_month} AND sum(rows_good) {entity_month} > 0 AND {reject_rate()} <= {reject_limit}"
     )
     tallies = {name: f"CASE WHEN is_sound THEN coalesce({name}, 0) END" for name in ("rows_good", "rows_rejected")}
-    return archives.join(counts.drop("extract_date", "bytes"), ["month", "archive", "entity"], "left").select(
+    return archives.join(counts.drop("extract_date", "bytes"), ["month", "archive", "entity"], "left").selectExpr(
         "month",
         "archive",
         "entity",
         "bytes",
         "sha256",
         "extract_date",
-        *named(**tallies, published=f"({published}) IS TRUE", load=LOAD_KEY),
+        *aliased(**tallies, published=f"({published}) IS TRUE", load=LOAD_KEY),
     )

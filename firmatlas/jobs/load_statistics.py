@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmatlas.functions.cleaning import SUPPRESSED_SYMBOL, clean, integer
-from firmatlas.functions.expressions import columns, literal, matches, named
+from firmatlas.functions.expressions import aliased, columns, literal, matches, named
 from firmatlas.operators.frames import constant_rows
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.records import plain_column_name, with_fields
@@ -103,7 +103,7 @@ def load_statistic_slices(warehouse: Warehouse, deliveries: DataFrame) -> DataFr
         return f"regexp_extract(name, {literal(SLICE_NAME)}, {group})"
 
     listing = (
-        slices.select("month", "name", "sha256", *named(table_name=name_part(1), slice=f"int({name_part(2)})"))
+        slices.selectExpr("month", "name", "sha256", *aliased(table_name=name_part(1), slice=f"int({name_part(2)})"))
         .withColumns(columns(slices_expected=f"max(int({name_part(3)})) OVER (PARTITION BY month, table_name)"))
         .withColumns(columns(is_wanted="slice BETWEEN 1 AND slices_expected"))
     )

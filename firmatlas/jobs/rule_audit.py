@@ -18,6 +18,7 @@ from firmatlas.operators.flat import STRATUM
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.joins import attach, lookup
 from firmatlas.operators.rules import RULES, STATEMENTS, Rule, Subject, scorecard, table_grains, tally, worst_breakdowns
+from firmatlas.operators.source_quality import with_id_fault
 from firmatlas.operators.staging import code_list_rows
 from firmatlas.registry import Registry
 from firmatlas.session import concurrently
@@ -147,7 +148,7 @@ def _directory_grains(registry: Registry) -> DataFrame:
 SUBJECT_ROWS: dict[Subject, Callable[[Registry], DataFrame]] = {
     Subject.SITE: _sites,
     Subject.SECONDARY_CODE: _secondary_codes,
-    Subject.OWNED_SITE: lambda registry: attach(registry.sites, [_company_details(registry)]),
+    Subject.SITE_IDENTITY: lambda registry: attach(with_id_fault(registry.sites), [_company_details(registry)]),
     Subject.BRANCH: _branches,
     Subject.ROOT: lambda registry: root_profiles(registry.sites),
     Subject.COMPANY: lambda registry: registry.companies,

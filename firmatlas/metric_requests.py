@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from firmatlas.codes import UNKNOWN_LABEL
-from firmatlas.functions.expressions import columns, literal, named
+from firmatlas.functions.expressions import aliased, columns, literal, named
 from firmatlas.functions.labels import size_label, status_label
 from firmatlas.operators import metrics
 from firmatlas.operators.dimensions import TOWN_REGIONS
@@ -116,4 +116,4 @@ def _with_dimensions(rows: DataFrame, family: Family, registry: Registry) -> Dat
         lacking = [name for name in attributes if name in family.dimensions and name not in rows.columns]
         if lacking:
             rows = lookup(rows, table().select(key, *lacking).dropDuplicates([key]), key)
-    return rows.select(*named(**{name: LABELS.get(name, name) for name in (*family.dimensions, *family.measures)}))
+    return rows.selectExpr(*aliased(**{name: LABELS.get(name, name) for name in (*family.dimensions, *family.measures)}))

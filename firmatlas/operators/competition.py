@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from firmatlas.codes import UNKNOWN_KEY, UNKNOWN_STATE
 from firmatlas.functions.arithmetic import density, ratio, rounded
-from firmatlas.functions.expressions import columns, named
+from firmatlas.functions.expressions import aliased, columns, named
 from firmatlas.operators.frames import asserted, stacked
 from firmatlas.operators.joins import lookup
 
@@ -71,11 +71,11 @@ def market_area(counts: DataFrame, towns: DataFrame, neighbours: DataFrame, hubs
         .where(f"has_local OR activity_key <> {UNKNOWN_KEY} AND neighbour_actives + metro_actives > 0")
     )
     area_actives = "(local_actives + neighbour_actives)"
-    result = lookup(markets, _surroundings(towns, neighbours, hubs), "town_key").select(
+    result = lookup(markets, _surroundings(towns, neighbours, hubs), "town_key").selectExpr(
         "activity_key",
         "town_key",
         "has_local",
-        *named(
+        *aliased(
             actives="local_actives",
             inactives="local_inactives",
             neighbours="cast(coalesce(neighbours, 0) AS int)",

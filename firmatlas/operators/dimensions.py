@@ -13,7 +13,7 @@ from firmatlas.errors import CheckFailed
 from firmatlas.functions.arithmetic import ratio, rounded
 from firmatlas.functions.cleaning import integer
 from firmatlas.functions.dates import CALENDAR_START, date_key
-from firmatlas.functions.expressions import array_of, literal, named
+from firmatlas.functions.expressions import aliased, array_of, literal, named
 from firmatlas.operators.frames import constant_rows, stacked
 
 # The calendar's Portuguese names, from January and from Monday.
@@ -82,8 +82,8 @@ def calendar_dimension(sites: DataFrame, as_of: dt.date | None) -> DataFrame:
     days = (
         spark.range((last_day - CALENDAR_START).days + 1)
         .selectExpr(f"date_add({literal(CALENDAR_START)}, cast(id AS int)) AS calendar_date")
-        .select(
-            *named(
+        .selectExpr(
+            *aliased(
                 date_key=date_key("calendar_date"),
                 calendar_date="calendar_date",
                 year="year(calendar_date)",

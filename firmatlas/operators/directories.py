@@ -12,7 +12,7 @@ from firmatlas.functions.cleaning import (
     number,
     statistic,
 )
-from firmatlas.functions.expressions import columns, literal, matches, named, one_of
+from firmatlas.functions.expressions import aliased, columns, literal, matches, named, one_of
 from firmatlas.sources.schemas import TRIP_THEMES
 
 CENTROID = rf"^POINT\(({NUMBER}) ({NUMBER})\)\z"
@@ -49,8 +49,8 @@ def stage_towns(raw: DataFrame) -> DataFrame:
     def coordinate(group: int) -> str:
         return f"cast(nullif(regexp_extract({clean('centroide')}, {literal(CENTROID)}, {group}), '') AS double)"
 
-    return raw.select(
-        *named(
+    return raw.selectExpr(
+        *aliased(
             town_key=integer("id_municipio"),
             town_code=code("id_municipio_rf", 4),
             town_name=clean("nome"),
@@ -79,8 +79,8 @@ def stage_towns(raw: DataFrame) -> DataFrame:
 
 def stage_activities(raw: DataFrame) -> DataFrame:
     """One row per activity subclass, with the code and name of each of its five levels."""
-    return raw.select(
-        *named(
+    return raw.selectExpr(
+        *aliased(
             activity_key=integer("subclasse"),
             subclass_code=code("subclasse", 7),
             subclass_name=clean("descricao_subclasse"),
@@ -98,8 +98,8 @@ def stage_activities(raw: DataFrame) -> DataFrame:
 
 def stage_town_years(raw: DataFrame) -> DataFrame:
     """Population, GDP and value added per town and year."""
-    return raw.select(
-        *named(
+    return raw.selectExpr(
+        *aliased(
             town_key=integer("id_municipio"),
             year=integer("ano"),
             population=integer("populacao", "bigint"),
@@ -112,15 +112,15 @@ def stage_town_years(raw: DataFrame) -> DataFrame:
 
 
 def stage_borders(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        *named(year=integer("ano"), town_key=integer("id_municipio_1"), neighbour_key=integer("id_municipio_2"))
+    return raw.selectExpr(
+        *aliased(year=integer("ano"), town_key=integer("id_municipio_1"), neighbour_key=integer("id_municipio_2"))
     )
 
 
 def stage_trips(raw: DataFrame) -> DataFrame:
     """The share of an origin's trips that go to a destination, per theme. Destination 0 means "others"."""
-    return raw.select(
-        *named(
+    return raw.selectExpr(
+        *aliased(
             link_id=integer("id", "bigint"),
             origin_key=integer("mun_origem"),
             destination=integer("mun_destino"),
@@ -132,8 +132,8 @@ def stage_trips(raw: DataFrame) -> DataFrame:
 
 def published_values(raw: DataFrame, table: str) -> DataFrame:
     """The clean rows of one statistical table, one value each."""
-    return raw.where(f"{clean('tabela')} = {literal(table)}").select(
-        *named(
+    return raw.where(f"{clean('tabela')} = {literal(table)}").selectExpr(
+        *aliased(
             town_key=integer("d1c"),
             variable=clean("d2c"),
             year=integer("d3c"),

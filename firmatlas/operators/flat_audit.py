@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from firmatlas import codes
 from firmatlas.functions.cleaning import clean, code, date, integer, trimmed
 from firmatlas.functions.dates import DAYS_PER_YEAR
-from firmatlas.functions.expressions import columns, fingerprint, literal, mapped, named, one_of
+from firmatlas.functions.expressions import aliased, columns, fingerprint, literal, mapped, named, one_of
 from firmatlas.functions.identifiers import masked
 from firmatlas.operators.facts import with_directory_keys, with_form
 from firmatlas.operators.flat import ACTIVE_LABEL, INACTIVE_LABEL, PLACE_LABELS
@@ -41,8 +41,8 @@ def flat_from_raw(
     """The flat table as an analyst would derive it by hand: no staging, and codes matched as numbers."""
     is_active = f"{integer('situacao')} = {codes.ACTIVE}"
     days = f"datediff(cast({mapped(MONTH, as_of_by_month)} AS date), {date('dat_inicio_atividade')})"
-    sites = raw_sites.select(
-        *named(
+    sites = raw_sites.selectExpr(
+        *aliased(
             month=MONTH,
             company=numeric_if_whole_column_is(raw_sites, "cnpj_raiz"),
             root=ROOT,
@@ -116,8 +116,8 @@ def flat_losses(
     raw_sites: DataFrame, raw_companies: DataFrame, forms: DataFrame, towns: DataFrame, activities: DataFrame
 ) -> DataFrame:
     """Sites that the flat table drops, with the reasons, and kept sites whose name it trims."""
-    sites = raw_sites.select(
-        *named(
+    sites = raw_sites.selectExpr(
+        *aliased(
             month=MONTH,
             root=ROOT,
             site_id=SITE_ID,

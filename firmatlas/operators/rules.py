@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from firmatlas import codes
 from firmatlas.functions.arithmetic import ratio
 from firmatlas.functions.expressions import literal, named, one_of
-from firmatlas.functions.identifiers import site_id_fault
 from firmatlas.functions.labels import size_label, status_label
 from firmatlas.operators.frames import constant_rows, spread, stacked
 
@@ -32,7 +31,7 @@ class Subject(Enum):
 
     SITE = "a site, knowing whether the registry lists its activity and town"
     SECONDARY_CODE = "one occurrence of a secondary code, knowing whether it is listed"
-    OWNED_SITE = "a site, knowing whether it has a company"
+    SITE_IDENTITY = "a site, knowing the fault of its id and whether it has a company"
     BRANCH = "a branch, with the profile of its root"
     ROOT = "the profile of a root"
     COMPANY = "a company"
@@ -183,8 +182,8 @@ RULES = (
         Subject.ROOT,
         Clause("head_offices <> 1", "if(head_offices > 1, '2+', string(head_offices))"),
     ),
-    _rule(17, "A site's id has valid check digits.", Subject.SITE, Clause(f"{site_id_fault('site_id')} IS NOT NULL")),
-    _rule(18, "A site belongs to a company.", Subject.OWNED_SITE, Clause("has_company IS NULL")),
+    _rule(17, "A site's id has valid check digits.", Subject.SITE_IDENTITY, Clause("fault IS NOT NULL")),
+    _rule(18, "A site belongs to a company.", Subject.SITE_IDENTITY, Clause("has_company IS NULL")),
     _rule(19, "A site's town is a listed code.", Subject.SITE, Clause("town_listed IS NULL")),
     _rule(
         20,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from firmatlas.functions import cleaning
 from firmatlas.functions.arithmetic import ratio
-from firmatlas.functions.expressions import columns, fingerprint, literal, named, one_of
-from firmatlas.functions.identifiers import site_id_fault
+from firmatlas.functions.expressions import aliased, columns, fingerprint, literal, named, one_of
+from firmatlas.functions.identifiers import packed_id_half, site_id_fault
 from firmatlas.operators.frames import stacked, unpivoted
 from firmatlas.operators.joins import attach, lookup
 from firmatlas.sources.storage import materialize
@@ -41,8 +41,8 @@ def duplicate_keys(raw: DataFrame, key: str, key_columns: Sequence[str], all_col
 
     The distinct counts are the costly part, so only the rows of repeated keys reach them.
     """
-    rows = raw.select(
-        "month", *named(key_value=key, spelling=fingerprint(key_columns), version=fingerprint(all_columns))
+    rows = raw.selectExpr(
+        "month", *aliased(key_value=key, spelling=fingerprint(key_columns), version=fingerprint(all_columns))
     ).where("key_value IS NOT NULL")
     repeated = rows.groupBy("key_value", "month").agg(*named(row_count="count(*)")).where("row_count > 1")
     return (
@@ -106,6 +106,12 @@ def directory_gaps(
     )
 
 
+def with_id_fault(sites: DataFrame) -> DataFrame:
+    """Add the ``fault`` of each site's id: 'format', 'digits', or null if it is valid or missing."""
+    halves = {f"id_half_{half}": packed_id_half("site_id", half) for half in (0, 1)}
+    return sites.withColumns(columns(**halves)).withColumns(columns(fault=site_id_fault("site_id", tuple(halves))))
+
+
 def invalid_site_ids(sites: DataFrame) -> DataFrame:
     """Each invalid id with its fault and its number of sites, and one severity for them all.
 
@@ -113,10 +119,9 @@ def invalid_site_ids(sites: DataFrame) -> DataFrame:
     severity, so the sites are validated only once.
     """
     tallies = materialize(
-        sites.where("site_id IS NOT NULL")
-        .selectExpr("site_id", f"{site_id_fault('site_id')} AS fault")
+        with_id_fault(sites)
         .groupBy(*named(site_id="CASE WHEN fault IS NOT NULL THEN site_id END"), "fault")
-        .agg(*named(sites="count(*)"))
+        .agg(*named(sites="count(site_id)"))
     )
     invalid = "sum(sites) FILTER (WHERE fault IS NOT NULL)"
     too_many = f"{invalid} > {TOLERATED_BAD_IDS} AND {invalid} > {TOLERATED_BAD_ID_SHARE} * sum(sites)"

@@ -4,48 +4,52 @@ from pyspark.sql import DataFrame
 
 from firmatlas.codes import CODE_WIDTHS
 from firmatlas.functions.cleaning import clean, code, date, flag, integer, money
-from firmatlas.functions.expressions import literal, named
+from firmatlas.functions.expressions import aliased, literal, named
 from firmatlas.sources.schemas import MONTH
 
 ROOT = code("cnpj_raiz", 8)
 SITE_ID = f"concat({ROOT}, {code('cnpj_ordem', 4)}, {code('cnpj_dv', 2)})"
 FORM_CODE = code("natureza_jur", 4)
 
+ADDRESS_COLUMNS = {
+    "street_type": clean("tip_logradouro"),
+    "street": clean("logradouro"),
+    "street_number": clean("num_logradouro"),
+    "address_extra": clean("compl_logradouro"),
+    "district": clean("bairro"),
+    "postcode": clean("cep"),
+    "declared_state": clean("uf"),
+}
+_SECONDARY_ENTRIES = f"transform(split(cnaes_secundarios, ','), entry -> {code('entry', 7)})"
+SITE_COLUMNS = {
+    "site_id": SITE_ID,
+    "root": ROOT,
+    "site_type": integer("ind_matriz_filial"),
+    "trade_name": clean("nome_fantasia"),
+    "status": integer("situacao"),
+    "status_date": date("dat_situacao"),
+    "reason_code": code("mot_situacao", 2),
+    "foreign_city": clean("cidade_exterior"),
+    "country_code": code("pais", 3),
+    "start_date": date("dat_inicio_atividade"),
+    "primary_code": code("cnae_principal", 7),
+    "secondary_codes": f"coalesce(array_compact({_SECONDARY_ENTRIES}), array())",
+    "secondary_text": clean("cnaes_secundarios"),
+    **ADDRESS_COLUMNS,
+    "town_code": code("municipio", 4),
+    "special_status": clean("sit_especial"),
+    "special_date": date("dat_sit_especial"),
+    "month": MONTH,
+}
+
 # The raw columns that break ties between a company's records, most significant first.
 COMPANY_TIE_BREAKS = ("natureza_jur", "razao_social", "capital_soc", "porte", "qualificacao_resp", "ente_fed_resp")
 
 
-def stage_sites(raw: DataFrame) -> DataFrame:
-    """One typed row per raw establishment row. Contact columns are left behind."""
-    entries = f"transform(split(cnaes_secundarios, ','), entry -> {code('entry', 7)})"
-    return raw.select(
-        *named(
-            site_id=SITE_ID,
-            root=ROOT,
-            site_type=integer("ind_matriz_filial"),
-            trade_name=clean("nome_fantasia"),
-            status=integer("situacao"),
-            status_date=date("dat_situacao"),
-            reason_code=code("mot_situacao", 2),
-            foreign_city=clean("cidade_exterior"),
-            country_code=code("pais", 3),
-            start_date=date("dat_inicio_atividade"),
-            primary_code=code("cnae_principal", 7),
-            secondary_codes=f"coalesce(array_compact({entries}), array())",
-            secondary_text=clean("cnaes_secundarios"),
-            street_type=clean("tip_logradouro"),
-            street=clean("logradouro"),
-            street_number=clean("num_logradouro"),
-            address_extra=clean("compl_logradouro"),
-            district=clean("bairro"),
-            postcode=clean("cep"),
-            declared_state=clean("uf"),
-            town_code=code("municipio", 4),
-            special_status=clean("sit_especial"),
-            special_date=date("dat_sit_especial"),
-            month=MONTH,
-        )
-    )
+def stage_sites(raw: DataFrame, with_address: bool = False) -> DataFrame:
+    """One typed row per raw establishment row. Contacts are always left behind, the address unless asked for."""
+    wanted = {name: value for name, value in SITE_COLUMNS.items() if with_address or name not in ADDRESS_COLUMNS}
+    return raw.selectExpr(*aliased(**wanted))
 
 
 def best_company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
@@ -58,7 +62,7 @@ def best_company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
     lacks = [f"{clean('razao_social')} IS NULL", f"coalesce({integer('natureza_jur')}, 0) = 0"]
     nulls_last = [f"{name} IS NULL, {name}" for name in COMPANY_TIE_BREAKS]
     return (
-        raw.select(*named(root=root, month=MONTH, record=f"struct({', '.join(lacks + nulls_last)})"))
+        raw.selectExpr(*aliased(root=root, month=MONTH, record=f"struct({', '.join(lacks + nulls_last)})"))
         .where("root IS NOT NULL")
         .groupBy("root", "month")
         .agg(*named(record="min(record)", source_rows="count(*)"))
@@ -68,10 +72,10 @@ def best_company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
 
 def stage_companies(raw: DataFrame) -> DataFrame:
     """One typed row per month and company root."""
-    return best_company_records(raw).select(
+    return best_company_records(raw).selectExpr(
         "month",
         "root",
-        *named(
+        *aliased(
             legal_name=clean("razao_social"),
             form_code=FORM_CODE,
             role_code=code("qualificacao_resp", 2),
@@ -85,13 +89,13 @@ def stage_companies(raw: DataFrame) -> DataFrame:
 
 def company_names(raw: DataFrame) -> DataFrame:
     """The clean legal name of every raw company record, chosen or not."""
-    return raw.select(*named(root=ROOT, name=clean("razao_social")))
+    return raw.selectExpr(*aliased(root=ROOT, name=clean("razao_social")))
 
 
 def stage_regime(raw: DataFrame) -> DataFrame:
     """One typed row per raw tax-regime row."""
-    return raw.select(
-        *named(
+    return raw.selectExpr(
+        *aliased(
             root=ROOT,
             in_simples=flag("opcao_simples"),
             simples_opt_in=date("dat_opcao_simples"),
@@ -106,8 +110,8 @@ def stage_regime(raw: DataFrame) -> DataFrame:
 
 def code_list_rows(raw: DataFrame, name: str) -> DataFrame:
     """The clean rows of one of the registry's code lists, repeats included."""
-    return raw.where(f"{clean('entidade')} = {literal(name)}").select(
-        *named(month=MONTH, code=code("codigo", CODE_WIDTHS[name]), label=clean("descricao"), raw_code="codigo")
+    return raw.where(f"{clean('entidade')} = {literal(name)}").selectExpr(
+        *aliased(month=MONTH, code=code("codigo", CODE_WIDTHS[name]), label=clean("descricao"), raw_code="codigo")
     )
 
 

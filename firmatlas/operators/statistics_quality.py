@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from firmatlas.functions.arithmetic import rounded
-from firmatlas.functions.expressions import named
+from firmatlas.functions.expressions import aliased, named
 from firmatlas.operators.directories import TOTAL_CELL
 from firmatlas.operators.frames import unpivoted
 from firmatlas.operators.joins import lookup
@@ -48,8 +48,8 @@ def gdp_off_components(town_years: DataFrame) -> DataFrame:
 
 
 def _findings(sums: DataFrame, check_name: str, error: str = "false", warn: str = "false") -> DataFrame:
-    return sums.select(
-        *named(
+    return sums.selectExpr(
+        *aliased(
             check_name=f"'{check_name}'",
             town_key="town_key",
             detail="string(detail)",

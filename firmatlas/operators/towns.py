@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from firmatlas.codes import UNKNOWN_KEY
 from firmatlas.functions.arithmetic import ratio, rounded
-from firmatlas.functions.expressions import columns, named
+from firmatlas.functions.expressions import aliased, columns, named
 from firmatlas.operators.directories import SECTORS, TOTAL_CELL
 from firmatlas.operators.frames import in_latest_year, spread, unpivoted
 from firmatlas.operators.joins import lookup
@@ -29,7 +29,7 @@ def sector_shares(town_years: DataFrame) -> DataFrame:
         in_latest_year(town_years, f"({total}) IS NOT NULL")
         .groupBy("town_key")
         .agg(*named(**{sector: f"max({sector})" for sector in SECTORS}))
-        .select("town_key", *named(**{f"{name}_pct": rounded(ratio(f"100 * {name}", total), 2) for name in SECTORS}))
+        .selectExpr("town_key", *aliased(**{f"{name}_pct": rounded(ratio(f"100 * {name}", total), 2) for name in SECTORS}))
     )
 
 

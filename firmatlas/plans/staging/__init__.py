@@ -22,7 +22,7 @@ def stage_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current month's sites with their full id and without contact data."""
-    return stage_sites(Registry.current(spark, data_dir).raw(SITES)).drop("secondary_text")
+    return stage_sites(Registry.current(spark, data_dir).raw(SITES), with_address=True).drop("secondary_text")
 
 
 def stage_tax_regime(spark: SparkSession, data_dir: str) -> DataFrame:
