@@ -38,7 +38,7 @@ def age_in_years(start: str, as_of: str) -> str:
 
 def cohort_is_eligible(cohort: str, years: int, as_of: str) -> str:
     """A cohort is judged only once its last member has had the full ``years`` to fail."""
-    return f"((make_date({cohort} + {years}, 12, 31) <= {as_of}) IS TRUE)"
+    return f"(({cohort} + {years} < year(date_add({as_of}, 1))) IS TRUE)"
 
 
 def survived(years: int) -> str:

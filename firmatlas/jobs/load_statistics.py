@@ -65,11 +65,11 @@ def load_sheet_exports(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
     Short rows are filled with nulls, but every value needs a header that gives a name of its own.
     """
     records = _csv_records(deliveries, SHEET_ENDING)
-    has_value = "exists(fields, field -> field <> '')"
+    has_value = "exists(fields, field -> field IS NOT NULL)"
     files = _per_file(
         records,
         SHEET_ENDING,
-        widest="max(array_max(transform(fields, (field, index) -> if(field = '', 0, index + 1))))",
+        widest="max(array_max(transform(fields, (field, index) -> if(field IS NULL, 0, index + 1))))",
         row_count=f"count_if(record_id > 0 AND {has_value})",
     )
     plain_headers = constant_rows(
@@ -179,9 +179,9 @@ def _per_file(records: DataFrame, ending: str, **measures: str) -> DataFrame:
         records.groupBy("file_id", "month", *named(table_name=f"left(name, length(name) - {len(ending)})"))
         .agg(
             *named(
-                header="max(fields) FILTER (WHERE record_id = 0)",
+                header="transform(max(fields) FILTER (WHERE record_id = 0), title -> coalesce(title, ''))",
                 damaged="bool_or(damaged OR record_id IS NOT NULL AND fields IS NULL)",
-                filled_cells="coalesce(sum(array_size(array_remove(fields, ''))) FILTER (WHERE record_id > 0), 0)",
+                filled_cells="coalesce(sum(array_size(array_compact(fields))) FILTER (WHERE record_id > 0), 0)",
                 **measures,
             )
         )
@@ -191,7 +191,7 @@ def _per_file(records: DataFrame, ending: str, **measures: str) -> DataFrame:
 
 def _publish_csv_files(warehouse: Warehouse, records: DataFrame, files: DataFrame) -> None:
     def draft(file: Row) -> Draft:
-        cells = {name: f"nullif(get(fields, {index}), '')" for index, name in enumerate(_storable(file.column_names))}
+        cells = {name: f"get(fields, {index})" for index, name in enumerate(_storable(file.column_names))}
         return _draft(warehouse, file, records.where(f"file_id = {file.file_id} AND record_id > 0"), cells)
 
     _publish(warehouse, files.select("month", "table_name", "status", "column_names", "file_id").collect(), draft)

@@ -17,9 +17,10 @@ REJECT_LIMIT = 0.0001
 
 
 def with_fields(records: DataFrame, separator: str) -> DataFrame:
-    """Add the ``fields`` of each ``record``: null if its quoting is broken, and '' for an empty field."""
+    """Add the ``fields`` of each ``record``: null as a whole if its quoting is broken, and null where empty."""
     guessed = records.withColumns(columns(fields=split_between_quotes("record", separator)))
-    return guessed.withColumns(columns(fields=split_fields("record", "fields", separator)))
+    fields = split_fields("record", "fields", separator)
+    return guessed.withColumns(columns(fields=f"transform({fields}, text -> if(octet_length(text) > 0, text, NULL))"))
 
 
 def parse_entity(records: DataFrame, entity: str) -> DataFrame:
@@ -35,7 +36,7 @@ def parse_entity(records: DataFrame, entity: str) -> DataFrame:
         .selectExpr("* EXCEPT (fields)", checked)
         .selectExpr(
             "record_id",
-            *(f"if(checked[{index}] = '', NULL, checked[{index}]) AS {name}" for index, name in enumerate(names)),
+            *(f"get(checked, {index}) AS {name}" for index, name in enumerate(names)),
             "archive AS arquivo_origem",
             f"month AS {MONTH}",
             f"{extract_date('member', 'month')} AS data_referencia",

@@ -11,7 +11,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmatlas.functions.expressions import columns, literal, one_of
+from firmatlas.errors import WarehouseUnfinished
+from firmatlas.functions.expressions import one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
 from firmatlas.sources.tables import SourceTables, checked_month, extract_dates
@@ -149,14 +150,10 @@ class Registry:
 
     def raw(self, name: str) -> DataFrame:
         """The selected months of a monthly source table, with their month also as ``month``."""
-        rows, month = self.tables[name], MONTH
+        rows = self.tables[name]
         if self._selection != EVERY_MONTH:
-            months = self.months if self._selection == LATEST_MONTH else self._selection
-            rows = rows.where(one_of(MONTH, months))
-            if len(months) == 1:
-                # As a constant, the month drops out of every join key and shuffle.
-                month = literal(months[0])
-        return rows.withColumns(columns(**{MONTH: month, "month": month}))
+            rows = rows.where(one_of(MONTH, self.months if self._selection == LATEST_MONTH else self._selection))
+        return rows.selectExpr("*", f"{MONTH} AS month")
 
     def code_list(self, name: str) -> DataFrame:
         return staging.code_list(self.raw("dominios"), name)
@@ -231,7 +228,7 @@ def built_registry(warehouse: Warehouse, tables: SourceTables) -> Registry:
     """The month that the warehouse was last built for, reading its stored sites instead of joining again."""
     warehouse.require_finished()
     if "built_month" not in warehouse.notes:
-        raise LookupError(f"nothing has been built at {warehouse.root}")
+        raise WarehouseUnfinished(f"nothing has been built at {warehouse.root}")
     month, as_of = warehouse.notes["built_month"], warehouse.notes["built_as_of"]
     registry = Registry(tables, month)
     registry.as_of_by_month = {month: as_of and dt.date.fromisoformat(as_of)}

@@ -64,7 +64,7 @@ class Location:
             stream.close()
         if files.exists(path) or not files.rename(draft, path):
             files.delete(draft, False)
-            raise FileExistsError(self.path)
+            raise FileExistsError(f"{self.path} already exists")
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
