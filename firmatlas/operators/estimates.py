@@ -42,16 +42,17 @@ def company_counts(sites: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def capital_quantiles(sites: DataFrame, by: Sequence[str]) -> DataFrame:
     """The median, 90th and 99th percentile of head offices' capital. Each is an amount that really occurs."""
+    # The group travels as one struct, so that groups with a null in their key match in the join below.
     amounts = sites.where("is_head_office AND capital IS NOT NULL").selectExpr(
-        *by, "capital", "cast(capital AS double) AS estimate"
+        f"struct({', '.join(by)}) AS stratum", "capital", "cast(capital AS double) AS estimate"
     )
     sketch = f"percentile_approx(estimate, {array_of(QUANTILES.values())}, {QUANTILE_ACCURACY})"
     estimates = materialize(
-        amounts.groupBy(*by)
+        amounts.groupBy("stratum")
         .agg(*named(head_offices="count(*)", estimates=sketch))
-        .selectExpr(*by, "head_offices", "posexplode(estimates) AS (position, estimate)")
+        .selectExpr("stratum", "head_offices", "posexplode(estimates) AS (position, estimate)")
     )
-    keys = [*by, "estimate"]
+    keys = ["stratum", "estimate"]
     blurred = estimates.where(f"abs(estimate) >= {EXACT_AS_DOUBLE}").select(*keys)
     if blurred.isEmpty():
         found = estimates.selectExpr("*", "cast(estimate AS decimal(18,2)) AS amount")
@@ -60,6 +61,5 @@ def capital_quantiles(sites: DataFrame, by: Sequence[str]) -> DataFrame:
         found = estimates.join(originals, keys, "left").selectExpr(
             "*", "coalesce(original, try_cast(estimate AS decimal(18,2))) AS amount"
         )
-    return found.groupBy(*by, "head_offices").agg(
-        *named(**{name: f"max(if(position = {index}, amount, NULL))" for index, name in enumerate(QUANTILES)})
-    )
+    quantiles = {name: f"max(if(position = {index}, amount, NULL))" for index, name in enumerate(QUANTILES)}
+    return found.groupBy("stratum", "head_offices").agg(*named(**quantiles)).select("stratum.*", "head_offices", *quantiles)

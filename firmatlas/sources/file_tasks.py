@@ -105,7 +105,10 @@ def _unpack_zip(stream: BinaryIO, name: str, record: bytes | None, separator: by
                         yield {"member": member.filename, "block": number, "data": block}
                 while content.read(BLOCK_BYTES):
                     pass
-    except DAMAGE:
+    except (*DAMAGE, OSError) as error:
+        # bzip2 reports damage as an OSError. Any other is a fault of the storage, and the task is retried.
+        if isinstance(error, OSError) and member.compress_type != zipfile.ZIP_BZIP2:
+            raise
         yield {"verdict": "bad_checksum"}
         return
     if len(members) == 1:
