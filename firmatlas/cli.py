@@ -17,16 +17,19 @@ from firmatlas.jobs.case_study import resolve_case, write_case_study
 from firmatlas.jobs.catalog import publish_to_catalog
 from firmatlas.jobs.load_archives import load_archives
 from firmatlas.jobs.load_records import load_records, with_loaded_tables
-from firmatlas.jobs.quality import record_run, run_checks
+from firmatlas.jobs.quality import QualityRun, record_run, run_checks
 from firmatlas.jobs.rule_audit import audit_rules
 from firmatlas.jobs.site_history import merge_arrived_months
+from firmatlas.jobs.update import update_from_deliveries
 from firmatlas.metric_requests import METRIC_NAMES, request_metrics
 from firmatlas.operators.metrics import GRAINS, Slice
+from firmatlas.operators.table_audit import EXPECTATIONS, audit_tables
 from firmatlas.plans.catalogue import all_queries
 from firmatlas.registry import EVERY_MONTH, LATEST_MONTH, SUMMARY_TABLE, Directories, Registry, built_registry
 from firmatlas.session import start_session
 from firmatlas.sources.deliveries import landed_deliveries, stored_records
 from firmatlas.sources.schemas import SITES
+from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 from firmatlas.streaming import intake, sites
@@ -47,6 +50,12 @@ class Commands:
         self._show(load_statistics.load_sheet_exports(self._warehouse, deliveries))
         self._show(load_statistics.load_statistic_slices(self._warehouse, deliveries))
 
+    def update(self) -> None:
+        """Load and build a landing folder's newest complete month, if it is new."""
+        deliveries = landed_deliveries(self.spark, self.options.landing)
+        month = update_from_deliveries(self._warehouse, deliveries, self._tables, self._case)
+        print(f"Built {month}." if month else "There is no newer complete month.")
+
     def load_records(self) -> None:
         """Load the table of unpacked records into raw tables."""
         self._show(load_records(self._warehouse, stored_records(self._tables["registros_csv"])))
@@ -81,6 +90,16 @@ class Commands:
         if run.failed:
             raise CheckFailed(f"some checks of {registry.month} ended in an error")
 
+    def audit(self) -> None:
+        """Check the stored facts and marts for their grain, keys and row conditions; fail on any error."""
+        self._warehouse.require_finished()
+        read = self._warehouse.read
+        grades = audit_tables({name: read(name) for name in EXPECTATIONS}, read("dim_town"), read("dim_activity"))
+        run = QualityRun(materialize(grades))
+        self._show(run.results.orderBy("table_name", "check_name"))
+        if run.failed:
+            raise CheckFailed("some stored tables failed their checks")
+
     def rules(self) -> None:
         """Audit the built month against the business rules and write the report."""
         self._show(audit_rules(self._built, self.options.output).orderBy("rule"))
@@ -136,7 +155,9 @@ class Commands:
     def _case(self) -> Case:
         options = self.options
         if options.town is None:
-            return Case(options.activity, PAINT_SHOP.town_key, PAINT_SHOP.state, tuple(options.suppliers), options.radius)
+            return Case(
+                options.activity, PAINT_SHOP.town_key, PAINT_SHOP.state, tuple(options.suppliers), options.radius
+            )
         towns = Directories(self._tables).towns
         return resolve_case(towns, options.activity, *options.town, options.suppliers, options.radius)
 
@@ -148,7 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmatlas", description="Market analytics on a national company registry.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    tables, warehouse, month, months, case = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    landing, tables, warehouse, month, months, case = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    landing.add_argument("--landing", required=True, help="folder with one subfolder of files per month")
     tables.add_argument("--tables", required=True, help="folder of the source tables")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     month.add_argument("--month", default=LATEST_MONTH, help="YYYY-MM; by default the latest")
@@ -165,8 +187,8 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    ingest = command(Commands.ingest, warehouse, months)
-    ingest.add_argument("--landing", required=True, help="folder with one subfolder of files per month")
+    command(Commands.update, landing, tables, warehouse, case)
+    ingest = command(Commands.ingest, landing, warehouse, months)
     ingest.add_argument("--force", action="store_true", help="also reload unchanged entities")
     for run in (Commands.load_records, Commands.import_history, Commands.refresh, Commands.history):
         command(run, tables, warehouse)
@@ -186,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command(Commands.stream, tables, warehouse)
     stream.add_argument("job", choices=("intake", "stock", "state"))
     stream.add_argument("--every", help="trigger interval, such as '5 minutes'")
+    command(Commands.audit, warehouse)
     command(Commands.unused, warehouse)
     query = command(Commands.query, tables)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -47,12 +47,19 @@ def build_warehouse(
     warehouse.publish(unfinished=True)
 
     sources = {ENRICHED_TABLE: registry.enriched, **_directory_tables(registry)}
-    *first, expected = concurrently(
-        warehouse.spark, [*_writes(warehouse, sources), lambda: materialize(expected_totals(registry))]
+    expected, _, *written = concurrently(
+        warehouse.spark,
+        [
+            lambda: materialize(expected_totals(registry)),
+            lambda: registry.directories.store("employment_cells"),
+            *_writes(warehouse, sources),
+        ],
     )
-    built = registry.over(warehouse.read(first[0]))
-    second = concurrently(warehouse.spark, _writes(warehouse, _site_tables(built, case)))
-    drafts = {draft.name: draft for draft in (*first, *second)}
+    drafts = {draft.name: draft for draft in written}
+    registry.directories.neighbours = warehouse.read(drafts["bridge_neighbours"])
+    built = registry.over(warehouse.read(drafts[ENRICHED_TABLE]))
+    written = concurrently(warehouse.spark, _writes(warehouse, _site_tables(built, case)))
+    drafts |= {draft.name: draft for draft in written}
 
     _verify(warehouse, drafts, expected, registry)
     warehouse.publish(
@@ -68,7 +75,9 @@ def build_warehouse(
 def expected_totals(registry: Registry) -> DataFrame:
     known = registry.directories
     return reconciliation.source_totals(
-        registry.sites, registry.companies, registry.code_list("naturezas"), known.towns, known.activities, registry.as_of
+        registry.sites, registry.companies, registry.code_list(
+            "naturezas"
+        ), known.towns, known.activities, registry.as_of
     )
 
 

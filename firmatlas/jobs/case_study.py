@@ -2,9 +2,10 @@
 
 import re
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmatlas.case import Case
 from firmatlas.functions.expressions import literal, named
@@ -12,6 +13,7 @@ from firmatlas.functions.identifiers import PERSON_ID_MASK, PERSON_ID_RUN
 from firmatlas.jobs import markdown
 from firmatlas.operators import scenarios, suppliers
 from firmatlas.operators.frames import side_by_side
+from firmatlas.operators.joins import lookup
 from firmatlas.operators.lifecycle import HORIZONS, cohort_members, pooled_survival
 from firmatlas.registry import Registry
 from firmatlas.session import concurrently
@@ -47,37 +49,17 @@ def compare_with_hub_and_state(registry: Registry, case: Case) -> DataFrame:
 
 
 def write_case_study(registry: Registry, case: Case, report_path: str) -> DataFrame:
-    """Write the study as a new Markdown file, and return its key figures as one row.
-
-    The registry is read once, for the sites of the case's class and its possible suppliers; every
-    section is then computed from that extract.
-    """
-    relevant = f"class_code = {literal(case.class_code)} OR {suppliers.may_supply(case)}"
-    focused = registry.over(materialize(registry.enriched().where(relevant)))
-    rivals = focused.over(focused.facts().where(f"activity_key = {case.activity_key}"))
-    known, in_town, in_state = registry.directories, f"town_key = {case.town_key}", f"state = {literal(case.state)}"
-
-    ranking, nearby = concurrently(
-        registry.spark,
-        [
-            lambda: materialize(rivals.competition().where(in_state)),
-            lambda: materialize(suppliers.nearby_suppliers(focused.facts(), known.towns, case)),
-        ],
-    )
-    survival = pooled_survival(cohort_members(rivals.facts().where(in_state)), by=[])
-    dynamics = rivals.dynamics().where(in_town)
-    names = known.towns.select("town_key", "town_name")
+    """Write the study as a new Markdown file, and return its key figures as one row."""
+    study = CaseStudy(registry, case)
     sections = {
-        "Market area": lambda: rivals.market_area().where(in_town),
-        "Town, shopping hub and state": lambda: compare_with_hub_and_state(focused, case).orderBy("scope"),
-        "Competitors": lambda: scenarios.competitors_by_size(
-            rivals.over(rivals.facts().where(in_town)).strata(), case
-        ).orderBy("status_label", "size_label"),
-        "State ranking": lambda: names.join(ranking, "town_key").orderBy(ranking.state_rank.asc_nulls_last(), "town_key"),
-        "Survival in the state": lambda: survival,
-        "Openings and closures": lambda: dynamics.orderBy("year", ascending=False),
-        "Supplier funnel": lambda: suppliers.supplier_funnel(focused.flat(), known.towns, case).orderBy("search"),
-        "Nearest suppliers": lambda: names.join(nearby, "town_key").orderBy("distance_km", "site_id"),
+        "Market area": study.market_area,
+        "Town, shopping hub and state": study.town_hub_state,
+        "Competitors": study.competitors,
+        "State ranking": study.state_ranking,
+        "Survival in the state": study.survival,
+        "Openings and closures": study.dynamics,
+        "Supplier funnel": study.supplier_funnel,
+        "Nearest suppliers": study.nearest_suppliers,
     }
 
     def render(heading: str) -> tuple[str, str]:
@@ -90,23 +72,72 @@ def write_case_study(registry: Registry, case: Case, report_path: str) -> DataFr
         concurrently(registry.spark, (partial(render, heading) for heading in sections)),
     )
     Location(registry.spark, report_path).create_text(re.sub(PERSON_ID_RUN, PERSON_ID_MASK, report))
-    return _key_figures(rivals, case, ranking.where(in_town), survival, dynamics, nearby)
-
-
-def _key_figures(
-    rivals: Registry, case: Case, standing: DataFrame, survival: DataFrame, dynamics: DataFrame, nearby: DataFrame
-) -> DataFrame:
-    known, in_town = rivals.directories, f"town_key = {case.town_key}"
-    actives = competitors_by_town(rivals, case)
-    next_door = scenarios.actives_next_door(known.neighbours.where(in_town), actives)
-    at_hub = known.hubs.where(in_town).selectExpr("hub_key AS town_key").join(actives, "town_key", "left")
-    return side_by_side(
-        standing.select("actives", "inactives", "density", "state_rank"),
-        survival.selectExpr(*(f"rate_{years}y AS survival_{years}y" for years in HORIZONS)),
-        dynamics.agg(*named(openings="sum(openings)", closures="sum(closures)")),
-        nearby.agg(*named(suppliers="count(*)", nearest_supplier_km="min(distance_km)")),
-        next_door.agg(*named(neighbour_actives="sum(actives)")),
-        at_hub.selectExpr("coalesce(actives, 0) AS hub_actives"),
-    ).selectExpr(
-        f"string({literal(rivals.month)}) AS month", f"date({literal(rivals.as_of)}) AS as_of", "*"
-    ).fillna(0, ["actives", "inactives", "openings", "closures", "neighbour_actives"])
+    return study.key_figures()
+
+
+class CaseStudy:
+    """The marts, cut to one case.
+
+    The registry is read once, for the sites of the case's class and its possible suppliers. Every
+    section runs the marts' own operators on that extract.
+    """
+
+    def __init__(self, registry: Registry, case: Case):
+        self.case, self.known = case, registry.directories
+        self.in_town, self.in_state = f"town_key = {case.town_key}", f"state = {literal(case.state)}"
+        relevant = f"class_code = {literal(case.class_code)} OR {suppliers.may_supply(case)}"
+        lookups = (partial(self.known.store, name) for name in ("populated_towns", "neighbours", "employment_cells"))
+        extract, *_ = concurrently(registry.spark, [lambda: materialize(registry.enriched().where(relevant)), *lookups])
+        self.relevant = registry.over(extract)
+        self.rivals = self.relevant.where(f"activity_key = {case.activity_key}")
+        self.local_rivals = self.rivals.where(self.in_town)
+
+    def competitors(self) -> DataFrame:
+        by_size = scenarios.competitors_by_size(self.local_rivals.strata(), self.case)
+        return by_size.orderBy("status_label", "size_label")
+
+    def state_ranking(self) -> DataFrame:
+        ranking = self._with_town_names(self.rivals.where(self.in_state).competition())
+        return ranking.orderBy(F.asc_nulls_last("state_rank"), "town_key")
+
+    def market_area(self) -> DataFrame:
+        return self.rivals.market_area().where(self.in_town)
+
+    def town_hub_state(self) -> DataFrame:
+        return compare_with_hub_and_state(self.relevant, self.case).orderBy("scope")
+
+    def survival(self) -> DataFrame:
+        return pooled_survival(cohort_members(self.rivals.facts().where(self.in_state)), by=[])
+
+    def dynamics(self) -> DataFrame:
+        return self.local_rivals.dynamics().orderBy(F.desc("year"))
+
+    def supplier_funnel(self) -> DataFrame:
+        return suppliers.supplier_funnel(self.relevant.flat(), self.known.towns, self.case).orderBy("search")
+
+    def nearest_suppliers(self) -> DataFrame:
+        return self._with_town_names(self._nearby).orderBy("distance_km", "site_id")
+
+    def key_figures(self) -> DataFrame:
+        actives = competitors_by_town(self.rivals, self.case)
+        next_door = scenarios.actives_next_door(self.known.neighbours.where(self.in_town), actives)
+        hub = self.known.hubs.where(self.in_town).selectExpr("hub_key AS town_key")
+        standing = self.rivals.where(self.in_state).competition().where(self.in_town)
+        figures = side_by_side(
+            standing.select("actives", "inactives", "density", "state_rank"),
+            self.survival().selectExpr(*(f"rate_{years}y AS survival_{years}y" for years in HORIZONS)),
+            self.dynamics().agg(*named(openings="sum(openings)", closures="sum(closures)")),
+            self._nearby.agg(*named(suppliers="count(*)", nearest_supplier_km="min(distance_km)")),
+            next_door.agg(*named(neighbour_actives="sum(actives)")),
+            hub.join(actives, "town_key", "left").selectExpr("coalesce(actives, 0) AS hub_actives"),
+        ).fillna(0, ["actives", "inactives", "openings", "closures", "neighbour_actives"])
+        month, as_of = literal(self.rivals.month), literal(self.rivals.as_of)
+        return figures.selectExpr(f"string({month}) AS month", f"date({as_of}) AS as_of", "*")
+
+    @cached_property
+    def _nearby(self) -> DataFrame:
+        return suppliers.nearby_suppliers(self.relevant.facts(), self.known.towns, self.case)
+
+    def _with_town_names(self, rows: DataFrame) -> DataFrame:
+        named_rows = lookup(rows, self.known.towns.select("town_key", "town_name"), "town_key")
+        return named_rows.select("town_name", *rows.columns)

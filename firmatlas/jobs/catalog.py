@@ -32,7 +32,9 @@ def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str
         raise ValueError(f"{', '.join(foreign)} in {database} were not published by this job and will not be replaced")
 
     drafts = concurrently(spark, (partial(_in_one_folder, warehouse, database, name) for name in chosen))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(str(warehouse.root / 'catalog' / database))}")
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(str(warehouse.root / 'catalog' / database))}"
+    )
     for name, draft in zip(chosen, drafts):
         table, location = f"`{database}`.{name}", literal(str(warehouse.root / draft.folders[0]))
         if name in existing and spark.table(table).schema.simpleString() == draft.schema.simpleString():

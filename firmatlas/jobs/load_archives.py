@@ -53,7 +53,9 @@ def load_archives(
     """
     chosen = _choose(complete_months(deliveries), months)
     deliveries = deliveries.where(one_of("month", chosen))
-    present = materialize(archive_versions(deliveries).selectExpr("month", "entity", "archive", "deliveries", "latest.*"))
+    present = materialize(
+        archive_versions(deliveries).selectExpr("month", "entity", "archive", "deliveries", "latest.*")
+    )
     stored = [load_key(month, name) for name in ENTITY_FIELDS for month in warehouse.partitions(raw_table(name))]
     loaded_before = warehouse.read(MANIFEST, MANIFEST_SCHEMA).where("published")
     changes = entity_changes(present, loaded_before, stored, force)

@@ -151,7 +151,9 @@ def load_records(warehouse: Warehouse, records: DataFrame, reject_limit: float =
     )
     warehouse.tidy()
     stored = stacked(
-        warehouse.read(raw_table(entity), raw_schema(entity)).selectExpr(f"{MONTH} AS month", "arquivo_origem AS archive")
+        warehouse.read(raw_table(entity), raw_schema(entity)).selectExpr(
+            f"{MONTH} AS month", "arquivo_origem AS archive"
+        )
         for entity in entities or REGISTRY_TABLES
     )
     stored_counts = stored.groupBy("month", "archive").agg(*named(rows_stored="count(*)"))

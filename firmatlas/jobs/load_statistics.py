@@ -29,7 +29,9 @@ PORTAL_ENDING, SHEET_ENDING = ".csv.gz", ".planilha.csv"
 SLICE_NAME = r"(?s)^(.+)_([0-9]{1,9})_de_([0-9]{1,9})\.json\z"
 LINEAGE_COLUMNS = ("arquivo_origem", "ingerido_em")
 
-CELL_SCHEMA = all_text(["d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "v", "arquivo_origem"]) + ", ingerido_em timestamp_ntz"
+CELL_SCHEMA = all_text(
+    ["d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "v", "arquivo_origem"]
+) + ", ingerido_em timestamp_ntz"
 PARSED_SLICES = "parsed_slices"
 PARSED_SLICES_SCHEMA = "sha256 string, cell map<string,string>"
 
@@ -200,7 +202,9 @@ def _publish_csv_files(warehouse: Warehouse, records: DataFrame, files: DataFram
 def _publish(warehouse: Warehouse, tables: list[Row], draft) -> None:
     for table in tables:
         if table.status != "published":
-            log.warning("%s of %s is refused as %s and keeps its earlier data", table.table_name, table.month, table.status)
+            log.warning(
+                "%s of %s is refused as %s and keeps its earlier data", table.table_name, table.month, table.status
+            )
     writes = (partial(draft, table) for table in tables if table.status == "published")
     warehouse.publish(*concurrently(warehouse.spark, writes))
 

@@ -30,7 +30,7 @@ class QualityRun:
 
 def run_checks(warehouse: Warehouse, registry: Registry) -> QualityRun:
     """Check the registry's months, replace their stored failing rows, and grade the checks from those rows."""
-    failures = monthly_failures(registry.facts(), registry.facts(regime=True), registry.companies)
+    failures = monthly_failures(registry.facts(), registry.companies, registry.regime)
     warehouse.publish(warehouse.draft(FAILURES, failures, "month").only(registry.months))
     stored = warehouse.read(FAILURES).where(one_of("month", registry.months))
     return QualityRun(graded(stored, MONTHLY_CHECKS, registry.months))

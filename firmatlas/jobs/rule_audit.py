@@ -20,7 +20,7 @@ from firmatlas.operators.joins import attach, lookup
 from firmatlas.operators.rules import RULES, STATEMENTS, Rule, Subject, scorecard, table_grains, tally, worst_breakdowns
 from firmatlas.operators.source_quality import with_id_fault
 from firmatlas.operators.staging import code_list_rows
-from firmatlas.registry import Registry
+from firmatlas.registry import TEXT_COLUMNS, Registry
 from firmatlas.session import concurrently
 from firmatlas.sources.storage import Location, materialize
 
@@ -29,13 +29,17 @@ ALL_RULES = range(1, 31)
 
 def evaluate_rules(registry: Registry, numbers: Iterable[int] = ALL_RULES) -> DataFrame:
     """Cases and violations per breakdown of the numbered rules."""
-    return stacked(count() for count in _tallies(registry, numbers))
+    return stacked(_tally(registry, rules) for rules in _by_subject(numbers))
 
 
 def audit_rules(registry: Registry, report_path: str) -> DataFrame:
     """Evaluate all rules, write the report as a new Markdown file, and return one row per rule."""
-    stored = (lambda count=count: materialize(count()) for count in _tallies(registry, ALL_RULES))
-    results = stacked(concurrently(registry.spark, stored))
+    groups, joined = _by_subject(ALL_RULES), registry.joined_once(without=TEXT_COLUMNS)
+
+    def store_tally(rules: list[Rule]) -> DataFrame:
+        return materialize(_tally(joined, rules))
+
+    results = stacked(concurrently(registry.spark, (partial(store_tally, rules) for rules in groups)))
     totals = scorecard(results, list(STATEMENTS))
     worst = worst_breakdowns(results, markdown.SHOWN_ROWS).orderBy("rule", "rank").drop("rank")
     _, total_rows, worst_rows = concurrently(
@@ -68,16 +72,16 @@ def verify_results(results: DataFrame) -> None:
         raise CheckFailed(f"a breakdown label looks like a personal or company id in {sorted(faults.revealing)}")
 
 
-def _tallies(registry: Registry, numbers: Iterable[int]) -> list[Callable[[], DataFrame]]:
+def _by_subject(numbers: Iterable[int]) -> list[list[Rule]]:
     wanted = {f"RN-{number:02d}" for number in numbers}
     if missing := sorted(wanted.difference(rule.code for rule in RULES)):
         raise CheckFailed(f"there is no result for {', '.join(missing)}")
+    groups = ([rule for rule in RULES if rule.subject is subject and rule.code in wanted] for subject in SUBJECT_ROWS)
+    return [rules for rules in groups if rules]
 
-    def count(rules: list[Rule]) -> DataFrame:
-        return tally(SUBJECT_ROWS[rules[0].subject](registry), rules)
 
-    by_subject = ([rule for rule in RULES if rule.subject is subject and rule.code in wanted] for subject in Subject)
-    return [partial(count, rules) for rules in by_subject if rules]
+def _tally(registry: Registry, rules: list[Rule]) -> DataFrame:
+    return tally(SUBJECT_ROWS[rules[0].subject](registry), rules)
 
 
 def _marked_if_listed(rows: DataFrame, registry: Registry, code_list: str, column: str, mark: str) -> DataFrame:
@@ -100,12 +104,9 @@ def _secondary_codes(registry: Registry) -> DataFrame:
     return _marked_if_listed(occurrences, registry, "cnaes", "code", "listed")
 
 
-def _company_details(registry: Registry) -> DataFrame:
-    return registry.companies.selectExpr("root", "month", "form_code", "size_code", "true AS has_company")
-
-
 def _regime_rows(registry: Registry) -> DataFrame:
-    rows = attach(registry.regime, [root_profiles(registry.sites), _company_details(registry)])
+    companies = registry.companies.selectExpr("root", "month", "form_code", "size_code", "true AS has_company")
+    rows = attach(registry.regime, [root_profiles(registry.sites), companies])
     return with_as_of(rows, registry.as_of_by_month)
 
 
@@ -145,16 +146,17 @@ def _directory_grains(registry: Registry) -> DataFrame:
     )
 
 
+# The rows of each subject, costliest first so that a concurrent audit does not end on a long tail.
 SUBJECT_ROWS: dict[Subject, Callable[[Registry], DataFrame]] = {
+    Subject.MART_GRAIN: _mart_grains,
+    Subject.REGIME_ROW: _regime_rows,
+    Subject.SECTOR: _sectors,
     Subject.SITE: _sites,
     Subject.SECONDARY_CODE: _secondary_codes,
-    Subject.SITE_IDENTITY: lambda registry: attach(with_id_fault(registry.sites), [_company_details(registry)]),
     Subject.BRANCH: _branches,
-    Subject.ROOT: lambda registry: root_profiles(registry.sites),
+    Subject.DIRECTORY_GRAIN: _directory_grains,
     Subject.COMPANY: lambda registry: registry.companies,
-    Subject.REGIME_ROW: _regime_rows,
-    Subject.SECTOR: _sectors,
+    Subject.SITE_IDENTITY: lambda registry: with_id_fault(registry.facts(company=True)),
+    Subject.ROOT: lambda registry: root_profiles(registry.sites),
     Subject.REGIME_GRAIN: lambda registry: table_grains({"simples": (registry.regime, ["root"])}),
-    Subject.MART_GRAIN: _mart_grains,
-    Subject.DIRECTORY_GRAIN: _directory_grains,
 }

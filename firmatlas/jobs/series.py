@@ -75,7 +75,9 @@ def series_totals(summary: DataFrame) -> DataFrame:
     return summary.groupBy("month").agg(*named(summary_rows="count(*)", mei_actives=mei_actives, **stock_sums()))
 
 
-def process_arrivals(warehouse: Warehouse, tables: SourceTables, months: str | Sequence[str] = EVERY_MONTH) -> DataFrame:
+def process_arrivals(
+    warehouse: Warehouse, tables: SourceTables, months: str | Sequence[str] = EVERY_MONTH
+) -> DataFrame:
     """Publish each month's summary in the order the months arrived, and report what became of each.
 
     A month older than the current one is a backfill: it fills the series and changes nothing else.

@@ -20,7 +20,11 @@ TOWN_PLACE = ("town_key", "town_name", "state", *TOWN_REGIONS, "metro_region")
 TOWN_ECONOMY = ("mean_income", "median_income", "tier", "tier_name", "in_cluster", "hub_key", "hub_name", "hub_share")
 ACTIVITY = (
     "activity_key",
-    *(f"{level}_{part}" for level in ("subclass", "class", "group", "division", "section") for part in ("code", "name")),
+    *(
+        f"{level}_{part}"
+        for level in ("subclass", "class", "group", "division", "section")
+        for part in ("code", "name")
+    ),
 )
 SIZE = ("size_key", "size_label")
 STATUS = ("status_key", "status_label")
@@ -116,4 +120,6 @@ def _with_dimensions(rows: DataFrame, family: Family, registry: Registry) -> Dat
         lacking = [name for name in attributes if name in family.dimensions and name not in rows.columns]
         if lacking:
             rows = lookup(rows, table().select(key, *lacking).dropDuplicates([key]), key)
-    return rows.selectExpr(*aliased(**{name: LABELS.get(name, name) for name in (*family.dimensions, *family.measures)}))
+    return rows.selectExpr(
+        *aliased(**{name: LABELS.get(name, name) for name in (*family.dimensions, *family.measures)})
+    )

@@ -9,10 +9,14 @@ from firmatlas import codes
 from firmatlas.functions.dates import in_calendar
 from firmatlas.functions.expressions import Value, columns, literal, named, one_of
 from firmatlas.functions.identifiers import masked
+from firmatlas.operators.facts import regime_members
 from firmatlas.operators.frames import constant_rows, stacked, unpivoted
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import attach, lookup
+from firmatlas.sources.storage import materialize
 
 ONLY_WARNS = None
+GRADE = "CASE WHEN failures = 0 THEN 'pass' WHEN failures > tolerated THEN 'error' ELSE 'warn' END"
+MEI_WITHOUT_SIMPLES = "in_mei AND NOT in_simples"
 
 
 @dataclass(frozen=True)
@@ -57,14 +61,14 @@ SITE_CHECKS = (
     not_in_future("start_future", "start_date", ONLY_WARNS),
     not_in_future("status_date_future", "status_date", ONLY_WARNS),
     Check("status_before_start", "status_date < start_date", "status_date", ONLY_WARNS),
+    Check("mei_without_simples", MEI_WITHOUT_SIMPLES, tolerated=ONLY_WARNS),
 )
-REGIME_CHECKS = (Check("mei_without_simples", "in_mei AND NOT in_simples", tolerated=ONLY_WARNS),)
 ID_CHECKS = (Check("id_repeated", "site_id IS NOT NULL", "row_count"),)
 COMPANY_CHECKS = (
     accepted_values("size_unknown", "size_code", codes.SIZE_LABELS),
     Check("root_repeated", "source_rows > 1", "source_rows", tolerated=100),
 )
-MONTHLY_CHECKS = (*SITE_CHECKS, *REGIME_CHECKS, *ID_CHECKS, *COMPANY_CHECKS)
+MONTHLY_CHECKS = (*SITE_CHECKS, *ID_CHECKS, *COMPANY_CHECKS)
 
 
 def failing_rows(frame: DataFrame, checks: Sequence[Check], keys: Sequence[str]) -> DataFrame:
@@ -81,12 +85,15 @@ def failing_rows(frame: DataFrame, checks: Sequence[Check], keys: Sequence[str])
     )
 
 
-def monthly_failures(sites: DataFrame, sites_with_regime: DataFrame, companies: DataFrame) -> DataFrame:
-    """The failing rows of all monthly checks."""
+def monthly_failures(sites: DataFrame, companies: DataFrame, regime: DataFrame) -> DataFrame:
+    """The failing rows of all monthly checks.
+
+    Sites are joined only to the roots whose regime flags conflict, which are usually few enough to broadcast.
+    """
+    conflicts = materialize(regime_members(regime).where(MEI_WITHOUT_SIMPLES))
     return stacked(
         [
-            failing_rows(sites, SITE_CHECKS, ["root", "site_id"]),
-            failing_rows(sites_with_regime, REGIME_CHECKS, ["root", "site_id"]),
+            failing_rows(attach(sites, [conflicts]), SITE_CHECKS, ["root", "site_id"]),
             failing_rows(repeated_keys(sites, ["site_id", "month"]), ID_CHECKS, ["site_id"]),
             failing_rows(companies, COMPANY_CHECKS, ["root"]),
         ]
@@ -103,12 +110,11 @@ def graded(failures: DataFrame, checks: Sequence[Check], months: Iterable[str])
         tolerated="bigint",
         failed="bigint",
     )
-    status = "CASE WHEN failures = 0 THEN 'pass' WHEN failures > tolerated THEN 'error' ELSE 'warn' END"
     return (
         stacked([expected, failures.selectExpr("month", "check_name", "1L AS failed")])
         .groupBy("month", "check_name")
         .agg(*named(failures="sum(failed)", tolerated="max(tolerated)"))
-        .withColumns(columns(status=status))
+        .withColumns(columns(status=GRADE))
         .drop("tolerated")
     )
 

@@ -62,4 +62,6 @@ def capital_quantiles(sites: DataFrame, by: Sequence[str]) -> DataFrame:
             "*", "coalesce(original, try_cast(estimate AS decimal(18,2))) AS amount"
         )
     quantiles = {name: f"max(if(position = {index}, amount, NULL))" for index, name in enumerate(QUANTILES)}
-    return found.groupBy("stratum", "head_offices").agg(*named(**quantiles)).select("stratum.*", "head_offices", *quantiles)
+    return found.groupBy("stratum", "head_offices").agg(*named(**quantiles)).select(
+        "stratum.*", "head_offices", *quantiles
+    )

@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from firmatlas import codes
-from firmatlas.functions.arithmetic import ratio, rounded, sum_of_tenths
+from firmatlas.functions.arithmetic import ratio, rounded, sum_of_tenths, weighted_mean
 from firmatlas.functions.expressions import columns, literal, named
 from firmatlas.functions.labels import size_label
 from firmatlas.operators.flat import ACTIVE_LABEL
 from firmatlas.operators.frames import stacked, unpivoted
-from firmatlas.operators.joins import attach
 
 STAR_DIMENSIONS = {
     "all": "'all'",
@@ -34,18 +33,21 @@ FLAT_DIMENSIONS = {
 }
 
 
-def breakdown(sites: DataFrame, dimensions: Mapping[str, str], roots: DataFrame | None = None) -> DataFrame:
+def shared_roots(sites: DataFrame) -> DataFrame:
+    """The roots with several sites, each repeated as ``shared_root``."""
+    per_root = sites.where("root IS NOT NULL").groupBy("root", "month").count()
+    return per_root.where("count > 1").selectExpr("root", "month", "root AS shared_root")
+
+
+def breakdown(sites: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
     """Sites, actives, head offices, exact companies and mean age for every member of each dimension.
 
-    Most roots have one site, and such a root is simply one more company wherever it appears. Only
-    roots with several sites keep their identity through the distinct count, so the shuffle does not
-    carry every root once per dimension. ``roots`` may give the same sites in a form cheaper to scan.
+    Most roots have one site, and such a root is simply one more company wherever it appears. Only a
+    site's ``shared_root`` goes through the distinct count, so the shuffle does not carry every root
+    once per dimension.
     """
-    per_root = (sites if roots is None else roots).where("root IS NOT NULL").groupBy("root", "month").count()
-    shared = per_root.where("count > 1").selectExpr("root", "month", "root AS shared_root")
     return (
-        attach(sites, [shared])
-        .selectExpr("*", _members(dimensions))
+        sites.selectExpr("*", _members(dimensions))
         .groupBy("dimension", "member")
         .agg(
             *named(
@@ -205,5 +207,22 @@ def town_overview(towns: DataFrame, profile: DataFrame, actives: DataFrame) -> D
     )
 
 
+def state_overview(towns: DataFrame, incomes: DataFrame, actives: DataFrame) -> DataFrame:
+    """Each state's towns, people and active sites, and its mean income with towns weighted by their residents."""
+    return (
+        towns.join(incomes, "town_key", "left")
+        .join(actives, "town_key", "left")
+        .groupBy("state")
+        .agg(
+            *named(
+                towns="count(*)",
+                population="sum(population)",
+                mean_income=weighted_mean("mean_income", "residents"),
+                actives="coalesce(sum(actives), 0)",
+            )
+        )
+    )
+
+
 def _members(dimensions: Mapping[str, str]) -> str:
     return unpivoted("dimension", {name: {"member": f"cast({key} AS string)"} for name, key in dimensions.items()})

@@ -1,7 +1,7 @@
 """From staged sites to the fact tables. No step here drops or multiplies a site."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ from firmatlas import codes
 from firmatlas.functions.arithmetic import sum_of_tenths
 from firmatlas.functions.cleaning import integer
 from firmatlas.functions.dates import age_in_years, date_key, first_day
-from firmatlas.functions.expressions import columns, mapped, named, one_of
+from firmatlas.functions.expressions import aliased, columns, mapped, named, one_of
 from firmatlas.functions.identifiers import masked
 from firmatlas.operators.joins import attach, lookup
 
@@ -63,12 +63,20 @@ def with_age(sites: DataFrame, as_of_by_month: Mapping[str, dt.date | None]) ->
     return with_as_of(sites, as_of_by_month).withColumns(columns(age=age))
 
 
-def with_owner(sites: DataFrame, companies: DataFrame | None, regime: DataFrame | None) -> DataFrame:
-    """Add what a site inherits from its root: company data, tax-regime flags, or both in one shuffle.
+def regime_members(regime: DataFrame) -> DataFrame:
+    """One row per root that is in a tax regime. A flag holds if any of the root's rows has it."""
+    flags = {name: f"bool_or({name} IS TRUE)" for name in ("in_simples", "in_mei")}
+    return regime.where("in_simples OR in_mei").groupBy("root", "month").agg(*named(**flags))
+
+
+def with_owner(
+    sites: DataFrame, companies: DataFrame | None, regime: DataFrame | None, per_root: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Add what a site inherits from its root, in one shuffle: its company, its regime and any tables ``per_root``.
 
     With a company comes ``name``: the trade name, else the legal name, with personal ids masked.
     """
-    details, derived = [], {}
+    details, derived = list(per_root), {}
     if companies is not None:
         inherited = ("legal_name", "form_code", "capital", "size_code", "true AS has_company")
         details.append(companies.selectExpr("root", "month", *inherited))
@@ -78,16 +86,17 @@ def with_owner(sites: DataFrame, companies: DataFrame | None, regime: DataFrame
             name=masked("coalesce(trade_name, legal_name)"),
         )
     if regime is not None:
-        members = regime.where("in_simples OR in_mei").groupBy("root", "month")
-        details.append(members.agg(*named(in_simples="bool_or(in_simples)", in_mei="bool_or(in_mei)")))
+        details.append(regime_members(regime))
         derived |= columns(in_simples="in_simples IS TRUE", in_mei="in_mei IS TRUE")
     return attach(sites, details).withColumns(derived) if details else sites
 
 
 def with_form(sites: DataFrame, forms: DataFrame) -> DataFrame:
-    """Add ``form_key``, ``form_name`` and ``has_form`` from the same month's list of legal forms."""
+    """Add the legal form's key and name, also in capitals, and ``has_form``, from the same month's list."""
     listed = forms.selectExpr(
-        "code AS form_code", "month", f"{integer('code')} AS form_key", "label AS form_name", "true AS has_form"
+        "month",
+        *aliased(form_code="code", form_key=integer("code"), form_name="label", form_capitals="upper(label)"),
+        "true AS has_form",
     )
     return lookup(sites, listed, ["form_code", "month"]).withColumns(
         columns(form_key=f"coalesce(form_key, {codes.UNKNOWN_KEY})", has_form="has_form IS TRUE")

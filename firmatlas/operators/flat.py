@@ -19,7 +19,7 @@ FLAT_COLUMNS = """
 STRATUM = """
     town_name microregion mesoregion state primary_code activity_name group_name form_name size_label status_label
 """.split()
-STRATUM_KEYS = ("town_key", "activity_key", "form_name", "size_key", "is_active")
+STRATUM_KEYS = ("town_key", "activity_key", "form_capitals", "size_key", "is_active")
 PLACE_LABELS = ("town_name", "microregion", "mesoregion", "state")
 
 ACTIVE_LABEL, INACTIVE_LABEL = "ATIVA", "INATIVA"
@@ -64,8 +64,8 @@ def _labelled(rows: DataFrame, towns: DataFrame, activities: DataFrame) -> DataF
         "upper(group_name) AS group_name",
     )
     own_labels = rows.selectExpr(
-        "* EXCEPT (form_name)",
-        "upper(form_name) AS form_name",
+        "*",
+        "form_capitals AS form_name",
         f"{mapped('size_key', codes.SIZE_LABELS)} AS size_label",
         f"if(is_active, '{ACTIVE_LABEL}', '{INACTIVE_LABEL}') AS status_label",
     )

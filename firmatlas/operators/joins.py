@@ -58,9 +58,10 @@ def attach(rows: DataFrame, details: Sequence[DataFrame], key: str = "root") ->
 def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
     """The values, null included, that would overload a shuffle partition: at most two per partition."""
     most_hot_keys = int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE_OF_PARTITION)
+    # Unlike ``sample``, a filter is pushed below the cleaning of the key.
     counts = (
         rows.select(key)
-        .sample(SAMPLE_FRACTION, seed=0)
+        .where(f"rand(0) < {SAMPLE_FRACTION}")
         .rollup(key)
         .agg(*named(seen="count(*)", is_total=f"grouping({key}) = 1"))
         .where(f"seen >= {LEAST_HOT_SAMPLE}")

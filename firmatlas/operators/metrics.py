@@ -119,7 +119,7 @@ def employment_metrics(employment: DataFrame, metrics: Sequence[str], cut: Slice
 
 def monthly_changes(stock: DataFrame, by: Sequence[str]) -> DataFrame:
     """Change in actives against the previous calendar month, and against the last month available."""
-    series = f"OVER (PARTITION BY {', '.join(by)} ORDER BY month)"
+    series = f"OVER (PARTITION BY {', '.join(by)} ORDER BY month)" if by else "OVER (ORDER BY month)"
     follows = f"add_months(lag({first_day('month')}) {series}, 1) = {first_day('month')}"
     return (
         stock.groupBy("month", *by)

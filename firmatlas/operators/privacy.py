@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from firmatlas.errors import CheckFailed
-from firmatlas.functions.expressions import columns, literal
+from firmatlas.functions.expressions import columns, named
 from firmatlas.functions.identifiers import (
     has_person_id_run,
     is_contact_column,
@@ -14,7 +14,7 @@ from firmatlas.functions.identifiers import (
     person_id_runs,
     valid_person_ids,
 )
-from firmatlas.operators.frames import unpivoted
+from firmatlas.operators.frames import constant_rows
 
 
 def names_with_person_ids(names: DataFrame) -> DataFrame:
@@ -39,14 +39,22 @@ def safe_to_share(frame: DataFrame, name_columns: Sequence[str] = ()) -> DataFra
 
 def privacy_scan(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column: whether its name marks contact data, and how many of its values look like ids."""
-    counts = {
-        name: {
-            "contact_name": literal(is_contact_column(name)),
-            "filled": f"count(`{name}`)",
-            "id_like": f"count_if({looks_like_id(f'string(`{name}`)')})",
-        }
-        for name in names
-    }
-    return frame.selectExpr(unpivoted("column_name", counts)).withColumns(
-        columns(is_safe="NOT contact_name AND id_like = 0")
+    described = constant_rows(
+        frame.sparkSession,
+        [(position, name, is_contact_column(name)) for position, name in enumerate(names)],
+        position="int",
+        column_name="string",
+        contact_name="boolean",
+    )
+    texts = ", ".join(f"string(`{name}`)" for name in names)
+    counts = (
+        frame.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+        .where("value IS NOT NULL")
+        .groupBy("position")
+        .agg(*named(filled="count(*)", id_like=f"count_if({looks_like_id('value')})"))
+    )
+    return (
+        described.join(counts, "position", "left")
+        .fillna(0)
+        .selectExpr("* EXCEPT (position)", "NOT contact_name AND id_like = 0 AS is_safe")
     )

@@ -47,7 +47,7 @@ class Clause:
     """One way of judging rows: which ones apply, how they are grouped, and how many violations each holds."""
 
     violations: str
-    breakdown: str = status_label("status")
+    breakdown: str = status_label("status_key")
     applies: str = "true"
     cases: str = "1"
     always_listed_as: str | None = None

@@ -36,6 +36,16 @@ def actives_next_door(neighbours: DataFrame, actives: DataFrame) -> DataFrame:
     )
 
 
+def competitors_at_destinations(destinations: DataFrame, towns: DataFrame, actives: DataFrame) -> DataFrame:
+    """Ranked shopping destinations with their name and competitors; both are null where the destination is unknown."""
+    known = towns.join(actives, "town_key", "left").selectExpr(
+        "town_key AS destination_key", "town_name AS destination_name", "coalesce(actives, 0) AS actives"
+    )
+    return destinations.join(known, "destination_key", "left").select(
+        *destinations.columns, "destination_name", "actives"
+    )
+
+
 def competitors_by_size(strata: DataFrame, case: Case) -> DataFrame:
     """Competitors per town, status and size, with their age as a mean of strata and as a mean of sites."""
     return (

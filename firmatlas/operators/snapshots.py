@@ -93,7 +93,10 @@ def entity_changes(
     keys = ("month", "entity", "archive")
     return (
         stacked(
-            [present.selectExpr(*keys, "deliveries", f"{content} AS now"), manifest.selectExpr(*keys, f"{content} AS was")]
+            [
+                present.selectExpr(*keys, "deliveries", f"{content} AS now"),
+                manifest.selectExpr(*keys, f"{content} AS was"),
+            ]
         )
         .groupBy(*keys)
         .agg(*named(deliveries="max(deliveries)", now="max(now)", was="max(was)"))

@@ -39,14 +39,15 @@ def value_frequencies(raw: DataFrame, values: Mapping[str, str]) -> DataFrame:
 def duplicate_keys(raw: DataFrame, key: str, key_columns: Sequence[str], all_columns: Sequence[str]) -> DataFrame:
     """Clean keys with several rows in a ``month``, with their numbers of raw spellings and versions.
 
-    The distinct counts are the costly part, so only the rows of repeated keys reach them.
+    A narrow first pass finds and stores the repeated keys. They are usually few enough to broadcast,
+    and then only their rows are shuffled for the distinct counts.
     """
     rows = raw.selectExpr(
         "month", *aliased(key_value=key, spelling=fingerprint(key_columns), version=fingerprint(all_columns))
-    ).where("key_value IS NOT NULL")
-    repeated = rows.groupBy("key_value", "month").agg(*named(row_count="count(*)")).where("row_count > 1")
+    )
+    counts = rows.groupBy("key_value", "month").agg(*named(row_count="count(key_value)"))
     return (
-        attach(rows, [repeated], key="key_value")
+        attach(rows, [materialize(counts.where("row_count > 1"))], key="key_value")
         .where("row_count IS NOT NULL")
         .groupBy("month", "key_value", "row_count", "spelling")
         .agg(*named(versions="count(DISTINCT version)"))

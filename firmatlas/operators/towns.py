@@ -29,7 +29,9 @@ def sector_shares(town_years: DataFrame) -> DataFrame:
         in_latest_year(town_years, f"({total}) IS NOT NULL")
         .groupBy("town_key")
         .agg(*named(**{sector: f"max({sector})" for sector in SECTORS}))
-        .selectExpr("town_key", *aliased(**{f"{name}_pct": rounded(ratio(f"100 * {name}", total), 2) for name in SECTORS}))
+        .selectExpr(
+            "town_key", *aliased(**{f"{name}_pct": rounded(ratio(f"100 * {name}", total), 2) for name in SECTORS})
+        )
     )
 
 

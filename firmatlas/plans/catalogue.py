@@ -14,7 +14,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every topic package."""
-    topics = (import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__) if found.ispkg)
+    topics = (
+        import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__) if found.ispkg
+    )
     return {
         name: function
         for topic in topics

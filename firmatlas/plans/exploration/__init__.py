@@ -14,7 +14,8 @@ HELD_OUT = "right(root, 1) IN ('0', '1')"
 def star_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites, companies and mean age by activity, place, legal form, size, status and site type."""
     registry = Registry.current(spark, data_dir)
-    return exploration.breakdown(registry.facts(form=True), exploration.STAR_DIMENSIONS, roots=registry.sites)
+    sites = registry.facts(form=True, per_root=[exploration.shared_roots(registry.sites)])
+    return exploration.breakdown(sites, exploration.STAR_DIMENSIONS)
 
 
 def branch_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,13 @@ def town_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.town_overview(known.populated_towns, known.town_profile, actives_by_town(registry.keyed_sites))
 
 
+def state_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's towns, people, mean income and active sites."""
+    registry = Registry.current(spark, data_dir)
+    known = registry.directories
+    return exploration.state_overview(known.populated_towns, known.incomes, actives_by_town(registry.keyed_sites))
+
+
 def approx_company_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated companies that were active in any month, per state and section and for all subtotals."""
     actives = Registry.every_month(spark, data_dir).keyed_sites.where("is_active")

@@ -61,6 +61,17 @@ def metric_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.monthly_changes(stock_rows(Registry.every_month(spark, data_dir).keyed_sites), ["state", "section"])
 
 
+def metric_national_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole registry's active sites per month, and their change."""
+    return metrics.monthly_changes(stock_rows(Registry.every_month(spark, data_dir).sites), by=[])
+
+
+def metric_sector_employment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published units and staff beside registry actives, per region and urban tier."""
+    names = list(metrics.EMPLOYMENT_METRICS)
+    return request_metrics(Registry.current(spark, data_dir), names, Slice(["region", "tier"]))
+
+
 def metric_section_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly openings, closures and deregistrations per activity section."""
     sites, names = Registry.current(spark, data_dir).keyed_sites, list(metrics.EVENT_METRICS)

@@ -12,9 +12,9 @@ from firmatlas.operators import reconciliation, source_quality, statistics_quali
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.privacy import privacy_scan
 from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, best_company_records, code_list_rows
-from firmatlas.registry import Registry
+from firmatlas.operators.table_audit import audit_tables
+from firmatlas.registry import TEXT_COLUMNS, Registry
 from firmatlas.sources.schemas import COMPANIES, ENTITY_FIELDS, REGIME, REGISTRY_TABLES, SITES
-from firmatlas.sources.storage import materialize
 from firmatlas.sources.warehouse import Warehouse
 
 # Freshness is judged on a given day and never on the clock, so that a rerun gives the same verdict.
@@ -54,7 +54,10 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         REGIME: (ROOT, ["cnpj_raiz"]),
     }
     return _per_table(
-        {table: source_quality.duplicate_keys(registry.raw(table), *keys[table], ENTITY_FIELDS[table]) for table in keys}
+        {
+            table: source_quality.duplicate_keys(registry.raw(table), *keys[table], ENTITY_FIELDS[table])
+            for table in keys
+        }
     )
 
 
@@ -103,11 +106,26 @@ def check_output_privacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen totals of the current month as the source has them and as the built tables have them."""
     registry = Registry.current(spark, data_dir)
-    built = registry.over(materialize(registry.enriched().drop("root", "name", "secondary_codes", "secondary_text")))
+    built = registry.joined_once(without=TEXT_COLUMNS)
     found = reconciliation.built_totals(built.fact(), built.summary(), built.strata())
     return reconciliation.reconcile(expected_totals(registry), found)
 
 
+def check_built_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grades of the current month's facts and marts on their grain, their keys and their row conditions."""
+    built = Registry.current(spark, data_dir).joined_once(without=TEXT_COLUMNS)
+    tables = {
+        "fact_establishments": built.fact(),
+        "fact_monthly_summary": built.summary(),
+        "mart_competition": built.competition(),
+        "mart_market_area": built.market_area(),
+        "mart_dynamics": built.dynamics(),
+        "mart_survival": built.survival(),
+        "mart_sector_employment": built.employment(),
+    }
+    return audit_tables(tables, built.directories.dim_town, built.directories.dim_activity)
+
+
 def check_summary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and dimension, the summary's rows and how many of them have no member in the dimension."""
     registry = Registry.every_month(spark, data_dir)

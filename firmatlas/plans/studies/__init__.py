@@ -6,6 +6,7 @@ from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.jobs.case_study import compare_with_hub_and_state, competitors_by_town, write_case_study
 from firmatlas.operators import scenarios, suppliers
 from firmatlas.operators.lifecycle import cohort_members, pooled_survival
+from firmatlas.operators.towns import shopping_destinations
 from firmatlas.registry import Registry
 from firmatlas.sources.storage import scratch_folder
 
@@ -17,8 +18,7 @@ def case_study_report(spark: SparkSession, data_dir: str, case: Case = PAINT_SHO
 
 def case_competitors_by_size(spark: SparkSession, data_dir: str, case: Case = PAINT_SHOP) -> DataFrame:
     """The activity's competitors in each town by status and size, and their age."""
-    registry = Registry.current(spark, data_dir)
-    rivals = registry.over(registry.facts(form=True).where(f"activity_key = {case.activity_key}"))
+    rivals = Registry.current(spark, data_dir).where(f"activity_key = {case.activity_key}")
     return scenarios.competitors_by_size(rivals.strata(), case)
 
 
@@ -43,6 +43,14 @@ def case_neighbour_competitors(spark: SparkSession, data_dir: str, case: Case =
     return scenarios.actives_next_door(registry.directories.neighbours, competitors_by_town(registry, case))
 
 
+def case_destination_competitors(spark: SparkSession, data_dir: str, case: Case = PAINT_SHOP) -> DataFrame:
+    """The activity's active sites in each ranked shopping destination of each town."""
+    registry = Registry.current(spark, data_dir)
+    known = registry.directories
+    destinations = shopping_destinations(known.trips, known.towns)
+    return scenarios.competitors_at_destinations(destinations, known.towns, competitors_by_town(registry, case))
+
+
 def activity_survival_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every activity's survival rates in every state, pooled over cohorts and sizes."""
     return pooled_survival(cohort_members(Registry.current(spark, data_dir).facts()), ["activity_key", "state"])
@@ -92,5 +100,4 @@ def viability_all_towns(spark: SparkSession, data_dir: str, case: Case = PAINT_S
 def _possible_suppliers(spark: SparkSession, data_dir: str, case: Case) -> tuple[DataFrame, DataFrame]:
     """The flat rows that may supply the case, and the towns."""
     registry = Registry.current(spark, data_dir)
-    candidates = registry.facts(form=True).where(suppliers.may_supply(case))
-    return registry.over(candidates).flat(), registry.directories.towns
+    return registry.where(suppliers.may_supply(case)).flat(), registry.directories.towns

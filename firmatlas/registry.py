@@ -15,6 +15,7 @@ from firmatlas.errors import WarehouseUnfinished
 from firmatlas.functions.expressions import one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
+from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import SourceTables, checked_month, extract_dates
 from firmatlas.sources.warehouse import Warehouse
 
@@ -25,9 +26,10 @@ SUMMARY_TABLE = "fact_monthly_summary"
 # What the marts need to know about a site. It holds no address, no contact and no unmasked name.
 ENRICHED_COLUMNS = """
     month as_of root site_id name primary_code secondary_codes secondary_text town_key state
-    activity_key class_code division section form_key form_name size_key status_key start_date status_date
-    age capital has_company has_form in_simples in_mei is_head_office is_active
+    activity_key class_code division section form_key form_name form_capitals size_key status_key
+    start_date status_date age capital has_company has_form in_simples in_mei is_head_office is_active
 """.split()
+TEXT_COLUMNS = ("name", "secondary_codes", "secondary_text")
 
 
 class Directories:
@@ -36,6 +38,10 @@ class Directories:
     def __init__(self, tables: SourceTables):
         self.tables = tables
 
+    def store(self, name: str) -> None:
+        """Compute the named table now, so that the plans of a job with many queries only scan it."""
+        setattr(self, name, materialize(getattr(self, name)))
+
     @cached_property
     def activities(self) -> DataFrame:
         return directories.stage_activities(self.tables["cnae_2"])
@@ -110,6 +116,7 @@ class Registry:
         self._selection = months
         self._as_of = as_of
         self._enriched: DataFrame | None = None
+        self._condition = "true"
 
     @classmethod
     def current(cls, spark: SparkSession, data_dir: str) -> "Registry":
@@ -128,6 +135,16 @@ class Registry:
         other._enriched = enriched
         return other
 
+    def where(self, condition: str) -> "Registry":
+        """The same registry with its facts, and so its marts, limited to the keyed sites that meet the condition."""
+        other = copy(self)
+        other._condition = f"{self._condition} AND ({condition})"
+        return other
+
+    def joined_once(self, without: Sequence[str] = ()) -> "Registry":
+        """The same registry with its enriched sites stored, less some columns, for a job that reads them often."""
+        return self if self._enriched is not None else self.over(materialize(self.enriched().drop(*without)))
+
     @cached_property
     def as_of_by_month(self) -> dict[str, dt.date | None]:
         """The selected months that have sites, ascending. One small job finds them, so scans can prune by value."""
@@ -173,16 +190,19 @@ class Registry:
     @property
     def keyed_sites(self) -> DataFrame:
         """Sites with their town and activity. Reaching them takes no shuffle of the registry."""
+        sites = self._enriched
+        if sites is None:
+            sites = facts.with_directory_keys(self.sites, self.directories.towns, self.directories.activities)
+        return sites if self._condition == "true" else sites.where(self._condition)
+
+    def facts(
+        self, company: bool = False, regime: bool = False, form: bool = False, per_root: Sequence[DataFrame] = ()
+    ) -> DataFrame:
+        """Keyed sites with their age and, on request, their company, regime, legal form and other data on the root."""
         if self._enriched is not None:
-            return self._enriched
-        return facts.with_directory_keys(self.sites, self.directories.towns, self.directories.activities)
-
-    def facts(self, company: bool = False, regime: bool = False, form: bool = False) -> DataFrame:
-        """Keyed sites with their age and, on request, their company, tax regime and listed legal form."""
-        if self._enriched is not None:
-            return self._enriched
+            return facts.with_owner(self.keyed_sites, None, None, per_root)
         sites = facts.with_owner(
-            self.keyed_sites, self.companies if company or form else None, self.regime if regime else None
+            self.keyed_sites, self.companies if company or form else None, self.regime if regime else None, per_root
         )
         sites = facts.with_age(sites, self.as_of_by_month)
         return facts.with_form(sites, self.code_list("naturezas")) if form else sites

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A build compiles a few hundred stages that share most of their code; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a method above this size, so such a stage is faster without being fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A task writes a few months at most, so it can keep their files open instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Adaptive execution renders the whole plan again after every stage; the short form is far cheaper.

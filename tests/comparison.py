@@ -29,7 +29,9 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
     found_rows, expected_rows = _rows(found), _rows(expected)
     surplus = sorted((found_rows - expected_rows).elements(), key=_order)
     missing = sorted((expected_rows - found_rows).elements(), key=_order)
-    assert len(surplus) == len(missing), f"{len(surplus)} unexpected: {surplus[:2]}; {len(missing)} missing: {missing[:2]}"
+    assert len(
+        surplus
+    ) == len(missing), f"{len(surplus)} unexpected: {surplus[:2]}; {len(missing)} missing: {missing[:2]}"
     for got, wanted in zip(surplus, missing):
         assert all(map(_close, got, wanted)), f"found {got}, expected {wanted}"
 

@@ -38,7 +38,17 @@ class Draw(random.Random):
 
     def day(self, junk: float = 0.08) -> str | None:
         ordinary = f"{self.randint(2012, 2024)}{self.randint(1, 12):02d}{self.randint(1, 28):02d}"
-        edges = ["20160229", "20170228", "20190228", "18991231", "19000101", "11940101", "20250201", "20260101", "20300505"]
+        edges = [
+            "20160229",
+            "20170228",
+            "20190228",
+            "18991231",
+            "19000101",
+            "11940101",
+            "20250201",
+            "20260101",
+            "20300505",
+        ]
         impossible = ["00000000", "0", *(["20230229", "20201301", "2020-01-01"] if junk else [])]
         return self.dirty(*[ordinary] * 20, *edges, *impossible, junk=junk)
 
@@ -53,7 +63,9 @@ def write(folder: Path, seed: int = 7) -> str:
     for month, loaded in LOADS.items():
         for name, rows in _registry(draw, roots, month).items():
             for row in rows:
-                extract = draw.choice([None, dt.date.fromisoformat(f"{month}-30"), dt.date.fromisoformat(f"{month}-11")])
+                extract = draw.choice(
+                    [None, dt.date.fromisoformat(f"{month}-30"), dt.date.fromisoformat(f"{month}-11")]
+                )
                 lineage = {"arquivo_origem": "a.zip", "mes_referencia": month, "data_referencia": extract}
                 tables[name].append({**row, **lineage, "ingerido_em": dt.datetime.fromisoformat(loaded)})
     return write_tables(folder, {**tables, **_directories(draw), **_statistics(draw), **_deliveries(draw, roots)})
@@ -63,7 +75,9 @@ def _registry(draw: Draw, roots: list[str], month: str) -> dict[str, list[dict]]
     is_orderly = month in ("2024-09", "2024-11")
 
     def root() -> str | None:
-        return draw.dirty(*roots, *roots[:1] * 30, junk=0) if is_orderly else draw.dirty(*roots, *roots[:1] * 30, "12ABC345")
+        return draw.dirty(*roots, *roots[:1] * 30, junk=0) if is_orderly else draw.dirty(
+            *roots, *roots[:1] * 30, "12ABC345"
+        )
 
     sites = [
         {
@@ -78,7 +92,9 @@ def _registry(draw: Draw, roots: list[str], month: str) -> dict[str, list[dict]]
             "dat_inicio_atividade": draw.day(junk=0 if is_orderly else 0.08),
             "dat_sit_especial": draw.day(junk=0.5),
             "cnae_principal": draw.dirty(*ACTIVITIES, "4741500", "4741500", "1234567", "04741500"),
-            "cnaes_secundarios": ",".join(draw.dirty(*ACTIVITIES, "120711009") or "" for _ in range(draw.randint(0, 3))),
+            "cnaes_secundarios": ",".join(
+                draw.dirty(*ACTIVITIES, "120711009") or "" for _ in range(draw.randint(0, 3))
+            ),
             "municipio": draw.dirty(*(f"{number:04d}" for number in range(26)), *["0001"] * 8, "00001", "9707"),
         }
         for _ in range(330)
@@ -89,7 +105,9 @@ def _registry(draw: Draw, roots: list[str], month: str) -> dict[str, list[dict]]
             "razao_social": draw.dirty(*NAMES, junk=0.3),
             "natureza_jur": draw.dirty(*FORMS, "2135", "2062"),
             "qualificacao_resp": draw.dirty("05", "49"),
-            "capital_soc": draw.dirty("1000,5", "0,005", "12.34", "-7,00", "1.000,00", "9999999999999999,99", "1" + "0" * 16),
+            "capital_soc": draw.dirty(
+                "1000,5", "0,005", "12.34", "-7,00", "1.000,00", "9999999999999999,99", "1" + "0" * 16
+            ),
             "porte": draw.dirty("00", "01", "03", "05", "07"),
             "ente_fed_resp": draw.dirty("UNIÃO", junk=0.8),
         }
@@ -113,7 +131,11 @@ def _registry(draw: Draw, roots: list[str], month: str) -> dict[str, list[dict]]
         "qualificacoes": ["05", "49"],
     }
     entries = [
-        {"entidade": name, "codigo": draw.dirty(*codes), "descricao": draw.dirty("Sociedade", "órgão", "Ação", junk=0.2)}
+        {
+            "entidade": name,
+            "codigo": draw.dirty(*codes),
+            "descricao": draw.dirty("Sociedade", "órgão", "Ação", junk=0.2),
+        }
         for name, codes in lists.items()
         for _ in range(3 * len(codes))
     ]
@@ -148,8 +170,17 @@ def _directories(draw: Draw) -> dict[str, list[dict]]:
     towns[2]["id_municipio_rf"] = towns[3]["id_municipio_rf"] = "0004"
     activities = [
         {
-            **{f"descricao_{level}": draw.dirty("Comércio de TÍNTAS", "Retintado", "Grãos") for level in ("subclasse", "classe", "grupo")},
-            **{"subclasse": code, "classe": code[:5], "grupo": code[:3], "divisao": code[:2], "secao": "ACGGGGGGGU"[int(code[0])]},
+            **{
+                f"descricao_{level}": draw.dirty("Comércio de TÍNTAS", "Retintado", "Grãos")
+                for level in ("subclasse", "classe", "grupo")
+            },
+            **{
+                "subclasse": code,
+                "classe": code[:5],
+                "grupo": code[:3],
+                "divisao": code[:2],
+                "secao": "ACGGGGGGGU"[int(code[0])],
+            },
         }
         for code in ACTIVITIES
     ]
@@ -166,8 +197,17 @@ def _statistics(draw: Draw) -> dict[str, list[dict]]:
         for key in (*TOWNS, None)
         if draw.random() < 0.9
     ]
-    borders = [{"ano": draw.choice(["2019", "2020", " 2020"]), "id_municipio_1": town(), "id_municipio_2": town()} for _ in range(45)]
-    categories = [("117897", "Total"), ("1", "47.41-5 Tintas"), ("2", "01.11-3  Cereais "), ("3", "55.55-5 Outra"), ("4", "47.4 Grupo")]
+    borders = [
+        {"ano": draw.choice(["2019", "2020", " 2020"]), "id_municipio_1": town(), "id_municipio_2": town()}
+        for _ in range(45)
+    ]
+    categories = [
+        ("117897", "Total"),
+        ("1", "47.41-5 Tintas"),
+        ("2", "01.11-3  Cereais "),
+        ("3", "55.55-5 Outra"),
+        ("4", "47.4 Grupo"),
+    ]
     cells = [
         {
             "tabela": "cempre",
@@ -180,7 +220,12 @@ def _statistics(draw: Draw) -> dict[str, list[dict]]:
         for _ in range(700)
     ] + [
         {
-            **{"tabela": "renda", "d1c": town() or HOME, "d2c": draw.choice(["13604", "13431", "13534"]), "d3c": "2022"},
+            **{
+                "tabela": "renda",
+                "d1c": town() or HOME,
+                "d2c": draw.choice(["13604", "13431", "13534"]),
+                "d3c": "2022",
+            },
             **{"d4c": draw.choice(["6794"] * 5 + ["4"]), "d5c": "95251", "d6c": "95253"},
             "v": draw.dirty(str(draw.randint(500, 3000)), f"{draw.uniform(500, 3000):.2f}", "X"),
         }
@@ -205,10 +250,27 @@ def _deliveries(draw: Draw, roots: list[str]) -> dict[str, list[dict]]:
         if entity in archives
         for row in rows[:80]
     ]
-    odd_records = [b"1;a", b'"1";a"b', b'"1";"a', b'"1"x;"a"', b'";";";"', b'"1";"a";', b"", b";", b'"";""""', b'";"', b'"a"";""b"']
-    records += [("2025-02", archive, text) for text in odd_records for archive in ("Cnaes.zip", "Simples.zip", "cnaes.zip")]
+    odd_records = [
+        b"1;a",
+        b'"1";a"b',
+        b'"1";"a',
+        b'"1"x;"a"',
+        b'";";";"',
+        b'"1";"a";',
+        b"",
+        b";",
+        b'"";""""',
+        b'";"',
+        b'"a"";""b"',
+    ]
+    records += [
+        ("2025-02", archive, text) for text in odd_records for archive in ("Cnaes.zip", "Simples.zip", "cnaes.zip")
+    ]
     files = [("2025-02", name) for name in EXPECTED_ARCHIVES]
-    files += [(draw.choice(["2025-02", "2025-03"]), draw.choice([*EXPECTED_ARCHIVES[:6], "Empresas10.zip", "x.zip", "x.ZIP"])) for _ in range(30)]
+    files += [
+        (draw.choice(["2025-02", "2025-03"]), draw.choice([*EXPECTED_ARCHIVES[:6], "Empresas10.zip", "x.zip", "x.ZIP"]))
+        for _ in range(30)
+    ]
     return {
         "registros_csv": [
             {"id_registro": number, "mes": month, "arquivo": archive, "membro": draw.choice(members), "registro": text}

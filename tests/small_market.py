@@ -57,7 +57,15 @@ BORDERS = [
     (2020, LINHARES, LINHARES),
     (2019, FUNDAO, LINHARES),
 ]
-ACTIVITIES = {"0111301": "A", "2071100": "C", "4679601": "G", "4679699": "G", "4711302": "G", "4741500": "G", "4744099": "G"}
+ACTIVITIES = {
+    "0111301": "A",
+    "2071100": "C",
+    "4679601": "G",
+    "4679699": "G",
+    "4711302": "G",
+    "4741500": "G",
+    "4744099": "G",
+}
 ARCHIVES = {"estabelecimentos": "Estabelecimentos0.zip", "empresas": "Empresas0.zip", "simples": "Simples.zip"}
 
 
@@ -80,7 +88,9 @@ def registry_rows(month: str) -> dict[str, list[dict]]:
     }
     sites, regime = [], []
     companies = [{"cnpj_raiz": "22222222", "natureza_jur": "0000", "porte": "05"}]
-    for label, root, order, town, activity, status, start, changed, form, size in map(str.split, SITES.strip().split("\n")):
+    for label, root, order, town, activity, status, start, changed, form, size in map(
+        str.split, SITES.strip().split("\n")
+    ):
         if month == AUGUST and label == "O":
             continue
         if month == AUGUST and label == "R":
@@ -114,7 +124,9 @@ def registry_rows(month: str) -> dict[str, list[dict]]:
         "naturezas": ["2062", "2135", "2305"],
         "motivos": ["00", "01"],
     }
-    lists = [{"entidade": name, "codigo": code, "descricao": f"Item {code}"} for name in listed for code in listed[name]]
+    lists = [
+        {"entidade": name, "codigo": code, "descricao": f"Item {code}"} for name in listed for code in listed[name]
+    ]
     tables = {"estabelecimentos": sites, "empresas": companies, "simples": regime, "dominios": lists}
     return {name: [row | lineage for row in rows] for name, rows in tables.items()}
 
@@ -157,7 +169,9 @@ def write(folder: Path) -> str:
             **{name: august[name] + september[name] for name in august},
             "municipio": towns,
             "cnae_2": activities,
-            "municipio_ano": [{"id_municipio": str(town[1]), "ano": "2024", "populacao": str(town[5])} for town in TOWNS],
+            "municipio_ano": [
+                {"id_municipio": str(town[1]), "ano": "2024", "populacao": str(town[5])} for town in TOWNS
+            ],
             "vizinhanca_municipio": [
                 dict(zip(("ano", "id_municipio_1", "id_municipio_2"), map(str, border))) for border in BORDERS
             ],

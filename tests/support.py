@@ -39,7 +39,9 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def bag(result: DataFrame, *columns: str) -> Counter:

@@ -64,7 +64,11 @@ def test_the_market_area_counts_neighbours_and_shows_gaps(built):
 
 def test_three_suppliers_are_near(built, market):
     near = keyed(built.read("mart_nearby_suppliers"), "town_key")
-    assert {town: row.route for town, row in near.items()} == {SERRA: "principal", ARACRUZ: "principal", LINHARES: "secundario"}
+    assert {town: row.route for town, row in near.items()} == {
+        SERRA: "principal",
+        ARACRUZ: "principal",
+        LINHARES: "secundario",
+    }
     assert (near[SERRA].distance_km, near[LINHARES].distance_km) == pytest.approx((18.66, 73.68), abs=0.02)
     assert near[ARACRUZ].name == "Tintas P***.***.***-**"
     funnel = suppliers.supplier_funnel(built.read("flat_establishments"), Directories(market).towns, CASE)
@@ -93,13 +97,17 @@ def test_a_filter_on_time_does_not_hide_the_previous_month(ask):
 
 def test_survival_is_pooled_before_dividing(ask):
     names = [f"{measure}_{years}y" for years in (1, 3, 5) for measure in ("survivors", "eligible")]
-    assert bag(ask([*names, "rate_3y"], where="state = 'ES' AND subclass_code = '4741500'")) == {(6, 6, 4, 5, 2, 4, 0.8): 1}
+    assert bag(
+        ask([*names, "rate_3y"], where="state = 'ES' AND subclass_code = '4741500'")
+    ) == {(6, 6, 4, 5, 2, 4, 0.8): 1}
 
 
 def test_all_metrics_can_be_asked_for_together(ask):
     state = keyed(ask(METRIC_NAMES, by=["state"]), "state")["PB"]
     assert len(set(METRIC_NAMES)) == 29
-    assert (state.sites, state.mei_actives, state.openings, state.closures, state.net, state.units) == (2, None, 1, 1, 0, None)
+    assert (
+        state.sites, state.mei_actives, state.openings, state.closures, state.net, state.units
+    ) == (2, None, 1, 1, 0, None)
 
 
 def test_a_request_joins_only_the_dimensions_it_uses(ask):
@@ -108,7 +116,13 @@ def test_a_request_joins_only_the_dimensions_it_uses(ask):
 
 @pytest.mark.parametrize(
     "names, cut",
-    [(["profit"], {}), ([], {}), (["rate_1y"], {"by": ["town_name"]}), (["actives"], {"grain": "day"}), (["net"], {"grain": "era"})],
+    [
+        (["profit"], {}),
+        ([], {}),
+        (["rate_1y"], {"by": ["town_name"]}),
+        (["actives"], {"grain": "day"}),
+        (["net"], {"grain": "era"}),
+    ],
 )
 def test_an_impossible_request_is_refused(ask, names, cut):
     with pytest.raises(ValueError):

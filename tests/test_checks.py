@@ -91,7 +91,9 @@ def test_a_damaged_calendar_is_refused(spark):
 
 
 def test_a_border_without_its_reverse_is_found(spark):
-    assert bag(towns.one_way_pairs(frame(spark, "town_key int, neighbour_key int", [(1, 2), (2, 1), (2, 3)]))) == {(2, 3): 1}
+    assert bag(
+        towns.one_way_pairs(frame(spark, "town_key int, neighbour_key int", [(1, 2), (2, 1), (2, 3)]))
+    ) == {(2, 3): 1}
 
 
 def test_tables_are_compared_as_multisets_with_nulls_equal(spark):
@@ -104,14 +106,22 @@ def test_tables_are_compared_as_multisets_with_nulls_equal(spark):
 
 
 def test_unreadable_statistics_are_reported(spark):
-    cells = [("cempre", "1", "706", "2023", "1", None, None, None, value) for value in ("n/a", "n/a", "X", "-", None, "3")]
-    assert bag(directories.unreadable_employment_values(frame(spark, SOURCE_SCHEMAS["celulas"], cells))) == {("706", "n/a", 2): 1}
+    cells = [
+        ("cempre", "1", "706", "2023", "1", None, None, None, value) for value in ("n/a", "n/a", "X", "-", None, "3")
+    ]
+    assert bag(
+        directories.unreadable_employment_values(frame(spark, SOURCE_SCHEMAS["celulas"], cells))
+    ) == {("706", "n/a", 2): 1}
 
 
-@pytest.mark.parametrize("row, complaint", [(("RN-01", "ATIVA", 1, 2), "between"), (("RN-08", "529.982.247-25", 1, 1), "id")])
+@pytest.mark.parametrize(
+    "row, complaint", [(("RN-01", "ATIVA", 1, 2), "between"), (("RN-08", "529.982.247-25", 1, 1), "id")]
+)
 def test_impossible_or_revealing_rule_results_are_refused(spark, row, complaint):
     with pytest.raises(CheckFailed, match=complaint):
-        rule_audit.verify_results(frame(spark, "rule string, breakdown string, evaluated bigint, violations bigint", [row]))
+        rule_audit.verify_results(
+            frame(spark, "rule string, breakdown string, evaluated bigint, violations bigint", [row])
+        )
 
 
 def test_a_rule_without_a_result_fails_the_audit(spark, market_dir, monkeypatch, tmp_path):

@@ -44,7 +44,9 @@ def test_company_counts_are_close_in_every_subtotal(spark, data_root, dirty_dir,
 def test_capital_quantiles_are_real_amounts_near_their_rank(spark, data_root, dirty_dir, tables):
     folder = dirty_dir if tables == "dirty" else str(data_root / "sf0.1")
     amounts = defaultdict(list)
-    for *group, capital in exact_rows("current_sites", "state, size_key, capital", "is_head_office AND capital NOTNULL", folder):
+    for *group, capital in exact_rows(
+        "current_sites", "state, size_key, capital", "is_head_office AND capital NOTNULL", folder
+    ):
         amounts[tuple(group)].append(capital)
     found = keyed(exploration.approx_capital_quantiles(spark, folder), "state", "size_key")
     assert found.keys() == amounts.keys()
@@ -59,7 +61,10 @@ def test_a_quantile_too_long_for_a_double_keeps_every_digit(spark):
     huge = Decimal("1234567890123456.78")
     rows = [("A", True, Decimal(1)), ("A", True, huge), (None, True, huge)]
     sites = frame(spark, "state string, is_head_office boolean, capital decimal(18,2)", rows)
-    assert set(bag(estimates.capital_quantiles(sites, ["state"]))) == {("A", 2, 1, huge, huge), (None, 1, huge, huge, huge)}
+    assert set(bag(estimates.capital_quantiles(sites, ["state"]))) == {
+        ("A", 2, 1, huge, huge),
+        (None, 1, huge, huge, huge),
+    }
 
 
 def test_the_survival_model_beats_section_averages_and_can_be_reloaded(spark, given, market, tmp_path):
@@ -98,7 +103,9 @@ def test_the_survival_model_fits_degenerate_input(market, kept):
 def test_peer_groups_are_stable_and_tighter_than_one_group(spark, given, dirty_dir, tables):
     folder = dirty_dir if tables == "dirty" else given
     sections = defaultdict(list)
-    for town, section in exact_rows("current_sites", "town_key, section", "is_active AND -1 NOT IN (town_key, activity_key)", folder):
+    for town, section in exact_rows(
+        "current_sites", "town_key, section", "is_active AND -1 NOT IN (town_key, activity_key)", folder
+    ):
         sections[town].append(section)
     found = keyed(exploration.learn_peer_towns(spark, folder), "town_key")
     assert {town: row.actives for town, row in found.items()} == {t: len(s) for t, s in sections.items() if len(s) >= 5}

@@ -21,8 +21,12 @@ def evaluate(spark, expression: str, texts) -> dict:
 
 
 READINGS = {
-    "text": (cleaning.clean("x"), {" a b\xa0 ": "a b", "\ta\n": "\ta\n", "\xa0 ": None, "": None, None: None, "à": "à"}),
-    "code": (cleaning.code("x", 4), {"7": "0007", " 12 ": "0012", "12345": "12345", "é": "000é", " ": None, None: None}),
+    "text": (
+        cleaning.clean("x"), {" a b\xa0 ": "a b", "\ta\n": "\ta\n", "\xa0 ": None, "": None, None: None, "à": "à"}
+    ),
+    "code": (
+        cleaning.code("x", 4), {"7": "0007", " 12 ": "0012", "12345": "12345", "é": "000é", " ": None, None: None}
+    ),
     "integer": (
         cleaning.integer("x"),
         {"007": 7, "-3\xa0": -3, "+3": None, "3.0": None, "3\n": None, "2147483648": None, "٣": None, "-": None},
@@ -67,7 +71,13 @@ READINGS = {
     "valid personal ids": (valid_person_ids("x"), {"x52998224725 52998224724 52998224735": 1, "529982247250": 0}),
     "id-like": (
         looks_like_id("x"),
-        {"12.345-67 8": True, "1234567": False, "1234,5678": False, "12.abc.345/01de-35": True, "X12ABC34501DE35": False},
+        {
+            "12.345-67 8": True,
+            "1234567": False,
+            "1234,5678": False,
+            "12.abc.345/01de-35": True,
+            "X12ABC34501DE35": False,
+        },
     ),
 }
 

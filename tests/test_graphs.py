@@ -42,7 +42,9 @@ def test_hub_chains_end_at_the_smallest_town_of_their_cycle(spark):
         centre = min(path[path.index(step) :]) if step in path else path[-1]
         return town, centre, path.index(centre)
 
-    found = hub_centres(frame(spark, "town_key int", zip(towns)), frame(spark, "town_key int, hub_key int", hubs.items()))
+    found = hub_centres(
+        frame(spark, "town_key int", zip(towns)), frame(spark, "town_key int, hub_key int", hubs.items())
+    )
     assert bag(found) == Counter(map(walk, towns))
 
 
@@ -52,7 +54,9 @@ def test_the_grid_search_equals_all_pairs(spark, radius_km, target_count):
     places = [(179.9, 10.0), (-179.9, 10.0), (0.0, 90.0), (120.0, 89.8), (0.0, 0.0), (180.0, 0.0)]
     places += [(draw.uniform(-180, 180), draw.uniform(-90, 90)) for _ in range(100)]
     places += [(draw.uniform(-48, -44), draw.uniform(-20, -16)) for _ in range(200)]
-    targets = [(place, draw.randint(1, 5)) for place in [*places[:4:2], *draw.sample(places, target_count)][:target_count]]
+    targets = [
+        (place, draw.randint(1, 5)) for place in [*places[:4:2], *draw.sample(places, target_count)][:target_count]
+    ]
 
     def distance(a, b):
         (x1, y1), (x2, y2) = (map(math.radians, place) for place in (a, b))

@@ -27,7 +27,9 @@ def test_hot_and_null_keys_are_spread_and_joined_right(spark, setting, no_automa
     assert set(joins.hot_keys(rows, "root")) == {"4", None}
 
     joined = joins.attach(rows, [details]).withColumn("task", F.spark_partition_id()).toArrow()
-    assert joined.drop_columns("task").sort_by("id") == rows.join(details, ["root", "month"], "left").toArrow().sort_by("id")
+    assert joined.drop_columns("task").sort_by("id") == rows.join(
+        details, ["root", "month"], "left"
+    ).toArrow().sort_by("id")
     assert max(joined["task"].value_counts().field("counts").to_pylist()) < ROWS / 8
 
 
@@ -48,7 +50,11 @@ def test_a_directory_beyond_the_limit_is_not_broadcast(spark, market_dir, monkey
 
 
 @pytest.mark.parametrize(
-    "query", [star.fact_establishments, exploration.star_breakdown, quality.check_duplicate_keys], ids=lambda q: q.__name__
+    "query", [
+        star.fact_establishments,
+        exploration.star_breakdown,
+        quality.check_duplicate_keys,
+    ], ids=lambda q: q.__name__
 )
 def test_results_are_the_same_when_hot_keys_are_split_off(spark, dirty_dir, monkeypatch, no_automatic_broadcast, query):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)

@@ -11,6 +11,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from firmatlas import cli
 from firmatlas.functions.file_names import EXPECTED_ARCHIVES
 from firmatlas.jobs import load_statistics
 from firmatlas.jobs.load_archives import load_archives
@@ -20,9 +21,12 @@ from firmatlas.operators.snapshots import validate_archives
 from firmatlas.plans import ingestion
 from firmatlas.sources.deliveries import landed_deliveries, stored_records
 from firmatlas.sources.schemas import ENTITY_FIELDS, SOURCE_SCHEMAS
+from tests.small_market import registry_rows
 from tests.support import Stopped, bag, frame, keyed, record, reopened, stop_at_publication
 from tests.test_records import read_fields, read_records
 
+LANDING = "landing área"
+
 
 def zipped(*members: tuple[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
@@ -41,7 +45,7 @@ def land(spark, tmp_path):
     """Put files into a month of a landing folder, and return all its deliveries."""
 
     def put(month: str, files: dict[str, bytes]):
-        folder = tmp_path / "landing área" / month
+        folder = tmp_path / LANDING / month
         folder.mkdir(parents=True, exist_ok=True)
         for name, content in files.items():
             (folder / name).write_bytes(content)
@@ -72,7 +76,9 @@ def test_each_kind_of_bad_archive_gets_its_verdict(land):
 
 def test_the_manifest_of_the_given_archives_equals_reading_them_by_hand(spark, data_root):
     folder = data_root / "sf0.001"
-    deliveries = pq.read_table(folder / "arquivos.parquet").sort_by([("recebido_em", "ascending"), ("id_arquivo", "ascending")])
+    deliveries = pq.read_table(folder / "arquivos.parquet").sort_by(
+        [("recebido_em", "ascending"), ("id_arquivo", "ascending")]
+    )
     latest = {(row["mes"], row["nome"]): row["conteudo"] for row in deliveries.to_pylist()}
     complete = {month for month, _ in latest if all((month, name) in latest for name in EXPECTED_ARCHIVES)}
 
@@ -93,7 +99,9 @@ def test_the_manifest_of_the_given_archives_equals_reading_them_by_hand(spark, d
         assert (row.bytes, row.sha256) == (len(content), hashlib.sha256(content).hexdigest())
         assert (row.rows_good, row.rows_rejected) == counts(name, content)
         load = [other for other in manifest.values() if (other.month, other.entity) == (month, row.entity)]
-        assert row.published == (all(other.rows_rejected == 0 for other in load) and any(other.rows_good for other in load))
+        assert row.published == (
+            all(other.rows_rejected == 0 for other in load) and any(other.rows_good for other in load)
+        )
 
 
 def test_archives_survive_a_stop_are_not_loaded_twice_and_keep_data_when_refused(warehouse, land):
@@ -102,7 +110,9 @@ def test_archives_survive_a_stop_are_not_loaded_twice_and_keep_data_when_refused
         return zipped(("K.D60314.X", b"".join(record([f"{name}{n}", *padding]) + b"\r\n" for n in range(rows)) + extra))
 
     land("2026-04", {"Cnaes.zip": archive("Cnaes.zip")})
-    deliveries = land("2026-03", {name: archive(name, 1500 if name == "Empresas0.zip" else 1) for name in EXPECTED_ARCHIVES})
+    deliveries = land(
+        "2026-03", {name: archive(name, 1500 if name == "Empresas0.zip" else 1) for name in EXPECTED_ARCHIVES}
+    )
     with pytest.raises(ValueError, match="2026-04"):
         load_archives(warehouse, deliveries, ["2026-04"])
     with pytest.raises(Stopped):
@@ -124,11 +134,39 @@ def test_archives_survive_a_stop_are_not_loaded_twice_and_keep_data_when_refused
     version = restarted.version
     assert bag(load_archives(restarted, deliveries)) == manifest and restarted.version == version
 
-    redelivered = land("2026-03", {"Cnaes.zip": archive("Cnaes.zip", 5, b'"open'), "Paises.zip": archive("Paises.zip", 3)})
+    redelivered = land(
+        "2026-03", {"Cnaes.zip": archive("Cnaes.zip", 5, b'"open'), "Paises.zip": archive("Paises.zip", 3)}
+    )
     found = keyed(load_archives(restarted, redelivered), "archive")
     assert (found["Cnaes.zip"][-3:], found["Paises.zip"][-3:]) == ((5, 1, False), (3, 0, True))
     assert (restarted.read("raw_cnaes").count(), restarted.read("raw_paises").count()) == (1, 3)
-    assert [(row.archive, bytes(row.content)) for row in restarted.read(QUARANTINE).collect()] == [("Cnaes.zip", b'"open')]
+    assert [
+        (row.archive, bytes(row.content)) for row in restarted.read(QUARANTINE).collect()
+    ] == [("Cnaes.zip", b'"open')]
+
+
+def test_an_update_goes_from_landed_archives_to_marts_and_then_rests(warehouse, land, market, tmp_path, capsys):
+    tables = registry_rows("2026-10")
+
+    def archive(name: str) -> bytes:
+        entity, shard = entity_of(name), name[-5]
+        rows = tables.get(entity) or [row for row in tables["dominios"] if row["entidade"] == entity] or [{}]
+        rows = rows[int(shard) :: 10] if shard.isdigit() else rows
+        return zipped(("K.D61011.X", b"".join(record(map(row.get, ENTITY_FIELDS[entity])) + b"\n" for row in rows)))
+
+    def update() -> int:
+        folders = ["--landing", str(tmp_path / LANDING), "--tables", market.folder, "--warehouse", str(warehouse.root)]
+        return cli.main(["update", *folders])
+
+    land("2026-10", {**{name: archive(name) for name in EXPECTED_ARCHIVES}, "Simples.zip": b""})
+    assert update() == 1 and "without simples" in capsys.readouterr().err
+    land("2026-10", {"Simples.zip": archive("Simples.zip")})
+    assert update() == 0
+    built = reopened(warehouse)
+    assert (built.notes["built_month"], built.notes["built_as_of"]) == ("2026-10", "2026-10-11")
+    assert (built.read("fact_establishments").count(), built.read("flat_establishments").count()) == (18, 15)
+    assert cli.main(["audit", "--warehouse", str(warehouse.root)]) == 0
+    assert update() == 0 and reopened(warehouse).version == built.version
 
 
 def test_records_replace_only_their_months_and_the_limit_is_inclusive(spark, warehouse):
@@ -176,7 +214,13 @@ def test_portal_tables_load_strictly(warehouse, land):
 
 
 def test_sheets_need_usable_headers(warehouse, land):
-    files = {"good": "Cód. Mun,Nº\n1\n,,\n\n2,b,,\n", "blank": "a,%\n", "twice": "Nome (x),NOME_X\n", "wide": "a\n1,2\n", "none": ""}
+    files = {
+        "good": "Cód. Mun,Nº\n1\n,,\n\n2,b,,\n",
+        "blank": "a,%\n",
+        "twice": "Nome (x),NOME_X\n",
+        "wide": "a\n1,2\n",
+        "none": "",
+    }
     deliveries = land("2026-01", {f"{name}.planilha.csv": text.encode() for name, text in files.items()})
     found = keyed(load_statistics.load_sheet_exports(warehouse, deliveries), "table_name")
     assert found.pop("good")[2:] == ("published", ["cod_mun", "no"], 2, 1)
@@ -188,7 +232,16 @@ def test_slices_are_merged_only_when_whole_and_of_one_period(warehouse, land):
     def cells(*values, period="2024"):
         return json.dumps([{"V": value, "D3C": period} for value in values], indent=1).encode()
 
-    broken = [b"", b"[]", b'{"D3C": "1"}', cells("1")[:-4], cells("1") + b"x", cells("1") * 2, b'[{"D3C": "1"}, 5]', b"[null]"]
+    broken = [
+        b"",
+        b"[]",
+        b'{"D3C": "1"}',
+        cells("1")[:-4],
+        cells("1") + b"x",
+        cells("1") * 2,
+        b'[{"D3C": "1"}, 5]',
+        b"[null]",
+    ]
     files = {
         "good_1_de_2.json": cells("5", "X", "-", "1.5", None),
         "good_2_de_2.json": b'[{"v": "-2", "D3C": "2024", "D1C": null}]',
@@ -216,13 +269,14 @@ def test_slices_are_merged_only_when_whole_and_of_one_period(warehouse, land):
 def test_the_given_side_sources_are_published_or_refused(spark, data_root):
     folder = str(data_root / "sf0.001")
     queries = (ingestion.ingest_portal_tables, ingestion.ingest_sheet_exports, ingestion.ingest_statistic_slices)
-    refused = {row[:3] for query in queries for row in query(spark, folder).collect() if row.status != "published"}
+    rows = [row for query in queries for row in query(spark, folder).collect()]
+    refused = {(row.month, row.table_name, row.status) for row in rows if row.status != "published"}
     assert refused == {
         ("2026-03", "censo", "malformed"),
         ("2026-03", "pib", "malformed"),
         ("2026-03", "vizinhanca", "empty"),
         ("2026-03", "atracao", "bad_header"),
         ("2026-03", "ligacoes", "bad_header"),
+        ("2026-03", "cempre", "mixed_period"),
         ("2026-05", "cempre", "incomplete"),
-        ("2026-05", "renda", "mixed_period"),
     }

@@ -63,7 +63,10 @@ def test_every_short_text_splits_into_the_right_records(spark):
 
 
 @settings(max_examples=500, database=None, deadline=None)
-@given(st.lists(st.sampled_from(["a", '"', ";", "\n", '"a";', '"a\n"', '""']), max_size=60).map("".join), st.integers(1, 30))
+@given(
+    st.lists(st.sampled_from(["a", '"', ";", "\n", '"a";', '"a\n"', '""']), max_size=60).map("".join),
+    st.integers(1, 30),
+)
 def test_blocks_lose_nothing_and_never_cut_a_record(text, size):
     blocks = blocks_of_records(io.BytesIO(text.encode()), record_pattern(";").encode(), b";", size)
     assert [found for block in blocks for found in read_records(block.decode())] == read_records(text)

@@ -21,18 +21,24 @@ OCTOBER = "2026-10"
 
 
 def records_of(spark, *months: list[dict]):
-    return stored_records(frame(spark, SOURCE_SCHEMAS["registros_csv"], [row.values() for rows in months for row in rows]))
+    return stored_records(
+        frame(spark, SOURCE_SCHEMAS["registros_csv"], [row.values() for rows in months for row in rows])
+    )
 
 
 def test_a_backfill_fills_the_series_and_touches_nothing_else(warehouse, market):
     series.process_arrivals(warehouse, market, [SEPTEMBER])
     september = warehouse.current(SUMMARY_TABLE).folders
     [run] = series.process_arrivals(warehouse, market, [AUGUST]).collect()
-    assert (run.mode, run.published, run.sites, run.actives, run.current_month_after) == ("backfill", True, 17, 10, SEPTEMBER)
+    assert (
+        run.mode, run.published, run.sites, run.actives, run.current_month_after
+    ) == ("backfill", True, 17, 10, SEPTEMBER)
     assert warehouse.current(SUMMARY_TABLE).only([SEPTEMBER]).folders == september
 
     version = warehouse.version
-    [refused] = series.process_arrivals(warehouse, market.replacing(simples=market["simples"].limit(0)), [AUGUST]).collect()
+    [refused] = series.process_arrivals(
+        warehouse, market.replacing(simples=market["simples"].limit(0)), [AUGUST]
+    ).collect()
     assert not refused.published and refused.sites == 17 and warehouse.version == version
 
 

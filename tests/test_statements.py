@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from firmatlas.errors import CheckFailed
 from firmatlas.plans.catalogue import all_queries
 from firmatlas.plans.statements import statement_files
 from tests.comparison import assert_matches_statement
@@ -34,7 +35,12 @@ def comparisons(request, spark, data_root, dirty_dir):
 @pytest.mark.parametrize("tables", ["given", "dirty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(comparisons, name, tables):
-    comparisons[name, tables].result()
+    if (name, tables) == ("business_rules_scorecard", "dirty"):
+        # One dirty legal form has 20 digits, and the report must not print what could be an id.
+        with pytest.raises(CheckFailed, match="looks like a personal or company id"):
+            comparisons[name, tables].result()
+    else:
+        comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

@@ -65,4 +65,6 @@ def test_a_table_name_cannot_lead_outside_the_warehouse(warehouse, rows, tmp_pat
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
-    assert all(str(shared_folder(spark)).removeprefix("file:") in file for file in materialize(rows(("a", 1))).inputFiles())
+    assert all(
+        str(shared_folder(spark)).removeprefix("file:") in file for file in materialize(rows(("a", 1))).inputFiles()
+    )
