@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from firmatlas.codes import CODE_WIDTHS
-from firmatlas.functions.expressions import columns, named
+from firmatlas.functions.expressions import aliased, columns, named
 from firmatlas.functions.file_names import entity_of
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.records import REJECT_LIMIT, parse_entity, reject_rate
@@ -78,13 +78,8 @@ class ParsedRecords:
 
     def quarantine(self) -> Draft:
         """The malformed records with their archive, id and original bytes."""
-        rejected = (
-            self._written()
-            .where("is_rejected")
-            .selectExpr(
-                "month", "entity", "archive", "record_id", "encode(record, 'ISO-8859-1') AS content", f"{LOAD_KEY} AS load"
-            )
-        )
+        kept = aliased(content="encode(record, 'ISO-8859-1')", load=LOAD_KEY)
+        rejected = self._written().where("is_rejected").selectExpr("month", "entity", "archive", "record_id", *kept)
         return self.warehouse.draft(QUARANTINE, rejected, "load")
 
     def counts(self) -> DataFrame:

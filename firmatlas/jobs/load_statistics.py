@@ -129,13 +129,11 @@ def _parse_new_slices(warehouse: Warehouse, slices: DataFrame) -> None:
     wrapped = "concat('[', try_validate_utf8(string(content)), ',[]]')"
     parsed = f"from_json({wrapped}, 'array<array<map<string,string>>>', map('allowSingleQuotes', 'false'))"
     lowered = "transform(map_keys(cell), key -> lower(key))"
+    renamed = f"map_from_arrays({lowered}, map_values(cell))"
     cells = (
         new.selectExpr("sha256", f"{parsed} AS parsed")
         .selectExpr("sha256", "explode_outer(CASE WHEN array_size(parsed) = 2 THEN parsed[0] END) AS cell")
-        .selectExpr(
-            "sha256",
-            f"CASE WHEN array_distinct({lowered}) = {lowered} THEN map_from_arrays({lowered}, map_values(cell)) END AS cell",
-        )
+        .selectExpr("sha256", f"CASE WHEN array_distinct({lowered}) = {lowered} THEN {renamed} END AS cell")
     )
     warehouse.publish(warehouse.draft(PARSED_SLICES, cells).appended())
 
@@ -143,8 +141,8 @@ def _parse_new_slices(warehouse: Warehouse, slices: DataFrame) -> None:
 def _slice_tables(cells: DataFrame) -> DataFrame:
     period, value = clean(_cell_field("d3c")), clean(_cell_field("v"))
     status = (
-        "CASE WHEN slices_found < slices_expected OR slices_found = 0 THEN 'incomplete' WHEN malformed THEN 'malformed' "
-        "WHEN NOT one_period THEN 'mixed_period' ELSE 'published' END"
+        "CASE WHEN slices_found < slices_expected OR slices_found = 0 THEN 'incomplete' "
+        "WHEN malformed THEN 'malformed' WHEN NOT one_period THEN 'mixed_period' ELSE 'published' END"
     )
     return materialize(
         cells.withColumns(columns(cell="if(is_wanted, cell, NULL)"))

@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from firmatlas.codes import UNKNOWN_KEY
-from firmatlas.functions.expressions import named
+from firmatlas.functions.expressions import aliased, named
 from firmatlas.operators.frames import stacked
 from firmatlas.sources.storage import materialize
 
@@ -113,14 +113,10 @@ def _double_until_settled(walks: DataFrame, combine: Callable[[str, str], str])
     carried = [name for name in walks.columns if name not in ("ahead", "value")]
     combined = combine("value", "further_value")
     while True:
-        progress = Observation()
         further = walks.selectExpr("town_key AS ahead", "ahead AS further", "value AS further_value")
-        walks = materialize(
-            walks.join(further, "ahead")
-            .observe(progress, *named(changed=f"count_if({combined} <> value)"))
-            .selectExpr(*carried, "further AS ahead", f"{combined} AS value")
-        )
-        if not progress.get.get("changed"):
+        longer = aliased(ahead="further", value=combined, changed=f"{combined} <> value")
+        walks = materialize(walks.join(further, "ahead").selectExpr(*carried, *longer))
+        if walks.where("changed").isEmpty():
             return walks
 
 

@@ -71,7 +71,7 @@ def merge_versions(
         sites.where("site_id IS NOT NULL")
         .groupBy("site_id", *named(valid_from="month"))
         .agg(*named(state=f"max({packed_state()})"))
-        .selectExpr("*", f"{mapped('valid_from', following)} AS valid_to")
+        .selectExpr("*", f"string({mapped('valid_from', following)}) AS valid_to")
     )
     stretches = [list(run) for is_new, run in groupby(months, lambda month: month in new_months) if not is_new]
     if history is not None and stretches:

@@ -36,8 +36,8 @@ def survival_outcomes(sites: DataFrame, years: int = 3) -> DataFrame:
     return judged.selectExpr("site_id", "root", *SURVIVAL_INPUTS, f"survivors_{years}y = 1 AS survived")
 
 
-def fit_survival_model(outcomes: DataFrame) -> PipelineModel:
-    """Fit a ridge logistic regression.
+def fit_survival_model(outcomes: DataFrame, path: str) -> PipelineModel:
+    """Fit a ridge logistic regression, store it in a new folder, and return the stored model.
 
     Sites with equal features and outcome become one weighted row, so each pass of the optimiser
     reads a table bounded by the categories. One featureless survivor and one failure act as a prior,
@@ -51,7 +51,9 @@ def fit_survival_model(outcomes: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         weightCol="weight", regParam=RIDGE / total_weight, standardization=False, tol=1e-4, probabilityCol="odds"
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(training))])
+    PipelineModel([hasher, regression.fit(hasher.transform(training))]).save(path)
+    # A freshly fitted model holds on to the session, which tasks cannot always serialise.
+    return PipelineModel.load(path)
 
 
 def score_survival(model: PipelineModel, sites: DataFrame) -> DataFrame:
@@ -79,7 +81,8 @@ def peer_towns(sites: DataFrame, groups: int = 6, least_actives: int = 5, seed:
         return mixes.selectExpr("town_key", "actives", "0 AS peer_group", "0D AS distance")
     shares = f"transform({array_of(sections)}, section -> coalesce(try_element_at(by_section, section), 0) / actives)"
     points = mixes.withColumns(columns(mix=shares)).withColumn("features", array_to_vector("mix"))
-    model = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-9, predictionCol="peer_group").fit(points)
+    # The block solver fails when there are fewer distinct mixes than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-9, solver="row", predictionCol="peer_group").fit(points)
     assigned = model.transform(points)
     mean_mix = f"array({', '.join(f'avg(mix[{index}])' for index in range(len(sections)))})"
     means = assigned.groupBy("peer_group").agg(*named(mean_mix=mean_mix))

@@ -49,7 +49,7 @@ def source_totals(
             "head_offices": f"count_if({is_head_office})",
             "capital": f"sum(if({is_head_office}, capital, NULL))",
             "age_sum": f"sum(if({is_active}, {tenths}, NULL)) / 10",
-            "flat_sites": "count_if(site_id IS NOT NULL AND known_form_code AND known_primary_code AND known_town_code)",
+            "flat_sites": "count(site_id) FILTER (WHERE known_form_code AND known_primary_code AND known_town_code)",
         },
     )
 

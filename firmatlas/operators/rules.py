@@ -183,7 +183,7 @@ RULES = (
         Clause("head_offices <> 1", "if(head_offices > 1, '2+', string(head_offices))"),
     ),
     _rule(17, "A site's id has valid check digits.", Subject.SITE_IDENTITY, Clause("fault IS NOT NULL")),
-    _rule(18, "A site belongs to a company.", Subject.SITE_IDENTITY, Clause("has_company IS NULL")),
+    _rule(18, "A site belongs to a company.", Subject.SITE_IDENTITY, Clause("NOT has_company")),
     _rule(19, "A site's town is a listed code.", Subject.SITE, Clause("town_listed IS NULL")),
     _rule(
         20,

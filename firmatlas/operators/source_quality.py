@@ -65,7 +65,7 @@ def conversion_loss(raw: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
         counts[f"filled_{name}"] = f"count_if(NOT {one_of(cleaning.trimmed(name), placeholders)})"
         counts[f"read_{name}"] = f"count({readers[kind](name)})"
     per_column = {name: {"filled": f"filled_{name}", "lost": f"filled_{name} - read_{name}"} for name in kinds}
-    status = f"CASE WHEN loss_rate > {LOSS_FAILS} THEN 'error' WHEN loss_rate > {LOSS_WARNS} THEN 'warn' ELSE 'pass' END"
+    status = f"if(loss_rate > {LOSS_FAILS}, 'error', if(loss_rate > {LOSS_WARNS}, 'warn', 'pass'))"
     return (
         raw.groupBy("month")
         .agg(*named(**counts))

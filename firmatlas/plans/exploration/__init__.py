@@ -80,8 +80,8 @@ def learn_survival_odds(spark: SparkSession, data_dir: str, model_path: str | No
     """Fit and store a model of three-year survival, and score the sites that were held out of its training."""
     sites = Registry.current(spark, data_dir).facts(form=True).where("site_id IS NOT NULL")
     outcomes = materialize(learning.survival_outcomes(sites))
-    model = learning.fit_survival_model(outcomes.where(f"NOT {HELD_OUT}"))
-    model.save(model_path or str(scratch_folder(spark) / "survival_model"))
+    model_path = model_path or str(scratch_folder(spark) / "survival_model")
+    model = learning.fit_survival_model(outcomes.where(f"NOT {HELD_OUT}"), model_path)
     return learning.score_survival(model, outcomes.where(HELD_OUT)).select("site_id", "survived", "probability")
 
 

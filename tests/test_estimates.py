@@ -7,6 +7,8 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from firmatlas import Registry
 from firmatlas.operators import estimates, learning
@@ -21,6 +23,12 @@ def given(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed_a_query(spark):
+    """Once a session has used an observation it cannot be serialised, and models must still score on it."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def exact_rows(name: str, columns: str, condition: str, data_dir: str) -> list[tuple]:
     table = run_sql(f"SELECT {columns} FROM ({statement(name)}) WHERE {condition}", data_dir)
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -93,9 +101,10 @@ def test_the_survival_model_beats_section_averages_and_can_be_reloaded(spark, gi
 
 
 @pytest.mark.parametrize("kept", ["survived", "false"], ids=["one class", "no rows"])
-def test_the_survival_model_fits_degenerate_input(market, kept):
+def test_the_survival_model_fits_degenerate_input(market, tmp_path, kept):
     outcomes = learning.survival_outcomes(Registry(market).facts(form=True))
-    scored = learning.score_survival(learning.fit_survival_model(outcomes.where(kept)), outcomes).collect()
+    model = learning.fit_survival_model(outcomes.where(kept), str(tmp_path / "model"))
+    scored = learning.score_survival(model, outcomes).collect()
     assert scored and all(0.49 < row.probability < 1 for row in scored)
 
 
@@ -122,5 +131,13 @@ def test_peer_groups_are_stable_and_tighter_than_one_group(spark, given, dirty_d
     assert (own**2).sum() <= 0.8 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("sections", ["A", "AAB"])
+def test_fewer_mixes_than_groups_are_each_a_group(spark, sections):
+    rows = [(town, 1, section, True) for town, section in enumerate(sections)] * 5
+    found = learning.peer_towns(frame(spark, "town_key int, activity_key int, section string, is_active boolean", rows))
+    assert bag(found, "actives", "distance") == {(5, 0.0): len(sections)}
+    assert len(bag(found, "peer_group")) == len(set(sections))
+
+
 def test_no_town_large_enough_gives_no_peer_groups(spark, market_dir):
     assert exploration.learn_peer_towns(spark, market_dir).collect() == []
