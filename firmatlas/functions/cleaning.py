@@ -41,6 +41,13 @@ def code(raw: str, width: int) -> str:
     return f"CASE WHEN length({text}) >= {width} THEN {text} WHEN {text} <> '' THEN lpad({text}, {width}, '0') END"
 
 
+def code_array(raw: str, width: int) -> str:
+    """The non-blank codes of a comma-separated list, order and repeats kept. A tidy list is only split."""
+    is_tidy = matches(raw, rf"^[0-9]{{{width}}}(?:,[0-9]{{{width}}})*+\z")
+    cleaned = f"array_compact(transform(split({raw}, ','), entry -> {code('entry', width)}))"
+    return f"CASE WHEN {raw} IS NULL THEN array() WHEN {is_tidy} THEN split({raw}, ',') ELSE {cleaned} END"
+
+
 def integer(raw: str, sql_type: str = "int") -> str:
     return _if_written_as(raw, INTEGER, f"try_cast({_castable(raw)} AS {sql_type})")
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from firmatlas.codes import CODE_WIDTHS
-from firmatlas.functions.expressions import aliased, columns, named
+from firmatlas.functions.cleaning import clean
+from firmatlas.functions.expressions import aliased, columns, named, one_of
 from firmatlas.functions.file_names import entity_of
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.records import REJECT_LIMIT, parse_entity, reject_rate
@@ -36,15 +37,17 @@ def raw_table(entity: str) -> str:
 
 
 def with_loaded_tables(tables: SourceTables, warehouse: Warehouse) -> SourceTables:
-    """The source tables, with those that the warehouse has loaded taken from there."""
+    """The source tables, with the registry tables and the months of code lists that were loaded taken from there."""
     loaded = set(warehouse.table_names())
     frames = {name: warehouse.read(raw_table(name)) for name in REGISTRY_TABLES if raw_table(name) in loaded}
-    lists = [
-        warehouse.read(raw_table(name)).selectExpr(f"'{name}' AS entidade", "codigo", "descricao", MONTH)
-        for name in CODE_WIDTHS
-        if raw_table(name) in loaded
-    ]
-    return tables.replacing(**frames, **({"dominios": stacked(lists)} if lists else {}))
+    if names := [name for name in CODE_WIDTHS if raw_table(name) in loaded]:
+        lists = [warehouse.read(raw_table(name)).selectExpr(f"'{name}' AS entidade", "*") for name in names]
+        if "dominios" in tables:
+            replaced = [load_key(month, name) for name in names for month in warehouse.partitions(raw_table(name))]
+            given = tables["dominios"].selectExpr("*", f"{MONTH} AS month", f"{clean('entidade')} AS entity")
+            lists.append(given.where(f"NOT {one_of(LOAD_KEY, replaced)}"))
+        frames["dominios"] = stacked(lists).select("entidade", "codigo", "descricao", MONTH)
+    return tables.replacing(**frames)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,18 @@ from firmatlas.operators.facts import with_as_of
 from firmatlas.operators.flat import STRATUM
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.joins import attach, lookup
-from firmatlas.operators.rules import RULES, STATEMENTS, Rule, Subject, scorecard, table_grains, tally, worst_breakdowns
+from firmatlas.operators.rules import (
+    RULES,
+    STATEMENTS,
+    Rule,
+    Subject,
+    rule_code,
+    scorecard,
+    table_grains,
+    tally,
+    with_receipts,
+    worst_breakdowns,
+)
 from firmatlas.operators.source_quality import with_id_fault
 from firmatlas.operators.staging import code_list_rows
 from firmatlas.registry import TEXT_COLUMNS, Registry
@@ -37,10 +48,10 @@ def audit_rules(registry: Registry, report_path: str) -> DataFrame:
     groups, joined = _by_subject(ALL_RULES), registry.joined_once(without=TEXT_COLUMNS)
 
     def store_tally(rules: list[Rule]) -> DataFrame:
-        return materialize(_tally(joined, rules))
+        return materialize(with_receipts(_tally(joined, rules), rules))
 
     results = stacked(concurrently(registry.spark, (partial(store_tally, rules) for rules in groups)))
-    totals = scorecard(results, list(STATEMENTS))
+    totals = scorecard(results)
     worst = worst_breakdowns(results, markdown.SHOWN_ROWS).orderBy("rule", "rank").drop("rank")
     _, total_rows, worst_rows = concurrently(
         registry.spark, [partial(verify_results, results), totals.collect, worst.collect]
@@ -59,9 +70,10 @@ def audit_rules(registry: Registry, report_path: str) -> DataFrame:
 
 
 def verify_results(results: DataFrame) -> None:
-    """Fail on impossible counts, and on a breakdown label that would put an id into the report."""
+    """Fail on impossible counts, a missing rule, or a breakdown label that would put an id into the report."""
     faults = results.agg(
         *named(
+            present="collect_set(rule)",
             impossible="collect_set(rule) FILTER (WHERE (violations BETWEEN 0 AND evaluated) IS NOT TRUE)",
             revealing=f"collect_set(rule) FILTER (WHERE {looks_like_id('breakdown')})",
         )
@@ -70,12 +82,14 @@ def verify_results(results: DataFrame) -> None:
         raise CheckFailed(f"violations are not between 0 and the cases evaluated in {sorted(faults.impossible)}")
     if faults.revealing:
         raise CheckFailed(f"a breakdown label looks like a personal or company id in {sorted(faults.revealing)}")
+    if missing := sorted(set(map(rule_code, ALL_RULES)).difference(faults.present)):
+        raise CheckFailed(f"there is no result for {', '.join(missing)}")
 
 
 def _by_subject(numbers: Iterable[int]) -> list[list[Rule]]:
-    wanted = {f"RN-{number:02d}" for number in numbers}
-    if missing := sorted(wanted.difference(rule.code for rule in RULES)):
-        raise CheckFailed(f"there is no result for {', '.join(missing)}")
+    wanted = set(map(rule_code, numbers))
+    if unknown := sorted(wanted.difference(STATEMENTS)):
+        raise ValueError(f"there is no rule {', '.join(unknown)}")
     groups = ([rule for rule in RULES if rule.subject is subject and rule.code in wanted] for subject in SUBJECT_ROWS)
     return [rules for rules in groups if rules]
 

@@ -61,8 +61,12 @@ class Rule:
     clauses: tuple[Clause, ...]
 
 
+def rule_code(number: int) -> str:
+    return f"RN-{number:02d}"
+
+
 def _rule(number: int, statement: str, subject: Subject, *clauses: Clause) -> Rule:
-    return Rule(f"RN-{number:02d}", statement, subject, clauses)
+    return Rule(rule_code(number), statement, subject, clauses)
 
 
 def _undivided(violations: str, applies: str, label: str = "all") -> Clause:
@@ -280,21 +284,20 @@ def table_grains(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataF
     )
 
 
-def scorecard(results: DataFrame, rule_codes: Sequence[str]) -> DataFrame:
+def with_receipts(results: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add a row of zeros per rule, so that a rule without cases can be told from one that never ran."""
+    receipts = [(rule.code, None, 0, 0) for rule in rules]
+    return results.unionByName(constant_rows(results.sparkSession, receipts, **dict(results.dtypes)))
+
+
+def scorecard(results: DataFrame) -> DataFrame:
     """One row per rule: its totals, its violation rate and the breakdown with most violations."""
-    without_cases = constant_rows(
-        results.sparkSession, [(code, None, 0, 0) for code in rule_codes], **dict(results.dtypes)
-    )
-    return (
-        results.unionByName(without_cases)
-        .groupBy("rule")
-        .agg(
-            *named(
-                evaluated="sum(evaluated)",
-                violations="sum(violations)",
-                rate=ratio("sum(violations)", "sum(evaluated)"),
-                worst_breakdown="min_by(breakdown, struct(-violations, breakdown)) FILTER (WHERE violations > 0)",
-            )
+    return results.groupBy("rule").agg(
+        *named(
+            evaluated="sum(evaluated)",
+            violations="sum(violations)",
+            rate=ratio("sum(violations)", "sum(evaluated)"),
+            worst_breakdown="min_by(breakdown, struct(-violations, breakdown)) FILTER (WHERE violations > 0)",
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from firmatlas.codes import CODE_WIDTHS
-from firmatlas.functions.cleaning import clean, code, date, flag, integer, money
+from firmatlas.functions.cleaning import clean, code, code_array, date, flag, integer, money
 from firmatlas.functions.expressions import aliased, literal, named
 from firmatlas.sources.schemas import MONTH
 
@@ -20,7 +20,6 @@ ADDRESS_COLUMNS = {
     "postcode": clean("cep"),
     "declared_state": clean("uf"),
 }
-_SECONDARY_ENTRIES = f"transform(split(cnaes_secundarios, ','), entry -> {code('entry', 7)})"
 SITE_COLUMNS = {
     "site_id": SITE_ID,
     "root": ROOT,
@@ -33,7 +32,7 @@ SITE_COLUMNS = {
     "country_code": code("pais", 3),
     "start_date": date("dat_inicio_atividade"),
     "primary_code": code("cnae_principal", 7),
-    "secondary_codes": f"coalesce(array_compact({_SECONDARY_ENTRIES}), array())",
+    "secondary_codes": code_array("cnaes_secundarios", 7),
     "secondary_text": clean("cnaes_secundarios"),
     **ADDRESS_COLUMNS,
     "town_code": code("municipio", 4),

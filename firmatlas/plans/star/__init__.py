@@ -38,7 +38,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current site with its company, regime, town and activity: the table that all marts are built from."""
-    return Registry.current(spark, data_dir).enriched().drop("secondary_codes", "form_capitals")
+    return Registry.current(spark, data_dir).enriched().drop("form_capitals")
 
 
 def fact_establishments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.errors import WarehouseUnfinished
-from firmatlas.functions.expressions import one_of
+from firmatlas.functions.cleaning import code_array
+from firmatlas.functions.expressions import columns, one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
 from firmatlas.sources.storage import materialize
-from firmatlas.sources.tables import SourceTables, checked_month, extract_dates
+from firmatlas.sources.tables import SourceTables, checked_month, extract_dates, latest_extract_date
 from firmatlas.sources.warehouse import Warehouse
 
 LATEST_MONTH, EVERY_MONTH = "latest", "every"
@@ -25,11 +26,11 @@ ENRICHED_TABLE = "enriched_establishments"
 SUMMARY_TABLE = "fact_monthly_summary"
 # What the marts need to know about a site. It holds no address, no contact and no unmasked name.
 ENRICHED_COLUMNS = """
-    month as_of root site_id name primary_code secondary_codes secondary_text town_key state
+    month as_of root site_id name primary_code secondary_text town_key state
     activity_key class_code division section form_key form_name form_capitals size_key status_key
     start_date status_date age capital has_company has_form in_simples in_mei is_head_office is_active
 """.split()
-TEXT_COLUMNS = ("name", "secondary_codes", "secondary_text")
+TEXT_COLUMNS = ("name", "secondary_text")
 
 
 class Directories:
@@ -131,6 +132,8 @@ class Registry:
 
     def over(self, enriched: DataFrame) -> "Registry":
         """The same registry with its facts, and so its marts, taken from sites that are already enriched."""
+        if "secondary_text" in enriched.columns:
+            enriched = enriched.withColumns(columns(secondary_codes=code_array("secondary_text", 7)))
         other = copy(self)
         other._enriched = enriched
         return other
@@ -148,10 +151,9 @@ class Registry:
     @cached_property
     def as_of_by_month(self) -> dict[str, dt.date | None]:
         """The selected months that have sites, ascending. One small job finds them, so scans can prune by value."""
-        raw = self.tables[SITES]
-        dates = extract_dates(raw.where(one_of(MONTH, self._selection)) if isinstance(self._selection, list) else raw)
-        months = list(dates)[-1:] if self._selection == LATEST_MONTH else list(dates)
-        return {month: self._as_of or dates[month] for month in months}
+        is_latest = self._selection == LATEST_MONTH
+        dates = latest_extract_date(self.tables[SITES]) if is_latest else extract_dates(self.raw(SITES))
+        return {month: self._as_of or extracted for month, extracted in dates.items()}
 
     @property
     def months(self) -> list[str]:

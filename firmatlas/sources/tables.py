@@ -23,13 +23,15 @@ class SourceTables:
     folder: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.overrides or self._location(name).exists()
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        location = Location(self.spark, self.folder) / f"{name}.parquet"
-        if name in OPTIONAL_TABLES and not location.exists():
+        if name in OPTIONAL_TABLES and name not in self:
             return empty_table(self.spark, SOURCE_SCHEMAS[name])
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(str(location))
+        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(str(self._location(name)))
 
     def replacing(self, **frames: DataFrame) -> "SourceTables":
         """The same tables, with some taken from elsewhere."""
@@ -40,12 +42,15 @@ class SourceTables:
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        location = Location(self.spark, self.folder) / f"{name}.parquet"
+        location = self._location(name)
         if location.names() != [f"{name}.parquet"]:
             return reader.parquet(str(location))
         # A file stream refuses a single file, but follows a pattern that matches only that file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, self.folder) / f"{name}.parquet"
+
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -61,3 +66,8 @@ def checked_month(month: str) -> str:
 def extract_dates(raw: DataFrame) -> dict[str, dt.date | None]:
     """Each month of a raw table, ascending, with the day of its latest extract."""
     return dict(sorted(raw.groupBy(MONTH).agg(F.max("data_referencia")).collect()))
+
+
+def latest_extract_date(raw: DataFrame) -> dict[str, dt.date | None]:
+    """The last entry of ``extract_dates``, found without a shuffle."""
+    return dict(raw.select(MONTH, "data_referencia").orderBy(F.desc(MONTH), F.desc("data_referencia")).take(1))

@@ -6,12 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
-from firmatlas import Registry, SourceTables
+from firmatlas import Registry
 from firmatlas.errors import CheckFailed
 from firmatlas.jobs import rule_audit
 from firmatlas.jobs.quality import FAILURES, record_run, run_checks
 from firmatlas.operators import checks, dimensions, directories, flat_audit, privacy, source_quality, towns
 from firmatlas.operators.frames import asserted
+from firmatlas.operators.table_audit import audit_tables
 from firmatlas.sources.declared import as_declared
 from firmatlas.sources.schemas import SOURCE_SCHEMAS
 from tests.small_market import AUGUST, SEPTEMBER
@@ -124,7 +125,21 @@ def test_impossible_or_revealing_rule_results_are_refused(spark, row, complaint)
         )
 
 
-def test_a_rule_without_a_result_fails_the_audit(spark, market_dir, monkeypatch, tmp_path):
-    monkeypatch.setattr(rule_audit, "RULES", rule_audit.RULES[1:])
-    with pytest.raises(CheckFailed, match="RN-01"):
-        rule_audit.audit_rules(Registry(SourceTables(spark, market_dir)), str(tmp_path / "rules.md"))
+def test_a_rule_without_a_result_fails_the_audit(spark):
+    rows = [(f"RN-{number:02d}", None, 0, 0) for number in range(2, 31)]
+    results = frame(spark, "rule string, breakdown string, evaluated bigint, violations bigint", rows)
+    with pytest.raises(CheckFailed, match="no result for RN-01$"):
+        rule_audit.verify_results(results)
+
+
+def test_the_table_audit_finds_repeats_orphans_and_bad_rows(spark):
+    schema = "year int, activity_key int, town_key int, openings bigint, closures bigint, net bigint"
+    dynamics = frame(spark, schema, [(2020, 1, 1, 2, 1, 1), (2020, 1, 1, 2, 1, 5), (2020, 1, 9, 1, 0, 1)])
+    members = frame(spark, "town_key int, activity_key int", [(1, 1)])
+    assert set(bag(audit_tables({"mart_dynamics": dynamics}, members, members).drop("table_name"))) == {
+        ("table_empty", 0, "pass"),
+        ("key_repeated", 1, "error"),
+        ("net_mismatch", 1, "error"),
+        ("town_key_orphaned", 1, "error"),
+        ("activity_key_orphaned", 0, "pass"),
+    }
