@@ -85,9 +85,9 @@ class CaseStudy:
     def __init__(self, registry: Registry, case: Case):
         self.case, self.known = case, registry.directories
         self.in_town, self.in_state = f"town_key = {case.town_key}", f"state = {literal(case.state)}"
-        relevant = f"class_code = {literal(case.class_code)} OR {suppliers.may_supply(case)}"
+        relevant = registry.where(f"class_code = {literal(case.class_code)} OR {suppliers.may_supply(case)}")
         lookups = (partial(self.known.store, name) for name in ("populated_towns", "neighbours", "employment_cells"))
-        extract, *_ = concurrently(registry.spark, [lambda: materialize(registry.enriched().where(relevant)), *lookups])
+        extract, *_ = concurrently(registry.spark, [lambda: materialize(relevant.enriched()), *lookups])
         self.relevant = registry.over(extract)
         self.rivals = self.relevant.where(f"activity_key = {case.activity_key}")
         self.local_rivals = self.rivals.where(self.in_town)

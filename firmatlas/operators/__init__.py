@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing.
+
+Most are lazy. One that needs a result twice, or needs its size, stores it in the shared scratch folder.
+"""

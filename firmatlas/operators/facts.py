@@ -70,7 +70,11 @@ def regime_members(regime: DataFrame) -> DataFrame:
 
 
 def with_owner(
-    sites: DataFrame, companies: DataFrame | None, regime: DataFrame | None, per_root: Sequence[DataFrame] = ()
+    sites: DataFrame,
+    companies: DataFrame | None = None,
+    regime: DataFrame | None = None,
+    per_root: Sequence[DataFrame] = (),
+    limited_to: DataFrame | None = None,
 ) -> DataFrame:
     """Add what a site inherits from its root, in one shuffle: its company, its regime and any tables ``per_root``.
 
@@ -88,7 +92,7 @@ def with_owner(
     if regime is not None:
         details.append(regime_members(regime))
         derived |= columns(in_simples="in_simples IS TRUE", in_mei="in_mei IS TRUE")
-    return attach(sites, details).withColumns(derived) if details else sites
+    return attach(sites, details, limited_to=limited_to).withColumns(derived) if details else sites
 
 
 def with_form(sites: DataFrame, forms: DataFrame) -> DataFrame:

@@ -37,15 +37,22 @@ def lookup(rows: DataFrame, directory: DataFrame, on: str | list[str], how: str
     return rows.join(broadcast_if_small(directory), on, how)
 
 
-def attach(rows: DataFrame, details: Sequence[DataFrame], key: str = "root") -> DataFrame:
+def within_broadcast_limit(frame: DataFrame) -> bool:
+    """Whether the files behind a table that grows with the registry are within the session's limit."""
+    return source_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def attach(
+    rows: DataFrame, details: Sequence[DataFrame], key: str = "root", limited_to: DataFrame | None = None
+) -> DataFrame:
     """Left-join tables that grow with the registry and have one row per ``key`` and month.
 
-    Tables within the session's broadcast limit are broadcast. Otherwise rows are shuffled once on
-    the key, except those of hot keys: these stay where they are and meet a broadcast of their own
-    few details. The split decides only where a row is joined, never what it is joined to.
+    They are broadcast if they, or the keys that they were ``limited_to``, are within the limit.
+    Otherwise rows are shuffled once on the key, except those of hot keys: these stay where they are
+    and meet a broadcast of their own few details. The split decides only where a row is joined,
+    never what it is joined to.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if all(source_bytes(detail) <= limit for detail in details):
+    if all(map(within_broadcast_limit, details if limited_to is None else [limited_to])):
         return _left_joined(rows, (detail.hint("broadcast") for detail in details), key)
     hot = hot_keys(rows, key)
     if not hot:

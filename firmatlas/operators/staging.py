@@ -51,6 +51,12 @@ def stage_sites(raw: DataFrame, with_address: bool = False) -> DataFrame:
     return raw.selectExpr(*aliased(**wanted))
 
 
+def of_roots(raw: DataFrame, roots: DataFrame) -> DataFrame:
+    """The raw rows of the given roots and months, which must be few enough to broadcast."""
+    keys = roots.selectExpr("root", f"month AS {MONTH}").hint("broadcast")
+    return raw.selectExpr("*", f"{ROOT} AS root").join(keys, ["root", MONTH], "left_semi").drop("root")
+
+
 def best_company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
     """Each root's most informative raw record per month, and the number of records it had.
 

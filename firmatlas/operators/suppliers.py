@@ -10,12 +10,13 @@ from firmatlas.operators.distances import within_reach
 from firmatlas.operators.flat import ACTIVE_LABEL, PLACE_LABELS, place_labels
 from firmatlas.operators.frames import asserted, unpivoted
 from firmatlas.operators.joins import lookup
+from firmatlas.sources.storage import materialize
 
 
 def may_supply(case: Case) -> str:
     """A cheap test that every supplier passes, to run before any list of secondary codes is split."""
     mentions = (f"contains(secondary_text, {literal(code.lstrip('0'))})" for code in case.supplier_codes)
-    return f"({one_of('primary_code', case.supplier_codes)} OR {' OR '.join(mentions)})"
+    return f"({one_of('primary_code', case.supplier_codes)} OR {' OR '.join(mentions)}) AND is_active"
 
 
 def supplier_sites(sites: DataFrame, case: Case) -> DataFrame:
@@ -23,7 +24,7 @@ def supplier_sites(sites: DataFrame, case: Case) -> DataFrame:
     by_primary = one_of("primary_code", case.supplier_codes)
     by_secondary = f"array_min(array_intersect(secondary_codes, {array_of(case.supplier_codes)}))"
     return (
-        sites.where(f"{may_supply(case)} AND is_active")
+        sites.where(may_supply(case))
         .withColumns(
             columns(
                 supplier_code=f"if({by_primary}, primary_code, {by_secondary})",
@@ -62,7 +63,7 @@ def suppliers_around_every_town(sites: DataFrame, towns: DataFrame, case: Case)
     """For each town with a centroid: suppliers ``in_radius``, and the distance to the nearest of all."""
     points = _centroids(towns)
     per_town = supplier_sites(sites, case).groupBy("town_key").agg(*named(weight="count(*)"))
-    reach = within_reach(points, lookup(per_town, points, "town_key", "inner"), case.radius_km)
+    reach = within_reach(points, materialize(lookup(per_town, points, "town_key", "inner")), case.radius_km)
     return points.select("town_key").join(reach, "town_key", "left").fillna(0, ["in_radius"])
 
 

@@ -50,7 +50,7 @@ def mart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_nearby_suppliers(spark: SparkSession, data_dir: str, case: Case = PAINT_SHOP) -> DataFrame:
     """The active suppliers within the case's radius."""
-    registry = Registry.current(spark, data_dir)
+    registry = Registry.current(spark, data_dir).where(suppliers.may_supply(case))
     return suppliers.nearby_suppliers(registry.facts(company=True), registry.directories.towns, case)
 
 

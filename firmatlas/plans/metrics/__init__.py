@@ -94,12 +94,12 @@ def metric_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_case_series(spark: SparkSession, data_dir: str, case: Case = PAINT_SHOP) -> DataFrame:
     """The activity's monthly stock in each town of the case's state by size, with the town's hub, tier and income."""
-    registry = Registry.every_month(spark, data_dir)
+    in_case = f"activity_key = {case.activity_key} AND state = {literal(case.state)}"
+    registry = Registry.every_month(spark, data_dir).where(in_case)
     known = registry.directories
     stock = stock_rows(registry.facts(company=True)).withColumns(columns(size_label=size_label("size_key")))
-    in_case = f"activity_key = {case.activity_key} AND state = {literal(case.state)}"
     by, names = ("month", "town_key", "size_label"), ("sites", "actives", "mean_age")
-    series = metrics.stock_metrics(stock, names, Slice(by, "month", in_case))
+    series = metrics.stock_metrics(stock, names, Slice(by, "month"))
     for context in (known.hubs, known.towns, known.incomes):
         series = lookup(series, context, "town_key")
     return series.select(*by, *names, "hub_key", "hub_share", "tier", "mean_income")

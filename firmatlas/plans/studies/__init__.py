@@ -8,7 +8,7 @@ from firmatlas.operators import scenarios, suppliers
 from firmatlas.operators.lifecycle import cohort_members, pooled_survival
 from firmatlas.operators.towns import shopping_destinations
 from firmatlas.registry import Registry
-from firmatlas.sources.storage import scratch_folder
+from firmatlas.sources.storage import materialize, scratch_folder
 
 
 def case_study_report(spark: SparkSession, data_dir: str, case: Case = PAINT_SHOP) -> DataFrame:
@@ -91,7 +91,7 @@ def viability_all_towns(spark: SparkSession, data_dir: str, case: Case = PAINT_S
     return scenarios.viability(
         known.populated_towns,
         known.neighbours,
-        scenarios.actives_by_town(rivals),
+        materialize(scenarios.actives_by_town(rivals)),
         suppliers.suppliers_around_every_town(registry.keyed_sites, known.towns, case),
         pooled_survival(cohort_members(rivals), ["state"]),
     ).withColumnRenamed("suppliers_in_radius", f"suppliers_{case.radius_km:.0f}km")

@@ -7,7 +7,7 @@ columns that it asks for.
 import datetime as dt
 from collections.abc import Sequence
 from copy import copy
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from firmatlas.errors import WarehouseUnfinished
 from firmatlas.functions.cleaning import code_array
 from firmatlas.functions.expressions import columns, one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
+from firmatlas.operators.joins import within_broadcast_limit
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
 from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import SourceTables, checked_month, extract_dates, latest_extract_date
@@ -117,7 +118,7 @@ class Registry:
         self._selection = months
         self._as_of = as_of
         self._enriched: DataFrame | None = None
-        self._condition = "true"
+        self._conditions: tuple[str, ...] = ()
 
     @classmethod
     def current(cls, spark: SparkSession, data_dir: str) -> "Registry":
@@ -141,7 +142,7 @@ class Registry:
     def where(self, condition: str) -> "Registry":
         """The same registry with its facts, and so its marts, limited to the keyed sites that meet the condition."""
         other = copy(self)
-        other._condition = f"{self._condition} AND ({condition})"
+        other._conditions = (*self._conditions, condition)
         return other
 
     def joined_once(self, without: Sequence[str] = ()) -> "Registry":
@@ -195,17 +196,15 @@ class Registry:
         sites = self._enriched
         if sites is None:
             sites = facts.with_directory_keys(self.sites, self.directories.towns, self.directories.activities)
-        return sites if self._condition == "true" else sites.where(self._condition)
+        return reduce(DataFrame.where, self._conditions, sites)
 
     def facts(
         self, company: bool = False, regime: bool = False, form: bool = False, per_root: Sequence[DataFrame] = ()
     ) -> DataFrame:
         """Keyed sites with their age and, on request, their company, regime, legal form and other data on the root."""
         if self._enriched is not None:
-            return facts.with_owner(self.keyed_sites, None, None, per_root)
-        sites = facts.with_owner(
-            self.keyed_sites, self.companies if company or form else None, self.regime if regime else None, per_root
-        )
+            return facts.with_owner(self.keyed_sites, per_root=per_root)
+        sites = self._with_owner(company or form, regime, per_root)
         sites = facts.with_age(sites, self.as_of_by_month)
         return facts.with_form(sites, self.code_list("naturezas")) if form else sites
 
@@ -245,6 +244,17 @@ class Registry:
             self.facts(regime=True), known.employment_cells, known.towns, known.activities
         )
 
+    def _with_owner(self, company: bool, regime: bool, per_root: Sequence[DataFrame]) -> DataFrame:
+        """After a filter that leaves few roots, only their rows of the large tables are cleaned and reduced."""
+        sites = self.keyed_sites
+        if self._conditions and company and not per_root and not within_broadcast_limit(self.companies):
+            roots = materialize(sites.select("root", "month").distinct())
+            if within_broadcast_limit(roots):
+                companies = staging.stage_companies(staging.of_roots(self.raw(COMPANIES), roots))
+                regimes = staging.stage_regime(staging.of_roots(self.raw(REGIME), roots)) if regime else None
+                return facts.with_owner(sites, companies, regimes, limited_to=roots)
+        return facts.with_owner(sites, self.companies if company else None, self.regime if regime else None, per_root)
+
 
 def built_registry(warehouse: Warehouse, tables: SourceTables) -> Registry:
     """The month that the warehouse was last built for, reading its stored sites instead of joining again."""

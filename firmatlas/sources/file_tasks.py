@@ -138,4 +138,9 @@ def _open(file: dict) -> BinaryIO:
     if "content" in file:
         return io.BytesIO(file["content"])
     file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file["path"]))
-    return file_system.open_input_file(path)
+    stream = file_system.open_input_file(path)
+    if stream.size() > BLOCK_BYTES:
+        return stream
+    # One request serves a small file. It also lets zipfile seek before a tiny file's start, which Arrow refuses.
+    with stream:
+        return io.BytesIO(stream.read())

@@ -63,6 +63,15 @@ def test_results_are_the_same_when_hot_keys_are_split_off(spark, dirty_dir, monk
     assert_matches_statement(result, query.__name__, dirty_dir)
 
 
+def test_a_selective_query_cuts_the_companies_down_before_choosing_their_records(spark, data_root, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "100k")
+    folder = str(data_root / "sf0.01")
+    result = marts.mart_nearby_suppliers(spark, folder)
+    plan = physical_plan(result)
+    assert re.search(r"partial_min\(record.*LeftSemi", plan, re.DOTALL) and "SortMergeJoin" not in plan
+    assert_matches_statement(result, "mart_nearby_suppliers", folder)
+
+
 def test_a_mart_reads_only_its_month_and_its_columns(spark, market, tmp_path):
     market["estabelecimentos"].write.partitionBy("mes_referencia").parquet(str(tmp_path / "estabelecimentos.parquet"))
     partitioned = market.replacing(estabelecimentos=SourceTables(spark, str(tmp_path))["estabelecimentos"])
