@@ -1,52 +1,52 @@
 """Reading delimited text strictly.
 
-Spark's CSV reader repairs what it cannot parse, such as text after a closing quote, and changes
-line breaks inside quotes. Loading must lose no character and must notice damage, so records are
-matched with patterns instead. A field is wrapped in quotes, with inner quotes doubled, or else
-stands as it is.
+Spark's CSV parser repairs what it cannot read, such as text after a closing quote, and changes line
+breaks inside quotes. Loading must lose no character and must notice damage. So that parser is given
+only plain records, which are nearly all, and the others are matched with patterns. A field is
+wrapped in quotes, with inner quotes doubled, or else stands as it is.
 """
 
+from collections.abc import Sequence
+
 from firmatlas.functions.expressions import literal, matches
 
 QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
+PLAIN_FIELD = r'"[^"\x00\r\n]*"'
 
 
 def record_pattern(separator: str) -> str:
-    """Any record, well-formed or not, up to the first line feed outside quotes."""
-    field = f'(?:{QUOTED_FIELD}|(?!"))[^{separator}\\n]*+'
+    """Any record, well-formed or not, up to the first line end outside quotes."""
+    field = rf'(?:{QUOTED_FIELD}|(?!"))(?:[^{separator}\r\n]++|\r(?!\n))*+'
     return f"{field}(?:{separator}{field})*+"
 
 
 def split_records(text: str, separator: str) -> str:
-    """The records of a text with their line ends. After a quote that never closes, the rest is one record."""
-    pattern = rf"(?s)\G(?!\z)(?:{record_pattern(separator)}(?:\n|\z)|.+)"
-    return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
-
-
-def without_line_end(record: str) -> str:
-    line_end = rf"CASE WHEN endswith({record}, '\r\n') THEN 2 WHEN endswith({record}, '\n') THEN 1 ELSE 0 END"
-    return f"left({record}, length({record}) - {line_end})"
-
-
-def split_between_quotes(record: str, separator: str) -> str:
-    """A quick guess at the fields, right whenever all are quoted and none holds a quote."""
-    return f"""split(substr({record}, 2, length({record}) - 2), '"{separator}"', -1)"""
+    """The records of a text, without their line ends. After a quote that never closes, the rest is one record."""
+    plain_record = f"{PLAIN_FIELD}(?:{separator}{PLAIN_FIELD})*+"
+    pattern = rf"(?s)\G(?!\z)({plain_record}|{record_pattern(separator)}|.+)(?:\r?\n|\z)"
+    return f"regexp_extract_all({text}, {literal(pattern)}, 1)"
 
 
-def split_fields(record: str, guess: str, separator: str) -> str:
-    """The record's fields, or null if a quote is left open or text follows a closing one.
-
-    ``guess`` is the record's ``split_between_quotes``. It is proven right if it accounts for every
-    quote in the record, which spares nearly all records the full pattern.
-    """
-    quotes = f"""octet_length({record}) - octet_length(replace({record}, '"'))"""
-    guess_holds = f"""startswith({record}, '"') AND endswith({record}, '"') AND {quotes} = 2 * size({guess})"""
+def split_fields(record: str, separator: str) -> str:
+    """The record's fields, null where empty; null as a whole if a quote is left open or text follows one."""
     field = f'{QUOTED_FIELD}|(?!")[^{separator}]*+'
     closed = f"concat({record}, '{separator}')"
+    is_whole = matches(closed, rf"^(?:(?:{field}){separator})++\z")
     as_written = f"regexp_extract_all({closed}, {literal(rf'\G({field}){separator}')}, 1)"
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"CASE WHEN {is_whole} THEN transform({as_written}, field -> nullif({unquoted}, '')) END"
+
+
+def is_plain_record(record: str, width: int, separator: str) -> str:
+    """Whether the record has exactly ``width`` quoted fields, none with a quote or a line break in it."""
+    return matches(record, rf"^{PLAIN_FIELD}(?:{separator}{PLAIN_FIELD}){{{width - 1}}}+\z")
+
+
+def named_fields(record: str, is_plain: str, names: Sequence[str], separator: str) -> str:
+    """The fields of a well-formed record as a struct of text."""
+    schema = literal(", ".join(f"{name} string" for name in names))
+    by_position = ", ".join(f"get(fields, {index}) AS {name}" for index, name in enumerate(names))
     return (
-        f"CASE WHEN {guess_holds} THEN {guess} "
-        f"WHEN {matches(closed, rf'^(?:(?:{field}){separator})++\z')} "
-        f"THEN transform({as_written}, field -> {unquoted}) END"
+        f"""if({is_plain}, from_csv({record}, {schema}, map('sep', '{separator}', 'escape', '"')), """
+        f"transform(array({split_fields(record, separator)}), fields -> struct({by_position}))[0])"
     )

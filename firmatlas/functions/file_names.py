@@ -32,7 +32,7 @@ def entity_of(archive: str) -> str:
 
 def extract_date(member: str, month: str) -> str:
     """The day stamped in a member's name as DyMMDD, in the latest year ending in y up to the month's year."""
-    stamp = f"nullif(regexp_extract({member}, {literal(EXTRACT_STAMP)}, 1), '')"
-    month_year = f"try_cast(left({month}, 4) AS int)"
-    year = f"{month_year} - pmod({month_year} - cast(left({stamp}, 1) AS int), 10)"
-    return f"try_to_date(concat({year}, substr({stamp}, 2)), 'yyyyMMdd')"
+    stamp = f"int(nullif(regexp_extract({member}, {literal(EXTRACT_STAMP)}, 1), ''))"
+    # As numbers, the answer is the greatest yyyyMMdd up to the end of that year that ends in the stamp.
+    year_end = f"(try_cast(left({month}, 4) AS int) * 10000 + 9999)"
+    return f"try_to_date(string({year_end} - pmod({year_end} - {stamp}, 100000)), 'yyyyMMdd')"

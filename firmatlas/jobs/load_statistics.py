@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from firmatlas.functions.cleaning import SUPPRESSED_SYMBOL, clean, integer
+from firmatlas.functions.delimited import split_fields
 from firmatlas.functions.expressions import aliased, columns, literal, matches, named
 from firmatlas.operators.frames import constant_rows
 from firmatlas.operators.joins import lookup
-from firmatlas.operators.records import plain_column_name, with_fields
+from firmatlas.operators.records import plain_column_name
 from firmatlas.operators.snapshots import latest_deliveries
 from firmatlas.session import concurrently
 from firmatlas.sources.deliveries import text_file_records, with_content, with_sha256
@@ -170,7 +171,8 @@ def _cell_field(name: str) -> str:
 
 def _csv_records(deliveries: DataFrame, ending: str) -> DataFrame:
     files = latest_deliveries(deliveries.where(f"endswith(name, '{ending}')"))
-    return materialize(with_fields(text_file_records(files, ","), ",").drop("record"))
+    records = text_file_records(files, ",")
+    return materialize(records.selectExpr("* EXCEPT (record)", f"{split_fields('record', ',')} AS fields"))
 
 
 def _per_file(records: DataFrame, ending: str, **measures: str) -> DataFrame:

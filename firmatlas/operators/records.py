@@ -6,8 +6,7 @@ import unicodedata
 from pyspark.sql import DataFrame
 
 from firmatlas.functions.arithmetic import ratio
-from firmatlas.functions.delimited import split_between_quotes, split_fields
-from firmatlas.functions.expressions import columns
+from firmatlas.functions.delimited import is_plain_record, named_fields, split_fields
 from firmatlas.functions.file_names import extract_date, is_archive_of
 from firmatlas.sources.deliveries import REGISTRY_SEPARATOR
 from firmatlas.sources.schemas import ENTITY_FIELDS, MONTH
@@ -16,33 +15,30 @@ from firmatlas.sources.schemas import ENTITY_FIELDS, MONTH
 REJECT_LIMIT = 0.0001
 
 
-def with_fields(records: DataFrame, separator: str) -> DataFrame:
-    """Add the ``fields`` of each ``record``: null as a whole if its quoting is broken, and null where empty."""
-    guessed = records.withColumns(columns(fields=split_between_quotes("record", separator)))
-    fields = split_fields("record", "fields", separator)
-    return guessed.withColumns(columns(fields=f"transform({fields}, text -> if(octet_length(text) > 0, text, NULL))"))
-
-
 def parse_entity(records: DataFrame, entity: str) -> DataFrame:
     """The entity's records as all-text columns with lineage, and whether each is ``well_formed``.
 
-    Nothing is trimmed or typed. A malformed record has null columns and keeps its text in ``record``.
+    Nothing is trimmed or typed. A malformed record keeps its text in ``record``; its columns mean nothing.
     """
     names = ENTITY_FIELDS[entity]
-    # A generator hands the fields on, since a filter on a plain column would parse every record twice.
-    checked = f"inline(array(struct(if(array_size(fields) = {len(names)}, fields, NULL) AS checked)))"
+    width = f"if(is_plain, {len(names)}, array_size({split_fields('record', REGISTRY_SEPARATOR)}))"
     return (
-        with_fields(records.where(is_archive_of("archive", entity)), REGISTRY_SEPARATOR)
-        .selectExpr("* EXCEPT (fields)", checked)
+        records.where(is_archive_of("archive", entity))
+        .selectExpr("*", f"{is_plain_record('record', len(names), REGISTRY_SEPARATOR)} AS is_plain")
+        .selectExpr(
+            "*",
+            f"{named_fields('record', 'is_plain', names, REGISTRY_SEPARATOR)} AS parsed",
+            f"{width} <=> {len(names)} AS well_formed",
+        )
         .selectExpr(
             "record_id",
-            *(f"get(checked, {index}) AS {name}" for index, name in enumerate(names)),
+            "parsed.*",
             "archive AS arquivo_origem",
             f"month AS {MONTH}",
             f"{extract_date('member', 'month')} AS data_referencia",
-            "checked IS NOT NULL AS well_formed",
+            "well_formed",
             "length(record) AS record_bytes",
-            "CASE WHEN checked IS NULL THEN record END AS record",
+            "if(well_formed, NULL, record) AS record",
         )
     )
 

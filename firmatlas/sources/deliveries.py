@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.functions.delimited import record_pattern, split_records, without_line_end
+from firmatlas.functions.delimited import record_pattern, split_records
 from firmatlas.functions.expressions import columns
 from firmatlas.operators.frames import constant_rows
 from firmatlas.sources import file_tasks
@@ -121,6 +121,6 @@ def _records(blocks: DataFrame, text: str, separator: str) -> DataFrame:
     """A compressed file can only be inflated by one task, so its blocks are dealt out before any other work."""
     return (
         blocks.repartition("file_id", "block")
-        .selectExpr("* EXCEPT (data)", f"posexplode_outer({split_records(text, separator)}) AS (position, line)")
-        .withColumns(columns(record_id=f"block * {RECORDS_PER_BLOCK} + position", record=without_line_end("line")))
+        .selectExpr("* EXCEPT (data)", f"posexplode_outer({split_records(text, separator)}) AS (position, record)")
+        .withColumns(columns(record_id=f"block * {RECORDS_PER_BLOCK} + position"))
     )

@@ -72,7 +72,7 @@ def blocks_of_records(stream: BinaryIO, record: bytes, separator: bytes, size: i
     A lone quote between ordinary text and a separator ends a field whatever came before it. The
     search for a block's last record starts at such a place near its end, not at its beginning.
     """
-    whole_records = re.compile(b"(?:" + record + b"\n)++")
+    whole_records = re.compile(b"(?:" + record + b"\r?\n)++")
     field_end = re.compile(b'[^"\n' + separator + b']"' + separator)
     pending = b""
     while chunk := stream.read(max(size, len(pending))):

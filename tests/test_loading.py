@@ -89,7 +89,7 @@ def test_the_manifest_of_the_given_archives_equals_reading_them_by_hand(spark, d
             lines = read_records(archive.read(member).decode("latin-1"))
         except (zipfile.BadZipFile, ValueError):
             return None, None
-        good = sum(len(read_fields(line.rstrip("\r\n")) or []) == len(ENTITY_FIELDS[entity_of(name)]) for line in lines)
+        good = sum(len(read_fields(line) or []) == len(ENTITY_FIELDS[entity_of(name)]) for line in lines)
         return (None, None) if ".." in member.split("/") else (good, len(lines) - good)
 
     manifest = keyed(ingestion.ingest_month_archives(spark, str(folder)), "month", "archive")

@@ -7,8 +7,8 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmatlas.functions.delimited import record_pattern, split_records
-from firmatlas.operators.records import parse_entity, plain_column_name, with_fields
+from firmatlas.functions.delimited import record_pattern, split_fields, split_records
+from firmatlas.operators.records import parse_entity, plain_column_name
 from firmatlas.sources.deliveries import stored_records
 from firmatlas.sources.file_tasks import blocks_of_records
 from firmatlas.sources.schemas import SOURCE_SCHEMAS
@@ -43,7 +43,8 @@ def read_records(text: str) -> list[str]:
             records, state = [*records, ""] if character == "\n" else records, "start"
         else:
             state = "quoted" if character == '"' and state != "bare" else "bare"
-    return [found for found in records if found]
+    *ended, rest = records
+    return [found[:-1].removesuffix("\r") for found in ended] + ([rest] if rest else [])
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
@@ -52,19 +53,19 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 
 def test_every_short_record_splits_into_the_right_fields(spark):
     texts = all_texts('a";', 9)
-    split = with_fields(frame(spark, "record string", [(text,) for text in texts]), ";")
+    split = frame(spark, "record string", zip(texts)).selectExpr("record", split_fields("record", ";"))
     assert dict(split.collect()) == {text: read_fields(text) for text in texts}
 
 
 def test_every_short_text_splits_into_the_right_records(spark):
-    texts = all_texts('a";\n', 7)
+    texts = all_texts('a";\r\n', 7)
     split = frame(spark, "text string", [(text,) for text in texts]).selectExpr("text", split_records("text", ";"))
     assert dict(split.collect()) == {text: read_records(text) for text in texts}
 
 
 @settings(max_examples=500, database=None, deadline=None)
 @given(
-    st.lists(st.sampled_from(["a", '"', ";", "\n", '"a";', '"a\n"', '""']), max_size=60).map("".join),
+    st.lists(st.sampled_from(["a", '"', ";", "\n", "\r", '"a";', '"a\n"', '""']), max_size=60).map("".join),
     st.integers(1, 30),
 )
 def test_blocks_lose_nothing_and_never_cut_a_record(text, size):
@@ -76,6 +77,9 @@ def test_every_byte_survives_a_round_trip(spark):
     draw = random.Random(1)
     alphabet = [chr(code) for code in range(256)] + list('";\\\r\n') * 30
     pairs = [tuple("".join(draw.choices(alphabet, k=draw.randint(0, 9))) or None for _ in "ab") for _ in range(2000)]
+    pairs += [
+        (character, f"{character}a{character}") for character in alphabet[:256]
+    ] + [("null", "\\N"), ("1", "x" * 10**6)]
     pairs.append(("1", '"' * 100_000 + "x;" * 100_000))
     rows = [(number, "2026-01", "Cnaes.zip", "m", record(pair)) for number, pair in enumerate(pairs)]
     parsed = parse_entity(stored_records(frame(spark, SOURCE_SCHEMAS["registros_csv"], rows)), "cnaes")
