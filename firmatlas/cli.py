@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed, WarehouseUnfinished
-from firmatlas.jobs import load_statistics, series
+from firmatlas.functions.expressions import one_of
+from firmatlas.jobs import series
 from firmatlas.jobs.build import build_warehouse
 from firmatlas.jobs.case_study import resolve_case, write_case_study
 from firmatlas.jobs.catalog import publish_to_catalog
 from firmatlas.jobs.load_archives import load_archives
+from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
 from firmatlas.jobs.load_records import load_records, with_loaded_tables
+from firmatlas.jobs.load_slices import load_statistic_slices
 from firmatlas.jobs.quality import QualityRun, record_run, run_checks
 from firmatlas.jobs.rule_audit import audit_rules
 from firmatlas.jobs.site_history import merge_arrived_months
@@ -46,9 +49,10 @@ class Commands:
         """Load a landing folder's zipped extracts and side sources into raw tables."""
         deliveries = landed_deliveries(self.spark, self.options.landing)
         self._show(load_archives(self._warehouse, deliveries, self.options.months or LATEST_MONTH, self.options.force))
-        self._show(load_statistics.load_portal_tables(self._warehouse, deliveries))
-        self._show(load_statistics.load_sheet_exports(self._warehouse, deliveries))
-        self._show(load_statistics.load_statistic_slices(self._warehouse, deliveries))
+        if self.options.months:
+            deliveries = deliveries.where(one_of("month", self.options.months))
+        for load in (load_portal_tables, load_sheet_exports, load_statistic_slices):
+            self._show(load(self._warehouse, deliveries))
 
     def update(self) -> None:
         """Load and build a landing folder's newest complete month, if it is new."""
@@ -182,7 +186,8 @@ def build_parser() -> argparse.ArgumentParser:
     case.add_argument("--radius", type=float, default=PAINT_SHOP.radius_km, metavar="KM")
 
     def command(run: Callable[[Commands], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.replace("_", "-"), parents=shared, help=run.__doc__)
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.add_argument("--rows", type=int, default=50, help="rows of a result to print")
         added.set_defaults(run=run)
         return added
@@ -211,7 +216,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.audit, warehouse)
     command(Commands.unused, warehouse)
     query = command(Commands.query, tables)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:30}{run.__doc__}" for name, run in sorted(all_queries().items()))
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     query.add_argument("--output", help="new folder to write the result to")
     return parser
 

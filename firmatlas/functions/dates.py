@@ -8,6 +8,7 @@ from firmatlas.functions.expressions import literal
 
 CALENDAR_START = dt.date(1900, 1, 1)
 DAYS_PER_YEAR = 365.25
+NOW_IN_UTC = "convert_timezone('UTC', localtimestamp())"
 
 
 def in_calendar(day: str) -> str:

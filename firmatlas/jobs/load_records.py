@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from firmatlas.codes import CODE_WIDTHS
 from firmatlas.functions.cleaning import clean
+from firmatlas.functions.dates import NOW_IN_UTC
 from firmatlas.functions.expressions import aliased, columns, named, one_of
 from firmatlas.functions.file_names import entity_of
 from firmatlas.operators.frames import stacked
@@ -62,7 +63,7 @@ class ParsedRecords:
         def write_entity(entity: str, records: DataFrame) -> Draft:
             rows = parse_entity(records, entity).withColumns(
                 columns(
-                    ingerido_em="convert_timezone('UTC', localtimestamp())",
+                    ingerido_em=NOW_IN_UTC,
                     record_id="if(well_formed, NULL, record_id)",
                     month=MONTH,
                     **{MONTH: f"if(well_formed, {MONTH}, '{REJECTED}')"},

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from firmatlas import codes
 from firmatlas.errors import CheckFailed
@@ -172,7 +172,7 @@ def expire_raw_months(warehouse: Warehouse, kept: int = RAW_MONTHS_KEPT) -> list
     return expired
 
 
-def _arrivals(registry: Registry) -> list:
+def _arrivals(registry: Registry) -> list[Row]:
     """The months of the sites in order of first load, and whether each ``is_fit`` to be summarised."""
     sites = registry.raw(SITES)
     evidence = stacked(

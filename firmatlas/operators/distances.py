@@ -32,10 +32,8 @@ def within_reach(origins: DataFrame, targets: DataFrame, radius_km: float) -> Da
     every_level = f"explode(sequence(0, {top_level})) AS level"
     distance = rounded(haversine_km("point", "target"), 2)
 
-    target_cells = (
-        targets.selectExpr("point AS target", "weight", every_level)
-        .withColumns(columns(**{axis: f"floor({value})" for axis, value in _in_cells("target", finest).items()}))
-    )
+    own_cell = {axis: f"floor({value})" for axis, value in _in_cells("target", finest).items()}
+    target_cells = targets.selectExpr("point AS target", "weight", every_level).withColumns(columns(**own_cell))
     one_per_cell = target_cells.groupBy(*CELL).agg(*named(target="min(target)"))
     needed_level = f"ceil(log2((min({distance}) + {ROUNDING_MARGIN_KM}) / {literal(finest)}))"
     searches = (

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.jobs.load_archives import load_archives
+from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
 from firmatlas.jobs.load_records import load_records
-from firmatlas.jobs.load_statistics import load_portal_tables, load_sheet_exports, load_statistic_slices
+from firmatlas.jobs.load_slices import load_statistic_slices
 from firmatlas.operators import snapshots
 from firmatlas.operators.records import parse_entity
 from firmatlas.registry import EVERY_MONTH

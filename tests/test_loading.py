@@ -13,10 +13,11 @@ import pytest
 
 from firmatlas import cli
 from firmatlas.functions.file_names import EXPECTED_ARCHIVES
-from firmatlas.jobs import load_statistics
 from firmatlas.jobs.load_archives import load_archives
+from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
 from firmatlas.jobs.load_records import QUARANTINE, load_records
-from firmatlas.jobs.load_statistics import read_side_table
+from firmatlas.jobs.load_slices import PARSED_SLICES, load_statistic_slices
+from firmatlas.jobs.side_tables import read_side_table
 from firmatlas.operators.snapshots import validate_archives
 from firmatlas.plans import ingestion
 from firmatlas.sources.deliveries import landed_deliveries, stored_records
@@ -203,7 +204,7 @@ def test_portal_tables_load_strictly(warehouse, land):
     }
     land("2026-02", {"good.csv.gz": files["ragged"]})
     deliveries = land("2026-01", {f"{name}.csv.gz": content for name, content in files.items()})
-    found = keyed(load_statistics.load_portal_tables(warehouse, deliveries), "month", "table_name")
+    found = keyed(load_portal_tables(warehouse, deliveries), "month", "table_name")
     assert found.pop(("2026-01", "good"))[2:] == ("published", ["id", "nome da.cidade", "ID"], 2, 1, 19)
     assert {name: row[2:] for (_, name), row in found.items()} == {
         name: ("empty" if name in ("header", "nothing") else "malformed", None, None, None, None) for name in files
@@ -222,7 +223,7 @@ def test_sheets_need_usable_headers(warehouse, land):
         "none": "",
     }
     deliveries = land("2026-01", {f"{name}.planilha.csv": text.encode() for name, text in files.items()})
-    found = keyed(load_statistics.load_sheet_exports(warehouse, deliveries), "table_name")
+    found = keyed(load_sheet_exports(warehouse, deliveries), "table_name")
     assert found.pop("good")[2:] == ("published", ["cod_mun", "no"], 2, 1)
     assert [row[2:] for row in found.values()] == [("bad_header", None, None, None)] * 4
     assert bag(read_side_table(warehouse, "good"), "cod_mun", "no") == Counter([("1", None), ("2", "b")])
@@ -251,7 +252,7 @@ def test_slices_are_merged_only_when_whole_and_of_one_period(warehouse, land):
         "undated_1_de_1.json": cells("1", period=None),
         **{f"broken{number}_1_de_1.json": content for number, content in enumerate(broken)},
     }
-    found = keyed(load_statistics.load_statistic_slices(warehouse, land("2026-01", files)), "table_name")
+    found = keyed(load_statistic_slices(warehouse, land("2026-01", files)), "table_name")
     assert found.pop("good")[2:] == (2, 2, "published", "2024", ["d1c", "d3c", "v"], 6, 1, 3)
     assert found.pop("twins")[2:] == (2, 1, "incomplete", None, None, None, None, None)
     assert [found.pop(name).status for name in ("mixed", "undated")] == ["mixed_period"] * 2
@@ -260,9 +261,9 @@ def test_slices_are_merged_only_when_whole_and_of_one_period(warehouse, land):
     assert "d1c" in never_loaded.columns and never_loaded.count() == 0
 
     restarted = reopened(warehouse)
-    parsed_before = restarted.read(load_statistics.PARSED_SLICES).count()
-    load_statistics.load_statistic_slices(restarted, land("2026-01", {"twins_2_de_2.json": cells("7")}))
-    assert restarted.read(load_statistics.PARSED_SLICES).count() == parsed_before
+    parsed_before = restarted.read(PARSED_SLICES).count()
+    load_statistic_slices(restarted, land("2026-01", {"twins_2_de_2.json": cells("7")}))
+    assert restarted.read(PARSED_SLICES).count() == parsed_before
     assert bag(read_side_table(restarted, "twins"), "v", "d3c") == {("7", "2024"): 2}
 
 
