@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -17,13 +18,12 @@ from firmatlas.jobs.build import build_warehouse
 from firmatlas.jobs.case_study import resolve_case, write_case_study
 from firmatlas.jobs.catalog import publish_to_catalog
 from firmatlas.jobs.load_archives import load_archives
-from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
-from firmatlas.jobs.load_records import load_records, with_loaded_tables
-from firmatlas.jobs.load_slices import load_statistic_slices
-from firmatlas.jobs.quality import QualityRun, record_run, run_checks
+from firmatlas.jobs.load_records import load_records
+from firmatlas.jobs.loaded_tables import with_loaded_tables
+from firmatlas.jobs.quality import QualityRun, record_run, run_checks, table_freshness
 from firmatlas.jobs.rule_audit import audit_rules
 from firmatlas.jobs.site_history import merge_arrived_months
-from firmatlas.jobs.update import update_from_deliveries
+from firmatlas.jobs.update import load_side_sources, update_from_deliveries
 from firmatlas.metric_requests import METRIC_NAMES, request_metrics
 from firmatlas.operators.metrics import GRAINS, Slice
 from firmatlas.operators.table_audit import EXPECTATIONS, audit_tables
@@ -48,11 +48,12 @@ class Commands:
     def ingest(self) -> None:
         """Load a landing folder's zipped extracts and side sources into raw tables."""
         deliveries = landed_deliveries(self.spark, self.options.landing)
-        self._show(load_archives(self._warehouse, deliveries, self.options.months or LATEST_MONTH, self.options.force))
-        if self.options.months:
-            deliveries = deliveries.where(one_of("month", self.options.months))
-        for load in (load_portal_tables, load_sheet_exports, load_statistic_slices):
-            self._show(load(self._warehouse, deliveries))
+        months, force, allow_incomplete = self.options.months, self.options.force, self.options.allow_incomplete
+        if months:
+            deliveries = deliveries.where(one_of("month", months))
+        self._show(load_archives(self._warehouse, deliveries, months or LATEST_MONTH, force, allow_incomplete))
+        for report in load_side_sources(self._warehouse, deliveries):
+            self._show(report)
 
     def update(self) -> None:
         """Load and build a landing folder's newest complete month, if it is new."""
@@ -94,6 +95,13 @@ class Commands:
         if run.failed:
             raise CheckFailed(f"some checks of {registry.month} ended in an error")
 
+    def freshness(self) -> None:
+        """Tell how old each registry table is on a given day; fail if one was loaded too long ago."""
+        ages = table_freshness(self._tables, self.options.today)
+        self._show(ages)
+        if not ages.where("load_status = 'error'").isEmpty():
+            raise CheckFailed("a registry table has not been loaded for too long")
+
     def audit(self) -> None:
         """Check the stored facts and marts for their grain, keys and row conditions; fail on any error."""
         self._warehouse.require_finished()
@@ -137,7 +145,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query, and show it or write it as Parquet."""
-        result = all_queries()[self.options.name](self.spark, self.options.tables)
+        run = all_queries()[self.options.name]
+        about = {"case": self._case} if "case" in inspect.signature(run).parameters else {}
+        result = run(self.spark, self.options.tables, **about)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -149,7 +159,8 @@ class Commands:
 
     @cached_property
     def _tables(self) -> SourceTables:
-        return with_loaded_tables(SourceTables(self.spark, self.options.tables), self._warehouse)
+        given = SourceTables(self.spark, self.options.tables)
+        return with_loaded_tables(given, self._warehouse) if "warehouse" in self.options else given
 
     @cached_property
     def _built(self) -> Registry:
@@ -195,6 +206,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.update, landing, tables, warehouse, case)
     ingest = command(Commands.ingest, landing, warehouse, months)
     ingest.add_argument("--force", action="store_true", help="also reload unchanged entities")
+    ingest.add_argument("--allow-incomplete", action="store_true", help="also load a month that lacks archives")
     for run in (Commands.load_records, Commands.import_history, Commands.refresh, Commands.history):
         command(run, tables, warehouse)
     command(Commands.build, tables, warehouse, month, case)
@@ -213,9 +225,11 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command(Commands.stream, tables, warehouse)
     stream.add_argument("job", choices=("intake", "stock", "state"))
     stream.add_argument("--every", help="trigger interval, such as '5 minutes'")
+    freshness = command(Commands.freshness, tables, warehouse)
+    freshness.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today(), help="YYYY-MM-DD")
     command(Commands.audit, warehouse)
     command(Commands.unused, warehouse)
-    query = command(Commands.query, tables)
+    query = command(Commands.query, tables, case)
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:30}{run.__doc__}" for name, run in sorted(all_queries().items()))
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")

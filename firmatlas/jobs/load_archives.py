@@ -35,7 +35,7 @@ MANIFEST_SCHEMA = """
 
 
 def complete_months(deliveries: DataFrame) -> list[str]:
-    return sorted(row.month for row in month_completeness(deliveries).where("is_complete").select("month").collect())
+    return _months_with(deliveries, "is_complete")
 
 
 def load_archives(
@@ -43,6 +43,7 @@ def load_archives(
     deliveries: DataFrame,
     months: str | Sequence[str] = LATEST_MONTH,
     force: bool = False,
+    allow_incomplete: bool = False,
     reject_limit: float = REJECT_LIMIT,
 ) -> DataFrame:
     """Load the newest complete month, every complete month or the named ones, and return their manifest.
@@ -50,8 +51,9 @@ def load_archives(
     A stored entity whose archives have the same names, sizes and digests as before is skipped unless
     ``force`` is set. An entity is published, together with its manifest rows, only if all its
     archives are sound and few enough records are malformed; otherwise it keeps its earlier data.
+    With ``allow_incomplete``, a month counts as complete as soon as it has one expected archive.
     """
-    chosen = _choose(complete_months(deliveries), months)
+    chosen = _choose(_months_with(deliveries, "present > 0" if allow_incomplete else "is_complete"), months)
     deliveries = deliveries.where(one_of("month", chosen))
     present = materialize(
         archive_versions(deliveries).selectExpr("month", "entity", "archive", "deliveries", "latest.*")
@@ -71,6 +73,10 @@ def load_archives(
     return warehouse.read(MANIFEST, MANIFEST_SCHEMA).where(one_of("month", chosen)).drop("load")
 
 
+def _months_with(deliveries: DataFrame, condition: str) -> list[str]:
+    return sorted(row.month for row in month_completeness(deliveries).where(condition).select("month").collect())
+
+
 def _choose(complete: list[str], months: str | Sequence[str]) -> list[str]:
     if months in (LATEST_MONTH, EVERY_MONTH):
         return complete[-1:] if months == LATEST_MONTH else complete

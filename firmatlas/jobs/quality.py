@@ -1,5 +1,6 @@
 """Running the monthly data checks, and keeping their failing rows and their history."""
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from firmatlas.functions.expressions import one_of
 from firmatlas.operators.checks import MONTHLY_CHECKS, graded, monthly_failures, run_summaries
-from firmatlas.operators.source_quality import snapshot_calendar
-from firmatlas.registry import Registry
-from firmatlas.sources.schemas import SITES
+from firmatlas.operators.frames import per_table
+from firmatlas.operators.source_quality import freshness, snapshot_calendar
+from firmatlas.registry import EVERY_MONTH, Registry
+from firmatlas.sources.schemas import REGISTRY_TABLES, SITES
+from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
 FAILURES = "quality_failures"
@@ -28,6 +31,12 @@ class QualityRun:
         return not self.results.where("status = 'error'").isEmpty()
 
 
+def table_freshness(tables: SourceTables, today: dt.date) -> DataFrame:
+    """One row per registry table on how long before ``today`` it was loaded and extracted."""
+    registry = Registry(tables, EVERY_MONTH)
+    return per_table({name: freshness(snapshot_calendar(registry.raw(name)), today) for name in REGISTRY_TABLES})
+
+
 def run_checks(warehouse: Warehouse, registry: Registry) -> QualityRun:
     """Check the registry's months, replace their stored failing rows, and grade the checks from those rows."""
     failures = monthly_failures(registry.facts(), registry.companies, registry.regime)

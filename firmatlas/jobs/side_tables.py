@@ -15,6 +15,7 @@ from firmatlas.functions.dates import NOW_IN_UTC
 from firmatlas.functions.expressions import aliased
 from firmatlas.session import concurrently
 from firmatlas.sources.schemas import all_text
+from firmatlas.sources.tables import empty_table
 from firmatlas.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,10 +25,15 @@ CELL_FIELDS = ("d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "v")
 CELL_SCHEMA = f"{all_text(CELL_FIELDS)}, arquivo_origem string, ingerido_em timestamp_ntz"
 
 
+def latest_side_table(warehouse: Warehouse, table: str) -> str | None:
+    """The warehouse's name for the latest published month of a side source."""
+    return max((name for name in warehouse.table_names() if name.rpartition("/")[0] == f"side_{table}"), default=None)
+
+
 def read_side_table(warehouse: Warehouse, table: str, if_missing: str = CELL_SCHEMA) -> DataFrame:
     """The latest published month of a side source; empty, with the given schema, if it was never loaded."""
-    months = [name for name in warehouse.table_names() if name.rpartition("/")[0] == f"side_{table}"]
-    return warehouse.read(max(months, default=f"side_{table}/"), if_missing)
+    latest = latest_side_table(warehouse, table)
+    return warehouse.read(latest) if latest else empty_table(warehouse.spark, if_missing)
 
 
 def publish_side_tables(

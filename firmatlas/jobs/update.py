@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame
 
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed
+from firmatlas.functions.expressions import literal
 from firmatlas.jobs.build import build_warehouse
 from firmatlas.jobs.load_archives import complete_months, load_archives
-from firmatlas.jobs.load_records import with_loaded_tables
+from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
+from firmatlas.jobs.load_slices import load_statistic_slices
+from firmatlas.jobs.loaded_tables import with_loaded_tables
 from firmatlas.jobs.series import expire_raw_months
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
 
+def load_side_sources(warehouse: Warehouse, deliveries: DataFrame) -> list[DataFrame]:
+    """Load the delivered open-data tables, sheets and statistics, and return a report on each kind."""
+    return [load(warehouse, deliveries) for load in (load_portal_tables, load_sheet_exports, load_statistic_slices)]
+
+
 def update_from_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, tables: SourceTables, case: Case = PAINT_SHOP
 ) -> str | None:
@@ -20,12 +28,13 @@ def update_from_deliveries(
     Without such a month only file names are read. A run that stopped, or failed on a refused entity,
     resumes where it left off, because the month counts as built only at the very end.
     """
-    month = max(complete_months(deliveries), default=None)
-    if month is None or month <= warehouse.notes.get("built_month", ""):
+    month, built = max(complete_months(deliveries), default=None), warehouse.notes.get("built_month", "")
+    if month is None or month <= built:
         return None
     manifest = load_archives(warehouse, deliveries, month)
     if refused := manifest.where("NOT published").select("entity").distinct().collect():
         raise CheckFailed(f"{month} cannot be built without {', '.join(sorted(row.entity for row in refused))}")
+    load_side_sources(warehouse, deliveries.where(f"month > {literal(built)} AND month <= {literal(month)}"))
     build_warehouse(warehouse, with_loaded_tables(tables, warehouse), month, case=case)
     expire_raw_months(warehouse)
     return month

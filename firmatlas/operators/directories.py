@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from firmatlas.functions.cleaning import (
     NUMBER,
+    SPACES,
     STATISTIC_SYMBOLS,
     SUPPRESSED_SYMBOL,
     clean,
@@ -15,7 +16,7 @@ from firmatlas.functions.cleaning import (
 from firmatlas.functions.expressions import aliased, columns, literal, matches, named, one_of
 from firmatlas.sources.schemas import TRIP_THEMES
 
-CENTROID = rf"^POINT\(({NUMBER}) ({NUMBER})\)\z"
+CENTROID = rf"^[{SPACES}]*POINT\(({NUMBER}) ({NUMBER})\)[{SPACES}]*\z"
 URBAN_CLUSTER = "Arranjo Populacional"
 
 # The four sectors of value added, and their source columns.
@@ -47,7 +48,7 @@ def stage_towns(raw: DataFrame) -> DataFrame:
     preference = f"struct({kind} IS NULL, {kind} <> 'RM', {name} IS NULL, {name} AS name)"
 
     def coordinate(group: int) -> str:
-        return f"cast(nullif(regexp_extract({clean('centroide')}, {literal(CENTROID)}, {group}), '') AS double)"
+        return f"try_cast(regexp_extract(centroide, {literal(CENTROID)}, {group}) AS double)"
 
     return raw.selectExpr(
         *aliased(

@@ -15,6 +15,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def per_table(results: Mapping[str, DataFrame]) -> DataFrame:
+    """The results on several tables as one, each under its ``table_name``."""
+    return stacked(result.selectExpr(f"{literal(name)} AS table_name", "*") for name, result in results.items())
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Merge frames of at most one row, with different columns, into exactly one row."""
     rows = stacked(single_rows)

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.cleaning import clean
 from firmatlas.jobs.build import expected_totals
-from firmatlas.jobs.quality import record_run, run_checks
+from firmatlas.jobs.quality import record_run, run_checks, table_freshness
 from firmatlas.jobs.series import summary_orphans
 from firmatlas.operators import reconciliation, source_quality, statistics_quality
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import per_table, stacked
 from firmatlas.operators.privacy import privacy_scan
 from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, best_company_records, code_list_rows
 from firmatlas.operators.table_audit import audit_tables
 from firmatlas.registry import TEXT_COLUMNS, Registry
 from firmatlas.sources.schemas import COMPANIES, ENTITY_FIELDS, REGIME, REGISTRY_TABLES, SITES
+from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
 # Freshness is judged on a given day and never on the clock, so that a rerun gives the same verdict.
@@ -53,7 +54,7 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         COMPANIES: (ROOT, ["cnpj_raiz"]),
         REGIME: (ROOT, ["cnpj_raiz"]),
     }
-    return _per_table(
+    return per_table(
         {
             table: source_quality.duplicate_keys(registry.raw(table), *keys[table], ENTITY_FIELDS[table])
             for table in keys
@@ -100,7 +101,7 @@ def check_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_output_privacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw columns of sites and companies hold contact data or values that look like ids."""
     registry = Registry.current(spark, data_dir)
-    return _per_table({table: privacy_scan(registry.raw(table), ENTITY_FIELDS[table]) for table in (SITES, COMPANIES)})
+    return per_table({table: privacy_scan(registry.raw(table), ENTITY_FIELDS[table]) for table in (SITES, COMPANIES)})
 
 
 def check_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +152,10 @@ def check_parts_against_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_freshness(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
     """How long ago each registry table was loaded and extracted, and which of its months have expired."""
-    calendars = _calendars(Registry.every_month(spark, data_dir))
-    return _per_table({table: source_quality.freshness(calendar, today) for table, calendar in calendars.items()})
+    return table_freshness(SourceTables(spark, data_dir), today)
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry table's months, with their rows, extract date and load times."""
-    return _per_table(_calendars(Registry.every_month(spark, data_dir)))
-
-
-def _calendars(registry: Registry) -> dict[str, DataFrame]:
-    return {table: source_quality.snapshot_calendar(registry.raw(table)) for table in REGISTRY_TABLES}
-
-
-def _per_table(results: dict[str, DataFrame]) -> DataFrame:
-    return stacked(result.selectExpr(f"'{table}' AS table_name", "*") for table, result in results.items())
+    registry = Registry.every_month(spark, data_dir)
+    return per_table({table: source_quality.snapshot_calendar(registry.raw(table)) for table in REGISTRY_TABLES})

@@ -43,6 +43,8 @@ TOWN_YEAR_COLUMNS = """
     id_municipio ano populacao pib impostos_liquidos va va_agropecuaria va_industria va_servicos va_adespss
 """.split()
 ACTIVITY_LEVELS = ("subclasse", "classe", "grupo", "divisao", "secao")
+ACTIVITY_COLUMNS = [name for level in ACTIVITY_LEVELS for name in (level, f"descricao_{level}")]
+BORDER_COLUMNS = ("ano", "id_municipio_1", "id_municipio_2")
 TRIP_THEMES = tuple(f"q{theme}" for theme in range(1, 11))
 
 SOURCE_SCHEMAS = {
@@ -50,10 +52,10 @@ SOURCE_SCHEMAS = {
     "registros_csv": "id_registro bigint, mes string, arquivo string, membro string, registro binary",
     "arquivos": "id_arquivo bigint, mes string, nome string, recebido_em timestamp_ntz, conteudo binary",
     "dominios": all_text(["entidade", "codigo", "descricao", MONTH]),
-    "cnae_2": all_text(name for level in ACTIVITY_LEVELS for name in (level, f"descricao_{level}")),
+    "cnae_2": all_text(ACTIVITY_COLUMNS),
     "municipio": all_text(TOWN_COLUMNS) + ", regioes_metropolitanas array<struct<nome: string, tipo: string>>",
     "municipio_ano": all_text(TOWN_YEAR_COLUMNS),
-    "vizinhanca_municipio": all_text(["ano", "id_municipio_1", "id_municipio_2"]),
+    "vizinhanca_municipio": all_text(BORDER_COLUMNS),
     "celulas": all_text(["tabela", "d1c", "d2c", "d3c", "d4c", "d4n", "d5c", "d6c", "v"]),
     "regic_ligacoes": all_text(["id", "mun_origem", "mun_destino", *TRIP_THEMES]),
 }

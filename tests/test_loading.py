@@ -1,5 +1,6 @@
 """Loading archives, records and side sources. The damaged files are made up for the tests."""
 
+import csv
 import datetime as dt
 import gzip
 import hashlib
@@ -11,20 +12,24 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from firmatlas import cli
+from firmatlas import SourceTables, cli
 from firmatlas.functions.file_names import EXPECTED_ARCHIVES
 from firmatlas.jobs.load_archives import load_archives
 from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
 from firmatlas.jobs.load_records import QUARANTINE, load_records
 from firmatlas.jobs.load_slices import PARSED_SLICES, load_statistic_slices
+from firmatlas.jobs.loaded_tables import with_loaded_tables
 from firmatlas.jobs.side_tables import read_side_table
+from firmatlas.jobs.update import load_side_sources
 from firmatlas.operators.snapshots import validate_archives
 from firmatlas.plans import ingestion
+from firmatlas.registry import Directories
 from firmatlas.sources.deliveries import landed_deliveries, stored_records
-from firmatlas.sources.schemas import ENTITY_FIELDS, SOURCE_SCHEMAS
+from firmatlas.sources.schemas import ENTITY_FIELDS, SOURCE_SCHEMAS, TOWN_COLUMNS
+from tests.comparison import assert_matches_statement
+from tests.slow_parser import read_fields, read_records
 from tests.small_market import registry_rows
 from tests.support import Stopped, bag, frame, keyed, record, reopened, stop_at_publication
-from tests.test_records import read_fields, read_records
 
 LANDING = "landing área"
 
@@ -267,6 +272,50 @@ def test_slices_are_merged_only_when_whole_and_of_one_period(warehouse, land):
     assert bag(read_side_table(restarted, "twins"), "v", "d3c") == {("7", "2024"): 2}
 
 
+def test_directories_split_into_their_published_files_are_put_together_again(
+    spark, warehouse, land, dirty_dir, tmp_path
+):
+    def rows_of(table: str) -> list[dict]:
+        return pq.read_table(f"{dirty_dir}/{table}.parquet").to_pylist()
+
+    def text(rows: list[dict], *names: str, **renamed: str) -> bytes:
+        buffer = io.StringIO()
+        sources = (*(names or rows[0]), *renamed.values())
+        csv.writer(buffer).writerows([(*(names or rows[0]), *renamed), *(map(row.get, sources) for row in rows)])
+        return buffer.getvalue().encode()
+
+    towns, years, cells = rows_of("municipio"), rows_of("municipio_ano"), rows_of("celulas")
+    regions = [town | entry for town in towns for entry in town["regioes_metropolitanas"] or []]
+    census = ("id_municipio", "domicilios", "area", "taxa_alfabetizacao", "idade_mediana")
+    portal = {
+        "municipio": text(towns, *TOWN_COLUMNS[: TOWN_COLUMNS.index("domicilios")]),
+        "censo": text(towns + towns, *census, populacao="populacao_censo"),
+        "metropoles": text(regions, "id_municipio", "tipo", nome_regiao_metropolitana="nome"),
+        "cnae_2": text(rows_of("cnae_2")),
+        "populacao": text(years, "id_municipio", "ano", "populacao"),
+        "pib": text([year | {"populacao": None} for year in years if year["ano"] < "2023"]),
+        "vizinhanca": text(rows_of("vizinhanca_municipio")),
+        "cempre_categorias": text([cell for cell in cells if cell["d4n"]], "d4c", "d4n"),
+    }
+    sheets = {
+        "hierarquia": text(towns, "categoria", "hierarquia_2", "hierarquia_3", CodMun="id_municipio"),
+        "atracao": text(towns, "ia", CODMUN="id_municipio"),
+        "ligacoes": text(rows_of("regic_ligacoes"), "mun_origem", "mun_destino", "q1", "q2"),
+    }
+    files = {f"{name}.csv.gz": gzip.compress(content) for name, content in portal.items()}
+    files |= {f"{name}.planilha.csv": content for name, content in sheets.items()}
+    for table, period in (("cempre", "2023"), ("renda", "2022")):
+        chosen = [cell | {"d4n": None} for cell in cells if (cell["tabela"], cell["d3c"]) == (table, period)]
+        files[f"{table}_1_de_1.json"] = json.dumps(chosen).encode()
+
+    load_side_sources(warehouse, land("2026-01", files))
+    assembled = Directories(with_loaded_tables(SourceTables(spark, str(tmp_path / "no tables")), warehouse))
+    for name in ("dim_town", "dim_activity", "town_profile"):
+        assert_matches_statement(getattr(assembled, name), name, dirty_dir)
+    assert_matches_statement(assembled.neighbours, "bridge_neighbours", dirty_dir)
+    assert set(bag(assembled.trips.where("origin_key > 0"), "link_id").values()) == {1}
+
+
 def test_the_given_side_sources_are_published_or_refused(spark, data_root):
     folder = str(data_root / "sf0.001")
     queries = (ingestion.ingest_portal_tables, ingestion.ingest_sheet_exports, ingestion.ingest_statistic_slices)
