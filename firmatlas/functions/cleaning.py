@@ -6,7 +6,7 @@ Spark's own casts accept more than the sources' formats do, and are slow when th
 
 from firmatlas.functions.expressions import matches
 
-NO_BREAK_SPACE = " "
+NO_BREAK_SPACE = "\u00a0"
 SPACES = " " + NO_BREAK_SPACE
 INTEGER = "-?[0-9]+"
 NUMBER = r"-?0*[0-9]{1,308}(?:\.[0-9]+)?"
@@ -37,8 +37,8 @@ def clean(raw: str) -> str:
 
 def code(raw: str, width: int) -> str:
     """A clean code, left-padded with zeros. An over-long code is kept whole so that checks can see it."""
-    text = trimmed(raw)
-    return f"CASE WHEN length({text}) >= {width} THEN {text} WHEN {text} <> '' THEN lpad({text}, {width}, '0') END"
+    text, short = trimmed(raw), f"btrim({raw}, '{SPACES}')"
+    return f"CASE WHEN length({text}) >= {width} THEN {text} WHEN {short} <> '' THEN lpad({short}, {width}, '0') END"
 
 
 def code_array(raw: str, width: int) -> str:

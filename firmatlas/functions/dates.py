@@ -16,10 +16,6 @@ def in_calendar(day: str) -> str:
     return f"({day} >= {literal(CALENDAR_START)})"
 
 
-def event_year(day: str) -> str:
-    return f"CASE WHEN {in_calendar(day)} THEN year({day}) END"
-
-
 def date_key(day: str) -> str:
     """yyyymmdd as an integer, or the key of the calendar's member for missing or invalid dates."""
     return (

@@ -32,7 +32,7 @@ def resolve_case(
 
 
 def competitors_by_town(registry: Registry, case: Case) -> DataFrame:
-    return scenarios.actives_by_town(registry.keyed_sites.where(f"activity_key = {case.activity_key}"))
+    return scenarios.actives_by_town(registry.keyed_sites.where(scenarios.is_competitor(case)))
 
 
 def compare_with_hub_and_state(registry: Registry, case: Case) -> DataFrame:
@@ -85,11 +85,13 @@ class CaseStudy:
     def __init__(self, registry: Registry, case: Case):
         self.case, self.known = case, registry.directories
         self.in_town, self.in_state = f"town_key = {case.town_key}", f"state = {literal(case.state)}"
-        relevant = registry.where(f"class_code = {literal(case.class_code)} OR {suppliers.may_supply(case)}")
+        relevant = registry.where(
+            f"startswith(primary_code, {literal(case.class_code)}) OR {suppliers.may_supply(case)}"
+        )
         lookups = (partial(self.known.store, name) for name in ("populated_towns", "neighbours", "employment_cells"))
         extract, *_ = concurrently(registry.spark, [lambda: materialize(relevant.enriched()), *lookups])
         self.relevant = registry.over(extract)
-        self.rivals = self.relevant.where(f"activity_key = {case.activity_key}")
+        self.rivals = self.relevant.where(scenarios.is_competitor(case))
         self.local_rivals = self.rivals.where(self.in_town)
 
     def competitors(self) -> DataFrame:

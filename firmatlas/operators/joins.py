@@ -53,13 +53,13 @@ def attach(
     never what it is joined to.
     """
     if all(map(within_broadcast_limit, details if limited_to is None else [limited_to])):
-        return _left_joined(rows, (detail.hint("broadcast") for detail in details), key)
+        return _left_joined(rows, details, key, "broadcast")
     hot = hot_keys(rows, key)
     if not hot:
-        return _left_joined(rows, details, key)
+        return _left_joined(rows, details, key, "merge")
     is_hot = f"coalesce({one_of(key, hot)}, {None in hot} AND {key} IS NULL)"
-    spread_out = _left_joined(rows.where(is_hot), (detail.where(is_hot).hint("broadcast") for detail in details), key)
-    return _left_joined(rows.where(f"NOT {is_hot}"), details, key).unionByName(spread_out)
+    spread_out = _left_joined(rows.where(is_hot), (detail.where(is_hot) for detail in details), key, "broadcast")
+    return _left_joined(rows.where(f"NOT {is_hot}"), details, key, "merge").unionByName(spread_out)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
@@ -78,5 +78,6 @@ def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
     return [row[key] for row in counts[1:] if row.seen * most_hot_keys > counts[0].seen]
 
 
-def _left_joined(rows: DataFrame, details: Iterable[DataFrame], key: str) -> DataFrame:
-    return reduce(lambda joined, detail: joined.join(detail, [key, "month"], "left"), details, rows)
+def _left_joined(rows: DataFrame, details: Iterable[DataFrame], key: str, strategy: str) -> DataFrame:
+    """The strategy is always named: Spark underrates a few columns of a wide table, and might broadcast them."""
+    return reduce(lambda joined, detail: joined.join(detail.hint(strategy), [key, "month"], "left"), details, rows)

@@ -1,7 +1,7 @@
 """The business rules that registry data should obey, and how to count their violations.
 
 A violation is a finding about the source and never fails a job. Each rule names the kind of row
-that it judges; all rules on one kind are counted in a single pass.
+that it applies to; all rules on one kind are counted in a single pass.
 """
 
 import datetime as dt
@@ -27,7 +27,7 @@ REGIMES = ("simples", "mei")
 
 
 class Subject(Enum):
-    """The kinds of row that rules judge."""
+    """The kinds of row that rules apply to."""
 
     SITE = "a site, knowing whether the registry lists its activity and town"
     SECONDARY_CODE = "one occurrence of a secondary code, knowing whether it is listed"
@@ -44,7 +44,7 @@ class Subject(Enum):
 
 @dataclass(frozen=True)
 class Clause:
-    """One way of judging rows: which ones apply, how they are grouped, and how many violations each holds."""
+    """One way of testing rows: which ones apply, how they are grouped, and how many violations each holds."""
 
     violations: str
     breakdown: str = status_label("status_key")

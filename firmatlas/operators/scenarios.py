@@ -18,6 +18,11 @@ from firmatlas.operators.towns import DURABLE_GOODS
 SECTOR_PRECEDENCE = ("services", "industry", "farming", "public")
 
 
+def is_competitor(case: Case) -> str:
+    """Whether a site has the case's activity. The test on the code runs right after the scan, before any lookup."""
+    return f"(primary_code = {literal(case.activity)} AND activity_key = {case.activity_key})"
+
+
 def actives_by_town(sites: DataFrame) -> DataFrame:
     return sites.where("is_active").groupBy("town_key").agg(*named(actives="count(*)"))
 

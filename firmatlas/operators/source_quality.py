@@ -10,7 +10,7 @@ from firmatlas.functions.arithmetic import ratio
 from firmatlas.functions.expressions import aliased, columns, fingerprint, literal, named, one_of
 from firmatlas.functions.identifiers import packed_id_half, site_id_fault
 from firmatlas.operators.frames import stacked, unpivoted
-from firmatlas.operators.joins import attach, lookup
+from firmatlas.operators.joins import attach, lookup, within_broadcast_limit
 from firmatlas.sources.storage import materialize
 
 # Town codes that the directory is known to lack: "abroad", and a town newer than the directory.
@@ -40,14 +40,15 @@ def duplicate_keys(raw: DataFrame, key: str, key_columns: Sequence[str], all_col
     """Clean keys with several rows in a ``month``, with their numbers of raw spellings and versions.
 
     A narrow first pass finds and stores the repeated keys. They are usually few enough to broadcast,
-    and then only their rows are shuffled for the distinct counts.
+    and then only their rows are hashed and shuffled for the distinct counts.
     """
-    rows = raw.selectExpr(
-        "month", *aliased(key_value=key, spelling=fingerprint(key_columns), version=fingerprint(all_columns))
-    )
-    counts = rows.groupBy("key_value", "month").agg(*named(row_count="count(key_value)"))
+    keys, rows = ["key_value", "month"], raw.selectExpr("*", f"{key} AS key_value")
+    repeated = materialize(rows.groupBy(*keys).agg(*named(row_count="count(key_value)")).where("row_count > 1"))
+    if within_broadcast_limit(repeated):
+        rows = rows.join(repeated.hint("broadcast"), keys, "left_semi")
+    hashed = rows.selectExpr(*keys, *aliased(spelling=fingerprint(key_columns), version=fingerprint(all_columns)))
     return (
-        attach(rows, [materialize(counts.where("row_count > 1"))], key="key_value")
+        attach(hashed, [repeated], key="key_value")
         .where("row_count IS NOT NULL")
         .groupBy("month", "key_value", "row_count", "spelling")
         .agg(*named(versions="count(DISTINCT version)"))

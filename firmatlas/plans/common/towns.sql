@@ -20,5 +20,7 @@ WITH metro AS (
 )
 SELECT typed.*, people.population, output.gdp
 FROM typed
-LEFT JOIN (FROM town_years WHERE year = (SELECT max(year) FROM town_years WHERE population IS NOT NULL)) people USING (town_key)
-LEFT JOIN (FROM town_years WHERE year = (SELECT max(year) FROM town_years WHERE gdp IS NOT NULL)) output USING (town_key)
+LEFT JOIN (FROM town_years WHERE year = (SELECT max(year) FROM town_years WHERE population IS NOT NULL)) people
+    USING (town_key)
+LEFT JOIN (FROM town_years WHERE year = (SELECT max(year) FROM town_years WHERE gdp IS NOT NULL)) output
+    USING (town_key)

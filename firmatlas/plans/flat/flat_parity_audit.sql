@@ -1,5 +1,6 @@
 WITH keyed_companies AS (
-    SELECT *, if(bool_and(@clean(cnpj_raiz) IS NULL OR @int(cnpj_raiz, BIGINT) IS NOT NULL) OVER (PARTITION BY mes_referencia),
+    SELECT *, if(bool_and(@clean(cnpj_raiz) IS NULL
+        OR @int(cnpj_raiz, BIGINT) IS NOT NULL) OVER (PARTITION BY mes_referencia),
                  @int(cnpj_raiz, BIGINT)::TEXT, cnpj_raiz) AS company
     FROM empresas
 ), chosen AS (
@@ -18,9 +19,12 @@ WITH keyed_companies AS (
 ), places AS (
     SELECT *, @int(town_code, INT) AS number FROM towns QUALIFY town_key = min(town_key) OVER (PARTITION BY number)
 ), matched AS (
-    SELECT s.month, s.root, s.site_id, @clean(coalesce(s.nome_fantasia, c.razao_social)) AS name, upper(f.label) AS form_name,
-           CASE @int(c.porte, INT) WHEN 0 THEN 'N/A' WHEN 1 THEN 'MICRO' WHEN 3 THEN 'PEQUENA' WHEN 5 THEN 'DEMAIS' END AS size_label,
-           s.primary_code, upper(a.subclass_name) AS activity_name, upper(a.group_name) AS group_name, s.cnaes_secundarios,
+    SELECT s.month, s.root, s.site_id, @clean(coalesce(s.nome_fantasia, c.razao_social)) AS name,
+           upper(f.label) AS form_name,
+           CASE @int(c.porte, INT) WHEN 0 THEN 'N/A' WHEN 1 THEN 'MICRO' WHEN 3 THEN 'PEQUENA'
+               WHEN 5 THEN 'DEMAIS' END AS size_label,
+           s.primary_code, upper(a.subclass_name) AS activity_name, upper(a.group_name) AS group_name,
+           s.cnaes_secundarios,
            upper(t.town_name) AS town_name, upper(t.microregion) AS microregion, upper(t.mesoregion) AS mesoregion,
            upper(t.state) AS state, if(s.is_active, 'ATIVA', 'INATIVA') AS status_label, s.age::DOUBLE AS age
     FROM keyed_sites s

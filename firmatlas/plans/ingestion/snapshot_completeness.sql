@@ -6,8 +6,10 @@ WITH names AS (
                    'Qualificacoes.zip'] AS expected
     FROM delivered_files GROUP BY mes
 ), gaps AS (
-    SELECT month, list_sort([name FOR name IN expected IF NOT list_contains(found, name)]) AS missing, unknown FROM names
+    SELECT month, list_sort([name FOR name IN expected IF NOT list_contains(found, name)]) AS missing, unknown
+    FROM names
 )
-SELECT month, (27 - len(missing))::INT AS present, missing, list_sort(unknown) AS ignored, len(missing) = 0 AS is_complete,
+SELECT month, (27 - len(missing))::INT AS present, missing, list_sort(unknown) AS ignored,
+       len(missing) = 0 AS is_complete,
        coalesce(month = max(month) FILTER (WHERE len(missing) = 0) OVER (), false) AS is_selected
 FROM gaps

@@ -5,6 +5,7 @@ WITH counts AS (
     SELECT *, @rounded_ratio(actives * 10000, population, 2) AS density FROM counts
 )
 SELECT *, if(density IS NULL, NULL, 1 + (
-           SELECT count(*) FROM dense o WHERE o.activity_key = d.activity_key AND o.state = d.state AND o.density > d.density
+           SELECT count(*) FROM dense o WHERE o.activity_key = d.activity_key AND o.state = d.state
+                  AND o.density > d.density
        ))::INT AS state_rank
 FROM dense d

@@ -1,5 +1,6 @@
 WITH opened AS (
-    SELECT year(start_date)::INT AS year, activity_key, town_key, count(*) AS n FROM current_sites WHERE year >= 1900 GROUP BY ALL
+    SELECT year(start_date)::INT AS year, activity_key, town_key, count(*) AS n FROM current_sites WHERE year >= 1900
+    GROUP BY ALL
 ), closed AS (
     SELECT year(status_date)::INT AS year, activity_key, town_key, count(*) AS n
     FROM current_sites WHERE year >= 1900 AND NOT is_active GROUP BY ALL

@@ -14,7 +14,8 @@ WITH next_door AS (
            coalesce(c.inactives, 0) AS inactives, coalesce(bordering, 0)::INT AS neighbours,
            coalesce(n_actives, 0)::BIGINT AS neighbour_actives, coalesce(n_inactives, 0)::BIGINT AS neighbour_inactives,
            if(metro_region IS NULL, NULL, coalesce(m_actives, 0))::BIGINT AS metro_actives,
-           if(metro_region IS NULL, NULL, coalesce(m_inactives, 0))::BIGINT AS metro_inactives, hub_key, households, area_km2,
+           if(metro_region IS NULL, NULL, coalesce(m_inactives, 0))::BIGINT AS metro_inactives, hub_key, households,
+           area_km2,
            if(incomplete, NULL, households + coalesce(n_households, 0)) AS all_households,
            if(incomplete, NULL, area_km2 + coalesce(n_area, 0)) AS all_area
     FROM mart_competition c
@@ -22,7 +23,8 @@ WITH next_door AS (
     FULL JOIN in_metro USING (activity_key, town_key)
     LEFT JOIN towns USING (town_key) LEFT JOIN census USING (town_key) LEFT JOIN hubs USING (town_key)
 )
-SELECT p.activity_key, p.town_key, has_local, own AS actives, p.inactives, neighbours, neighbour_actives, neighbour_inactives,
+SELECT p.activity_key, p.town_key, has_local, own AS actives, p.inactives, neighbours, neighbour_actives,
+       neighbour_inactives,
        metro_actives, metro_inactives, hub_key, if(hub_key IS NULL, NULL, coalesce(hub.actives, 0)) AS hub_actives,
        @rounded_ratio(1000 * own, households, 6) AS per_1000_households, @rounded_ratio(own, area_km2, 6) AS per_km2,
        @rounded_ratio(1000 * (own + neighbour_actives), all_households, 6) AS area_per_1000_households,

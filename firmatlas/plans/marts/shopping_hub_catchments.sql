@@ -7,7 +7,8 @@ WITH RECURSIVE links AS (
     SELECT w.town_key, list_append(path, w.target), l.target
     FROM walks w JOIN links l ON l.town_key = w.target WHERE NOT list_contains(path, w.target)
 ), centres AS (
-    SELECT town_key, list_min(path[list_position(path, target):]) AS centre_key, (list_position(path, centre_key) - 1)::INT AS steps
+    SELECT town_key, list_min(path[list_position(path, target):]) AS centre_key,
+           (list_position(path, centre_key) - 1)::INT AS steps
     FROM walks WHERE list_contains(path, target)
 )
 SELECT town_key, centre_key, steps AS links, count(*) OVER catchment AS catchment_towns,

@@ -13,6 +13,7 @@ from firmatlas.operators.facts import stock_rows
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.lifecycle import cohort_members, pooled_survival
 from firmatlas.operators.metrics import Slice
+from firmatlas.operators.scenarios import is_competitor
 from firmatlas.registry import Registry
 
 STATE_OVERVIEW = ("actives", "active_share", "mean_age", "openings", "closures", "net", "rate_3y", "units", "staff")
@@ -94,7 +95,7 @@ def metric_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_case_series(spark: SparkSession, data_dir: str, case: Case = PAINT_SHOP) -> DataFrame:
     """The activity's monthly stock in each town of the case's state by size, with the town's hub, tier and income."""
-    in_case = f"activity_key = {case.activity_key} AND state = {literal(case.state)}"
+    in_case = f"{is_competitor(case)} AND state = {literal(case.state)}"
     registry = Registry.every_month(spark, data_dir).where(in_case)
     known = registry.directories
     stock = stock_rows(registry.facts(company=True)).withColumns(columns(size_label=size_label("size_key")))

@@ -9,8 +9,11 @@ WITH stock AS (
 ), cohorts AS (
     SELECT cohort AS year, state, @ratio(sum(survivors_3y), sum(eligible_3y)) AS rate_3y FROM mart_survival GROUP BY ALL
 ), jobs AS (
-    SELECT (SELECT max(month)[:4]::INT FROM months) AS year, state, sum(units)::BIGINT AS units, sum(staff)::BIGINT AS staff
+    SELECT (SELECT max(month)[:4]::INT FROM months) AS year, state, sum(units)::BIGINT AS units,
+           sum(staff)::BIGINT AS staff
     FROM mart_sector_employment JOIN towns USING (town_key) GROUP BY state
 )
-SELECT make_date(year, 1, 1) AS period, state, actives, active_share, mean_age, openings, closures, net, rate_3y, units, staff
-FROM stock FULL JOIN turnover USING (year, state) FULL JOIN cohorts USING (year, state) FULL JOIN jobs USING (year, state)
+SELECT make_date(year, 1, 1) AS period, state, actives, active_share, mean_age, openings, closures, net, rate_3y, units,
+       staff
+FROM stock FULL JOIN turnover USING (year, state) FULL JOIN cohorts USING (year, state) FULL JOIN jobs
+USING (year, state)

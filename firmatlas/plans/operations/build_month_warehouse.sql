@@ -5,7 +5,8 @@ WITH sizes(table_name, row_count) AS (
     UNION ALL SELECT 'dim_code_lists', count(*) FROM dim_code_lists
     UNION ALL SELECT 'dim_date', count(*) FROM dim_date
     UNION ALL SELECT 'fact_establishments', count(*) FROM fact_establishments
-    UNION ALL SELECT 'fact_monthly_summary', count(*) FROM fact_monthly_summary JOIN months USING (month) WHERE is_current
+    UNION ALL SELECT 'fact_monthly_summary', count(*) FROM fact_monthly_summary JOIN months USING (month)
+              WHERE is_current
     UNION ALL SELECT 'bridge_secondary_activity', count(*) FROM bridge_secondary_activity
     UNION ALL SELECT 'bridge_neighbours', count(*) FROM bridge_neighbours
     UNION ALL SELECT 'bridge_shopping', count(*) FROM bridge_shopping

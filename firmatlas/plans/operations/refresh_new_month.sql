@@ -1,6 +1,7 @@
 WITH candidate AS (
     SELECT month, bool_and(within_limit) AS acceptable FROM stream_record_intake
-    WHERE entity IN ('estabelecimentos', 'empresas', 'simples') GROUP BY month HAVING count(*) = 3 ORDER BY month DESC LIMIT 1
+    WHERE entity IN ('estabelecimentos', 'empresas', 'simples') GROUP BY month HAVING count(*) = 3
+    ORDER BY month DESC LIMIT 1
 ), fresh AS (
     SELECT month, entity, extract_date, fields, @code(fields[1], 8) AS root
     FROM delivered_records JOIN candidate USING (month)

@@ -10,7 +10,8 @@ WITH scanned AS (
     ) JOIN months ON month = mes_referencia
 ), joined_up AS (
     -- A replacement consumes the character after the separators, so it runs twice to reach every gap.
-    SELECT *, regexp_replace(regexp_replace(value, '(\d)[./\s\v-]+(\d)', '\1\2', 'g'), '(\d)[./\s\v-]+(\d)', '\1\2', 'g') AS digits,
+    SELECT *, regexp_replace(regexp_replace(value, '(\d)[./\s\v-]+(\d)', '\1\2', 'g'), '(\d)[./\s\v-]+(\d)', '\1\2',
+        'g') AS digits,
            regexp_replace(regexp_replace(upper(value), '([0-9A-Z])[./-]+([0-9A-Z])', '\1\2', 'g'),
                           '([0-9A-Z])[./-]+([0-9A-Z])', '\1\2', 'g') AS words
     FROM scanned

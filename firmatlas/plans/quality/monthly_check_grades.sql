@@ -2,7 +2,8 @@
 WITH failing(month, check_name) AS (
     SELECT month, unnest([
         if(site_id IS NULL, 'id_missing', NULL), if(length(site_id) <> 14, 'id_length', NULL),
-        if(status NOT IN (1, 2, 3, 4, 8), 'status_unknown', NULL), if(length(primary_code) <> 7, 'activity_length', NULL),
+        if(status NOT IN (1, 2, 3, 4, 8), 'status_unknown', NULL),
+        if(length(primary_code) <> 7, 'activity_length', NULL),
         if(length(town_code) <> 4, 'town_length', NULL), if(age < 0 OR age > 200, 'age_range', NULL),
         if(year(start_date) < 1900, 'start_before_1900', NULL), if(start_date > as_of, 'start_future', NULL),
         if(status_date > as_of, 'status_date_future', NULL), if(status_date < start_date, 'status_before_start', NULL),

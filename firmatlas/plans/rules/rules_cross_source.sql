@@ -2,7 +2,8 @@ WITH counted AS (
     SELECT town_key, class_code, units FROM stage_employment_cells
     WHERE class_code <> 'TOTAL' AND units > 0 AND year = (
         SELECT max(year) FROM published_values
-        WHERE source = 'cempre' AND variable = '706' AND category <> '117897' AND regexp_matches(heading, '^\d\d\.\d\d-\d ')
+        WHERE source = 'cempre' AND variable = '706' AND category <> '117897'
+            AND regexp_matches(heading, '^\d\d\.\d\d-\d ')
     )
 ), registered AS (
     SELECT town_key, class_code, @count(NOT in_mei) AS not_mei FROM current_sites WHERE is_active GROUP BY ALL

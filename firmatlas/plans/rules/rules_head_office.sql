@@ -2,7 +2,8 @@ WITH sole_heads AS (
     FROM current_sites WHERE is_head_office QUALIFY count(*) OVER (PARTITION BY root) = 1
 ), cases(rule, breakdown, offends) AS (
     SELECT 'RN-14', status_label, status_key NOT IN (1, 8)
-    FROM current_sites WHERE site_type = 2 AND root IN (SELECT root FROM current_sites WHERE is_head_office AND status = 8)
+    FROM current_sites WHERE site_type = 2
+        AND root IN (SELECT root FROM current_sites WHERE is_head_office AND status = 8)
     UNION ALL
     SELECT 'RN-16', ['0', '1', '2+'][least(@count(is_head_office), 2) + 1], @count(is_head_office) <> 1
     FROM current_sites GROUP BY root

@@ -1,5 +1,6 @@
 WITH per_root AS (
-    SELECT root, count(*) AS n, @count(status <> 8) AS open, @count(status IS NULL) AS unknown FROM current_sites GROUP BY root
+    SELECT root, count(*) AS n, @count(status <> 8) AS open, @count(status IS NULL) AS unknown FROM current_sites
+    GROUP BY root
 ), mei AS (
     FROM stage_tax_regime LEFT JOIN per_root USING (root) LEFT JOIN current_companies USING (root) WHERE in_mei
 ), cases(rule, breakdown, offends) AS (

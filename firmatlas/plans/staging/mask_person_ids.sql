@@ -9,6 +9,7 @@ WITH names AS (
 SELECT source, root, @masked(name) AS masked_name, len(ids)::INT AS runs,
        len([run FOR run IN ids
             IF list_sum([run[i]::INT * (11 - i) FOR i IN range(1, 10)]) * 10 % 11 % 10 = run[10]::INT
-           AND list_sum([run[i]::INT * (12 - i) FOR i IN range(1, 11)]) * 10 % 11 % 10 = run[11]::INT])::INT AS valid_runs
+           AND list_sum([run[i]::INT * (12 - i) FOR i IN range(1, 11)]) * 10 % 11 % 10 = run[11]::INT])::INT
+               AS valid_runs
 FROM found
 WHERE len(ids) > 0

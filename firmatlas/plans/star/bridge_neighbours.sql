@@ -4,4 +4,5 @@ WITH borders AS (
 )
 SELECT *
 FROM (SELECT one AS town_key, other AS neighbour_key FROM borders UNION SELECT other, one FROM borders)
-WHERE town_key <> neighbour_key AND town_key IN (SELECT town_key FROM towns) AND neighbour_key IN (SELECT town_key FROM towns)
+WHERE town_key <> neighbour_key AND town_key IN (SELECT town_key FROM towns)
+    AND neighbour_key IN (SELECT town_key FROM towns)

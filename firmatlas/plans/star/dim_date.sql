@@ -1,8 +1,10 @@
 WITH days AS (
-    SELECT unnest(generate_series(DATE '1900-01-01', max(greatest(as_of, start_date, status_date)), INTERVAL 1 DAY))::DATE AS d
+    SELECT unnest(generate_series(DATE '1900-01-01', max(greatest(as_of, start_date, status_date)),
+        INTERVAL 1 DAY))::DATE AS d
     FROM current_sites
 )
-SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS calendar_date, year(d)::INT AS year, ((month(d) + 5) // 6)::INT AS half,
+SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS calendar_date, year(d)::INT AS year,
+       ((month(d) + 5) // 6)::INT AS half,
        quarter(d)::INT AS quarter, month(d)::INT AS month_number,
        ['janeiro', 'fevereiro', 'março', 'abril', 'maio', 'junho', 'julho', 'agosto', 'setembro', 'outubro', 'novembro',
         'dezembro'][month(d)] AS month_name,

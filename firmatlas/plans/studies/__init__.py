@@ -18,7 +18,7 @@ def case_study_report(spark: SparkSession, data_dir: str, case: Case = PAINT_SHO
 
 def case_competitors_by_size(spark: SparkSession, data_dir: str, case: Case = PAINT_SHOP) -> DataFrame:
     """The activity's competitors in each town by status and size, and their age."""
-    rivals = Registry.current(spark, data_dir).where(f"activity_key = {case.activity_key}")
+    rivals = Registry.current(spark, data_dir).where(scenarios.is_competitor(case))
     return scenarios.competitors_by_size(rivals.strata(), case)
 
 
@@ -87,7 +87,7 @@ def viability_all_towns(spark: SparkSession, data_dir: str, case: Case = PAINT_S
     """Every town as a place for the activity: competitors, suppliers in reach and the odds of surviving."""
     registry = Registry.current(spark, data_dir)
     known = registry.directories
-    rivals = registry.facts().where(f"activity_key = {case.activity_key}")
+    rivals = registry.facts().where(scenarios.is_competitor(case))
     return scenarios.viability(
         known.populated_towns,
         known.neighbours,

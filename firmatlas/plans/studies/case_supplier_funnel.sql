@@ -9,5 +9,6 @@ WITH candidates AS (
 )
 SELECT unnest([1, 2, 3, 4, 5, 6]) AS search,
        unnest([@count(maker AND same_town), @count(maker AND same_micro), @count(maker AND same_meso),
-               @count(wholesaler AND same_meso), @count(sideline AND same_meso), @count(sideline AND same_state)]) AS suppliers
+               @count(wholesaler AND same_meso), @count(sideline AND same_meso), @count(sideline AND same_state)])
+                   AS suppliers
 FROM candidates

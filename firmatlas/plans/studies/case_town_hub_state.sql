@@ -8,7 +8,8 @@ WITH figures AS (
     LEFT JOIN employment_totals total ON total.town_key = t.town_key
     LEFT JOIN mart_sector_employment e ON e.town_key = t.town_key AND e.class_code = '47415'
 )
-SELECT 'town' AS scope, town_key, state, mean_income, actives, units, staff, suppressed FROM figures WHERE town_key = 6604806
+SELECT 'town' AS scope, town_key, state, mean_income, actives, units, staff, suppressed FROM figures
+WHERE town_key = 6604806
 UNION ALL
 SELECT 'hub', town_key, state, mean_income, actives, units, staff, suppressed
 FROM figures WHERE town_key = (SELECT hub_key FROM hubs WHERE town_key = 6604806)

@@ -1,5 +1,6 @@
 SELECT town_key, state,
-       if(services_pct IS NULL, NULL, ['services', 'industry', 'farming', 'public'][list_position(shares, list_max(shares))])
+       if(services_pct IS NULL, NULL, ['services', 'industry', 'farming',
+           'public'][list_position(shares, list_max(shares))])
            AS dominant_sector,
        list_max(shares) AS dominant_pct, actives, density
 FROM case_towns

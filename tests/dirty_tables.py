@@ -151,7 +151,7 @@ def _directories(draw: Draw) -> dict[str, list[dict]]:
             **{name: draw.dirty("Serra", "serra", "Vale") for name in TOWN_COLUMNS},
             "id_municipio": key,
             "id_municipio_rf": draw.dirty(f"{number + 1:04d}"),
-            "nome": draw.choice(["VALDOURAO", "Valdourão ", "Alto Valdourão", "Pedra"]),
+            "nome": draw.choice(["VALDOURAO", "Valdoura\u0303o ", "Alto Valdourão", "Pedra"]),
             "sigla_uf": draw.choice(["VD", "VD", "AV", "kv"]),
             "centroide": draw.dirty(f"POINT({draw.uniform(-48, -45):.4f} {draw.uniform(-19, -17):.4f})"),
             "domicilios": draw.amount(9000),

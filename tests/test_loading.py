@@ -196,7 +196,7 @@ def test_records_replace_only_their_months_and_the_limit_is_inclusive(spark, war
 
 
 def test_portal_tables_load_strictly(warehouse, land):
-    good = '﻿id,nome da.cidade,ID\r\n007,"São ""x"",\r\n😀",\n007, ,b'.encode()
+    good = '\ufeffid,nome da.cidade,ID\r\n007,"São ""x"",\r\n😀",\n007, ,b'.encode()
     files = {
         "good": gzip.compress(good),
         "cut": gzip.compress(good)[:-6],
