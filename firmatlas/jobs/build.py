@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed
-from firmatlas.functions.expressions import literal
+from firmatlas.functions.expressions import aliased, literal
 from firmatlas.jobs.series import check_series_keys, current_month
 from firmatlas.operators import dimensions, facts, reconciliation, suppliers, towns
-from firmatlas.operators.frames import require_none, stacked
+from firmatlas.operators.frames import per_table, require_none
 from firmatlas.operators.privacy import safe_to_share
 from firmatlas.registry import ENRICHED_TABLE, LATEST_MONTH, SUMMARY_TABLE, Registry
 from firmatlas.session import concurrently
@@ -82,15 +82,12 @@ def expected_totals(registry: Registry) -> DataFrame:
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of rows of each built table, read back from storage."""
-    build = (
-        f"{literal(warehouse.notes['built_month'])} AS month",
-        f"cast({literal(warehouse.notes['built_as_of'])} AS date) AS as_of",
-    )
-    return stacked(
-        warehouse.read(name).selectExpr(f"'{name}' AS table_name", *build, "count(*) AS row_count")
-        for name in TABLE_SCHEMAS
-    )
+    """The number of rows that each table has for the built month, read back from storage."""
+    month, as_of = literal(warehouse.notes["built_month"]), literal(warehouse.notes["built_as_of"])
+    stored = {name: warehouse.read(name) for name in TABLE_SCHEMAS}
+    stored[SUMMARY_TABLE] = stored[SUMMARY_TABLE].where(f"month = {month}")
+    size = aliased(month=month, as_of=f"date({as_of})", row_count="count(*)")
+    return per_table({name: rows.selectExpr(*size) for name, rows in stored.items()})
 
 
 def _directory_tables(registry: Registry) -> Recipes:

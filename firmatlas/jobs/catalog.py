@@ -17,7 +17,8 @@ def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str
     """Point ``database.<table>`` at the current rows of the chosen tables, by default all, and return their names.
 
     Catalog tables are external. All data is in place before the first is moved to it, and no earlier
-    file is touched, so after a failure at any point every table is still readable.
+    file is touched, so after a failure every table is still readable. Only a table whose columns
+    have changed is briefly absent, between being dropped and created.
     """
     spark = warehouse.spark
     if not DATABASE_NAME.fullmatch(database):
@@ -32,9 +33,10 @@ def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str
         raise ValueError(f"{', '.join(foreign)} in {database} were not published by this job and will not be replaced")
 
     drafts = concurrently(spark, (partial(_in_one_folder, warehouse, database, name) for name in chosen))
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {literal(str(warehouse.root / 'catalog' / database))}"
-    )
+    # Until a table has moved, both its old and its new folder count as in use.
+    warehouse.publish(*(draft.appended() for draft in drafts))
+    home = literal(str(warehouse.root / "catalog" / database))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
     for name, draft in zip(chosen, drafts):
         table, location = f"`{database}`.{name}", literal(str(warehouse.root / draft.folders[0]))
         if name in existing and spark.table(table).schema.simpleString() == draft.schema.simpleString():

@@ -31,11 +31,11 @@ def hops_to_nearest_provider(
         .select("activity_key", "town_key")
         .distinct()
     )
-    graph = neighbours.unionByName(towns.selectExpr("town_key", "town_key AS neighbour_key"))
-    edges = graph.limit(most_broadcast_edges + 1).toArrow()
-    if edges.num_rows <= most_broadcast_edges:
-        return _search_in_tasks(providers, edges)
-    return _search_by_joins(providers, towns, neighbours)
+    # A link from each town to itself keeps towns without borders in the graph.
+    graph = materialize(neighbours.unionByName(towns.selectExpr("town_key", "town_key AS neighbour_key")))
+    if graph.count() <= most_broadcast_edges:
+        return _search_in_tasks(providers, graph.toArrow())
+    return _search_by_joins(providers, towns, graph)
 
 
 def _search_in_tasks(providers: DataFrame, edges: pa.Table) -> DataFrame:
@@ -69,7 +69,6 @@ def _search_in_tasks(providers: DataFrame, edges: pa.Table) -> DataFrame:
 def _search_by_joins(providers: DataFrame, towns: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Breadth-first search for all activities at once. Borders are symmetric, so two levels suffice as memory."""
     pair = ["activity_key", "town_key"]
-    neighbours = materialize(neighbours)
     levels = [materialize(providers.selectExpr(*pair, "0 AS hops", "town_key AS nearest_town_key"))]
     while not levels[-1].isEmpty():
         reached = (

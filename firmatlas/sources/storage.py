@@ -27,6 +27,11 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def absolute(self) -> "Location":
+        """The same place as a full path. The catalog would resolve a relative one against its own folder."""
+        files, path = self._resolve()
+        return self if path.isAbsolute() else Location(self.spark, files.makeQualified(path).toString())
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)

@@ -54,7 +54,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = Location(spark, root).absolute()
         self._lock = threading.Lock()
         self._own_folders: dict[str, OwnFolder] = {}
         published = [name for name in (self.root / "published").names() if name.endswith(".json")]

@@ -45,6 +45,7 @@ def test_the_fact_keeps_the_sites_that_the_flat_table_drops(built):
     sizes = keyed(table_sizes(built), "table_name")
     assert len(sizes) == 18 and sizes["fact_establishments"][1:] == (SEPTEMBER, dt.date(2026, 9, 12), 18)
     assert sizes["flat_establishments"].row_count == 15
+    assert sizes[SUMMARY_TABLE].row_count == built.read(SUMMARY_TABLE).where(f"month = '{SEPTEMBER}'").count()
 
 
 def test_the_town_has_one_young_competitor(built):
@@ -191,8 +192,8 @@ def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, wareho
         with pytest.raises(ValueError):
             catalog.publish_to_catalog(warehouse, database, tables)
     with pytest.raises(Stopped):
-        catalog.publish_to_catalog(stop_at_publication(reopened(warehouse), 1), "dashboards")
-    assert spark.table("dashboards.dim_town").count() == 9
+        catalog.publish_to_catalog(stop_at_publication(reopened(warehouse), 2), "dashboards")
+    assert [spark.table(f"dashboards.{name}").count() for name in ("dim_activity", "dim_town")] == [1, 9]
 
     catalog.publish_to_catalog(warehouse, "dashboards")
     names = ("dim_activity", "dim_town", "fact_establishments")

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from firmatlas import Warehouse
 from firmatlas.sources.storage import materialize, shared_folder
 from tests.support import bag, frame, reopened
 
@@ -64,6 +65,10 @@ def test_a_table_name_cannot_lead_outside_the_warehouse(warehouse, rows, tmp_pat
     assert warehouse.read("../../escape").count() == 1
 
 
+def test_a_relative_root_is_made_absolute(spark):
+    assert str(Warehouse(spark, "some/warehouse").root) == f"file:{Path.cwd()}/some/warehouse"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(
         str(shared_folder(spark)).removeprefix("file:") in file for file in materialize(rows(("a", 1))).inputFiles()
