@@ -195,7 +195,7 @@ def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, wareho
         catalog.publish_to_catalog(stop_at_publication(reopened(warehouse), 2), "dashboards")
     assert [spark.table(f"dashboards.{name}").count() for name in ("dim_activity", "dim_town")] == [1, 9]
 
-    catalog.publish_to_catalog(warehouse, "dashboards")
+    catalog.publish_to_catalog(reopened(warehouse), "dashboards")
     names = ("dim_activity", "dim_town", "fact_establishments")
     assert [spark.table(f"dashboards.{name}").count() for name in names] == [1, 2, 18]
     assert all(Path(file.removeprefix("file:")).exists() for file in earlier_files)
