@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ class Location:
         files, path = self._resolve()
         return self if path.isAbsolute() else Location(self.spark, files.makeQualified(path).toString())
 
+    def uri(self) -> str:
+        """The path with its file system, for readers that do not know Spark's default one."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         files, path = self._resolve()
         return files.exists(path)
@@ -59,12 +65,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create the file, whole or not at all. An existing file is never replaced."""
         files, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if files.exists(path) or not files.rename(draft, path):
@@ -119,11 +128,28 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into shared Parquet, for several readers or to cut its lineage.
+class Scratch:
+    """The intermediate tables of one job. As a context, it removes them when the job is over."""
+
+    def __init__(self, spark: SparkSession):
+        self.folder = scratch_folder(spark)
+
+    def __enter__(self) -> "Scratch":
+        return self
 
-    The copy survives lost executors, its readers prune columns, and Spark learns its true size.
-    """
-    path = str(scratch_folder(frame.sparkSession) / "rows")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    def __exit__(self, *failure) -> None:
+        self.folder.remove()
+
+    def store(self, frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute the frame once into shared Parquet, for several readers or to cut its lineage.
+
+        The copy survives lost executors, its readers prune columns, and Spark learns its true size.
+        """
+        path = str(self.folder / uuid.uuid4().hex)
+        frame.write.options(**(options or {})).parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """A stored copy of the frame that lasts until the application ends."""
+    return Scratch(frame.sparkSession).store(frame)
