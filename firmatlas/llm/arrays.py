@@ -1,4 +1,4 @@
-"""NumPy helpers for lists of varying length that lie end to end in one array."""
+"""NumPy helpers, mostly for lists of varying length that lie end to end in one array."""
 
 from collections.abc import Iterator
 
@@ -78,6 +78,10 @@ def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> bits, packed & ((1 << bits) - 1)
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values."""
     values = values.astype(np.uint64) + GOLDEN
