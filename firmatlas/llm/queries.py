@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmatlas.llm.documents import one_per_id
+from firmatlas.llm.extraction import extract_text
+from firmatlas.llm.jaccard import similarity_classes
 from firmatlas.llm.language import identify_languages, learn_languages
+from firmatlas.llm.lm_scoring import score_texts
 from firmatlas.llm.packing import pack_batches
 from firmatlas.llm.postings import build_index, contamination, find_matches
+from firmatlas.llm.quality import learn_rules, score_quality
+from firmatlas.llm.repeats import cut_repeats
 from firmatlas.llm.token_files import read_token_files, write_token_files
 from firmatlas.llm.tokenizing import token_counts
 from firmatlas.sources.storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +37,27 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur twice in the corpus."""
+    return cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), min_length=400).selectExpr(
+        "row.doc_id",
+        "bigint(coalesce(octet_length(row.text), 0)) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(binary(array_join(pieces, '')), 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under models learned from six sevenths of the documents."""
+    return score_texts(read_table(spark, folder, "documents"), held_out=in_fold(2, 7))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language and language spans, learned from three quarters of the documents."""
     documents, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
@@ -51,6 +78,11 @@ def training_batches(spark: SparkSession, folder: str) -> DataFrame:
     return pack_batches(token_counts(one_per_id(read_table(spark, folder, "documents")), tokenizer_path()))
 
 
+def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of documents linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    return similarity_classes(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
     index = build_index(read_table(spark, folder, "documents"))
@@ -63,3 +95,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality under rules learned from four fifths of the labels."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    ensemble = learn_rules(documents, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return score_quality(documents, ensemble).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
