@@ -21,3 +21,12 @@ def one_per_id(documents: DataFrame) -> DataFrame:
     order = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.xxhash64(F.to_json("row")))
     ranked = rows.select(F.struct("*").alias("row")).withColumn("place", F.row_number().over(order))
     return ranked.where("place = 1").select("row.*")
+
+
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a narrow table of at most one row per document for joining to the texts.
+
+    It grows with the corpus, so it is not broadcast on the strength of its compressed size. Each partition
+    hashes its own share instead, which spares sorting the texts.
+    """
+    return findings.hint("shuffle_hash")

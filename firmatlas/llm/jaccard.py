@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_byte_strings, as_lists, as_structs, offsets_of, owners, struct_lists, sums
 from firmatlas.llm.components import connected_components
-from firmatlas.llm.documents import one_per_id, texts_of
+from firmatlas.llm.documents import one_per_id, per_document, texts_of
 from firmatlas.llm.pigeonhole import BAND, DELETION, EMPTY, Partitioning, TokenSets, allocate, shingles
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
 
@@ -72,7 +72,7 @@ def similar_pairs(
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each of the ``similarity_classes``, with all its columns."""
     others = similarity_classes(documents, width, threshold).where("doc_id != component_id").select("doc_id")
-    return one_per_id(documents).join(others, "doc_id", "left_anti")
+    return one_per_id(documents).join(per_document(others), "doc_id", "left_anti")
 
 
 class _Join:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import GOLDEN, as_lists, as_structs, changes, offsets_of, owners, ranges, run_offsets, sums
-from firmatlas.llm.documents import one_per_id, texts_of
+from firmatlas.llm.documents import one_per_id, per_document, texts_of
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, slices, stored
 from firmatlas.llm.words import Texts, Words
 
@@ -131,7 +131,7 @@ def keep_languages(
     documents = one_per_id(documents)
     accepted = F.col("lang_pred").isin(profiles.languages if wanted is None else wanted) & (F.col("score") >= min_score)
     rejected = identify_languages(documents, profiles).where(~accepted).select("doc_id")
-    return documents.join(stored(rejected), "doc_id", "left_anti")
+    return documents.join(per_document(stored(rejected)), "doc_id", "left_anti")
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:

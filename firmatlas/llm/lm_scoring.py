@@ -70,17 +70,17 @@ def score_texts(documents: DataFrame, held_out: Column | None = None, settings=M
     with Steps(documents.sparkSession) as steps:
         split = map_slices(texts, partial(_split_block, settings.spelling_classes), BLOCK, limit=settings.block_bytes)
         blocks = steps.store(split.withColumn("block", F.monotonically_increasing_id()), WIDE_ROWS)
-        uses = blocks.selectExpr("posexplode(words) AS (number, word)", "classes", "counts")
-        uses = uses.selectExpr("word", "classes[number] AS class", "counts[number] AS count").where("count > 0")
-        vocabulary = steps.store(uses.groupBy("word", "class").agg(F.sum("count").alias("count")))
-        model = documents.sparkSession.sparkContext.broadcast(_trained(_untrained(vocabulary, settings), blocks, settings))
+        uses = blocks.selectExpr("inline(arrays_zip(words, classes, counts)) AS (word, class, count)")
+        vocabulary = steps.store(uses.where("count > 0").groupBy("word", "class").agg(F.sum("count").alias("count")))
+        trained = _trained(_untrained(vocabulary, settings), blocks, settings)
+        model = documents.sparkSession.sparkContext.broadcast(trained)
         known = (
             blocks.selectExpr("block", "posexplode(words) AS (number, word)")
-            .join(vocabulary, "word")
+            .join(vocabulary.hint("shuffle_hash"), "word")
             .groupBy("block")
             .agg(F.expr("collect_list(struct(number, count)) AS known"))
         )
-        counted = blocks.drop("counts").join(steps.store(known, WIDE_ROWS), "block", "left")
+        counted = blocks.drop("counts").join(steps.store(known, WIDE_ROWS).hint("merge"), "block", "left")
         schema = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
             base_score double, score double"""
         return stored(map_partitions(counted, partial(_score_blocks, model), schema))

@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import as_lists, changes, offsets_of, owners, portions, ranges, sorted_with_order
-from firmatlas.llm.documents import one_per_id, texts_of
+from firmatlas.llm.arrays import as_lists, offsets_of, owners, portions, ranges, sorted_with_order
+from firmatlas.llm.documents import one_per_id, per_document, texts_of
 from firmatlas.llm.runtime import WIDE_ROWS, Batches, Columns, map_partitions, map_slices, stored
 from firmatlas.llm.words import ALPHANUMERIC_FOLDED, Words
 
@@ -84,7 +84,7 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
 def decontaminate(documents: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents, with all their columns, in which no window of an item occurs."""
     matches = find_matches(build_index(documents), items, window, slop)
-    return one_per_id(documents).join(stored(matches.select("doc_id").distinct()), "doc_id", "left_anti")
+    return one_per_id(documents).join(per_document(matches.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
 def _index_segment(rows: pa.RecordBatch) -> Columns:
