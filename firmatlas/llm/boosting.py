@@ -51,7 +51,8 @@ def fit_forest(
     binned = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, rows.T)]).astype(np.uint8)
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     inner = 2**depth - 1
-    forest = Forest(bias, np.zeros((trees, inner), np.intp), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1)))
+    unsplit = np.zeros((trees, inner), np.intp), np.full((trees, inner), np.inf)
+    forest = Forest(bias, *unsplit, leaves=np.zeros((trees, inner + 1)))
     log_odds, everyone = np.full(len(rows), bias), np.arange(len(rows))
     for tree in range(trees):
         chance = sigmoid(log_odds)

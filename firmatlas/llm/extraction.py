@@ -29,7 +29,8 @@ def fit_extractor(examples: Iterable[tuple[str, str]]) -> Forest:
     """Fit the trees to pairs of HTML and main text, whose blocks are separated by blank lines."""
     pages, texts = zip(*examples)
     walks = Walks(Trees.parse(pages))
-    wanted = {(root, " ".join(block.split())) for root, text in zip(walks.roots, texts) for block in text.split(BLOCK_BREAK)}
+    blocks = ((root, block) for root, text in zip(walks.roots, texts) for block in text.split(BLOCK_BREAK))
+    wanted = {(root, " ".join(block.split())) for root, block in blocks}
     is_main = walks.trees.characters > 0
     is_main[is_main.copy()] = [block in wanted for block in zip(walks.root[is_main], walks.trees.texts)]
     return fit_forest(node_features(walks), walks.below(is_main) > 0, trees=48, depth=6, rate=0.4, feature_share=0.4)

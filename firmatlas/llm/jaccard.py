@@ -196,10 +196,9 @@ def _tiles(seats: DataFrame, tile_seats: int) -> DataFrame:
         F.expr(f"ceil(sum({share}) FILTER (WHERE probes)) AS height"),
         F.expr(f"ceil(sum({share}) FILTER (WHERE posted)) AS breadth"),
     )
-    places = """inline(
-        if(probes, transform(sequence(0, breadth - 1), x -> (pmod(xxhash64(id), height) AS y, x AS x, true)), array())
-        || if(posted, transform(sequence(0, height - 1), y -> (y AS y, pmod(xxhash64(id), breadth) AS x, false)), array())
-    ) AS (y, x, probing)"""
+    own_row = "transform(sequence(0, breadth - 1), x -> (pmod(xxhash64(id), height) AS y, x AS x, true))"
+    own_column = "transform(sequence(0, height - 1), y -> (y AS y, pmod(xxhash64(id), breadth) AS x, false))"
+    places = f"inline(if(probes, {own_row}, array()) || if(posted, {own_column}, array())) AS (y, x, probing)"
     placed = seats.join(grids, _CIRCLE).selectExpr("*", places)
     listed = F.expr("collect_list(struct(id, size, rank.others, rank.low, sketch, probing)) AS seats")
     return placed.groupBy(*_CIRCLE, "y", "x").agg(listed).select("seats")
@@ -289,4 +288,4 @@ def _verify_pairs(threshold: Fraction, width: int, batches: Batches) -> Iterator
             common[pair], total[pair] = len(low & high), len(low) + len(high)
         union = total - common
         linked = np.flatnonzero(common * threshold.denominator >= union * threshold.numerator)
-        yield {"low": batch["low"].take(linked), "high": batch["high"].take(linked), "jaccard": (common / union)[linked]}
+        yield {**{side: batch[side].take(linked) for side in ("low", "high")}, "jaccard": (common / union)[linked]}

@@ -161,7 +161,8 @@ def _train_replica(shared: Broadcast, batches: Batches) -> Iterator[Columns]:
     network, tokens = shared.value.network.with_state(shared.value.network.state), 0
     for block in _Block.each(batches, shared.value):
         learned = np.repeat(~block.row["held_out"].flatten().to_numpy(zero_copy_only=False), block.lengths)
-        network.learn(block.contexts[learned], block.units[learned], np.random.default_rng(block.row["block"][0].as_py()))
+        random = np.random.default_rng(block.row["block"][0].as_py())
+        network.learn(block.contexts[learned], block.units[learned], random)
         tokens += int(learned.sum())
     if tokens:
         offsets = np.append(np.arange(0, network.state.size, _AVERAGED_AT_ONCE), network.state.size)

@@ -62,7 +62,7 @@ class LogBilinear:
             weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
 
     def gradient(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """Of the logistic loss of telling each unit from noise. Equal shares of the tokens use each row of ``noise``."""
+        """Of the logistic loss of telling each unit from noise. The tokens share the rows of ``noise`` equally."""
         vectors, matrices, targets = self._weights()
         seen, predicted = self._predict(contexts)
         expected = np.log(noise.shape[1] * self.noise).astype(np.float32)
@@ -103,7 +103,8 @@ class LogBilinear:
         """Views of the context vectors, the stacked position matrices, and the target vectors with a bias column."""
         units, size = len(self.noise), self.dimensions
         weights, first, second = self.state[0], units * size, (units + self.context * size) * size
-        return weights[:first].reshape(-1, size), weights[first:second].reshape(-1, size), weights[second:].reshape(units, -1)
+        vectors, matrices, targets = weights[:first], weights[first:second], weights[second:]
+        return vectors.reshape(-1, size), matrices.reshape(-1, size), targets.reshape(units, -1)
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts' vectors side by side, and the predicted vectors with a 1 that meets the bias."""

@@ -87,7 +87,7 @@ def node_features(walks: Walks) -> np.ndarray:
 
 
 def _sibling_statistics(trees: Trees, characters: np.ndarray) -> np.ndarray:
-    """Siblings before and after a node, the share of them of its kind, its share of their text, its neighbours' text."""
+    """Siblings before and after a node, the share of its kind, its share of their text, its neighbours' text."""
     family = np.where(trees.depth == 0, -1 - trees.parent, trees.parent)
     order = np.argsort(family, kind="stable")
     sizes = np.diff(run_offsets(changes(family[order])))

@@ -37,7 +37,8 @@ class _Page:
         else:
             middle = self.wrapped("".join(columns))
         if "<h1>" in middle and self.chance(0.1):
-            return self.draw.choice([f'{before}<div class="with-sidebar">{middle}</div>', f"<form>{before}{middle}"]) + after
+            in_hinted_wrapper = [f'{before}<div class="with-sidebar">{middle}</div>', f"<form>{before}{middle}"]
+            return self.draw.choice(in_hinted_wrapper) + after
         return self.wrapped(before + middle + after)
 
     def main_column(self) -> str:

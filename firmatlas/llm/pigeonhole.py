@@ -62,7 +62,7 @@ class TokenSets:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Band ``b`` holds the sizes above ``2 ** (b - 1)`` up to ``2 ** b``. A pair meets in the band of its larger set."""
+    """Band ``b`` holds the sizes above ``2**(b - 1)`` up to ``2**b``. A pair meets in its larger set's band."""
 
     threshold: Fraction
 
@@ -97,7 +97,7 @@ class Partitioning:
         return member, segment, hashes << 8 | flags | EMPTY * (subsets == 0)
 
     def sketches(self, sets: TokenSets, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Parity bitmaps, as bytes and their offsets. Two of one band differ in no more bits than their sets in tokens."""
+        """Parity bitmaps, as bytes and offsets. Two of one band differ in no more bits than their sets in tokens."""
         bits = -(-self.segments(bands) * _SKETCH_BITS_PER_SEGMENT // 64) * 64
         return np.packbits(np.bincount(sets.slots(bits), minlength=bits.sum()) & 1), offsets_of(bits // 8)
 

@@ -110,7 +110,8 @@ def fit_rules(rows: np.ndarray, labels: np.ndarray, penalty: float) -> RuleEnsem
         rules.setdefault(reduce(and_, (part.holds(columns[part.statistic]) for part in rule)).tobytes(), rule)
     if not rules:
         return RuleEnsemble(forest.bias, {})
-    intercept, *weights = lasso_logistic(np.stack([np.frombuffer(covered, bool) for covered in rules], 1), labels, penalty)
+    indicators = np.stack([np.frombuffer(covered, bool) for covered in rules], axis=1)
+    intercept, *weights = lasso_logistic(indicators, labels, penalty)
     return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules.values(), weights) if weight})
 
 
@@ -121,7 +122,8 @@ def lasso_logistic(indicators: np.ndarray, labels: np.ndarray, penalty: float) -
     """
     packed = np.packbits(np.column_stack([indicators, labels > 0]), axis=1)
     _, first, copies = np.unique(packed, axis=0, return_index=True, return_counts=True)
-    rows, labels, shares = np.column_stack([np.ones(len(first)), indicators[first]]), labels[first], copies / len(labels)
+    rows = np.column_stack([np.ones(len(first)), indicators[first]])
+    labels, shares = labels[first], copies / len(labels)
 
     def objective(weights: np.ndarray) -> float:
         return shares @ np.logaddexp(0, (1 - 2 * labels) * (rows @ weights)) + penalty * np.abs(weights[1:]).sum()

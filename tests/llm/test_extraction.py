@@ -36,7 +36,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_hand_written_layouts(layout):
-    assert main_texts([LAYOUTS[layout]], default_extractor()) == [f"The headline\n\n{FIRST}\n\nYes.\n\n{SECOND}\n\n{THIRD}"]
+    [text] = main_texts([LAYOUTS[layout]], default_extractor())
+    assert text.split("\n\n") == ["The headline", FIRST, "Yes.", SECOND, THIRD]
 
 
 @pytest.mark.parametrize(
@@ -77,7 +78,7 @@ def test_labelled_pages_teach_a_site_s_own_habits(spark, monkeypatch):
 
 def test_every_odd_page_gets_a_row(spark):
     long = "".join(f"<p>{prose(number, 20)}" for number in range(3000))
-    rows = [(1, None), (1, ""), (None, f"<nav>{LINKS}</nav>"), (2, "<div>" * 5000), (3, f"<article>{long}"), (4, "plain")]
+    rows = [(1, None), (1, ""), (None, f"<nav>{LINKS}"), (2, "<div>" * 5000), (3, f"<article>{long}"), (4, "plain")]
     pages = spark.createDataFrame([(*row, None, 1) for row in rows], "page_id long, html string, url string, text int")
     expected = ["", "", "", "", long[3:].replace("<p>", "\n\n"), "plain"]
     assert extract_text(pages).collect() == [(page_id, None, text) for (page_id, _), text in zip(rows, expected)]
@@ -87,7 +88,8 @@ def test_every_odd_page_gets_a_row(spark):
 def test_each_crawled_page_gives_the_blocks_of_its_article(spark, data_root):
     def article(page):
         blocks = re.split("<p>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
 
     folder = str(data_root / "sf0.1")
     expected = {row.page_id: article(row.html) for row in queries.read_table(spark, folder, "pages").collect()}

@@ -30,7 +30,7 @@ def compared(rows, width, threshold):
         words = re.findall(rb"[^\x20\x09-\x0d]+", text.encode().lower())
         sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
     pairs = ((low, high) for low, high in combinations(sets, 2) if not sets[low].isdisjoint(sets[high]))
-    similarities = {(low, high): Fraction(len(sets[low] & sets[high]), len(sets[low] | sets[high])) for low, high in pairs}
+    similarities = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
     return sets, {pair: float(value) for pair, value in similarities.items() if value >= Fraction(str(threshold))}
 
 
@@ -49,7 +49,8 @@ def test_units_go_where_they_cost_least():
 
 def test_components_follow_chains_and_stars(spark):
     chain = random.Random(0).sample(range(100), 100)
-    links = [sorted(pair) for pair in zip(chain, chain[1:])] + [[node, 300] for node in range(200, 300)] + [[400, 401]] * 2
+    links = [sorted(pair) for pair in zip(chain, chain[1:])]
+    links += [[node, 300] for node in range(200, 300)] + [[400, 401]] * 2
     with Steps(spark) as steps:
         found = connected_components(spark.createDataFrame(links, "low long, high long"), steps).collect()
     expected = smallest_reachable({node for link in links for node in link}, links)
@@ -60,7 +61,8 @@ def test_components_follow_chains_and_stars(spark):
 def test_classes_are_those_of_comparing_all_pairs(spark, width, threshold):
     sets, links = compared(near_copies(), width, threshold)
     found = similarity_classes(frame(spark, near_copies()), width, threshold, tile_seats=16).collect()
-    assert sorted(found) == [(doc_id, len(sets[doc_id]), low) for doc_id, low in smallest_reachable(sets, links).items()]
+    classes = smallest_reachable(sets, links)
+    assert sorted(found) == [(doc_id, len(sets[doc_id]), classes[doc_id]) for doc_id in sets]
 
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.9), (1, 0.4)])

@@ -63,7 +63,7 @@ def test_counts_and_base_scores_are_exact_on_odd_rows(spark):
 def test_the_model_learns_word_order(spark):
     draw = random.Random(0)
     counting = [[f"w{(start + step) % 30}" for step in range(100)] for start in draw.choices(range(30), k=600)]
-    rows = [*enumerate(map(" ".join, counting)), (-1, " ".join(counting[0])), (-2, " ".join(draw.sample(counting[0], 100)))]
+    rows = enumerate(map(" ".join, [draw.sample(counting[0], 100), counting[0], *counting]), start=-2)
     shuffled, ordered = sorted(score_texts(frame(spark, rows), F.expr("doc_id < 0")).where("held_out").collect())
     assert shuffled.base_score == pytest.approx(ordered.base_score)
     assert shuffled.score < ordered.base_score < 3 * ordered.score

@@ -13,7 +13,7 @@ LABELS = "doc_id long, quality int"
 
 def graded(numbers):
     """Good texts, and made-up junk of three kinds."""
-    spoilers = [str, str, str, str.upper, lambda text: text.replace(" ", " ### "), lambda text: text[:4] * 9 + " no" * 90]
+    spoilers = [str, str, str, str.upper, lambda text: text.replace(" ", " ### "), lambda text: text[:36] + " no" * 90]
     return [(number, spoilers[number % 6](prose(number, 30 + number % 50)), int(number % 6 < 3)) for number in numbers]
 
 
@@ -27,7 +27,8 @@ def ensemble(spark):
 
 def test_statistics_of_a_short_text(spark):
     [row] = text_statistics(frame(spark, [(1, "Éa 12 #.\nÉa 12 #.\nb")])).collect()
-    assert row[1:] == pytest.approx([7, 19 / 7, 7 / 3, np.log(6) / np.log(9), 1 / 3, 2 / 3, 2 / 19, 4 / 19, 2 / 19, 2 / 19])
+    assert row[1:7] == pytest.approx([7, 19 / 7, 7 / 3, np.log(6) / np.log(9), 1 / 3, 2 / 3])
+    assert row[7:] == pytest.approx([2 / 19, 4 / 19, 2 / 19, 2 / 19])
 
 
 def test_lasso_weights_meet_the_conditions_of_the_optimum():

@@ -65,7 +65,8 @@ def test_spans_are_those_of_counting_every_window(spark, setting, length, crowde
 
 def test_removal_keeps_whole_characters_and_leaves_other_documents_alone(spark):
     shared = "a passage that three documents have in common"
-    rows = [(1, f"one é{shared}é end"), (2, f"two ĩ{shared}è stop"), (3, f" {shared}\n"), (4, None), (5, " "), (6, "own")]
+    rows = [(1, f"one é{shared}é end"), (2, f"two ĩ{shared}è stop"), (3, f" {shared}\n")]
+    rows += [(4, None), (5, " "), (6, "own")]
     documents = frame(spark, rows)
     kept = sorted(remove_repeats(documents, 30).collect())
     assert [(row.doc_id, row.text, row.n_chars) for row in kept[:2]] == [(1, "one  end", 8), (2, "two  stop", 9)]

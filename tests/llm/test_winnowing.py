@@ -51,7 +51,8 @@ def test_a_passage_of_the_guaranteed_length_is_always_located(spark):
 
 def test_likeness_runs_from_unrelated_to_equal(spark):
     text = prose(1, 300)
-    rows = [(text, text.upper().replace(" ", ", ")), (text, text[:1000]), (text, prose(2, 300, "cc")), ("", None), ("a", "")]
+    rows = [(text, other) for other in (text.upper().replace(" ", ", "), text[:1000], prose(2, 300, "cc"))]
+    rows += [("", None), ("a", "")]
     pairs = spark.createDataFrame(rows, "left string, right string")
     marked = pairs.select(*(winnow(F.col(side), 20, 10, CHARACTERS).alias(side) for side in pairs.columns))
     found = [value for [value] in marked.select(likeness(F.col("left"), F.col("right"))).collect()]
