@@ -1,24 +1,29 @@
 """Publishing warehouse tables under names in the session's catalog, for dashboards."""
 
 import re
+import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from firmatlas.functions.expressions import literal
 from firmatlas.session import concurrently
 from firmatlas.sources.declared import TABLE_SCHEMAS
 from firmatlas.sources.warehouse import Draft, Warehouse
 
 DATABASE_NAME = re.compile("[A-Za-z_][A-Za-z0-9_]*")
+# A published view's comment: this, then the name of the table behind it.
+VIEW_OF = "Published by firmatlas from "
 
 
 def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str] | None = None) -> list[str]:
     """Point ``database.<table>`` at the current rows of the chosen tables, by default all, and return their names.
 
-    Catalog tables are external. All data is in place before the first is moved to it, and no earlier
-    file is touched, so after a failure every table is still readable. Only a table whose columns
-    have changed is briefly absent, between being dropped and created.
+    Each name is a view of an external table. All new tables are created under names of their own before the
+    first view is switched, and a failure switches the views back. No name is ever absent, and no file is touched.
     """
     spark = warehouse.spark
     if not DATABASE_NAME.fullmatch(database):
@@ -28,27 +33,46 @@ def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str
     chosen = available if tables is None else list(dict.fromkeys(tables))
     if unknown := sorted(set(chosen) - set(available)):
         raise ValueError(f"cannot publish {', '.join(unknown)}; the warehouse offers {', '.join(available)}")
-    existing = {name for name in chosen if spark.catalog.tableExists(f"`{database}`.{name}")}
-    if foreign := sorted(n for n in existing if spark.catalog.getTable(f"`{database}`.{n}").tableType != "EXTERNAL"):
-        raise ValueError(f"{', '.join(foreign)} in {database} were not published by this job and will not be replaced")
+    earlier = {name: _table_behind(spark, database, name) for name in chosen}
+    renewed = {name: f"{name}_{uuid.uuid4().hex}" for name in chosen}
 
     drafts = concurrently(spark, (partial(_in_one_folder, warehouse, database, name) for name in chosen))
-    # Until a table has moved, both its old and its new folder count as in use.
+    # Until all views have moved, both the old and the new folders count as in use.
     warehouse.publish(*(draft.appended() for draft in drafts))
     home = literal(str(warehouse.root / "catalog" / database))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
-    for name, draft in zip(chosen, drafts):
-        table, location = f"`{database}`.{name}", literal(str(warehouse.root / draft.folders[0]))
-        if name in existing and spark.table(table).schema.simpleString() == draft.schema.simpleString():
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    with ExitStack() as undo:
+        for name, draft in zip(chosen, drafts):
+            table, location = f"`{database}`.{renewed[name]}", literal(str(warehouse.root / draft.folders[0]))
             spark.sql(f"CREATE TABLE {table} ({draft.schema.toDDL()}) USING parquet LOCATION {location}")
-        spark.catalog.refreshTable(table)
-        warehouse.publish(draft)
+            undo.callback(spark.sql, f"DROP TABLE {table}")
+        for name in chosen:
+            _point(spark, database, name, renewed[name])
+            undo.callback(_point, spark, database, name, earlier[name])
+        warehouse.publish(*drafts)
+        undo.pop_all()
+    for table in filter(None, earlier.values()):
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.{table}")
     return chosen
 
 
+def _table_behind(spark: SparkSession, database: str, name: str) -> str | None:
+    if not spark.catalog.tableExists(f"`{database}`.{name}"):
+        return None
+    comment = spark.catalog.getTable(f"`{database}`.{name}").description or ""
+    if not (ours := re.fullmatch(f"{VIEW_OF}({name}_[0-9a-f]+)", comment)):
+        raise ValueError(f"{name} in {database} was not published by this job and will not be replaced")
+    return ours[1]
+
+
+def _point(spark: SparkSession, database: str, name: str, table: str | None) -> None:
+    view = f"`{database}`.{name}"
+    if table is None:
+        spark.sql(f"DROP VIEW {view}")
+    else:
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{VIEW_OF}{table}' AS SELECT * FROM `{database}`.{table}")
+
+
 def _in_one_folder(warehouse: Warehouse, database: str, name: str) -> Draft:
     """The table under its catalog name, which keeps its files in use. Only a table of several folders is copied."""
     current, published_as = warehouse.current(name), f"catalog_{database}_{name}"
