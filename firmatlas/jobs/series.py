@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from firmatlas import codes
 from firmatlas.errors import CheckFailed
-from firmatlas.functions.expressions import literal, named
+from firmatlas.functions.expressions import fingerprint, literal, named
 from firmatlas.jobs.load_records import ParsedRecords, delivered_entities, raw_table
 from firmatlas.operators.checks import orphan_keys
 from firmatlas.operators.facts import stock_sums
@@ -129,22 +129,28 @@ def refresh(
     """Add the newest complete month of the records if it is later than the current one, and return it.
 
     Raw rows, summary and the new current month are published in one step, so a stopped run is simply
-    done again. Without a newer month nothing is written. ``tables`` supplies the directories.
+    done again. Without a newer month nothing is written, nor for one that was refused with these same
+    records and this limit. ``tables`` supplies the directories.
     """
     delivered = delivered_entities(records)
     month = max((month for month, found in delivered.items() if found.issuperset(REGISTRY_TABLES)), default=None)
     if month is None or month <= (current_month(warehouse) or ""):
         return None
 
-    entities = sorted(delivered[month])
-    parsed = ParsedRecords.write(warehouse, dict.fromkeys(entities, records.where(f"month = {literal(month)}")))
+    entities, candidate = sorted(delivered[month]), records.where(f"month = {literal(month)}")
+    refusal = warehouse.notes.get("refused_delivery")
+    if refusal and refusal[:2] == [month, reject_limit] and refusal[2] == _digest(candidate):
+        log.warning("%s stays refused until its records are delivered again", month)
+        return None
+
+    parsed = ParsedRecords.write(warehouse, dict.fromkeys(entities, candidate))
     over_limit = parsed.counts().selectExpr("entity", f"{reject_rate()} AS rate").where(f"rate > {reject_limit}")
     quarantine, refusals = concurrently(warehouse.spark, [parsed.quarantine, over_limit.distinct().collect])
     quarantine = quarantine.only(load_key(month, entity) for entity in entities)
-    refused = {refusal.entity for refusal in refusals}
+    refused = {row.entity for row in refusals}
     if not refused.isdisjoint(REGISTRY_TABLES):
         log.warning("%s is refused: too many malformed records in %s", month, ", ".join(sorted(refused)))
-        warehouse.publish(quarantine)
+        warehouse.publish(quarantine, refused_delivery=[month, reject_limit, _digest(candidate)])
         warehouse.tidy()
         return None
 
@@ -160,7 +166,7 @@ def refresh(
 def expire_raw_months(warehouse: Warehouse, kept: int = RAW_MONTHS_KEPT) -> list[str]:
     """Drop all but the newest months from the raw tables, never from the series, and return those dropped.
 
-    Files that this run wrote are deleted; older ones are left to ``Warehouse.unused_folders``.
+    Files that this run wrote are deleted. The folders of earlier runs are logged, for an operator to delete.
     """
     if kept < 1:
         raise ValueError("at least one raw month must be kept")
@@ -169,9 +175,18 @@ def expire_raw_months(warehouse: Warehouse, kept: int = RAW_MONTHS_KEPT) -> list
     if expired:
         warehouse.publish(*(warehouse.current(name).emptied(expired) for name in names))
     warehouse.tidy()
+    endings = tuple(f"/{MONTH}={month}" for month in expired)
+    if left := [folder for folder in (warehouse.unused_folders() if expired else []) if folder.endswith(endings)]:
+        log.warning("the raw months %s have expired; these folders can be deleted: %s", expired, " ".join(left))
     return expired
 
 
+def _digest(records: DataFrame) -> str:
+    """Tells deliveries apart, whatever the order of their records."""
+    count, total = records.selectExpr("count(*)", f"sum(cast({fingerprint(records.columns)} AS decimal(38)))").first()
+    return f"{count} records, checksum {total}"
+
+
 def _arrivals(registry: Registry) -> list[Row]:
     """The months of the sites in order of first load, and whether each ``is_fit`` to be summarised."""
     sites = registry.raw(SITES)
