@@ -2,78 +2,27 @@
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firmatlas.codes import UNKNOWN_KEY
 from firmatlas.functions.expressions import aliased, named
 from firmatlas.operators.frames import stacked
+from firmatlas.operators.joins import lookup
 from firmatlas.sources.storage import materialize
 
-# Up to this many directed borders, 16 MB as index pairs, every task gets its own copy of the graph.
-MOST_BROADCAST_EDGES = 1_000_000
 
-HOPS_SCHEMA = "activity_key int, town_key int, hops int, nearest_town_key int"
-
-
-def hops_to_nearest_provider(
-    sites: DataFrame, towns: DataFrame, neighbours: DataFrame, most_broadcast_edges: int = MOST_BROADCAST_EDGES
-) -> DataFrame:
+def hops_to_nearest_provider(sites: DataFrame, towns: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Per served activity and town: the borders to cross to a town with an active site, and that town.
 
-    The registry is first reduced to distinct pairs of activity and town, so an activity's group is
-    at most as large as the town directory. A graph that passes the size check is searched inside
-    the tasks, one activity at a time; a larger one by a join per step.
+    The registry is first reduced to distinct pairs of activity and town. A breadth-first search then runs for
+    all activities at once, one join per step. Borders are symmetric, so two levels suffice as its memory.
     """
-    providers = (
-        sites.where(f"is_active AND town_key <> {UNKNOWN_KEY} AND activity_key <> {UNKNOWN_KEY}")
-        .select("activity_key", "town_key")
-        .distinct()
-    )
-    # A link from each town to itself keeps towns without borders in the graph.
-    graph = materialize(neighbours.unionByName(towns.selectExpr("town_key", "town_key AS neighbour_key")))
-    if graph.count() <= most_broadcast_edges:
-        return _search_in_tasks(providers, graph.toArrow())
-    return _search_by_joins(providers, towns, graph)
-
-
-def _search_in_tasks(providers: DataFrame, edges: pa.Table) -> DataFrame:
-    keys = np.unique(edges["town_key"].to_numpy())
-    ends = [np.searchsorted(keys, edges[end].to_numpy()) for end in ("town_key", "neighbour_key")]
-    graph = providers.sparkSession.sparkContext.broadcast((keys, *ends))
-
-    def search(group: pa.Table) -> pa.Table:
-        town_keys, sources, targets = graph.value
-        count = len(town_keys)
-        hops, nearest = np.full(count, -1, np.int32), np.full(count, count - 1)
-        serving = np.searchsorted(town_keys, group["town_key"].to_numpy())
-        hops[serving], nearest[serving] = 0, serving
-        depth = 0
-        while (crossing := np.flatnonzero((hops[sources] == depth) & (hops[targets] < 0))).size:
-            depth += 1
-            np.minimum.at(nearest, targets[crossing], nearest[sources[crossing]])
-            hops[targets[crossing]] = depth
-        return pa.table(
-            {
-                "activity_key": pa.repeat(group["activity_key"][0], count),
-                "town_key": town_keys,
-                "hops": pa.array(hops, mask=hops < 0),
-                "nearest_town_key": pa.array(town_keys[nearest], mask=hops < 0),
-            }
-        )
-
-    return providers.groupBy("activity_key").applyInArrow(search, HOPS_SCHEMA)
-
-
-def _search_by_joins(providers: DataFrame, towns: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Breadth-first search for all activities at once. Borders are symmetric, so two levels suffice as memory."""
-    pair = ["activity_key", "town_key"]
-    levels = [materialize(providers.selectExpr(*pair, "0 AS hops", "town_key AS nearest_town_key"))]
+    pair, borders = ["activity_key", "town_key"], materialize(neighbours)
+    providers = sites.where(f"is_active AND town_key <> {UNKNOWN_KEY} AND activity_key <> {UNKNOWN_KEY}")
+    levels = [materialize(providers.selectExpr(*pair, "0 AS hops", "town_key AS nearest_town_key").distinct())]
     while not levels[-1].isEmpty():
         reached = (
-            levels[-1]
-            .join(neighbours, "town_key")
+            lookup(levels[-1], borders, "town_key", "inner")
             .groupBy("activity_key", *named(town_key="neighbour_key"))
             .agg(*named(hops="min(hops) + 1", nearest_town_key="min(nearest_town_key)"))
         )

@@ -12,8 +12,7 @@ from firmatlas.operators.graphs import hops_to_nearest_provider, hub_centres
 from tests.support import bag, frame
 
 
-@pytest.mark.parametrize("most_broadcast_edges", [1000, 0], ids=["in tasks", "by joins"])
-def test_hops_reach_the_smallest_of_the_nearest_providers(spark, most_broadcast_edges):
+def test_hops_reach_the_smallest_of_the_nearest_providers(spark):
     borders = [(5, 4), (4, 3), (3, 2), (2, 1), (3, 6), (7, 8)]
     neighbours = frame(spark, "town_key int, neighbour_key int", borders + [pair[::-1] for pair in borders])
     towns = frame(spark, "town_key int", [(key,) for key in range(1, 10)])
@@ -25,7 +24,7 @@ def test_hops_reach_the_smallest_of_the_nearest_providers(spark, most_broadcast_
     reached = {(10, 1): (0, 1), (10, 2): (1, 1), (10, 3): (2, 1), (10, 4): (1, 5), (10, 5): (0, 5), (10, 6): (3, 1)}
     reached[20, 9] = (0, 9)
     expected = [(a, town, *reached.get((a, town), (None, None))) for a in (10, 20) for town in range(1, 10)]
-    assert bag(hops_to_nearest_provider(sites, towns, neighbours, most_broadcast_edges)) == Counter(expected)
+    assert bag(hops_to_nearest_provider(sites, towns, neighbours)) == Counter(expected)
 
 
 def test_hub_chains_end_at_the_smallest_town_of_their_cycle(spark):
