@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from firmatlas.operators.history import merge_versions
+from firmatlas.operators.history import merge_versions, numbered_versions
 from firmatlas.operators.source_quality import snapshot_calendar
 from firmatlas.registry import EVERY_MONTH, Registry
 from firmatlas.sources.schemas import SITES
@@ -15,14 +15,21 @@ SITE_HISTORY = "site_history"
 def merge_arrived_months(warehouse: Warehouse, tables: SourceTables) -> DataFrame:
     """Merge the months that were loaded or reloaded since the last run, late ones included, and return the history.
 
-    Only those months are read from the raw table, so merged ones may expire from it.
+    Only those months are read from the raw table, so merged ones may expire from it. Versions are stored by the
+    month in which they end, and those that ended before the earliest new month are neither read nor written.
     """
     calendar = snapshot_calendar(Registry(tables, EVERY_MONTH).raw(SITES)).collect()
     loads = {row.month: f"{row.row_count} rows loaded at {row.last_loaded}" for row in calendar}
     merged = warehouse.notes.get("history_months", {})
     arrived = sorted(month for month, load in loads.items() if merged.get(month) != load)
-    history = warehouse.read(SITE_HISTORY) if SITE_HISTORY in warehouse.table_names() else None
-    if arrived or history is None:
+    if arrived or SITE_HISTORY not in warehouse.table_names():
+        touched = [end for end in warehouse.partitions(SITE_HISTORY) if end >= arrived[0]]
+        history = warehouse.read(warehouse.current(SITE_HISTORY).only(touched)) if touched else None
         versions = merge_versions(history, merged, Registry(tables, arrived).keyed_sites, arrived)
-        warehouse.publish(warehouse.draft(SITE_HISTORY, versions), history_months={**merged, **loads})
-    return warehouse.read(SITE_HISTORY)
+        draft = warehouse.draft(SITE_HISTORY, versions, "valid_to")
+        warehouse.publish(draft.only([*touched, *draft.replaces]), history_months={**merged, **loads})
+    return site_history(warehouse)
+
+
+def site_history(warehouse: Warehouse) -> DataFrame:
+    return numbered_versions(warehouse.read(SITE_HISTORY))

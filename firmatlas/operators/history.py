@@ -11,7 +11,7 @@ from firmatlas.operators.frames import spread
 STATE_KEYS = ("status_key", "town_key", "activity_key")
 # Town and activity keys have seven digits or are -1, so each fits in one digit of this base.
 KEY_BASE = 10**8
-# Stands for "no later month yet" while versions are compared; it sorts after every month.
+# Stands for "no later month yet" where versions are stored and compared; it sorts after every month.
 OPEN_END = "9999-99"
 
 
@@ -89,11 +89,18 @@ def merge_versions(
         pieces.selectExpr("*", f"{continues} AS continues")
         .selectExpr("*", f"cast(count_if(continues IS NOT TRUE) {timeline} AS int) AS version")
         .groupBy("site_id", "version", "state")
-        .agg(*named(valid_from="min(valid_from)", valid_to=f"nullif(max(valid_to), '{OPEN_END}')"))
-        .selectExpr("site_id", "valid_from", "valid_to", "version", *unpacked_state("state"))
+        .agg(*named(valid_from="min(valid_from)", valid_to="max(valid_to)"))
+        .selectExpr("site_id", "valid_from", "valid_to", *unpacked_state("state"))
     )
 
 
+def numbered_versions(history: DataFrame) -> DataFrame:
+    """Number each id's versions, and end the current ones in null. Stored numbers would shift with a late month."""
+    version = "row_number() OVER (PARTITION BY site_id ORDER BY valid_from) AS version"
+    valid_to = f"nullif(valid_to, '{OPEN_END}') AS valid_to"
+    return history.selectExpr("site_id", "valid_from", valid_to, version, *STATE_KEYS)
+
+
 def latest_states(observations: DataFrame) -> DataFrame:
     """Reduce rows of ``site_id``, ``first_month``, ``last_month`` and state keys to one per id.
 

@@ -6,7 +6,7 @@ Months arrive whole and sometimes very late, so there is no watermark and no row
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from firmatlas.functions.expressions import columns, named
+from firmatlas.functions.expressions import named
 from firmatlas.operators.facts import with_directory_keys, with_status
 from firmatlas.operators.history import STATE_KEYS, latest_states
 from firmatlas.operators.staging import stage_sites
@@ -18,8 +18,9 @@ MONTHLY_STOCK = "monthly_stock"
 MONTHLY_STOCK_SCHEMA = "month string, state string, section string, sites bigint, actives bigint, head_offices bigint"
 LATEST_STATE = "latest_site_state"
 LATEST_STATE_SCHEMA = (
-    "site_id string, first_month string, last_month string, status_key int, town_key int, activity_key int, bucket int"
+    "site_id string, first_month string, last_month string, status_key int, town_key int, activity_key int"
 )
+MOST_STATE_PARTS = 16
 
 
 def start_monthly_stock(
@@ -41,22 +42,22 @@ def monthly_stock(warehouse: Warehouse) -> DataFrame:
 
 
 def start_latest_state(
-    warehouse: Warehouse, raw_sites: DataFrame, directories: Directories, every: str | None = None
+    warehouse: Warehouse,
+    raw_sites: DataFrame,
+    directories: Directories,
+    every: str | None = None,
+    most_parts: int = MOST_STATE_PARTS,
 ) -> StreamingQuery:
     """Upsert each batch into the table of every site's latest known state.
 
-    The table is the only state. It is split into hash buckets, one per shuffle partition of its first
-    run, and a batch rewrites only the buckets that it touches.
+    The table is the only state. A batch adds its own latest states as one more part, so it costs no more than its
+    size, and ``latest_state`` merges the parts. Once there are ``most_parts``, the next batch folds them into one.
     """
-    if "state_buckets" not in warehouse.notes:
-        warehouse.publish(state_buckets=int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
-    bucket = f"pmod(hash(site_id), {warehouse.notes['state_buckets']})"
 
     def upsert(seen: DataFrame) -> list[Draft]:
-        if warehouse.partitions(LATEST_STATE):
-            touched = [str(row[0]) for row in seen.selectExpr(bucket).distinct().collect()]
-            seen = seen.unionByName(warehouse.read(warehouse.current(LATEST_STATE).only(touched)).drop("bucket"))
-        return [warehouse.draft(LATEST_STATE, latest_states(seen).withColumns(columns(bucket=bucket)), "bucket")]
+        if _parts(warehouse) < most_parts:
+            return [warehouse.draft(LATEST_STATE, latest_states(seen)).appended()]
+        return [warehouse.draft(LATEST_STATE, latest_states(seen.unionByName(warehouse.read(LATEST_STATE))))]
 
     sites = _keyed(raw_sites, directories).where("site_id IS NOT NULL")
     observations = sites.selectExpr("site_id", "month AS first_month", "month AS last_month", *STATE_KEYS)
@@ -64,7 +65,13 @@ def start_latest_state(
 
 
 def latest_state(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(LATEST_STATE, LATEST_STATE_SCHEMA).drop("bucket")
+    """One row per site."""
+    stored = warehouse.read(LATEST_STATE, LATEST_STATE_SCHEMA)
+    return latest_states(stored) if _parts(warehouse) > 1 else stored
+
+
+def _parts(warehouse: Warehouse) -> int:
+    return len(warehouse.current(LATEST_STATE).folders) if LATEST_STATE in warehouse.table_names() else 0
 
 
 def _keyed(raw_sites: DataFrame, directories: Directories) -> DataFrame:

@@ -59,8 +59,11 @@ def test_a_refresh_adds_only_a_sound_newer_month_and_only_once(spark, warehouse,
     history = warehouse.current(SUMMARY_TABLE).folders
 
     # The short record is made up for the test.
-    assert series.refresh(warehouse, records_of(spark, delivered_records(OCTOBER, ("simples", b'"1"'))), market) is None
+    malformed = records_of(spark, delivered_records(OCTOBER, ("simples", b'"1"')))
+    assert series.refresh(warehouse, malformed, market) is None
     assert warehouse.read(QUARANTINE).count() == 1 and series.current_month(warehouse) == SEPTEMBER
+    assert series.refresh(reopened(warehouse), malformed, market) is None
+    assert reopened(warehouse).version == warehouse.version and warehouse.unused_folders() == []
 
     records = records_of(spark, delivered_records(OCTOBER), delivered_records("2026-11")[:5])
     with pytest.raises(Stopped):
@@ -91,3 +94,21 @@ def test_the_history_is_the_same_in_whatever_order_months_arrive(spark, warehous
     version = reopened(warehouse).version
     merge("true")
     assert reopened(warehouse).version == version
+
+
+def test_a_new_month_leaves_ended_versions_untouched(warehouse, market):
+    merge_arrived_months(warehouse, market)
+    ended = warehouse.current("site_history").only([SEPTEMBER]).folders
+    october = market["estabelecimentos"].where(f"mes_referencia = '{AUGUST}'").replace(AUGUST, OCTOBER)
+    history = merge_arrived_months(warehouse, market.replacing(estabelecimentos=october))
+    assert ended and warehouse.current("site_history").only([SEPTEMBER]).folders == ended
+    branch = history.where("startswith(site_id, '121212120002')")
+    versions = bag(branch, "version", "valid_from", "valid_to", "status_key")
+    assert set(versions) == {(1, AUGUST, SEPTEMBER, 3), (2, SEPTEMBER, OCTOBER, 8), (3, OCTOBER, None, 3)}
+
+
+def test_expired_folders_of_earlier_runs_are_reported(warehouse, market, caplog):
+    series.import_history(warehouse, market)
+    with caplog.at_level(logging.WARNING, "firmatlas"):
+        assert series.expire_raw_months(reopened(warehouse), kept=1) == [AUGUST]
+    assert caplog.text.count(f"mes_referencia={AUGUST}") == 3

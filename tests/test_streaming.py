@@ -66,3 +66,15 @@ def test_a_stream_counts_every_row_once_across_stops(spark, warehouse, dirty_dir
         good, rejected = result(final).selectExpr("sum(rows_good)", "sum(rows_rejected)").first()
         assert sum(final.read(raw).count() for raw in final.table_names() if raw.startswith("raw_")) == good
         assert final.read(QUARANTINE).count() == rejected > 0
+
+
+def test_a_small_batch_rewrites_nothing_until_the_parts_are_folded(spark, warehouse, dirty_dir, tmp_path):
+    rows = pq.read_table(Path(dirty_dir, "estabelecimentos.parquet")).to_pylist()
+    directories, parts = Directories(SourceTables(spark, dirty_dir)), []
+    for number, batch in enumerate([rows[4:], rows[2:4], rows[:2]]):
+        write_table(tmp_path / "landing" / "estabelecimentos.parquet" / f"{number}.parquet", "estabelecimentos", batch)
+        arriving = SourceTables(spark, str(tmp_path / "landing")).stream("estabelecimentos")
+        sites.start_latest_state(warehouse, arriving, directories, most_parts=2).awaitTermination()
+        parts.append(warehouse.current(sites.LATEST_STATE).folders)
+    assert list(map(len, parts)) == [1, 2, 1] and parts[1][0] == parts[0][0]
+    assert_matches_statement(sites.latest_state(warehouse), "stream_latest_site_state", dirty_dir)
