@@ -6,23 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 
 from firmatlas.functions.expressions import aliased, one_of
-from firmatlas.functions.file_names import is_archive_of
+from firmatlas.functions.file_names import entity_of, extract_date
 from firmatlas.jobs.load_records import ParsedRecords, raw_table
+from firmatlas.operators.frames import constant_rows
 from firmatlas.operators.joins import lookup
 from firmatlas.operators.records import REJECT_LIMIT, reject_rate
-from firmatlas.operators.snapshots import (
-    LOAD_KEY,
-    archive_versions,
-    entity_changes,
-    load_key,
-    month_completeness,
-    validate_archives,
-)
+from firmatlas.operators.snapshots import LOAD_KEY, archive_versions, entity_changes, load_key, month_completeness
 from firmatlas.registry import EVERY_MONTH, LATEST_MONTH
 from firmatlas.session import concurrently
-from firmatlas.sources.deliveries import archive_records
+from firmatlas.sources.deliveries import archive_blocks, archive_records
 from firmatlas.sources.schemas import ENTITY_FIELDS
-from firmatlas.sources.storage import materialize
+from firmatlas.sources.storage import WIDE_ROWS, Scratch, materialize
 from firmatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,22 +81,21 @@ def _choose(complete: list[str], months: str | Sequence[str]) -> list[str]:
 
 
 def _load(warehouse: Warehouse, deliveries: DataFrame, present: DataFrame, loads: list[Row], limit: float) -> None:
-    def files(listed: DataFrame) -> DataFrame:
-        return lookup(deliveries, listed.select("file_id"), "file_id", "left_semi")
-
     archives = present.where(one_of(LOAD_KEY, [load_key(load.month, load.entity) for load in loads]))
-    verdicts = materialize(
-        validate_archives(files(archives)).selectExpr("file_id", "extract_date", "verdict = 'sound' AS is_sound")
-    )
-    sound = files(verdicts.where("is_sound"))
-    records = {
-        entity: archive_records(
-            sound.where(is_archive_of("name", entity)), sum(load.archives for load in loads if load.entity == entity)
-        )
-        for entity in sorted({load.entity for load in loads})
-    }
-    parsed = ParsedRecords.write(warehouse, records)
-    rows = _manifest_rows(archives.join(verdicts, "file_id"), parsed.counts(), limit)
+    # Stored blocks let any number of tasks parse what only one could inflate, without a shuffle.
+    with Scratch(warehouse.spark) as scratch:
+        chosen = lookup(deliveries, archives.select("file_id"), "file_id", "left_semi")
+        blocks = scratch.store(archive_blocks(chosen), WIDE_ROWS)
+        facts = aliased(extract_date=extract_date("member", "month"), is_sound="verdict = 'sound'")
+        found = blocks.where("verdict IS NOT NULL").selectExpr("file_id", entity_of("name"), *facts).collect()
+        sound = {load.entity: [] for load in sorted(loads)}
+        for file_id, entity, _, is_sound in found:
+            sound[entity] += [file_id] * is_sound
+        records = {entity: archive_records(blocks.where(one_of("file_id", ids))) for entity, ids in sound.items()}
+        parsed = ParsedRecords.write(warehouse, records)
+    types = {"file_id": "bigint", "entity": "string", "extract_date": "date", "is_sound": "boolean"}
+    verdicts = constant_rows(warehouse.spark, found, **types)
+    rows = _manifest_rows(archives.join(verdicts, ["file_id", "entity"]), parsed.counts(), limit)
     quarantine, manifest = concurrently(
         warehouse.spark, [parsed.quarantine, lambda: warehouse.draft(MANIFEST, rows, "load")]
     )

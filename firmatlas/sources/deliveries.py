@@ -9,11 +9,12 @@ from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from firmatlas.functions.delimited import record_pattern, split_records
-from firmatlas.functions.expressions import columns
-from firmatlas.operators.frames import constant_rows
+from firmatlas.functions.expressions import array_of, columns
+from firmatlas.operators.frames import constant_rows, stacked
 from firmatlas.sources import file_tasks
 from firmatlas.sources.storage import Location
 from firmatlas.sources.tables import MONTH_FORMAT
@@ -22,6 +23,7 @@ cloudpickle.register_pickle_by_value(file_tasks)
 
 REGISTRY_SEPARATOR = ";"
 RECORDS_PER_BLOCK = 1 << 32
+OWN_TASK_BYTES = 1 << 20
 
 
 def stored_deliveries(files: DataFrame) -> DataFrame:
@@ -57,6 +59,15 @@ def landed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merged_deliveries(*areas: DataFrame) -> DataFrame:
+    """The deliveries of several landing areas, numbered anew so that ids neither clash nor change their order."""
+
+    def renumbered(number: int, area: DataFrame) -> DataFrame:
+        return area.withColumns(columns(file_id=f"{_place(_file_ids(area))} * {len(areas)} + {number}"))
+
+    return stacked(renumbered(*area) for area in enumerate(areas))
+
+
 def stored_records(records: DataFrame) -> DataFrame:
     """Registry records from a table or stream that holds one undecoded record per row."""
     return records.selectExpr(
@@ -83,13 +94,20 @@ def with_content(deliveries: DataFrame) -> DataFrame:
 
 def archive_verdicts(archives: DataFrame) -> DataFrame:
     """Unpack each zip to nowhere, giving its ``verdict`` and, if sound, its ``member`` and ``member_bytes``."""
-    return _unpacked(archives, None, REGISTRY_SEPARATOR).drop("block", "data")
+    return _unpacked(archives, None, REGISTRY_SEPARATOR).drop("block", "data", "is_remnant")
 
 
-def archive_records(archives: DataFrame, tasks: int | None = None) -> DataFrame:
-    """The records of sound registry archives, in the shape of ``stored_records``."""
-    blocks = _unpacked(archives, record_pattern(REGISTRY_SEPARATOR), REGISTRY_SEPARATOR, tasks)
-    records = _records(blocks.where("data IS NOT NULL"), "decode(data, 'ISO-8859-1')", REGISTRY_SEPARATOR)
+def archive_blocks(archives: DataFrame) -> DataFrame:
+    """Inflate each zip once: blocks of whole records in ``data``, then a row like those of ``archive_verdicts``.
+
+    A checksum is known only at the end, so the blocks of an archive mean nothing unless its verdict is 'sound'.
+    """
+    return _unpacked(archives, record_pattern(REGISTRY_SEPARATOR), REGISTRY_SEPARATOR)
+
+
+def archive_records(blocks: DataFrame) -> DataFrame:
+    """The records in ``archive_blocks``, in the shape of ``stored_records``."""
+    records = _records(blocks.where("block IS NOT NULL"), "decode(data, 'ISO-8859-1')", REGISTRY_SEPARATOR)
     return records.selectExpr("record_id", "month", "name AS archive", "member", "record")
 
 
@@ -102,25 +120,38 @@ def text_file_records(files: DataFrame, separator: str) -> DataFrame:
     blocks = _unpacked(files, record_pattern(separator), separator)
     text = "try_validate_utf8(string(if(block = 0 AND startswith(data, X'EFBBBF'), substr(data, 4), data)))"
     flagged = blocks.withColumns(columns(damaged=f"coalesce(verdict <> 'sound', {text} IS NULL)"))
-    return _records(flagged, text, separator).select("file_id", "month", "name", "damaged", "record_id", "record")
+    # A compressed file can only be inflated by one task, so its blocks are dealt out before any other work.
+    records = _records(flagged.repartition("file_id", "block"), text, separator)
+    return records.select("file_id", "month", "name", "damaged", "record_id", "record")
+
+
+def _file_ids(files: DataFrame) -> list[int]:
+    return sorted(row.file_id for row in files.select("file_id").collect())
 
 
-def _spread(files: DataFrame, tasks: int | None = None) -> DataFrame:
-    return files.repartition(tasks or files.sparkSession.sparkContext.defaultParallelism)
+def _place(file_ids: list[int]) -> str:
+    return f"(array_position(cast({array_of(file_ids)} AS array<bigint>), file_id) - 1)"
 
 
-def _unpacked(files: DataFrame, record: str | None, separator: str, tasks: int | None = None) -> DataFrame:
+def _spread(files: DataFrame) -> DataFrame:
+    """A task for each large file, the largest first. The small ones share a few tasks."""
+    listed = sorted(files.select("bytes", "file_id").collect(), reverse=True)
+    large = sum(size >= OWN_TASK_BYTES for size, _ in listed)
+    shared = max(1, min(len(listed) - large, files.sparkSession.sparkContext.defaultParallelism))
+    place = _place([file_id for _, file_id in listed])
+    task = f"int(if({place} < {large}, {place}, {large} + {place} % {shared}))"
+    return files.repartitionById(large + shared, F.expr(task))
+
+
+def _unpacked(files: DataFrame, record: str | None, separator: str) -> DataFrame:
     source = "content" if "content" in files.columns else "path"
     unpack = partial(file_tasks.unpack, record=record and record.encode(), separator=separator.encode())
-    return _spread(files.select("file_id", "month", "name", source), tasks).mapInArrow(
-        unpack, from_arrow_schema(file_tasks.UNPACKED)
-    )
+    spread = _spread(files).select("file_id", "month", "name", source)
+    return spread.mapInArrow(unpack, from_arrow_schema(file_tasks.UNPACKED))
 
 
 def _records(blocks: DataFrame, text: str, separator: str) -> DataFrame:
-    """A compressed file can only be inflated by one task, so its blocks are dealt out before any other work."""
-    return (
-        blocks.repartition("file_id", "block")
-        .selectExpr("* EXCEPT (data)", f"posexplode_outer({split_records(text, separator)}) AS (position, record)")
-        .withColumns(columns(record_id=f"block * {RECORDS_PER_BLOCK} + position"))
+    records = f"if(is_remnant, array({text}), {split_records(text, separator)})"
+    return blocks.selectExpr("* EXCEPT (data)", f"posexplode_outer({records}) AS (position, record)").withColumns(
+        columns(record_id=f"block * {RECORDS_PER_BLOCK} + position")
     )

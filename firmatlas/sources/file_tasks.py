@@ -20,6 +20,7 @@ from pyarrow import fs
 
 BLOCK_BYTES = 1 << 20
 TAIL_BYTES = 1 << 13
+LONGEST_RECORD_BYTES = 16 << 20
 
 UNSAFE_PATH = re.compile(r"^[/\\]|^[A-Za-z]:|(?:^|[/\\])\.\.(?:[/\\]|\Z)")
 DAMAGE = (zipfile.BadZipFile, gzip.BadGzipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
@@ -32,12 +33,17 @@ UNPACKED = pa.schema(
         "member": pa.string(),
         "block": pa.int64(),
         "data": pa.binary(),
+        "is_remnant": pa.bool_(),
         "verdict": pa.string(),
         "member_bytes": pa.int64(),
     }
 )
 
 
+class Remnant(bytes):
+    """A piece of what follows a quote that does not close. It is not cut into records."""
+
+
 def unpack(batches: Iterable[pa.RecordBatch], record: bytes | None, separator: bytes) -> Iterator[pa.RecordBatch]:
     """For each zip, gzip or plain file: numbered blocks of whole records, then one row with its verdict.
 
@@ -66,11 +72,14 @@ def add_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(index, 1).append_column("content", pa.array([stream.read()], pa.binary()))
 
 
-def blocks_of_records(stream: BinaryIO, record: bytes, separator: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+def blocks_of_records(
+    stream: BinaryIO, record: bytes, separator: bytes, size: int = BLOCK_BYTES, longest: int = LONGEST_RECORD_BYTES
+) -> Iterator[bytes]:
     """Cut a stream into blocks of about ``size`` bytes that each end with a record.
 
     A lone quote between ordinary text and a separator ends a field whatever came before it. The
     search for a block's last record starts at such a place near its end, not at its beginning.
+    If no record ends within ``longest`` bytes, the rest of the stream is passed on as remnants.
     """
     whole_records = re.compile(b"(?:" + record + b"\r?\n)++")
     field_end = re.compile(b'[^"\n' + separator + b']"' + separator)
@@ -82,6 +91,10 @@ def blocks_of_records(stream: BinaryIO, record: bytes, separator: bytes, size: i
         if found:
             yield pending[: found.end()]
             pending = pending[found.end() :]
+        elif len(pending) > longest:
+            while pending:
+                yield Remnant(pending)
+                pending = stream.read(size)
     if pending:
         yield pending
 
@@ -101,8 +114,7 @@ def _unpack_zip(stream: BinaryIO, name: str, record: bytes | None, separator: by
         for member in members:
             with archive.open(member) as content:
                 if record and len(members) == 1:
-                    for number, block in enumerate(blocks_of_records(content, record, separator)):
-                        yield {"member": member.filename, "block": number, "data": block}
+                    yield from (row | {"member": member.filename} for row in _block_rows(content, record, separator))
                 while content.read(BLOCK_BYTES):
                     pass
     except (*DAMAGE, OSError) as error:
@@ -120,14 +132,18 @@ def _unpack_zip(stream: BinaryIO, name: str, record: bytes | None, separator: by
 def _unpack_text(stream: BinaryIO, name: str, record: bytes, separator: bytes) -> Iterator[dict]:
     content = gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else stream
     try:
-        for number, block in enumerate(blocks_of_records(content, record, separator)):
-            yield {"block": number, "data": block}
+        yield from _block_rows(content, record, separator)
     except DAMAGE:
         yield {"verdict": "unreadable"}
     else:
         yield {"verdict": "sound"}
 
 
+def _block_rows(content: BinaryIO, record: bytes, separator: bytes) -> Iterator[dict]:
+    for number, block in enumerate(blocks_of_records(content, record, separator)):
+        yield {"block": number, "data": block, "is_remnant": isinstance(block, Remnant)}
+
+
 def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for index in range(batch.num_rows):

@@ -7,6 +7,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet options for rows of megabytes: by default the writer first looks at its buffers after 100 rows.
+WIDE_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(8 << 20),
+}
+
 
 class FileEntry(NamedTuple):
     name: str

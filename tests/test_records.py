@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from firmatlas.functions.delimited import record_pattern, split_fields, split_records
 from firmatlas.operators.records import parse_entity, plain_column_name
 from firmatlas.sources.deliveries import stored_records
-from firmatlas.sources.file_tasks import blocks_of_records
+from firmatlas.sources.file_tasks import Remnant, blocks_of_records
 from firmatlas.sources.schemas import SOURCE_SCHEMAS
 from tests.slow_parser import read_fields, read_records
 from tests.support import frame, record
@@ -42,6 +42,13 @@ def test_blocks_lose_nothing_and_never_cut_a_record(text, size):
     assert [found for block in blocks for found in read_records(block.decode())] == read_records(text)
 
 
+def test_an_open_quote_does_not_make_one_block_of_the_whole_file():
+    text = b"a;b\n" * 10 + b'"' + b"c;d\n" * 1000
+    blocks = list(blocks_of_records(io.BytesIO(text), record_pattern(";").encode(), b";", size=16, longest=100))
+    assert b"".join(blocks) == text and max(map(len, blocks)) <= 200
+    assert b"".join(block for block in blocks if not isinstance(block, Remnant)) == b"a;b\n" * 10
+
+
 def test_every_byte_survives_a_round_trip(spark):
     draw = random.Random(1)
     alphabet = [chr(code) for code in range(256)] + list('";\\\r\n') * 30
