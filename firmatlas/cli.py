@@ -19,14 +19,23 @@ from firmatlas.jobs.case_study import resolve_case, write_case_study
 from firmatlas.jobs.catalog import publish_to_catalog
 from firmatlas.jobs.load_archives import load_archives
 from firmatlas.jobs.load_records import load_records
-from firmatlas.jobs.loaded_tables import with_loaded_tables
-from firmatlas.jobs.quality import QualityRun, record_run, run_checks, table_freshness
+from firmatlas.jobs.load_side_files import load_side_sources
+from firmatlas.jobs.loaded_tables import as_built, with_loaded_tables
+from firmatlas.jobs.quality import (
+    QualityRun,
+    audit_market_area,
+    audit_stored_tables,
+    record_run,
+    recorded_grades,
+    run_checks,
+    stored_summary_orphans,
+    table_freshness,
+)
 from firmatlas.jobs.rule_audit import audit_rules
 from firmatlas.jobs.site_history import merge_arrived_months
-from firmatlas.jobs.update import load_side_sources, update_from_deliveries
+from firmatlas.jobs.update import UpdateOptions, refresh_statistics, update_from_deliveries
 from firmatlas.metric_requests import METRIC_NAMES, request_metrics
 from firmatlas.operators.metrics import GRAINS, Slice
-from firmatlas.operators.table_audit import EXPECTATIONS, audit_tables
 from firmatlas.plans.catalogue import all_queries
 from firmatlas.registry import EVERY_MONTH, LATEST_MONTH, SUMMARY_TABLE, Directories, Registry, built_registry
 from firmatlas.session import start_session
@@ -56,10 +65,26 @@ class Commands:
             self._show(report)
 
     def update(self) -> None:
-        """Load and build a landing folder's newest complete month, if it is new."""
+        """Load, check, build, report and publish a landing folder's newest complete month, if it is new."""
+        options, deliveries = self.options, landed_deliveries(self.spark, self.options.landing)
+        settings = UpdateOptions(self._default_case, options.town, options.population_year, options.database)
+        failures = []
+        for month in sorted(options.months or []) or [None]:
+            outcome = update_from_deliveries(self._warehouse, deliveries, month, settings, self._given_tables)
+            if outcome.reason:
+                failures.append(f"{outcome.month} is not published: {outcome.reason}")
+            elif outcome.status == "published":
+                print(f"Built {outcome.month}.")
+            else:
+                print("There is no newer complete month.")
+        if failures:
+            raise CheckFailed("; ".join(failures))
+
+    def refresh_statistics(self) -> None:
+        """Renew the built month with the statistics that a landing folder received last."""
         deliveries = landed_deliveries(self.spark, self.options.landing)
-        month = update_from_deliveries(self._warehouse, deliveries, self._tables, self._case)
-        print(f"Built {month}." if month else "There is no newer complete month.")
+        loaded = refresh_statistics(self._warehouse, deliveries, self._given_tables)
+        print(f"The warehouse has the new {', '.join(loaded)}." if loaded else "No statistic loaded.")
 
     def load_records(self) -> None:
         """Load the table of unpacked records into raw tables."""
@@ -67,11 +92,12 @@ class Commands:
 
     def import_history(self) -> None:
         """Start a warehouse from existing registry tables."""
-        series.import_history(self._warehouse, SourceTables(self.spark, self.options.tables))
+        series.import_history(self._warehouse, self._given_tables)
 
     def build(self) -> None:
         """Build, check and publish the star schema, flat tables and marts of a month."""
-        self._show(build_warehouse(self._warehouse, self._tables, self.options.month, self.options.as_of, self._case))
+        month, as_of, year = self.options.month, self.options.as_of, self.options.population_year
+        self._show(build_warehouse(self._warehouse, self._tables, month, as_of, self._case, year, gated=True))
 
     def refresh(self) -> None:
         """Add a newer month of records to the summary series, if there is one."""
@@ -103,13 +129,14 @@ class Commands:
             raise CheckFailed("a registry table has not been loaded for too long")
 
     def audit(self) -> None:
-        """Check the stored facts and marts for their grain, keys and row conditions; fail on any error."""
-        self._warehouse.require_finished()
-        read = self._warehouse.read
-        grades = audit_tables({name: read(name) for name in EXPECTATIONS}, read("dim_town"), read("dim_activity"))
-        run = QualityRun(materialize(grades))
+        """Check the stored facts and marts for grain, keys, row conditions and lost rows; fail on any error."""
+        self._show(audit_market_area(self._warehouse, self._built).orderBy("state", "reason"))
+        orphans = materialize(stored_summary_orphans(self._warehouse.read).where("orphans > 0"))
+        run = QualityRun(materialize(audit_stored_tables(self._warehouse)))
+        self._show(orphans.orderBy("month", "key_name"))
         self._show(run.results.orderBy("table_name", "check_name"))
-        if run.failed:
+        has_orphans = not orphans.where(one_of("month", self._built.months)).isEmpty()
+        if run.failed or has_orphans or self._warehouse.notes["market_area_verdict"] == "failed":
             raise CheckFailed("some stored tables failed their checks")
 
     def rules(self) -> None:
@@ -118,7 +145,8 @@ class Commands:
 
     def report(self) -> None:
         """Write the case study of an activity in a town from the built month."""
-        self._show(write_case_study(self._built, self._case, self.options.output))
+        grades = recorded_grades(self._warehouse, self._built.month)
+        self._show(write_case_study(self._built, self._case, self.options.output, grades))
 
     def metrics(self) -> None:
         """Compute named metrics from the built warehouse."""
@@ -131,7 +159,7 @@ class Commands:
 
     def stream(self) -> None:
         """Run a streaming job until it has caught up, or for ever with --every."""
-        tables, every = SourceTables(self.spark, self.options.tables), self.options.every
+        tables, every = self._given_tables, self.options.every
         if self.options.job == "intake":
             query = intake.start_intake(self._warehouse, stored_records(tables.stream("registros_csv")), every)
         else:
@@ -157,22 +185,29 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    @cached_property
+    def _given_tables(self) -> SourceTables:
+        return SourceTables(self.spark, self.options.tables)
+
     @cached_property
     def _tables(self) -> SourceTables:
-        given = SourceTables(self.spark, self.options.tables)
+        given = self._given_tables
         return with_loaded_tables(given, self._warehouse) if "warehouse" in self.options else given
 
     @cached_property
     def _built(self) -> Registry:
-        return built_registry(self._warehouse, self._tables)
+        return built_registry(self._warehouse, as_built(self._given_tables, self._warehouse))
+
+    @cached_property
+    def _default_case(self) -> Case:
+        options = self.options
+        return Case(options.activity, PAINT_SHOP.town_key, PAINT_SHOP.state, tuple(options.suppliers), options.radius)
 
     @cached_property
     def _case(self) -> Case:
         options = self.options
         if options.town is None:
-            return Case(
-                options.activity, PAINT_SHOP.town_key, PAINT_SHOP.state, tuple(options.suppliers), options.radius
-            )
+            return self._default_case
         towns = Directories(self._tables).towns
         return resolve_case(towns, options.activity, *options.town, options.suppliers, options.radius)
 
@@ -186,7 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     landing, tables, warehouse, month, months, case = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     landing.add_argument("--landing", required=True, help="folder with one subfolder of files per month")
-    tables.add_argument("--tables", required=True, help="folder of the source tables")
+    tables.add_argument("--tables", help="folder of the source tables that the warehouse has not loaded")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     month.add_argument("--month", default=LATEST_MONTH, help="YYYY-MM; by default the latest")
     month.add_argument("--as-of", type=dt.date.fromisoformat, help="YYYY-MM-DD; by default the extract date")
@@ -203,13 +238,16 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(Commands.update, landing, tables, warehouse, case)
+    update = command(Commands.update, landing, tables, warehouse, months, case)
+    update.add_argument("--database", default=UpdateOptions.database, help="database to publish the tables in")
+    for builder in (update, command(Commands.build, tables, warehouse, month, case)):
+        builder.add_argument("--population-year", type=int, help="by default the latest")
+    command(Commands.refresh_statistics, landing, tables, warehouse)
     ingest = command(Commands.ingest, landing, warehouse, months)
     ingest.add_argument("--force", action="store_true", help="also reload unchanged entities")
     ingest.add_argument("--allow-incomplete", action="store_true", help="also load a month that lacks archives")
     for run in (Commands.load_records, Commands.import_history, Commands.refresh, Commands.history):
         command(run, tables, warehouse)
-    command(Commands.build, tables, warehouse, month, case)
     command(Commands.backfill, tables, warehouse, months)
     command(Commands.quality, tables, warehouse, month)
     for report in (command(Commands.rules, tables, warehouse), command(Commands.report, tables, warehouse, case)):
@@ -227,7 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="trigger interval, such as '5 minutes'")
     freshness = command(Commands.freshness, tables, warehouse)
     freshness.add_argument("--today", type=dt.date.fromisoformat, default=dt.date.today(), help="YYYY-MM-DD")
-    command(Commands.audit, warehouse)
+    command(Commands.audit, tables, warehouse)
     command(Commands.unused, warehouse)
     query = command(Commands.query, tables, case)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

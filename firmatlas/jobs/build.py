@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed
 from firmatlas.functions.expressions import aliased, literal
+from firmatlas.jobs.quality import require_fit_to_build, stored_summary_orphans
 from firmatlas.jobs.series import check_series_keys, current_month
 from firmatlas.operators import dimensions, facts, reconciliation, suppliers, towns
 from firmatlas.operators.frames import per_table, require_none
+from firmatlas.operators.market_audit import expected_market_pairs, with_missing_flag
 from firmatlas.operators.privacy import safe_to_share
-from firmatlas.registry import ENRICHED_TABLE, LATEST_MONTH, SUMMARY_TABLE, Registry
+from firmatlas.registry import ENRICHED_TABLE, LATEST_MONTH, SUMMARY_TABLE, Registry, built_registry
 from firmatlas.session import concurrently
 from firmatlas.sources.declared import TABLE_SCHEMAS, as_declared
 from firmatlas.sources.storage import materialize
@@ -24,6 +26,10 @@ from firmatlas.sources.warehouse import Draft, Warehouse
 log = logging.getLogger(__name__)
 
 Recipes = Mapping[str, Callable[[], DataFrame]]
+Reader = Callable[[str], DataFrame]
+
+MARKET_AREA = "mart_market_area"
+STATISTIC_TABLES = ("town_profile", "bridge_shopping", MARKET_AREA, "mart_sector_employment")
 
 
 def build_warehouse(
@@ -32,16 +38,23 @@ def build_warehouse(
     month: str = LATEST_MONTH,
     as_of: dt.date | None = None,
     case: Case = PAINT_SHOP,
+    population_year: int | None = None,
+    gated: bool = False,
 ) -> DataFrame:
     """Build every table for one month, and return each one's stored number of rows.
 
     The registry is joined once, into the enriched sites; every other large table is a scan of those.
     Nothing becomes visible until all checks have passed. Until then the warehouse is marked
     unfinished, so that reports do not pass last month off as this one.
+
+    A build that replaces tables in use should be ``gated``. It then refuses a ruined month before changing
+    anything, and also proves that the market areas are complete and the summary's keys are in the dimensions.
     """
-    registry = Registry(tables, month, as_of)
+    registry = Registry(tables, month, as_of, population_year)
     if registry.month is None:
         raise CheckFailed(f"there are no sites for month {month!r}")
+    if gated:
+        require_fit_to_build(registry)
     if any(stored > registry.month for stored in warehouse.partitions(SUMMARY_TABLE)):
         log.warning("the summary series already holds a month later than %s", registry.month)
     warehouse.publish(unfinished=True)
@@ -61,23 +74,43 @@ def build_warehouse(
     written = concurrently(warehouse.spark, _writes(warehouse, _site_tables(built, case)))
     drafts |= {draft.name: draft for draft in written}
 
-    _verify(warehouse, drafts, expected, registry)
+    read = partial(_read, warehouse, drafts)
+    checks = [
+        partial(_require_equal_totals, read, expected),
+        partial(check_series_keys, warehouse, drafts[SUMMARY_TABLE], registry.directories),
+        lambda: require_none(towns.one_way_pairs(read("bridge_neighbours")), "a border lacks its reverse"),
+    ]
+    concurrently(warehouse.spark, checks + (_completeness_checks(read, built) if gated else []))
     warehouse.publish(
         *drafts.values(),
         unfinished=False,
         built_month=registry.month,
         built_as_of=registry.as_of and registry.as_of.isoformat(),
+        built_population_year=population_year,
+        built_editions=tables.editions,
         current_month=max(registry.month, current_month(warehouse) or ""),
     )
     return table_sizes(warehouse)
 
 
+def rebuild_statistics(warehouse: Warehouse, tables: SourceTables) -> None:
+    """Bring the built month up to date with the employment, income and trips of ``tables``.
+
+    Only four tables depend on these, and they follow from the stored sites, so no raw registry row is read.
+    """
+    built = built_registry(warehouse, tables, allow_unfinished=True)
+    warehouse.publish(unfinished=True)
+    recipes = {**_directory_tables(built), **_site_tables(built, PAINT_SHOP)}
+    written = concurrently(warehouse.spark, _writes(warehouse, {name: recipes[name] for name in STATISTIC_TABLES}))
+    read = partial(_read, warehouse, {draft.name: draft for draft in written})
+    concurrently(warehouse.spark, _completeness_checks(read, built))
+    warehouse.publish(*written, unfinished=False, built_editions=tables.editions)
+
+
 def expected_totals(registry: Registry) -> DataFrame:
-    known = registry.directories
+    known, forms = registry.directories, registry.code_list("naturezas")
     return reconciliation.source_totals(
-        registry.sites, registry.companies, registry.code_list(
-            "naturezas"
-        ), known.towns, known.activities, registry.as_of
+        registry.sites, registry.companies, forms, known.towns, known.activities, registry.as_of
     )
 
 
@@ -105,7 +138,7 @@ def _directory_tables(registry: Registry) -> Recipes:
 def _site_tables(built: Registry, case: Case) -> Recipes:
     sites, known = built.facts(), built.directories
     return {
-        "mart_market_area": built.market_area,
+        MARKET_AREA: built.market_area,
         "flat_establishments": built.flat,
         "flat_aggregate": built.strata,
         "fact_establishments": built.fact,
@@ -131,21 +164,23 @@ def _writes(warehouse: Warehouse, recipes: Recipes) -> list[Callable[[], Draft]]
     return [partial(write, name) for name in recipes]
 
 
-def _verify(warehouse: Warehouse, drafts: Mapping[str, Draft], expected: DataFrame, registry: Registry) -> None:
-    def stored(name: str) -> DataFrame:
-        return warehouse.read(drafts[name])
+def _read(warehouse: Warehouse, drafts: Mapping[str, Draft], name: str) -> DataFrame:
+    """The table as it would be with the drafts published."""
+    return warehouse.read(drafts.get(name, name))
 
-    def totals_agree() -> None:
-        found = reconciliation.built_totals(*map(stored, ("fact_establishments", SUMMARY_TABLE, "flat_aggregate")))
-        differences = reconciliation.reconcile(expected, found).where("NOT agrees").collect()
-        if differences:
-            raise CheckFailed(f"totals differ between the layers: {differences}")
 
-    concurrently(
-        warehouse.spark,
-        [
-            totals_agree,
-            lambda: check_series_keys(warehouse, drafts[SUMMARY_TABLE], registry.directories),
-            lambda: require_none(towns.one_way_pairs(stored("bridge_neighbours")), "a border lacks its reverse"),
-        ],
-    )
+def _require_equal_totals(read: Reader, expected: DataFrame) -> None:
+    found = reconciliation.built_totals(*map(read, ("fact_establishments", SUMMARY_TABLE, "flat_aggregate")))
+    if differences := reconciliation.reconcile(expected, found).where("NOT agrees").collect():
+        raise CheckFailed(f"totals differ between the layers: {differences}")
+
+
+def _completeness_checks(read: Reader, built: Registry) -> list[Callable[[], None]]:
+    known = built.directories
+    expected = expected_market_pairs(built.keyed_sites, known.towns, known.neighbours)
+    pairs = with_missing_flag(expected, read(MARKET_AREA))
+    orphans = stored_summary_orphans(read).where(f"orphans > 0 AND month = {literal(built.month)}")
+    return [
+        partial(require_none, pairs.where("is_missing"), "the market-area mart lacks a pair of activity and town"),
+        partial(require_none, orphans, f"the summary of {built.month} has keys that its dimensions lack"),
+    ]

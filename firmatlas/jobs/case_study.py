@@ -1,7 +1,7 @@
 """The case study: is it viable to open a business of this activity in this town?"""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -48,8 +48,11 @@ def compare_with_hub_and_state(registry: Registry, case: Case) -> DataFrame:
     )
 
 
-def write_case_study(registry: Registry, case: Case, report_path: str) -> DataFrame:
-    """Write the study as a new Markdown file, and return its key figures as one row."""
+def write_case_study(registry: Registry, case: Case, report_path: str, grades: DataFrame | None = None) -> DataFrame:
+    """Write the study as a new Markdown file, and return its key figures as one row.
+
+    With the ``grades`` of the month's data checks, a last section tells how far the figures can be trusted.
+    """
     study = CaseStudy(registry, case)
     sections = {
         "Market area": study.market_area,
@@ -65,21 +68,30 @@ def write_case_study(registry: Registry, case: Case, report_path: str) -> DataFr
     def render(heading: str) -> tuple[str, str]:
         return heading, markdown.listing(sections[heading]())
 
+    bodies = concurrently(registry.spark, (partial(render, heading) for heading in sections))
     report = markdown.document(
         f"Activity {case.activity} in town {case.town_key}/{case.state}",
         f"Month {registry.month}, as of {registry.as_of}. "
         f"Suppliers are {', '.join(case.supplier_codes)} within {case.radius_km:g} km.",
-        concurrently(registry.spark, (partial(render, heading) for heading in sections)),
+        bodies if grades is None else [*bodies, ("Data quality", _quality_section(grades))],
     )
     Location(registry.spark, report_path).create_text(re.sub(PERSON_ID_RUN, PERSON_ID_MASK, report))
     return study.key_figures()
 
 
+def _quality_section(grades: DataFrame) -> str:
+    checks = sorted(grades.select("check_name", "status", "failures").collect())
+    counts = [(grade, sum(check.status == grade for check in checks)) for grade in ("pass", "warn", "error")]
+    open_checks = [check for check in checks if check.status != "pass"]
+    details = markdown.table(["check", "grade", "failures"], open_checks) if open_checks else "Every check passed."
+    return f"{markdown.table(['grade', 'checks'], counts)}\n\n{details}"
+
+
 class CaseStudy:
     """The marts, cut to one case.
 
-    The registry is read once, for the sites of the case's class and its possible suppliers. Every
-    section runs the marts' own operators on that extract.
+    The registry is read once, for the sites of the case's class and its possible suppliers. A section
+    filters the stored mart if the registry was built, and else runs the mart's operator on that extract.
     """
 
     def __init__(self, registry: Registry, case: Case):
@@ -93,26 +105,28 @@ class CaseStudy:
         self.relevant = registry.over(extract)
         self.rivals = self.relevant.where(scenarios.is_competitor(case))
         self.local_rivals = self.rivals.where(self.in_town)
+        self._stored = registry.stored
 
     def competitors(self) -> DataFrame:
         by_size = scenarios.competitors_by_size(self.local_rivals.strata(), self.case)
         return by_size.orderBy("status_label", "size_label")
 
     def state_ranking(self) -> DataFrame:
-        ranking = self._with_town_names(self.rivals.where(self.in_state).competition())
+        ranking = self._with_town_names(self._state_competition)
         return ranking.orderBy(F.asc_nulls_last("state_rank"), "town_key")
 
     def market_area(self) -> DataFrame:
-        return self.rivals.market_area().where(self.in_town)
+        return self._mart("mart_market_area", self.rivals.market_area).where(self.in_town)
 
     def town_hub_state(self) -> DataFrame:
         return compare_with_hub_and_state(self.relevant, self.case).orderBy("scope")
 
     def survival(self) -> DataFrame:
-        return pooled_survival(cohort_members(self.rivals.facts().where(self.in_state)), by=[])
+        cohorts = self._mart("mart_survival", lambda: cohort_members(self.rivals.facts()))
+        return pooled_survival(cohorts.where(self.in_state), by=[])
 
     def dynamics(self) -> DataFrame:
-        return self.local_rivals.dynamics().orderBy(F.desc("year"))
+        return self._mart("mart_dynamics", self.rivals.dynamics).where(self.in_town).orderBy(F.desc("year"))
 
     def supplier_funnel(self) -> DataFrame:
         return suppliers.supplier_funnel(self.relevant.flat(), self.known.towns, self.case).orderBy("search")
@@ -124,7 +138,7 @@ class CaseStudy:
         actives = competitors_by_town(self.rivals, self.case)
         next_door = scenarios.actives_next_door(self.known.neighbours.where(self.in_town), actives)
         hub = self.known.hubs.where(self.in_town).selectExpr("hub_key AS town_key")
-        standing = self.rivals.where(self.in_state).competition().where(self.in_town)
+        standing = self._state_competition.where(self.in_town)
         figures = side_by_side(
             standing.select("actives", "inactives", "density", "state_rank"),
             self.survival().selectExpr(*(f"rate_{years}y AS survival_{years}y" for years in HORIZONS)),
@@ -136,6 +150,13 @@ class CaseStudy:
         month, as_of = literal(self.rivals.month), literal(self.rivals.as_of)
         return figures.selectExpr(f"string({month}) AS month", f"date({as_of}) AS as_of", "*")
 
+    def _mart(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        return self._stored(name, compute).where(f"activity_key = {self.case.activity_key}")
+
+    @cached_property
+    def _state_competition(self) -> DataFrame:
+        return self._mart("mart_competition", self.rivals.where(self.in_state).competition).where(self.in_state)
+
     @cached_property
     def _nearby(self) -> DataFrame:
         return suppliers.nearby_suppliers(self.relevant.facts(), self.known.towns, self.case)

@@ -1,39 +1,52 @@
 """Letting the build and the reports read what the loading jobs have stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from firmatlas.codes import CODE_WIDTHS
 from firmatlas.functions.cleaning import clean
 from firmatlas.functions.expressions import one_of
 from firmatlas.jobs.load_records import raw_table
-from firmatlas.jobs.side_tables import latest_side_table, read_side_table
+from firmatlas.jobs.side_tables import edition, read_side_table
 from firmatlas.operators.frames import stacked
-from firmatlas.operators.side_sources import ASSEMBLED_TABLES
+from firmatlas.operators.side_sources import GZIPPED_TABLES, SLICED_TABLES, STATISTICS, WHOLE_TABLES, statistic_cells
 from firmatlas.operators.snapshots import LOAD_KEY, load_key
-from firmatlas.sources.schemas import MONTH, OPTIONAL_TABLES, REGISTRY_TABLES
-from firmatlas.sources.tables import SourceTables
+from firmatlas.sources.schemas import MONTH, REGISTRY_TABLES
+from firmatlas.sources.tables import Editions, SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
 
-def with_loaded_tables(tables: SourceTables, warehouse: Warehouse) -> SourceTables:
-    """The source tables, completed from the warehouse.
+def editions_at(warehouse: Warehouse, month: str | None = None) -> Editions:
+    """The month of each loaded side table's edition: its latest, or the one that stood at ``month``."""
+    return {name: found for name in GZIPPED_TABLES + STATISTICS if (found := edition(warehouse, name, month))}
+
+
+def as_built(tables: SourceTables, warehouse: Warehouse) -> SourceTables:
+    """The source tables behind the stored marts. A later month may have brought editions and then been refused."""
+    return with_loaded_tables(tables, warehouse, warehouse.notes.get("built_editions", {}))
+
+
+def with_loaded_tables(tables: SourceTables, warehouse: Warehouse, editions: Editions | None = None) -> SourceTables:
+    """The source tables, with whatever the warehouse has loaded in place of the folder's.
 
-    Loaded registry tables, and loaded months of code lists, take precedence over the folder's. A
-    directory or statistic is assembled from loaded side tables only if the folder does not have it.
+    Side tables are taken in the given editions, by default their latest.
     """
+    editions = editions_at(warehouse) if editions is None else editions
     loaded = set(warehouse.table_names())
     frames = {name: warehouse.read(raw_table(name)) for name in REGISTRY_TABLES if raw_table(name) in loaded}
     if lists := [name for name in CODE_WIDTHS if raw_table(name) in loaded]:
         frames["dominios"] = _code_lists(tables, warehouse, lists)
 
     def read(table: str, *names: str) -> DataFrame:
-        rows = read_side_table(warehouse, table)
+        rows = read_side_table(warehouse, table, editions.get(table)).where(str(table in editions))
         return rows.selectExpr(*(name if name in rows.columns else f"string(NULL) AS {name}" for name in names))
 
-    for name, assemble in ASSEMBLED_TABLES.items():
-        if name not in tables and (name in OPTIONAL_TABLES or latest_side_table(warehouse, name)):
-            frames[name] = assemble(read)
-    return tables.replacing(**frames)
+    frames |= {name: whole(read) for name, whole in WHOLE_TABLES.items() if name in editions}
+    if sliced := [name for name in SLICED_TABLES if name in editions]:
+        others = tables["celulas"].where(f"{one_of(clean('tabela'), sliced)} IS NOT TRUE")
+        frames["celulas"] = stacked([others, *(statistic_cells(read, name) for name in sliced)])
+    return replace(tables.replacing(**frames), editions=editions)
 
 
 def _code_lists(tables: SourceTables, warehouse: Warehouse, names: list[str]) -> DataFrame:

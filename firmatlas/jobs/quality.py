@@ -1,22 +1,34 @@
 """Running the monthly data checks, and keeping their failing rows and their history."""
 
 import datetime as dt
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from firmatlas.functions.expressions import one_of
-from firmatlas.operators.checks import MONTHLY_CHECKS, graded, monthly_failures, run_summaries
-from firmatlas.operators.frames import per_table
-from firmatlas.operators.source_quality import freshness, snapshot_calendar
-from firmatlas.registry import EVERY_MONTH, Registry
-from firmatlas.sources.schemas import REGISTRY_TABLES, SITES
+from firmatlas.errors import CheckFailed
+from firmatlas.functions.expressions import named, one_of
+from firmatlas.operators.checks import MONTHLY_CHECKS, graded, monthly_failures, orphan_keys, run_summaries
+from firmatlas.operators.directories import classified_values
+from firmatlas.operators.frames import per_table, stacked
+from firmatlas.operators.market_audit import expected_market_pairs, with_missing_flag
+from firmatlas.operators.source_quality import conversion_loss, freshness, snapshot_calendar
+from firmatlas.operators.staging import best_company_records
+from firmatlas.operators.table_audit import EXPECTATIONS, audit_tables
+from firmatlas.registry import EVERY_MONTH, SUMMARY_TABLE, Registry
+from firmatlas.sources.schemas import COMPANIES, ENTITY_FIELDS, REGIME, REGISTRY_TABLES, SITES
+from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FAILURES = "quality_failures"
 HISTORY = "quality_history"
+UNREADABLE_VALUES = "unreadable_statistic_values"
+MISSING_MARKET_PAIRS = "missing_market_pairs"
 
 
 @dataclass(frozen=True)
@@ -50,3 +62,77 @@ def record_run(warehouse: Warehouse, registry: Registry, run: QualityRun) -> Dat
     loaded = snapshot_calendar(registry.raw(SITES)).selectExpr("month", "last_loaded AS run_at")
     warehouse.write(HISTORY, run.results.join(loaded, "month").withColumnRenamed("month", "run_id"), "run_id")
     return run_summaries(warehouse.read(HISTORY))
+
+
+def recorded_grades(warehouse: Warehouse, month: str) -> DataFrame | None:
+    """The grades of the month's recorded run, if it has one."""
+    return warehouse.read(HISTORY).where(one_of("run_id", [month])) if month in warehouse.partitions(HISTORY) else None
+
+
+def conversion_losses(registry: Registry) -> DataFrame:
+    """Per month and typed column of the registry: the share of its raw values that is lost in typing."""
+
+    def dates_of(table: str) -> dict[str, str]:
+        return {name: "date" for name in ENTITY_FIELDS[table] if name.startswith("dat_")}
+
+    typed_columns = [
+        (registry.raw(SITES), {"ind_matriz_filial": "integer", "situacao": "integer", **dates_of(SITES)}),
+        (best_company_records(registry.raw(COMPANIES)), {"capital_soc": "money", "porte": "integer"}),
+        (registry.raw(REGIME), dates_of(REGIME)),
+    ]
+    return stacked(conversion_loss(raw, kinds) for raw, kinds in typed_columns)
+
+
+def require_fit_to_build(registry: Registry) -> None:
+    """Refuse a month that would ruin the marts: one that a table lacks, or in which a column changed its format."""
+    if lacking := [name for name in REGISTRY_TABLES if registry.raw(name).isEmpty()]:
+        raise CheckFailed(f"the month has no rows in {', '.join(lacking)}")
+    if ruined := sorted(row.column_name for row in conversion_losses(registry).where("status = 'error'").collect()):
+        raise CheckFailed(f"{registry.month} has too many unreadable values in {', '.join(ruined)}")
+
+
+def audit_statistic_values(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
+    """Store every unreadable published value with its place, and count all values by kind.
+
+    Each distinct unreadable value is counted on a row of its own.
+    """
+    values = classified_values(cells)
+    unreadable = values.where("kind = 'unreadable'")
+    warehouse.write(UNREADABLE_VALUES, unreadable.drop("heading", "race", "age_band", "kind"))
+    if count := warehouse.read(UNREADABLE_VALUES).count():
+        log.warning("%d published values are unreadable; %s at %s lists them", count, UNREADABLE_VALUES, warehouse.root)
+    shown = named(value="if(kind = 'unreadable', value, '')")
+    return values.groupBy("table_name", "variable", "kind", *shown).agg(*named(row_count="count(*)"))
+
+
+def audit_market_area(warehouse: Warehouse, registry: Registry) -> DataFrame:
+    """Hold the stored market-area mart against the pairs that the sources call for, per state and reason.
+
+    Every missing pair is stored, and the note ``market_area_verdict`` says 'failed' if there is one.
+    """
+    known = registry.directories
+    expected = expected_market_pairs(registry.keyed_sites, known.towns, known.neighbours)
+    pairs = materialize(with_missing_flag(expected, warehouse.read("mart_market_area")))
+    missing = warehouse.draft(MISSING_MARKET_PAIRS, pairs.where("is_missing").drop("is_missing"))
+    warehouse.publish(missing, market_area_verdict="passed" if warehouse.read(missing).isEmpty() else "failed")
+    gaps = "count_if(NOT array_contains(reasons, 'local'))"
+    by_reason = pairs.selectExpr("*", "explode(reasons) AS reason").groupBy("state", "reason")
+    return by_reason.agg(*named(expected="count(*)", gaps=gaps, missing="count_if(is_missing)"))
+
+
+def audit_stored_tables(warehouse: Warehouse) -> DataFrame:
+    """The grades of the stored facts and marts on their grain, their keys and their row conditions."""
+    read = warehouse.read
+    return audit_tables({name: read(name) for name in EXPECTATIONS}, read("dim_town"), read("dim_activity"))
+
+
+def stored_summary_orphans(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Per month and key of a stored summary: its rows, and those whose key the stored dimension lacks."""
+    members = read("dim_code_lists")
+    parents = {
+        "month_key": read("dim_date").select("date_key"),
+        "town_key": read("dim_town").select("town_key"),
+        "activity_key": read("dim_activity").select("activity_key"),
+        **{f"{name}_key": members.where(f"dimension = '{name}'").select("member_key") for name in ("size", "status")},
+    }
+    return orphan_keys(read(SUMMARY_TABLE), parents, by=["month"])

@@ -33,7 +33,7 @@ from firmatlas.operators.source_quality import with_id_fault
 from firmatlas.operators.staging import code_list_rows
 from firmatlas.registry import TEXT_COLUMNS, Registry
 from firmatlas.session import concurrently
-from firmatlas.sources.storage import Location, materialize
+from firmatlas.sources.storage import Location, Scratch, materialize
 
 ALL_RULES = range(1, 31)
 
@@ -45,12 +45,14 @@ def evaluate_rules(registry: Registry, numbers: Iterable[int] = ALL_RULES) -> Da
 
 def audit_rules(registry: Registry, report_path: str) -> DataFrame:
     """Evaluate all rules, write the report as a new Markdown file, and return one row per rule."""
-    groups, joined = _by_subject(ALL_RULES), registry.joined_once(without=TEXT_COLUMNS)
 
-    def store_tally(rules: list[Rule]) -> DataFrame:
+    def store_tally(joined: Registry, rules: list[Rule]) -> DataFrame:
         return materialize(with_receipts(_tally(joined, rules), rules))
 
-    results = stacked(concurrently(registry.spark, (partial(store_tally, rules) for rules in groups)))
+    with Scratch(registry.spark) as scratch:
+        joined = registry.joined_once(scratch, without=TEXT_COLUMNS)
+        tallies = (partial(store_tally, joined, rules) for rules in _by_subject(ALL_RULES))
+        results = stacked(concurrently(registry.spark, tallies))
     totals = scorecard(results)
     worst = worst_breakdowns(results, markdown.SHOWN_ROWS).orderBy("rule", "rank").drop("rank")
     _, total_rows, worst_rows = concurrently(
@@ -137,13 +139,12 @@ def _sectors(registry: Registry) -> DataFrame:
 
 
 def _mart_grains(registry: Registry) -> DataFrame:
-    return table_grains(
-        {
-            "flat_aggregate": (registry.strata(), STRATUM),
-            "mart_dynamics": (registry.dynamics(), ["year", "activity_key", "town_key"]),
-            "mart_survival": (registry.survival(), ["cohort", "activity_key", "size_key", "state"]),
-        }
-    )
+    marts = {
+        "flat_aggregate": (registry.strata, STRATUM),
+        "mart_dynamics": (registry.dynamics, ["year", "activity_key", "town_key"]),
+        "mart_survival": (registry.survival, ["cohort", "activity_key", "size_key", "state"]),
+    }
+    return table_grains({name: (registry.stored(name, compute), grain) for name, (compute, grain) in marts.items()})
 
 
 def _directory_grains(registry: Registry) -> DataFrame:

@@ -25,15 +25,16 @@ CELL_FIELDS = ("d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "v")
 CELL_SCHEMA = f"{all_text(CELL_FIELDS)}, arquivo_origem string, ingerido_em timestamp_ntz"
 
 
-def latest_side_table(warehouse: Warehouse, table: str) -> str | None:
-    """The warehouse's name for the latest published month of a side source."""
-    return max((name for name in warehouse.table_names() if name.rpartition("/")[0] == f"side_{table}"), default=None)
+def edition(warehouse: Warehouse, table: str, month: str | None = None) -> str | None:
+    """The latest month in which a side source was published, up to ``month`` if one is given."""
+    stored = (name.rpartition("/") for name in warehouse.table_names())
+    return max((own for home, _, own in stored if home == f"side_{table}" and own <= (month or own)), default=None)
 
 
-def read_side_table(warehouse: Warehouse, table: str, if_missing: str = CELL_SCHEMA) -> DataFrame:
-    """The latest published month of a side source; empty, with the given schema, if it was never loaded."""
-    latest = latest_side_table(warehouse, table)
-    return warehouse.read(latest) if latest else empty_table(warehouse.spark, if_missing)
+def read_side_table(warehouse: Warehouse, table: str, month: str | None = None) -> DataFrame:
+    """A side source's ``edition``; empty if it has none."""
+    latest = edition(warehouse, table, month)
+    return warehouse.read(f"side_{table}/{latest}") if latest else empty_table(warehouse.spark, CELL_SCHEMA)
 
 
 def publish_side_tables(

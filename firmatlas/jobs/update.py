@@ -1,40 +1,136 @@
-"""The whole monthly cycle, from landed archives to built marts, for a scheduler to run as often as it likes."""
+"""The whole monthly cycle, from landed files to published marts, for a scheduler to run as often as it likes."""
+
+import logging
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed
 from firmatlas.functions.expressions import literal
-from firmatlas.jobs.build import build_warehouse
+from firmatlas.jobs.build import STATISTIC_TABLES, build_warehouse, rebuild_statistics
+from firmatlas.jobs.case_study import resolve_case, write_case_study
+from firmatlas.jobs.catalog import publish_to_catalog
 from firmatlas.jobs.load_archives import complete_months, load_archives
-from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
-from firmatlas.jobs.load_slices import load_statistic_slices
-from firmatlas.jobs.loaded_tables import with_loaded_tables
+from firmatlas.jobs.load_side_files import load_side_tables
+from firmatlas.jobs.loaded_tables import editions_at, with_loaded_tables
+from firmatlas.jobs.quality import audit_stored_tables, record_run, run_checks
 from firmatlas.jobs.series import expire_raw_months
+from firmatlas.jobs.side_tables import edition
+from firmatlas.operators.side_sources import GZIPPED_TABLES, STATISTICS
+from firmatlas.registry import Directories, Registry, built_registry
+from firmatlas.session import concurrently
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+TABLE_AUDIT = "table_audit"
+
+
+@dataclass(frozen=True)
+class UpdateOptions:
+    """``town``, a name and a state, replaces the case's town once the directory has been loaded."""
 
-def load_side_sources(warehouse: Warehouse, deliveries: DataFrame) -> list[DataFrame]:
-    """Load the delivered open-data tables, sheets and statistics, and return a report on each kind."""
-    return [load(warehouse, deliveries) for load in (load_portal_tables, load_sheet_exports, load_statistic_slices)]
+    case: Case = PAINT_SHOP
+    town: tuple[str, str] | None = None
+    population_year: int | None = None
+    database: str = "firmatlas"
+
+
+class Outcome(NamedTuple):
+    """``status`` is 'published', 'nothing_new', 'incomplete', 'refused' or 'failed_check'."""
+
+    month: str | None
+    status: str
+    reason: str = ""
 
 
 def update_from_deliveries(
-    warehouse: Warehouse, deliveries: DataFrame, tables: SourceTables, case: Case = PAINT_SHOP
-) -> str | None:
-    """Load and build the newest complete month if it is later than the built one, and return it.
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    month: str | None = None,
+    options: UpdateOptions = UpdateOptions(),
+    tables: SourceTables | None = None,
+) -> Outcome:
+    """Load, check, build, report and publish a month, by default the newest complete one.
 
-    Without such a month only file names are read. A run that stopped, or failed on a refused entity,
-    resumes where it left off, because the month counts as built only at the very end.
+    Only a month after the last processed one writes anything, and a bad one leaves that month's tables in place.
+    The month counts as processed at the very end, so a stopped run is done again, except for what it had loaded.
+    ``tables`` may supply the directories and statistics that are not delivered.
     """
-    month, built = max(complete_months(deliveries), default=None), warehouse.notes.get("built_month", "")
-    if month is None or month <= built:
-        return None
-    manifest = load_archives(warehouse, deliveries, month)
-    if refused := manifest.where("NOT published").select("entity").distinct().collect():
-        raise CheckFailed(f"{month} cannot be built without {', '.join(sorted(row.entity for row in refused))}")
-    load_side_sources(warehouse, deliveries.where(f"month > {literal(built)} AND month <= {literal(month)}"))
-    build_warehouse(warehouse, with_loaded_tables(tables, warehouse), month, case=case)
+    complete = complete_months(deliveries)
+    month = month or max(complete, default=None)
+    if month is None or month <= warehouse.notes.get("processed_month", ""):
+        return Outcome(month, "nothing_new")
+    if month not in complete:
+        return Outcome(month, "incomplete", "archives are missing")
+    tables = tables or SourceTables(warehouse.spark)
+    if lacking := _load(warehouse, deliveries, month, tables):
+        return Outcome(month, "refused", f"it cannot be built without {', '.join(lacking)}")
+
+    tables, case = with_loaded_tables(tables, warehouse, editions_at(warehouse, month)), options.case
+    if options.town:
+        towns = Directories(tables).towns
+        case = resolve_case(towns, case.activity, *options.town, case.supplier_codes, case.radius_km)
+    was_unfinished = warehouse.notes.get("unfinished", False)
+    try:
+        build_warehouse(warehouse, tables, month, case=case, population_year=options.population_year, gated=True)
+    except CheckFailed as failure:
+        # Nothing of the month was published, so the last good one is as usable as before.
+        if warehouse.notes.get("unfinished", False) != was_unfinished:
+            warehouse.publish(unfinished=was_unfinished)
+        return Outcome(month, "failed_check", str(failure))
+    _report(warehouse, tables, case)
+    publish_to_catalog(warehouse, options.database)
+    warehouse.publish(processed_month=month, catalog_database=options.database)
     expire_raw_months(warehouse)
-    return month
+    return Outcome(month, "published")
+
+
+def refresh_statistics(warehouse: Warehouse, deliveries: DataFrame, tables: SourceTables | None = None) -> list[str]:
+    """Renew the built month with the statistics of the newest delivered month, and return those that loaded.
+
+    A statistic that is absent or does not load keeps its earlier data. Nothing is rebuilt if none loaded, or
+    if the warehouse was already rebuilt with these very files.
+    """
+    tables = tables or SourceTables(warehouse.spark)
+    # A stopped refresh may be done again, but a stopped build has to be finished by a build.
+    built = built_registry(warehouse, tables, allow_unfinished=warehouse.notes.get("renewing_statistics", False))
+    [newest] = deliveries.selectExpr("max(month)").first()
+    entries = load_side_tables(warehouse, deliveries.where(f"month = {literal(newest)}"), STATISTICS)
+    loaded = {entry.table_name: entry.sha256 for entry in entries if entry.status == "published"}
+    if loaded and warehouse.notes.get("renewed_statistics") != [built.month, loaded]:
+        warehouse.publish(renewing_statistics=True)
+        editions = warehouse.notes.get("built_editions", {}) | dict.fromkeys(loaded, newest)
+        rebuild_statistics(warehouse, with_loaded_tables(tables, warehouse, editions))
+        if database := warehouse.notes.get("catalog_database"):
+            publish_to_catalog(warehouse, database, STATISTIC_TABLES)
+        warehouse.publish(renewing_statistics=False, renewed_statistics=[built.month, loaded])
+    return sorted(loaded)
+
+
+def _load(warehouse: Warehouse, deliveries: DataFrame, month: str, tables: SourceTables) -> list[str]:
+    """Load the month's archives and the side files up to it. Returns what a build needs and does not have."""
+    refused = load_archives(warehouse, deliveries, month).where("NOT published").select("entity").distinct().collect()
+    entries = load_side_tables(warehouse, deliveries.where(f"month <= {literal(month)}"), GZIPPED_TABLES + STATISTICS)
+    broken = {entry.table_name for entry in entries if entry.month == month and entry.status != "published"}
+    # In a folder of source tables, metro regions are a column of the towns.
+    given = {name for name in GZIPPED_TABLES if ("municipio" if name == "regioes_metropolitanas" else name) in tables}
+    usable = {name for name in GZIPPED_TABLES if name in given or edition(warehouse, name, month)} - broken
+    return sorted([*(row.entity for row in refused), *(name for name in GZIPPED_TABLES if name not in usable)])
+
+
+def _report(warehouse: Warehouse, tables: SourceTables, case: Case) -> None:
+    """Record the findings on the month's rows and on its tables, and write the case study with them."""
+    built = built_registry(warehouse, tables)
+    source = Registry(tables, built.month)
+    audit = audit_stored_tables(warehouse).selectExpr("*", f"{literal(built.month)} AS month")
+    findings = [partial(run_checks, warehouse, source), partial(warehouse.write, TABLE_AUDIT, audit, "month")]
+    run, _ = concurrently(warehouse.spark, findings)
+    record_run(warehouse, source, run)
+    path = str(warehouse.root / "reports" / f"case-{built.month}-{warehouse.version}.md")
+    write_case_study(built, case, path, run.results)
+    log.info("the case study of %s is at %s", built.month, path)

@@ -87,6 +87,8 @@ def request_metrics(
     Stock metrics span every month, and read the stored ``summary`` if one is given; the others
     describe the registry's month. Metrics of different families need dimensions common to them all.
     """
+    if summary is not None and registry.is_filtered:
+        raise ValueError("a stored summary cannot follow the registry's filter on sites; give it as the slice's filter")
     if not names or not set(names).issubset(METRIC_NAMES):
         raise ValueError(f"cannot compute {list(names)}; the metrics are {', '.join(METRIC_NAMES)}")
     asked = [(family, [name for name in family.definitions if name in names]) for family in FAMILIES]

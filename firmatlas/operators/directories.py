@@ -7,6 +7,7 @@ from firmatlas.functions.cleaning import (
     SPACES,
     STATISTIC_SYMBOLS,
     SUPPRESSED_SYMBOL,
+    ZERO_SYMBOL,
     clean,
     code,
     integer,
@@ -131,10 +132,11 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     )
 
 
-def published_values(raw: DataFrame, table: str) -> DataFrame:
-    """The clean rows of one statistical table, one value each."""
-    return raw.where(f"{clean('tabela')} = {literal(table)}").selectExpr(
+def published_values(raw: DataFrame, table: str | None = None) -> DataFrame:
+    """The clean rows of one statistical table, or of all, one value each."""
+    return raw.where(f"{clean('tabela')} = {literal(table)}" if table else "true").selectExpr(
         *aliased(
+            table_name=clean("tabela"),
             town_key=integer("d1c"),
             variable=clean("d2c"),
             year=integer("d3c"),
@@ -166,18 +168,17 @@ def employment_cells(raw: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_employment_values(raw: DataFrame) -> DataFrame:
-    """Published values that are neither numbers nor known symbols, and so were read as null."""
-    unreadable = " OR ".join(
-        f"variable = '{variable}' AND {statistic('value', sql_type)} IS NULL"
-        for variable, sql_type in EMPLOYMENT_VARIABLES.values()
-    )
-    return (
-        published_values(raw, "cempre")
-        .where(f"NOT {one_of('value', STATISTIC_SYMBOLS)} AND ({unreadable})")
-        .groupBy("variable", "value")
-        .agg(*named(row_count="count(*)"))
-    )
+def classified_values(raw: DataFrame) -> DataFrame:
+    """Every published value of every table with its ``kind``: a number, a symbol, blank or unreadable."""
+    variables = (*EMPLOYMENT_VARIABLES.values(), *INCOME_VARIABLES.values())
+    is_count = one_of("variable", [variable for variable, sql_type in variables if sql_type in ("int", "bigint")])
+    kind = f"""CASE WHEN value IS NULL THEN 'blank'
+        WHEN value = '{ZERO_SYMBOL}' THEN 'zero'
+        WHEN value = '{SUPPRESSED_SYMBOL}' THEN 'suppressed'
+        WHEN {one_of("value", STATISTIC_SYMBOLS)} THEN 'unavailable'
+        WHEN if({is_count}, {integer("value", "bigint")} IS NULL, {number("value")} IS NULL) THEN 'unreadable'
+        ELSE 'number' END"""
+    return published_values(raw).withColumns(columns(kind=kind))
 
 
 def town_incomes(raw: DataFrame) -> DataFrame:

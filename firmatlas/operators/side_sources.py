@@ -1,4 +1,4 @@
-"""Assembling the tables on towns and activities from the separate files in which they are published.
+"""The tables on towns and activities, from the side tables in which they are delivered.
 
 Each function is given ``read(table, *columns)``, which returns those text columns of a loaded side
 table. A column that the file lacks is null, and a table that was never loaded is empty.
@@ -8,87 +8,42 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from firmatlas.functions.cleaning import clean
-from firmatlas.functions.expressions import aliased, named
-from firmatlas.operators.frames import stacked
+from firmatlas.functions.cleaning import integer
+from firmatlas.functions.expressions import columns, named
 from firmatlas.operators.joins import lookup
 from firmatlas.sources.schemas import ACTIVITY_COLUMNS, BORDER_COLUMNS, TOWN_COLUMNS, TOWN_YEAR_COLUMNS, TRIP_THEMES
 
 Reader = Callable[..., DataFrame]
 
-# The files that add to the town directory: each one's town column, and the columns it supplies.
-TOWN_SUPPLEMENTS = {
-    "censo": (
-        "id_municipio",
-        {
-            "domicilios": "domicilios",
-            "populacao_censo": "populacao",
-            "area": "area",
-            "taxa_alfabetizacao": "taxa_alfabetizacao",
-            "idade_mediana": "idade_mediana",
-        },
-    ),
-    "hierarquia": ("codmun", {name: name for name in ("categoria", "hierarquia_2", "hierarquia_3")}),
-    "atracao": ("codmun", {"ia": "ia"}),
-}
+# The side tables by the kind of file they come in. A build needs all gzipped ones; the statistics are optional.
+GZIPPED_TABLES = ("municipio", "regioes_metropolitanas", "cnae_2", "municipio_ano", "vizinhanca_municipio")
+SLICED_TABLES = ("cempre", "renda")
+SHEET_TABLES = ("regic_ligacoes",)
+STATISTICS = (*SLICED_TABLES, *SHEET_TABLES)
 
 
 def town_directory(read: Reader) -> DataFrame:
-    """Each town once, with its census figures, its place in the urban hierarchy and its metro regions."""
-    supplied = {name for _, names in TOWN_SUPPLEMENTS.values() for name in names}
-    towns = _once_per(read("municipio", *(name for name in TOWN_COLUMNS if name not in supplied)), "id_municipio")
-    for table, (key, names) in TOWN_SUPPLEMENTS.items():
-        supplement = read(table, key, *names.values()).selectExpr(*aliased(id_municipio=key, **names))
-        towns = lookup(towns, _once_per(supplement, "id_municipio"), "id_municipio")
+    """The towns, each with the list of its metro regions."""
+    key = {"town_key": integer("id_municipio")}
     memberships = (
-        read("metropoles", "id_municipio", "nome_regiao_metropolitana", "tipo")
-        .groupBy(*named(id_municipio=clean("id_municipio")))
-        .agg(*named(regioes_metropolitanas="sort_array(collect_set(struct(nome_regiao_metropolitana AS nome, tipo)))"))
+        read("regioes_metropolitanas", "id_municipio", "nome", "tipo")
+        .groupBy(*named(**key))
+        .agg(*named(regions="sort_array(collect_list(struct(nome, tipo)))"))
     )
-    return lookup(towns, memberships, "id_municipio")
-
-
-def town_years(read: Reader) -> DataFrame:
-    """Population beside output, for every town and year that has either."""
-    keys = ["id_municipio", "ano"]
-    population = _once_per(read("populacao", *keys, "populacao"), *keys)
-    output = _once_per(read("pib", *(name for name in TOWN_YEAR_COLUMNS if name != "populacao")), *keys)
-    return population.join(output, keys, "full")
+    towns = lookup(read("municipio", *TOWN_COLUMNS).withColumns(columns(**key)), memberships, "town_key")
+    return towns.selectExpr(*TOWN_COLUMNS, "coalesce(regions, array()) AS regioes_metropolitanas")
 
 
-def statistic_cells(read: Reader) -> DataFrame:
-    """Employment values with the name of their category, and income values."""
-    names = _once_per(read("cempre_categorias", "d4c", "d4n"), "d4c")
-    employment = lookup(read("cempre", "d1c", "d2c", "d3c", "d4c", "v"), names, "d4c")
-    income = read("renda", "d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "v")
-    return stacked([employment.selectExpr("'cempre' AS tabela", "*"), income.selectExpr("'renda' AS tabela", "*")])
+def statistic_cells(read: Reader, table: str) -> DataFrame:
+    """The values of one sliced table, in the shape of ``celulas``."""
+    return read(table, "d1c", "d2c", "d3c", "d4c", "d4n", "d5c", "d6c", "v").selectExpr(f"'{table}' AS tabela", "*")
 
 
-def trips(read: Reader) -> DataFrame:
-    """Trip shares with an ``id``, which the sheet lacks: the origin followed by the row's number within it."""
-    order = ", ".join(("mun_destino", *TRIP_THEMES))
-    number = f"row_number() OVER (PARTITION BY {clean('mun_origem')} ORDER BY {order})"
-    return read("ligacoes", "mun_origem", "mun_destino", *TRIP_THEMES).selectExpr(
-        f"concat({clean('mun_origem')}, format_string('%010d', {number})) AS id", "*"
-    )
-
-
-ASSEMBLED_TABLES: dict[str, Callable[[Reader], DataFrame]] = {
+# The source tables that a side table of the same name stands for.
+WHOLE_TABLES: dict[str, Callable[[Reader], DataFrame]] = {
     "municipio": town_directory,
-    "cnae_2": lambda read: _once_per(read("cnae_2", *ACTIVITY_COLUMNS), "subclasse"),
-    "municipio_ano": town_years,
-    "vizinhanca_municipio": lambda read: read("vizinhanca", *BORDER_COLUMNS),
-    "celulas": statistic_cells,
-    "regic_ligacoes": trips,
+    "cnae_2": lambda read: read("cnae_2", *ACTIVITY_COLUMNS),
+    "municipio_ano": lambda read: read("municipio_ano", *TOWN_YEAR_COLUMNS),
+    "vizinhanca_municipio": lambda read: read("vizinhanca_municipio", *BORDER_COLUMNS),
+    "regic_ligacoes": lambda read: read("regic_ligacoes", "id", "mun_origem", "mun_destino", *TRIP_THEMES),
 }
-
-
-def _once_per(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per clean, non-null key; among several, the greatest."""
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    return (
-        rows.groupBy(*named(**{key: clean(key) for key in keys}))
-        .agg(*named(chosen=f"max(struct({others}))"))
-        .dropna(subset=list(keys))
-        .select(*keys, "chosen.*")
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from firmatlas.codes import UNKNOWN_KEY
+from firmatlas.codes import UNKNOWN_KEY, UNKNOWN_STATE
 from firmatlas.functions.arithmetic import ratio, rounded
 from firmatlas.functions.expressions import aliased, columns, named
 from firmatlas.operators.directories import SECTORS, TOTAL_CELL
@@ -14,14 +14,54 @@ SHOPPING_THEMES = {"vestuario_calcados": "q1", "moveis_eletro": "q2"}
 DURABLE_GOODS = SHOPPING_THEMES["moveis_eletro"]
 
 
-def with_latest_figures(towns: DataFrame, town_years: DataFrame) -> DataFrame:
-    """Add ``population`` and ``gdp``, each from the latest year that has it. A town missing then gets null."""
-    for figure in ("population", "gdp"):
-        latest = in_latest_year(town_years, f"{figure} IS NOT NULL")
-        towns = lookup(towns, latest.groupBy("town_key").agg(*named(**{figure: f"max({figure})"})), "town_key")
+def with_latest_figures(towns: DataFrame, town_years: DataFrame, population_year: int | None = None) -> DataFrame:
+    """Add ``population`` and ``gdp``, each from the latest year that has it. A town missing then gets null.
+
+    The population may be taken from a chosen year instead.
+    """
+    for figure, year in (("population", population_year), ("gdp", None)):
+        rows = town_years.where(f"year = {year:d}") if year else in_latest_year(town_years, f"{figure} IS NOT NULL")
+        towns = lookup(towns, rows.groupBy("town_key").agg(*named(**{figure: f"max({figure})"})), "town_key")
     return towns
 
 
+def population_history(towns: DataFrame, town_years: DataFrame) -> DataFrame:
+    """Population and GDP per town and year, with the change from the previous calendar year. Gaps are not bridged."""
+    years = (
+        town_years.dropna(subset=["town_key", "year"])
+        .groupBy("town_key", "year")
+        .agg(*named(population="max(population)", gdp="max(gdp)"))
+    )
+    year_before = "PARTITION BY town_key ORDER BY bigint(year) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    change = "try_subtract(population, previous)"
+    return (
+        lookup(years, towns.selectExpr("town_key", "state", "true AS is_known"), "town_key")
+        .withColumns(columns(previous=f"max(population) OVER ({year_before})"))
+        .selectExpr(
+            "town_key",
+            "year",
+            f"if(is_known, state, '{UNKNOWN_STATE}') AS state",
+            "population",
+            "gdp",
+            *aliased(population_change=change, population_growth=ratio(change, "previous")),
+        )
+    )
+
+
+def value_added_coverage(town_years: DataFrame) -> DataFrame:
+    """Per year: the rows with a GDP and with all four sectors, and whether it is the year that each is taken from."""
+    years = (
+        town_years.where("year IS NOT NULL")
+        .groupBy("year")
+        .agg(*named(row_count="count(*)", with_gdp="count(gdp)", with_all_sectors=f"count({', '.join(SECTORS)})"))
+    )
+    latest = {
+        flag: years["year"].eqNullSafe(years.where(f"{count} > 0").selectExpr("max(year)").scalar())
+        for flag, count in (("is_gdp_year", "with_gdp"), ("is_sector_year", "with_all_sectors"))
+    }
+    return years.withColumns(latest)
+
+
 def sector_shares(town_years: DataFrame) -> DataFrame:
     """Each sector's percentage of value added, in the latest year that has a full breakdown."""
     total = " + ".join(SECTORS)

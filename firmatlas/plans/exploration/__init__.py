@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmatlas.operators import estimates, exploration, learning
+from firmatlas.codes import CODE_WIDTHS
+from firmatlas.operators import estimates, exploration, learning, towns
+from firmatlas.operators.frames import per_table
 from firmatlas.operators.scenarios import actives_by_town
 from firmatlas.registry import Registry
-from firmatlas.sources.storage import materialize, scratch_folder
+from firmatlas.sources.storage import Scratch, materialize, scratch_folder
 
 # About a fifth of the companies is kept out of training. Splitting by root keeps their sites together.
 HELD_OUT = "right(root, 1) IN ('0', '1')"
@@ -79,12 +81,26 @@ def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_survival_odds(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and store a model of three-year survival, and score the sites that were held out of its training."""
     sites = Registry.current(spark, data_dir).facts(form=True).where("site_id IS NOT NULL")
-    outcomes = materialize(learning.survival_outcomes(sites))
     model_path = model_path or str(scratch_folder(spark) / "survival_model")
-    model = learning.fit_survival_model(outcomes.where(f"NOT {HELD_OUT}"), model_path)
-    return learning.score_survival(model, outcomes.where(HELD_OUT)).select("site_id", "survived", "probability")
+    with Scratch(spark) as scratch:
+        outcomes = scratch.store(learning.survival_outcomes(sites))
+        model = learning.fit_survival_model(outcomes.where(f"NOT {HELD_OUT}"), model_path)
+        scored = learning.score_survival(model, outcomes.where(HELD_OUT))
+        return materialize(scored.select("site_id", "survived", "probability"))
 
 
 def learn_peer_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of towns with a similar business mix, and each town's distance from its group's mean."""
     return learning.peer_towns(Registry.current(spark, data_dir).keyed_sites)
+
+
+def town_population_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each town's yearly population and GDP, with its growth, to see whether its market grows."""
+    known = Registry.current(spark, data_dir).directories
+    return towns.population_history(known.towns, known.town_years)
+
+
+def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code of the registry's six lists with its label, per month."""
+    registry = Registry.every_month(spark, data_dir)
+    return per_table({name: registry.code_list(name) for name in CODE_WIDTHS})

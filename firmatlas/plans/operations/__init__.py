@@ -1,20 +1,24 @@
-"""Running the warehouse: the monthly build, the refresh, backfills and publication."""
+"""Running the warehouse: the monthly cycle and its build, refreshes, backfills and publication."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmatlas.functions.expressions import literal, named, one_of
-from firmatlas.jobs import series
+from firmatlas.functions.expressions import aliased, array_of, literal, named, one_of
+from firmatlas.jobs import series, update
 from firmatlas.jobs.build import build_warehouse
 from firmatlas.jobs.catalog import publish_to_catalog
 from firmatlas.jobs.load_records import raw_table
-from firmatlas.operators.frames import stacked
+from firmatlas.operators.frames import constant_rows, per_table, stacked
 from firmatlas.registry import SUMMARY_TABLE, Registry
 from firmatlas.session import concurrently
-from firmatlas.sources.deliveries import stored_records
+from firmatlas.sources.declared import TABLE_SCHEMAS
+from firmatlas.sources.deliveries import merged_deliveries, stored_deliveries, stored_records
 from firmatlas.sources.schemas import SITES
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
+# Totals that show at a glance which registry month, directory and statistics a table was built from.
+SUMMED = ("actives", "hub_actives", "population", "residents")
+
 
 def build_month_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and store the 18 tables of the current month, and return their stored row counts."""
@@ -64,3 +68,43 @@ def publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "
         return table.agg(*named(table_name=literal(name), row_count="count(*)", towns=towns, months=months))
 
     return stacked(map(measured, publish_to_catalog(warehouse, database)))
+
+
+def update_from_landing(spark: SparkSession, data_dir: str, database: str = "firmatlas_monthly") -> DataFrame:
+    """Run the monthly cycle for each landed month in turn, and measure the 18 stored tables after every run."""
+    warehouse, tables = Warehouse.scratch(spark), SourceTables(spark, data_dir)
+    archives, side_files = (stored_deliveries(tables[name]) for name in ("remessas", "anexos"))
+    deliveries, rows = merged_deliveries(archives, side_files), []
+    for [month] in sorted(archives.select("month").distinct().collect()):
+        outcome = update.update_from_deliveries(warehouse, deliveries, month, update.UpdateOptions(database=database))
+        sizes = _measured(warehouse)
+        state = outcome.status, warehouse.notes.get("built_month"), warehouse.notes.get("built_as_of")
+        rows += [(month, name, *state, *sizes.get(name, (0, *[None] * len(SUMMED)))) for name in TABLE_SCHEMAS]
+    labels = dict.fromkeys(("month", "table_name", "status", "current_month"), "string")
+    return constant_rows(spark, rows, **labels, as_of="date", **dict.fromkeys(("row_count", *SUMMED), "bigint"))
+
+
+def refresh_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the current month, renew its statistics from the newest side files, and read each town back."""
+    warehouse, tables = Warehouse.scratch(spark), SourceTables(spark, data_dir)
+    build_warehouse(warehouse, tables)
+    renewed = update.refresh_statistics(warehouse, stored_deliveries(tables["anexos"]), tables)
+    sectors = warehouse.read("mart_sector_employment").groupBy("town_key")
+    markets = warehouse.read("mart_market_area").groupBy("town_key")
+    run = aliased(month=literal(warehouse.notes["built_month"]), renewed=f"cast({array_of(renewed)} AS array<string>)")
+    return (
+        warehouse.read("town_profile")
+        .selectExpr("town_key", *run, "mean_income", "hub_key", "units", "staff")
+        .join(sectors.agg(*named(sector_rows="count(*)", sector_staff="sum(staff)")), "town_key", "left")
+        .join(markets.agg(*named(hub_actives="sum(hub_actives)")), "town_key", "left")
+        .fillna(0, ["sector_rows"])
+    )
+
+
+def _measured(warehouse: Warehouse) -> dict[str, tuple]:
+    """The number of rows and the sums of ``SUMMED`` of each built table."""
+    totals = {
+        name: rows.selectExpr("count(*)", *aliased(**{c: f"sum({c})" if c in rows.columns else "NULL" for c in SUMMED}))
+        for name, rows in ((name, warehouse.read(name)) for name in warehouse.table_names() if name in TABLE_SCHEMAS)
+    }
+    return {row.table_name: row[1:] for row in per_table(totals).collect()} if totals else {}

@@ -1,20 +1,30 @@
 """Data-quality checks and profiles of the sources and of what is built from them."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.cleaning import clean
 from firmatlas.jobs.build import expected_totals
-from firmatlas.jobs.quality import record_run, run_checks, table_freshness
-from firmatlas.jobs.series import summary_orphans
-from firmatlas.operators import reconciliation, source_quality, statistics_quality
+from firmatlas.jobs.quality import (
+    audit_market_area,
+    audit_statistic_values,
+    audit_stored_tables,
+    conversion_losses,
+    record_run,
+    run_checks,
+    stored_summary_orphans,
+    table_freshness,
+)
+from firmatlas.operators import dimensions, reconciliation, source_quality, statistics_quality, towns
 from firmatlas.operators.frames import per_table, stacked
 from firmatlas.operators.privacy import privacy_scan
-from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, best_company_records, code_list_rows
-from firmatlas.operators.table_audit import audit_tables
-from firmatlas.registry import TEXT_COLUMNS, Registry
+from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, code_list_rows
+from firmatlas.registry import SUMMARY_TABLE, TEXT_COLUMNS, Registry
+from firmatlas.session import concurrently
 from firmatlas.sources.schemas import COMPANIES, ENTITY_FIELDS, REGIME, REGISTRY_TABLES, SITES
+from firmatlas.sources.storage import Scratch, materialize
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
@@ -80,17 +90,7 @@ def check_code_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_conversion_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each typed column's raw values that is lost in typing, per month."""
-    registry = Registry.every_month(spark, data_dir)
-
-    def dates_of(table: str) -> dict[str, str]:
-        return {name: "date" for name in ENTITY_FIELDS[table] if name.startswith("dat_")}
-
-    typed_columns = [
-        (registry.raw(SITES), {"ind_matriz_filial": "integer", "situacao": "integer", **dates_of(SITES)}),
-        (best_company_records(registry.raw(COMPANIES)), {"capital_soc": "money", "porte": "integer"}),
-        (registry.raw(REGIME), dates_of(REGIME)),
-    ]
-    return stacked(source_quality.conversion_loss(raw, kinds) for raw, kinds in typed_columns)
+    return conversion_losses(Registry.every_month(spark, data_dir))
 
 
 def check_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,30 +107,57 @@ def check_output_privacy(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen totals of the current month as the source has them and as the built tables have them."""
     registry = Registry.current(spark, data_dir)
-    built = registry.joined_once(without=TEXT_COLUMNS)
-    found = reconciliation.built_totals(built.fact(), built.summary(), built.strata())
-    return reconciliation.reconcile(expected_totals(registry), found)
+    with Scratch(spark) as scratch:
+        built = registry.joined_once(scratch, without=TEXT_COLUMNS)
+        found = reconciliation.built_totals(built.fact(), built.summary(), built.strata())
+        return materialize(reconciliation.reconcile(expected_totals(registry), found))
 
 
 def check_built_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grades of the current month's facts and marts on their grain, their keys and their row conditions."""
-    built = Registry.current(spark, data_dir).joined_once(without=TEXT_COLUMNS)
+    """Store the current month's facts and marts, and grade them as stored on grain, keys and row conditions."""
+    with Scratch(spark) as scratch:
+        built = Registry.current(spark, data_dir).joined_once(scratch, without=TEXT_COLUMNS)
+        tables = {
+            "fact_establishments": built.fact(),
+            SUMMARY_TABLE: built.summary(),
+            "mart_competition": built.competition(),
+            "mart_market_area": built.market_area(),
+            "mart_dynamics": built.dynamics(),
+            "mart_survival": built.survival(),
+            "mart_sector_employment": built.employment(),
+            "dim_town": built.directories.dim_town,
+            "dim_activity": built.directories.dim_activity,
+        }
+        return materialize(audit_stored_tables(_holding(Warehouse(spark, str(scratch.folder)), tables)))
+
+
+def check_summary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and key of the stored summary series: its rows, and those that the stored dimension lacks."""
+    registry = Registry.current(spark, data_dir)
     tables = {
-        "fact_establishments": built.fact(),
-        "fact_monthly_summary": built.summary(),
-        "mart_competition": built.competition(),
-        "mart_market_area": built.market_area(),
-        "mart_dynamics": built.dynamics(),
-        "mart_survival": built.survival(),
-        "mart_sector_employment": built.employment(),
+        SUMMARY_TABLE: registry.with_every_month().summary(),
+        "dim_town": registry.directories.dim_town,
+        "dim_activity": registry.directories.dim_activity,
+        "dim_code_lists": dimensions.code_dimensions(registry.code_list("naturezas"), registry.code_list("motivos")),
+        "dim_date": dimensions.calendar_dimension(registry.sites, registry.as_of),
     }
-    return audit_tables(tables, built.directories.dim_town, built.directories.dim_activity)
+    return stored_summary_orphans(_holding(Warehouse.scratch(spark), tables).read)
 
 
-def check_summary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month and dimension, the summary's rows and how many of them have no member in the dimension."""
-    registry = Registry.every_month(spark, data_dir)
-    return summary_orphans(registry.summary(), registry.directories)
+def check_market_area_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and reason: the market-area pairs that the sources call for, and those the stored mart lacks."""
+    registry = Registry.current(spark, data_dir)
+    return audit_market_area(_holding(Warehouse.scratch(spark), {"mart_market_area": registry.market_area()}), registry)
+
+
+def check_statistic_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published statistical value counted as number, symbol or blank, and each unreadable one by itself."""
+    return audit_statistic_values(Warehouse.scratch(spark), SourceTables(spark, data_dir)["celulas"])
+
+
+def value_added_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how many towns have a GDP and a full breakdown of value added; the two end in different years."""
+    return towns.value_added_coverage(Registry.current(spark, data_dir).directories.town_years)
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +186,8 @@ def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry table's months, with their rows, extract date and load times."""
     registry = Registry.every_month(spark, data_dir)
     return per_table({table: source_quality.snapshot_calendar(registry.raw(table)) for table in REGISTRY_TABLES})
+
+
+def _holding(warehouse: Warehouse, tables: dict[str, DataFrame]) -> Warehouse:
+    warehouse.publish(*concurrently(warehouse.spark, (partial(warehouse.draft, *table) for table in tables.items())))
+    return warehouse

@@ -1,18 +1,13 @@
 """The source tables, cleaned and typed."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from firmatlas.operators.directories import unreadable_employment_values
+from firmatlas.jobs.quality import audit_statistic_values
 from firmatlas.operators.privacy import names_with_person_ids
 from firmatlas.operators.staging import company_names, stage_sites
 from firmatlas.registry import Registry
 from firmatlas.sources.schemas import COMPANIES, SITES
-
-log = logging.getLogger(__name__)
-
-REPORTED_VALUES = 20
+from firmatlas.sources.warehouse import Warehouse
 
 
 def stage_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +26,9 @@ def stage_tax_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_employment_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published employment per town, year and class. Unreadable values are null, and logged as a warning."""
+    """Published employment per town, year and class. Unreadable values are null, and all are stored for review."""
     known = Registry.current(spark, data_dir).directories
-    unreadable = unreadable_employment_values(known.tables["celulas"]).orderBy("row_count", ascending=False)
-    for value in unreadable.take(REPORTED_VALUES):
-        log.warning("variable %s has the unreadable value %r in %d rows", *value)
+    audit_statistic_values(Warehouse.scratch(spark), known.tables["celulas"])
     return known.employment_cells.drop("reports_units")
 
 

@@ -5,7 +5,7 @@ columns that it asks for.
 """
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 from functools import cached_property, reduce
 
@@ -17,7 +17,7 @@ from firmatlas.functions.expressions import columns, one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
 from firmatlas.operators.joins import within_broadcast_limit
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
-from firmatlas.sources.storage import materialize
+from firmatlas.sources.storage import Scratch, materialize
 from firmatlas.sources.tables import SourceTables, checked_month, extract_dates, latest_extract_date
 from firmatlas.sources.warehouse import Warehouse
 
@@ -37,8 +37,9 @@ TEXT_COLUMNS = ("name", "secondary_text")
 class Directories:
     """The tables on towns and activities, which are the same for every month."""
 
-    def __init__(self, tables: SourceTables):
+    def __init__(self, tables: SourceTables, population_year: int | None = None):
         self.tables = tables
+        self.population_year = population_year
 
     def store(self, name: str) -> None:
         """Compute the named table now, so that the plans of a job with many queries only scan it."""
@@ -58,7 +59,7 @@ class Directories:
 
     @cached_property
     def populated_towns(self) -> DataFrame:
-        return towns.with_latest_figures(self.towns, self.town_years)
+        return towns.with_latest_figures(self.towns, self.town_years, self.population_year)
 
     @cached_property
     def sector_shares(self) -> DataFrame:
@@ -106,19 +107,27 @@ class Directories:
 class Registry:
     """The registry's tables for the latest month, every month, or a list of months.
 
-    Rows of different months never meet. ``as_of`` replaces the extract date in ages and eligibility.
+    Rows of different months never meet. ``as_of`` replaces the extract date in ages and eligibility, and
+    ``population_year`` the latest year in populations and densities.
     """
 
-    def __init__(self, tables: SourceTables, months: str | Sequence[str] = LATEST_MONTH, as_of: dt.date | None = None):
+    def __init__(
+        self,
+        tables: SourceTables,
+        months: str | Sequence[str] = LATEST_MONTH,
+        as_of: dt.date | None = None,
+        population_year: int | None = None,
+    ):
         self.spark = tables.spark
         self.tables = tables
-        self.directories = Directories(tables)
+        self.directories = Directories(tables, population_year)
         if months not in (LATEST_MONTH, EVERY_MONTH):
             months = [checked_month(month) for month in ([months] if isinstance(months, str) else months)]
         self._selection = months
         self._as_of = as_of
         self._enriched: DataFrame | None = None
         self._conditions: tuple[str, ...] = ()
+        self._warehouse: Warehouse | None = None
 
     @classmethod
     def current(cls, spark: SparkSession, data_dir: str) -> "Registry":
@@ -129,7 +138,10 @@ class Registry:
         return cls(SourceTables(spark, data_dir), EVERY_MONTH)
 
     def with_every_month(self) -> "Registry":
-        return Registry(self.tables, EVERY_MONTH)
+        """All months of the source tables, under the same conditions."""
+        other = Registry(self.tables, EVERY_MONTH)
+        other.directories, other._conditions = self.directories, self._conditions
+        return other
 
     def over(self, enriched: DataFrame) -> "Registry":
         """The same registry with its facts, and so its marts, taken from sites that are already enriched."""
@@ -145,9 +157,17 @@ class Registry:
         other._conditions = (*self._conditions, condition)
         return other
 
-    def joined_once(self, without: Sequence[str] = ()) -> "Registry":
+    @property
+    def is_filtered(self) -> bool:
+        return bool(self._conditions)
+
+    def joined_once(self, scratch: Scratch, without: Sequence[str] = ()) -> "Registry":
         """The same registry with its enriched sites stored, less some columns, for a job that reads them often."""
-        return self if self._enriched is not None else self.over(materialize(self.enriched().drop(*without)))
+        return self if self._enriched is not None else self.over(scratch.store(self.enriched().drop(*without)))
+
+    def stored(self, name: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
+        """The named table as a build stored it, if this is that build's whole registry."""
+        return otherwise() if self._warehouse is None or self.is_filtered else self._warehouse.read(name)
 
     @cached_property
     def as_of_by_month(self) -> dict[str, dt.date | None]:
@@ -256,12 +276,14 @@ class Registry:
         return facts.with_owner(sites, self.companies if company else None, self.regime if regime else None, per_root)
 
 
-def built_registry(warehouse: Warehouse, tables: SourceTables) -> Registry:
+def built_registry(warehouse: Warehouse, tables: SourceTables, allow_unfinished: bool = False) -> Registry:
     """The month that the warehouse was last built for, reading its stored sites instead of joining again."""
-    warehouse.require_finished()
+    if not allow_unfinished:
+        warehouse.require_finished()
     if "built_month" not in warehouse.notes:
         raise WarehouseUnfinished(f"nothing has been built at {warehouse.root}")
     month, as_of = warehouse.notes["built_month"], warehouse.notes["built_as_of"]
-    registry = Registry(tables, month)
+    registry = Registry(tables, month, population_year=warehouse.notes.get("built_population_year"))
+    registry._warehouse = warehouse
     registry.as_of_by_month = {month: as_of and dt.date.fromisoformat(as_of)}
     return registry.over(warehouse.read(ENRICHED_TABLE))

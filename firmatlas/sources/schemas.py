@@ -46,11 +46,12 @@ ACTIVITY_LEVELS = ("subclasse", "classe", "grupo", "divisao", "secao")
 ACTIVITY_COLUMNS = [name for level in ACTIVITY_LEVELS for name in (level, f"descricao_{level}")]
 BORDER_COLUMNS = ("ano", "id_municipio_1", "id_municipio_2")
 TRIP_THEMES = tuple(f"q{theme}" for theme in range(1, 11))
+DELIVERED_FILES = "id_arquivo bigint, mes string, nome string, recebido_em timestamp_ntz, conteudo binary"
 
 SOURCE_SCHEMAS = {
     **{name: raw_schema(name) for name in REGISTRY_TABLES},
     "registros_csv": "id_registro bigint, mes string, arquivo string, membro string, registro binary",
-    "arquivos": "id_arquivo bigint, mes string, nome string, recebido_em timestamp_ntz, conteudo binary",
+    **dict.fromkeys(("arquivos", "remessas", "anexos"), DELIVERED_FILES),
     "dominios": all_text(["entidade", "codigo", "descricao", MONTH]),
     "cnae_2": all_text(ACTIVITY_COLUMNS),
     "municipio": all_text(TOWN_COLUMNS) + ", regioes_metropolitanas array<struct<nome: string, tipo: string>>",

@@ -14,17 +14,21 @@ from firmatlas.sources.storage import Location
 
 MONTH_FORMAT = re.compile("[0-9]{4}-(0[1-9]|1[0-2])")
 
+# The month in which each loaded side table that is in use was delivered.
+Editions = dict[str, str]
+
 
 @dataclass(frozen=True)
 class SourceTables:
     """The tables ``<folder>/<name>.parquet``; each may be one file or a folder, partitioned or not."""
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    editions: Editions = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.overrides or self._location(name).exists()
+        return name in self.overrides or self.folder is not None and self._location(name).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.overrides:
@@ -49,6 +53,8 @@ class SourceTables:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def _location(self, name: str) -> Location:
+        if self.folder is None:
+            raise ValueError(f"{name} has not been loaded, and there is no folder of source tables")
         return Location(self.spark, self.folder) / f"{name}.parquet"
 
 

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from firmatlas import SourceTables, Warehouse, start_session
+from firmatlas.sources.deliveries import landed_deliveries
 from tests import dirty_tables, small_market
+from tests.landing import LANDING
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +52,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Put files into a month of a landing folder, and return all its deliveries."""
+
+    def put(month: str, files: dict[str, bytes]):
+        folder = tmp_path / LANDING / month
+        folder.mkdir(parents=True, exist_ok=True)
+        for name, content in files.items():
+            (folder / name).write_bytes(content)
+        return landed_deliveries(spark, str(folder.parent))
+
+    return put
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

@@ -1,6 +1,6 @@
 """A market of 18 establishments over two months, small enough to work out every answer by hand.
 
-Companies, names and ids are made up for the tests. There are no employment or shopping statistics.
+Companies, names and ids are made up for the tests. Its statistics are in ``market_statistics``.
 """
 
 import datetime as dt
@@ -143,6 +143,10 @@ def delivered_records(month: str, *malformed: tuple[str, bytes]) -> list[dict]:
 
 
 def write(folder: Path) -> str:
+    return write_tables(folder, source_rows())
+
+
+def source_rows() -> dict[str, list[dict]]:
     august, september = registry_rows(AUGUST), registry_rows(SEPTEMBER)
     towns = [
         {
@@ -163,18 +167,13 @@ def write(folder: Path) -> str:
         {"subclasse": code, "classe": code[:5], "grupo": code[:3], "divisao": code[:2], "secao": section}
         for code, section in ACTIVITIES.items()
     ]
-    return write_tables(
-        folder,
-        {
-            **{name: august[name] + september[name] for name in august},
-            "municipio": towns,
-            "cnae_2": activities,
-            "municipio_ano": [
-                {"id_municipio": str(town[1]), "ano": "2024", "populacao": str(town[5])} for town in TOWNS
-            ],
-            "vizinhanca_municipio": [
-                dict(zip(("ano", "id_municipio_1", "id_municipio_2"), map(str, border))) for border in BORDERS
-            ],
-            "registros_csv": delivered_records("2026-10"),
-        },
-    )
+    return {
+        **{name: august[name] + september[name] for name in august},
+        "municipio": towns,
+        "cnae_2": activities,
+        "municipio_ano": [{"id_municipio": str(town[1]), "ano": "2024", "populacao": str(town[5])} for town in TOWNS],
+        "vizinhanca_municipio": [
+            dict(zip(("ano", "id_municipio_1", "id_municipio_2"), map(str, border))) for border in BORDERS
+        ],
+        "registros_csv": delivered_records("2026-10"),
+    }

@@ -72,6 +72,10 @@ class Stopped(Exception):
     """Stands for a crash."""
 
 
+def stop(*_) -> None:
+    raise Stopped
+
+
 def stop_at_publication(warehouse: Warehouse, number: int) -> Warehouse:
     """Make the warehouse's numbered publication, counted from 1, crash before it happens."""
     publish, calls = warehouse.publish, []

@@ -2,23 +2,25 @@
 
 import datetime as dt
 import logging
+import shutil
 from collections import Counter
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from firmatlas import Warehouse, cli
 from firmatlas.errors import CheckFailed, WarehouseUnfinished
-from firmatlas.jobs import catalog, rule_audit
+from firmatlas.jobs import catalog, quality, rule_audit
 from firmatlas.jobs.build import build_warehouse, table_sizes
-from firmatlas.jobs.case_study import resolve_case
+from firmatlas.jobs.case_study import CaseStudy, resolve_case
 from firmatlas.jobs.series import process_arrivals
 from firmatlas.metric_requests import METRIC_NAMES, request_metrics
 from firmatlas.operators import facts, suppliers
 from firmatlas.operators.metrics import Slice
-from firmatlas.registry import SUMMARY_TABLE, Directories, built_registry
+from firmatlas.registry import SUMMARY_TABLE, Directories, Registry, built_registry
 from tests.small_market import ARACRUZ, AUGUST, CASE, FUNDAO, LINHARES, SEPTEMBER, SERRA, VITORIA
-from tests.support import Stopped, bag, frame, keyed, physical_plan, reopened, stop_at_publication
+from tests.support import Stopped, bag, frame, keyed, physical_plan, reopened, stop, stop_at_publication
 
 PAINT = "activity_key = 4741500"
 
@@ -130,6 +132,42 @@ def test_an_impossible_request_is_refused(ask, names, cut):
         ask(names, **cut)
 
 
+def test_a_filter_on_the_registry_reaches_every_family_of_metrics(built, market):
+    in_state = Registry(market).where("state = 'ES'")
+    assert bag(request_metrics(in_state, ["actives", "openings"])) == {(8, 13): 1}
+    with pytest.raises(ValueError, match="filter"):
+        request_metrics(in_state, ["actives"], summary=built.read(SUMMARY_TABLE))
+
+
+def test_faults_planted_in_stored_tables_are_found(spark, built, market, tmp_path):
+    spoiled = Warehouse(spark, str(shutil.copytree(str(built.root), tmp_path / "copy")))
+    assert command(spoiled, market, "audit") == 0
+    spoiled, read = reopened(spoiled), spoiled.read
+    spoiled.write("mart_dynamics", read("mart_dynamics").union(read("mart_dynamics").where("year = 2005")))
+    spoiled.write("mart_market_area", read("mart_market_area").where(f"NOT ({PAINT} AND town_key = {VITORIA})"))
+    spoiled.write("dim_town", read("dim_town").where(f"town_key <> {LINHARES}"))
+    spoiled.write("dim_date", read("dim_date").where("date_key <> 20260801"))
+    registry = built_registry(spoiled, market)
+
+    repeats = rule_audit.evaluate_rules(registry, [23]).where("violations > 0")
+    assert bag(repeats, "breakdown") == {("mart_dynamics",): 1}
+    assert ("mart_dynamics",) in bag(quality.audit_stored_tables(spoiled).where("status = 'error'"), "table_name")
+    orphans = quality.stored_summary_orphans(spoiled.read).where("orphans > 0")
+    expected = [(AUGUST, "month_key"), (AUGUST, "town_key"), (SEPTEMBER, "town_key")]
+    assert bag(orphans, "month", "key_name") == Counter(expected)
+    lost = quality.audit_market_area(spoiled, registry).where("missing > 0")
+    assert bag(lost, "state", "reason", "missing") == {("ES", "metro", 1): 1, ("ES", "neighbour", 1): 1}
+    assert bag(spoiled.read(quality.MISSING_MARKET_PAIRS), "activity_key", "town_key") == {(4741500, VITORIA): 1}
+    assert spoiled.notes["market_area_verdict"] == "failed"
+
+
+def test_the_case_study_of_a_built_month_reads_its_stored_marts(built, market):
+    study = CaseStudy(built_registry(built, market), CASE)
+    sections = study.market_area, study.survival, study.dynamics, study.state_ranking
+    for name, section in zip(("mart_market_area", "mart_survival", "mart_dynamics", "mart_competition"), sections):
+        assert any(f"/{name}/" in file for file in section().inputFiles())
+
+
 def test_the_rules_find_what_is_known_to_be_wrong(built, market, tmp_path):
     totals = keyed(rule_audit.audit_rules(built_registry(built, market), str(tmp_path / "rules.md")), "rule")
     expected = """18/0 2/0 2/0 1/0 2/1 2/0 2/0 2/0 0/0 18/0 7/1 16/0 51/0 0/0 18/0 16/0 18/1 18/0 18/0 16/0
@@ -181,7 +219,7 @@ def test_a_build_that_loses_a_site_publishes_nothing_and_a_rerun_repairs_it(ware
     assert bag(built_registry(restarted, market).fact().where(f"{PAINT} AND is_active"), "age") == {(10.0,): 1}
 
 
-def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, warehouse):
+def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, warehouse, monkeypatch):
     assert len(catalog.publish_to_catalog(reopened(built), "dashboards")) == 18
     assert spark.table(f"dashboards.{SUMMARY_TABLE}").selectExpr("sum(sites)").first()[0] == 35
     earlier_files = spark.table("dashboards.dim_town").inputFiles()
@@ -191,9 +229,15 @@ def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, wareho
     for database, tables in (("dashboards", ["dim_town", "nonsense"]), ("dash;boards", ["dim_town"])):
         with pytest.raises(ValueError):
             catalog.publish_to_catalog(warehouse, database, tables)
-    with pytest.raises(Stopped):
-        catalog.publish_to_catalog(stop_at_publication(reopened(warehouse), 2), "dashboards")
-    assert [spark.table(f"dashboards.{name}").count() for name in ("dim_activity", "dim_town")] == [1, 9]
+    listed, run = bag(spark.sql("SHOW TABLES IN dashboards")), spark.sql
+    # The database, two new tables and two views take five statements; the last stop is at the warehouse's record.
+    for failing in range(6):
+        statements = count()
+        with monkeypatch.context() as faulty, pytest.raises(Stopped):
+            faulty.setattr(spark, "sql", lambda text: stop() if next(statements) == failing < 5 else run(text))
+            catalog.publish_to_catalog(stop_at_publication(reopened(warehouse), 2), "dashboards")
+        assert [spark.table(f"dashboards.{name}").count() for name in ("dim_activity", "dim_town")] == [8, 9]
+        assert bag(spark.sql("SHOW TABLES IN dashboards")) == listed
 
     catalog.publish_to_catalog(reopened(warehouse), "dashboards")
     names = ("dim_activity", "dim_town", "fact_establishments")

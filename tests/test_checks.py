@@ -9,8 +9,8 @@ from pyspark.errors import PySparkException
 from firmatlas import Registry
 from firmatlas.errors import CheckFailed
 from firmatlas.jobs import rule_audit
-from firmatlas.jobs.quality import FAILURES, record_run, run_checks
-from firmatlas.operators import checks, dimensions, directories, flat_audit, privacy, source_quality, towns
+from firmatlas.jobs.quality import FAILURES, UNREADABLE_VALUES, audit_statistic_values, record_run, run_checks
+from firmatlas.operators import checks, dimensions, flat_audit, privacy, source_quality, towns
 from firmatlas.operators.frames import asserted
 from firmatlas.operators.table_audit import audit_tables
 from firmatlas.sources.declared import as_declared
@@ -106,13 +106,17 @@ def test_tables_are_compared_as_multisets_with_nulls_equal(spark):
     )
 
 
-def test_unreadable_statistics_are_reported(spark):
-    cells = [
-        ("cempre", "1", "706", "2023", "1", None, None, None, value) for value in ("n/a", "n/a", "X", "-", None, "3")
-    ]
-    assert bag(
-        directories.unreadable_employment_values(frame(spark, SOURCE_SCHEMAS["celulas"], cells))
-    ) == {("706", "n/a", 2): 1}
+def test_every_unreadable_statistic_is_reported(spark, warehouse):
+    junk = [f"n/a {number}" for number in range(25)]
+    values = [*junk, junk[0], "x", "1.5", "X", "-", "..", "...", None, " ", "0", " 3"]
+    cells = [("cempre", "1", "706", "2023", "9", None, None, None, value) for value in values]
+    cells.append(("renda", "1", "13431", "2022", "9", None, None, None, "1.5"))
+    counts = audit_statistic_values(warehouse, frame(spark, SOURCE_SCHEMAS["celulas"], cells))
+    expected = {("706", "unreadable", value, 1 + (value == junk[0])) for value in [*junk, "x", "1.5"]}
+    expected |= {("706", kind, "", 2) for kind in ("blank", "unavailable", "number")}
+    expected |= {("706", "suppressed", "", 1), ("706", "zero", "", 1), ("13431", "number", "", 1)}
+    assert bag(counts.drop("table_name")) == Counter(expected)
+    assert bag(warehouse.read(UNREADABLE_VALUES).drop("value")) == {("cempre", 1, "706", 2023, "9"): 28}
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,5 @@
 """Loading archives, records and side sources. The damaged files are made up for the tests."""
 
-import csv
 import datetime as dt
 import gzip
 import hashlib
@@ -12,53 +11,26 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from firmatlas import SourceTables, cli
+from firmatlas import SourceTables
 from firmatlas.functions.file_names import EXPECTED_ARCHIVES
 from firmatlas.jobs.load_archives import load_archives
 from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
 from firmatlas.jobs.load_records import QUARANTINE, load_records
+from firmatlas.jobs.load_side_files import load_side_tables
 from firmatlas.jobs.load_slices import PARSED_SLICES, load_statistic_slices
 from firmatlas.jobs.loaded_tables import with_loaded_tables
 from firmatlas.jobs.side_tables import read_side_table
-from firmatlas.jobs.update import load_side_sources
+from firmatlas.operators.side_sources import GZIPPED_TABLES, STATISTICS
 from firmatlas.operators.snapshots import validate_archives
 from firmatlas.plans import ingestion
 from firmatlas.registry import Directories
-from firmatlas.sources.deliveries import landed_deliveries, stored_records
-from firmatlas.sources.schemas import ENTITY_FIELDS, SOURCE_SCHEMAS, TOWN_COLUMNS
+from firmatlas.sources.deliveries import stored_records
+from firmatlas.sources.schemas import ENTITY_FIELDS, SOURCE_SCHEMAS
 from tests.comparison import assert_matches_statement
+from tests.landing import entity_of, side_files, zipped
 from tests.slow_parser import read_fields, read_records
-from tests.small_market import registry_rows
 from tests.support import Stopped, bag, frame, keyed, record, reopened, stop_at_publication
 
-LANDING = "landing área"
-
-
-def zipped(*members: tuple[str, bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, content in members:
-            archive.writestr(zipfile.ZipInfo(name), content, method)
-    return buffer.getvalue()
-
-
-def entity_of(archive: str) -> str:
-    return archive.removesuffix(".zip").rstrip("0123456789").lower()
-
-
-@pytest.fixture
-def land(spark, tmp_path):
-    """Put files into a month of a landing folder, and return all its deliveries."""
-
-    def put(month: str, files: dict[str, bytes]):
-        folder = tmp_path / LANDING / month
-        folder.mkdir(parents=True, exist_ok=True)
-        for name, content in files.items():
-            (folder / name).write_bytes(content)
-        return landed_deliveries(spark, str(folder.parent))
-
-    return put
-
 
 def test_each_kind_of_bad_archive_gets_its_verdict(land):
     good = zipped(("folder/", b""), ("folder/K.D60314.X", b"abc"))
@@ -151,30 +123,6 @@ def test_archives_survive_a_stop_are_not_loaded_twice_and_keep_data_when_refused
     ] == [("Cnaes.zip", b'"open')]
 
 
-def test_an_update_goes_from_landed_archives_to_marts_and_then_rests(warehouse, land, market, tmp_path, capsys):
-    tables = registry_rows("2026-10")
-
-    def archive(name: str) -> bytes:
-        entity, shard = entity_of(name), name[-5]
-        rows = tables.get(entity) or [row for row in tables["dominios"] if row["entidade"] == entity] or [{}]
-        rows = rows[int(shard) :: 10] if shard.isdigit() else rows
-        return zipped(("K.D61011.X", b"".join(record(map(row.get, ENTITY_FIELDS[entity])) + b"\n" for row in rows)))
-
-    def update() -> int:
-        folders = ["--landing", str(tmp_path / LANDING), "--tables", market.folder, "--warehouse", str(warehouse.root)]
-        return cli.main(["update", *folders])
-
-    land("2026-10", {**{name: archive(name) for name in EXPECTED_ARCHIVES}, "Simples.zip": b""})
-    assert update() == 1 and "without simples" in capsys.readouterr().err
-    land("2026-10", {"Simples.zip": archive("Simples.zip")})
-    assert update() == 0
-    built = reopened(warehouse)
-    assert (built.notes["built_month"], built.notes["built_as_of"]) == ("2026-10", "2026-10-11")
-    assert (built.read("fact_establishments").count(), built.read("flat_establishments").count()) == (18, 15)
-    assert cli.main(["audit", "--warehouse", str(warehouse.root)]) == 0
-    assert update() == 0 and reopened(warehouse).version == built.version
-
-
 def test_records_replace_only_their_months_and_the_limit_is_inclusive(spark, warehouse):
     def load(*groups: tuple[str, str, bytes, int]):
         rows = [(month, archive, "m", text) for month, archive, text, copies in groups for _ in range(copies)]
@@ -272,48 +220,18 @@ def test_slices_are_merged_only_when_whole_and_of_one_period(warehouse, land):
     assert bag(read_side_table(restarted, "twins"), "v", "d3c") == {("7", "2024"): 2}
 
 
-def test_directories_split_into_their_published_files_are_put_together_again(
-    spark, warehouse, land, dirty_dir, tmp_path
-):
-    def rows_of(table: str) -> list[dict]:
-        return pq.read_table(f"{dirty_dir}/{table}.parquet").to_pylist()
-
-    def text(rows: list[dict], *names: str, **renamed: str) -> bytes:
-        buffer = io.StringIO()
-        sources = (*(names or rows[0]), *renamed.values())
-        csv.writer(buffer).writerows([(*(names or rows[0]), *renamed), *(map(row.get, sources) for row in rows)])
-        return buffer.getvalue().encode()
-
-    towns, years, cells = rows_of("municipio"), rows_of("municipio_ano"), rows_of("celulas")
-    regions = [town | entry for town in towns for entry in town["regioes_metropolitanas"] or []]
-    census = ("id_municipio", "domicilios", "area", "taxa_alfabetizacao", "idade_mediana")
-    portal = {
-        "municipio": text(towns, *TOWN_COLUMNS[: TOWN_COLUMNS.index("domicilios")]),
-        "censo": text(towns + towns, *census, populacao="populacao_censo"),
-        "metropoles": text(regions, "id_municipio", "tipo", nome_regiao_metropolitana="nome"),
-        "cnae_2": text(rows_of("cnae_2")),
-        "populacao": text(years, "id_municipio", "ano", "populacao"),
-        "pib": text([year | {"populacao": None} for year in years if year["ano"] < "2023"]),
-        "vizinhanca": text(rows_of("vizinhanca_municipio")),
-        "cempre_categorias": text([cell for cell in cells if cell["d4n"]], "d4c", "d4n"),
-    }
-    sheets = {
-        "hierarquia": text(towns, "categoria", "hierarquia_2", "hierarquia_3", CodMun="id_municipio"),
-        "atracao": text(towns, "ia", CODMUN="id_municipio"),
-        "ligacoes": text(rows_of("regic_ligacoes"), "mun_origem", "mun_destino", "q1", "q2"),
-    }
-    files = {f"{name}.csv.gz": gzip.compress(content) for name, content in portal.items()}
-    files |= {f"{name}.planilha.csv": content for name, content in sheets.items()}
-    for table, period in (("cempre", "2023"), ("renda", "2022")):
-        chosen = [cell | {"d4n": None} for cell in cells if (cell["tabela"], cell["d3c"]) == (table, period)]
-        files[f"{table}_1_de_1.json"] = json.dumps(chosen).encode()
-
-    load_side_sources(warehouse, land("2026-01", files))
-    assembled = Directories(with_loaded_tables(SourceTables(spark, str(tmp_path / "no tables")), warehouse))
+def test_side_files_stand_for_the_tables_they_were_made_from(spark, warehouse, land, dirty_dir):
+    deliveries = land("2026-01", {**side_files(dirty_dir), "municipio.planilha.csv": b"wrong\nkind\n"})
+    entries = load_side_tables(warehouse, deliveries, GZIPPED_TABLES + STATISTICS)
+    assert [entry.status for entry in entries] == ["published"] * 8
+    assembled = Directories(with_loaded_tables(SourceTables(spark), warehouse))
     for name in ("dim_town", "dim_activity", "town_profile"):
         assert_matches_statement(getattr(assembled, name), name, dirty_dir)
     assert_matches_statement(assembled.neighbours, "bridge_neighbours", dirty_dir)
-    assert set(bag(assembled.trips.where("origin_key > 0"), "link_id").values()) == {1}
+
+    version = warehouse.version
+    assert load_side_tables(warehouse, deliveries, GZIPPED_TABLES + STATISTICS) == entries
+    assert warehouse.version == version
 
 
 def test_the_given_side_sources_are_published_or_refused(spark, data_root):
