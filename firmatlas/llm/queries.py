@@ -1,6 +1,7 @@
 """Each operator with production parameters, over a folder of the Parquet tables of a corpus."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement of what the named query returns, for testing it against a second engine."""
+    return (files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

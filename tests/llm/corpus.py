@@ -1,10 +1,11 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
-from importlib.resources import files
 
 import duckdb
 
+from firmatlas.llm.queries import statement
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Columns that a caller's table may have beside ours, named like the operators' own.
@@ -71,4 +72,4 @@ def stated(name: str, folder: str) -> list[tuple]:
     connection = duckdb.connect()
     for table in ("documents", "benchmark"):
         connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-    return sorted(connection.sql((files("firmatlas.llm") / f"{name}.sql").read_text(encoding="utf-8")).fetchall())
+    return sorted(connection.sql(statement(name)).fetchall())

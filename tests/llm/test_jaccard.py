@@ -6,11 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from firmatlas.llm import queries
 from firmatlas.llm.components import connected_components
 from firmatlas.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from firmatlas.llm.pigeonhole import allocate
 from firmatlas.llm.runtime import Steps
-from tests.llm.corpus import edited, frame, odd_rows, prose, settled
+from tests.llm.corpus import edited, frame, odd_rows, prose, settled, stated
 
 
 def near_copies():
@@ -84,3 +85,8 @@ def test_the_first_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(frame(spark, [])).collect() == []
+
+
+def test_the_classes_are_the_stated_ones(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    assert sorted(queries.jaccard_classes(spark, folder).collect()) == stated("jaccard_classes", folder)
