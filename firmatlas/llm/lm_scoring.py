@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_lists, offsets_of, struct_lists, sums
 from firmatlas.llm.log_bilinear import END, LogBilinear
-from firmatlas.llm.runtime import WIDE_ROWS, Batches, Columns, Steps, map_partitions, map_slices, stored
+from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
 from firmatlas.llm.words import SPACED_FOLDED, Texts, Words
+from firmatlas.sources.storage import WIDE_ROWS
 
 BLOCK = """doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary,
     words array<binary>, classes array<short>, counts array<int>"""

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_lists, offsets_of, owners, portions, ranges, sorted_with_order
 from firmatlas.llm.documents import one_per_id, per_document, texts_of
-from firmatlas.llm.runtime import WIDE_ROWS, Batches, Columns, map_partitions, map_slices, stored
+from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
 from firmatlas.llm.words import ALPHANUMERIC_FOLDED, Words
+from firmatlas.sources.storage import WIDE_ROWS
 
 SEGMENT = "doc_ids array<long>, n_words array<long>, terms array<binary>, frequencies binary, positions binary"
 MATCH = "doc_id long, item_id string, item_offset long, start long, end long"
@@ -33,13 +34,13 @@ _CANDIDATES_AT_ONCE = 1 << 19
 _NO_TERM, _ABSENT = -1, -2
 
 
-def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
-    """Store the postings of all words of all documents, and return the table of segments.
+def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES, steps: Steps | None = None) -> DataFrame:
+    """Store the postings of all words of all documents, among ``steps`` if given, and return the table of segments.
 
     Null text has no words, ids are settled by ``one_per_id``, and other columns are ignored.
     """
-    texts = texts_of(one_per_id(documents))
-    return stored(map_slices(texts, _index_segment, SEGMENT, limit=segment_bytes), WIDE_ROWS)
+    segments = map_slices(texts_of(one_per_id(documents)), _index_segment, SEGMENT, limit=segment_bytes)
+    return (steps or Steps(documents.sparkSession)).store(segments, WIDE_ROWS)
 
 
 def find_matches(
@@ -83,7 +84,8 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
 
 def decontaminate(documents: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents, with all their columns, in which no window of an item occurs."""
-    matches = find_matches(build_index(documents), items, window, slop)
+    with Steps(documents.sparkSession) as steps:
+        matches = find_matches(build_index(documents, steps=steps), items, window, slop)
     return one_per_id(documents).join(per_document(matches.select("doc_id").distinct()), "doc_id", "left_anti")
 
 

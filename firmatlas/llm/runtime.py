@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -21,30 +22,25 @@ SLICE_BYTES = 2 << 20
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LARGE_TYPES = "spark.sql.execution.arrow.useLargeVarTypes"
-
-# Parquet options for rows of megabytes: by default the writer first looks at its buffers after 100 rows.
-WIDE_ROWS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.enable.dictionary": "false",
-    "parquet.page.size.row.check.min": "1",
-    "parquet.block.size": str(16 << 20),
+_STEP_SETTINGS = {
+    # Nothing reads the shuffle files of a step again once it is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task works on one slice at a time, so larger batches would only hold memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
 
 class Steps(Scratch):
-    """Stored steps of an operator. Once a step is stored, the shuffle files that led to it are freed."""
+    """The stored steps of an operator. The session's settings are changed only while one is computed."""
 
     def store(self, frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         settings = frame.sparkSession.conf
-        earlier = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
-        try:
+        with ExitStack() as restore:
+            for name, value in _STEP_SETTINGS.items():
+                restore.callback(settings.set, name, settings.get(name))
+                settings.set(name, value)
             return super().store(frame, options)
-        finally:
-            settings.set(_FREE_SHUFFLES, earlier)
 
 
 def stored(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
