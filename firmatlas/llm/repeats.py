@@ -37,7 +37,7 @@ from firmatlas.llm.arrays import (
     sums,
     words_at,
 )
-from firmatlas.llm.documents import one_per_id, texts_of
+from firmatlas.llm.documents import one_per_id, per_document, texts_of
 from firmatlas.llm.run_index import RunIndex
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
 from firmatlas.llm.words import Texts
@@ -85,10 +85,10 @@ def cut_repeats(documents: DataFrame, min_length: int = 400, crowded_from: int =
     """
     documents = one_per_id(documents)
     spans = repeated_spans(documents, min_length, crowded_from)
-    rows = documents.selectExpr("doc_id", "struct(*) AS row", "binary(coalesce(text, '')) AS data")
+    rows = documents.selectExpr("doc_id", "struct(*) AS row")
     return (
-        rows.join(spans, "doc_id", "left")
-        .withColumn("spans", F.expr("coalesce(spans, array())"))
+        rows.join(per_document(spans), "doc_id", "left")
+        .selectExpr("row", "coalesce(spans, array()) AS spans", "binary(coalesce(row.text, '')) AS data")
         .selectExpr(
             "row",
             "spans",
@@ -131,28 +131,30 @@ def _repeated_windows(
         copied = crowded.where("count > 1").selectExpr(*all_windows)
         refined = _repeated_windows(crowded.drop("count"), length, anchor_lengths[1:], crowded_from, steps)
         marks = marks.unionByName(copied).unionByName(refined.join(copied, "id", "left_anti"))
-    places = passages.select("id", "start", "digest").join(marks.withColumnRenamed("id", "digest"), "digest")
+    places = passages.drop("data").join(marks.withColumnRenamed("id", "digest").hint("merge"), "digest")
     return places.selectExpr("id", "start + first AS first", "windows")
 
 
 def _passages(texts: DataFrame, length: int, anchor_length: int, crowded_from: int, steps: Steps) -> DataFrame:
     """The stored parts of the texts whose anchors repeat. A crowded one has no ``shard``."""
     key = f"id {texts.schema['id'].dataType.simpleString()}"
-    schema = f"{key}, first int, windows int, anchor long, periodic boolean"
     place = F.expr(f"shiftleft(xxhash64(id), {32 - _SHARD_BITS}) | shiftright(first, {_SHARD_BITS})")
+    # Crowded stretches stay apart so that equal ones can be counted, unless there is no longer anchor to try.
+    is_crowded, crowded_place = f"uses >= {crowded_from}", "0" if anchor_length == length else "anchor"
     with Steps(texts.sparkSession) as own:
-        anchored = map_slices(texts, partial(_anchor_windows, length, anchor_length), schema, "data", _SCANNED_BYTES)
-        stretches = own.store(anchored)
-        anchors = (
+        find = partial(_anchor_windows, length, anchor_length)
+        schema = f"{key}, anchor long, first int, windows int, period int, times int"
+        stretches = own.store(map_slices(texts, find, schema, "data", _SCANNED_BYTES))
+        anchors = own.store(
             stretches.groupBy("anchor")
-            .agg(F.count("*").alias("uses"), F.bool_or("periodic").alias("periodic"), F.min(place).alias("place"))
-            .where("uses > 1 OR periodic")
-            .selectExpr("anchor", "place", f"uses >= {crowded_from} AS crowded")
+            .agg(F.count("*").alias("uses"), F.sum("times").alias("times"), F.min(place).alias("place"))
+            .where("times > 1")
+            .selectExpr("anchor", f"if({is_crowded}, {crowded_place}, place) AS place", f"{is_crowded} AS crowded")
         )
-        listed = F.expr("sort_array(collect_list(struct(first, windows, place, crowded))) AS stretches")
-        suspects = own.store(stretches.join(anchors, "anchor").groupBy("id").agg(listed))
-        schema = f"{key}, start long, shard long, data binary"
-        passages = map_slices(texts.join(suspects, "id"), partial(_cut_passages, length), schema, "data", _SCANNED_BYTES)
+        listed = F.expr("collect_list(struct(first, windows, period, times, place, crowded)) AS stretches")
+        suspects = own.store(stretches.join(anchors.hint("shuffle_hash"), "anchor").groupBy("id").agg(listed))
+        cut, schema = partial(_cut_passages, length), f"{key}, start long, shard long, data binary"
+        passages = map_slices(texts.join(per_document(suspects), "id"), cut, schema, "data", _SCANNED_BYTES)
         return steps.store(passages.withColumn("digest", F.expr("substring(unhex(sha2(data, 256)), 1, 16)")))
 
 
@@ -170,15 +172,20 @@ def _anchor_windows(length: int, anchor_length: int, rows: pa.RecordBatch) -> Co
     anchors, starts = np.zeros(len(first), np.uint64), chosen[first].astype(np.int64)
     for offset in range(0, anchor_length, 8):
         anchors = mix(anchors ^ (words[starts + offset] & FIRST_BYTES[min(anchor_length - offset, 8)]))
-    # Periodic text picks the same anchor again in every period; that is one stretch.
-    bounds = run_offsets(changes(text, anchors))
+    # Periodic text picks the same anchors again in every period. Evenly spaced like stretches share a row.
+    order = np.lexsort((anchors, text))
+    text, anchors, first, windows = text[order], anchors[order], first[order], windows[order]
+    unlike = changes(text, anchors, windows)
+    period = np.diff(first, prepend=0) * ~unlike
+    bounds = run_offsets(unlike | changes(period) & ~np.roll(unlike, 1))
     opening = bounds[:-1]
     return {
         "id": rows["id"].take(text[opening]),
-        "first": first[opening] - texts.offsets[text[opening]],
-        "windows": sums(windows, bounds),
         "anchor": anchors[opening].view(np.int64),
-        "periodic": np.diff(bounds) > 1,
+        "first": first[opening] - texts.offsets[text[opening]],
+        "windows": windows[opening],
+        "period": period[bounds[1:] - 1],
+        "times": np.diff(bounds),
     }
 
 
@@ -195,14 +202,21 @@ def _minimizers(words: np.ndarray, choices: int) -> np.ndarray:
 def _cut_passages(length: int, rows: pa.RecordBatch) -> Columns:
     texts = Texts.of(rows["data"])
     counts, stretches = struct_lists(rows["stretches"])
-    text, (first, windows, place, crowded) = owners(counts), stretches.values()
-    opens = changes(text, place, crowded) | crowded
+    entry = owners(stretches["times"])
+    text, first = owners(counts)[entry], stretches["first"][entry]
+    first = first + ranges(0, stretches["times"]) * stretches["period"][entry]
+    order = np.lexsort((first, text))
+    text, first = text[order], first[order]
+    windows, place, crowded = (stretches[name][entry[order]] for name in ("windows", "place", "crowded"))
+
+    opens = changes(text, place, crowded)
     opens[1:] |= first[1:] != (first + windows)[:-1]
     bounds = run_offsets(opens)
     joined = sums(windows, bounds)
     parts = -(-joined // _PASSAGE_WINDOWS)
     opening, skipped = np.repeat(bounds[:-1], parts), ranges(0, parts) * _PASSAGE_WINDOWS
-    start, sizes = first[opening] + skipped, np.minimum(np.repeat(joined, parts) - skipped, _PASSAGE_WINDOWS) + length - 1
+    start = first[opening] + skipped
+    sizes = np.minimum(np.repeat(joined, parts) - skipped, _PASSAGE_WINDOWS) + length - 1
     positions = (texts.offsets[text[opening]] + start).tolist()
     data = np.concatenate([texts.data[at : at + size] for at, size in zip(positions, sizes.tolist())])
     return {
