@@ -68,16 +68,10 @@ class Commands:
         """Load, check, build, report and publish a landing folder's newest complete month, if it is new."""
         options, deliveries = self.options, landed_deliveries(self.spark, self.options.landing)
         settings = UpdateOptions(self._default_case, options.town, options.population_year, options.database)
-        failures = []
-        for month in sorted(options.months or []) or [None]:
-            outcome = update_from_deliveries(self._warehouse, deliveries, month, settings, self._given_tables)
-            if outcome.reason:
-                failures.append(f"{outcome.month} is not published: {outcome.reason}")
-            elif outcome.status == "published":
-                print(f"Built {outcome.month}.")
-            else:
-                print("There is no newer complete month.")
-        if failures:
+        outcomes = [*update_from_deliveries(self._warehouse, deliveries, options.months, settings, self._given_tables)]
+        built = [month for month, status, _ in outcomes if status == "published"]
+        print(f"Built {', '.join(built)}." if built else "No month was built.")
+        if failures := [f"{month} is not published: {reason}" for month, _, reason in outcomes if reason]:
             raise CheckFailed("; ".join(failures))
 
     def refresh_statistics(self) -> None:

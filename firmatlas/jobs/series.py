@@ -163,15 +163,17 @@ def refresh(
     return month
 
 
-def expire_raw_months(warehouse: Warehouse, kept: int = RAW_MONTHS_KEPT) -> list[str]:
+def expire_raw_months(warehouse: Warehouse, kept: int = RAW_MONTHS_KEPT, up_to: str | None = None) -> list[str]:
     """Drop all but the newest months from the raw tables, never from the series, and return those dropped.
 
+    Months after ``up_to`` are still to be processed, so they neither expire nor count.
     Files that this run wrote are deleted. The folders of earlier runs are logged, for an operator to delete.
     """
     if kept < 1:
         raise ValueError("at least one raw month must be kept")
     names = [name for name in map(raw_table, ENTITY_FIELDS) if name in warehouse.table_names()]
-    expired = sorted({month for name in names for month in warehouse.partitions(name)})[:-kept]
+    stored = {month for name in names for month in warehouse.partitions(name)}
+    expired = sorted(month for month in stored if month <= (up_to or month))[:-kept]
     if expired:
         warehouse.publish(*(warehouse.current(name).emptied(expired) for name in names))
     warehouse.tidy()

@@ -1,6 +1,7 @@
 """The whole monthly cycle, from landed files to published marts, for a scheduler to run as often as it likes."""
 
 import logging
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from firmatlas.jobs.side_tables import edition
 from firmatlas.operators.side_sources import GZIPPED_TABLES, STATISTICS
 from firmatlas.registry import Directories, Registry, built_registry
 from firmatlas.session import concurrently
+from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
 
@@ -43,7 +45,7 @@ class UpdateOptions:
 class Outcome(NamedTuple):
     """``status`` is 'published', 'nothing_new', 'incomplete', 'refused' or 'failed_check'."""
 
-    month: str | None
+    month: str
     status: str
     reason: str = ""
 
@@ -51,43 +53,29 @@ class Outcome(NamedTuple):
 def update_from_deliveries(
     warehouse: Warehouse,
     deliveries: DataFrame,
-    month: str | None = None,
+    months: Collection[str] | None = None,
     options: UpdateOptions = UpdateOptions(),
     tables: SourceTables | None = None,
-) -> Outcome:
-    """Load, check, build, report and publish a month, by default the newest complete one.
+) -> Iterator[Outcome]:
+    """Load the months, by default the newest complete one, then check, build, report and publish each in turn.
 
     Only a month after the last processed one writes anything, and a bad one leaves that month's tables in place.
-    The month counts as processed at the very end, so a stopped run is done again, except for what it had loaded.
+    A month counts as processed at the very end, so a stopped run is done again, except for what it had loaded.
     ``tables`` may supply the directories and statistics that are not delivered.
     """
-    complete = complete_months(deliveries)
-    month = month or max(complete, default=None)
-    if month is None or month <= warehouse.notes.get("processed_month", ""):
-        return Outcome(month, "nothing_new")
-    if month not in complete:
-        return Outcome(month, "incomplete", "archives are missing")
-    tables = tables or SourceTables(warehouse.spark)
-    if lacking := _load(warehouse, deliveries, month, tables):
-        return Outcome(month, "refused", f"it cannot be built without {', '.join(lacking)}")
-
-    tables, case = with_loaded_tables(tables, warehouse, editions_at(warehouse, month)), options.case
-    if options.town:
-        towns = Directories(tables).towns
-        case = resolve_case(towns, case.activity, *options.town, case.supplier_codes, case.radius_km)
-    was_unfinished = warehouse.notes.get("unfinished", False)
-    try:
-        build_warehouse(warehouse, tables, month, case=case, population_year=options.population_year, gated=True)
-    except CheckFailed as failure:
-        # Nothing of the month was published, so the last good one is as usable as before.
-        if warehouse.notes.get("unfinished", False) != was_unfinished:
-            warehouse.publish(unfinished=was_unfinished)
-        return Outcome(month, "failed_check", str(failure))
-    _report(warehouse, tables, case)
-    publish_to_catalog(warehouse, options.database)
-    warehouse.publish(processed_month=month, catalog_database=options.database)
-    expire_raw_months(warehouse)
-    return Outcome(month, "published")
+    complete, processed = complete_months(deliveries), warehouse.notes.get("processed_month", "")
+    months, tables = complete[-1:] if months is None else sorted(set(months)), tables or SourceTables(warehouse.spark)
+    due = [month for month in months if month > processed and month in complete]
+    lacking = _load(warehouse, deliveries, due, tables) if due else {}
+    for month in months:
+        if month <= processed:
+            yield Outcome(month, "nothing_new")
+        elif month not in complete:
+            yield Outcome(month, "incomplete", "archives are missing")
+        elif lacking[month]:
+            yield Outcome(month, "refused", f"it cannot be built without {', '.join(lacking[month])}")
+        else:
+            yield _process(warehouse, month, tables, options)
 
 
 def refresh_statistics(warehouse: Warehouse, deliveries: DataFrame, tables: SourceTables | None = None) -> list[str]:
@@ -112,25 +100,56 @@ def refresh_statistics(warehouse: Warehouse, deliveries: DataFrame, tables: Sour
     return sorted(loaded)
 
 
-def _load(warehouse: Warehouse, deliveries: DataFrame, month: str, tables: SourceTables) -> list[str]:
-    """Load the month's archives and the side files up to it. Returns what a build needs and does not have."""
-    refused = load_archives(warehouse, deliveries, month).where("NOT published").select("entity").distinct().collect()
-    entries = load_side_tables(warehouse, deliveries.where(f"month <= {literal(month)}"), GZIPPED_TABLES + STATISTICS)
-    broken = {entry.table_name for entry in entries if entry.month == month and entry.status != "published"}
+def _load(warehouse: Warehouse, deliveries: DataFrame, months: list[str], tables: SourceTables) -> dict[str, list[str]]:
+    """Load the months' archives and the side files up to them. Returns what each build needs and does not have."""
+    manifest = load_archives(warehouse, deliveries, months)
+    refused = manifest.where("NOT published").select("month", "entity").collect()
+    side_files = deliveries.where(f"month <= {literal(months[-1])}")
+    entries = load_side_tables(warehouse, side_files, GZIPPED_TABLES + STATISTICS)
+    refused += [entry[:2] for entry in entries if entry.status != "published" and entry.table_name in GZIPPED_TABLES]
     # In a folder of source tables, metro regions are a column of the towns.
-    given = {name for name in GZIPPED_TABLES if ("municipio" if name == "regioes_metropolitanas" else name) in tables}
-    usable = {name for name in GZIPPED_TABLES if name in given or edition(warehouse, name, month)} - broken
-    return sorted([*(row.entity for row in refused), *(name for name in GZIPPED_TABLES if name not in usable)])
-
-
-def _report(warehouse: Warehouse, tables: SourceTables, case: Case) -> None:
-    """Record the findings on the month's rows and on its tables, and write the case study with them."""
-    built = built_registry(warehouse, tables)
-    source = Registry(tables, built.month)
-    audit = audit_stored_tables(warehouse).selectExpr("*", f"{literal(built.month)} AS month")
-    findings = [partial(run_checks, warehouse, source), partial(warehouse.write, TABLE_AUDIT, audit, "month")]
-    run, _ = concurrently(warehouse.spark, findings)
-    record_run(warehouse, source, run)
-    path = str(warehouse.root / "reports" / f"case-{built.month}-{warehouse.version}.md")
-    write_case_study(built, case, path, run.results)
-    log.info("the case study of %s is at %s", built.month, path)
+    needed = [name for name in GZIPPED_TABLES if name.replace("regioes_metropolitanas", "municipio") not in tables]
+
+    def lacking(month: str) -> list[str]:
+        never_loaded = {name for name in needed if not edition(warehouse, name, month)}
+        return sorted(never_loaded.union(name for own, name in refused if own == month))
+
+    return {month: lacking(month) for month in months}
+
+
+def _process(warehouse: Warehouse, month: str, tables: SourceTables, options: UpdateOptions) -> Outcome:
+    tables, case = with_loaded_tables(tables, warehouse, editions_at(warehouse, month)), options.case
+    # Nearly every step looks towns up, so they are put together once.
+    tables = tables.replacing(municipio=materialize(tables["municipio"]))
+    if options.town:
+        towns = Directories(tables).towns
+        case = resolve_case(towns, case.activity, *options.town, case.supplier_codes, case.radius_km)
+    was_unfinished = warehouse.notes.get("unfinished", False)
+    try:
+        build_warehouse(warehouse, tables, month, case=case, population_year=options.population_year, gated=True)
+    except CheckFailed as failure:
+        # Nothing of the month was published, so the last good one is as usable as before.
+        if warehouse.notes.get("unfinished", False) != was_unfinished:
+            warehouse.publish(unfinished=was_unfinished)
+        return Outcome(month, "failed_check", str(failure))
+    audit = audit_stored_tables(warehouse).selectExpr("*", f"{literal(month)} AS month")
+    concurrently(
+        warehouse.spark,
+        [
+            partial(_report, warehouse, Registry(tables, month), case),
+            partial(warehouse.write, TABLE_AUDIT, audit, "month"),
+            partial(publish_to_catalog, warehouse, options.database),
+        ],
+    )
+    warehouse.publish(processed_month=month, catalog_database=options.database)
+    expire_raw_months(warehouse, up_to=month)
+    return Outcome(month, "published")
+
+
+def _report(warehouse: Warehouse, source: Registry, case: Case) -> None:
+    """Record the findings on the month's rows, and write the case study with them."""
+    run = run_checks(warehouse, source)
+    path = str(warehouse.root / "reports" / f"case-{source.month}-{warehouse.version}.md")
+    study = partial(write_case_study, built_registry(warehouse, source.tables), case, path, run.results)
+    concurrently(warehouse.spark, [study, partial(record_run, warehouse, source, run)])
+    log.info("the case study of %s is at %s", source.month, path)

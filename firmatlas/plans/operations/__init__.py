@@ -1,5 +1,7 @@
 """Running the warehouse: the monthly cycle and its build, refreshes, backfills and publication."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.expressions import aliased, array_of, literal, named, one_of
@@ -14,7 +16,7 @@ from firmatlas.sources.declared import TABLE_SCHEMAS
 from firmatlas.sources.deliveries import merged_deliveries, stored_deliveries, stored_records
 from firmatlas.sources.schemas import SITES
 from firmatlas.sources.tables import SourceTables
-from firmatlas.sources.warehouse import Warehouse
+from firmatlas.sources.warehouse import Draft, Warehouse
 
 # Totals that show at a glance which registry month, directory and statistics a table was built from.
 SUMMED = ("actives", "hub_actives", "population", "residents")
@@ -74,11 +76,14 @@ def update_from_landing(spark: SparkSession, data_dir: str, database: str = "fir
     """Run the monthly cycle for each landed month in turn, and measure the 18 stored tables after every run."""
     warehouse, tables = Warehouse.scratch(spark), SourceTables(spark, data_dir)
     archives, side_files = (stored_deliveries(tables[name]) for name in ("remessas", "anexos"))
-    deliveries, rows = merged_deliveries(archives, side_files), []
-    for [month] in sorted(archives.select("month").distinct().collect()):
-        outcome = update.update_from_deliveries(warehouse, deliveries, month, update.UpdateOptions(database=database))
-        sizes = _measured(warehouse)
-        state = outcome.status, warehouse.notes.get("built_month"), warehouse.notes.get("built_as_of")
+    months, rows = [row.month for row in archives.select("month").distinct().collect()], []
+    deliveries, options = merged_deliveries(archives, side_files), update.UpdateOptions(database=database)
+    # Written files never change, so tables that an update left in place need not be measured again.
+    measure = cache(partial(_measured, warehouse))
+    for month, status, _ in update.update_from_deliveries(warehouse, deliveries, months, options):
+        stored = tuple(warehouse.current(name) for name in warehouse.table_names() if name in TABLE_SCHEMAS)
+        sizes = measure(stored) if stored else {}
+        state = status, warehouse.notes.get("built_month"), warehouse.notes.get("built_as_of")
         rows += [(month, name, *state, *sizes.get(name, (0, *[None] * len(SUMMED)))) for name in TABLE_SCHEMAS]
     labels = dict.fromkeys(("month", "table_name", "status", "current_month"), "string")
     return constant_rows(spark, rows, **labels, as_of="date", **dict.fromkeys(("row_count", *SUMMED), "bigint"))
@@ -101,10 +106,11 @@ def refresh_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _measured(warehouse: Warehouse) -> dict[str, tuple]:
-    """The number of rows and the sums of ``SUMMED`` of each built table."""
-    totals = {
-        name: rows.selectExpr("count(*)", *aliased(**{c: f"sum({c})" if c in rows.columns else "NULL" for c in SUMMED}))
-        for name, rows in ((name, warehouse.read(name)) for name in warehouse.table_names() if name in TABLE_SCHEMAS)
-    }
-    return {row.table_name: row[1:] for row in per_table(totals).collect()} if totals else {}
+def _measured(warehouse: Warehouse, tables: tuple[Draft, ...]) -> dict[str, tuple]:
+    """The number of rows and the sums of ``SUMMED`` of each table."""
+
+    def totals(table: Draft) -> DataFrame:
+        sums = {name: f"sum({name})" if name in table.schema.names else "bigint(NULL)" for name in SUMMED}
+        return warehouse.read(table).selectExpr(*aliased(row_count="count(*)", **sums))
+
+    return {row.table_name: row[1:] for row in per_table({table.name: totals(table) for table in tables}).collect()}

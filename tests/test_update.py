@@ -31,7 +31,8 @@ def test_good_months_are_published_and_bad_ones_change_no_table(spark, warehouse
         return cli.main([name, "--warehouse", str(warehouse.root), *arguments])
 
     def run(month: str, files: dict[str, bytes]) -> tuple[str, str]:
-        return update.update_from_deliveries(reopened(warehouse), land(month, files), month, OPTIONS)[1:]
+        [outcome] = update.update_from_deliveries(reopened(warehouse), land(month, files), [month], OPTIONS)
+        return outcome[1:]
 
     october, november = (month_archives(month, registry_rows(month)) for month in (OCTOBER, NOVEMBER))
     sides = side_files(market.folder)
