@@ -59,11 +59,13 @@ def build_warehouse(
         log.warning("the summary series already holds a month later than %s", registry.month)
     warehouse.publish(unfinished=True)
 
+    # Both the fact and its control totals join the companies, so their records are chosen first, and once.
+    companies = registry.companies
     sources = {ENRICHED_TABLE: registry.enriched, **_directory_tables(registry)}
     expected, _, *written = concurrently(
         warehouse.spark,
         [
-            lambda: materialize(expected_totals(registry)),
+            lambda: materialize(expected_totals(registry, companies)),
             lambda: registry.directories.store("employment_cells"),
             *_writes(warehouse, sources),
         ],
@@ -107,11 +109,9 @@ def rebuild_statistics(warehouse: Warehouse, tables: SourceTables) -> None:
     warehouse.publish(*written, unfinished=False, built_editions=tables.editions)
 
 
-def expected_totals(registry: Registry) -> DataFrame:
+def expected_totals(registry: Registry, companies: DataFrame) -> DataFrame:
     known, forms = registry.directories, registry.code_list("naturezas")
-    return reconciliation.source_totals(
-        registry.sites, registry.companies, forms, known.towns, known.activities, registry.as_of
-    )
+    return reconciliation.source_totals(registry.sites, companies, forms, known.towns, known.activities, registry.as_of)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,7 @@ from firmatlas.operators.directories import classified_values
 from firmatlas.operators.frames import per_table, stacked
 from firmatlas.operators.market_audit import expected_market_pairs, with_missing_flag
 from firmatlas.operators.source_quality import conversion_loss, freshness, snapshot_calendar
-from firmatlas.operators.staging import best_company_records
+from firmatlas.operators.staging import company_records
 from firmatlas.operators.table_audit import EXPECTATIONS, audit_tables
 from firmatlas.registry import EVERY_MONTH, SUMMARY_TABLE, Registry
 from firmatlas.sources.schemas import COMPANIES, ENTITY_FIELDS, REGIME, REGISTRY_TABLES, SITES
@@ -77,7 +77,7 @@ def conversion_losses(registry: Registry) -> DataFrame:
 
     typed_columns = [
         (registry.raw(SITES), {"ind_matriz_filial": "integer", "situacao": "integer", **dates_of(SITES)}),
-        (best_company_records(registry.raw(COMPANIES)), {"capital_soc": "money", "porte": "integer"}),
+        (company_records(registry.raw(COMPANIES)), {"capital_soc": "money", "porte": "integer"}),
         (registry.raw(REGIME), dates_of(REGIME)),
     ]
     return stacked(conversion_loss(raw, kinds) for raw, kinds in typed_columns)

@@ -12,7 +12,6 @@ from firmatlas.functions.expressions import named
 from firmatlas.functions.identifiers import looks_like_id
 from firmatlas.jobs import markdown
 from firmatlas.operators.employment import cells_beside_actives
-from firmatlas.operators.exploration import root_profiles
 from firmatlas.operators.facts import with_as_of
 from firmatlas.operators.flat import STRATUM
 from firmatlas.operators.frames import stacked
@@ -50,7 +49,10 @@ def audit_rules(registry: Registry, report_path: str) -> DataFrame:
         return materialize(with_receipts(_tally(joined, rules), rules))
 
     with Scratch(registry.spark) as scratch:
-        joined = registry.joined_once(scratch, without=TEXT_COLUMNS)
+        staged = registry.staged_once(scratch)
+        steps = partial(staged.joined_once, scratch, TEXT_COLUMNS), partial(scratch.store, staged.root_profiles)
+        joined, profiles = concurrently(registry.spark, steps)
+        joined.root_profiles = profiles
         tallies = (partial(store_tally, joined, rules) for rules in _by_subject(ALL_RULES))
         results = stacked(concurrently(registry.spark, tallies))
     totals = scorecard(results)
@@ -122,13 +124,12 @@ def _secondary_codes(registry: Registry) -> DataFrame:
 
 def _regime_rows(registry: Registry) -> DataFrame:
     companies = registry.companies.selectExpr("root", "month", "form_code", "size_code", "true AS has_company")
-    rows = attach(registry.regime, [root_profiles(registry.sites), companies])
+    rows = attach(registry.regime, [registry.root_profiles, companies])
     return with_as_of(rows, registry.as_of_by_month)
 
 
 def _branches(registry: Registry) -> DataFrame:
-    head_offices = root_profiles(registry.sites.where("is_head_office"))
-    ended = head_offices.where(f"closed_head_offices > 0 OR head_status <> {codes.ACTIVE}")
+    ended = registry.root_profiles.where(f"closed_head_offices > 0 OR head_status <> {codes.ACTIVE}")
     return attach(registry.sites.where(f"site_type = {codes.BRANCH}"), [ended])
 
 
@@ -172,6 +173,6 @@ SUBJECT_ROWS: dict[Subject, Callable[[Registry], DataFrame]] = {
     Subject.DIRECTORY_GRAIN: _directory_grains,
     Subject.COMPANY: lambda registry: registry.companies,
     Subject.SITE_IDENTITY: lambda registry: with_id_fault(registry.facts(company=True)),
-    Subject.ROOT: lambda registry: root_profiles(registry.sites),
+    Subject.ROOT: lambda registry: registry.root_profiles,
     Subject.REGIME_GRAIN: lambda registry: table_grains({"simples": (registry.regime, ["root"])}),
 }

@@ -1,6 +1,7 @@
 """Auditing the flat table: a second derivation to compare it with, and an account of what it loses."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,8 @@ from firmatlas.operators.facts import with_directory_keys, with_form
 from firmatlas.operators.flat import ACTIVE_LABEL, INACTIVE_LABEL, PLACE_LABELS
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.joins import attach, lookup
-from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, best_company_records
+from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, company_records
+from firmatlas.session import concurrently
 from firmatlas.sources.schemas import MONTH
 
 
@@ -39,12 +41,14 @@ def flat_from_raw(
     as_of_by_month: dict,
 ) -> DataFrame:
     """The flat table as an analyst would derive it by hand: no staging, and codes matched as numbers."""
+    guesses = (partial(numeric_if_whole_column_is, raw, "cnpj_raiz") for raw in (raw_sites, raw_companies))
+    site_root, company_root = concurrently(raw_sites.sparkSession, guesses)
     is_active = f"{integer('situacao')} = {codes.ACTIVE}"
     days = f"datediff(cast({mapped(MONTH, as_of_by_month)} AS date), {date('dat_inicio_atividade')})"
     sites = raw_sites.selectExpr(
         *aliased(
             month=MONTH,
-            company=numeric_if_whole_column_is(raw_sites, "cnpj_raiz"),
+            company=site_root,
             root=ROOT,
             site_id=SITE_ID,
             trade_name="nome_fantasia",
@@ -56,7 +60,7 @@ def flat_from_raw(
             age=f"CASE WHEN {is_active} THEN round({days} / {literal(DAYS_PER_YEAR)}, 1) END",
         )
     )
-    companies = best_company_records(raw_companies, numeric_if_whole_column_is(raw_companies, "cnpj_raiz")).selectExpr(
+    companies = company_records(raw_companies, company_root).selectExpr(
         "month",
         "root AS company",
         "razao_social",
@@ -126,7 +130,7 @@ def flat_losses(
             town_code=code("municipio", 4),
         )
     )
-    companies = best_company_records(raw_companies).selectExpr(
+    companies = company_records(raw_companies).selectExpr(
         "month", "root", "razao_social", f"{FORM_CODE} AS form_code", "true AS has_company"
     )
     name = "coalesce(nome_fantasia, razao_social)"

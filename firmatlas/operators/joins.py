@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from firmatlas.functions.expressions import named, one_of
 
 DIRECTORY_BYTES = 32 << 20
+# The stored bytes of details that one task may hold as a hash table.
+HASHED_BYTES = 32 << 20
+MOST_SALTS = 1024
 
 SAMPLE_FRACTION = 0.01
 # Keys seen less often than this in the sample have too few rows to slow a task down.
@@ -48,18 +51,22 @@ def attach(
     """Left-join tables that grow with the registry and have one row per ``key`` and month.
 
     They are broadcast if they, or the keys that they were ``limited_to``, are within the limit.
-    Otherwise rows are shuffled once on the key, except those of hot keys: these stay where they are
-    and meet a broadcast of their own few details. The split decides only where a row is joined,
-    never what it is joined to.
+    Otherwise rows are scanned and shuffled once. Those of a hot key are salted with the partition they
+    come from, and meet a copy of their details there. That decides only where a row is joined, never
+    what it is joined to. Details that fit a task's memory are hashed, so the wide rows are not sorted.
     """
     if all(map(within_broadcast_limit, details if limited_to is None else [limited_to])):
-        return _left_joined(rows, details, key, "broadcast")
+        return _left_joined(rows, details, [key, "month"], "broadcast")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if sum(map(source_bytes, details)) <= partitions * HASHED_BYTES else "merge"
     hot = hot_keys(rows, key)
     if not hot:
-        return _left_joined(rows, details, key, "merge")
-    is_hot = f"coalesce({one_of(key, hot)}, {None in hot} AND {key} IS NULL)"
-    spread_out = _left_joined(rows.where(is_hot), (detail.where(is_hot) for detail in details), key, "broadcast")
-    return _left_joined(rows.where(f"NOT {is_hot}"), details, key, "merge").unionByName(spread_out)
+        return _left_joined(rows, details, [key, "month"], strategy)
+    is_hot, salts = f"coalesce({one_of(key, hot)}, {None in hot} AND {key} IS NULL)", min(partitions, MOST_SALTS)
+    salted = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS salt")
+    copies = f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0))) AS salt"
+    copied = (detail.selectExpr("*", copies) for detail in details)
+    return _left_joined(salted, copied, [key, "month", "salt"], strategy).drop("salt")
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
@@ -78,6 +85,6 @@ def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
     return [row[key] for row in counts[1:] if row.seen * most_hot_keys > counts[0].seen]
 
 
-def _left_joined(rows: DataFrame, details: Iterable[DataFrame], key: str, strategy: str) -> DataFrame:
+def _left_joined(rows: DataFrame, details: Iterable[DataFrame], keys: list[str], strategy: str) -> DataFrame:
     """The strategy is always named: Spark underrates a few columns of a wide table, and might broadcast them."""
-    return reduce(lambda joined, detail: joined.join(detail.hint(strategy), [key, "month"], "left"), details, rows)
+    return reduce(lambda joined, detail: joined.join(detail.hint(strategy), keys, "left"), details, rows)

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from firmatlas.codes import CODE_WIDTHS
 from firmatlas.functions.cleaning import clean, code, code_array, date, flag, integer, money
 from firmatlas.functions.expressions import aliased, literal, named
+from firmatlas.operators.joins import DIRECTORY_BYTES, source_bytes, within_broadcast_limit
 from firmatlas.sources.schemas import MONTH
+from firmatlas.sources.storage import materialize
 
 ROOT = code("cnpj_raiz", 8)
 SITE_ID = f"concat({ROOT}, {code('cnpj_ordem', 4)}, {code('cnpj_dv', 2)})"
@@ -75,9 +77,27 @@ def best_company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
     )
 
 
-def stage_companies(raw: DataFrame) -> DataFrame:
-    """One typed row per month and company root."""
-    return best_company_records(raw).selectExpr(
+def company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
+    """The same rows as ``best_company_records``, without sorting a large table for its few repeated roots.
+
+    A pass over the roots alone finds the repeated ones, by a hash whose collisions merely add some. If they are
+    few enough to broadcast, only their records are compared, and all others pass with the columns asked for.
+    """
+    if within_broadcast_limit(raw):
+        return best_company_records(raw, root)
+    keyed = raw.selectExpr(MONTH, f"{root} AS root", *COMPANY_TIE_BREAKS).where("root IS NOT NULL")
+    keyed = keyed.selectExpr("*", f"xxhash64(root, {MONTH}) AS root_hash")
+    repeated = materialize(keyed.groupBy("root_hash").count().where("count > 1").select("root_hash"))
+    if source_bytes(repeated) > DIRECTORY_BYTES:
+        return best_company_records(raw, root)
+    single, contested = (keyed.join(repeated.hint("broadcast"), "root_hash", how) for how in ("anti", "semi"))
+    unrivalled = single.selectExpr(f"{MONTH} AS month", "root", *COMPANY_TIE_BREAKS, "1L AS source_rows")
+    return unrivalled.unionByName(materialize(best_company_records(contested, "root")))
+
+
+def stage_companies(records: DataFrame) -> DataFrame:
+    """One typed row per month and company root, from the chosen ``company_records``."""
+    return records.selectExpr(
         "month",
         "root",
         *aliased(

@@ -110,7 +110,7 @@ def check_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         built = registry.joined_once(scratch, without=TEXT_COLUMNS)
         found = reconciliation.built_totals(built.fact(), built.summary(), built.strata())
-        return materialize(reconciliation.reconcile(expected_totals(registry), found))
+        return materialize(reconciliation.reconcile(expected_totals(registry, registry.companies), found))
 
 
 def check_built_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from firmatlas.errors import WarehouseUnfinished
 from firmatlas.functions.cleaning import code_array
 from firmatlas.functions.expressions import columns, one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
+from firmatlas.operators.exploration import root_profiles
 from firmatlas.operators.joins import within_broadcast_limit
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
 from firmatlas.sources.storage import Scratch, materialize
@@ -161,6 +162,12 @@ class Registry:
     def is_filtered(self) -> bool:
         return bool(self._conditions)
 
+    def staged_once(self, scratch: Scratch) -> "Registry":
+        """The same registry with its sites cleaned once and stored, for a job that reads no names from them."""
+        other = copy(self)
+        other.sites = scratch.store(self.sites.withColumns(columns(trade_name="''", secondary_text="''")))
+        return other
+
     def joined_once(self, scratch: Scratch, without: Sequence[str] = ()) -> "Registry":
         """The same registry with its enriched sites stored, less some columns, for a job that reads them often."""
         return self if self._enriched is not None else self.over(scratch.store(self.enriched().drop(*without)))
@@ -204,12 +211,16 @@ class Registry:
 
     @cached_property
     def companies(self) -> DataFrame:
-        return staging.stage_companies(self.raw(COMPANIES))
+        return staging.stage_companies(staging.company_records(self.raw(COMPANIES)))
 
     @cached_property
     def regime(self) -> DataFrame:
         return staging.stage_regime(self.raw(REGIME))
 
+    @cached_property
+    def root_profiles(self) -> DataFrame:
+        return root_profiles(self.sites)
+
     @property
     def keyed_sites(self) -> DataFrame:
         """Sites with their town and activity. Reaching them takes no shuffle of the registry."""
@@ -267,12 +278,12 @@ class Registry:
     def _with_owner(self, company: bool, regime: bool, per_root: Sequence[DataFrame]) -> DataFrame:
         """After a filter that leaves few roots, only their rows of the large tables are cleaned and reduced."""
         sites = self.keyed_sites
-        if self._conditions and company and not per_root and not within_broadcast_limit(self.companies):
+        if self._conditions and company and not per_root and not within_broadcast_limit(self.raw(COMPANIES)):
             roots = materialize(sites.select("root", "month").distinct())
             if within_broadcast_limit(roots):
-                companies = staging.stage_companies(staging.of_roots(self.raw(COMPANIES), roots))
+                records = staging.best_company_records(staging.of_roots(self.raw(COMPANIES), roots))
                 regimes = staging.stage_regime(staging.of_roots(self.raw(REGIME), roots)) if regime else None
-                return facts.with_owner(sites, companies, regimes, limited_to=roots)
+                return facts.with_owner(sites, staging.stage_companies(records), regimes, limited_to=roots)
         return facts.with_owner(sites, self.companies if company else None, self.regime if regime else None, per_root)
 
 

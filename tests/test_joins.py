@@ -30,7 +30,8 @@ def test_hot_and_null_keys_are_spread_and_joined_right(spark, setting, no_automa
     assert joined.drop_columns("task").sort_by("id") == rows.join(
         details, ["root", "month"], "left"
     ).toArrow().sort_by("id")
-    assert max(joined["task"].value_counts().field("counts").to_pylist()) < ROWS / 8
+    per_task = joined["task"].value_counts().field("counts").to_pylist()
+    assert len(per_task) >= 8 and max(per_task) < 2 * ROWS / len(per_task)
 
 
 def test_even_keys_are_not_hot(spark):
@@ -40,7 +41,14 @@ def test_even_keys_are_not_hot(spark):
 def test_sites_companies_and_regime_are_each_shuffled_once(spark, market_dir, no_automatic_broadcast):
     plan = physical_plan(star.fact_establishments(spark, market_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(root", plan)) == 3
-    assert not re.search(r"BroadcastHashJoin \[root", plan)
+    assert not re.search(r"BroadcastHashJoin \[root#|Sort", plan)
+
+
+@pytest.mark.parametrize("limit", [joins.DIRECTORY_BYTES, 0], ids=["few repeats", "too many to broadcast"])
+def test_comparing_only_repeated_roots_chooses_the_same_records(spark, dirty_dir, monkeypatch, setting, limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("firmatlas.operators.staging.DIRECTORY_BYTES", limit)
+    assert_matches_statement(Registry.every_month(spark, dirty_dir).companies, "stage_companies", dirty_dir)
 
 
 def test_a_directory_beyond_the_limit_is_not_broadcast(spark, market_dir, monkeypatch, no_automatic_broadcast):
@@ -56,10 +64,10 @@ def test_a_directory_beyond_the_limit_is_not_broadcast(spark, market_dir, monkey
         quality.check_duplicate_keys,
     ], ids=lambda q: q.__name__
 )
-def test_results_are_the_same_when_hot_keys_are_split_off(spark, dirty_dir, monkeypatch, no_automatic_broadcast, query):
+def test_results_are_the_same_when_hot_keys_are_salted(spark, dirty_dir, monkeypatch, no_automatic_broadcast, query):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     result = query(spark, dirty_dir)
-    assert re.search(r"BroadcastHashJoin \[(root|key_value)", physical_plan(result))
+    assert re.search(r"ShuffledHashJoin \[(root|key_value)[^]]*salt", physical_plan(result))
     assert_matches_statement(result, query.__name__, dirty_dir)
 
 
