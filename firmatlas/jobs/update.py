@@ -61,14 +61,17 @@ def update_from_deliveries(
 
     Only a month after the last processed one writes anything, and a bad one leaves that month's tables in place.
     A month counts as processed at the very end, so a stopped run is done again, except for what it had loaded.
-    ``tables`` may supply the directories and statistics that are not delivered.
+    ``tables`` may supply the directories and statistics that are not delivered. The work is done as the
+    outcomes are drawn, so a caller can look at the warehouse between two months.
     """
-    complete, processed = complete_months(deliveries), warehouse.notes.get("processed_month", "")
+    complete = complete_months(deliveries)
+    processed, built = (warehouse.notes.get(note, "") for note in ("processed_month", "built_month"))
     months, tables = complete[-1:] if months is None else sorted(set(months)), tables or SourceTables(warehouse.spark)
-    due = [month for month in months if month > processed and month in complete]
+    new = [month for month in months if month > processed and month >= built]
+    due = [month for month in new if month in complete]
     lacking = _load(warehouse, deliveries, due, tables) if due else {}
     for month in months:
-        if month <= processed:
+        if month not in new:
             yield Outcome(month, "nothing_new")
         elif month not in complete:
             yield Outcome(month, "incomplete", "archives are missing")
