@@ -31,8 +31,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice; a document that was nothing else goes."""
-    return remove_repeats(docs, min_length=400)
+    """Cut out every passage that occurs twice; a document that was nothing else goes.
+
+    A passage has 250 bytes or more, which fifty words of ordinary prose exceed.
+    """
+    return remove_repeats(docs, min_length=250)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
