@@ -4,7 +4,7 @@ import corpus_pipeline
 from firmatlas.llm.runtime import stored
 from tests.llm.corpus import edited, frame, prose
 
-PASSAGE, QUESTION = prose(100, 90), prose(101, 14)
+PASSAGE, QUESTION = prose(100, 51), prose(101, 14)
 CLEAN = [(number, prose(number, 150, language), language) for number, language in enumerate(["aa", "bb", "cc"] * 4)]
 # Made-up faults, one for each stage to find, and rows that must not trouble any of them.
 PLANTED = [
