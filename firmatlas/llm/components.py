@@ -14,7 +14,7 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     links meets only a partial aggregate and joins that Spark can split.
     """
     while True:
-        smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+        smallest = steps.store(links.groupBy("high").agg(F.min("low").alias("smallest")))
         hooked = links.join(smallest, "high").selectExpr(
             "if(low = smallest, high, low) AS node", "smallest AS target", "low != smallest AS moved"
         )

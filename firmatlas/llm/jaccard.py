@@ -11,6 +11,8 @@
 
 For classes, the probers are first verified against their pivots, and pairs that are then already connected are
 never formed. So a large group of near copies costs about one verification per member.
+
+Totals per list, circle or class are stored before they are joined back, since only then can Spark split a hot key.
 """
 
 import hashlib
@@ -86,13 +88,13 @@ class _Join:
         texts = texts_of(one_per_id(documents)).selectExpr("doc_id AS id", "binary(text) AS text")
         schema = "id long, size long, digest binary, bands array<struct<band int, slack long>>"
         self.sets = steps.store(self._mapped(texts, _describe_sets, schema))
-        unsettled = steps.store(self._unsettled(texts))
-        self.texts = steps.store(texts.join(unsettled, "id"))
-        self.seats = steps.store(_seats(steps.store(self._roles())))
+        copies = self.sets.where("size > 0").groupBy("digest")
+        self.representatives = steps.store(copies.agg(F.min("id").alias("set_id"), F.count("*").alias("copies")))
+        self.texts = steps.store(texts.join(per_document(steps.store(self._unsettled(texts))), "id"))
+        self.seats = steps.store(_seats(steps.store(self._roles()), steps))
 
     def members(self) -> DataFrame:
-        representatives = self.sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("set_id"))
-        members = self.sets.join(representatives, "digest", "left")
+        members = self.sets.join(self.representatives, "digest", "left")
         return members.selectExpr("id AS doc_id", "size AS n_shingles", "coalesce(set_id, id) AS set_id")
 
     def pivot_pairs(self) -> DataFrame:
@@ -112,15 +114,15 @@ class _Join:
         Both sets of a similar pair find each other, so only the one in the smaller class looks for the other.
         """
         classed = self.seats.join(stars, F.expr("id = high"), "left").withColumn("low", F.coalesce("low", "id"))
-        seats = classed.join(stars.groupBy("low").count(), "low", "left").selectExpr(
+        seats = classed.join(self.steps.store(stars.groupBy("low").count()), "low", "left").selectExpr(
             *_CIRCLE, "id", "probes > 0 AS probes", "posted", "struct(coalesce(count, 0) AS others, low) AS rank"
         )
         extremes = F.expr("min(rank) FILTER (WHERE probes) AS least"), F.expr("max(rank) FILTER (WHERE posted) AS most")
-        contested = seats.join(seats.groupBy(_CIRCLE).agg(*extremes).where("least < most"), _CIRCLE)
+        contested = seats.join(self.steps.store(seats.groupBy(_CIRCLE).agg(*extremes).where("least < most")), _CIRCLE)
         roles = {"probes": F.expr("probes AND rank < most"), "posted": F.expr("posted AND rank > least")}
         sketches = self._mapped(self.texts, _sketch_sets, "id long, band int, size long, sketch binary")
         live = contested.withColumns(roles).where("probes OR posted").join(sketches, ["id", "band"])
-        tiles = _tiles(self.steps.store(live.drop("least", "most")), self.tile_seats)
+        tiles = _tiles(self.steps.store(live.drop("least", "most")), self.tile_seats, self.steps)
         return map_partitions(tiles, partial(_filter_pairs, self.scheme), "low long, high long")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
@@ -145,9 +147,8 @@ class _Join:
             .count()
         )
         return (
-            self.sets.selectExpr("id", "digest", "inline(bands)")
-            .groupBy("digest", "band", "slack")
-            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+            self.sets.join(self.representatives.selectExpr("set_id AS id", "copies"), "id")
+            .selectExpr("id", "copies", "inline(bands)")
             .join(own, ["id", "copies", "band"], "left")
             .where("coalesce(count, 0) <= slack")
             .groupBy("id")
@@ -165,7 +166,7 @@ class _Join:
             .where("wholes > 0 AND wholes + deletions > 1")
         )
         costed = (
-            entries.join(lists, "subset")
+            entries.join(self.steps.store(lists).hint("shuffle_hash"), "subset")
             .groupBy("id", F.expr(f"int(key & {BAND}) AS band"))
             .agg(F.expr("collect_list(struct(segment, key, wholes, deletions)) AS entries"))
             .join(self.texts.selectExpr("id", "inline(bands)"), ["id", "band"])
@@ -174,7 +175,7 @@ class _Join:
         return map_slices(costed, partial(_allocate_probes, self.scheme), schema, "entries", _ALLOCATED_KEYS)
 
 
-def _seats(roles: DataFrame) -> DataFrame:
+def _seats(roles: DataFrame, steps: Steps) -> DataFrame:
     """Per circle and set: how many of its lists the set ``probes``, and whether it is ``posted`` in one."""
     weight = "if(posted, weight + (hash(id) & 65535) / 65536D, NULL)"
     lists = roles.groupBy("key").agg(
@@ -183,13 +184,14 @@ def _seats(roles: DataFrame) -> DataFrame:
         F.expr("int(log(8, count_if(posted))) AS scale"),
         F.bool_or("probes").alias("probed"),
     )
-    seated = roles.join(lists.where("probed"), "key").withColumn("band", F.expr(f"int(key & {BAND})"))
+    probed = steps.store(lists.where("probed").withColumn("band", F.expr(f"int(key & {BAND})")))
+    seated = roles.join(probed.hint("shuffle_hash"), "key")
     return seated.groupBy(*_CIRCLE, "pivot_weight", "id").agg(
         F.count_if("probes").alias("probes"), F.bool_or("posted").alias("posted")
     )
 
 
-def _tiles(seats: DataFrame, tile_seats: int) -> DataFrame:
+def _tiles(seats: DataFrame, tile_seats: int, steps: Steps) -> DataFrame:
     """Cut each circle into a grid, so that every prober meets every member in one tile of bounded size."""
     share = f"greatest(1 / {tile_seats}, length(sketch) / {_TILE_BYTES})"
     grids = seats.groupBy(_CIRCLE).agg(
@@ -199,9 +201,10 @@ def _tiles(seats: DataFrame, tile_seats: int) -> DataFrame:
     own_row = "transform(sequence(0, breadth - 1), x -> (pmod(xxhash64(id), height) AS y, x AS x, true))"
     own_column = "transform(sequence(0, height - 1), y -> (y AS y, pmod(xxhash64(id), breadth) AS x, false))"
     places = f"inline(if(probes, {own_row}, array()) || if(posted, {own_column}, array())) AS (y, x, probing)"
-    placed = seats.join(grids, _CIRCLE).selectExpr("*", places)
+    placed = seats.join(steps.store(grids), _CIRCLE).selectExpr("*", places)
     listed = F.expr("collect_list(struct(id, size, rank.others, rank.low, sketch, probing)) AS seats")
-    return placed.groupBy(*_CIRCLE, "y", "x").agg(listed).select("seats")
+    # Left to itself, Spark would keep a circle's tiles in the one task that joined them to their grid.
+    return placed.repartition(*_CIRCLE, "y", "x").groupBy(*_CIRCLE, "y", "x").agg(listed).select("seats")
 
 
 def _describe_sets(scheme: Partitioning, width: int, rows: pa.RecordBatch) -> Columns:
