@@ -24,7 +24,7 @@ from firmatlas.llm import simple8b
 from firmatlas.llm.arrays import as_byte_strings, as_lists, offsets_of, portions
 from firmatlas.llm.documents import one_per_id, texts_of
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, slices
-from firmatlas.llm.tokenizing import encoder_for, share_tokenizer
+from firmatlas.llm.tokenizing import share_tokenizer
 from firmatlas.sources.storage import Location
 
 MAGIC = b"S8BTOK01"
@@ -83,7 +83,7 @@ def write_token_files(
     def encoded(batches: Batches) -> Iterator[TokenFile]:
         parts = []
         for rows in slices(batches):
-            ids, offsets = encoder_for(tokenizer.value).encode(rows["text"])
+            ids, offsets = tokenizer.value.encoder.encode(rows["text"])
             coded = simple8b.encode(np.insert(ids, offsets[1:], end_id))
             parts.append(TokenFile(rows["doc_id"].to_numpy().copy(), offsets + np.arange(len(offsets)), coded))
             if sum(part.offsets[-1] for part in parts) >= file_ids:

@@ -1,8 +1,10 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import re
 from array import array
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -17,16 +19,42 @@ from firmatlas.llm.documents import texts_of
 from firmatlas.llm.runtime import Columns, map_slices
 from firmatlas.llm.words import SPACED, WHITE_SPACE, Words
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_WORD_BYTES = 16
 _STRINGS_PER_CALL = 256
+# The code points of the Latin, Greek and Cyrillic alphabets end here.
+_ALPHABETS_END = 0x500
+
+
+class _PlainWords:
+    """Takes a run of letters, with at most a stop or comma after it, straight to the tokenizer's model.
+
+    Most of a tokenizer's time goes into normalising and splitting. Their effect on each letter is asked for once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        pieces = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter)) for letter in letters}
+        self._spellings = {letter: own[0][0] for letter, own in pieces.items() if len(own) == 1}
+        self._endings = {ending: tokenizer.encode(ending, add_special_tokens=False).ids for ending in ("", ".", ",")}
+        self._tokenize = tokenizer.model.tokenize
+        self.alphabet = "".join(map(chr, self._spellings))
+        self._match = re.compile(f"([{self.alphabet}]+)([.,]?)").fullmatch
+
+    def encoded(self, word: bytes) -> bytes | None:
+        if not (parts := self._match(word.decode(errors="replace"))):
+            return None
+        tokens = self._tokenize(parts[1].translate(self._spellings))
+        return array("I", [token.id for token in tokens] + self._endings[parts[2]]).tobytes()
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
     A tokenizer that marks word ends and drops white space treats every word on its own. Then each distinct
-    word is encoded once, and short words are remembered for later texts.
+    word is encoded once, short words are remembered for later texts, and plain words take a shortcut if a trial
+    on the whole alphabet and on the added tokens shows that it changes nothing.
     """
 
     def __init__(self, definition: str):
@@ -34,7 +62,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = bool(marks_ends) and self._encoded([WHITE_SPACE]) == [b""]
+        self._by_word = bool(marks_ends and self._tokenizer.pre_tokenizer) and self._encoded([WHITE_SPACE]) == [b""]
+        self._plain = self._tried_shortcut() if self._by_word else None
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,14 +75,21 @@ class Encoder:
         lengths = np.diff(offsets)[words.ids]
         return ids[ranges(offsets[words.ids], lengths)], offsets_of(lengths)[words.offsets]
 
+    def _tried_shortcut(self) -> _PlainWords | None:
+        plain = _PlainWords(self._tokenizer)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        trials = [(word + ending).encode() for word in (plain.alphabet, *added) for ending in ("", ".", ",")]
+        agrees = all(plain.encoded(word) in (None, ids) for word, ids in zip(trials, self._encoded(trials)))
+        return plain if agrees else None
+
     def _encoded_words(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        missing = [number for number, ids in enumerate(found) if ids is None]
-        for number, ids in zip(missing, self._encoded([words[number] for number in missing])):
-            found[number] = ids
-            if len(self._remembered) < REMEMBERED_WORDS and len(words[number]) <= REMEMBERED_WORD_BYTES:
-                self._remembered[words[number]] = ids
-        return found
+        found, plain = list(map(self._remembered.get, words)), self._plain
+        new = {word: plain and plain.encoded(word) for word, ids in zip(words, found) if ids is None}
+        others = [word for word, ids in new.items() if ids is None]
+        new.update(zip(others, self._encoded(others)))
+        if len(self._remembered) < REMEMBERED_WORDS:
+            self._remembered.update(entry for entry in new.items() if len(entry[0]) <= REMEMBERED_WORD_BYTES)
+        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
 
     def _encoded(self, strings: list[bytes]) -> list[bytes]:
         decoded = (string.decode(errors="replace") for string in strings)
@@ -64,16 +100,22 @@ class Encoder:
         ]
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send the executors a tokenizer file of the submitting machine; its size does not depend on the data."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+@dataclass
+class SharedTokenizer:
+    """A worker keeps a broadcast, and so the encoder with its remembered words, until a task does not need it."""
+
+    definition: str
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """This worker's encoder, which outlives the task. Spark already runs a task on every core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[SharedTokenizer]:
+    """Send the executors a tokenizer file of the submitting machine; its size does not depend on the data."""
+    return spark.sparkContext.broadcast(SharedTokenizer(Path(path).read_text(encoding="utf-8")))
 
 
 def token_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -81,7 +123,7 @@ def token_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def count_tokens(rows: pa.RecordBatch) -> Columns:
-        _, offsets = encoder_for(tokenizer.value).encode(rows["text"])
+        _, offsets = tokenizer.value.encoder.encode(rows["text"])
         return {"doc_id": rows["doc_id"], "n_tokens": np.diff(offsets) + 1}
 
     return map_slices(texts_of(documents), count_tokens, "doc_id long, n_tokens long")

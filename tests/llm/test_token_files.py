@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -47,6 +48,10 @@ def test_escapes_keep_outliers_from_widening_their_neighbours():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     texts = [text or "" for _, text in odd_rows()] + ["a b\x85c  d's 's\n\n'll", "<|endof text|> <|startoftext|>x"]
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    for ending in ("", ".", ",", "..", "\u0301"):
+        shuffled = random.Random(ending).sample(letters, len(letters))
+        texts.append(" ".join(f"{one}{ending} {one}{other}{ending}" for one, other in zip(letters, shuffled)))
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         encoder = Encoder(file.read())
     expected = library_ids(texts, name)
