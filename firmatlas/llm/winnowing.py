@@ -15,8 +15,8 @@ from firmatlas.llm.documents import texts_of
 WORDS = r"\S+"
 CHARACTERS = r"[\p{L}\p{N}]"
 
-# Appending to an array copies it, so the rolling hash starts afresh after so many k-grams.
-_ROLL_LENGTH = 16
+# Appending to an array copies it, so the hash is rolled along lanes of so many k-grams, all lanes in step.
+_LANE_BITS = 5
 
 
 def winnow(text: Column, k: int = 5, window: int = 8, token: str = WORDS) -> Column:
@@ -41,25 +41,47 @@ def rolling_hashes(tokens: Column, k: int) -> Column:
             value = value.bitwiseXOR(_rotated(F.coalesce(F.get(tokens, start + place), F.lit(0)), k - 1 - place))
         return value
 
-    def rolled(done: Column, start: Column) -> Column:
-        leaving, entering = _rotated(F.get(tokens, start - 1), k), F.get(tokens, start + (k - 1))
-        return F.concat(done, F.array(_rotated(F.element_at(done, -1), 1).bitwiseXOR(leaving).bitwiseXOR(entering)))
+    def rolled(exchanges: Column) -> Column:
+        """Row ``s`` holds the hash of every lane's k-gram number ``s``."""
 
-    def roll(start: Column) -> Column:
-        return F.aggregate(_range(start + 1, F.least(start + _ROLL_LENGTH, count)), F.array(afresh(start)), rolled)
+        def advance(rows: Column, step: Column) -> Column:
+            def roll(value: Column, lane: Column) -> Column:
+                return _rotated(value, 1).bitwiseXOR(F.get(exchanges, F.shiftleft(lane, _LANE_BITS).bitwiseOR(step)))
 
-    count = _windows_in(tokens, k)
-    return F.flatten(F.transform(_range(F.lit(0), count, _ROLL_LENGTH), roll))
+            return F.concat(rows, F.array(F.transform(F.element_at(rows, -1), roll)))
+
+        first_row = F.transform(_range(count, lane_length), afresh)
+        return F.aggregate(_range(F.least(count, F.lit(lane_length)) - 1), F.array(first_row), advance, in_text_order)
+
+    def in_text_order(rows: Column) -> Column:
+        def read(at: Column) -> Column:
+            return F.get(F.get(rows, at.bitwiseAND(lane_length - 1)), F.shiftright(at, _LANE_BITS))
+
+        return F.transform(_range(count), read)
+
+    def exchange(leaving: Column, entering: Column) -> Column:
+        return _rotated(leaving, k).bitwiseXOR(entering)
+
+    count, lane_length = _windows_in(tokens, k), 1 << _LANE_BITS
+    return _let(F.zip_with(tokens, _without_first(tokens, k), exchange), rolled)
 
 
 def window_minima(hashes: Column, window: int) -> Column:
-    """The rightmost least hash of every window, once each, with its position."""
+    """The rightmost least hash of every window, once each, with its position.
 
-    def chosen(start: Column) -> Column:
-        backwards = F.array(*(F.get(hashes, start + place) for place in reversed(range(window))))
-        return start + window - _let(backwards, lambda own: F.array_position(own, F.array_min(own))).cast("int")
+    The winners of two spans give the winner of both together, so the spans double until they fill a window.
+    """
+
+    def winner(left: Column, right: Column) -> Column:
+        return F.when(F.get(hashes, right) <= F.get(hashes, left), right).otherwise(left)
+
+    def widened(winners: Column, shift: int) -> Column:
+        return _let(winners, lambda own: F.zip_with(own, _without_first(own, shift), winner))
 
-    positions = F.array_distinct(F.transform(_range(F.lit(0), _windows_in(hashes, window)), chosen))
+    winners, span = _range(F.size(hashes)), 1
+    while span < window:
+        winners, span = widened(winners, min(span, window - span)), min(2 * span, window)
+    positions = F.array_distinct(F.slice(winners, 1, _windows_in(hashes, window)))
     return F.transform(positions, lambda at: F.struct(F.get(hashes, at).alias("hash"), at.alias("position")))
 
 
@@ -96,8 +118,12 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
-def _range(start: Column, stop: Column, step: int = 1) -> Column:
-    return F.when(start < stop, F.sequence(start, stop - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
+def _range(stop: Column, step: int = 1) -> Column:
+    return F.when(stop > 0, F.sequence(F.lit(0), stop - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
+
+
+def _without_first(values: Column, count: int) -> Column:
+    return F.slice(values, count + 1, F.size(values))
 
 
 def _windows_in(values: Column, width: int) -> Column:
