@@ -11,6 +11,9 @@
 ``postings``        phrase and proximity search, and with it the overlap with a benchmark
 ``token_files``     token ids in Simple-8b files, and their reader
 ``packing``         training batches from the length buckets that need the least padding
+``periodic_runs``   stretches that repeat a few words over and over, by extensions on a grammar
+``url_filter``      URL rules, and character models that judge the URLs which no rule fits
+``prefix_trie``     the turns that conversations share, by union-find over sorted neighbours
 ==================  ==========================================================================
 
 ``queries`` applies each of them to a folder of tables.

@@ -12,16 +12,26 @@ from firmatlas.llm.jaccard import similarity_classes
 from firmatlas.llm.language import identify_languages, learn_languages
 from firmatlas.llm.lm_scoring import score_texts
 from firmatlas.llm.packing import pack_batches
+from firmatlas.llm.periodic_runs import periodic_runs
 from firmatlas.llm.postings import build_index, contamination, find_matches
+from firmatlas.llm.prefix_trie import build_prefix_trie, end_digests
 from firmatlas.llm.quality import learn_rules, score_quality
 from firmatlas.llm.repeats import cut_repeats
 from firmatlas.llm.token_files import read_token_files, write_token_files
 from firmatlas.llm.tokenizing import token_counts
+from firmatlas.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from firmatlas.sources.storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 GOOD_FROM = 0.3
+URL_RULES = (
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +121,31 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, ensemble).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
     )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by the longest fitting rule, else by character models of the ruled URLs."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the one that repeats most often, and digests of all and of the rest."""
+    # Products compare the exponents exactly, and of equal ones the first in the list stays.
+    keener = "if(best IS NULL OR run.length * best.period > best.length * run.period, run, best)"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    found = periodic_runs(documents, min_words=6, min_exponent=4)
+    return found.selectExpr("*", f"aggregate(runs, get(runs, 0), (best, run) -> {keener}) AS top").selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length div top.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    nodes, ends = build_prefix_trie(turns, conv_ids)
+    digested = nodes.join(end_digests(ends).hint("shuffle_hash"), ["conv_id", "depth"], "left")
+    return digested.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))

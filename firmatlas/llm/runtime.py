@@ -10,7 +10,8 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +79,18 @@ def map_slices(
     return map_partitions(frame, task, schema)
 
 
+def map_column(spark: SparkSession, function: Callable[[pa.Array], Any], texts: Column, kind: str) -> Column:
+    """Apply a function to the ``slices`` of one column. The rest of each row stays in the JVM."""
+    _ship_library(spark)
+
+    def run(values: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": values})])
+        return pa.concat_arrays([pa.array(function(part["text"])) for part in parts])
+
+    run.__name__ = function.__name__
+    return F.arrow_udf(run, kind)(texts)
+
+
 def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Whole rows, so many at a time that the column holds at most ``limit`` bytes or list elements.
 
