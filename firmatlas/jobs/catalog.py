@@ -17,6 +17,8 @@ from firmatlas.sources.warehouse import Draft, Warehouse
 DATABASE_NAME = re.compile("[A-Za-z_][A-Za-z0-9_]*")
 # A published view's comment: this, then the name of the table behind it.
 VIEW_OF = "Published by firmatlas from "
+# The view that names the one warehouse whose tables a database shows.
+OWNER_VIEW = "firmatlas_warehouse"
 
 
 def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str] | None = None) -> list[str]:
@@ -24,6 +26,7 @@ def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str
 
     Each name is a view of an external table. All new tables are created under names of their own before the
     first view is switched, and a failure switches the views back. No name is ever absent, and no file is touched.
+    A database belongs to the first warehouse that publishes in it; any other is refused, so tables never mix.
     """
     spark = warehouse.spark
     if not DATABASE_NAME.fullmatch(database):
@@ -34,13 +37,12 @@ def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str
     if unknown := sorted(set(chosen) - set(available)):
         raise ValueError(f"cannot publish {', '.join(unknown)}; the warehouse offers {', '.join(available)}")
     earlier = {name: _table_behind(spark, database, name) for name in chosen}
+    _claim(warehouse, database)
     renewed = {name: f"{name}_{uuid.uuid4().hex}" for name in chosen}
 
     drafts = concurrently(spark, (partial(_in_one_folder, warehouse, database, name) for name in chosen))
     # Until all views have moved, both the old and the new folders count as in use.
     warehouse.publish(*(draft.appended() for draft in drafts))
-    home = literal(str(warehouse.root / "catalog" / database))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
     with ExitStack() as undo:
         for name, draft in zip(chosen, drafts):
             table, location = f"`{database}`.{renewed[name]}", literal(str(warehouse.root / draft.folders[0]))
@@ -56,6 +58,16 @@ def publish_to_catalog(warehouse: Warehouse, database: str, tables: Sequence[str
     return chosen
 
 
+def _claim(warehouse: Warehouse, database: str) -> None:
+    """The catalog creates a view only once, so of two warehouses that start together exactly one finds its own name."""
+    spark, view, own = warehouse.spark, f"`{database}`.{OWNER_VIEW}", warehouse.root.uri()
+    home = literal(str(warehouse.root / "catalog" / database))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} COMMENT {literal(own)} AS SELECT {literal(own)} AS warehouse")
+    if (owner := spark.catalog.getTable(view).description) != own:
+        raise ValueError(f"{database} shows the warehouse at {owner}; publish {own} in a database of its own")
+
+
 def _table_behind(spark: SparkSession, database: str, name: str) -> str | None:
     if not spark.catalog.tableExists(f"`{database}`.{name}"):
         return None
