@@ -2,34 +2,35 @@
 
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from firmatlas.codes import UNKNOWN_KEY
 from firmatlas.functions.expressions import aliased, named
+from firmatlas.operators import border_search
 from firmatlas.operators.frames import stacked
-from firmatlas.operators.joins import lookup
 from firmatlas.sources.storage import materialize
 
+cloudpickle.register_pickle_by_value(border_search)
 
-def hops_to_nearest_provider(sites: DataFrame, towns: DataFrame, neighbours: DataFrame) -> DataFrame:
+ACTIVITY_BLOCKS = 32
+
+
+def hops_to_nearest_provider(
+    sites: DataFrame, towns: DataFrame, neighbours: DataFrame, blocks: int = ACTIVITY_BLOCKS
+) -> DataFrame:
     """Per served activity and town: the borders to cross to a town with an active site, and that town.
 
-    The registry is first reduced to distinct pairs of activity and town. A breadth-first search then runs for
-    all activities at once, one join per step. Borders are symmetric, so two levels suffice as its memory.
+    The registry is first reduced to distinct pairs of activity and town. The activities are dealt into ``blocks``,
+    each of which meets a copy of the borders and is searched in one task, to any depth. What a task holds is thus
+    bounded by the two directories, however many sites a town or an activity has.
     """
-    pair, borders = ["activity_key", "town_key"], materialize(neighbours)
     providers = sites.where(f"is_active AND town_key <> {UNKNOWN_KEY} AND activity_key <> {UNKNOWN_KEY}")
-    levels = [materialize(providers.selectExpr(*pair, "0 AS hops", "town_key AS nearest_town_key").distinct())]
-    while not levels[-1].isEmpty():
-        reached = (
-            lookup(levels[-1], borders, "town_key", "inner")
-            .groupBy("activity_key", *named(town_key="neighbour_key"))
-            .agg(*named(hops="min(hops) + 1", nearest_town_key="min(nearest_town_key)"))
-        )
-        levels.append(materialize(reached.join(stacked(levels[-2:]), pair, "left_anti")))
-    served = levels[0].selectExpr("collect_set(activity_key)").scalar()
-    wanted = towns.withColumn("served", served).selectExpr("explode(served) AS activity_key", "town_key")
-    return wanted.join(stacked(levels), pair, "left")
+    dealt = providers.selectExpr("activity_key", "town_key", f"pmod(hash(activity_key), {blocks}) AS block").distinct()
+    graph = stacked([neighbours, towns.select("town_key")])
+    copies = graph.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    schema = "activity_key int, town_key int, hops int, nearest_town_key int"
+    return dealt.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(border_search.nearest_providers, schema)
 
 
 def hub_centres(towns: DataFrame, hubs: DataFrame) -> DataFrame:
