@@ -5,13 +5,13 @@ and stocks are never added up across months.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
 from firmatlas.functions.arithmetic import ratio
 from firmatlas.functions.dates import first_day
-from firmatlas.functions.expressions import columns, literal, named, one_of
+from firmatlas.functions.expressions import columns, literal, named
 from firmatlas.operators.facts import stock_sums
 from firmatlas.operators.frames import spread
 from firmatlas.operators.joins import lookup
@@ -53,12 +53,14 @@ class Slice:
     """How to cut a metric: columns to group by, a time grain, and a filter.
 
     The filter may also use ``metric_time``, the date that the metric's rows are counted on. With a
-    grain, the result has a column ``period`` holding the first day of each period.
+    grain, the result has a column ``period`` holding the first day of each period. Groups that
+    differ in a column of ``apart``, which must be among ``by``, count as slices of their own.
     """
 
     by: Sequence[str] = ()
     grain: str | None = None
     where: str | Column = "true"
+    apart: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.grain not in (None, *GRAINS):
@@ -81,6 +83,7 @@ def stock_metrics(stock: DataFrame, metrics: Sequence[str], cut: Slice) -> DataF
     A period longer than a month shows its last month in which the filter finds rows; all groups
     share that month. For comparisons, each row also counts in the following calendar month as
     "previous", before filtering, so a filter on time does not hide the month compared with.
+    The rows are read once: all months are summed, and the last is picked among those sums.
     """
     cut.require_grain_from("month")
     roles = [{"metric_time": first_day("month"), "is_previous": "false"}]
@@ -89,12 +92,14 @@ def stock_metrics(stock: DataFrame, metrics: Sequence[str], cut: Slice) -> DataF
     else:
         roles.append({"metric_time": f"add_months({first_day('month')}, 1)", "is_previous": "true"})
         rows = stock.selectExpr("*", spread(roles))
-    if cut.grain != "month":
-        found = rows.where(cut.where).where("NOT is_previous")
-        last_months = found.groupBy(*cut.period).agg(*named(last="max(metric_time)")).collect()
-        rows = rows.where(one_of("metric_time", [period.last for period in last_months]))
     definitions = {**STOCK_METRICS, "present": "bool_or(NOT is_previous)"}
-    return _aggregate(rows, definitions, [*metrics, "present"], cut).where("present").drop("present")
+    by_month = replace(cut, by=[*cut.by, "metric_time"])
+    months = _aggregate(rows, definitions, [*metrics, "present"], by_month).where("present")
+    if cut.grain != "month":
+        periods = ", ".join([*(["period"] if cut.grain else []), *cut.apart])
+        recency = f"rank() OVER ({periods and f'PARTITION BY {periods}'} ORDER BY metric_time DESC)"
+        months = months.selectExpr("*", f"{recency} AS recency").where("recency = 1")
+    return months.drop("present", "metric_time", "recency")
 
 
 def event_metrics(sites: DataFrame, metrics: Sequence[str], cut: Slice) -> DataFrame:
