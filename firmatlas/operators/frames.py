@@ -1,5 +1,6 @@
 """Small building blocks shared by the other operators."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -58,6 +59,14 @@ def asserted(frame: DataFrame, condition: str, message: str) -> DataFrame:
     return frame.where(f"CASE WHEN ({condition}) IS FALSE THEN raise_error({literal(message)}) ELSE true END")
 
 
+def with_stage_break(frame: DataFrame) -> DataFrame:
+    """The same rows and partitions, but what follows is not fused with what precedes, nor filters pushed across.
+
+    A fused stage is one method. If that outgrows what the JVM compiles, every step of it copies the rows instead.
+    """
+    return frame.observe(f"break_{uuid.uuid4().hex}", F.count("*"))
+
+
 def require_none(offenders: DataFrame, message: str) -> None:
     """Fail now if there is any offending row. The row is not shown, as it may hold personal data."""
     if not offenders.isEmpty():
