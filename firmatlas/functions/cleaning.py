@@ -1,13 +1,17 @@
 """Reading raw text as clean text, codes, numbers and dates.
 
-Unreadable input becomes null and never fails a job. Every cast stands behind a pattern, because
-Spark's own casts accept more than the sources' formats do, and are slow when they fail.
+Unreadable input becomes null and never fails a job. Every cast stands behind a test, because
+Spark's own casts accept more than the sources' formats do, and are slow when they fail. Plain
+comparisons settle the usual spellings, and a pattern, which costs several times more, the rest.
 """
 
-from firmatlas.functions.expressions import matches
+from collections.abc import Iterable
+
+from firmatlas.functions.expressions import matches, one_of
 
 NO_BREAK_SPACE = "\u00a0"
 SPACES = " " + NO_BREAK_SPACE
+DIGITS = "0123456789"
 INTEGER = "-?[0-9]+"
 NUMBER = r"-?0*[0-9]{1,308}(?:\.[0-9]+)?"
 
@@ -48,8 +52,9 @@ def code_array(raw: str, width: int) -> str:
     return f"CASE WHEN {raw} IS NULL THEN array() WHEN {is_tidy} THEN split({raw}, ',') ELSE {cleaned} END"
 
 
-def integer(raw: str, sql_type: str = "int") -> str:
-    return _if_written_as(raw, INTEGER, f"try_cast({_castable(raw)} AS {sql_type})")
+def integer(raw: str, sql_type: str = "int", usual: Iterable[str] = ()) -> str:
+    """Digits with an optional minus. ``usual`` spellings are known to be so."""
+    return _if_written_as(raw, INTEGER, f"try_cast({_castable(raw)} AS {sql_type})", one_of(raw, usual))
 
 
 def number(raw: str, sql_type: str = "double") -> str:
@@ -63,9 +68,15 @@ def money(raw: str) -> str:
 
 
 def date(raw: str) -> str:
-    """A real day written as yyyyMMdd."""
-    day = f"int({_castable(raw)})"
-    return _if_written_as(raw, REAL_DAY, f"make_date({day} div 10000, {day} div 100 % 100, {day} % 100)")
+    """A real day written as yyyyMMdd. Of eight bytes that start and end like one, the cast accepts only real days."""
+    is_usual = f"octet_length({raw}) = 8 AND {raw} >= '19' AND {raw} < '21' AND contains('{DIGITS}', substr({raw}, 8))"
+    is_other = f"{raw} <> '{NO_DATE[1]}' AND {_is_written_as(raw, REAL_DAY)}"
+    return day_of_digits(f"CASE WHEN {is_usual} THEN {raw} WHEN {is_other} THEN btrim({raw}, '{SPACES}') END")
+
+
+def day_of_digits(digits: str) -> str:
+    """The day that eight digits name as yyyyMMdd, null if there is none."""
+    return f"try_cast(overlay(overlay({digits}, '-', 7, 0), '-', 5, 0) AS date)"
 
 
 def flag(raw: str) -> str:
@@ -79,9 +90,12 @@ def statistic(value: str, sql_type: str) -> str:
     return f"if({value} = '{ZERO_SYMBOL}', cast(0 AS {sql_type}), {read(value, sql_type)})"
 
 
-def _if_written_as(raw: str, pattern: str, result: str) -> str:
-    padded_pattern = rf"^[{SPACES}]*{pattern}[{SPACES}]*\z"
-    return f"CASE WHEN {matches(raw, padded_pattern)} THEN {result} END"
+def _if_written_as(raw: str, pattern: str, result: str, is_usual: str = "false") -> str:
+    return f"CASE WHEN {is_usual} OR {_is_written_as(raw, pattern)} THEN {result} END"
+
+
+def _is_written_as(raw: str, pattern: str) -> str:
+    return matches(raw, rf"^[{SPACES}]*{pattern}[{SPACES}]*\z")
 
 
 def _castable(raw: str) -> str:

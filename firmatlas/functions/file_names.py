@@ -1,7 +1,8 @@
 """What the names of delivered archives and their members say."""
 
 from firmatlas.codes import CODE_WIDTHS
-from firmatlas.functions.expressions import literal, matches
+from firmatlas.functions.cleaning import day_of_digits
+from firmatlas.functions.expressions import literal, matches, one_of
 
 # A monthly extract has ten shards of each large entity and one archive of each other.
 SHARDED_ENTITIES = ("empresas", "estabelecimentos")
@@ -13,7 +14,7 @@ EXPECTED_ARCHIVES = sorted(
     + [f"{entity.capitalize()}.zip" for entity in SINGLE_ENTITIES]
 )
 
-EXTRACT_STAMP = r"(?:^|\.)D([0-9]{5})(?:\.|\z)"
+EXTRACT_STAMP = r"D(?<![^.]D)([0-9]{5})(?![^.])"
 
 
 def is_archive_of(archive: str, entity: str) -> str:
@@ -22,7 +23,8 @@ def is_archive_of(archive: str, entity: str) -> str:
     if entity not in SHARDED_ENTITIES:
         return f"({archive} = '{stem}.zip')"
     shard_name = rf"^{stem}[0-9]+\.zip\z"
-    return f"(startswith({archive}, '{stem}') AND {matches(archive, shard_name)})"
+    is_usual = one_of(archive, [name for name in EXPECTED_ARCHIVES if name.startswith(stem)])
+    return f"(startswith({archive}, '{stem}') AND ({is_usual} OR {matches(archive, shard_name)}))"
 
 
 def entity_of(archive: str) -> str:
@@ -35,4 +37,4 @@ def extract_date(member: str, month: str) -> str:
     stamp = f"int(nullif(regexp_extract({member}, {literal(EXTRACT_STAMP)}, 1), ''))"
     # As numbers, the answer is the greatest yyyyMMdd up to the end of that year that ends in the stamp.
     year_end = f"(try_cast(left({month}, 4) AS int) * 10000 + 9999)"
-    return f"try_to_date(string({year_end} - pmod({year_end} - {stamp}, 100000)), 'yyyyMMdd')"
+    return day_of_digits(f"lpad(string({year_end} - pmod({year_end} - {stamp}, 100000)), 8, '0')")
