@@ -1,17 +1,20 @@
 """Reading delimited text strictly.
 
 Spark's CSV parser repairs what it cannot read, such as text after a closing quote, and changes line
-breaks inside quotes. Loading must lose no character and must notice damage. So that parser is given
-only plain records, which are nearly all, and the others are matched with patterns. A field is
-wrapped in quotes, with inner quotes doubled, or else stands as it is.
+breaks inside quotes. Loading must lose no character and must notice damage, so records are taken
+apart with string functions. A field is wrapped in quotes, with inner quotes doubled, or else stands
+as it is.
 """
 
-from collections.abc import Sequence
-
 from firmatlas.functions.expressions import literal, matches
 
-QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
-PLAIN_FIELD = r'"[^"\x00\r\n]*"'
+INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+QUOTED_FIELD = f'"{INSIDE_QUOTES}"'
+PLAIN_FIELD = '"[^"]*+"'
+
+UNIT_SEPARATOR = "\x1f"
+# Marks that cannot occur in text that was decoded from ISO-8859-1.
+QUOTED_FROM, FIELD_END = "\u0100", "\u0101"
 
 
 def record_pattern(separator: str) -> str:
@@ -29,24 +32,38 @@ def split_records(text: str, separator: str) -> str:
 
 def split_fields(record: str, separator: str) -> str:
     """The record's fields, null where empty; null as a whole if a quote is left open or text follows one."""
-    field = f'{QUOTED_FIELD}|(?!")[^{separator}]*+'
-    closed = f"concat({record}, '{separator}')"
-    is_whole = matches(closed, rf"^(?:(?:{field}){separator})++\z")
+    closed, field = f"concat({record}, '{separator}')", _field_pattern(separator)
     as_written = f"regexp_extract_all({closed}, {literal(rf'\G({field}){separator}')}, 1)"
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"CASE WHEN {is_whole} THEN transform({as_written}, field -> nullif({unquoted}, '')) END"
+    return f"CASE WHEN {_is_whole(closed, separator)} THEN transform({as_written}, field -> nullif({unquoted}, '')) END"
 
 
-def is_plain_record(record: str, width: int, separator: str) -> str:
-    """Whether the record has exactly ``width`` quoted fields, none with a quote or a line break in it."""
-    return matches(record, rf"^{PLAIN_FIELD}(?:{separator}{PLAIN_FIELD}){{{width - 1}}}+\z")
+def with_marked_borders(record: str, separator: str) -> str:
+    """The record with one mark in place of the quotes and the separator around each quoted field."""
+    return f"""replace(concat('"{separator}', {record}, '{separator}"'), '"{separator}"', '{UNIT_SEPARATOR}')"""
 
 
-def named_fields(record: str, is_plain: str, names: Sequence[str], separator: str) -> str:
-    """The fields of a well-formed record as a struct of text."""
-    schema = literal(", ".join(f"{name} string" for name in names))
-    by_position = ", ".join(f"get(fields, {index}) AS {name}" for index, name in enumerate(names))
+def framed_fields(record: str, marked: str, separator: str) -> str:
+    """As ``split_fields`` for ISO-8859-1 text, but between two extra entries, and with empty fields left empty.
+
+    Nearly every record has no quote left ``with_marked_borders``, and is simply split at the marks. The others are
+    rewritten by patterns. Neither way needs a lambda, which would take the whole projection out of generated code.
+    """
+    is_plain = f"""NOT contains({marked}, '"') AND NOT contains({record}, '{UNIT_SEPARATOR}')"""
+    closed, field = f"concat({record}, '{separator}')", rf'\G(?:"({INSIDE_QUOTES})"|([^{separator}]*+)){separator}'
+    unwrapped = f"regexp_replace({closed}, {literal(field)}, '$2{QUOTED_FROM}$1{FIELD_END}')"
+    # A match starts at quoted text or continues the last one, so the quotes of an unquoted field stay doubled.
+    doubled_quote = rf'((?:{QUOTED_FROM}|\G(?!\A))[^"{FIELD_END}]*+")"'
+    rewritten = f"replace(regexp_replace({unwrapped}, {literal(doubled_quote)}, '$1'), '{QUOTED_FROM}')"
     return (
-        f"""if({is_plain}, from_csv({record}, {schema}, map('sep', '{separator}', 'escape', '"')), """
-        f"transform(array({split_fields(record, separator)}), fields -> struct({by_position}))[0])"
+        f"CASE WHEN {is_plain} THEN split({marked}, '{UNIT_SEPARATOR}') "
+        f"WHEN {_is_whole(closed, separator)} THEN split(concat('{FIELD_END}', {rewritten}), '{FIELD_END}') END"
     )
+
+
+def _field_pattern(separator: str) -> str:
+    return f'{QUOTED_FIELD}|(?!")[^{separator}]*+'
+
+
+def _is_whole(closed_record: str, separator: str) -> str:
+    return matches(closed_record, rf"^(?:(?:{_field_pattern(separator)}){separator})++\z")

@@ -2,24 +2,36 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed
-from firmatlas.functions.expressions import aliased, literal
+from firmatlas.functions.expressions import literal
 from firmatlas.jobs.quality import require_fit_to_build, stored_summary_orphans
 from firmatlas.jobs.series import check_series_keys, current_month
 from firmatlas.operators import dimensions, facts, reconciliation, suppliers, towns
-from firmatlas.operators.frames import per_table, require_none
+from firmatlas.operators.counters import Counters
+from firmatlas.operators.frames import constant_rows, require_none
 from firmatlas.operators.market_audit import expected_market_pairs, with_missing_flag
 from firmatlas.operators.privacy import safe_to_share
-from firmatlas.registry import ENRICHED_TABLE, LATEST_MONTH, SUMMARY_TABLE, Registry, built_registry
+from firmatlas.registry import (
+    ENRICHED_COLUMNS,
+    ENRICHED_TABLE,
+    LATEST_MONTH,
+    STORED_DIRECTORIES,
+    SUMMARY_TABLE,
+    Directories,
+    Registry,
+    built_registry,
+)
 from firmatlas.session import concurrently
+from firmatlas.sources.clustering import CLUSTERED_BY, clustered_draft
 from firmatlas.sources.declared import TABLE_SCHEMAS, as_declared
-from firmatlas.sources.storage import materialize
+from firmatlas.sources.footers import row_counts
+from firmatlas.sources.schemas import SITES
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Draft, Warehouse
 
@@ -30,6 +42,7 @@ Reader = Callable[[str], DataFrame]
 
 MARKET_AREA = "mart_market_area"
 STATISTIC_TABLES = ("town_profile", "bridge_shopping", MARKET_AREA, "mart_sector_employment")
+STATISTIC_DIRECTORIES = ("hubs", "incomes", "employment_cells")
 
 
 def build_warehouse(
@@ -44,6 +57,7 @@ def build_warehouse(
     """Build every table for one month, and return each one's stored number of rows.
 
     The registry is joined once, into the enriched sites; every other large table is a scan of those.
+    The totals that must agree between the layers are counted while each is written.
     Nothing becomes visible until all checks have passed. Until then the warehouse is marked
     unfinished, so that reports do not pass last month off as this one.
 
@@ -59,27 +73,25 @@ def build_warehouse(
         log.warning("the summary series already holds a month later than %s", registry.month)
     warehouse.publish(unfinished=True)
 
-    # Both the fact and its control totals join the companies, so their records are chosen first, and once.
-    companies = registry.companies
-    sources = {ENRICHED_TABLE: registry.enriched, **_directory_tables(registry)}
-    expected, _, *written = concurrently(
-        warehouse.spark,
-        [
-            lambda: materialize(expected_totals(registry, companies)),
-            lambda: registry.directories.store("employment_cells"),
-            *_writes(warehouse, sources),
-        ],
-    )
-    drafts = {draft.name: draft for draft in written}
-    registry.directories.neighbours = warehouse.read(drafts["bridge_neighbours"])
-    built = registry.over(warehouse.read(drafts[ENRICHED_TABLE]))
-    written = concurrently(warehouse.spark, _writes(warehouse, _site_tables(built, case)))
-    drafts |= {draft.name: draft for draft in written}
+    known, pending = registry.directories, _Drafts(warehouse)
+    source = Counters(last_date=dimensions.LAST_SITE_DATE, **reconciliation.source_measures(registry.as_of))
+    first = {ENRICHED_TABLE: partial(_counted_sites, registry, source), **_directories(known, STORED_DIRECTORIES)}
+    sites, _ = concurrently(warehouse.spark, [partial(registry.row_count, SITES), partial(pending.write, first)])
+    # The raw rows are counted by themselves, so that a site which the join lost or doubled shows.
+    expected = source.values | {"fact_rows": sites, "sites": sites}
+    calendar = partial(dimensions.calendar_through, warehouse.spark, expected.pop("last_date"), registry.as_of)
+
+    read, drafts = pending.read, pending.written
+    known.use_built(read)
+    built = registry.over(read(ENRICHED_TABLE))
+    layers = {name: Counters(**measures) for name, measures in reconciliation.BUILT_MEASURES.items()}
+    pending.write({"dim_date": calendar, **_tables(built, case)}, layers)
+    found = {measure: total for layer in layers.values() for measure, total in layer.values.items()}
+    if differences := reconciliation.disagreements(expected, found):
+        raise CheckFailed(f"totals differ between the source and the built tables: {differences}")
 
-    read = partial(_read, warehouse, drafts)
     checks = [
-        partial(_require_equal_totals, read, expected),
-        partial(check_series_keys, warehouse, drafts[SUMMARY_TABLE], registry.directories),
+        partial(check_series_keys, warehouse, drafts[SUMMARY_TABLE], known),
         lambda: require_none(towns.one_way_pairs(read("bridge_neighbours")), "a border lacks its reverse"),
     ]
     concurrently(warehouse.spark, checks + (_completeness_checks(read, built) if gated else []))
@@ -102,40 +114,59 @@ def rebuild_statistics(warehouse: Warehouse, tables: SourceTables) -> None:
     """
     built = built_registry(warehouse, tables, allow_unfinished=True)
     warehouse.publish(unfinished=True)
-    recipes = {**_directory_tables(built), **_site_tables(built, PAINT_SHOP)}
-    written = concurrently(warehouse.spark, _writes(warehouse, {name: recipes[name] for name in STATISTIC_TABLES}))
-    read = partial(_read, warehouse, {draft.name: draft for draft in written})
-    concurrently(warehouse.spark, _completeness_checks(read, built))
-    warehouse.publish(*written, unfinished=False, built_editions=tables.editions)
+    built.directories, pending = Directories(tables, built.directories.population_year), _Drafts(warehouse)
+    lacking = [name for name, table in STORED_DIRECTORIES.items() if table not in warehouse.table_names()]
+    pending.write(_directories(built.directories, {*STATISTIC_DIRECTORIES, *lacking}))
+    built.directories.use_built(pending.read)
+    pending.write({name: recipe for name, recipe in _tables(built, PAINT_SHOP).items() if name in STATISTIC_TABLES})
+    concurrently(warehouse.spark, _completeness_checks(pending.read, built))
+    warehouse.publish(*pending.written.values(), unfinished=False, built_editions=tables.editions)
 
 
-def expected_totals(registry: Registry, companies: DataFrame) -> DataFrame:
-    known, forms = registry.directories, registry.code_list("naturezas")
-    return reconciliation.source_totals(registry.sites, companies, forms, known.towns, known.activities, registry.as_of)
+def table_sizes(warehouse: Warehouse) -> DataFrame:
+    """The number of rows that each table has for the built month, read back from the footers of its files."""
+    month, as_of = warehouse.notes["built_month"], warehouse.notes["built_as_of"]
+    stored = {name: warehouse.current(name) for name in TABLE_SCHEMAS}
+    stored[SUMMARY_TABLE] = stored[SUMMARY_TABLE].only([month])
+    rows = [(name, month, as_of, count) for name, count in row_counts(warehouse, [*stored.values()]).items()]
+    return constant_rows(warehouse.spark, rows, table_name="string", month="string", as_of="date", row_count="bigint")
 
 
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of rows that each table has for the built month, read back from storage."""
-    month, as_of = literal(warehouse.notes["built_month"]), literal(warehouse.notes["built_as_of"])
-    stored = {name: warehouse.read(name) for name in TABLE_SCHEMAS}
-    stored[SUMMARY_TABLE] = stored[SUMMARY_TABLE].where(f"month = {month}")
-    size = aliased(month=month, as_of=f"date({as_of})", row_count="count(*)")
-    return per_table({name: rows.selectExpr(*size) for name, rows in stored.items()})
+class _Drafts:
+    """The tables that a build has written so far."""
 
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.written: dict[str, Draft] = {}
 
-def _directory_tables(registry: Registry) -> Recipes:
-    known = registry.directories
-    return {
-        "town_profile": lambda: known.town_profile,
-        "dim_town": lambda: known.dim_town,
-        "dim_activity": lambda: known.dim_activity,
-        "dim_code_lists": lambda: dimensions.code_dimensions(*map(registry.code_list, ("naturezas", "motivos"))),
-        "bridge_neighbours": lambda: known.neighbours,
-        "bridge_shopping": lambda: towns.shopping_destinations(known.trips, known.towns),
-    }
+    def write(self, recipes: Recipes, counters: Mapping[str, Counters] | None = None) -> None:
+        writes = (partial(self._draft, name, recipe, (counters or {}).get(name)) for name, recipe in recipes.items())
+        self.written.update(zip(recipes, concurrently(self._warehouse.spark, writes)))
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it would be with the drafts published."""
+        return self._warehouse.read(self.written.get(name, name))
+
+    def _draft(self, name: str, recipe: Callable[[], DataFrame], counters: Counters | None) -> Draft:
+        frame = as_declared(recipe(), name) if name in TABLE_SCHEMAS else recipe()
+        frame = safe_to_share(frame, [column for column in frame.columns if column == "name"])
+        frame = counters.on(frame) if counters else frame
+        if name in CLUSTERED_BY:
+            return clustered_draft(self._warehouse, name, frame)
+        return self._warehouse.draft(name, frame, "month" if name == SUMMARY_TABLE else None)
+
+
+def _counted_sites(registry: Registry, counters: Counters) -> DataFrame:
+    known, sites = registry.directories, registry.facts(regime=True, form=True)
+    marked = reconciliation.with_known_codes(sites, registry.code_list("naturezas"), known.towns, known.activities)
+    return counters.on(marked).selectExpr(*ENRICHED_COLUMNS)
 
 
-def _site_tables(built: Registry, case: Case) -> Recipes:
+def _directories(known: Directories, names: Collection[str]) -> Recipes:
+    return {STORED_DIRECTORIES[name]: partial(getattr, known, name) for name in names}
+
+
+def _tables(built: Registry, case: Case) -> Recipes:
     sites, known = built.facts(), built.directories
     return {
         MARKET_AREA: built.market_area,
@@ -144,37 +175,19 @@ def _site_tables(built: Registry, case: Case) -> Recipes:
         "fact_establishments": built.fact,
         "bridge_secondary_activity": lambda: facts.secondary_activity_bridge(sites, known.activities),
         SUMMARY_TABLE: built.summary,
-        "dim_date": lambda: dimensions.calendar_dimension(sites, built.as_of),
         "mart_sector_employment": built.employment,
         "mart_competition": built.competition,
         "mart_dynamics": built.dynamics,
         "mart_survival": built.survival,
         "mart_nearby_suppliers": lambda: suppliers.nearby_suppliers(sites, known.towns, case),
+        "town_profile": lambda: known.town_profile,
+        "dim_town": lambda: known.dim_town,
+        "dim_activity": lambda: known.dim_activity,
+        "dim_code_lists": lambda: dimensions.code_dimensions(*map(built.code_list, ("naturezas", "motivos"))),
+        "bridge_shopping": lambda: towns.shopping_destinations(known.trips, known.towns),
     }
 
 
-def _writes(warehouse: Warehouse, recipes: Recipes) -> list[Callable[[], Draft]]:
-    def write(name: str) -> Draft:
-        frame = recipes[name]()
-        if name != ENRICHED_TABLE:
-            frame = as_declared(frame, name)
-        frame = safe_to_share(frame, [column for column in frame.columns if column == "name"])
-        return warehouse.draft(name, frame, "month" if name == SUMMARY_TABLE else None)
-
-    return [partial(write, name) for name in recipes]
-
-
-def _read(warehouse: Warehouse, drafts: Mapping[str, Draft], name: str) -> DataFrame:
-    """The table as it would be with the drafts published."""
-    return warehouse.read(drafts.get(name, name))
-
-
-def _require_equal_totals(read: Reader, expected: DataFrame) -> None:
-    found = reconciliation.built_totals(*map(read, ("fact_establishments", SUMMARY_TABLE, "flat_aggregate")))
-    if differences := reconciliation.reconcile(expected, found).where("NOT agrees").collect():
-        raise CheckFailed(f"totals differ between the layers: {differences}")
-
-
 def _completeness_checks(read: Reader, built: Registry) -> list[Callable[[], None]]:
     known = built.directories
     expected = expected_market_pairs(built.keyed_sites, known.towns, known.neighbours)

@@ -13,7 +13,7 @@ from firmatlas.functions.identifiers import PERSON_ID_MASK, PERSON_ID_RUN
 from firmatlas.jobs import markdown
 from firmatlas.operators import scenarios, suppliers
 from firmatlas.operators.frames import side_by_side
-from firmatlas.operators.joins import lookup
+from firmatlas.operators.joins import in_one_task_if_small, lookup
 from firmatlas.operators.lifecycle import HORIZONS, cohort_members, pooled_survival
 from firmatlas.registry import Registry
 from firmatlas.session import concurrently
@@ -92,6 +92,7 @@ class CaseStudy:
 
     The registry is read once, for the sites of the case's class and its possible suppliers. A section
     filters the stored mart if the registry was built, and else runs the mart's operator on that extract.
+    With stored marts, the extract is needed only around the town, and the rest of the stored sites is skipped.
     """
 
     def __init__(self, registry: Registry, case: Case):
@@ -100,9 +101,11 @@ class CaseStudy:
         relevant = registry.where(
             f"startswith(primary_code, {literal(case.class_code)}) OR {suppliers.may_supply(case)}"
         )
+        if registry.has_stored_marts:
+            relevant = relevant.where(f"{self.in_town} OR is_active AND ({self._in_reach()})")
         lookups = (partial(self.known.store, name) for name in ("populated_towns", "neighbours", "employment_cells"))
         extract, *_ = concurrently(registry.spark, [lambda: materialize(relevant.enriched()), *lookups])
-        self.relevant = registry.over(extract)
+        self.relevant = registry.over(in_one_task_if_small(extract))
         self.rivals = self.relevant.where(scenarios.is_competitor(case))
         self.local_rivals = self.rivals.where(self.in_town)
         self._stored = registry.stored
@@ -150,6 +153,13 @@ class CaseStudy:
         month, as_of = literal(self.rivals.month), literal(self.rivals.as_of)
         return figures.selectExpr(f"string({month}) AS month", f"date({as_of}) AS as_of", "*")
 
+    def _in_reach(self) -> str:
+        """A condition that holds for every town that some section looks at, as ranges by which a scan can skip."""
+        known = self.known
+        towns = suppliers.towns_in_reach(known.towns, known.neighbours, known.hubs, self.case)
+        ranges = towns.groupBy("state").agg(*named(first="min(town_key)", last="max(town_key)")).collect()
+        return " OR ".join(["false", *(f"town_key >= {own.first} AND town_key <= {own.last}" for own in ranges)])
+
     def _mart(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return self._stored(name, compute).where(f"activity_key = {self.case.activity_key}")
 

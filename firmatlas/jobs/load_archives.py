@@ -2,21 +2,23 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
 from firmatlas.functions.expressions import aliased, one_of
-from firmatlas.functions.file_names import entity_of, extract_date
-from firmatlas.jobs.load_records import ParsedRecords, raw_table
+from firmatlas.jobs.load_records import ParsedRecords
 from firmatlas.operators.frames import constant_rows
-from firmatlas.operators.joins import lookup
-from firmatlas.operators.records import REJECT_LIMIT, reject_rate
+from firmatlas.operators.joins import SAMPLE_FRACTION
+from firmatlas.operators.records import LIKELY_ROOT, REJECT_LIMIT, reject_rate
 from firmatlas.operators.snapshots import LOAD_KEY, archive_versions, entity_changes, load_key, month_completeness
 from firmatlas.registry import EVERY_MONTH, LATEST_MONTH
 from firmatlas.session import concurrently
-from firmatlas.sources.deliveries import archive_blocks, archive_records
+from firmatlas.sources.deliveries import REGISTRY_SEPARATOR, UnpackedFiles
+from firmatlas.sources.file_tasks import BLOCK_BYTES
+from firmatlas.sources.raw_tables import RootLayout, raw_table
 from firmatlas.sources.schemas import ENTITY_FIELDS
-from firmatlas.sources.storage import WIDE_ROWS, Scratch, materialize
+from firmatlas.sources.storage import Scratch, materialize
 from firmatlas.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,18 @@ MANIFEST_SCHEMA = """
 """
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """A large load is stored in buckets by root, in at least ``buckets`` if that is given.
+
+    Neither that nor ``block_bytes``, the size at which archives are cut for parsing, changes what is loaded.
+    """
+
+    reject_limit: float = REJECT_LIMIT
+    buckets: int | None = None
+    block_bytes: int = BLOCK_BYTES
+
+
 def complete_months(deliveries: DataFrame) -> list[str]:
     return _months_with(deliveries, "is_complete")
 
@@ -38,7 +52,7 @@ def load_archives(
     months: str | Sequence[str] = LATEST_MONTH,
     force: bool = False,
     allow_incomplete: bool = False,
-    reject_limit: float = REJECT_LIMIT,
+    options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
     """Load the newest complete month, every complete month or the named ones, and return their manifest.
 
@@ -55,12 +69,12 @@ def load_archives(
     stored = [load_key(month, name) for name in ENTITY_FIELDS for month in warehouse.partitions(raw_table(name))]
     loaded_before = warehouse.read(MANIFEST, MANIFEST_SCHEMA).where("published")
     changes = entity_changes(present, loaded_before, stored, force)
-    stale = changes.where("reload").select("month", "entity", "archives").collect()
+    stale = changes.where("reload").select("month", "entity", "bytes").collect()
 
     finished = set(warehouse.notes.get("manifest_complete", []))
     if stale:
         warehouse.publish(manifest_complete=sorted(finished - {load.month for load in stale}))
-        _load(warehouse, deliveries, present, stale, reject_limit)
+        _load(warehouse, deliveries, present, stale, options)
     if stale or not finished.issuperset(chosen):
         warehouse.publish(manifest_complete=sorted(finished.union(chosen)))
     warehouse.tidy()
@@ -80,32 +94,34 @@ def _choose(complete: list[str], months: str | Sequence[str]) -> list[str]:
     return sorted(wanted)
 
 
-def _load(warehouse: Warehouse, deliveries: DataFrame, present: DataFrame, loads: list[Row], limit: float) -> None:
+def _load(
+    warehouse: Warehouse, deliveries: DataFrame, present: DataFrame, loads: list[Row], options: LoadOptions
+) -> None:
     archives = present.where(one_of(LOAD_KEY, [load_key(load.month, load.entity) for load in loads]))
-    # Stored blocks let any number of tasks parse what only one could inflate, without a shuffle.
+    chosen = deliveries.where(one_of("file_id", [row.file_id for row in archives.select("file_id").collect()]))
+    largest_month = max(sum(load.bytes for load in loads if load.month == other.month) for other in loads)
     with Scratch(warehouse.spark) as scratch:
-        chosen = lookup(deliveries, archives.select("file_id"), "file_id", "left_semi")
-        blocks = scratch.store(archive_blocks(chosen), WIDE_ROWS)
-        facts = aliased(extract_date=extract_date("member", "month"), is_sound="verdict = 'sound'")
-        found = blocks.where("verdict IS NOT NULL").selectExpr("file_id", entity_of("name"), *facts).collect()
-        sound = {load.entity: [] for load in sorted(loads)}
-        for file_id, entity, _, is_sound in found:
-            sound[entity] += [file_id] * is_sound
-        records = {entity: archive_records(blocks.where(one_of("file_id", ids))) for entity, ids in sound.items()}
-        parsed = ParsedRecords.write(warehouse, records)
-    types = {"file_id": "bigint", "entity": "string", "extract_date": "date", "is_sound": "boolean"}
-    verdicts = constant_rows(warehouse.spark, found, **types)
-    rows = _manifest_rows(archives.join(verdicts, ["file_id", "entity"]), parsed.counts(), limit)
+        unpacked = UnpackedFiles.of(chosen, REGISTRY_SEPARATOR, scratch, options.block_bytes)
+        roots = unpacked.first_lines(SAMPLE_FRACTION).selectExpr("entity", f"{LIKELY_ROOT} AS root")
+        layout = RootLayout.fitting(warehouse, roots, options.buckets, sampled_from=largest_month)
+        parsed = ParsedRecords.write(warehouse, unpacked.registry_records(), layout)
+    for file in unpacked.verdicts:
+        if file.verdict != "sound" or file.open_block is not None:
+            fault = "a quote stays open to its end" if file.verdict == "sound" else file.verdict
+            log.warning("%s of %s cannot be read in full: %s", file.name, file.month, fault)
+    found = [(file.file_id, file.extract_date, file.verdict == "sound") for file in unpacked.verdicts]
+    verdicts = constant_rows(warehouse.spark, found, file_id="bigint", extract_date="date", is_sound="boolean")
+    rows = _manifest_rows(archives.join(verdicts, "file_id"), parsed.counts(), options.reject_limit)
     quarantine, manifest = concurrently(
         warehouse.spark, [parsed.quarantine, lambda: warehouse.draft(MANIFEST, rows, "load")]
     )
-    for load in sorted(warehouse.read(manifest).select("load", "month", "entity", "published").distinct().collect()):
+    for load in sorted(set(warehouse.read(manifest).select("load", "month", "entity", "published").collect())):
         drafts = [quarantine.only([load.load]), manifest.only([load.load])]
         if load.published:
             drafts.append(parsed.rows(load.entity, [load.month]))
         else:
             log.warning("%s of %s is refused and keeps its earlier data", load.entity, load.month)
-        warehouse.publish(*drafts)
+        warehouse.publish(*drafts, root_layout=layout)
 
 
 def _manifest_rows(archives: DataFrame, counts: DataFrame, reject_limit: float) -> DataFrame:

@@ -8,8 +8,8 @@ from firmatlas.jobs.side_tables import if_published, publish_side_tables
 from firmatlas.operators.frames import constant_rows
 from firmatlas.operators.records import plain_column_name
 from firmatlas.operators.snapshots import latest_deliveries
-from firmatlas.sources.deliveries import text_file_records
-from firmatlas.sources.storage import materialize
+from firmatlas.sources.deliveries import UnpackedFiles
+from firmatlas.sources.storage import Scratch, materialize
 from firmatlas.sources.warehouse import Warehouse
 
 PORTAL_ENDING, SHEET_ENDING = ".csv.gz", ".planilha.csv"
@@ -61,8 +61,10 @@ def load_sheet_exports(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
 
 
 def _split_files(deliveries: DataFrame, ending: str) -> DataFrame:
-    records = text_file_records(latest_deliveries(deliveries.where(f"endswith(name, '{ending}')")), SEPARATOR)
-    return materialize(records.selectExpr("* EXCEPT (record)", f"{split_fields('record', SEPARATOR)} AS fields"))
+    files = latest_deliveries(deliveries.where(f"endswith(name, '{ending}')"))
+    with Scratch(deliveries.sparkSession) as scratch:
+        records = UnpackedFiles.of(files, SEPARATOR, scratch).text_records()
+        return materialize(records.selectExpr("* EXCEPT (record)", f"{split_fields('record', SEPARATOR)} AS fields"))
 
 
 def _per_file(records: DataFrame, ending: str, **measures: str) -> DataFrame:

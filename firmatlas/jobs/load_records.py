@@ -1,38 +1,25 @@
 """Loading registry records into raw monthly tables, with a quarantine and a limit on malformed ones."""
 
 import logging
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from firmatlas.functions.dates import NOW_IN_UTC
 from firmatlas.functions.expressions import aliased, columns, named
-from firmatlas.functions.file_names import entity_of
 from firmatlas.operators.frames import stacked
-from firmatlas.operators.records import REJECT_LIMIT, parse_entity, reject_rate
+from firmatlas.operators.records import LIKELY_ROOT, REJECT_LIMIT, parse_records, reject_rate
 from firmatlas.operators.snapshots import LOAD_KEY, load_key
 from firmatlas.session import concurrently
-from firmatlas.sources.schemas import MONTH, REGISTRY_TABLES, raw_schema
+from firmatlas.sources.raw_tables import REJECTED, RootLayout, entity_rows, raw_table, write_raw
+from firmatlas.sources.schemas import MONTH, SITES, raw_schema
 from firmatlas.sources.storage import materialize
-from firmatlas.sources.tables import empty_table
 from firmatlas.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
-# In a draft, malformed records lie in a partition of this name, which is never published.
-REJECTED = "rejected"
-WRITTEN_SCHEMA = """
-    month string, archive string, entity string, extract_date date, is_rejected boolean,
-    record_id bigint, record_bytes int, record string
-"""
-
-
-def raw_table(entity: str) -> str:
-    return f"raw_{entity}"
 
 
 @dataclass(frozen=True)
@@ -40,83 +27,73 @@ class ParsedRecords:
     """Records that were parsed and written once, good and malformed alike, and are not published yet."""
 
     warehouse: Warehouse
-    drafts: Mapping[str, Draft]
+    written: Draft
 
     @classmethod
-    def write(cls, warehouse: Warehouse, records_by_entity: Mapping[str, DataFrame]) -> "ParsedRecords":
-        def write_entity(entity: str, records: DataFrame) -> Draft:
-            rows = parse_entity(records, entity).withColumns(
-                columns(
-                    ingerido_em=NOW_IN_UTC,
-                    record_id="if(well_formed, NULL, record_id)",
-                    month=MONTH,
-                    **{MONTH: f"if(well_formed, {MONTH}, '{REJECTED}')"},
-                )
-            )
-            return warehouse.draft(raw_table(entity), rows.drop("well_formed"), MONTH)
+    def write(cls, warehouse: Warehouse, records: DataFrame, layout: RootLayout = RootLayout()) -> "ParsedRecords":
+        """One scan serves all entities and months. Records go to their buckets as text, and are parsed there."""
+        rows = parse_records(layout.dealt(records.where("entity IS NOT NULL"), LIKELY_ROOT))
+        rows = rows.withColumns(columns(record_id="if(well_formed, NULL, record_id)")).drop("well_formed")
+        return cls(warehouse, write_raw(warehouse, rows, layout, is_rejected="record_id IS NOT NULL"))
 
-        writes = (partial(write_entity, *item) for item in records_by_entity.items())
-        return cls(warehouse, dict(zip(records_by_entity, concurrently(warehouse.spark, writes))))
+    @property
+    def entities(self) -> list[str]:
+        return sorted(self.written.values("entity"))
 
     def rows(self, entity: str, months: Iterable[str] | None = None) -> Draft:
         """The entity's well-formed rows, of all its months unless some are named."""
-        draft = self.drafts[entity]
-        months = draft.replaces - {REJECTED} if months is None else months
-        return replace(draft.only(months), schema=StructType.fromDDL(raw_schema(entity)))
+        return entity_rows(self.written, entity, months)
 
     def quarantine(self) -> Draft:
-        """The malformed records with their archive, id and original bytes."""
+        """The malformed records with their archive, id and original bytes.
+
+        A record whose quote never closes may be most of a file, so a long one has a row for each ``piece``.
+        """
         kept = aliased(content="encode(record, 'ISO-8859-1')", load=LOAD_KEY)
-        rejected = self._written().where("is_rejected").selectExpr("month", "entity", "archive", "record_id", *kept)
-        return self.warehouse.draft(QUARANTINE, rejected, "load")
+        rejected = self._read(self.written.having("share", [REJECTED]))
+        rows = rejected.selectExpr("month", "entity", "archive", "record_id", "piece", *kept)
+        return self.warehouse.draft(QUARANTINE, rows, "load")
 
     def counts(self) -> DataFrame:
         """Good and malformed records per month and archive, counted from the written files."""
         return (
-            self._written()
+            self._read(self.written)
             .groupBy("month", "archive", "entity")
             .agg(
                 *named(
-                    extract_date="max(extract_date)",
-                    rows_good="count_if(NOT is_rejected)",
-                    rows_rejected="count_if(is_rejected)",
+                    extract_date="max(data_referencia)",
+                    rows_good=f"count_if(share <> '{REJECTED}')",
+                    rows_rejected=f"count_if(share = '{REJECTED}' AND piece <= 1)",
                     bytes="sum(record_bytes)",
                 )
             )
         )
 
-    def _written(self) -> DataFrame:
-        written = (
-            self.warehouse.read(draft).selectExpr(
-                "month",
-                "arquivo_origem AS archive",
-                f"'{entity}' AS entity",
-                "data_referencia AS extract_date",
-                f"{MONTH} = '{REJECTED}' AS is_rejected",
-                "record_id",
-                "record_bytes",
-                "record",
-            )
-            for entity, draft in self.drafts.items()
-        )
-        return stacked([empty_table(self.warehouse.spark, WRITTEN_SCHEMA), *written])
+    def _read(self, draft: Draft) -> DataFrame:
+        return self.warehouse.read(draft).withColumnsRenamed({MONTH: "month", "arquivo_origem": "archive"})
+
+
+def layout_for(warehouse: Warehouse, records: DataFrame, buckets: int | None = None) -> RootLayout:
+    return RootLayout.fitting(warehouse, records.selectExpr("entity", f"{LIKELY_ROOT} AS root"), buckets)
 
 
 def delivered_entities(records: DataFrame) -> dict[str, set[str]]:
     """The entities that have records, per month. Only the two name columns are read."""
-    archives = records.select("month", "archive").distinct()
-    months = archives.groupBy("month").agg(*named(entities=f"collect_set({entity_of('archive')})"))
+    months = records.select("month", "entity").distinct().groupBy("month").agg(*named(entities="collect_set(entity)"))
     return {row.month: set(row.entities) for row in months.collect()}
 
 
-def load_records(warehouse: Warehouse, records: DataFrame, reject_limit: float = REJECT_LIMIT) -> DataFrame:
+def load_records(
+    warehouse: Warehouse, records: DataFrame, reject_limit: float = REJECT_LIMIT, buckets: int | None = None
+) -> DataFrame:
     """Load every month of the records, and report per archive what was read and what is now stored.
 
     Malformed records are quarantined in any case. An entity's month with too many of them is
     refused and keeps its earlier data; the others replace theirs, so loading twice is harmless.
+    A large load is stored in buckets by root, in at least ``buckets`` if that is given.
     """
-    entities = sorted(set().union(*delivered_entities(records).values()))
-    parsed = ParsedRecords.write(warehouse, dict.fromkeys(entities, records))
+    layout = layout_for(warehouse, records, buckets)
+    parsed = ParsedRecords.write(warehouse, records, layout)
     graded = (
         parsed.counts()
         .drop("bytes")
@@ -124,20 +101,21 @@ def load_records(warehouse: Warehouse, records: DataFrame, reject_limit: float =
         .withColumns(columns(status=f"if(reject_rate > {reject_limit}, 'refused', 'published')"))
     )
     quarantine, report = concurrently(warehouse.spark, [parsed.quarantine, partial(materialize, graded)])
-    loads = report.select("month", "entity", "status").distinct().collect()
+    loads = sorted(set(report.select("month", "entity", "status").collect()))
     for load in loads:
         if load.status == "refused":
             log.warning("%s of %s is refused: too many malformed records", load.entity, load.month)
     warehouse.publish(
         quarantine.only(load_key(load.month, load.entity) for load in loads),
         *(parsed.rows(load.entity, [load.month]) for load in loads if load.status == "published"),
+        root_layout=layout,
     )
     warehouse.tidy()
     stored = stacked(
         warehouse.read(raw_table(entity), raw_schema(entity)).selectExpr(
             f"{MONTH} AS month", "arquivo_origem AS archive"
         )
-        for entity in entities or REGISTRY_TABLES
+        for entity in parsed.entities or [SITES]
     )
     stored_counts = stored.groupBy("month", "archive").agg(*named(rows_stored="count(*)"))
     return report.join(stored_counts, ["month", "archive"], "left").fillna(0, ["rows_stored"])

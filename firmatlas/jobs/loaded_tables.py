@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from firmatlas.codes import CODE_WIDTHS
 from firmatlas.functions.cleaning import clean
 from firmatlas.functions.expressions import one_of
-from firmatlas.jobs.load_records import raw_table
 from firmatlas.jobs.side_tables import edition, read_side_table
 from firmatlas.operators.frames import stacked
 from firmatlas.operators.side_sources import GZIPPED_TABLES, SLICED_TABLES, STATISTICS, WHOLE_TABLES, statistic_cells
 from firmatlas.operators.snapshots import LOAD_KEY, load_key
+from firmatlas.sources.raw_tables import raw_table, with_raw_tables
 from firmatlas.sources.schemas import MONTH, REGISTRY_TABLES
 from firmatlas.sources.tables import Editions, SourceTables
 from firmatlas.sources.warehouse import Warehouse
@@ -34,7 +34,8 @@ def with_loaded_tables(tables: SourceTables, warehouse: Warehouse, editions: Edi
     """
     editions = editions_at(warehouse) if editions is None else editions
     loaded = set(warehouse.table_names())
-    frames = {name: warehouse.read(raw_table(name)) for name in REGISTRY_TABLES if raw_table(name) in loaded}
+    raw = {name: warehouse.current(raw_table(name)) for name in REGISTRY_TABLES if raw_table(name) in loaded}
+    tables, frames = with_raw_tables(tables, warehouse, raw), {}
     if lists := [name for name in CODE_WIDTHS if raw_table(name) in loaded]:
         frames["dominios"] = _code_lists(tables, warehouse, lists)
 

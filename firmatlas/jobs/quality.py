@@ -9,16 +9,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from firmatlas.errors import CheckFailed
-from firmatlas.functions.expressions import named, one_of
+from firmatlas.functions.expressions import literal, named, one_of
 from firmatlas.operators.checks import MONTHLY_CHECKS, graded, monthly_failures, orphan_keys, run_summaries
+from firmatlas.operators.counters import Counters
 from firmatlas.operators.directories import classified_values
-from firmatlas.operators.frames import per_table, stacked
+from firmatlas.operators.frames import constant_rows, per_table, stacked
 from firmatlas.operators.market_audit import expected_market_pairs, with_missing_flag
 from firmatlas.operators.source_quality import conversion_loss, freshness, snapshot_calendar
-from firmatlas.operators.staging import company_records
 from firmatlas.operators.table_audit import EXPECTATIONS, audit_tables
-from firmatlas.registry import EVERY_MONTH, SUMMARY_TABLE, Registry
-from firmatlas.sources.schemas import COMPANIES, ENTITY_FIELDS, REGIME, REGISTRY_TABLES, SITES
+from firmatlas.operators.urban_survey import stray_entries
+from firmatlas.registry import EVERY_MONTH, SUMMARY_TABLE, Directories, Registry
+from firmatlas.sources.schemas import ENTITY_FIELDS, REGIME, REGISTRY_TABLES, SITES
 from firmatlas.sources.storage import materialize
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Warehouse
@@ -29,6 +30,7 @@ FAILURES = "quality_failures"
 HISTORY = "quality_history"
 UNREADABLE_VALUES = "unreadable_statistic_values"
 MISSING_MARKET_PAIRS = "missing_market_pairs"
+STRAY_SURVEY_ROWS = "stray_survey_rows"
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,20 @@ class QualityRun:
         return not self.results.where("status = 'error'").isEmpty()
 
 
-def table_freshness(tables: SourceTables, today: dt.date) -> DataFrame:
-    """One row per registry table on how long before ``today`` it was loaded and extracted."""
-    registry = Registry(tables, EVERY_MONTH)
-    return per_table({name: freshness(snapshot_calendar(registry.raw(name)), today) for name in REGISTRY_TABLES})
+def table_freshness(tables: SourceTables, today: dt.date, month: str | None = None) -> DataFrame:
+    """One row per registry table on how long before ``today`` it, or one month of it, was loaded and extracted.
+
+    Tables that the warehouse loaded answer from their footers; others are scanned.
+    """
+
+    def calendar(name: str) -> DataFrame:
+        if (stored := tables.storage.months(name)) is None:
+            return snapshot_calendar(Registry(tables, EVERY_MONTH).raw(name))
+        types = {"month": "string", "row_count": "bigint", "extract_date": "date", "last_loaded": "date"}
+        return constant_rows(tables.spark, [(own, *figures) for own, figures in stored.items()], **types).coalesce(1)
+
+    wanted = f"month = {literal(month)}" if month else "true"
+    return per_table({name: freshness(calendar(name).where(wanted), today) for name in REGISTRY_TABLES})
 
 
 def run_checks(warehouse: Warehouse, registry: Registry) -> QualityRun:
@@ -77,7 +89,7 @@ def conversion_losses(registry: Registry) -> DataFrame:
 
     typed_columns = [
         (registry.raw(SITES), {"ind_matriz_filial": "integer", "situacao": "integer", **dates_of(SITES)}),
-        (company_records(registry.raw(COMPANIES)), {"capital_soc": "money", "porte": "integer"}),
+        (registry.by_root(lambda own: own.company_records), {"capital_soc": "money", "porte": "integer"}),
         (registry.raw(REGIME), dates_of(REGIME)),
     ]
     return stacked(conversion_loss(raw, kinds) for raw, kinds in typed_columns)
@@ -85,7 +97,7 @@ def conversion_losses(registry: Registry) -> DataFrame:
 
 def require_fit_to_build(registry: Registry) -> None:
     """Refuse a month that would ruin the marts: one that a table lacks, or in which a column changed its format."""
-    if lacking := [name for name in REGISTRY_TABLES if registry.raw(name).isEmpty()]:
+    if lacking := [name for name in REGISTRY_TABLES if not registry.row_count(name)]:
         raise CheckFailed(f"the month has no rows in {', '.join(lacking)}")
     if ruined := sorted(row.column_name for row in conversion_losses(registry).where("status = 'error'").collect()):
         raise CheckFailed(f"{registry.month} has too many unreadable values in {', '.join(ruined)}")
@@ -105,6 +117,15 @@ def audit_statistic_values(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
     return values.groupBy("table_name", "variable", "kind", *shown).agg(*named(row_count="count(*)"))
 
 
+def audit_survey_towns(warehouse: Warehouse, known: Directories) -> DataFrame:
+    """Store, and return, the rows of the urban survey whose town is missing, unknown or listed more than once."""
+    found = Counters(rows="count(*)")
+    warehouse.write(STRAY_SURVEY_ROWS, found.on(stray_entries(known.survey_entries, known.towns)))
+    if count := found.values["rows"]:
+        log.warning("%d survey rows name no single town; %s at %s lists them", count, STRAY_SURVEY_ROWS, warehouse.root)
+    return warehouse.read(STRAY_SURVEY_ROWS)
+
+
 def audit_market_area(warehouse: Warehouse, registry: Registry) -> DataFrame:
     """Hold the stored market-area mart against the pairs that the sources call for, per state and reason.
 

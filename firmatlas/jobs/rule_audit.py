@@ -12,13 +12,15 @@ from firmatlas.functions.expressions import named
 from firmatlas.functions.identifiers import looks_like_id
 from firmatlas.jobs import markdown
 from firmatlas.operators.employment import cells_beside_actives
+from firmatlas.operators.exploration import root_profiles
 from firmatlas.operators.facts import with_as_of
 from firmatlas.operators.flat import STRATUM
-from firmatlas.operators.frames import stacked
-from firmatlas.operators.joins import attach, lookup
+from firmatlas.operators.frames import stacked, with_stage_break
+from firmatlas.operators.joins import attach, in_one_task_if_small, lookup
 from firmatlas.operators.rules import (
     RULES,
     STATEMENTS,
+    RidingTally,
     Rule,
     Subject,
     rule_code,
@@ -30,12 +32,19 @@ from firmatlas.operators.rules import (
 )
 from firmatlas.operators.source_quality import with_id_fault
 from firmatlas.operators.staging import code_list_rows
-from firmatlas.registry import TEXT_COLUMNS, Registry
+from firmatlas.registry import Registry
 from firmatlas.session import concurrently
 from firmatlas.sources.storage import Location, Scratch, materialize
 
 ALL_RULES = range(1, 31)
 
+# What the remaining rules read of a site and of a company. Names and ids stand only so that the marts' plans resolve.
+AUDITED_SITE = """
+    month as_of root site_type status status_key is_active start_date status_date age
+    town_key state activity_key class_code form_capitals has_form size_key in_mei
+""".split() + ["'' AS site_id"]
+AUDITED_COMPANY = ("month", "root", "form_code", "size_code", "capital", "public_body", "'' AS legal_name")
+
 
 def evaluate_rules(registry: Registry, numbers: Iterable[int] = ALL_RULES) -> DataFrame:
     """Cases and violations per breakdown of the numbered rules."""
@@ -45,16 +54,17 @@ def evaluate_rules(registry: Registry, numbers: Iterable[int] = ALL_RULES) -> Da
 def audit_rules(registry: Registry, report_path: str) -> DataFrame:
     """Evaluate all rules, write the report as a new Markdown file, and return one row per rule."""
 
-    def store_tally(joined: Registry, rules: list[Rule]) -> DataFrame:
-        return materialize(with_receipts(_tally(joined, rules), rules))
+    def store_tally(stored: Registry, rules: list[Rule]) -> DataFrame:
+        # The lists of secondary codes are long and read only once, so they are not among what is stored.
+        source = registry if rules[0].subject is Subject.SECONDARY_CODE else stored
+        return in_one_task_if_small(materialize(with_receipts(_tally(source, rules), rules)))
 
     with Scratch(registry.spark) as scratch:
-        staged = registry.staged_once(scratch)
-        steps = partial(staged.joined_once, scratch, TEXT_COLUMNS), partial(scratch.store, staged.root_profiles)
-        joined, profiles = concurrently(registry.spark, steps)
-        joined.root_profiles = profiles
-        tallies = (partial(store_tally, joined, rules) for rules in _by_subject(ALL_RULES))
-        results = stacked(concurrently(registry.spark, tallies))
+        stored, ridden = _stored_subjects(registry, scratch)
+        left = [rules for rules in _by_subject(ALL_RULES) if not any(rules[0] in own.rules for own in ridden)]
+        tallies = concurrently(registry.spark, (partial(store_tally, stored, rules) for rules in left))
+    counted = stacked(with_receipts(own.results(registry.spark), own.rules) for own in ridden)
+    results = stacked([*tallies, counted.coalesce(1)])
     totals = scorecard(results)
     worst = worst_breakdowns(results, markdown.SHOWN_ROWS).orderBy("rule", "rank").drop("rank")
     _, total_rows, worst_rows = concurrently(
@@ -90,6 +100,29 @@ def verify_results(results: DataFrame) -> None:
         raise CheckFailed(f"there is no result for {', '.join(missing)}")
 
 
+def _stored_subjects(registry: Registry, scratch: Scratch) -> tuple[Registry, list[RidingTally]]:
+    """Clean and store each large subject once, narrowly. The rules on single sites and roots are counted meanwhile."""
+
+    def riding(*subjects: Subject) -> RidingTally:
+        ridden.append(RidingTally([rule for rule in RULES if rule.subject in subjects]))
+        return ridden[-1]
+
+    ridden: list[RidingTally] = []
+    regime, companies = concurrently(
+        registry.spark,
+        [
+            partial(scratch.store, registry.regime),
+            lambda: scratch.store(registry.companies.selectExpr(*AUDITED_COMPANY)),
+        ],
+    )
+    stored = registry.reading(companies=companies, regime=regime)
+    if not stored.is_joined:
+        sites = with_id_fault(with_stage_break(_with_listed_codes(stored.facts(regime=True, form=True), stored)))
+        sites = scratch.store(riding(Subject.SITE, Subject.SITE_IDENTITY).on(sites).selectExpr(*AUDITED_SITE))
+        stored = stored.over(sites).reading(sites=sites)
+    return stored.reading(root_profiles=scratch.store(riding(Subject.ROOT).on(root_profiles(stored.sites)))), ridden
+
+
 def _by_subject(numbers: Iterable[int]) -> list[list[Rule]]:
     wanted = set(map(rule_code, numbers))
     if unknown := sorted(wanted.difference(STATEMENTS)):
@@ -108,7 +141,10 @@ def _marked_if_listed(rows: DataFrame, registry: Registry, code_list: str, colum
 
 
 def _sites(registry: Registry) -> DataFrame:
-    sites = with_as_of(registry.sites, registry.as_of_by_month)
+    return _with_listed_codes(with_as_of(registry.sites, registry.as_of_by_month), registry)
+
+
+def _with_listed_codes(sites: DataFrame, registry: Registry) -> DataFrame:
     sites = _marked_if_listed(sites, registry, "cnaes", "primary_code", "activity_listed")
     return _marked_if_listed(sites, registry, "municipios", "town_code", "town_listed")
 
@@ -129,7 +165,7 @@ def _regime_rows(registry: Registry) -> DataFrame:
 
 
 def _branches(registry: Registry) -> DataFrame:
-    ended = registry.root_profiles.where(f"closed_head_offices > 0 OR head_status <> {codes.ACTIVE}")
+    ended = registry.root_profiles.where(f"branches > 0 AND (closed_head_offices > 0 OR head_status <> {codes.ACTIVE})")
     return attach(registry.sites.where(f"site_type = {codes.BRANCH}"), [ended])
 
 

@@ -2,22 +2,23 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from firmatlas import codes
 from firmatlas.errors import CheckFailed
 from firmatlas.functions.expressions import fingerprint, literal, named
-from firmatlas.jobs.load_records import ParsedRecords, delivered_entities, raw_table
+from firmatlas.jobs.load_records import ParsedRecords, delivered_entities, layout_for
 from firmatlas.operators.checks import orphan_keys
 from firmatlas.operators.facts import stock_sums
 from firmatlas.operators.frames import constant_rows, stacked
 from firmatlas.operators.records import REJECT_LIMIT, reject_rate
 from firmatlas.operators.snapshots import load_key
 from firmatlas.operators.source_quality import RAW_MONTHS_KEPT, conversion_loss, snapshot_calendar
+from firmatlas.operators.staging import ROOT
 from firmatlas.registry import EVERY_MONTH, SUMMARY_TABLE, Directories, Registry
 from firmatlas.session import concurrently
+from firmatlas.sources.raw_tables import RootLayout, entity_rows, raw_table, with_raw_tables, write_raw
 from firmatlas.sources.schemas import COMPANIES, ENTITY_FIELDS, MONTH, REGIME, REGISTRY_TABLES, SITES
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Draft, Warehouse
@@ -111,12 +112,18 @@ def process_arrivals(
     )
 
 
-def import_history(warehouse: Warehouse, tables: SourceTables) -> None:
-    """Start a warehouse from existing raw tables: all their months, raw and summarised."""
-    registry = Registry(tables, EVERY_MONTH)
-    copies = [partial(warehouse.draft, raw_table(name), tables[name], MONTH) for name in REGISTRY_TABLES]
-    summarise = partial(warehouse.draft, SUMMARY_TABLE, registry.summary(), "month")
-    warehouse.publish(*concurrently(warehouse.spark, [summarise, *copies]), current_month=registry.month)
+def import_history(warehouse: Warehouse, tables: SourceTables, buckets: int | None = None) -> None:
+    """Start a warehouse from existing raw tables: all their months, raw and summarised.
+
+    Large tables are stored in buckets by root, in at least ``buckets`` if that is given.
+    """
+    rows = stacked(tables[name].selectExpr("*", f"'{name}' AS entity") for name in REGISTRY_TABLES)
+    layout = RootLayout.fitting(warehouse, rows.selectExpr("entity", f"{ROOT} AS root"), buckets=buckets)
+    written = write_raw(warehouse, layout.dealt(rows, ROOT), layout)
+    raw = {name: entity_rows(written, name) for name in REGISTRY_TABLES}
+    registry = Registry(with_raw_tables(tables, warehouse, raw), EVERY_MONTH)
+    summary = warehouse.draft(SUMMARY_TABLE, registry.summary(), "month")
+    warehouse.publish(summary, *raw.values(), current_month=registry.month, root_layout=layout)
 
 
 def refresh(
@@ -143,7 +150,8 @@ def refresh(
         log.warning("%s stays refused until its records are delivered again", month)
         return None
 
-    parsed = ParsedRecords.write(warehouse, dict.fromkeys(entities, candidate))
+    layout = layout_for(warehouse, candidate)
+    parsed = ParsedRecords.write(warehouse, candidate, layout)
     over_limit = parsed.counts().selectExpr("entity", f"{reject_rate()} AS rate").where(f"rate > {reject_limit}")
     quarantine, refusals = concurrently(warehouse.spark, [parsed.quarantine, over_limit.distinct().collect])
     quarantine = quarantine.only(load_key(month, entity) for entity in entities)
@@ -155,10 +163,10 @@ def refresh(
         return None
 
     raw = {entity: parsed.rows(entity, [month]) for entity in entities if entity not in refused}
-    registry = Registry(tables.replacing(**{name: warehouse.read(raw[name]) for name in REGISTRY_TABLES}), month)
+    registry = Registry(with_raw_tables(tables, warehouse, {name: raw[name] for name in REGISTRY_TABLES}), month)
     summary = warehouse.draft(SUMMARY_TABLE, registry.summary(), "month")
     check_series_keys(warehouse, summary, registry.directories)
-    warehouse.publish(quarantine, summary, *raw.values(), current_month=month)
+    warehouse.publish(quarantine, summary, *raw.values(), current_month=month, root_layout=layout)
     expire_raw_months(warehouse, raw_months_kept)
     return month
 
@@ -185,7 +193,8 @@ def expire_raw_months(warehouse: Warehouse, kept: int = RAW_MONTHS_KEPT, up_to:
 
 def _digest(records: DataFrame) -> str:
     """Tells deliveries apart, whatever the order of their records."""
-    count, total = records.selectExpr("count(*)", f"sum(cast({fingerprint(records.columns)} AS decimal(38)))").first()
+    content = fingerprint(records.drop("loaded_at").columns)
+    count, total = records.selectExpr("count(*)", f"sum(cast({content} AS decimal(38)))").first()
     return f"{count} records, checksum {total}"
 
 

@@ -1,8 +1,9 @@
 """The whole monthly cycle, from landed files to published marts, for a scheduler to run as often as it likes."""
 
+import datetime as dt
 import logging
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed
 from firmatlas.functions.expressions import literal
+from firmatlas.jobs import findings
 from firmatlas.jobs.build import STATISTIC_TABLES, build_warehouse, rebuild_statistics
 from firmatlas.jobs.case_study import resolve_case, write_case_study
 from firmatlas.jobs.catalog import publish_to_catalog
@@ -20,6 +22,7 @@ from firmatlas.jobs.loaded_tables import editions_at, with_loaded_tables
 from firmatlas.jobs.quality import audit_stored_tables, record_run, run_checks
 from firmatlas.jobs.series import expire_raw_months
 from firmatlas.jobs.side_tables import edition
+from firmatlas.operators.joins import in_one_task_if_small
 from firmatlas.operators.side_sources import GZIPPED_TABLES, STATISTICS
 from firmatlas.registry import Directories, Registry, built_registry
 from firmatlas.session import concurrently
@@ -34,12 +37,17 @@ TABLE_AUDIT = "table_audit"
 
 @dataclass(frozen=True)
 class UpdateOptions:
-    """``town``, a name and a state, replaces the case's town once the directory has been loaded."""
+    """``town``, a name and a state, replaces the case's town once the directory has been loaded.
+
+    Freshness is graded on ``today``, by default the day of the latest delivery. The clock is never read for it, so
+    a rerun finds the same.
+    """
 
     case: Case = PAINT_SHOP
     town: tuple[str, str] | None = None
     population_year: int | None = None
     database: str = "firmatlas"
+    today: dt.date | None = None
 
 
 class Outcome(NamedTuple):
@@ -57,7 +65,7 @@ def update_from_deliveries(
     options: UpdateOptions = UpdateOptions(),
     tables: SourceTables | None = None,
 ) -> Iterator[Outcome]:
-    """Load the months, by default the newest complete one, then check, build, report and publish each in turn.
+    """Load the months, by default the newest complete one, then check, build, audit, report and publish each.
 
     Only a month after the last processed one writes anything, and a bad one leaves that month's tables in place.
     A month counts as processed at the very end, so a stopped run is done again, except for what it had loaded.
@@ -70,6 +78,8 @@ def update_from_deliveries(
     new = [month for month in months if month > processed and month >= built]
     due = [month for month in new if month in complete]
     lacking = _load(warehouse, deliveries, due, tables) if due else {}
+    if due and options.today is None:
+        options = replace(options, today=deliveries.selectExpr("date(max(received_at))").first()[0])
     for month in months:
         if month not in new:
             yield Outcome(month, "nothing_new")
@@ -85,7 +95,7 @@ def refresh_statistics(warehouse: Warehouse, deliveries: DataFrame, tables: Sour
     """Renew the built month with the statistics of the newest delivered month, and return those that loaded.
 
     A statistic that is absent or does not load keeps its earlier data. Nothing is rebuilt if none loaded, or
-    if the warehouse was already rebuilt with these very files.
+    if the warehouse was already rebuilt with these very files. Unreadable values become the month's findings.
     """
     tables = tables or SourceTables(warehouse.spark)
     # A stopped refresh may be done again, but a stopped build has to be finished by a build.
@@ -96,7 +106,10 @@ def refresh_statistics(warehouse: Warehouse, deliveries: DataFrame, tables: Sour
     if loaded and warehouse.notes.get("renewed_statistics") != [built.month, loaded]:
         warehouse.publish(renewing_statistics=True)
         editions = warehouse.notes.get("built_editions", {}) | dict.fromkeys(loaded, newest)
-        rebuild_statistics(warehouse, with_loaded_tables(tables, warehouse, editions))
+        renewed = with_loaded_tables(tables, warehouse, editions)
+        rebuild_statistics(warehouse, renewed)
+        unreadable = findings.audit_statistics(warehouse, built_registry(warehouse, renewed))
+        findings.record(warehouse, built.month, [unreadable])
         if database := warehouse.notes.get("catalog_database"):
             publish_to_catalog(warehouse, database, STATISTIC_TABLES)
         warehouse.publish(renewing_statistics=False, renewed_statistics=[built.month, loaded])
@@ -123,10 +136,11 @@ def _load(warehouse: Warehouse, deliveries: DataFrame, months: list[str], tables
 def _process(warehouse: Warehouse, month: str, tables: SourceTables, options: UpdateOptions) -> Outcome:
     tables, case = with_loaded_tables(tables, warehouse, editions_at(warehouse, month)), options.case
     # Nearly every step looks towns up, so they are put together once.
-    tables = tables.replacing(municipio=materialize(tables["municipio"]))
+    tables = tables.replacing(municipio=in_one_task_if_small(materialize(tables["municipio"])))
     if options.town:
         towns = Directories(tables).towns
         case = resolve_case(towns, case.activity, *options.town, case.supplier_codes, case.radius_km)
+    freshness = findings.audit_freshness(warehouse, tables, month, options.today)
     was_unfinished = warehouse.notes.get("unfinished", False)
     try:
         build_warehouse(warehouse, tables, month, case=case, population_year=options.population_year, gated=True)
@@ -136,10 +150,12 @@ def _process(warehouse: Warehouse, month: str, tables: SourceTables, options: Up
             warehouse.publish(unfinished=was_unfinished)
         return Outcome(month, "failed_check", str(failure))
     audit = audit_stored_tables(warehouse).selectExpr("*", f"{literal(month)} AS month")
+    built = built_registry(warehouse, tables)
     concurrently(
         warehouse.spark,
         [
-            partial(_report, warehouse, Registry(tables, month), case),
+            partial(_report, warehouse, built, case),
+            partial(findings.audit_built_month, warehouse, built, freshness),
             partial(warehouse.write, TABLE_AUDIT, audit, "month"),
             partial(publish_to_catalog, warehouse, options.database),
         ],
@@ -149,10 +165,11 @@ def _process(warehouse: Warehouse, month: str, tables: SourceTables, options: Up
     return Outcome(month, "published")
 
 
-def _report(warehouse: Warehouse, source: Registry, case: Case) -> None:
-    """Record the findings on the month's rows, and write the case study with them."""
+def _report(warehouse: Warehouse, built: Registry, case: Case) -> None:
+    """Record the grades of the month's rows, and write the case study with them."""
+    source = Registry(built.tables, built.month)
     run = run_checks(warehouse, source)
     path = str(warehouse.root / "reports" / f"case-{source.month}-{warehouse.version}.md")
-    study = partial(write_case_study, built_registry(warehouse, source.tables), case, path, run.results)
+    study = partial(write_case_study, built, case, path, run.results)
     concurrently(warehouse.spark, [study, partial(record_run, warehouse, source, run)])
     log.info("the case study of %s is at %s", source.month, path)

@@ -6,7 +6,7 @@ member -1 for facts that match nothing.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas import codes
 from firmatlas.errors import CheckFailed
@@ -21,6 +21,7 @@ MONTH_NAMES = "janeiro fevereiro março abril maio junho julho agosto setembro o
 WEEKDAY_NAMES = "segunda-feira terça-feira quarta-feira quinta-feira sexta-feira sábado domingo".split()
 
 TOWN_REGIONS = ("state_name", "region", "mesoregion", "microregion", "intermediate_region", "immediate_region")
+LAST_SITE_DATE = "max(greatest(start_date, status_date))"
 
 
 def town_dimension(towns: DataFrame) -> DataFrame:
@@ -71,13 +72,16 @@ def code_dimensions(forms: DataFrame, reasons: DataFrame) -> DataFrame:
 
 
 def calendar_dimension(sites: DataFrame, as_of: dt.date | None) -> DataFrame:
-    """Every day from 1900 through ``as_of`` and the last date of any site, checked before it is returned.
+    """The calendar that covers ``as_of`` and the dates of all sites."""
+    return calendar_through(sites.sparkSession, sites.selectExpr(LAST_SITE_DATE).first()[0], as_of)
+
+
+def calendar_through(spark: SparkSession, observed: dt.date | None, as_of: dt.date | None) -> DataFrame:
+    """Every day from 1900 through both dates, checked before it is returned.
 
     The members for missing and invalid dates take the two days before the first, since dashboard
     tools accept only a date table without gaps or nulls.
     """
-    spark = sites.sparkSession
-    observed = sites.selectExpr("max(greatest(start_date, status_date))").first()[0]
     last_day = max(day for day in (observed, as_of, CALENDAR_START) if day is not None)
     days = (
         spark.range((last_day - CALENDAR_START).days + 1)
@@ -108,7 +112,7 @@ def calendar_dimension(sites: DataFrame, as_of: dt.date | None) -> DataFrame:
         year_month="string",
         weekday_name="string",
     )
-    calendar = stacked([days, special_members])
+    calendar = stacked([days, special_members]).coalesce(1)
     verify_calendar(calendar, as_of)
     return calendar
 

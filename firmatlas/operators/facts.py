@@ -11,7 +11,7 @@ from firmatlas.functions.cleaning import integer
 from firmatlas.functions.dates import age_in_years, date_key, first_day
 from firmatlas.functions.expressions import aliased, columns, mapped, named, one_of
 from firmatlas.functions.identifiers import masked
-from firmatlas.operators.joins import attach, lookup
+from firmatlas.operators.joins import Attach, attach, lookup
 
 SUMMARY_GRAIN = ("month", "town_key", "activity_key", "size_key", "status_key", "in_mei")
 
@@ -74,9 +74,9 @@ def with_owner(
     companies: DataFrame | None = None,
     regime: DataFrame | None = None,
     per_root: Sequence[DataFrame] = (),
-    limited_to: DataFrame | None = None,
+    join: Attach = attach,
 ) -> DataFrame:
-    """Add what a site inherits from its root, in one shuffle: its company, its regime and any tables ``per_root``.
+    """Add what a site inherits from its root, in one ``join``: its company, its regime and any tables ``per_root``.
 
     With a company comes ``name``: the trade name, else the legal name, with personal ids masked.
     """
@@ -92,7 +92,7 @@ def with_owner(
     if regime is not None:
         details.append(regime_members(regime))
         derived |= columns(in_simples="in_simples IS TRUE", in_mei="in_mei IS TRUE")
-    return attach(sites, details, limited_to=limited_to).withColumns(derived) if details else sites
+    return join(sites, details).withColumns(derived) if details else sites
 
 
 def with_form(sites: DataFrame, forms: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Auditing the flat table: a second derivation to compare it with, and an account of what it loses."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,12 @@ from pyspark.sql import DataFrame
 from firmatlas import codes
 from firmatlas.functions.cleaning import clean, code, date, integer, trimmed
 from firmatlas.functions.dates import DAYS_PER_YEAR
-from firmatlas.functions.expressions import aliased, columns, fingerprint, literal, mapped, named, one_of
+from firmatlas.functions.expressions import aliased, columns, literal, mapped, named, one_of
 from firmatlas.functions.identifiers import masked
 from firmatlas.operators.facts import with_directory_keys, with_form
 from firmatlas.operators.flat import ACTIVE_LABEL, INACTIVE_LABEL, PLACE_LABELS
-from firmatlas.operators.frames import stacked
-from firmatlas.operators.joins import attach, lookup
-from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, company_records
+from firmatlas.operators.joins import Attach, attach, lookup
+from firmatlas.operators.staging import FORM_CODE, ROOT, SITE_ID, SIZE_CODE, STATUS, company_records, root_of
 from firmatlas.session import concurrently
 from firmatlas.sources.schemas import MONTH
 
@@ -43,7 +41,7 @@ def flat_from_raw(
     """The flat table as an analyst would derive it by hand: no staging, and codes matched as numbers."""
     guesses = (partial(numeric_if_whole_column_is, raw, "cnpj_raiz") for raw in (raw_sites, raw_companies))
     site_root, company_root = concurrently(raw_sites.sparkSession, guesses)
-    is_active = f"{integer('situacao')} = {codes.ACTIVE}"
+    is_active = f"{STATUS} = {codes.ACTIVE}"
     days = f"datediff(cast({mapped(MONTH, as_of_by_month)} AS date), {date('dat_inicio_atividade')})"
     sites = raw_sites.selectExpr(
         *aliased(
@@ -65,7 +63,7 @@ def flat_from_raw(
         "root AS company",
         "razao_social",
         f"{integer('natureza_jur')} AS form_number",
-        f"{integer('porte')} AS size_code",
+        f"{SIZE_CODE} AS size_code",
     )
     form_names = forms.groupBy("month", *named(form_number=integer("code"))).agg(*named(form_name="upper(min(label))"))
     places = towns.groupBy(*named(town_number=integer("town_code"))).agg(
@@ -94,43 +92,26 @@ def flat_from_raw(
     )
 
 
-def table_difference(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sides: tuple[str, str] = ("left_only", "right_only")
-) -> DataFrame:
-    """Compare two tables as multisets of rows, nulls being equal, and count each side's surplus per key.
-
-    Both directions share one shuffle, which carries only the keys and a hash of the other columns.
-    """
-    if left.dtypes != right.dtypes:
-        raise ValueError(f"cannot compare tables of different schemas: {left.dtypes} and {right.dtypes}")
-    content = fingerprint(name for name in left.columns if name not in keys)
-    signed = stacked(
-        table.selectExpr(*keys, f"{content} AS content", f"{sign} AS sign") for table, sign in ((left, 1), (right, -1))
-    )
-    return (
-        signed.groupBy(*keys, "content")
-        .agg(*named(balance="sum(sign)"))
-        .where("balance <> 0")
-        .groupBy(*keys, *named(side=f"if(balance > 0, {literal(sides[0])}, {literal(sides[1])})"))
-        .agg(*named(surplus="sum(abs(balance))"))
-    )
-
-
 def flat_losses(
-    raw_sites: DataFrame, raw_companies: DataFrame, forms: DataFrame, towns: DataFrame, activities: DataFrame
+    raw_sites: DataFrame,
+    records: DataFrame,
+    forms: DataFrame,
+    towns: DataFrame,
+    activities: DataFrame,
+    join: Attach = attach,
 ) -> DataFrame:
     """Sites that the flat table drops, with the reasons, and kept sites whose name it trims."""
     sites = raw_sites.selectExpr(
         *aliased(
             month=MONTH,
-            root=ROOT,
+            root=root_of(raw_sites),
             site_id=SITE_ID,
             nome_fantasia="nome_fantasia",
             primary_code=code("cnae_principal", 7),
             town_code=code("municipio", 4),
         )
     )
-    companies = company_records(raw_companies).selectExpr(
+    companies = records.selectExpr(
         "month", "root", "razao_social", f"{FORM_CODE} AS form_code", "true AS has_company"
     )
     name = "coalesce(nome_fantasia, razao_social)"
@@ -141,7 +122,7 @@ def flat_losses(
         "no_town": f"town_key = {codes.UNKNOWN_KEY}",
     }
     return (
-        with_form(attach(with_directory_keys(sites, towns, activities), [companies]), forms)
+        with_form(join(with_directory_keys(sites, towns, activities), [companies]), forms)
         .withColumns(columns(**reasons, dropped=" OR ".join(reasons.values())))
         .where(f"dropped OR {name} <> {trimmed(name)}")
         .selectExpr(

@@ -1,14 +1,16 @@
 """Lookups that stay balanced when one town or one company holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmatlas.functions.expressions import named, one_of
+from firmatlas.operators.frames import with_stage_break
 
 DIRECTORY_BYTES = 32 << 20
+ONE_TASK_BYTES = 1 << 20
 # The stored bytes of details that one task may hold as a hash table.
 HASHED_BYTES = 32 << 20
 MOST_SALTS = 1024
@@ -19,6 +21,9 @@ LEAST_HOT_SAMPLE = 20
 # A key is hot if it alone would fill more than this share of an average shuffle partition.
 HOT_SHARE_OF_PARTITION = 0.5
 
+# One of the ways to ``attach`` tables of a row per root and month.
+Attach = Callable[[DataFrame, Sequence[DataFrame]], DataFrame]
+
 
 def source_bytes(frame: DataFrame) -> int:
     """The stored size of all that the frame reads, from metadata alone; huge if Spark does not know it."""
@@ -26,6 +31,11 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).computeStats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def in_one_task_if_small(stored: DataFrame) -> DataFrame:
+    """Tell Spark that a table of a few small files is one partition, so that grouping it takes no shuffle."""
+    return stored.coalesce(1) if source_bytes(stored) <= ONE_TASK_BYTES else stored
+
+
 def broadcast_if_small(directory: DataFrame) -> DataFrame:
     """Broadcast a cleaned or summarised directory if the files behind it are small.
 
@@ -45,21 +55,18 @@ def within_broadcast_limit(frame: DataFrame) -> bool:
     return source_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def attach(
-    rows: DataFrame, details: Sequence[DataFrame], key: str = "root", limited_to: DataFrame | None = None
-) -> DataFrame:
+def attach(rows: DataFrame, details: Sequence[DataFrame], key: str = "root") -> DataFrame:
     """Left-join tables that grow with the registry and have one row per ``key`` and month.
 
-    They are broadcast if they, or the keys that they were ``limited_to``, are within the limit.
-    Otherwise rows are scanned and shuffled once. Those of a hot key are salted with the partition they
-    come from, and meet a copy of their details there. That decides only where a row is joined, never
-    what it is joined to. Details that fit a task's memory are hashed, so the wide rows are not sorted.
+    They are broadcast if they are within the limit. Otherwise rows are scanned and shuffled once. Those of
+    a hot key are salted with the partition they come from, and meet a copy of their details there. That
+    decides only where a row is joined, never what it is joined to. Details that fit a task's memory are
+    hashed, so the wide rows are not sorted.
     """
-    if all(map(within_broadcast_limit, details if limited_to is None else [limited_to])):
-        return _left_joined(rows, details, [key, "month"], "broadcast")
+    if all(map(within_broadcast_limit, details)):
+        return attach_few(rows, details, key)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if sum(map(source_bytes, details)) <= partitions * HASHED_BYTES else "merge"
-    hot = hot_keys(rows, key)
+    strategy, hot = _strategy(details, partitions), hot_keys(rows, key)
     if not hot:
         return _left_joined(rows, details, [key, "month"], strategy)
     is_hot, salts = f"coalesce({one_of(key, hot)}, {None in hot} AND {key} IS NULL)", min(partitions, MOST_SALTS)
@@ -69,13 +76,25 @@ def attach(
     return _left_joined(salted, copied, [key, "month", "salt"], strategy).drop("salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
-    """The values, null included, that would overload a shuffle partition: at most two per partition."""
-    most_hot_keys = int(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE_OF_PARTITION)
+def attach_few(rows: DataFrame, details: Sequence[DataFrame], key: str = "root") -> DataFrame:
+    """``attach`` by broadcast, for a caller that has checked how few keys the details have."""
+    return _left_joined(rows, details, [key, "month"], "broadcast")
+
+
+def attach_in_buckets(buckets: int, rows: DataFrame, details: Sequence[DataFrame]) -> DataFrame:
+    """``attach`` for tables of one month that lie in the same buckets by root. Nothing is sampled or shuffled."""
+    by_root = (detail.drop("month") for detail in details)
+    return _left_joined(with_stage_break(rows), by_root, ["root"], _strategy(details, buckets))
+
+
+def hot_keys(rows: DataFrame, key: str, partitions: int | None = None, is_sample: bool = False) -> list[str | None]:
+    """The values, null included, that would overload a partition, by default of a shuffle: at most two for each."""
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_hot_keys = int(partitions / HOT_SHARE_OF_PARTITION)
     # Unlike ``sample``, a filter is pushed below the cleaning of the key.
     counts = (
         rows.select(key)
-        .where(f"rand(0) < {SAMPLE_FRACTION}")
+        .where("true" if is_sample else f"rand(0) < {SAMPLE_FRACTION}")
         .rollup(key)
         .agg(*named(seen="count(*)", is_total=f"grouping({key}) = 1"))
         .where(f"seen >= {LEAST_HOT_SAMPLE}")
@@ -85,6 +104,10 @@ def hot_keys(rows: DataFrame, key: str) -> list[str | None]:
     return [row[key] for row in counts[1:] if row.seen * most_hot_keys > counts[0].seen]
 
 
+def _strategy(details: Sequence[DataFrame], tasks: int) -> str:
+    return "shuffle_hash" if sum(map(source_bytes, details)) <= tasks * HASHED_BYTES else "merge"
+
+
 def _left_joined(rows: DataFrame, details: Iterable[DataFrame], keys: list[str], strategy: str) -> DataFrame:
     """The strategy is always named: Spark underrates a few columns of a wide table, and might broadcast them."""
     return reduce(lambda joined, detail: joined.join(detail.hint(strategy), keys, "left"), details, rows)

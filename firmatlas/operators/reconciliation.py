@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,55 @@ from firmatlas.operators.joins import attach, lookup
 
 AGE_TOLERANCE = 0.01
 
+# The measures of ``source_measures``, as each built table gives them.
+BUILT_MEASURES = {
+    "fact_establishments": {
+        "fact_rows": "count(*)",
+        **{
+            f"unknown_{name}": f"count_if({name}_key = {codes.UNKNOWN_KEY})"
+            for name in ("town", "activity", "form", "size", "status")
+        },
+        "start_missing": f"count_if(start_date_key = {codes.UNKNOWN_KEY})",
+        "start_invalid": f"count_if(start_date_key = {codes.INVALID_DATE_KEY})",
+    },
+    "fact_monthly_summary": {own: f"sum({own})" for own in ("sites", "actives", "head_offices", "capital", "age_sum")},
+    "flat_aggregate": {"flat_sites": "sum(sites)"},
+}
+
+
+def with_known_codes(sites: DataFrame, forms: DataFrame, towns: DataFrame, activities: DataFrame) -> DataFrame:
+    """Mark the codes that their lists have, by lookups of its own and not by the fact's keys."""
+    for column, known in (
+        ("town_code", towns.select("town_code")),
+        ("primary_code", activities.select("subclass_code")),
+        ("form_code", forms.select("code")),
+    ):
+        sites = lookup(sites, known.toDF(column).distinct().selectExpr("*", f"true AS known_{column}"), column)
+    return sites
+
+
+def source_measures(as_of: dt.date | None) -> dict[str, str]:
+    """What the built tables should add up to, as aggregates of staged sites ``with_known_codes`` and their company."""
+    is_active, is_head_office = f"status = {codes.ACTIVE}", f"site_type = {codes.HEAD_OFFICE}"
+    # Four years are 1461 days, so this is an age in tenths of a year.
+    tenths = f"floor(datediff({literal(as_of)}, start_date) * 40 / 1461 + 0.5D)"
+    return {
+        "fact_rows": "count(*)",
+        "unknown_town": "count_if(known_town_code IS NULL)",
+        "unknown_activity": "count_if(known_primary_code IS NULL)",
+        "unknown_form": "count_if(known_form_code IS NULL OR try_cast(form_code AS int) IS NULL)",
+        "unknown_size": f"count(*) - count_if({one_of('size_code', codes.SIZE_LABELS)})",
+        "unknown_status": f"count(*) - count_if({one_of('status', codes.STATUS_LABELS)})",
+        "start_missing": "count_if(start_date IS NULL)",
+        "start_invalid": f"count_if(year(start_date) < {CALENDAR_START.year})",
+        "sites": "count(*)",
+        "actives": f"count_if({is_active})",
+        "head_offices": f"count_if({is_head_office})",
+        "capital": f"sum(if({is_head_office}, capital, NULL))",
+        "age_sum": f"sum(if({is_active}, {tenths}, NULL)) / 10",
+        "flat_sites": "count_if(site_id IS NOT NULL AND known_form_code AND known_primary_code AND known_town_code)",
+    }
+
 
 def source_totals(
     sites: DataFrame,
@@ -22,56 +72,20 @@ def source_totals(
     activities: DataFrame,
     as_of: dt.date | None,
 ) -> DataFrame:
-    """What the built tables should add up to, counted from staged sites without any of the fact's logic."""
+    """The ``source_measures``, counted from staged sites without any of the fact's logic, not even its join."""
     rows = attach(sites, [companies.select("root", "month", "form_code", "size_code", "capital")])
-    for column, known in (
-        ("town_code", towns.select("town_code")),
-        ("primary_code", activities.select("subclass_code")),
-        ("form_code", forms.select("code")),
-    ):
-        rows = lookup(rows, known.toDF(column).distinct().selectExpr("*", f"true AS known_{column}"), column)
-    is_active, is_head_office = f"status = {codes.ACTIVE}", f"site_type = {codes.HEAD_OFFICE}"
-    # Four years are 1461 days, so this is an age in tenths of a year.
-    tenths = f"floor(datediff({literal(as_of)}, start_date) * 40 / 1461 + 0.5D)"
-    return _totals(
-        rows,
-        {
-            "fact_rows": "count(*)",
-            "unknown_town": "count_if(known_town_code IS NULL)",
-            "unknown_activity": "count_if(known_primary_code IS NULL)",
-            "unknown_form": "count_if(known_form_code IS NULL OR try_cast(form_code AS int) IS NULL)",
-            "unknown_size": f"count(*) - count_if({one_of('size_code', codes.SIZE_LABELS)})",
-            "unknown_status": f"count(*) - count_if({one_of('status', codes.STATUS_LABELS)})",
-            "start_missing": "count_if(start_date IS NULL)",
-            "start_invalid": f"count_if(year(start_date) < {CALENDAR_START.year})",
-            "sites": "count(*)",
-            "actives": f"count_if({is_active})",
-            "head_offices": f"count_if({is_head_office})",
-            "capital": f"sum(if({is_head_office}, capital, NULL))",
-            "age_sum": f"sum(if({is_active}, {tenths}, NULL)) / 10",
-            "flat_sites": "count(site_id) FILTER (WHERE known_form_code AND known_primary_code AND known_town_code)",
-        },
-    )
+    return _totals(with_known_codes(rows, forms, towns, activities), source_measures(as_of))
 
 
 def built_totals(fact: DataFrame, summary: DataFrame, strata: DataFrame) -> DataFrame:
     """The same measures, read from the fact, one month of the summary and the flat aggregate."""
-    unknown = {
-        f"unknown_{name}": f"count_if({name}_key = {codes.UNKNOWN_KEY})"
-        for name in ("town", "activity", "form", "size", "status")
-    }
-    dates = {
-        "start_missing": f"count_if(start_date_key = {codes.UNKNOWN_KEY})",
-        "start_invalid": f"count_if(start_date_key = {codes.INVALID_DATE_KEY})",
-    }
-    stocks = {name: f"sum({name})" for name in ("sites", "actives", "head_offices", "capital", "age_sum")}
-    return stacked(
-        [
-            _totals(fact, {"fact_rows": "count(*)", **unknown, **dates}),
-            _totals(summary, stocks),
-            _totals(strata, {"flat_sites": "sum(sites)"}),
-        ]
-    )
+    return stacked(map(_totals, (fact, summary, strata), BUILT_MEASURES.values()))
+
+
+def disagreements(expected: Mapping[str, Any], found: Mapping[str, Any]) -> dict[str, tuple]:
+    """Both values of each counted measure on which the sides differ. An empty sum is 0."""
+    pairs = {name: (total or 0, found[name] or 0) for name, total in expected.items()}
+    return {name: (a, b) for name, (a, b) in pairs.items() if abs(a - b) > AGE_TOLERANCE * (name == "age_sum")}
 
 
 def reconcile(expected: DataFrame, found: DataFrame) -> DataFrame:

@@ -2,47 +2,61 @@
 
 import re
 import unicodedata
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from firmatlas.functions.arithmetic import ratio
-from firmatlas.functions.delimited import is_plain_record, named_fields, split_fields
-from firmatlas.functions.file_names import extract_date, is_archive_of
+from firmatlas.functions.cleaning import code
+from firmatlas.functions.delimited import framed_fields, with_marked_borders
+from firmatlas.functions.expressions import aliased, mapped, one_of
+from firmatlas.functions.file_names import is_archive_of
 from firmatlas.sources.deliveries import REGISTRY_SEPARATOR
 from firmatlas.sources.schemas import ENTITY_FIELDS, MONTH
 
 # The greatest share of malformed records with which an entity's month is still published.
 REJECT_LIMIT = 0.0001
 
+# The root of a record that is not parsed yet. It is wrong if the first field holds a quote or a separator.
+LIKELY_ROOT = code(f"""replace(substring_index(record, '{REGISTRY_SEPARATOR}', 1), '"')""", 8)
 
-def parse_entity(records: DataFrame, entity: str) -> DataFrame:
-    """The entity's records as all-text columns with lineage, and whether each is ``well_formed``.
 
-    Nothing is trimmed or typed. A malformed record keeps its text in ``record``; its columns mean nothing.
+def parse_records(records: DataFrame, entities: Collection[str] = tuple(ENTITY_FIELDS)) -> DataFrame:
+    """Records of the entities as all-text columns with lineage, and whether each is ``well_formed``, in one pass.
+
+    A row has the columns of all the entities, and nulls in those that are not its own. Nothing is trimmed or typed.
+    A malformed record has only nulls there, and keeps its text in ``record``.
     """
-    names = ENTITY_FIELDS[entity]
-    width = f"if(is_plain, {len(names)}, array_size({split_fields('record', REGISTRY_SEPARATOR)}))"
+    # Entities that have a column in common have it at the same place.
+    places = {name: place for entity in entities for place, name in enumerate(ENTITY_FIELDS[entity], 1)}
+    width = mapped("entity", {entity: len(ENTITY_FIELDS[entity]) + 2 for entity in entities})
+    well_formed = "array_size(fields) = width"
+
+    def field(name: str) -> str:
+        is_own = one_of("entity", [entity for entity in entities if name in ENTITY_FIELDS[entity]])
+        value = f"get(if({well_formed} AND {is_own}, fields, NULL), {places[name]})"
+        return f"CASE WHEN {value} <> '' THEN {value} END"
+
+    fields = framed_fields("record", "marked", REGISTRY_SEPARATOR)
     return (
-        records.where(is_archive_of("archive", entity))
-        .selectExpr("*", f"{is_plain_record('record', len(names), REGISTRY_SEPARATOR)} AS is_plain")
-        .selectExpr(
-            "*",
-            f"{named_fields('record', 'is_plain', names, REGISTRY_SEPARATOR)} AS parsed",
-            f"{width} <=> {len(names)} AS well_formed",
-        )
+        records.selectExpr("*", f"{with_marked_borders('record', REGISTRY_SEPARATOR)} AS marked")
+        .selectExpr("*", *aliased(fields=fields, width=f"if(piece = 0, {width}, NULL)"))
         .selectExpr(
             "record_id",
-            "parsed.*",
-            "archive AS arquivo_origem",
-            f"month AS {MONTH}",
-            f"{extract_date('member', 'month')} AS data_referencia",
-            "well_formed",
-            "length(record) AS record_bytes",
-            "if(well_formed, NULL, record) AS record",
+            *aliased(**{name: field(name) for name in places}),
+            *aliased(arquivo_origem="archive", **{MONTH: "month"}, data_referencia="extract_date"),
+            *aliased(ingerido_em="loaded_at", record_bytes="length(record)", record=f"if({well_formed}, NULL, record)"),
+            *aliased(piece="piece", entity="entity", well_formed=f"({well_formed}) IS TRUE"),
         )
     )
 
 
+def parse_entity(records: DataFrame, entity: str) -> DataFrame:
+    """The well-formed records of one entity, with their id, archive, month and extract date."""
+    parsed = parse_records(records.where(is_archive_of("archive", entity)), [entity]).where("well_formed")
+    return parsed.selectExpr("record_id", *ENTITY_FIELDS[entity], "arquivo_origem", MONTH, "data_referencia")
+
+
 def reject_rate() -> str:
     """The share of malformed records in an entity's whole month, on rows that count them per archive."""
     entity_month = "OVER (PARTITION BY month, entity)"

@@ -5,16 +5,18 @@ that it applies to; all rules on one kind are counted in a single pass.
 """
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas import codes
 from firmatlas.functions.arithmetic import ratio
-from firmatlas.functions.expressions import literal, named, one_of
+from firmatlas.functions.expressions import aliased, array_of, literal, named, one_of
 from firmatlas.functions.labels import size_label, status_label
+from firmatlas.operators.counters import Counters
 from firmatlas.operators.frames import constant_rows, spread, stacked
 
 # The legal form of a sole proprietor, the forms of partnerships, and the days the two regimes began.
@@ -24,6 +26,8 @@ SIMPLES_START = dt.date(2007, 7, 1)
 MEI_START = dt.date(2009, 7, 1)
 
 REGIMES = ("simples", "mei")
+BY_STATUS = status_label("status_key")
+RESULT_TYPES = {"rule": "string", "breakdown": "string", "evaluated": "bigint", "violations": "bigint"}
 
 
 class Subject(Enum):
@@ -44,13 +48,21 @@ class Subject(Enum):
 
 @dataclass(frozen=True)
 class Clause:
-    """One way of testing rows: which ones apply, how they are grouped, and how many violations each holds."""
+    """One way of testing rows: which ones apply, how they are grouped, and how many violations each holds.
+
+    ``labels`` lists all values of the breakdown, where these are known beforehand.
+    """
 
     violations: str
-    breakdown: str = status_label("status_key")
+    breakdown: str = BY_STATUS
     applies: str = "true"
     cases: str = "1"
     always_listed_as: str | None = None
+    labels: tuple[str, ...] = ()
+
+    @property
+    def known_labels(self) -> tuple[str, ...]:
+        return (*codes.STATUS_LABELS.values(), codes.UNKNOWN_LABEL) if self.breakdown == BY_STATUS else self.labels
 
 
 @dataclass(frozen=True)
@@ -83,7 +95,8 @@ def _not_in_future(label: str, day: str, may_be_next_january: bool = False) -> C
         f"WHEN {may_be_next_january} AND {day} <= make_date(year(as_of) + 1, 1, 1) THEN '{label}:next_january' "
         f"ELSE '{label}:beyond' END"
     )
-    return Clause(f"{band} = '{label}:beyond'", band, f"{day} IS NOT NULL")
+    bands = tuple(f"{label}:{name}" for name in ("past", "next_day", "next_january", "beyond"))
+    return Clause(f"{band} = '{label}:beyond'", band, f"{day} IS NOT NULL", labels=bands)
 
 
 _BY_FORM = "coalesce(form_code, 'none')"
@@ -184,7 +197,7 @@ RULES = (
         16,
         "A company has exactly one head office.",
         Subject.ROOT,
-        Clause("head_offices <> 1", "if(head_offices > 1, '2+', string(head_offices))"),
+        Clause("head_offices <> 1", "if(head_offices > 1, '2+', string(head_offices))", labels=("0", "1", "2+")),
     ),
     _rule(17, "A site's id has valid check digits.", Subject.SITE_IDENTITY, Clause("fault IS NOT NULL")),
     _rule(18, "A site belongs to a company.", Subject.SITE_IDENTITY, Clause("NOT has_company")),
@@ -274,6 +287,45 @@ def tally(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+class RidingTally:
+    """The ``tally`` of rules whose labels are known, by counters on a write of their rows.
+
+    A clause reduces each row to a small number, which tells its label and whether it is a violation. One table of
+    frequencies per clause counts these, for a fraction of the cost of a counter per number. Spark offers such a table
+    only as a sketch, which is exact here because it has room for more numbers than can occur.
+    """
+
+    def __init__(self, rules: Sequence[Rule]):
+        self.rules = rules
+        listed = ((rule.code, clause) for rule in rules for clause in rule.clauses)
+        self._clauses = {f"outcome_{number}": entry for number, entry in enumerate(listed)}
+        room = {name: 4 * len(clause.known_labels) for name, (_, clause) in self._clauses.items()}
+        if not all(room.values()):
+            raise ValueError("a rule whose labels come from the data needs a tally of its own")
+        self._counters = Counters(**{name: f"approx_top_k({name}, {size}, {size})" for name, size in room.items()})
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        labels = {clause.breakdown: array_of(clause.known_labels) for _, clause in self._clauses.values()}
+        places = {breakdown: f"label_{number}" for number, breakdown in enumerate(labels)}
+        placed = (f"int(array_position({labels[own]}, {own})) - 1 AS {name}" for own, name in places.items())
+        outcomes = {
+            name: f"if({clause.applies}, 2 * {places[clause.breakdown]} + if({clause.violations}, 1, 0), -1)"
+            for name, (_, clause) in self._clauses.items()
+        }
+        judged = rows.selectExpr("*", *placed).selectExpr("*", *aliased(**outcomes))
+        return self._counters.on(judged).drop(*places.values(), *outcomes)
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        """To be asked for once the rows have been written."""
+        evaluated, violations = Counter(), Counter()
+        for name, (code, clause) in self._clauses.items():
+            for outcome, count in self._counters.values[name]:
+                if outcome >= 0:
+                    evaluated[code, clause.known_labels[outcome // 2]] += count
+                    violations[code, clause.known_labels[outcome // 2]] += count * (outcome % 2)
+        return constant_rows(spark, [(*key, evaluated[key], violations[key]) for key in evaluated], **RESULT_TYPES)
+
+
 def table_grains(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """For each named table and its key columns: ``row_count`` and ``key_count``, null being a key value."""
     return stacked(
@@ -287,7 +339,7 @@ def table_grains(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataF
 def with_receipts(results: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add a row of zeros per rule, so that a rule without cases can be told from one that never ran."""
     receipts = [(rule.code, None, 0, 0) for rule in rules]
-    return results.unionByName(constant_rows(results.sparkSession, receipts, **dict(results.dtypes)))
+    return results.unionByName(constant_rows(results.sparkSession, receipts, **RESULT_TYPES))
 
 
 def scorecard(results: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from firmatlas.functions.expressions import array_of, columns, named, one_of
 from firmatlas.functions.file_names import EXPECTED_ARCHIVES, entity_of, extract_date
 from firmatlas.operators.frames import stacked
-from firmatlas.operators.joins import lookup
 from firmatlas.sources.deliveries import archive_verdicts, with_sha256
 
 ARRIVAL_ORDER = "struct(received_at, file_id)"
@@ -20,9 +19,9 @@ def load_key(month: str, entity: str) -> str:
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The last arrival of each file. It is chosen from the metadata, so no content is sorted."""
+    """The last arrival of each file. It is chosen once, from the metadata, so no content is sorted."""
     latest = deliveries.groupBy("month", "name").agg(*named(file_id=f"max_by(file_id, {ARRIVAL_ORDER})"))
-    return lookup(deliveries, latest.select("file_id"), "file_id", "left_semi")
+    return deliveries.where(one_of("file_id", sorted(row.file_id for row in latest.collect())))
 
 
 def month_completeness(deliveries: DataFrame) -> DataFrame:

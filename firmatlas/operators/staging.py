@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from firmatlas.codes import CODE_WIDTHS
+from firmatlas.codes import BRANCH, CODE_WIDTHS, HEAD_OFFICE, SIZE_LABELS, STATUS_LABELS
 from firmatlas.functions.cleaning import clean, code, code_array, date, flag, integer, money
 from firmatlas.functions.expressions import aliased, literal, named
+from firmatlas.operators.bloom import bloom_filter, screened
 from firmatlas.operators.joins import DIRECTORY_BYTES, source_bytes, within_broadcast_limit
-from firmatlas.sources.schemas import MONTH
+from firmatlas.sources.schemas import BUCKET_ROOT, MONTH
 from firmatlas.sources.storage import materialize
 
 ROOT = code("cnpj_raiz", 8)
 SITE_ID = f"concat({ROOT}, {code('cnpj_ordem', 4)}, {code('cnpj_dv', 2)})"
 FORM_CODE = code("natureza_jur", 4)
+STATUS = integer("situacao", usual=[f"{key:02d}" for key in STATUS_LABELS])
+SIZE_CODE = integer("porte", usual=[f"{key:02d}" for key in SIZE_LABELS])
 
 ADDRESS_COLUMNS = {
     "street_type": clean("tip_logradouro"),
@@ -25,9 +28,9 @@ ADDRESS_COLUMNS = {
 SITE_COLUMNS = {
     "site_id": SITE_ID,
     "root": ROOT,
-    "site_type": integer("ind_matriz_filial"),
+    "site_type": integer("ind_matriz_filial", usual=[str(HEAD_OFFICE), str(BRANCH)]),
     "trade_name": clean("nome_fantasia"),
-    "status": integer("situacao"),
+    "status": STATUS,
     "status_date": date("dat_situacao"),
     "reason_code": code("mot_situacao", 2),
     "foreign_city": clean("cidade_exterior"),
@@ -47,10 +50,15 @@ SITE_COLUMNS = {
 COMPANY_TIE_BREAKS = ("natureza_jur", "razao_social", "capital_soc", "porte", "qualificacao_resp", "ente_fed_resp")
 
 
+def root_of(raw: DataFrame) -> str:
+    """The clean root of raw rows. Spark follows their buckets only through the very column that was stored."""
+    return BUCKET_ROOT if BUCKET_ROOT in raw.columns else ROOT
+
+
 def stage_sites(raw: DataFrame, with_address: bool = False) -> DataFrame:
     """One typed row per raw establishment row. Contacts are always left behind, the address unless asked for."""
     wanted = {name: value for name, value in SITE_COLUMNS.items() if with_address or name not in ADDRESS_COLUMNS}
-    return raw.selectExpr(*aliased(**wanted))
+    return raw.selectExpr(*aliased(**wanted | {"root": root_of(raw)}))
 
 
 def of_roots(raw: DataFrame, roots: DataFrame) -> DataFrame:
@@ -80,19 +88,29 @@ def best_company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
 def company_records(raw: DataFrame, root: str = ROOT) -> DataFrame:
     """The same rows as ``best_company_records``, without sorting a large table for its few repeated roots.
 
-    A pass over the roots alone finds the repeated ones, by a hash whose collisions merely add some. If they are
-    few enough to broadcast, only their records are compared, and all others pass with the columns asked for.
+    A pass over the roots alone finds the repeated ones, by a hash whose collisions merely add some. Only their
+    records are compared, and all others pass with the columns asked for. If they are too many to broadcast, a
+    Bloom filter of them clears most other rows where they lie, and only the rest are shuffled to be looked up.
     """
     if within_broadcast_limit(raw):
         return best_company_records(raw, root)
     keyed = raw.selectExpr(MONTH, f"{root} AS root", *COMPANY_TIE_BREAKS).where("root IS NOT NULL")
     keyed = keyed.selectExpr("*", f"xxhash64(root, {MONTH}) AS root_hash")
-    repeated = materialize(keyed.groupBy("root_hash").count().where("count > 1").select("root_hash"))
-    if source_bytes(repeated) > DIRECTORY_BYTES:
-        return best_company_records(raw, root)
-    single, contested = (keyed.join(repeated.hint("broadcast"), "root_hash", how) for how in ("anti", "semi"))
-    unrivalled = single.selectExpr(f"{MONTH} AS month", "root", *COMPANY_TIE_BREAKS, "1L AS source_rows")
-    return unrivalled.unionByName(materialize(best_company_records(contested, "root")))
+    repeated = materialize(_repeated(keyed, "root_hash"))
+    if source_bytes(repeated) <= DIRECTORY_BYTES:
+        single, contested = _without_and_with(keyed, repeated.hint("broadcast"))
+    else:
+        suspects, cleared = screened(keyed, materialize(bloom_filter(repeated, "root_hash")), "root_hash")
+        acquitted, contested = _without_and_with(materialize(suspects), repeated.hint("shuffle_hash"))
+        single = cleared.unionByName(acquitted)
+    return _unrivalled(single).unionByName(materialize(best_company_records(contested, "root")))
+
+
+def records_in_buckets(raw: DataFrame) -> DataFrame:
+    """``company_records`` for one month that lies in buckets by root, where each task finds its own repeated roots."""
+    keyed = raw.selectExpr(MONTH, f"{BUCKET_ROOT} AS root", *COMPANY_TIE_BREAKS)
+    single, contested = _without_and_with(keyed, _repeated(keyed, "root").hint("shuffle_hash"))
+    return _unrivalled(single).unionByName(best_company_records(contested, "root"))
 
 
 def stage_companies(records: DataFrame) -> DataFrame:
@@ -105,7 +123,7 @@ def stage_companies(records: DataFrame) -> DataFrame:
             form_code=FORM_CODE,
             role_code=code("qualificacao_resp", 2),
             capital=money("capital_soc"),
-            size_code=integer("porte"),
+            size_code=SIZE_CODE,
             public_body=clean("ente_fed_resp"),
         ),
         "source_rows",
@@ -121,7 +139,7 @@ def stage_regime(raw: DataFrame) -> DataFrame:
     """One typed row per raw tax-regime row."""
     return raw.selectExpr(
         *aliased(
-            root=ROOT,
+            root=root_of(raw),
             in_simples=flag("opcao_simples"),
             simples_opt_in=date("dat_opcao_simples"),
             simples_exclusion=date("dat_exclusao_simples"),
@@ -144,3 +162,15 @@ def code_list(raw: DataFrame, name: str) -> DataFrame:
     """One row per month and code of a list, with its smallest description as ``label``."""
     rows = code_list_rows(raw, name).where("code IS NOT NULL")
     return rows.groupBy("code", "month").agg(*named(label="min(label)"))
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where("count > 1").select(key)
+
+
+def _without_and_with(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.join(keys, keys.columns, "anti"), rows.join(keys, keys.columns, "semi")
+
+
+def _unrivalled(single: DataFrame) -> DataFrame:
+    return single.selectExpr(f"{MONTH} AS month", "root", *COMPANY_TIE_BREAKS, "1L AS source_rows")

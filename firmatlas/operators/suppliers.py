@@ -52,6 +52,22 @@ def nearby_suppliers(sites: DataFrame, towns: DataFrame, case: Case) -> DataFram
     )
 
 
+def towns_in_reach(towns: DataFrame, neighbours: DataFrame, hubs: DataFrame, case: Case) -> DataFrame:
+    """The towns in the case's state, regions or radius, and its town's neighbours and hub."""
+    at_home = f"town_key = {case.town_key}"
+    located = place_labels(towns).join(_centroids(towns), "town_key", "left")
+    home = located.where(at_home).selectExpr("max(struct(state, microregion, mesoregion, point))").scalar()
+    linked = neighbours.where(at_home).select("neighbour_key").union(hubs.where(at_home).select("hub_key"))
+    reasons = [
+        f"state = upper({literal(case.state)})",
+        *(f"{region} = home.{region}" for region in ("state", "microregion", "mesoregion")),
+        f"{rounded(haversine_km('home.point', 'point'), 2)} <= {case.radius_km}",
+        "array_contains(linked, town_key)",
+    ]
+    context = {"home": home, "linked": linked.selectExpr("collect_set(neighbour_key)").scalar()}
+    return located.withColumns(context).where(" OR ".join(reasons)).select("town_key", "state")
+
+
 def supplier_summary(nearby: DataFrame) -> DataFrame:
     """Nearby suppliers counted per town, route and code."""
     return nearby.groupBy("town_key", "state", "route", "supplier_code").agg(

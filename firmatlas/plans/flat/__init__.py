@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmatlas.operators import exploration, flat_audit
+from firmatlas.jobs import flat_checks
+from firmatlas.operators import exploration
 from firmatlas.operators.flat import flat_sites
 from firmatlas.registry import Registry
-from firmatlas.sources.declared import as_declared
-from firmatlas.sources.schemas import COMPANIES, SITES
 
 
 def flat_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,24 +28,9 @@ def flat_parity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry.every_month(spark, data_dir)
     known = registry.directories
     flat = flat_sites(registry.facts(form=True), known.towns, known.activities, also=["month"])
-    audit = flat_audit.flat_from_raw(
-        registry.raw(SITES),
-        registry.raw(COMPANIES),
-        registry.code_list("naturezas"),
-        known.towns,
-        known.activities,
-        registry.as_of_by_month,
-    )
-    for version in (flat, audit):
-        as_declared(version.drop("month"), "flat_establishments")
-    differences = flat_audit.table_difference(flat, audit, ["month", "site_id"], sides=("flat_only", "audit_only"))
-    return differences.select("month", "side", "site_id", "surplus")
+    return flat_checks.flat_differences(registry, flat)
 
 
 def check_flat_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current sites that the flat table drops, with the reasons, and the names that it trims."""
-    registry = Registry.current(spark, data_dir)
-    known = registry.directories
-    return flat_audit.flat_losses(
-        registry.raw(SITES), registry.raw(COMPANIES), registry.code_list("naturezas"), known.towns, known.activities
-    )
+    return flat_checks.flat_losses(Registry.current(spark, data_dir))

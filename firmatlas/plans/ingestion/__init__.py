@@ -37,8 +37,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_establishment_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed establishment record as 30 raw text columns with lineage."""
-    parsed = parse_entity(_records(spark, data_dir), SITES)
-    return parsed.where("well_formed").drop("well_formed", "record_bytes", "record")
+    return parse_entity(_records(spark, data_dir), SITES)
 
 
 def ingest_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,30 @@
 """Running the warehouse: the monthly cycle and its build, refreshes, backfills and publication."""
 
+import datetime as dt
+import uuid
+from collections.abc import Iterator
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.expressions import aliased, array_of, literal, named, one_of
-from firmatlas.jobs import series, update
+from firmatlas.jobs import findings, series, update
 from firmatlas.jobs.build import build_warehouse
 from firmatlas.jobs.catalog import publish_to_catalog
-from firmatlas.jobs.load_records import raw_table
 from firmatlas.operators.frames import constant_rows, per_table, stacked
 from firmatlas.registry import SUMMARY_TABLE, Registry
 from firmatlas.session import concurrently
 from firmatlas.sources.declared import TABLE_SCHEMAS
 from firmatlas.sources.deliveries import merged_deliveries, stored_deliveries, stored_records
+from firmatlas.sources.raw_tables import raw_table
 from firmatlas.sources.schemas import SITES
 from firmatlas.sources.tables import SourceTables
 from firmatlas.sources.warehouse import Draft, Warehouse
 
 # Totals that show at a glance which registry month, directory and statistics a table was built from.
 SUMMED = ("actives", "hub_actives", "population", "residents")
+# The day on which the landed months are audited, so that a rerun gives the same findings.
+DEFAULT_TODAY = dt.date(2026, 7, 25)
 
 
 def build_month_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +54,9 @@ def backfill_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.process_arrivals(Warehouse.scratch(spark), SourceTables(spark, data_dir))
 
 
-def publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "firmatlas_dashboards") -> DataFrame:
+def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two main dimensions and both facts in the session's catalog, and measure them by name."""
-    warehouse, registry = Warehouse.scratch(spark), Registry.current(spark, data_dir)
+    warehouse, registry, database = Warehouse.scratch(spark), Registry.current(spark, data_dir), _new_database()
     drafts = concurrently(
         spark,
         [
@@ -72,15 +77,12 @@ def publish_catalog_tables(spark: SparkSession, data_dir: str, database: str = "
     return stacked(map(measured, publish_to_catalog(warehouse, database)))
 
 
-def update_from_landing(spark: SparkSession, data_dir: str, database: str = "firmatlas_monthly") -> DataFrame:
+def update_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly cycle for each landed month in turn, and measure the 18 stored tables after every run."""
-    warehouse, tables = Warehouse.scratch(spark), SourceTables(spark, data_dir)
-    archives, side_files = (stored_deliveries(tables[name]) for name in ("remessas", "anexos"))
-    months, rows = [row.month for row in archives.select("month").distinct().collect()], []
-    deliveries, options = merged_deliveries(archives, side_files), update.UpdateOptions(database=database)
+    warehouse, rows = Warehouse.scratch(spark), []
     # Written files never change, so tables that an update left in place need not be measured again.
     measure = cache(partial(_measured, warehouse))
-    for month, status, _ in update.update_from_deliveries(warehouse, deliveries, months, options):
+    for month, status, _ in _landed_months(warehouse, data_dir, DEFAULT_TODAY):
         stored = tuple(warehouse.current(name) for name in warehouse.table_names() if name in TABLE_SCHEMAS)
         sizes = measure(stored) if stored else {}
         state = status, warehouse.notes.get("built_month"), warehouse.notes.get("built_as_of")
@@ -89,6 +91,13 @@ def update_from_landing(spark: SparkSession, data_dir: str, database: str = "fir
     return constant_rows(spark, rows, **labels, as_of="date", **dict.fromkeys(("row_count", *SUMMED), "bigint"))
 
 
+def audit_monthly_cycle(spark: SparkSession, data_dir: str, today: dt.date = DEFAULT_TODAY) -> DataFrame:
+    """Run the monthly cycle for each landed month, and read back the 11 findings on each one that it published."""
+    warehouse = Warehouse.scratch(spark)
+    list(_landed_months(warehouse, data_dir, today))
+    return findings.recorded_findings(warehouse)
+
+
 def refresh_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the current month, renew its statistics from the newest side files, and read each town back."""
     warehouse, tables = Warehouse.scratch(spark), SourceTables(spark, data_dir)
@@ -106,6 +115,19 @@ def refresh_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _new_database() -> str:
+    """A database belongs to one warehouse, so each scratch warehouse publishes in one of its own."""
+    return f"firmatlas_{uuid.uuid4().hex}"
+
+
+def _landed_months(warehouse: Warehouse, data_dir: str, today: dt.date) -> Iterator[update.Outcome]:
+    tables = SourceTables(warehouse.spark, data_dir)
+    archives, side_files = (stored_deliveries(tables[name]) for name in ("remessas", "anexos"))
+    months = {row.month for row in archives.select("month").collect()}
+    options = update.UpdateOptions(database=_new_database(), today=today)
+    return update.update_from_deliveries(warehouse, merged_deliveries(archives, side_files), months, options)
+
+
 def _measured(warehouse: Warehouse, tables: tuple[Draft, ...]) -> dict[str, tuple]:
     """The number of rows and the sums of ``SUMMED`` of each table."""
 

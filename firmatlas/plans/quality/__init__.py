@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.functions.cleaning import clean
-from firmatlas.jobs.build import expected_totals
 from firmatlas.jobs.quality import (
     audit_market_area,
     audit_statistic_values,
     audit_stored_tables,
+    audit_survey_towns,
     conversion_losses,
     record_run,
     run_checks,
@@ -110,7 +110,9 @@ def check_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         built = registry.joined_once(scratch, without=TEXT_COLUMNS)
         found = reconciliation.built_totals(built.fact(), built.summary(), built.strata())
-        return materialize(reconciliation.reconcile(expected_totals(registry, registry.companies), found))
+        lists = registry.code_list("naturezas"), registry.directories.towns, registry.directories.activities
+        expected = reconciliation.source_totals(registry.sites, registry.companies, *lists, registry.as_of)
+        return materialize(reconciliation.reconcile(expected, found))
 
 
 def check_built_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +157,11 @@ def check_statistic_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_statistic_values(Warehouse.scratch(spark), SourceTables(spark, data_dir)["celulas"])
 
 
+def check_survey_towns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the urban survey whose town is missing, unknown or listed more than once."""
+    return audit_survey_towns(Warehouse.scratch(spark), Registry.current(spark, data_dir).directories)
+
+
 def value_added_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how many towns have a GDP and a full breakdown of value added; the two end in different years."""
     return towns.value_added_coverage(Registry.current(spark, data_dir).directories.town_years)

@@ -5,9 +5,9 @@ columns that it asks for.
 """
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,16 @@ from firmatlas.functions.cleaning import code_array
 from firmatlas.functions.expressions import columns, one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
 from firmatlas.operators.exploration import root_profiles
-from firmatlas.operators.joins import within_broadcast_limit
+from firmatlas.operators.frames import stacked
+from firmatlas.operators.joins import (
+    Attach,
+    attach,
+    attach_few,
+    attach_in_buckets,
+    in_one_task_if_small,
+    within_broadcast_limit,
+)
+from firmatlas.operators.urban_survey import stage_survey, survey_rows
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
 from firmatlas.sources.storage import Scratch, materialize
 from firmatlas.sources.tables import SourceTables, checked_month, extract_dates, latest_extract_date
@@ -33,6 +42,11 @@ ENRICHED_COLUMNS = """
     start_date status_date age capital has_company has_form in_simples in_mei is_head_office is_active
 """.split()
 TEXT_COLUMNS = ("name", "secondary_text")
+# The directories that take several steps to derive, and the tables in which a build keeps them for all its readers.
+STORED_DIRECTORIES = {
+    "neighbours": "bridge_neighbours",
+    **{name: f"directory_{name}" for name in ("populated_towns", "hubs", "incomes", "employment_cells")},
+}
 
 
 class Directories:
@@ -41,10 +55,19 @@ class Directories:
     def __init__(self, tables: SourceTables, population_year: int | None = None):
         self.tables = tables
         self.population_year = population_year
+        self._stored: set[str] = set()
 
     def store(self, name: str) -> None:
         """Compute the named table now, so that the plans of a job with many queries only scan it."""
-        setattr(self, name, materialize(getattr(self, name)))
+        if name not in self._stored:
+            self._stored.add(name)
+            setattr(self, name, in_one_task_if_small(materialize(getattr(self, name))))
+
+    def use_built(self, read: Callable[[str], DataFrame]) -> None:
+        """Take the ``STORED_DIRECTORIES`` from a build's tables."""
+        self._stored.update(STORED_DIRECTORIES)
+        for name, table in STORED_DIRECTORIES.items():
+            setattr(self, name, read(table))
 
     @cached_property
     def activities(self) -> DataFrame:
@@ -90,6 +113,14 @@ class Directories:
     def incomes(self) -> DataFrame:
         return directories.town_incomes(self.tables["celulas"])
 
+    @cached_property
+    def survey_entries(self) -> DataFrame:
+        return stage_survey(self.tables["regic_cidades"])
+
+    @cached_property
+    def survey(self) -> DataFrame:
+        return survey_rows(self.survey_entries, self.towns)
+
     @cached_property
     def town_profile(self) -> DataFrame:
         return towns.town_profile(
@@ -124,6 +155,7 @@ class Registry:
         self.directories = Directories(tables, population_year)
         if months not in (LATEST_MONTH, EVERY_MONTH):
             months = [checked_month(month) for month in ([months] if isinstance(months, str) else months)]
+        self.attach: Attach = attach
         self._selection = months
         self._as_of = as_of
         self._enriched: DataFrame | None = None
@@ -162,25 +194,38 @@ class Registry:
     def is_filtered(self) -> bool:
         return bool(self._conditions)
 
-    def staged_once(self, scratch: Scratch) -> "Registry":
-        """The same registry with its sites cleaned once and stored, for a job that reads no names from them."""
+    @property
+    def is_joined(self) -> bool:
+        """Whether the facts are read from sites that were stored with their companies."""
+        return self._enriched is not None
+
+    @property
+    def has_stored_marts(self) -> bool:
+        return self._warehouse is not None and not self.is_filtered
+
+    def reading(self, **tables: DataFrame) -> "Registry":
+        """The same registry with stored copies in place of some of its staged tables."""
         other = copy(self)
-        other.sites = scratch.store(self.sites.withColumns(columns(trade_name="''", secondary_text="''")))
+        vars(other).update(tables)
         return other
 
     def joined_once(self, scratch: Scratch, without: Sequence[str] = ()) -> "Registry":
         """The same registry with its enriched sites stored, less some columns, for a job that reads them often."""
-        return self if self._enriched is not None else self.over(scratch.store(self.enriched().drop(*without)))
+        return self if self.is_joined else self.over(scratch.store(self.enriched().drop(*without)))
 
     def stored(self, name: str, otherwise: Callable[[], DataFrame]) -> DataFrame:
         """The named table as a build stored it, if this is that build's whole registry."""
-        return otherwise() if self._warehouse is None or self.is_filtered else self._warehouse.read(name)
+        return self._warehouse.read(name) if self.has_stored_marts else otherwise()
 
     @cached_property
     def as_of_by_month(self) -> dict[str, dt.date | None]:
         """The selected months that have sites, ascending. One small job finds them, so scans can prune by value."""
         is_latest = self._selection == LATEST_MONTH
-        dates = latest_extract_date(self.tables[SITES]) if is_latest else extract_dates(self.raw(SITES))
+        if (stored := self.tables.storage.months(SITES)) is not None:
+            wanted = [*stored][-1:] if is_latest else stored if self._selection == EVERY_MONTH else self._selection
+            dates = {month: figures.extract_date for month, figures in stored.items() if month in wanted}
+        else:
+            dates = latest_extract_date(self.tables[SITES]) if is_latest else extract_dates(self.raw(SITES))
         return {month: self._as_of or extracted for month, extracted in dates.items()}
 
     @property
@@ -202,6 +247,29 @@ class Registry:
             rows = rows.where(one_of(MONTH, self.months if self._selection == LATEST_MONTH else self._selection))
         return rows.selectExpr("*", f"{MONTH} AS month")
 
+    def row_count(self, name: str) -> int:
+        """The number of raw rows that a registry table has in the selected months."""
+        if (stored := self.tables.storage.months(name)) is None:
+            return self.raw(name).count()
+        return sum(figures.row_count for month, figures in stored.items() if month in self.months)
+
+    def by_root(self, compute: Callable[["Registry"], DataFrame]) -> DataFrame:
+        """A table that relates only rows of the same root and month, computed on each share of the stored months.
+
+        A share's ``attach`` and its tables per root shuffle nothing: its roots lie in buckets, or are very few.
+        Months that are not stored so make one share, this registry itself.
+        """
+        storage = self.tables.storage
+        stored = {month: storage.shares(month) for month in self.months} if storage.months(SITES) else {}
+        if not stored or None in stored.values():
+            return compute(self)
+        parts = []
+        for month, (buckets, bucketed, hot) in stored.items():
+            parts.append(self._share(month, bucketed, partial(attach_in_buckets, buckets), staging.records_in_buckets))
+            if hot:
+                parts.append(self._share(month, hot, attach_few, staging.best_company_records))
+        return stacked(map(compute, parts))
+
     def code_list(self, name: str) -> DataFrame:
         return staging.code_list(self.raw("dominios"), name)
 
@@ -209,9 +277,13 @@ class Registry:
     def sites(self) -> DataFrame:
         return facts.with_status(staging.stage_sites(self.raw(SITES)))
 
+    @cached_property
+    def company_records(self) -> DataFrame:
+        return staging.company_records(self.raw(COMPANIES))
+
     @cached_property
     def companies(self) -> DataFrame:
-        return staging.stage_companies(staging.company_records(self.raw(COMPANIES)))
+        return self.by_root(lambda share: staging.stage_companies(share.company_records))
 
     @cached_property
     def regime(self) -> DataFrame:
@@ -233,9 +305,12 @@ class Registry:
         self, company: bool = False, regime: bool = False, form: bool = False, per_root: Sequence[DataFrame] = ()
     ) -> DataFrame:
         """Keyed sites with their age and, on request, their company, regime, legal form and other data on the root."""
-        if self._enriched is not None:
+        if self.is_joined:
             return facts.with_owner(self.keyed_sites, per_root=per_root)
-        sites = self._with_owner(company or form, regime, per_root)
+        if per_root or not (company or regime or form):
+            sites = self._with_owner(company or form, regime, per_root)
+        else:
+            sites = self.by_root(lambda share: share._with_owner(company or form, regime))
         sites = facts.with_age(sites, self.as_of_by_month)
         return facts.with_form(sites, self.code_list("naturezas")) if form else sites
 
@@ -275,7 +350,16 @@ class Registry:
             self.facts(regime=True), known.employment_cells, known.towns, known.activities
         )
 
-    def _with_owner(self, company: bool, regime: bool, per_root: Sequence[DataFrame]) -> DataFrame:
+    def _share(
+        self, month: str, raw: Mapping[str, DataFrame], join: Attach, choose_records: Callable[[DataFrame], DataFrame]
+    ) -> "Registry":
+        share = Registry(self.tables.replacing(**raw), month)
+        share.directories, share._conditions, share.attach = self.directories, self._conditions, join
+        share.as_of_by_month = {month: self.as_of_by_month[month]}
+        share.company_records = choose_records(share.raw(COMPANIES))
+        return share
+
+    def _with_owner(self, company: bool, regime: bool, per_root: Sequence[DataFrame] = ()) -> DataFrame:
         """After a filter that leaves few roots, only their rows of the large tables are cleaned and reduced."""
         sites = self.keyed_sites
         if self._conditions and company and not per_root and not within_broadcast_limit(self.raw(COMPANIES)):
@@ -283,8 +367,9 @@ class Registry:
             if within_broadcast_limit(roots):
                 records = staging.best_company_records(staging.of_roots(self.raw(COMPANIES), roots))
                 regimes = staging.stage_regime(staging.of_roots(self.raw(REGIME), roots)) if regime else None
-                return facts.with_owner(sites, staging.stage_companies(records), regimes, limited_to=roots)
-        return facts.with_owner(sites, self.companies if company else None, self.regime if regime else None, per_root)
+                return facts.with_owner(sites, staging.stage_companies(records), regimes, join=attach_few)
+        companies, regimes = self.companies if company else None, self.regime if regime else None
+        return facts.with_owner(sites, companies, regimes, per_root, self.attach)
 
 
 def built_registry(warehouse: Warehouse, tables: SourceTables, allow_unfinished: bool = False) -> Registry:
@@ -296,5 +381,7 @@ def built_registry(warehouse: Warehouse, tables: SourceTables, allow_unfinished:
     month, as_of = warehouse.notes["built_month"], warehouse.notes["built_as_of"]
     registry = Registry(tables, month, population_year=warehouse.notes.get("built_population_year"))
     registry._warehouse = warehouse
+    if set(STORED_DIRECTORIES.values()).issubset(warehouse.table_names()):
+        registry.directories.use_built(warehouse.read)
     registry.as_of_by_month = {month: as_of and dt.date.fromisoformat(as_of)}
     return registry.over(warehouse.read(ENRICHED_TABLE))

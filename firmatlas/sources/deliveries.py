@@ -5,18 +5,21 @@ A deliveries frame has one row per arrival of a file: ``file_id``, ``month``, ``
 """
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firmatlas.functions.delimited import record_pattern, split_records
-from firmatlas.functions.expressions import array_of, columns
+from firmatlas.functions.dates import NOW_IN_UTC
+from firmatlas.functions.delimited import split_records
+from firmatlas.functions.expressions import aliased, array_of, columns, mapped, named, one_of
+from firmatlas.functions.file_names import entity_of, extract_date
 from firmatlas.operators.frames import constant_rows, stacked
 from firmatlas.sources import file_tasks
-from firmatlas.sources.storage import Location
+from firmatlas.sources.storage import WIDE_ROWS, Location, Scratch
 from firmatlas.sources.tables import MONTH_FORMAT
 
 cloudpickle.register_pickle_by_value(file_tasks)
@@ -24,6 +27,7 @@ cloudpickle.register_pickle_by_value(file_tasks)
 REGISTRY_SEPARATOR = ";"
 RECORDS_PER_BLOCK = 1 << 32
 OWN_TASK_BYTES = 1 << 20
+LATIN_1, UTF_8 = "decode(data, 'ISO-8859-1')", "try_validate_utf8(string(data))"
 
 
 def stored_deliveries(files: DataFrame) -> DataFrame:
@@ -69,13 +73,18 @@ def merged_deliveries(*areas: DataFrame) -> DataFrame:
 
 
 def stored_records(records: DataFrame) -> DataFrame:
-    """Registry records from a table or stream that holds one undecoded record per row."""
+    """Registry records from a table or stream that holds one undecoded record per row. They count as loaded now."""
     return records.selectExpr(
-        "id_registro AS record_id",
-        "mes AS month",
-        "arquivo AS archive",
-        "membro AS member",
-        "decode(registro, 'ISO-8859-1') AS record",
+        *aliased(
+            record_id="id_registro",
+            piece="0",
+            month="mes",
+            archive="arquivo",
+            entity=entity_of("arquivo"),
+            extract_date=extract_date("membro", "mes"),
+            loaded_at=NOW_IN_UTC,
+            record="decode(registro, 'ISO-8859-1')",
+        )
     )
 
 
@@ -94,35 +103,67 @@ def with_content(deliveries: DataFrame) -> DataFrame:
 
 def archive_verdicts(archives: DataFrame) -> DataFrame:
     """Unpack each zip to nowhere, giving its ``verdict`` and, if sound, its ``member`` and ``member_bytes``."""
-    return _unpacked(archives, None, REGISTRY_SEPARATOR).drop("block", "data", "is_remnant")
+    return _unpacked(archives, None).select("file_id", "month", "name", "verdict", "member", "member_bytes")
 
 
-def archive_blocks(archives: DataFrame) -> DataFrame:
-    """Inflate each zip once: blocks of whole records in ``data``, then a row like those of ``archive_verdicts``.
+@dataclass(frozen=True)
+class UnpackedFiles:
+    """Files that were inflated once into stored blocks, and the ``verdicts`` on them, one row per file.
 
-    A checksum is known only at the end, so the blocks of an archive mean nothing unless its verdict is 'sound'.
+    Only one task can inflate a file, but any number can then parse its blocks, without a shuffle. A checksum
+    is known only at the end, so the blocks of a file mean nothing unless its verdict is 'sound'.
     """
-    return _unpacked(archives, record_pattern(REGISTRY_SEPARATOR), REGISTRY_SEPARATOR)
-
-
-def archive_records(blocks: DataFrame) -> DataFrame:
-    """The records in ``archive_blocks``, in the shape of ``stored_records``."""
-    records = _records(blocks.where("block IS NOT NULL"), "decode(data, 'ISO-8859-1')", REGISTRY_SEPARATOR)
-    return records.selectExpr("record_id", "month", "name AS archive", "member", "record")
 
-
-def text_file_records(files: DataFrame, separator: str) -> DataFrame:
-    """The records of plain or gzipped UTF-8 files, the first with ``record_id`` 0.
-
-    Every file also gives at least one row without a record, and ``damaged`` is true in some row of
-    a file that cannot be fully decompressed or decoded.
-    """
-    blocks = _unpacked(files, record_pattern(separator), separator)
-    text = "try_validate_utf8(string(if(block = 0 AND startswith(data, X'EFBBBF'), substr(data, 4), data)))"
-    flagged = blocks.withColumns(columns(damaged=f"coalesce(verdict <> 'sound', {text} IS NULL)"))
-    # A compressed file can only be inflated by one task, so its blocks are dealt out before any other work.
-    records = _records(flagged.repartition("file_id", "block"), text, separator)
-    return records.select("file_id", "month", "name", "damaged", "record_id", "record")
+    blocks: DataFrame
+    verdicts: list[Row]
+    separator: str
+
+    @classmethod
+    def of(
+        cls, files: DataFrame, separator: str, scratch: Scratch, block_bytes: int = file_tasks.BLOCK_BYTES
+    ) -> "UnpackedFiles":
+        rows = scratch.store(_unpacked(files, file_tasks.Cutting(separator.encode(), block_bytes)), WIDE_ROWS)
+        named_rows = rows.withColumns(columns(entity=entity_of("name"), extract_date=extract_date("member", "month")))
+        verdicts = named_rows.where("verdict IS NOT NULL").drop("block", "piece", "data").collect()
+        sound = [file.file_id for file in verdicts if file.verdict == "sound"]
+        blocks = named_rows.where(one_of("file_id", sound)).drop("verdict", "member_bytes", "has_pieces", "open_block")
+        return cls(blocks, verdicts, separator)
+
+    def registry_records(self) -> DataFrame:
+        """The records of the sound archives, in the shape of ``stored_records``. They count as loaded on arrival."""
+        lineage = "month", "name AS archive", "entity", "extract_date", "received_at AS loaded_at"
+        return self._records(LATIN_1).selectExpr("record_id", "piece", *lineage, "record")
+
+    def first_lines(self, fraction: float) -> DataFrame:
+        """A sample of ``entity`` and ``record`` that costs no parsing: the lines with which each block starts."""
+        heads = self.blocks.where("piece = 0").withColumns(columns(data=f"substr(data, 1, {fraction} * length(data))"))
+        return heads.selectExpr("entity", f"explode(split({LATIN_1}, '\\n')) AS record")
+
+    def text_records(self) -> DataFrame:
+        """The records of UTF-8 files, the first of each with ``record_id`` 0.
+
+        Every file also gives a row without a record, and ``damaged`` is true in some row of a file that cannot be
+        fully decompressed or decoded.
+        """
+        records = self._records(UTF_8).selectExpr("*", "record IS NULL OR piece > 0 AS damaged")
+        types = {"file_id": "bigint", "month": "string", "name": "string", "damaged": "boolean"}
+        files = [(file.file_id, file.month, file.name, file.verdict != "sound") for file in self.verdicts]
+        listed = constant_rows(records.sparkSession, files, **types)
+        return stacked([records.select(*types, "record_id", "record"), listed])
+
+    def _records(self, text: str) -> DataFrame:
+        """Long records are put together again. Only one whose quote never closes stays in pieces, from 1 on."""
+        blocks = self.blocks.where("piece = 0")
+        if any(file.has_pieces for file in self.verdicts):
+            open_blocks = {file.file_id: file.open_block for file in self.verdicts if file.open_block is not None}
+            pieces, is_open = self.blocks.where("piece > 0"), f"block <=> {mapped('file_id', open_blocks)}"
+            whole = "binary(array_join(sort_array(collect_list(struct(piece, string(data) AS text))).text, ''))"
+            closed = pieces.where(f"NOT {is_open}").groupBy(*pieces.drop("piece", "data").columns)
+            blocks = stacked([blocks, closed.agg(*named(piece="0", data=whole)), pieces.where(is_open)])
+        records = f"if(piece > 0, array({text}), {split_records(text, self.separator)})"
+        return blocks.selectExpr("* EXCEPT (data)", f"posexplode_outer({records}) AS (position, record)").withColumns(
+            columns(record_id=f"block * {RECORDS_PER_BLOCK} + position")
+        )
 
 
 def _file_ids(files: DataFrame) -> list[int]:
@@ -143,15 +184,8 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartitionById(large + shared, F.expr(task))
 
 
-def _unpacked(files: DataFrame, record: str | None, separator: str) -> DataFrame:
+def _unpacked(files: DataFrame, cutting: file_tasks.Cutting | None) -> DataFrame:
     source = "content" if "content" in files.columns else "path"
-    unpack = partial(file_tasks.unpack, record=record and record.encode(), separator=separator.encode())
-    spread = _spread(files).select("file_id", "month", "name", source)
-    return spread.mapInArrow(unpack, from_arrow_schema(file_tasks.UNPACKED))
-
-
-def _records(blocks: DataFrame, text: str, separator: str) -> DataFrame:
-    records = f"if(is_remnant, array({text}), {split_records(text, separator)})"
-    return blocks.selectExpr("* EXCEPT (data)", f"posexplode_outer({records}) AS (position, record)").withColumns(
-        columns(record_id=f"block * {RECORDS_PER_BLOCK} + position")
-    )
+    spread = _spread(files).select("file_id", "month", "name", "received_at", source)
+    schema = from_arrow_schema(file_tasks.UNPACKED, prefer_timestamp_ntz=True)
+    return spread.mapInArrow(partial(file_tasks.unpack, cutting=cutting), schema)

@@ -5,6 +5,7 @@ or its ``path``, and is read in chunks, so its size does not matter. The module
 the library and travels with its tasks, so executors need no installation.
 """
 
+import codecs
 import gzip
 import hashlib
 import io
@@ -12,15 +13,16 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Generator, Iterable, Iterator
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 
 BLOCK_BYTES = 1 << 20
 TAIL_BYTES = 1 << 13
-LONGEST_RECORD_BYTES = 16 << 20
+# A record becomes one row. Decoding may double it, and a row with its text and its fields must stay below 2 GiB.
+LONGEST_RECORD_BYTES = 400 << 20
 
 UNSAFE_PATH = re.compile(r"^[/\\]|^[A-Za-z]:|(?:^|[/\\])\.\.(?:[/\\]|\Z)")
 DAMAGE = (zipfile.BadZipFile, gzip.BadGzipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
@@ -30,29 +32,71 @@ UNPACKED = pa.schema(
         "file_id": pa.int64(),
         "month": pa.string(),
         "name": pa.string(),
+        "received_at": pa.timestamp("us"),
         "member": pa.string(),
         "block": pa.int64(),
+        "piece": pa.int32(),
         "data": pa.binary(),
-        "is_remnant": pa.bool_(),
         "verdict": pa.string(),
         "member_bytes": pa.int64(),
+        "has_pieces": pa.bool_(),
+        "open_block": pa.int64(),
     }
 )
 
 
-class Remnant(bytes):
-    """A piece of what follows a quote that does not close. It is not cut into records."""
+class Cutting(NamedTuple):
+    """How to cut a file's text into blocks."""
 
+    separator: bytes
+    block_bytes: int = BLOCK_BYTES
+    longest_record: int = LONGEST_RECORD_BYTES
 
-def unpack(batches: Iterable[pa.RecordBatch], record: bytes | None, separator: bytes) -> Iterator[pa.RecordBatch]:
-    """For each zip, gzip or plain file: numbered blocks of whole records, then one row with its verdict.
 
-    ``record`` is the pattern of a record. Without it, files are only checked and give no blocks.
+class RecordScanner:
+    """Finds where records end in text that arrives in chunks, however long a record is or a quote stays open.
+
+    All it remembers is one byte that would put a new reader in the same state: a quote inside quotes, any other byte
+    inside unquoted text, and none where a quote would open. So no chunk is kept or scanned again.
+    """
+
+    def __init__(self, separator: bytes):
+        closed_quotes = b'(?:"[^"]*+")*+'
+        field = closed_quotes + b'(?!")[^\n' + separator + b"]*+"
+        ended_fields = b"(?:" + field + separator + b")*+"
+        self._records = re.compile(b"(?:" + ended_fields + field + b"\n)++")
+        self._settled = re.compile(ended_fields + closed_quotes)
+        self._sure_field_end = re.compile(b'[^"\n' + separator + b']"' + separator)
+        self._state = b""
+
+    @property
+    def is_in_quotes(self) -> bool:
+        return self._state == b'"'
+
+    def last_record_end(self, chunk: bytes) -> int:
+        """Take the next chunk, and tell how much of it completes records; 0 if none ends in it.
+
+        A lone quote between ordinary text and a separator ends a field whatever came before it, so the search
+        starts at such a place near the chunk's end if it can.
+        """
+        text = self._state + chunk
+        shortcut = self._sure_field_end.search(text, max(0, len(text) - TAIL_BYTES))
+        records = (shortcut and self._records.match(text, shortcut.end())) or self._records.match(text)
+        end = records.end() if records else 0
+        unsettled = self._settled.match(text, end).end()
+        self._state = text[unsettled : unsettled + 1]
+        return end and end - (len(text) - len(chunk))
+
+
+def unpack(batches: Iterable[pa.RecordBatch], cutting: Cutting | None) -> Iterator[pa.RecordBatch]:
+    """For each zip, gzip or plain file: its ``blocks_of_records``, then one row with its verdict.
+
+    Without ``cutting``, zips are only checked and give no blocks.
     """
     for file in _files(batches):
         with _open(file) as stream:
-            unpack_file = _unpack_zip if file["name"].endswith(".zip") else _unpack_text
-            for row in unpack_file(stream, file["name"], record, separator):
+            is_zip = file["name"].endswith(".zip")
+            for row in _unpack_zip(stream, cutting) if is_zip else _unpack_text(stream, file["name"], cutting):
                 yield pa.RecordBatch.from_pylist([{**file, **row}], UNPACKED)
 
 
@@ -72,34 +116,41 @@ def add_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.slice(index, 1).append_column("content", pa.array([stream.read()], pa.binary()))
 
 
-def blocks_of_records(
-    stream: BinaryIO, record: bytes, separator: bytes, size: int = BLOCK_BYTES, longest: int = LONGEST_RECORD_BYTES
-) -> Iterator[bytes]:
-    """Cut a stream into blocks of about ``size`` bytes that each end with a record.
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for one of Spark's URIs, which has other names for S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def blocks_of_records(stream: BinaryIO, cutting: Cutting, **labels: str) -> Generator[dict, None, dict]:
+    """Cut a stream into numbered blocks that each end with a record, and return the verdict on it.
 
-    A lone quote between ordinary text and a separator ends a field whatever came before it. The
-    search for a block's last record starts at such a place near its end, not at its beginning.
-    If no record ends within ``longest`` bytes, the rest of the stream is passed on as remnants.
+    A block travels whole, as ``piece`` 0, unless a record outgrows it: then it continues over pieces 1, 2 and so on.
+    If the stream ends in such a block inside quotes, that ``open_block`` is one malformed record of any size.
     """
-    whole_records = re.compile(b"(?:" + record + b"\r?\n)++")
-    field_end = re.compile(b'[^"\n' + separator + b']"' + separator)
-    pending = b""
-    while chunk := stream.read(max(size, len(pending))):
-        pending += chunk
-        anchor = field_end.search(pending, max(0, len(pending) - TAIL_BYTES))
-        found = (anchor and whole_records.match(pending, anchor.end())) or whole_records.match(pending)
-        if found:
-            yield pending[: found.end()]
-            pending = pending[found.end() :]
-        elif len(pending) > longest:
-            while pending:
-                yield Remnant(pending)
-                pending = stream.read(size)
+    scanner, size = RecordScanner(cutting.separator), cutting.block_bytes
+    block, pieces, passed, longest, pending = 0, 0, 0, 0, b""
+    while chunk := stream.read(size):
+        if end := scanner.last_record_end(chunk):
+            yield {**labels, "block": block, "piece": pieces and pieces + 1, "data": pending + chunk[:end]}
+            block, pieces, passed, longest, pending = block + 1, 0, 0, max(longest, passed), chunk[end:]
+        elif len(pending) < size:
+            pending += chunk
+        else:
+            yield {**labels, "block": block, "piece": pieces + 1, "data": pending}
+            pieces, passed, pending = pieces + 1, passed + len(pending), chunk
     if pending:
-        yield pending
+        yield {**labels, "block": block, "piece": pieces and pieces + 1, "data": pending}
+    is_open = pieces > 0 and scanner.is_in_quotes
+    fits = max(longest, 0 if is_open else passed) <= cutting.longest_record
+    return {
+        **labels,
+        "verdict": "sound" if fits else "record_too_long",
+        "has_pieces": max(longest, passed) > 0,
+        "open_block": block if is_open else None,
+    }
 
 
-def _unpack_zip(stream: BinaryIO, name: str, record: bytes | None, separator: bytes) -> Iterator[dict]:
+def _unpack_zip(stream: BinaryIO, cutting: Cutting | None) -> Iterator[dict]:
     """Members are only ever streamed, so no path inside an archive is written to."""
     try:
         archive = zipfile.ZipFile(stream)
@@ -109,12 +160,12 @@ def _unpack_zip(stream: BinaryIO, name: str, record: bytes | None, separator: by
     if any(UNSAFE_PATH.search(entry.orig_filename) for entry in archive.infolist()):
         yield {"verdict": "unsafe_path"}
         return
-    members = [entry for entry in archive.infolist() if not entry.is_dir()]
+    members, outcome = [entry for entry in archive.infolist() if not entry.is_dir()], {"verdict": "sound"}
     try:
         for member in members:
             with archive.open(member) as content:
-                if record and len(members) == 1:
-                    yield from (row | {"member": member.filename} for row in _block_rows(content, record, separator))
+                if cutting and len(members) == 1:
+                    outcome = yield from blocks_of_records(content, cutting, member=member.filename)
                 while content.read(BLOCK_BYTES):
                     pass
     except (*DAMAGE, OSError) as error:
@@ -124,24 +175,20 @@ def _unpack_zip(stream: BinaryIO, name: str, record: bytes | None, separator: by
         yield {"verdict": "bad_checksum"}
         return
     if len(members) == 1:
-        yield {"verdict": "sound", "member": members[0].filename, "member_bytes": members[0].file_size}
+        yield {**outcome, "member": members[0].filename, "member_bytes": members[0].file_size}
     else:
         yield {"verdict": "member_count"}
 
 
-def _unpack_text(stream: BinaryIO, name: str, record: bytes, separator: bytes) -> Iterator[dict]:
+def _unpack_text(stream: BinaryIO, name: str, cutting: Cutting) -> Iterator[dict]:
     content = gzip.GzipFile(fileobj=stream, mode="rb") if name.endswith(".gz") else stream
     try:
-        yield from _block_rows(content, record, separator)
+        if content.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+            content.seek(0)
+        outcome = yield from blocks_of_records(content, cutting)
     except DAMAGE:
-        yield {"verdict": "unreadable"}
-    else:
-        yield {"verdict": "sound"}
-
-
-def _block_rows(content: BinaryIO, record: bytes, separator: bytes) -> Iterator[dict]:
-    for number, block in enumerate(blocks_of_records(content, record, separator)):
-        yield {"block": number, "data": block, "is_remnant": isinstance(block, Remnant)}
+        outcome = {"verdict": "unreadable"}
+    yield outcome
 
 
 def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -153,7 +200,7 @@ def _files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 def _open(file: dict) -> BinaryIO:
     if "content" in file:
         return io.BytesIO(file["content"])
-    file_system, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file["path"]))
+    file_system, path = arrow_location(file["path"])
     stream = file_system.open_input_file(path)
     if stream.size() > BLOCK_BYTES:
         return stream

@@ -7,6 +7,8 @@ from firmatlas.codes import CODE_WIDTHS
 SITES, COMPANIES, REGIME = "estabelecimentos", "empresas", "simples"
 REGISTRY_TABLES = (SITES, COMPANIES, REGIME)
 MONTH = "mes_referencia"
+# Raw rows that are read from buckets also have their clean root, under this name.
+BUCKET_ROOT = "bucket_root"
 
 # The publisher's record layouts: the fields of each entity, in file order.
 ENTITY_FIELDS = {
@@ -46,6 +48,9 @@ ACTIVITY_LEVELS = ("subclasse", "classe", "grupo", "divisao", "secao")
 ACTIVITY_COLUMNS = [name for level in ACTIVITY_LEVELS for name in (level, f"descricao_{level}")]
 BORDER_COLUMNS = ("ano", "id_municipio_1", "id_municipio_2")
 TRIP_THEMES = tuple(f"q{theme}" for theme in range(1, 11))
+INFLUENCE_COLUMNS = tuple(f"regiao_de_influencia_{place}" for place in range(1, 5))
+ATTRACTION_COLUMNS = tuple(f"ia_{theme}" for theme in TRIP_THEMES)
+SURVEY_COLUMNS = ("codmun", "arranjo_populacional", "regiao_de_influencia", *INFLUENCE_COLUMNS, *ATTRACTION_COLUMNS)
 DELIVERED_FILES = "id_arquivo bigint, mes string, nome string, recebido_em timestamp_ntz, conteudo binary"
 
 SOURCE_SCHEMAS = {
@@ -59,7 +64,12 @@ SOURCE_SCHEMAS = {
     "vizinhanca_municipio": all_text(BORDER_COLUMNS),
     "celulas": all_text(["tabela", "d1c", "d2c", "d3c", "d4c", "d4n", "d5c", "d6c", "v"]),
     "regic_ligacoes": all_text(["id", "mun_origem", "mun_destino", *TRIP_THEMES]),
+    "regic_cidades": f"id_linha bigint, {all_text(SURVEY_COLUMNS)}",
+    "consultas": """id_consulta bigint, metricas array<string>, dimensoes array<string>, grao string,
+        filtros array<struct<dimensao: string, valor: string>>, desde date, ate date""",
 }
 
 # Statistics that only enrich towns. Without one of them, the columns it feeds are null.
-OPTIONAL_TABLES = frozenset({"municipio_ano", "vizinhanca_municipio", "celulas", "regic_ligacoes"})
+OPTIONAL_TABLES = frozenset({"municipio_ano", "vizinhanca_municipio", "celulas", "regic_ligacoes", "regic_cidades"})
+# The tables whose size follows the number of towns, activities or codes, and not that of companies.
+DIRECTORY_TABLES = OPTIONAL_TABLES | {"dominios", "cnae_2", "municipio"}

@@ -1,10 +1,13 @@
 """Small files and scratch folders on the cluster's shared file system."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Parquet options for rows of megabytes: by default the writer first looks at its buffers after 100 rows.
@@ -56,6 +59,13 @@ class Location:
         files, path = self._resolve()
         return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below the folder that a glob matches, relative to it and in ascending order."""
+        files, path = self._resolve()
+        escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", path.toString())
+        found = files.globStatus(Location(self.spark, f"{escaped}/{pattern}")._resolve()[1]) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :]) for entry in found)
+
     def files(self) -> list[FileEntry]:
         """The files directly in the folder, empty ones included, by name."""
         files, path = self._resolve()
@@ -90,8 +100,15 @@ class Location:
             raise FileExistsError(f"{self.path} already exists")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        new_path, configuration = _hadoop(self.spark.sparkContext)
+        path = new_path(self.path)
+        return path.getFileSystem(configuration), path
+
+
+@cache
+def _hadoop(context: SparkContext):
+    """Looking a class up takes a call to the JVM for each part of its name, so it is done once."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 class OwnFolder(Location):
@@ -101,15 +118,19 @@ class OwnFolder(Location):
         self.name = prefix + uuid.uuid4().hex
         super().__init__(parent.spark, f"{parent}/{self.name}")
 
-    def remove(self, except_for: frozenset[str] = frozenset()) -> None:
-        """Remove the folder, or, if some of its entries are to stay, all the others."""
-        files, path = self._resolve()
-        if not except_for:
-            files.delete(path, True)
-            return
-        for entry in files.listStatus(path):
-            if entry.getPath().getName() not in except_for:
-                files.delete(entry.getPath(), True)
+    def remove(self, except_for: Collection[str] = ()) -> None:
+        """Remove the folder, or, if some paths inside it are to stay, everything else."""
+
+        def prune(place: Location, kept: Collection[str]) -> None:
+            if not kept:
+                files, path = place._resolve()
+                files.delete(path, True)
+            elif "" not in kept:
+                steps = [path.partition("/") for path in kept]
+                for name in place.names():
+                    prune(place / name, [rest for first, _, rest in steps if first == name])
+
+        prune(self, except_for)
 
     def remove_at_exit(self) -> None:
         files, path = self._resolve()

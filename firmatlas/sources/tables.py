@@ -4,12 +4,14 @@ import datetime as dt
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmatlas.sources.schemas import MONTH, OPTIONAL_TABLES, SOURCE_SCHEMAS
+from firmatlas.operators.joins import in_one_task_if_small
+from firmatlas.sources.schemas import DIRECTORY_TABLES, MONTH, OPTIONAL_TABLES, REGISTRY_TABLES, SOURCE_SCHEMAS
 from firmatlas.sources.storage import Location
 
 MONTH_FORMAT = re.compile("[0-9]{4}-(0[1-9]|1[0-2])")
@@ -18,6 +20,30 @@ MONTH_FORMAT = re.compile("[0-9]{4}-(0[1-9]|1[0-2])")
 Editions = dict[str, str]
 
 
+class RootShares(NamedTuple):
+    """A month of the registry's tables, cut by root. ``hot`` is empty if every row lies in a bucket."""
+
+    buckets: int
+    bucketed: Mapping[str, DataFrame]
+    hot: Mapping[str, DataFrame]
+
+
+class RawMonth(NamedTuple):
+    row_count: int
+    extract_date: dt.date | None
+    last_loaded: dt.date | None
+
+
+class RegistryStorage:
+    """What is known of the registry's tables without reading their rows. Of files that others wrote, nothing is."""
+
+    def shares(self, month: str) -> RootShares | None:
+        return None
+
+    def months(self, table: str) -> Mapping[str, RawMonth] | None:
+        return None
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The tables ``<folder>/<name>.parquet``; each may be one file or a folder, partitioned or not."""
@@ -26,6 +52,7 @@ class SourceTables:
     folder: str | None = None
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     editions: Editions = field(default_factory=dict)
+    storage: RegistryStorage = RegistryStorage()
 
     def __contains__(self, name: str) -> bool:
         return name in self.overrides or self.folder is not None and self._location(name).exists()
@@ -35,11 +62,13 @@ class SourceTables:
             return self.overrides[name]
         if name in OPTIONAL_TABLES and name not in self:
             return empty_table(self.spark, SOURCE_SCHEMAS[name])
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(str(self._location(name)))
+        rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(str(self._location(name)))
+        return in_one_task_if_small(rows) if name in DIRECTORY_TABLES else rows
 
     def replacing(self, **frames: DataFrame) -> "SourceTables":
         """The same tables, with some taken from elsewhere."""
-        return replace(self, overrides={**self.overrides, **frames})
+        storage = self.storage if frames.keys().isdisjoint(REGISTRY_TABLES) else RegistryStorage()
+        return replace(self, overrides={**self.overrides, **frames}, storage=storage)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files."""

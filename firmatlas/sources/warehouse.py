@@ -8,15 +8,18 @@ stops earlier leaves folders that nobody reads, and nothing is ever overwritten
 import json
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import groupby
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from firmatlas.errors import WarehouseUnfinished
+from firmatlas.operators.joins import in_one_task_if_small
 from firmatlas.sources.storage import Location, OwnFolder, scratch_folder
 from firmatlas.sources.tables import empty_table
 
@@ -27,7 +30,8 @@ WRITE_COLUMN = "warehouse_write"
 class Draft:
     """Written rows of a table that readers do not see yet.
 
-    ``replaces`` names the partitions that publishing replaces; ``None`` means the whole table.
+    ``replaces`` names the partitions that publishing replaces; ``None`` means the whole table. Of several
+    partition columns, the first names the partitions, and the others only sort their rows into folders.
     """
 
     name: str
@@ -40,6 +44,15 @@ class Draft:
         chosen = frozenset(partitions)
         return replace(self, folders=tuple(f for f in self.folders if _partition(f) in chosen), replaces=chosen)
 
+    def values(self, column: str) -> set[str | None]:
+        """The values that the folders have for a partition column."""
+        return {_value(folder, column) for folder in self.folders}
+
+    def having(self, column: str, values: Iterable[str]) -> "Draft":
+        """The folders with these values of a partition column."""
+        chosen = set(values)
+        return replace(self, folders=tuple(folder for folder in self.folders if _value(folder, column) in chosen))
+
     def emptied(self, partitions: Iterable[str]) -> "Draft":
         """Replace these partitions with nothing."""
         return replace(self, folders=(), replaces=frozenset(partitions))
@@ -56,7 +69,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self._lock = threading.Lock()
-        self._own_folders: dict[str, OwnFolder] = {}
+        self._own_folders: dict[str, tuple[OwnFolder, set[str]]] = {}
         published = [name for name in (self.root / "published").names() if name.endswith(".json")]
         self.version = int(published[-1].removesuffix(".json")) if published else 0
         state = json.loads(self._record(self.version).read_text()) if published else {}
@@ -88,21 +101,34 @@ class Warehouse:
             table = self.current(table)
         if not table.folders:
             return empty_table(self.spark, table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", str(self.root / _home(table.folders[0])))
-        rows = reader.parquet(*(str(self.root / folder) for folder in table.folders))
-        return rows.selectExpr(*("`" + name.replace("`", "``") + "`" for name in table.schema.names))
-
-    def draft(self, name: str, frame: DataFrame, partition_by: str | None = None) -> Draft:
+        names = ["`" + name.replace("`", "``") + "`" for name in table.schema.names]
+        scans = (rows.selectExpr(*names) for rows in self.scans(table, self.spark))
+        return in_one_task_if_small(reduce(DataFrame.union, scans))
+
+    def scans(self, table: Draft, spark: SparkSession) -> Iterable[DataFrame]:
+        """The draft's rows with all their partition columns: one scan for each shape of folder, so usually one."""
+        for (home, _), folders in groupby(sorted(table.folders, key=_shape), _shape):
+            reader = spark.read.schema(table.schema).option("basePath", str(self.root / home))
+            yield reader.parquet(*(str(self.root / folder) for folder in folders))
+
+    def draft(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: str | Sequence[str] | None = None,
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.save,
+    ) -> Draft:
         """Write the rows without publishing them. A partitioned draft replaces the partitions it has."""
         home = "tables/" + re.sub("[^0-9A-Za-z]+", "_", name)
         folder = OwnFolder(self.root / home, f"{WRITE_COLUMN}=w")
-        path = f"{home}/{folder.name}"
-        self._own_folders[path] = folder
-        frame.write.parquet(str(folder), partitionBy=partition_by, compression="zstd")
-        schema = frame.schema.toNullable()
-        if partition_by is None:
+        path, columns = f"{home}/{folder.name}", [partition_by] if isinstance(partition_by, str) else partition_by
+        self._own_folders[path] = folder, {path}
+        writer, schema = frame.write.format("parquet").option("compression", "zstd"), frame.schema.toNullable()
+        save(writer.partitionBy(*columns) if columns else writer, str(folder))
+        if not columns:
             return Draft(name, schema, (path,))
-        folders = tuple(f"{path}/{entry}" for entry in folder.names() if entry.startswith(f"{partition_by}="))
+        folders = tuple(f"{path}/{entry}" for entry in folder.matching("/".join(f"{column}=*" for column in columns)))
+        self._own_folders[path] = folder, set(folders) or {path}
         return Draft(name, schema, folders, frozenset(map(_partition, folders)))
 
     def publish(self, *drafts: Draft, **notes: Any) -> None:
@@ -128,12 +154,12 @@ class Warehouse:
     def tidy(self) -> None:
         """Remove what this object wrote and no table uses any more. Call it with no draft pending."""
         in_use = self._in_use()
-        for path, folder in list(self._own_folders.items()):
-            if path not in in_use:
-                parts = frozenset(used.removeprefix(f"{path}/") for used in in_use if used.startswith(f"{path}/"))
-                folder.remove(except_for=parts)
-                if not parts:
-                    del self._own_folders[path]
+        for path, (folder, written) in list(self._own_folders.items()):
+            if (kept := written & in_use) != written:
+                folder.remove(except_for=[used.removeprefix(f"{path}/") for used in kept])
+                self._own_folders[path] = folder, kept
+            if not kept:
+                del self._own_folders[path]
 
     def unused_folders(self) -> list[str]:
         """Replaced, expired and abandoned folders of earlier runs, for an operator to delete."""
@@ -159,9 +185,14 @@ class Warehouse:
         return self.root / "published" / f"{version:010d}.json"
 
 
-def _home(folder: str) -> str:
-    """Folders are ``tables/<table>/<write>``, followed by ``<column>=<value>`` if partitioned."""
-    return "/".join(folder.split("/")[:2])
+def _shape(folder: str) -> tuple[str, int]:
+    """Folders are ``tables/<table>/<write>``, followed by ``<column>=<value>`` for each partition column."""
+    return "/".join(folder.split("/")[:2]), folder.count("/")
+
+
+def _value(folder: str, column: str) -> str | None:
+    found = re.search(f"/{column}=([^/]*)", folder)
+    return found and unquote(found[1])
 
 
 def _partition(folder: str) -> str | None:

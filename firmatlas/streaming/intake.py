@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmatlas.functions.arithmetic import ratio
 from firmatlas.functions.expressions import columns, named
-from firmatlas.jobs.load_records import ParsedRecords, delivered_entities
+from firmatlas.jobs.load_records import ParsedRecords
 from firmatlas.operators.records import REJECT_LIMIT
 from firmatlas.session import concurrently
 from firmatlas.sources.warehouse import Draft, Warehouse
@@ -21,8 +21,7 @@ def start_intake(warehouse: Warehouse, records: DataFrame, every: str | None = N
     """Append each batch's rows to the raw tables and its malformed records to the quarantine, and count both."""
 
     def write_batch(batch: DataFrame) -> list[Draft]:
-        entities = sorted(set().union(*delivered_entities(batch).values()))
-        parsed = ParsedRecords.write(warehouse, dict.fromkeys(entities, batch))
+        parsed = ParsedRecords.write(warehouse, batch)
         sums = {name: f"sum({name})" for name in ("rows_good", "rows_rejected", "bytes")}
         counts = (
             warehouse.read(INTAKE_COUNTS, INTAKE_COUNTS_SCHEMA)
@@ -33,7 +32,7 @@ def start_intake(warehouse: Warehouse, records: DataFrame, every: str | None = N
         quarantine, totals = concurrently(
             warehouse.spark, [parsed.quarantine, lambda: warehouse.draft(INTAKE_COUNTS, counts)]
         )
-        return [totals, quarantine.appended(), *(parsed.rows(entity).appended() for entity in entities)]
+        return [totals, quarantine.appended(), *(parsed.rows(entity).appended() for entity in parsed.entities)]
 
     return stream_into(warehouse, "intake", records, write_batch, every)
 

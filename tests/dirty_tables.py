@@ -5,7 +5,14 @@ import random
 from pathlib import Path
 
 from firmatlas.functions.file_names import EXPECTED_ARCHIVES
-from firmatlas.sources.schemas import ENTITY_FIELDS, TOWN_COLUMNS, TOWN_YEAR_COLUMNS
+from firmatlas.sources.schemas import (
+    ATTRACTION_COLUMNS,
+    ENTITY_FIELDS,
+    SURVEY_COLUMNS,
+    TOWN_COLUMNS,
+    TOWN_YEAR_COLUMNS,
+    TRIP_THEMES,
+)
 from tests.support import record, write_tables
 
 # Each month with the day it was loaded: one is missing, and the first arrived late.
@@ -237,7 +244,20 @@ def _statistics(draw: Draw) -> dict[str, list[dict]]:
         | {theme: draw.dirty(*shares) for theme in ("q1", "q2")}
         for number in range(90)
     ]
-    return {"municipio_ano": years, "vizinhanca_municipio": borders, "celulas": cells, "regic_ligacoes": trips}
+    survey = _survey(Draw(7), trips)
+    return {"municipio_ano": years, "vizinhanca_municipio": borders, "celulas": cells, **survey}
+
+
+def _survey(draw: Draw, trips: list[dict]) -> dict[str, list[dict]]:
+    cities = ("Capital", "CAPITAL", "São Brás", "Sao Bras", "Porto")
+    entries = [
+        {name: draw.dirty(*cities, junk=0.4) for name in SURVEY_COLUMNS}
+        | {name: draw.dirty("0", "-0", "7.5", "7.50", "-2", "120", junk=0.3) for name in ATTRACTION_COLUMNS}
+        | {"id_linha": number, "codmun": draw.dirty(*TOWNS[:20], "0", "0", "9999999")}
+        for number in draw.sample(range(100), 45)
+    ]
+    every_theme = [{theme: draw.dirty("10", "0") for theme in TRIP_THEMES} | trip for trip in trips]
+    return {"regic_ligacoes": every_theme, "regic_cidades": entries}
 
 
 def _deliveries(draw: Draw, roots: list[str]) -> dict[str, list[dict]]:

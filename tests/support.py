@@ -1,7 +1,9 @@
 """Building small inputs and reading small results."""
 
+import re
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,14 +21,18 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
-    "regions": pa.list_(pa.struct({"nome": pa.string(), "tipo": pa.string()})),
+    "array<string>": pa.list_(pa.string()),
+    "array<struct<nome: string, tipo: string>>": pa.list_(pa.struct({"nome": pa.string(), "tipo": pa.string()})),
+    "array<struct<dimensao: string, valor: string>>": pa.list_(
+        pa.struct({"dimensao": pa.string(), "valor": pa.string()})
+    ),
 }
 
 
 def write_table(path: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Write rows of the named source table; columns that a row leaves out are null."""
-    declared = SOURCE_SCHEMAS[name].replace("array<struct<nome: string, tipo: string>>", "regions")
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in map(str.split, declared.split(","))})
+    declared = re.findall(r"(\w+) (\w+(?:<[^>]*>+)?)", SOURCE_SCHEMAS[name])
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in declared})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
@@ -68,6 +74,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def rows_scanned(selection: DataFrame) -> int:
+    """How many rows the scan under a filter hands on, which leaves out the row groups and pages that it skips."""
+    selection.collect()
+    return selection._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

@@ -7,13 +7,14 @@ import io
 import json
 import zipfile
 from collections import Counter
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 
 from firmatlas import SourceTables
 from firmatlas.functions.file_names import EXPECTED_ARCHIVES
-from firmatlas.jobs.load_archives import load_archives
+from firmatlas.jobs.load_archives import LoadOptions, load_archives
 from firmatlas.jobs.load_csv_tables import load_portal_tables, load_sheet_exports
 from firmatlas.jobs.load_records import QUARANTINE, load_records
 from firmatlas.jobs.load_side_files import load_side_tables
@@ -123,6 +124,34 @@ def test_archives_survive_a_stop_are_not_loaded_twice_and_keep_data_when_refused
     ] == [("Cnaes.zip", b'"open')]
 
 
+def test_a_record_of_many_blocks_is_loaded_and_so_are_all_after_it(warehouse, land):
+    long_text = ('line;"' + "x" * 1017 + "\n") * (33 << 10)
+    lines = [b'"%d";"entry"\n' % number for number in range(500_000)]
+    lines.insert(300_000, record(["long", long_text]) + b"\n")
+    deliveries = land("2026-03", {"Cnaes.zip": zipped(("K.D60314.X", b"".join(lines)))})
+    [entry] = load_archives(warehouse, deliveries, allow_incomplete=True).collect()
+    assert entry[-3:] == (500_001, 0, True)
+    stored = warehouse.read("raw_cnaes").selectExpr("count(DISTINCT codigo)", "max(md5(nullif(descricao, 'entry')))")
+    assert stored.first() == (500_001, hashlib.md5(long_text.encode()).hexdigest())
+
+
+@pytest.mark.parametrize("block_bytes", [1, 37, 1 << 20])
+def test_what_is_loaded_and_rejected_does_not_depend_on_the_block_size(warehouse, land, block_bytes):
+    text = '"1";"a"\n"2";"' + 'b""\r\n' * 90 + '"\r\n3;c"c\n"4"x;"' + "d\n" * 80 + '"\n\n'
+    text += '"5";"\xe7"\n"6";"' + "7;e\n" * 99
+    deliveries = land("2026-03", {"Cnaes.zip": zipped(("m", text.encode("latin-1")))})
+    options = LoadOptions(reject_limit=1, block_bytes=block_bytes)
+    [entry] = load_archives(warehouse, deliveries, allow_incomplete=True, options=options).collect()
+    parsed = {line: read_fields(line) or [] for line in read_records(text)}
+    assert entry[-3:] == (4, 3, True)
+    assert sorted(map(list, bag(warehouse.read("raw_cnaes"), "codigo", "descricao"))) == [
+        fields for fields in parsed.values() if len(fields) == 2
+    ]
+    pieces = groupby(warehouse.read(QUARANTINE).orderBy("record_id", "piece").collect(), lambda row: row.record_id)
+    rejected = [b"".join(row.content for row in own).decode("latin-1") for _, own in pieces]
+    assert rejected == [line for line, fields in parsed.items() if len(fields) != 2]
+
+
 def test_records_replace_only_their_months_and_the_limit_is_inclusive(spark, warehouse):
     def load(*groups: tuple[str, str, bytes, int]):
         rows = [(month, archive, "m", text) for month, archive, text, copies in groups for _ in range(copies)]
@@ -167,6 +196,14 @@ def test_portal_tables_load_strictly(warehouse, land):
     )
 
 
+def test_a_cell_of_many_blocks_loads_and_a_quote_that_stays_open_as_long_does_not(warehouse, land):
+    opening = 'id,shape\n1,"' + "é,\n" * 1_000_000
+    files = {"closed": opening + '"\n2,x\n', "open": opening}
+    deliveries = land("2026-01", {f"{name}.csv.gz": gzip.compress(text.encode()) for name, text in files.items()})
+    found = bag(load_portal_tables(warehouse, deliveries), "table_name", "status", "row_count", "characters")
+    assert set(found) == {("closed", "published", 2, 3_000_003), ("open", "malformed", None, None)}
+
+
 def test_sheets_need_usable_headers(warehouse, land):
     files = {
         "good": "Cód. Mun,Nº\n1\n,,\n\n2,b,,\n",

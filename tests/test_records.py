@@ -3,29 +3,55 @@
 import io
 import itertools
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmatlas.functions.delimited import record_pattern, split_fields, split_records
-from firmatlas.operators.records import parse_entity, plain_column_name
+from firmatlas.functions.delimited import framed_fields, split_fields, split_records, with_marked_borders
+from firmatlas.operators.records import parse_entity, parse_records, plain_column_name
 from firmatlas.sources.deliveries import stored_records
-from firmatlas.sources.file_tasks import Remnant, blocks_of_records
-from firmatlas.sources.schemas import SOURCE_SCHEMAS
+from firmatlas.sources.file_tasks import Cutting, RecordScanner, blocks_of_records
+from firmatlas.sources.schemas import ENTITY_FIELDS, SOURCE_SCHEMAS
 from tests.slow_parser import read_fields, read_records
-from tests.support import frame, record
+from tests.support import frame, physical_plan, record
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
     return ["".join(text) for length in range(longest + 1) for text in itertools.product(alphabet, repeat=length)]
 
 
+def cut(text: bytes, size: int, **limit: int) -> tuple[list[dict], dict]:
+    """The rows of a text's blocks, and the verdict on it."""
+
+    def rows():
+        yield (yield from blocks_of_records(io.BytesIO(text), Cutting(b";", size, **limit)))
+
+    *blocks, verdict = rows()
+    return blocks, verdict
+
+
 def test_every_short_record_splits_into_the_right_fields(spark):
     texts = all_texts('a";', 9)
     split = frame(spark, "record string", zip(texts)).selectExpr("record", split_fields("record", ";"))
     assert dict(split.collect()) == {text: read_fields(text) for text in texts}
 
 
+def test_registry_records_split_alike_without_a_lambda(spark):
+    texts = all_texts('a";', 9) + all_texts('\x1f$\\";', 6)
+    fields = framed_fields("record", with_marked_borders("record", ";"), ";")
+    split = frame(spark, "record string", zip(texts)).selectExpr("record", fields).collect()
+    found = {text: framed and [field or None for field in framed[1:-1]] for text, framed in split}
+    assert found == {text: read_fields(text) for text in texts}
+
+
+def test_all_entities_are_parsed_in_one_scan_of_generated_code(market):
+    plan = physical_plan(parse_records(stored_records(market["registros_csv"])))
+    assert plan.count("FileScan") == 1 and not re.search(r"(?<!\*\(1\) )Project|from_csv|lambda", plan)
+    places = {(name, place) for names in ENTITY_FIELDS.values() for place, name in enumerate(names)}
+    assert len(places) == len(dict(places))
+
+
 def test_every_short_text_splits_into_the_right_records(spark):
     texts = all_texts('a";\r\n', 7)
     split = frame(spark, "text string", [(text,) for text in texts]).selectExpr("text", split_records("text", ";"))
@@ -38,15 +64,33 @@ def test_every_short_text_splits_into_the_right_records(spark):
     st.integers(1, 30),
 )
 def test_blocks_lose_nothing_and_never_cut_a_record(text, size):
-    blocks = blocks_of_records(io.BytesIO(text.encode()), record_pattern(";").encode(), b";", size)
-    assert [found for block in blocks for found in read_records(block.decode())] == read_records(text)
+    rows, verdict = cut(text.encode(), size)
+    blocks = [list(pieces) for _, pieces in itertools.groupby(rows, lambda row: row["block"])]
+    texts = [b"".join(piece["data"] for piece in pieces).decode() for pieces in blocks]
+    assert [found for block in texts for found in read_records(block)] == read_records(text)
+    assert all([piece["piece"] for piece in own] in ([0], [*range(1, max(len(own), 2) + 1)]) for own in blocks)
+    assert all(len(row["data"]) < 3 * size for row in rows)
+    assert verdict["has_pieces"] == any(row["piece"] for row in rows)
+
 
+def test_the_scanner_resumes_at_every_byte_of_every_short_text():
+    for text in all_texts('a";\n', 7):
+        scanner, ended = RecordScanner(b";"), read_records(text + "a")[:-1]
+        found = [place for place, byte in enumerate(text.encode(), 1) if scanner.last_record_end(bytes([byte]))]
+        assert found == list(itertools.accumulate(len(own) + 1 for own in ended))
 
-def test_an_open_quote_does_not_make_one_block_of_the_whole_file():
+
+def test_an_open_quote_does_not_make_one_row_of_the_whole_file():
     text = b"a;b\n" * 10 + b'"' + b"c;d\n" * 1000
-    blocks = list(blocks_of_records(io.BytesIO(text), record_pattern(";").encode(), b";", size=16, longest=100))
-    assert b"".join(blocks) == text and max(map(len, blocks)) <= 200
-    assert b"".join(block for block in blocks if not isinstance(block, Remnant)) == b"a;b\n" * 10
+    rows, verdict = cut(text, 16, longest_record=100)
+    assert b"".join(row["data"] for row in rows) == text and max(len(row["data"]) for row in rows) < 48
+    assert b"".join(row["data"] for row in rows if row["block"] != verdict["open_block"]) == b"a;b\n" * 10
+    assert verdict["verdict"] == "sound"
+
+
+def test_a_record_that_no_row_could_hold_refuses_its_file():
+    for ending in (b"", b"\na;b\n"):
+        assert cut(b'a;"' + b"x\n" * 100 + b'"' + ending, 16, longest_record=100)[1]["verdict"] == "record_too_long"
 
 
 def test_every_byte_survives_a_round_trip(spark):
