@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmatlas.case import PAINT_SHOP, Case
-from firmatlas.operators import competition, employment, graphs, suppliers
+from firmatlas.jobs.quality import audit_survey_towns
+from firmatlas.operators import competition, employment, graphs, suppliers, urban_survey
 from firmatlas.operators.scenarios import actives_by_town
 from firmatlas.registry import Registry
+from firmatlas.sources.warehouse import Warehouse
 
 
 def mart_competition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,20 @@ def shopping_hub_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.catchments(centres, known.populated_towns, actives_by_town(registry.keyed_sites))
 
 
+def town_attraction_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each town draws people for each of ten themes, ranked within its state."""
+    known = Registry.current(spark, data_dir).directories
+    return urban_survey.attraction_by_theme(known.survey, known.trips)
+
+
+def town_influence_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that each town depends on, and the market under each city. Stray survey rows are reported."""
+    registry = Registry.current(spark, data_dir)
+    known = registry.directories
+    audit_survey_towns(Warehouse.scratch(spark), known)
+    return urban_survey.influence_areas(known.survey, known.populated_towns, actives_by_town(registry.keyed_sites))
+
+
 def mart_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings, closures and net change per year, activity and town."""
     return Registry.current(spark, data_dir).dynamics()
