@@ -18,6 +18,8 @@ from firmatlas.registry import Registry
 
 TOWN_PLACE = ("town_key", "town_name", "state", *TOWN_REGIONS, "metro_region")
 TOWN_ECONOMY = ("mean_income", "median_income", "tier", "tier_name", "in_cluster", "hub_key", "hub_name", "hub_share")
+TOWN_SURVEY = ("cluster_name", "influence_region")
+TOWN = (*TOWN_PLACE, *TOWN_ECONOMY, *TOWN_SURVEY)
 ACTIVITY = (
     "activity_key",
     *(
@@ -32,7 +34,7 @@ STATUS = ("status_key", "status_label")
 LABELS = {
     "size_label": size_label("size_key"),
     "status_label": status_label("status_key"),
-    "form_label": f"if(has_form, form_name, {literal(UNKNOWN_LABEL)})",
+    "form_name": f"if(has_form, form_name, {literal(UNKNOWN_LABEL)})",
 }
 
 
@@ -45,21 +47,24 @@ class Family:
     measures: tuple[str, ...]
     rows: Callable[[Registry], DataFrame]
     compute: Callable[[DataFrame, Sequence[str], metrics.Slice], DataFrame]
+    finest_grain: str
 
 
 STOCK = Family(
     metrics.STOCK_METRICS,
-    (*TOWN_PLACE, *TOWN_ECONOMY, *ACTIVITY, *SIZE, *STATUS, "in_mei"),
+    (*TOWN, *ACTIVITY, *SIZE, *STATUS, "in_mei"),
     ("month", *stock_sums()),
     lambda registry: stock_rows(registry.with_every_month().facts(company=True, regime=True)),
     metrics.stock_metrics,
+    "month",
 )
 EVENTS = Family(
     metrics.EVENT_METRICS,
-    (*STOCK.dimensions, "form_key", "form_label", "in_simples", "is_head_office", "is_active"),
+    (*STOCK.dimensions, "form_key", "form_name", "in_simples", "is_head_office", "is_active"),
     ("start_date", "status_date"),
     Registry.enriched,
     metrics.event_metrics,
+    "day",
 )
 SURVIVAL = Family(
     metrics.SURVIVAL_METRICS,
@@ -67,13 +72,15 @@ SURVIVAL = Family(
     tuple(name for name in metrics.SURVIVAL_METRICS if not name.startswith("rate")),
     lambda registry: cohort_members(registry.facts(company=True)),
     metrics.survival_metrics,
+    "year",
 )
 EMPLOYMENT = Family(
     metrics.EMPLOYMENT_METRICS,
-    (*TOWN_PLACE, *TOWN_ECONOMY, "class_code", "class_name", "suppressed"),
+    (*TOWN, "class_code", "class_name", "suppressed"),
     ("month", "units", "staff", "actives"),
     lambda registry: registry.employment().withColumns(columns(month=literal(registry.month))),
     metrics.employment_metrics,
+    "month",
 )
 FAMILIES = (STOCK, EVENTS, SURVIVAL, EMPLOYMENT)
 METRIC_NAMES = tuple(name for family in FAMILIES for name in family.definitions)
@@ -100,14 +107,14 @@ def request_metrics(
     answers = []
     for family, wanted in asked:
         rows = summary if family is STOCK and summary is not None else family.rows(registry)
-        answers.append(family.compute(_with_dimensions(rows, family, registry), wanted, cut))
+        answers.append(family.compute(with_dimensions(rows, family, registry), wanted, cut))
     keys = [*(["period"] if cut.grain else []), *cut.by]
     if len(answers) == 1:
         return answers[0].select(*keys, *names)
     return stacked(answers).groupBy(*keys).agg(*named(**{name: f"max({name})" for name in names}))
 
 
-def _with_dimensions(rows: DataFrame, family: Family, registry: Registry) -> DataFrame:
+def with_dimensions(rows: DataFrame, family: Family, registry: Registry) -> DataFrame:
     """Exactly the family's dimensions and measures.
 
     Every dimension table is joined on a key that Catalyst can prove unique, so it removes those
@@ -117,6 +124,7 @@ def _with_dimensions(rows: DataFrame, family: Family, registry: Registry) -> Dat
     for key, attributes, table in (
         ("town_key", TOWN_PLACE, lambda: known.dim_town),
         ("town_key", TOWN_ECONOMY, lambda: known.town_profile),
+        ("town_key", TOWN_SURVEY, lambda: known.survey),
         ("activity_key", ACTIVITY, lambda: known.dim_activity),
     ):
         lacking = [name for name in attributes if name in family.dimensions and name not in rows.columns]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.functions.expressions import columns, literal
 from firmatlas.functions.labels import size_label
+from firmatlas.metric_batches import answer_requests, read_requests
 from firmatlas.metric_requests import request_metrics
 from firmatlas.operators import metrics
 from firmatlas.operators.facts import stock_rows
@@ -31,6 +32,12 @@ def metric_any_slice(
     return request_metrics(Registry.current(spark, data_dir), names, Slice(by, grain, where))
 
 
+def metric_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all valid requests in the analysts' table, one row per request, period, group and metric."""
+    registry = Registry.current(spark, data_dir)
+    return answer_requests(registry, read_requests(registry.tables["consultas"]))
+
+
 def metric_yearly_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's stock per state and section, taken from the year's last month. Other months are not read."""
     every_month = Registry.every_month(spark, data_dir)
