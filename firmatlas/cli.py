@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from firmatlas.case import PAINT_SHOP, Case
 from firmatlas.errors import CheckFailed, WarehouseUnfinished
 from firmatlas.functions.expressions import one_of
-from firmatlas.jobs import series
+from firmatlas.jobs import findings, series
 from firmatlas.jobs.build import build_warehouse
 from firmatlas.jobs.case_study import resolve_case, write_case_study
 from firmatlas.jobs.catalog import publish_to_catalog
-from firmatlas.jobs.load_archives import load_archives
+from firmatlas.jobs.load_archives import LoadOptions, load_archives
 from firmatlas.jobs.load_records import load_records
 from firmatlas.jobs.load_side_files import load_side_sources
 from firmatlas.jobs.loaded_tables import as_built, with_loaded_tables
@@ -34,6 +34,7 @@ from firmatlas.jobs.quality import (
 from firmatlas.jobs.rule_audit import audit_rules
 from firmatlas.jobs.site_history import merge_arrived_months
 from firmatlas.jobs.update import UpdateOptions, refresh_statistics, update_from_deliveries
+from firmatlas.metric_batches import answer_requests, read_requests
 from firmatlas.metric_requests import METRIC_NAMES, request_metrics
 from firmatlas.operators.metrics import GRAINS, Slice
 from firmatlas.plans.catalogue import all_queries
@@ -60,14 +61,17 @@ class Commands:
         months, force, allow_incomplete = self.options.months, self.options.force, self.options.allow_incomplete
         if months:
             deliveries = deliveries.where(one_of("month", months))
-        self._show(load_archives(self._warehouse, deliveries, months or LATEST_MONTH, force, allow_incomplete))
+        options = LoadOptions(buckets=self.options.buckets)
+        self._show(load_archives(self._warehouse, deliveries, months or LATEST_MONTH, force, allow_incomplete, options))
         for report in load_side_sources(self._warehouse, deliveries):
             self._show(report)
 
     def update(self) -> None:
-        """Load, check, build, report and publish a landing folder's newest complete month, if it is new."""
+        """Load, check, build, audit, report and publish a landing folder's newest complete month, if it is new."""
         options, deliveries = self.options, landed_deliveries(self.spark, self.options.landing)
-        settings = UpdateOptions(self._default_case, options.town, options.population_year, options.database)
+        settings = UpdateOptions(
+            self._default_case, options.town, options.population_year, options.database, options.today
+        )
         outcomes = [*update_from_deliveries(self._warehouse, deliveries, options.months, settings, self._given_tables)]
         built = [month for month, status, _ in outcomes if status == "published"]
         print(f"Built {', '.join(built)}." if built else "No month was built.")
@@ -82,11 +86,12 @@ class Commands:
 
     def load_records(self) -> None:
         """Load the table of unpacked records into raw tables."""
-        self._show(load_records(self._warehouse, stored_records(self._tables["registros_csv"])))
+        records = stored_records(self._tables["registros_csv"])
+        self._show(load_records(self._warehouse, records, buckets=self.options.buckets))
 
     def import_history(self) -> None:
         """Start a warehouse from existing registry tables."""
-        series.import_history(self._warehouse, self._given_tables)
+        series.import_history(self._warehouse, self._given_tables, self.options.buckets)
 
     def build(self) -> None:
         """Build, check and publish the star schema, flat tables and marts of a month."""
@@ -133,6 +138,13 @@ class Commands:
         if run.failed or has_orphans or self._warehouse.notes["market_area_verdict"] == "failed":
             raise CheckFailed("some stored tables failed their checks")
 
+    def findings(self) -> None:
+        """Show what the audits of the published months found; with --today, audit the built month again first."""
+        if today := self.options.today:
+            freshness = findings.audit_freshness(self._warehouse, self._built.tables, self._built.month, today)
+            findings.audit_built_month(self._warehouse, self._built, freshness)
+        self._show(findings.recorded_findings(self._warehouse).orderBy("month", "check_name"))
+
     def rules(self) -> None:
         """Audit the built month against the business rules and write the report."""
         self._show(audit_rules(self._built, self.options.output).orderBy("rule"))
@@ -147,6 +159,11 @@ class Commands:
         cut = Slice(self.options.by, self.options.grain, self.options.where)
         self._show(request_metrics(self._built, self.options.names, cut, self._warehouse.read(SUMMARY_TABLE)))
 
+    def requests(self) -> None:
+        """Answer the table of analysts' requests from the built warehouse, and write the answers as Parquet."""
+        requests, summary = read_requests(self._given_tables["consultas"]), self._warehouse.read(SUMMARY_TABLE)
+        answer_requests(self._built, requests, summary).write.parquet(self.options.output)
+
     def publish(self) -> None:
         """Publish built tables in the session's catalog."""
         print("Published", ", ".join(publish_to_catalog(self._warehouse, self.options.database, self.options.only)))
@@ -213,7 +230,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="firmatlas", description="Market analytics on a national company registry.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    landing, tables, warehouse, month, months, case = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    landing, tables, warehouse, month, months, case, buckets = groups
     landing.add_argument("--landing", required=True, help="folder with one subfolder of files per month")
     tables.add_argument("--tables", help="folder of the source tables that the warehouse has not loaded")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
@@ -224,6 +242,7 @@ def build_parser() -> argparse.ArgumentParser:
     case.add_argument("--town", nargs=2, metavar=("NAME", "STATE"))
     case.add_argument("--suppliers", nargs="+", default=PAINT_SHOP.supplier_codes, metavar="CODE")
     case.add_argument("--radius", type=float, default=PAINT_SHOP.radius_km, metavar="KM")
+    buckets.add_argument("--buckets", type=int, help="least number of buckets by root; by default by the load's size")
 
     def command(run: Callable[[Commands], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
@@ -234,13 +253,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     update = command(Commands.update, landing, tables, warehouse, months, case)
     update.add_argument("--database", default=UpdateOptions.database, help="database to publish the tables in")
+    for auditor in (update, command(Commands.findings, tables, warehouse)):
+        auditor.add_argument("--today", type=dt.date.fromisoformat, help="YYYY-MM-DD, the day to grade freshness on")
     for builder in (update, command(Commands.build, tables, warehouse, month, case)):
         builder.add_argument("--population-year", type=int, help="by default the latest")
     command(Commands.refresh_statistics, landing, tables, warehouse)
-    ingest = command(Commands.ingest, landing, warehouse, months)
+    ingest = command(Commands.ingest, landing, warehouse, months, buckets)
     ingest.add_argument("--force", action="store_true", help="also reload unchanged entities")
     ingest.add_argument("--allow-incomplete", action="store_true", help="also load a month that lacks archives")
-    for run in (Commands.load_records, Commands.import_history, Commands.refresh, Commands.history):
+    for run in (Commands.load_records, Commands.import_history):
+        command(run, tables, warehouse, buckets)
+    for run in (Commands.refresh, Commands.history):
         command(run, tables, warehouse)
     command(Commands.backfill, tables, warehouse, months)
     command(Commands.quality, tables, warehouse, month)
@@ -251,6 +274,8 @@ def build_parser() -> argparse.ArgumentParser:
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metrics.add_argument("--grain", choices=GRAINS)
     metrics.add_argument("--where", default="true", help="SQL condition on dimensions and metric_time")
+    requests = command(Commands.requests, tables, warehouse)
+    requests.add_argument("--output", required=True, help="new folder to write the answers to")
     publish = command(Commands.publish, warehouse)
     publish.add_argument("--database", required=True)
     publish.add_argument("--only", nargs="+", metavar="TABLE")
