@@ -44,7 +44,9 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
-def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, block_bytes: int = BLOCK_BYTES) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame, conv_ids: DataFrame | None = None, block_bytes: int = BLOCK_BYTES
+) -> PrefixTrie:
     """The trie of the rows ``conv_id``, ``turn``, ``role``, ``text``. ``conv_ids`` may add turnless conversations.
 
     Turns are equal if role and text are, by a 128-bit digest; a null role or text is empty. They follow each other
@@ -67,7 +69,7 @@ def build_prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, block
 
 def end_digests(ends: DataFrame) -> DataFrame:
     """``ends_sha256`` of each node's ids in decimal, joined by commas. They stream through the hash, block by block."""
-    pieces = ends.select("conv_id", "depth", "block", F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids"))
+    pieces = ends.selectExpr("conv_id", "depth", "block", "array_join(cast(ids AS array<string>), ',') AS ids")
     ordered = pieces.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "block")
     return map_partitions(ordered.drop("block"), _hash_ends, "conv_id long, depth long, ends_sha256 string")
 
@@ -95,25 +97,28 @@ def _with_neighbours(blocks: DataFrame) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.count("*").alias("size"), F.min("serial").alias("least"))
     shift = F.sum("size").over(Window.orderBy("part")) - F.col("size") - F.col("least")
     numbered = blocks.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
-    rims = "inline(array(struct(serial + shift + 1 AS block, last_path AS before, binary(NULL) AS after), {}))".format(
-        "struct(serial + shift - 1 AS block, binary(NULL) AS before, first_path AS after)"
-    )
-    neighbours = numbered.selectExpr(rims).groupBy("block").agg(*(F.max(side).alias(side) for side in ("before", "after")))
-    return numbered.selectExpr("serial + shift AS block", "ids", "paths").join(neighbours.hint("shuffle_hash"), "block", "left")
+    rims = """inline(array(
+        struct(serial + shift + 1 AS block, last_path AS before, binary(NULL) AS after),
+        struct(serial + shift - 1 AS block, binary(NULL) AS before, first_path AS after)))"""
+    neighbours = numbered.selectExpr(rims).groupBy("block").agg(*(F.max(own).alias(own) for own in ("before", "after")))
+    contents = numbered.selectExpr("serial + shift AS block", "ids", "paths")
+    return contents.join(neighbours.hint("shuffle_hash"), "block", "left")
 
 
 def _merged_borders(blocks: DataFrame, steps: Steps) -> DataFrame:
     """For each block, the whole figures of its border nodes. A node has at most one part in each block."""
     schema = f"prefix binary, {_longs('block', 'node', 'conv_id', *SUMMED)}"
     parts = steps.store(map_partitions(blocks, _contract, schema))
-    totals = parts.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in SUMMED))
+    totals = parts.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), *(F.sum(own).alias(own) for own in SUMMED))
     merged = parts.select("prefix", "block", "node").join(totals.hint("shuffle_hash"), "prefix")
     return merged.groupBy("block").agg(F.collect_list(F.struct("node", "conv_id", *SUMMED)).alias("merged"))
 
 
 def _block_tries(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, BlockTrie]]:
     def shared(path: pa.Array, neighbour: pa.Array) -> int:
-        return NO_NEIGHBOUR if neighbour.null_count else common_prefixes(Texts.of(pa.concat_arrays([path, neighbour])))[0]
+        if neighbour.null_count:
+            return NO_NEIGHBOUR
+        return common_prefixes(Texts.of(pa.concat_arrays([path, neighbour])))[0]
 
     for batch in batches:
         for row in (batch.slice(index, 1) for index in range(batch.num_rows)):

@@ -80,7 +80,7 @@ class Grammar:
         cursors += is_inside * (cuts[rules + 1] - cursors).min(axis=0)
         rules += is_inside
 
-        # Cursors that both stand before a rule pass whole rules one level up, then the common start of two unequal ones.
+        # Cursors that both stand before a rule pass equal rules one level up, then the common start of the next two.
         aligned = np.flatnonzero((cuts[rules] == cursors).all(axis=0))
         rules = np.stack(self._past_equal(height + 1, *rules[:, aligned]))
         starts = cuts[rules]

@@ -51,7 +51,8 @@ def pages(spark, urls):
 def examples(spark, seed: int, count: int, ending: str = "org"):
     draw = random.Random(seed)
     labels = [draw.random() < 0.7 for _ in range(count)]
-    return spark.createDataFrame([(made_up_url(draw, own, ending), own) for own in labels], "url string, accepted boolean")
+    rows = [(made_up_url(draw, own, ending), own) for own in labels]
+    return spark.createDataFrame(rows, "url string, accepted boolean")
 
 
 def slow_rule(url: str | None) -> tuple:
