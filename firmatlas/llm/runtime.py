@@ -1,9 +1,11 @@
 """How the operators run: array code on bounded slices of a partition, and stored steps between shuffles."""
 
 import io
+import threading
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -30,17 +32,16 @@ _STEP_SETTINGS = {
     # A task works on one slice at a time, so larger batches would only hold memory outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
+_settings_lock = threading.Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 class Steps(Scratch):
     """The stored steps of an operator. The session's settings are changed only while one is computed."""
 
     def store(self, frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-        settings = frame.sparkSession.conf
-        with ExitStack() as restore:
-            for name, value in _STEP_SETTINGS.items():
-                restore.callback(settings.set, name, settings.get(name))
-                settings.set(name, value)
+        with _step_settings(frame.sparkSession):
             return super().store(frame, options)
 
 
@@ -102,6 +103,25 @@ def slices(batches: Batches, column: str = "text", limit: int = SLICE_BYTES) ->
             yield batch[part]
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Of steps that run side by side, the first changes the settings and the last restores them."""
+    with _settings_lock:
+        if not _running_steps[spark]:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+            for name, value in _STEP_SETTINGS.items():
+                spark.conf.set(name, value)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)
+
+
 def _typed(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

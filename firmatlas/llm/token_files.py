@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from firmatlas.llm.arrays import as_byte_strings, as_lists, offsets_of, portions
 from firmatlas.llm.documents import one_per_id, texts_of
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, slices
 from firmatlas.llm.tokenizing import share_tokenizer
+from firmatlas.sources.file_tasks import arrow_location
 from firmatlas.sources.storage import Location
 
 MAGIC = b"S8BTOK01"
@@ -118,7 +118,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     uri, listed = source.uri(), as_byte_strings if as_bytes else as_lists
 
     def read_files(batches: Batches) -> Iterator[Columns]:
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = arrow_location(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with system.open_input_stream(f"{path}/{entry['file']}") as stream:
                 file = TokenFile.from_bytes(stream.read())
@@ -140,7 +140,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
 def _create(folder_uri: str, file: TokenFile) -> str:
     """Write the file under a name that no other attempt of the task can take."""
-    system, path = fs.FileSystem.from_uri(folder_uri)
+    system, path = arrow_location(folder_uri)
     name = f"tokens-{file.doc_ids[0]:020d}-{uuid.uuid4().hex}.s8b"
     system.create_dir(path)
     with system.open_output_stream(f"{path}/{name}") as stream:
