@@ -22,7 +22,6 @@ from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_s
 from firmatlas.llm.words import Texts, Words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 # The Unicode blocks of each script. Letters outside all of them share one further script.
 SCRIPT_RANGES = {
@@ -53,15 +52,18 @@ _MIN_SCRIPT_SHARE = 0.01
 _WORST_WORD = -6.0
 _WRONG_SCRIPT = -1000.0
 _SCORED_BYTES = 16 << 20
+_LANGUAGES_COUNTED_AT_ONCE = 64
 
 RESULT = "doc_id long, lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Per language: the log-probability of each hashed n-gram, and whether it is written in each script."""
+    """Per language: the hashed n-grams that it has with their log-probabilities, and the scripts it is written in."""
 
     languages: list[str]
+    offsets: np.ndarray
+    grams: np.ndarray
     gram_scores: np.ndarray
     written_in: np.ndarray
 
@@ -70,9 +72,12 @@ class LanguageProfiles:
         spellings = _Spellings.of(vocabulary)
         candidates = self.written_in.T[spellings.scripts]
         scores = np.zeros(candidates.shape, np.float32)
-        for grams in spellings.grams():
-            for language, gram_scores in enumerate(self.gram_scores):
-                scores[:, language] += sums(gram_scores[grams], spellings.offsets)
+        grams_by_length = list(spellings.grams())
+        for language in np.flatnonzero(candidates.any(axis=0)):
+            own = slice(*self.offsets[language : language + 2])
+            gram_scores = np.full(_GRAMS, np.log(_SMOOTHING / _GRAMS), np.float32)
+            gram_scores[self.grams[own]] = self.gram_scores[own]
+            scores[:, language] = sum(sums(gram_scores[grams], spellings.offsets) for grams in grams_by_length)
         scores /= _LONGEST_GRAM
         scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
         scores = np.where(candidates, np.maximum(scores, _WORST_WORD), np.float32(_WRONG_SCRIPT))
@@ -82,23 +87,24 @@ class LanguageProfiles:
 def learn_languages(documents: DataFrame) -> LanguageProfiles:
     """Count the n-grams and scripts in the ``text`` of every row that has a ``lang``; repeated rows count again.
 
-    A language needs one letter to be learned. The profiles have a fixed size per language.
+    A language needs one letter to be learned, and there may be any number of them. A profile takes six bytes for
+    each n-gram that its language has, and at most 400 kB however much text it is learned from.
     """
     labelled = documents.where("lang IS NOT NULL").select("lang", "text")
-    counts = map_partitions(labelled, _count_features, "lang string, feature int, count double")
+    partial_counts = map_partitions(labelled, _count_features, "lang string, feature int, count double")
     with Steps(documents.sparkSession) as steps:
-        totals = steps.store(counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
-        scripts = totals.where(F.col("feature") >= _GRAMS)
-        languages = sorted(row.lang for row in scripts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        found = totals.toArrow()
-    table = np.zeros((len(languages), _FEATURES))
-    language = np.searchsorted(np.array(languages, object), found["lang"].to_numpy())
-    table[language, found["feature"].to_numpy()] = found["count"].to_numpy()
-    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(table, [_GRAMS]))
-    gram_scores = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / _GRAMS).astype(np.float32)
-    return LanguageProfiles(languages, gram_scores, scripts >= _MIN_SCRIPT_SHARE)
+        totals = steps.store(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
+        found = totals.toArrow().sort_by([("lang", "ascending"), ("feature", "ascending")])
+    labels = found["lang"].combine_chunks().dictionary_encode()
+    languages, language = labels.dictionary.to_pylist(), labels.indices.to_numpy()
+    feature, counts = found["feature"].to_numpy(), found["count"].to_numpy()
+    is_gram = feature < _GRAMS
+    shares = counts / np.bincount(2 * language + is_gram, counts)[2 * language + is_gram]
+    written_in = np.zeros((len(languages), _FEATURES - _GRAMS), bool)
+    written_in[language[~is_gram], feature[~is_gram] - _GRAMS] = shares[~is_gram] >= _MIN_SCRIPT_SHARE
+    gram_scores = np.log((1 - _SMOOTHING) * shares[is_gram] + _SMOOTHING / _GRAMS).astype(np.float32)
+    offsets = offsets_of(np.bincount(language[is_gram]))
+    return LanguageProfiles(languages, offsets, feature[is_gram].astype(np.uint16), gram_scores, written_in)
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles, switch_penalty: float = 10.0) -> DataFrame:
@@ -107,7 +113,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, switch_
     ``lang_pred`` is the language whose spans hold most letters, the first by name on a tie. ``score`` is that
     share of the letters, times the probability of the language given those spans; letters in a script of no
     known language count against it. A null text, a text without a letter, and any text under profiles without
-    languages get ``und``, 0 and no spans. Null and repeated ids pass through; other columns are ignored.
+    languages get ``und``, 0 and no spans. Null and repeated ids pass through, other columns are ignored, and an
+    empty table gives no rows. A very long text is decoded whole, in one task, with a score per word and language.
     """
     texts = texts_of(documents)
     if not profiles.languages:
@@ -233,12 +240,19 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
             used = np.flatnonzero(uses)
             spellings = _Spellings.of(words.vocabulary.take(used))
             uses = uses[used] * (spellings.letters > 0).astype(float)
+            if language not in totals and len(totals) == _LANGUAGES_COUNTED_AT_ONCE:
+                yield from _drained(totals)
             counts = totals.setdefault(language, np.zeros(_FEATURES))
             counts[_GRAMS:] += np.bincount(spellings.scripts, uses, _FEATURES - _GRAMS)
             weights = np.repeat(uses, np.diff(spellings.offsets))
             for grams in spellings.grams():
                 counts[:_GRAMS] += np.bincount(grams, weights, _GRAMS)
-    for language, counts in totals.items():
+    yield from _drained(totals)
+
+
+def _drained(totals: dict[str, np.ndarray]) -> Iterator[Columns]:
+    while totals:
+        language, counts = totals.popitem()
         seen = np.flatnonzero(counts)
         yield {"lang": pa.repeat(language, len(seen)), "feature": seen, "count": counts[seen]}
 

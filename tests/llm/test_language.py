@@ -1,3 +1,6 @@
+import random
+import string
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -71,6 +74,42 @@ def test_nothing_is_learned_from_an_empty_table(spark, profiles):
     assert labelled(spark, learn_languages(frame(spark, [])), "words") == [(0, "und", 0, [])]
 
 
+def test_three_hundred_languages_are_learned_and_told_apart(spark):
+    def text(language: int, seed: int) -> str:
+        own, draw = random.Random(language), random.Random(seed)
+        syllables = ["".join(own.choices(string.ascii_lowercase, k=3)) for _ in range(6)]
+        return " ".join("".join(draw.choices(syllables, k=2)) for _ in range(40))
+
+    names = [f"l{number:03d}" for number in range(300)]
+    many = learn_languages(frame(spark, [(number, text(number, 0), name) for number, name in enumerate(names)]))
+    assert many.languages == names and many.grams.nbytes + many.gram_scores.nbytes < 1 << 20
+    assert [row.lang_pred for row in labelled(spark, many, *(text(number, 1) for number in range(300)))] == names
+
+
+def test_word_scores_the_vote_and_the_score_match_plain_counting(spark, profiles):
+    def grams(word: str) -> list[tuple]:
+        return [(size, f"{word}$"[max(end - size, 0) : end]) for size in range(1, 5) for end in range(1, len(word) + 2)]
+
+    seen = {
+        language: Counter(gram for seed in seeds for word in prose(seed, 200, language).split() for gram in grams(word))
+        for language, seeds in (("aa", range(0, 12, 3)), ("bb", range(1, 12, 3)))
+    }
+
+    def behind(word: str) -> dict[str, float]:
+        scores = {
+            language: sum(np.log(0.99 * counts[gram] / counts.total() + 0.01 / 65536) for gram in grams(word)) / 4
+            for language, counts in seen.items()
+        }
+        return {language: max(score - max(scores.values()), -6) for language, score in scores.items()}
+
+    # Too short to pay for a switch, and of letters that both languages have, so that the vote is close.
+    texts = ["o", "e s", "i o e", "n", "u l d"]
+    for text, row in zip(texts, labelled(spark, profiles, *texts)):
+        odds = {language: np.exp(sum(behind(word)[language] for word in text.split())) for language in seen}
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), abs=0.01)
+
+
 def test_the_filter_keeps_wanted_languages_with_all_columns(spark, profiles):
     thirds = " ".join(prose(7, 30, language) for language in SYLLABLES)
     documents = frame(spark, [(1, prose(1, 30, "aa")), (2, prose(2, 30, "bb")), (3, None), (4, thirds)])
