@@ -6,19 +6,21 @@ minimum length) are certain to meet in the same small index:
 1. Every window picks an *anchor*, a substring chosen by its content alone, so equal windows pick equal anchors.
    Consecutive windows with one anchor form a *stretch*. A stretch whose anchor occurs once holds no repeat.
 2. An anchor's *shard* is one of the places where it occurs. Neighbouring anchors mostly agree on it, so their
-   stretches join into *passages*, and copied text travels about once. Equal passages are counted, not repeated.
+   stretches join into *passages*, and copied text travels about once. Of equal passages only the first travels.
 3. A task builds a ``RunIndex`` of a block of shards, streams the matching statistics of its passages, and marks
    the windows that reach the minimum length.
 4. An anchor with too many stretches would overload its shard. Its distinct passages are treated as a corpus of
-   their own, with longer anchors that tell them apart. The longest anchor is the window itself, and a window
-   that is crowded even then needs no index to be known as repeated.
+   their own, with longer anchors that tell them apart. The longest anchor is the window itself, and windows
+   that are crowded even then are grouped by their bytes.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +52,28 @@ _SCANNED_BYTES = 1 << 18
 _INDEXED_BYTES = 1 << 19
 
 
-def repeated_spans(documents: DataFrame, min_length: int = 400, crowded_from: int = CROWDED_FROM) -> DataFrame:
+@dataclass(frozen=True)
+class _Search:
+    length: int
+    crowded_from: int
+    keep_first: bool
+    steps: Steps
+
+    @property
+    def is_examined(self) -> str:
+        """Whether the first of ``count`` equal passages or windows may keep anything. The others never do."""
+        return "true" if self.keep_first else "count = 1"
+
+
+def repeated_spans(
+    documents: DataFrame, min_length: int = 400, crowded_from: int = CROWDED_FROM, keep_first: bool = False
+) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that hold repeats; their ids must be distinct.
 
     The spans (``start``, ``end``) are the maximal runs of UTF-8 bytes covered by a string of ``min_length`` bytes
     that also starts anywhere else, in the same document or another. Every occurrence counts, overlapping ones
-    too, and no string crosses documents. The result does not depend on ``crowded_from``, the number of stretches
-    from which an anchor is refined.
+    too, and no string crosses documents. With ``keep_first``, the first occurrence by id and offset does not count.
+    The result does not depend on ``crowded_from``, the number of stretches from which an anchor is refined.
     """
     if min_length < 1 or crowded_from < 2:
         raise ValueError("a repeat has at least one byte and two occurrences")
@@ -64,7 +81,7 @@ def repeated_spans(documents: DataFrame, min_length: int = 400, crowded_from: in
     anchor_lengths = sorted({(min_length + 1) // 2, min_length - min_length // 16, min_length})
     covered = f"array_sort(collect_list(struct(first AS start, first + windows - 1 + {min_length} AS end)))"
     with Steps(documents.sparkSession) as steps:
-        runs = _repeated_windows(texts, min_length, anchor_lengths, crowded_from, steps)
+        runs = _repeated_windows(texts, anchor_lengths, _Search(min_length, crowded_from, keep_first, steps))
         spans = runs.groupBy("id").agg(F.expr(covered).alias("runs"))
         return stored(
             spans.selectExpr(
@@ -77,14 +94,17 @@ def repeated_spans(documents: DataFrame, min_length: int = 400, crowded_from: in
         )
 
 
-def cut_repeats(documents: DataFrame, min_length: int = 400, crowded_from: int = CROWDED_FROM) -> DataFrame:
+def cut_repeats(
+    documents: DataFrame, min_length: int = 400, crowded_from: int = CROWDED_FROM, keep_first: bool = False
+) -> DataFrame:
     """Per document: its whole ``row``, the ``spans`` to remove, and the ``pieces`` of text around them.
 
     A piece is cut by bytes, so it may start or end inside a character. Null text is empty, ids are settled by
-    ``one_per_id`` (so a repeated row does not repeat itself), and an empty table gives no rows.
+    ``one_per_id`` (so a repeated row does not repeat itself), and an empty table gives no rows. A very long text is
+    scanned whole by one task, and then compared in passages like any other.
     """
     documents = one_per_id(documents)
-    spans = repeated_spans(documents, min_length, crowded_from)
+    spans = repeated_spans(documents, min_length, crowded_from, keep_first)
     rows = documents.selectExpr("doc_id", "struct(*) AS row")
     return (
         rows.join(per_document(spans), "doc_id", "left")
@@ -98,45 +118,74 @@ def cut_repeats(documents: DataFrame, min_length: int = 400, crowded_from: int =
     )
 
 
-def remove_repeats(documents: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_length: int = 400, keep_first: bool = False) -> DataFrame:
     """The documents, with all their columns, after ``cut_repeats``.
 
     A character that loses a byte goes whole, ``n_chars`` (if there is one) follows the new text, and a document
     of which only white space is left is dropped. Documents without repeats stay exactly as they are.
     """
     cut = F.expr("size(spans) > 0")
-    rest = "array_join(transform(pieces, piece -> btrim(make_valid_utf8(piece), '\N{REPLACEMENT CHARACTER}')), '')"
+    # In hexadecimal, a character of several bytes starts with C to F and continues with 8 to B.
+    torn_start = "length(regexp_extract(hex(substr(binary(piece), 1, 3)), '^(?:[89AB].)*', 0)) div 2"
+    last_bytes = "hex(substr(binary(concat('   ', piece)), -3))"
+    torn_end = f"length(regexp_extract({last_bytes}, '([C-F].|[EF].[89AB].|F.[89AB].[89AB].)$', 1)) div 2"
+    whole = f"string(substr(binary(piece), 1 + {torn_start}, octet_length(piece) - {torn_start} - {torn_end}))"
+    rest = f"array_join(transform(pieces, piece -> {whole}), '')"
     changed = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in documents.columns:
         changed = changed.withField("n_chars", F.length("rest").cast(documents.schema["n_chars"].dataType))
-    rows = cut_repeats(documents, min_length).withColumn("rest", F.when(cut, F.expr(rest)))
+    rows = cut_repeats(documents, min_length, keep_first=keep_first).withColumn("rest", F.when(cut, F.expr(rest)))
     kept = rows.where(~cut | F.col("rest").rlike(r"\S"))
     return kept.select(F.when(cut, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
-def _repeated_windows(
-    texts: DataFrame, length: int, anchor_lengths: list[int], crowded_from: int, steps: Steps
-) -> DataFrame:
-    """Disjoint runs (``id``, ``first``, ``windows``) of the repeated windows of ``texts`` (``id``, ``data``)."""
-    all_windows = "id", "0L AS first", f"length(data) - {length} + 1L AS windows"
+def _repeated_windows(texts: DataFrame, anchor_lengths: list[int], search: _Search) -> DataFrame:
+    """Disjoint runs (``id``, ``first``, ``windows``) of the repeated windows of ``texts`` (``id``, ``data``).
+
+    An examined passage always has a mark, if only an empty one, and any other is repeated whole. So marks are
+    joined to one place each, however many copies a passage has.
+    """
     if not anchor_lengths:
-        return texts.selectExpr(*all_windows)
-    passages = _passages(texts, length, anchor_lengths[0], crowded_from, steps)
-    distinct = passages.where("shard IS NOT NULL").groupBy("shard", "digest", "data").count()
+        return _compare_windows(texts, search)
+    passages = _passages(texts, search.length, anchor_lengths[0], search.crowded_from, search.steps)
+    copies = F.min("origin").alias("origin"), F.count("*").alias("count")
+    distinct = passages.where("shard IS NOT NULL").groupBy("shard", "data").agg(*copies)
     shards = distinct.repartition("shard").sortWithinPartitions("shard")
-    marks = map_partitions(shards, partial(_mark_long_matches, length), "id binary, first long, windows long")
-    crowded = passages.where("shard IS NULL").selectExpr("digest AS id", "data")
+    mark = partial(_mark_long_matches, search.length, search.keep_first)
+    marks = map_partitions(shards, mark, "id binary, first long, windows long")
+    crowded = passages.where("shard IS NULL")
     if not crowded.isEmpty():
-        crowded = steps.store(crowded.groupBy("id", "data").count())
-        copied = crowded.where("count > 1").selectExpr(*all_windows)
-        refined = _repeated_windows(crowded.drop("count"), length, anchor_lengths[1:], crowded_from, steps)
-        marks = marks.unionByName(copied).unionByName(refined.join(copied, "id", "left_anti"))
-    places = passages.drop("data").join(marks.withColumnRenamed("id", "digest").hint("merge"), "digest")
-    return places.selectExpr("id", "start + first AS first", "windows")
+        crowded = search.steps.store(crowded.groupBy("data").agg(*copies).withColumnRenamed("origin", "id"))
+        examined = crowded.where(search.is_examined).selectExpr("id", "0L AS first", "0L AS windows")
+        refined = _repeated_windows(crowded.drop("count"), anchor_lengths[1:], search)
+        marks = marks.unionByName(examined).unionByName(refined.join(per_document(examined), "id", "left_semi"))
+    places = passages.selectExpr("id", "start", "origin", f"length(data) - {search.length} + 1L AS all_windows")
+    marked = places.join(marks.withColumnRenamed("id", "origin").hint("merge"), "origin", "left")
+    runs = marked.selectExpr("id", "start + coalesce(first, 0) AS first", "coalesce(windows, all_windows) AS windows")
+    return runs.where("windows > 0")
+
+
+def _compare_windows(texts: DataFrame, search: _Search) -> DataFrame:
+    """``_repeated_windows`` of texts whose every window has a crowded hash. So few differ that all are compared."""
+    count = f"(length(data) - {search.length} + 1L)"
+    windows = texts.selectExpr("id", "data", f"explode(sequence(0L, {count} - 1)) AS first")
+    spared = (
+        windows.groupBy(F.expr(f"substr(data, first + 1, {search.length})"))
+        .agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("count"))
+        .where(search.is_examined)
+        .groupBy("origin.id")
+        .agg(F.sort_array(F.collect_list("origin.first")).alias("gaps"))
+    )
+    between_gaps = f"""inline(zip_with(array(-1L) || coalesce(gaps, array()), coalesce(gaps, array()) || array({count}),
+        (gap, next) -> struct(gap + 1 AS first, next - gap - 1 AS windows)))"""
+    return texts.join(per_document(spared), "id", "left").selectExpr("id", between_gaps).where("windows > 0")
 
 
 def _passages(texts: DataFrame, length: int, anchor_length: int, crowded_from: int, steps: Steps) -> DataFrame:
-    """The stored parts of the texts whose anchors repeat. A crowded one has no ``shard``."""
+    """The stored parts of the texts whose anchors repeat. A crowded one has no ``shard``.
+
+    ``origin`` is a passage's text and start, as bytes that sort like those two.
+    """
     key = f"id {texts.schema['id'].dataType.simpleString()}"
     place = F.expr(f"shiftleft(xxhash64(id), {32 - _SHARD_BITS}) | shiftright(first, {_SHARD_BITS})")
     # Crowded stretches stay apart so that equal ones can be counted, unless there is no longer anchor to try.
@@ -155,7 +204,8 @@ def _passages(texts: DataFrame, length: int, anchor_length: int, crowded_from: i
         suspects = own.store(stretches.join(anchors.hint("shuffle_hash"), "anchor").groupBy("id").agg(listed))
         cut, schema = partial(_cut_passages, length), f"{key}, start long, shard long, data binary"
         passages = map_slices(texts.join(per_document(suspects), "id"), cut, schema, "data", _SCANNED_BYTES)
-        return steps.store(passages.withColumn("digest", F.expr("substring(unhex(sha2(data, 256)), 1, 16)")))
+        text = "id" if key == "id binary" else "unhex(lpad(hex(id ^ shiftleft(1L, 63)), 16, '0'))"
+        return steps.store(passages.withColumn("origin", F.expr(f"concat({text}, unhex(lpad(hex(start), 8, '0')))")))
 
 
 def _anchor_windows(length: int, anchor_length: int, rows: pa.RecordBatch) -> Columns:
@@ -240,29 +290,35 @@ def _blocks_of_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pending
 
 
-def _mark_long_matches(length: int, batches: Batches) -> Iterator[Columns]:
+def _mark_long_matches(length: int, keep_first: bool, batches: Batches) -> Iterator[Columns]:
     for block in _blocks_of_shards(batches):
-        shard, single = block["shard"].to_numpy(), block["count"].to_numpy() == 1
-        copied = block.filter(~single)
-        yield {
-            "id": copied["digest"],
-            "first": np.zeros(len(copied), int),
-            "windows": Texts.of(copied["data"]).lengths - length + 1,
-        }
-        # A copied passage matches its copy throughout, and is indexed only for the single ones of its shard.
-        needed = np.isin(shard, shard[single])
-        indexed = block.filter(needed)
+        shard, examined = block["shard"].to_numpy(), keep_first | (block["count"].to_numpy() == 1)
+        # A passage that goes whole is indexed only for the examined ones of its shard.
+        needed = np.isin(shard, shard[examined])
+        indexed, examined = block.filter(needed), np.flatnonzero(examined[needed])
         passages = Texts.of(indexed["data"])
-        repeated = np.zeros(len(passages.data), bool)
-        for positions, matched in RunIndex(passages).matching_statistics(np.flatnonzero(single[needed])):
-            repeated[positions] = matched >= length
+        if keep_first:
+            repeated = _seen_before(RunIndex(passages).window_classes(length), passages, indexed["origin"])
+        else:
+            repeated = np.zeros(len(passages.data), bool)
+            for positions, matched in RunIndex(passages).matching_statistics(examined):
+                repeated[positions] = matched >= length
         edges = np.append(changes(repeated), True)
         edges[passages.offsets] = True
         cuts = np.flatnonzero(edges)
-        marked = np.flatnonzero(repeated[cuts[:-1]])
+        marked = np.flatnonzero(repeated[cuts[:-1]] | np.isin(cuts[:-1], passages.offsets[examined]))
         passage = np.searchsorted(passages.offsets, cuts[marked], "right") - 1
         yield {
-            "id": indexed["digest"].take(passage),
+            "id": indexed["origin"].take(passage),
             "first": cuts[marked] - passages.offsets[passage],
-            "windows": np.diff(cuts)[marked],
+            "windows": np.diff(cuts)[marked] * repeated[cuts[marked]],
         }
+
+
+def _seen_before(classes: np.ndarray, passages: Texts, origins: pa.Array) -> np.ndarray:
+    """Whether each position's class also has a position that comes earlier in the corpus."""
+    by_origin = pc.sort_indices(origins).to_numpy()
+    in_corpus_order = ranges(passages.offsets[by_origin], passages.lengths[by_origin])
+    seen = np.ones(len(classes), bool)
+    seen[in_corpus_order[np.unique(classes[in_corpus_order], return_index=True)[1]]] = False
+    return seen

@@ -68,8 +68,21 @@ class RunIndex:
         """Stream the numbered passages backwards through the index, all of them one byte per step.
 
         Each step yields byte positions, and for each the length of the longest string that starts both there and
-        somewhere else in the block. Inside a run the matches with the rows above and below grow by the new
-        byte; at a run's end they are replaced by the sampled ones.
+        somewhere else in the block.
+        """
+        return ((positions, np.maximum(above, below)) for positions, _, above, below in self._stream(passages))
+
+    def window_classes(self, length: int) -> np.ndarray:
+        """A number for each byte position, which two positions share if the same ``length`` bytes start at both."""
+        rows_at, opens_class = np.empty(self._offsets[-1], np.int32), np.ones(self._bounds[-1], bool)
+        for positions, rows, above, _ in self._stream(np.arange(len(self._end_rows))):
+            rows_at[positions], opens_class[rows] = rows, above < length
+        return np.cumsum(opens_class)[rows_at]
+
+    def _stream(self, passages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Positions, their rows, and how far they match the rows above and below.
+
+        Inside a run the matches grow by the new byte; at a run's end they are replaced by the sampled ones.
         """
         lengths = np.diff(self._offsets)
         passages = passages[np.argsort(-lengths[passages])]
@@ -83,7 +96,7 @@ class RunIndex:
             above = np.where(rows == self._bounds[runs], self._above[runs], above[:count] + 1)
             below = np.where(rows == last_rows[runs], self._below[runs], below[:count] + 1)
             rows = rows + self._steps[runs]
-            yield ends[:count] - taken, np.minimum(np.maximum(above, below), taken)
+            yield ends[:count] - taken, rows, np.minimum(above, taken), np.minimum(below, taken)
 
 
 def _common_prefixes(symbols: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, folder):
         assert [row for row in rows if row.doc_id < 20] == sorted(clean)
         kept.append({row.doc_id: row.text for row in rows if row.doc_id >= 20})
     assert list(map(list, kept)) == [[22, 23, 24, 25, 26, 27], [24, 25, 26, 27], [24, 25, 26, 27], [24, 25, 27]]
-    assert (kept[-1][24], kept[-1][25]) == (f"{prose(24, 200)}.\n", f"\n{prose(25, 200)}")
+    assert (kept[-1][24], kept[-1][25]) == (f"{prose(24, 200)}.\n{PASSAGE}", f"\n{prose(25, 200)}")
     packed = corpus_pipeline.pack(spark, docs, folder).collect()
     assert {row.doc_id for row in packed} == {row.doc_id for row in rows}
     assert {row.doc_id for row in packed if row.piece} == {27}

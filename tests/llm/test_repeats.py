@@ -10,22 +10,24 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firmatlas.llm import queries
+from firmatlas.llm import queries, repeats
 from firmatlas.llm.repeats import cut_repeats, remove_repeats
 from firmatlas.llm.run_index import RunIndex
 from firmatlas.llm.words import Texts
 from tests.llm.corpus import edited, frame, odd_rows, prose, settled
 
 
-def counted_spans(texts: dict[int, str], length: int) -> dict[int, list[tuple[int, int]]]:
+def counted_spans(texts: dict[int, str], length: int, keep_first: bool = False) -> dict[int, list[tuple[int, int]]]:
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
     uses = Counter(data[at : at + length] for data in encoded.values() for at in range(len(data) - length + 1))
-    spans = {}
+    spans, seen = {}, set()
     for doc_id, data in encoded.items():
         covered = bytearray(len(data))
         for at in range(len(data) - length + 1):
-            if uses[data[at : at + length]] > 1:
+            window = data[at : at + length]
+            if window in seen or uses[window] > 1 and not keep_first:
                 covered[at : at + length] = b"x" * length
+            seen.add(window)
         spans[doc_id] = [found.span() for found in re.finditer(b"x+", covered)]
     return spans
 
@@ -50,8 +52,8 @@ def test_copies_add_almost_no_runs():
     assert RunIndex(Texts.of(pa.array([text] * 50))).runs < RunIndex(Texts.of(pa.array([text]))).runs + 5
 
 
-@pytest.mark.parametrize("length, crowded_from", [(48, 3), (5, 256)])
-def test_spans_are_those_of_counting_every_window(spark, setting, length, crowded_from):
+@pytest.mark.parametrize("length, crowded_from, keep_first", [(48, 3, False), (5, 256, False), (48, 3, True)])
+def test_spans_are_those_of_counting_every_window(spark, setting, length, crowded_from, keep_first):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     draw, passage, base = random.Random(length), prose(1, 25, "bb"), prose(2, 700, "cc")
     rows = odd_rows() + [(number, f"{prose(number, 5)} {passage} {prose(-number, 3)}") for number in range(10, 50)]
@@ -59,17 +61,24 @@ def test_spans_are_those_of_counting_every_window(spark, setting, length, crowde
     rows += [(number, "".join(draw.choices("ab", [20, 1], k=150))) for number in range(62, 70)]
     rows += [(70, "Q" * length), (71, "R" * (length + 1)), (72, "S" * (length - 1)), (73, "S" * (length - 1))]
     rows += [(74, "no " * 3000), (75, prose(75, 30) * 2), (76, passage[:60]), (77, passage[:60])]
-    found = cut_repeats(frame(spark, rows), length, crowded_from).collect()
-    assert {row.row.doc_id: list(map(tuple, row.spans)) for row in found} == counted_spans(settled(rows), length)
+    found = cut_repeats(frame(spark, [*rows, (-3, passage[30:])]), length, crowded_from, keep_first).collect()
+    expected = counted_spans(settled([*rows, (-3, passage[30:])]), length, keep_first)
+    assert {row.row.doc_id: list(map(tuple, row.spans)) for row in found} == expected
+
+
+def test_windows_with_a_crowded_hash_are_removed_only_if_their_bytes_repeat(spark):
+    texts = spark.createDataFrame([(b"1", b"abcXabc"), (b"2", b"bcXYZ")], "id binary, data binary")
+    runs = repeats._compare_windows(texts, repeats._Search(3, 2, False, None)).collect()
+    assert sorted(runs) == [(b"1", 0, 2), (b"1", 4, 1), (b"2", 0, 1)]
 
 
 def test_removal_keeps_whole_characters_and_leaves_other_documents_alone(spark):
     shared = "a passage that three documents have in common"
-    rows = [(1, f"one é{shared}é end"), (2, f"two ĩ{shared}è stop"), (3, f" {shared}\n")]
+    rows = [(1, f"\ufffdne é{shared}é en\ufffd"), (2, f"two ĩ{shared}è stop"), (3, f" {shared}\n")]
     rows += [(4, None), (5, " "), (6, "own")]
     documents = frame(spark, rows)
     kept = sorted(remove_repeats(documents, 30).collect())
-    assert [(row.doc_id, row.text, row.n_chars) for row in kept[:2]] == [(1, "one  end", 8), (2, "two  stop", 9)]
+    assert [(row.text, row.n_chars) for row in kept[:2]] == [("\ufffdne  en\ufffd", 8), ("two  stop", 9)]
     assert kept[2:] == sorted(documents.where("doc_id > 3").collect())
     assert kept[0].spans == "mine"
 
