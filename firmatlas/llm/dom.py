@@ -12,7 +12,8 @@ import numpy as np
 
 # The block-level tags of HTML, by the part they play.
 BLOCK_KINDS = {
-    "box": "div section center header footer nav aside form fieldset dialog details hgroup address search",
+    "box": "div center header footer nav aside form fieldset dialog details hgroup address search",
+    "section": "section",
     "article": "article",
     "main": "main",
     "paragraph": "p",
@@ -21,6 +22,7 @@ BLOCK_KINDS = {
     "list": "ul ol dl menu li dt dd",
     "table": "table caption thead tbody tfoot tr td th",
     "inset": "blockquote pre figure figcaption",
+    "insertion": "",
 }
 
 # Words in tag names and in class, id and role attributes that hint at a part of a page.
@@ -35,11 +37,44 @@ HINT_WORDS = {
     "form": "form search login signup subscribe subscription newsletter share sharing social",
     "comments": "comment comments commentlist reply replies respond responses discussion feedback",
 }
+# The same in German, French, Spanish, Portuguese, Italian and Dutch.
+FOREIGN_HINT_WORDS = {
+    "content": "inhalt artikel beitrag contenu contenido articulo conteudo artigo contenuto articolo inhoud",
+    "header": "kopf kopfzeile entete cabecera encabezado cabecalho testata",
+    "menu": "menue hauptmenue navegacion navegacao navigazione navigatie",
+    "footer": "fuss fusszeile impressum pied rodape",
+    "sidebar": "seitenleiste lateral laterale relacionados relacionadas correlati zijbalk",
+    "notice": "hinweis avis aviso avviso melding",
+    "advert": "werbung anzeige reklame publicite publicidad publicidade anuncio anuncios pubblicita advertentie",
+    "form": "suche teilen recherche partage buscar compartir compartilhar condividi",
+    "comments": "kommentar kommentare commentaire commentaires comentario comentarios commenti reacties",
+}
+# Hint words that also name what texts are about, and so end up in the ids that are made from headings.
+TOPIC_WORDS = frozenset(
+    """banner logo navigation skip foot copyright legal side rail complementary related recommended popular notice
+    consent alert modal dialog advertising promotion form search subscription share sharing social reply respond
+    responses discussion feedback""".split()
+)
+# First words of classes that describe an element's subject or surroundings instead of naming it.
+DESCRIBING_WORDS = frozenset("category cat tag topic format has with without no".split())
+
 HINT_BITS = {family: 1 << number for number, family in enumerate(HINT_WORDS)}
 FURNITURE = sum(HINT_BITS.values()) - HINT_BITS["content"]
+# The furniture that is also put into running text. An inline element that is named so becomes a node.
+INSERTED = sum(HINT_BITS[family] for family in ("notice", "advert", "form", "comments"))
+# Where an element's best hint at furniture comes from, in rising order of trust.
+FROM_DESCRIPTION, FROM_TOPIC_ID, FROM_NAME, FROM_TAG = 1, 2, 3, 4
+# What stands between a leaf and the one before it.
+GAPS = ("", " ", "\n\n")
+NO_GAP, SPACE, BLOCK_GAP = range(len(GAPS))
 
 _KIND_OF = {tag: number for number, tags in enumerate(BLOCK_KINDS.values()) for tag in tags.split()}
-_HINT_OF = {word: HINT_BITS[family] for family, words in HINT_WORDS.items() for word in words.split()}
+_INSERTION = list(BLOCK_KINDS).index("insertion")
+_HINT_OF = {
+    word: HINT_BITS[family]
+    for family, words in (*HINT_WORDS.items(), *FOREIGN_HINT_WORDS.items())
+    for word in words.split()
+}
 
 # Tags without content or meaning here; whose content is no markup; whose content is no page text; and which end others.
 _IGNORED = frozenset("html head body area base col embed img input link meta param source track wbr".split())
@@ -63,30 +98,33 @@ _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 class Trees:
     """The nodes of some pages in document order; node ``n`` and its descendants are ``range(n, end[n])``.
 
-    A root is its own parent. A leaf has its parent's kind and hints, and only leaves have characters.
+    A root is its own parent. A leaf has its parent's kind and hints, and only leaves have characters, ``texts``
+    and ``gaps``. A block of text is several leaves if it has an insertion, such as an advert within a sentence.
     """
 
     parent: np.ndarray
     depth: np.ndarray
     kind: np.ndarray
     hints: np.ndarray
+    hint_source: np.ndarray
     end: np.ndarray
     characters: np.ndarray
     link_characters: np.ndarray
     hinted_characters: np.ndarray
     text_pieces: np.ndarray
     texts: list[str]
+    gaps: list[int]
 
     @classmethod
     def parse(cls, pages: Iterable[str]) -> "Trees":
         builder = _Builder()
         for page in pages:
             builder.add_page(page)
-        return cls(*np.array(builder.nodes, np.int64).reshape(-1, 9).T.copy(), builder.texts)
+        return cls(*np.array(builder.nodes, np.int64).reshape(-1, 10).T.copy(), builder.texts, builder.gaps)
 
 
 class _Open(NamedTuple):
-    """An element that has not ended, the node of the nearest block, and what its text is part of."""
+    """An element that has not ended, the nearest node and block around it, and what its text is part of."""
 
     tag: str
     node: int
@@ -94,6 +132,7 @@ class _Open(NamedTuple):
     linked: bool = False
     hinted: bool = False
     hidden: bool = False
+    is_node: bool = True
 
 
 class _Builder:
@@ -102,20 +141,27 @@ class _Builder:
     def __init__(self):
         self.nodes: list[list[int]] = []
         self.texts: list[str] = []
+        self.gaps: list[int] = []
+        self._gap = BLOCK_GAP
         self._stack: list[_Open] = []
         self._open_tags: Counter[str] = Counter()
         self._pending: list[tuple[str, _Open]] = []
 
     def add_page(self, html: str) -> None:
         self._push(_Open("", len(self.nodes), ""))
-        self.nodes.append([len(self.nodes), 0, 0, 0, 0, 0, 0, 0, 0])
-        at = 0
+        self.nodes.append([len(self.nodes), *[0] * 9])
+        at, never_ended = 0, set()
         while found := _MARKUP.search(html, at):
             self._text(html[at : found.start()])
             at, (closing, tag, attributes) = found.end(), found.groups("")
             tag = tag.lower()
-            if tag in _RAW_END and not closing and not attributes.endswith("/"):
-                at = _RAW_END[tag].search(html, at).end()
+            if tag in _RAW_END and not closing:
+                # A slash closes such a tag only in a drawing, or where the page would otherwise end with it.
+                is_slashed = attributes.endswith("/")
+                if not (is_slashed and (tag in never_ended or self._open_tags["svg"])):
+                    end = _RAW_END[tag].search(html, at)
+                    never_ended.update(() if end[0] else [tag])
+                    at = end.end() if end[0] or not is_slashed else at
             elif tag == "br":
                 self._text(" ")
             elif tag == "hr":
@@ -132,18 +178,22 @@ class _Builder:
             self._pending.append((decoded, self._stack[-1]))
 
     def _start(self, tag: str, attributes: str) -> None:
-        hints, hidden = _read_attributes(tag, attributes)
-        if tag in _KIND_OF:
-            while self._stack[-1].block_tag in ("p", *_ENDED_BY.get(tag, ())):
-                self._end(self._stack[-1].block_tag)
-            self._flush()
-            outer = self._stack[-1]
-            self._push(_Open(tag, len(self.nodes), tag, outer.linked, outer.hinted, outer.hidden or hidden))
-            self.nodes.append([outer.node, self.nodes[outer.node][1] + 1, _KIND_OF[tag], hints, 0, 0, 0, 0, 0])
-        elif tag == "a" or not attributes.endswith("/"):
-            _, node, block_tag, linked, hinted, was_hidden = self._stack[-1]
-            hinted = hinted or bool(hints & FURNITURE)
-            self._push(_Open(tag, node, block_tag, linked or tag == "a", hinted, was_hidden or hidden))
+        hints, source, hidden = _read_attributes(tag, attributes)
+        is_block = tag in _KIND_OF
+        if not is_block and tag != "a" and attributes.endswith("/"):
+            return
+        while is_block and self._stack[-1].block_tag in ("p", *_ENDED_BY.get(tag, ())):
+            self._end(self._stack[-1].block_tag)
+        # In listings, classes such as "comment" only colour the code.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        is_node = is_block or bool(hints & INSERTED and source >= FROM_NAME and not in_code)
+        _, node, block_tag, linked, hinted, was_hidden, _ = self._stack[-1]
+        if is_node:
+            self._flush(BLOCK_GAP if is_block else NO_GAP)
+            self.nodes.append([node, self.nodes[node][1] + 1, _KIND_OF.get(tag, _INSERTION), hints, source, *[0] * 5])
+            node = len(self.nodes) - 1
+        within = linked or tag == "a", hinted or not is_node and bool(hints & FURNITURE), was_hidden or hidden
+        self._push(_Open(tag, node, tag if is_block else block_tag, *within, is_node))
 
     def _push(self, element: _Open) -> None:
         self._stack.append(element)
@@ -152,31 +202,48 @@ class _Builder:
     def _end(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed, node, block_tag, *_ = self._stack[-1]
-            if closed == block_tag:
-                self._flush()
-                self.nodes[node][4] = len(self.nodes)
+            closed, node, block_tag, *_, is_node = self._stack[-1]
+            if is_node:
+                self._flush(BLOCK_GAP if closed == block_tag else NO_GAP)
+                self.nodes[node][5] = len(self.nodes)
             self._stack.pop()
             self._open_tags[closed] -= 1
 
-    def _flush(self) -> None:
-        if not self._pending:
-            return
+    def _flush(self, gap_after: int = BLOCK_GAP) -> None:
         pieces, self._pending = self._pending, []
-        if text := " ".join("".join(piece for piece, _ in pieces).split()):
+        spaced = "".join(piece for piece, _ in pieces)
+        self._gap = max(self._gap, SPACE * spaced[:1].isspace())
+        if text := " ".join(spaced.split()):
             linked = sum(len(piece.strip()) for piece, within in pieces if within.linked)
             hinted = sum(len(piece.strip()) for piece, within in pieces if within.hinted)
             parent, size = self._stack[-1].node, len(text)
-            _, depth, kind, hints, *_ = self.nodes[parent]
+            _, depth, *labels = self.nodes[parent][:5]
             counts = size, min(linked, size), min(hinted, size), len(pieces)
-            self.nodes.append([parent, depth + 1, kind, hints, len(self.nodes) + 1, *counts])
+            self.nodes.append([parent, depth + 1, *labels, len(self.nodes) + 1, *counts])
             self.texts.append(text)
+            self.gaps.append(self._gap)
+            self._gap = SPACE * spaced[-1].isspace()
+        self._gap = max(self._gap, gap_after)
 
 
 @lru_cache(maxsize=1024)
-def _read_attributes(tag: str, attributes: str) -> tuple[int, bool]:
-    """An element's hints, and whether its text is hidden from a reader."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
-    hints = sum({_HINT_OF.get(part.lower(), 0) for part in _NAME_PART.findall(names)})
-    return hints, tag in _NO_TEXT or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+def _read_attributes(tag: str, attributes: str) -> tuple[int, int, bool]:
+    """An element's hints, the source of its best one at furniture, and whether its text is hidden from a reader."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)} | {"tag": tag}
+    hints = source = 0
+    for attribute in ("tag", "role", "class", "itemprop", "id"):
+        for name in values.get(attribute, "").split():
+            words = [part.lower() for part in _NAME_PART.findall(name)]
+            for word in words:
+                hints |= (hint := _HINT_OF.get(word, 0))
+                if hint & FURNITURE:
+                    source = max(source, _source_of(attribute, words[0], word))
+    return hints, source, tag in _NO_TEXT or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _source_of(attribute: str, first_word: str, word: str) -> int:
+    if attribute in ("tag", "role"):
+        return FROM_TAG
+    if first_word in DESCRIBING_WORDS:
+        return FROM_DESCRIPTION
+    return FROM_TOPIC_ID if attribute == "id" and word in TOPIC_WORDS else FROM_NAME

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import changes
 from firmatlas.llm.boosting import Forest, fit_forest
-from firmatlas.llm.dom import Trees
+from firmatlas.llm.dom import BLOCK_GAP, GAPS, NO_GAP, Trees
 from firmatlas.llm.node_features import Walks, node_features
 from firmatlas.llm.page_layouts import example_page
 from firmatlas.llm.runtime import Columns, map_slices
 
-BLOCK_BREAK = "\n\n"
 BUILT_IN_PAGES = 1000
 MAX_LABELLED_PAGES = 1000
 
@@ -29,11 +28,14 @@ def fit_extractor(examples: Iterable[tuple[str, str]]) -> Forest:
     """Fit the trees to pairs of HTML and main text, whose blocks are separated by blank lines."""
     pages, texts = zip(*examples)
     walks = Walks(Trees.parse(pages))
-    blocks = ((root, block) for root, text in zip(walks.roots, texts) for block in text.split(BLOCK_BREAK))
-    wanted = {(root, " ".join(block.split())) for root, block in blocks}
-    is_main = walks.trees.characters > 0
-    is_main[is_main.copy()] = [block in wanted for block in zip(walks.root[is_main], walks.trees.texts)]
-    return fit_forest(node_features(walks), walks.below(is_main) > 0, trees=48, depth=6, rate=0.4, feature_share=0.4)
+    blocks = [{" ".join(block.split()) for block in text.split(GAPS[BLOCK_GAP])} for text in texts]
+    wanted, gaps, is_main = dict(zip(walks.roots, blocks)), walks.trees.gaps, walks.trees.characters > 0
+    leaves = zip(walks.root[is_main], walks.trees.texts, map(min, gaps, [*gaps[1:], BLOCK_GAP]))
+    is_main[is_main.copy()] = [
+        text in wanted[root] if gap == BLOCK_GAP else any(f" {text} " in f" {block} " for block in wanted[root])
+        for root, text, gap in leaves
+    ]
+    return fit_forest(node_features(walks), walks.below(is_main) > 0, trees=64, depth=6, rate=0.4, feature_share=0.4)
 
 
 @cache
@@ -56,7 +58,8 @@ def extract_text(pages: DataFrame, extractor: Forest | None = None) -> DataFrame
 
     Character references are decoded, white space within a block becomes one space, and the blocks follow in page
     order with a blank line between them. Null or empty HTML, and a page without main text, give the empty text.
-    Null and repeated ids pass through, other columns are ignored, and an empty table gives no rows.
+    Null and repeated ids pass through, other columns are ignored, and an empty table gives no rows. A very long page
+    is read whole by one task, in time and memory that follow its length.
     """
     extractor = extractor or default_extractor()
 
@@ -71,11 +74,14 @@ def extract_text(pages: DataFrame, extractor: Forest | None = None) -> DataFrame
 def main_texts(pages: list[str], extractor: Forest) -> list[str]:
     walks = Walks(Trees.parse(pages))
     kept, leaf = decode(walks, extractor.log_odds(node_features(walks))), walks.trees.characters > 0
-    blocks: dict[int, list[str]] = {root: [] for root in walks.roots.tolist()}
-    for root, text, keep in zip(walks.root[leaf].tolist(), walks.trees.texts, kept[leaf].tolist()):
+    parts: dict[int, list[str]] = {root: [] for root in walks.roots.tolist()}
+    trees, widest = walks.trees, NO_GAP
+    for root, gap, text, keep in zip(walks.root[leaf].tolist(), trees.gaps, trees.texts, kept[leaf].tolist()):
+        widest = max(widest, gap)
         if keep:
-            blocks[root].append(text)
-    return [BLOCK_BREAK.join(own) for own in blocks.values()]
+            parts[root] += GAPS[widest], text
+            widest = NO_GAP
+    return ["".join(own[1:]) for own in parts.values()]
 
 
 def decode(walks: Walks, log_odds: np.ndarray) -> np.ndarray:

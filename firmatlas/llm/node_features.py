@@ -3,7 +3,7 @@
 import numpy as np
 
 from firmatlas.llm.arrays import changes, offsets_of, owners, ranges, run_offsets
-from firmatlas.llm.dom import BLOCK_KINDS, FURNITURE, HINT_BITS, Trees
+from firmatlas.llm.dom import BLOCK_KINDS, FROM_NAME, FROM_TOPIC_ID, FURNITURE, HINT_BITS, Trees
 
 
 class Walks:
@@ -50,17 +50,24 @@ def node_features(walks: Walks) -> np.ndarray:
     element = np.where(leaf, parent, walks.nodes)
     kinds = {name: trees.kind == number for number, name in enumerate(BLOCK_KINDS)}
 
-    # Attribute tokens. A hinted element around the headline may be a mere wrapper, such as "with-sidebar".
-    hinted, headlines = (trees.hints & FURNITURE > 0) & ~leaf, walks.below(kinds["headline"] & leaf)
-    aside = walks.above(hinted & (headlines == 0)) > 0
-    furniture = walks.nearest(hinted)
-    tokens = [*(trees.hints & bit > 0 for bit in HINT_BITS.values()), aside, walks.above(hinted)]
-    for named in (kinds["article"], kinds["main"], trees.hints == HINT_BITS["content"]):
+    # Attribute tokens. The id of a heading or a section is often made from its words. A hinted element around the
+    # headline may be a mere wrapper, and so may a form that holds most of its page.
+    is_heading = kinds["headline"] | kinds["heading"]
+    is_trusted = trees.hint_source >= np.where(kinds["section"] | is_heading, FROM_NAME, FROM_TOPIC_ID)
+    hinted, headlines = is_trusted & ~leaf & ~is_heading, walks.below(kinds["headline"] & leaf)
+    characters, links, blocks = (walks.below(own) for own in (trees.characters, trees.link_characters, leaf))
+    has_story = (2 * characters > characters[root]) | (walks.below(kinds["article"] | kinds["main"]) > 0)
+    wraps = (headlines > 0) | (trees.hints & FURNITURE == HINT_BITS["form"]) & has_story & (blocks > 3)
+    aside = walks.above(hinted & ~wraps) > 0
+    furniture, doubtful = walks.nearest(hinted), walks.nearest((trees.hint_source == FROM_TOPIC_ID) & ~hinted & ~leaf)
+    trusted = np.where(is_trusted, trees.hints, trees.hints & ~FURNITURE)
+    tokens = [*(trusted & bit > 0 for bit in HINT_BITS.values()), aside, walks.above(hinted & ~wraps)]
+    tokens += [trees.hint_source, doubtful != root, trees.depth - trees.depth[doubtful]]
+    for named in (kinds["article"], kinds["main"], trusted == HINT_BITS["content"]):
         named = named & ~leaf & ~aside
         tokens += [walks.above(named), walks.below(named), walks.below(named)[root]]
 
     # Subtree density. Prose is the text outside links and furniture.
-    characters, links, blocks = (walks.below(own) for own in (trees.characters, trees.link_characters, leaf))
     own_prose = (trees.characters - trees.link_characters) * ~aside
     prose = walks.below(own_prose)
     link_density, prose_share = _ratio(links, characters), _ratio(prose, prose[root])

@@ -6,7 +6,7 @@ words of a text, so pages composed here, whose main text is known, teach it what
 
 import random
 
-from firmatlas.llm.dom import HINT_WORDS
+from firmatlas.llm.dom import DESCRIBING_WORDS, HINT_WORDS, TOPIC_WORDS
 
 # The semantic tag of each part of a page that has one.
 _TAGS = {"header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside", "form": "form"}
@@ -19,7 +19,7 @@ def example_page(seed: int) -> tuple[str, str]:
 
 
 class _Page:
-    """A page names its parts with semantic tags, with classes, or not at all."""
+    """A page names its parts with semantic tags, with classes, or not at all. Some of its names mislead."""
 
     def __init__(self, draw: random.Random):
         self.draw, self.main_text, self.blocks = draw, [], 0
@@ -36,27 +36,40 @@ class _Page:
             middle = f"<table><tr><td>{columns[0]}<td>{columns[1]}</table>"
         else:
             middle = self.wrapped("".join(columns))
-        if "<h1>" in middle and self.chance(0.1):
-            in_hinted_wrapper = [f'{before}<div class="with-sidebar">{middle}</div>', f"<form>{before}{middle}"]
-            return self.draw.choice(in_hinted_wrapper) + after
+        if "<h1>" in middle and self.chance(0.06):
+            return f'{before}<div class="sidebar-layout">{middle}</div>{after}'
+        if len(self.main_text) > 3 and self.chance(0.1):
+            return self.draw.choice([f"<form>{before}{middle}{after}", f"{before}<form>{middle}</form>{after}"])
+        if self.chance(0.08):
+            middle = f'<div class="{self.description()}">{middle}</div>'
         return self.wrapped(before + middle + after)
 
     def main_column(self) -> str:
         tag, name = "div", f' class="{self.word("content")}"' * self.named
         if self.naming == "tags":
             tag, name = self.draw.choice(["article", "article", "article", "main", "div"]), name * self.chance(0.3)
-        story = self.story()
+        if self.named and self.chance(0.15):
+            name = f' class="post {self.description()} {self.description()}"'
+        above = self.headline() if self.chance(0.15) else ""
+        story = self.story(has_headline=not above)
         if not self.named or self.chance(0.93):
             story = f"<{tag}{name}>{story}</{tag}>"
+        story = above + story
         strays = [self.wrapped(f"<div>{self.lines(2)}</div>") * (tag == "article" and self.chance(0.2)) for _ in "ab"]
         column = self.some("menu", chance=0.2) + story.join(strays) + self.some("sidebar", "comments", "form")
         return f"<main>{column}</main>" if tag == "article" and self.chance(0.4) else self.wrapped(column)
 
-    def story(self) -> str:
-        headline = f"<h1>{self.text(1, 14, keep=True)}</h1>" if self.chance(0.85) else ""
-        if headline and self.chance(0.2):
-            headline = f"<header>{headline}</header>" if self.naming == "tags" else f"<div>{headline}</div>"
+    def headline(self) -> str:
+        tag = "h1" if self.chance(0.85) else "h2"
+        headline = f"<{tag}>{self.text(1, 14, keep=True)}</{tag}>"
+        if self.chance(0.2):
+            return f"<header>{headline}</header>" if (self.naming, tag) == ("tags", "h1") else f"<div>{headline}</div>"
+        return headline
+
+    def story(self, has_headline: bool = True) -> str:
+        headline = self.headline() if has_headline and self.chance(0.9) else ""
         sections = [self.section() for _ in range(self.draw.choice([1, 1, 1, 2, 3]))]
+        sections += [self.anchored_section() for _ in range(self.draw.choice([0, 0, 0, 0, 1, 2]))]
         if self.chance(0.3):
             tag, name = self.draw.choice(["div", "section"]), f' class="{self.word("content")}"' * self.chance(0.5)
             sections = [f"<{tag}{name * self.named}>{section}</{tag}>" for section in sections]
@@ -69,12 +82,37 @@ class _Page:
         count = self.draw.choice([1, 2, 4, 8, 25] if self.named else [4, 8])
         tag, parts = "div" if self.chance(0.12) else "p", []
         for _ in range(count):
-            parts.append(f"<{tag}>{self.text(1, longest if self.chance(0.8) else 3, keep=True, links=0.2)}</{tag}>")
+            text = self.text(1, longest if self.chance(0.8) else 3, keep=True, links=0.2)
+            parts.append(f"<{tag}>{self.with_insertion(text) if self.named and self.chance(0.03) else text}</{tag}>")
+            parts.append(self.insertion() if self.named and self.chance(0.02) else "")
             if self.chance(0.2):
                 parts.append(self.inset())
             parts.append(self.some("advert", "sidebar", "notice", "form", chance=0.025 * self.named))
         return "".join(parts)
 
+    def anchored_section(self) -> str:
+        """A part of the article whose heading, and so its id, happens to have a hint word."""
+        anchor = f' id="{self.draw.choice(sorted(TOPIC_WORDS))}"'
+        if self.chance(0.25):
+            return f"<section{anchor}>{self.section()}</section>"
+        heading, body = self.text(1, 5, keep=True), self.section()
+        if self.chance(0.6):
+            return f"<section{anchor}><h2>{heading}</h2>{body}</section>"
+        anchor = anchor if self.chance(0.5) else f' id="{self.word(self.draw.choice(list(HINT_WORDS)))}"'
+        return f"<h2{anchor}>{heading}</h2>{body}"
+
+    def insertion(self) -> str:
+        tag, family = self.draw.choice(["span", "ins", "a"]), self.draw.choice(["advert", "notice", "form", "comments"])
+        return f'<{tag} class="{self.word(family)}">{self.text(1, self.draw.choice([6, 60]))}</{tag}>'
+
+    def with_insertion(self, text: str) -> str:
+        words = text.split(" ")
+        words.insert(self.draw.randint(0, len(words)), self.insertion())
+        return " ".join(words)
+
+    def description(self) -> str:
+        return f"{self.draw.choice(sorted(DESCRIBING_WORDS))}-{self.word(self.draw.choice(list(HINT_WORDS)))}"
+
     def inset(self) -> str:
         """Something other than a paragraph that belongs to the article."""
         outer, inner, most, longest = self.draw.choice(
@@ -111,7 +149,9 @@ class _Page:
             return f"<{_TAGS[family]}>{inner}</{_TAGS[family]}>"
         named = self.named and (family != "menu" or self.chance(0.7))
         prefix = f"{self.word('content')}-" * self.chance(0.15)
-        return f'<div class="{prefix}{self.word(family)}">{inner}</div>' if named else f"<div>{inner}</div>"
+        name = f' {self.draw.choice(["class", "class", "id"])}="{prefix}{self.word(family)}"' * named
+        tag = "section" if named and family in ("comments", "sidebar") and self.chance(0.3) else "div"
+        return f"<{tag}{name}>{inner}</{tag}>"
 
     def comment(self) -> str:
         tag = self.draw.choice(["div", "li", "article"] if self.naming == "tags" else ["div"])

@@ -11,33 +11,13 @@ from firmatlas.llm.extraction import decode, default_extractor, extract_text, le
 from firmatlas.llm.node_features import Walks
 from firmatlas.llm.page_layouts import example_page
 from tests.llm.corpus import prose
-
-# The pages here, with their notices and reader comments, are made up for the tests.
-FIRST, SECOND, THIRD, OTHER = (prose(seed, 60) for seed in range(4))
-LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "Sport", "Contact"))
-STORY = f"<h1>The headline</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p><p>{THIRD}</p>"
-LAYOUTS = {
-    "semantic tags": f"""<header><h1><a href=/>The Daily</a></h1><nav><ul>{LINKS}</ul></nav></header>
-        <div id=cookieBanner><p>We use cookies.<button>Agree</button></div>
-        <main><article>{STORY}<footer>Filed under news</footer></article>
-        <section id=comments><h2>Comments</h2><article><p>{OTHER} {OTHER}</article></section></main>
-        <aside><p>{OTHER}</aside><footer>&copy; The Daily</footer>""",
-    "furniture inside": f"""<article><nav>{LINKS}</nav><h1>The headline</h1><p>{FIRST}<div class="ad-slot">{OTHER}</div>
-        <p>Yes.<form><label>Your address</label><input></form><p>{SECOND}<aside>{OTHER}</aside><p>{THIRD}
-        <div class="comments"><div class="comment"><div class="content"><p>{OTHER}</div></div></div></article>""",
-    "classes": f"""<div class="page has-sidebar"><div class=top-menu><ul>{LINKS}</ul></div>
-        <div class="post-content">{STORY}</div><div class=sidebar><p>{OTHER}</div></div><div id=footer>Imprint</div>""",
-    "no names": f"""<div class=a1><ul>{LINKS}</ul></div><div class=b2><div class=c3>{STORY}</div>
-        <div class=d4><h3>More</h3><ul>{LINKS}</ul></div></div><div class=e5>All rights reserved.</div>""",
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table><div>All rights reserved.</div>",
-    "bare": STORY,
-}
+from tests.llm.hand_written_pages import ARTICLE, LAYOUTS, LINKS
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_hand_written_layouts(layout):
     [text] = main_texts([LAYOUTS[layout]], default_extractor())
-    assert text.split("\n\n") == ["The headline", FIRST, "Yes.", SECOND, THIRD]
+    assert text.split("\n\n") == ARTICLE
 
 
 @pytest.mark.parametrize(
