@@ -8,7 +8,7 @@ intersects it with the others, each shifted by the term's offset in the phrase.
 Words are runs of ASCII letters, ASCII digits and non-ASCII characters, with A-Z in lower case.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import as_lists, offsets_of, owners, portions, ranges, sorted_with_order
+from firmatlas.llm.arrays import as_lists, as_structs, changes, offsets_of, owners, portions, ranges, sorted_with_order
 from firmatlas.llm.documents import one_per_id, per_document, texts_of
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
 from firmatlas.llm.words import ALPHANUMERIC_FOLDED, Words
@@ -27,17 +27,22 @@ from firmatlas.sources.storage import WIDE_ROWS
 
 SEGMENT = "doc_ids array<long>, n_words array<long>, terms array<binary>, frequencies binary, positions binary"
 MATCH = "doc_id long, item_id string, item_offset long, start long, end long"
+OVERLAP = "doc_id long, spans array<struct<start: long, end: long>>, item_ids array<string>"
 
 SEGMENT_BYTES = 4 << 20
 ITEM_BLOCK_BYTES = 4 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
 _NO_TERM, _ABSENT = -1, -2
 
+# Arrays of the phrase, the document, the start and the end of some matches.
+Matches = Iterable[tuple[np.ndarray, ...]]
+
 
 def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES, steps: Steps | None = None) -> DataFrame:
     """Store the postings of all words of all documents, among ``steps`` if given, and return the table of segments.
 
-    Null text has no words, ids are settled by ``one_per_id``, and other columns are ignored.
+    Null text has no words, ids are settled by ``one_per_id``, and other columns are ignored. A very long text is
+    a segment of its own, and an empty table has no segments.
     """
     segments = map_slices(texts_of(one_per_id(documents)), _index_segment, SEGMENT, limit=segment_bytes)
     return (steps or Steps(documents.sparkSession)).store(segments, WIDE_ROWS)
@@ -53,29 +58,33 @@ def find_matches(
     other words may stand between the window's words, and each start gives its shortest match.
     The items are broadcast in blocks of about ``block_bytes``, one pass over the index for each.
     """
-    if window < 1 or slop < 0:
-        raise ValueError("a window has at least one word, and slop is not negative")
-    found = []
-    for block in _item_blocks(items, block_bytes):
-        shared = index.sparkSession.sparkContext.broadcast(block)
-        found.append(stored(map_partitions(index, partial(_search_segments, shared, window, slop), MATCH)))
-        shared.destroy()
-    return reduce(DataFrame.unionByName, found)
+    return _search(index, items, window, slop, block_bytes, _list_matches, MATCH)
 
 
-def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per indexed document: ``n_words``, the ``n_hit`` words inside matches, and the sorted ``item_ids``.
+def find_overlaps(
+    index: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, block_bytes: int = ITEM_BLOCK_BYTES
+) -> DataFrame:
+    """What ``find_matches`` finds, merged where it is found: the covered ``spans`` and the ``item_ids`` of a document.
+
+    There is one row per matching document and block of items, however repetitive both are.
+    """
+    return _search(index, items, window, slop, block_bytes, _merge_matches, OVERLAP)
+
+
+def contamination(index: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Per indexed document: ``n_words``, the ``n_hit`` words inside its overlaps, and the sorted ``item_ids``.
 
     An id that several items share is listed once. An item without an id hits words but is not listed.
     """
     covered = """aggregate(
-        array_sort(collect_set(struct(start, end))),
+        array_sort(flatten(collect_list(spans))),
         struct(0L AS words, 0L AS reach),
         (done, span) -> struct(
             done.words + greatest(span.end - greatest(span.start, done.reach), 0) AS words,
             greatest(span.end, done.reach) AS reach)
     ).words"""
-    hits = matches.groupBy("doc_id").agg(F.expr(covered).alias("n_hit"), F.collect_set("item_id").alias("item_ids"))
+    item_ids = "array_distinct(array_compact(flatten(collect_list(item_ids)))) AS item_ids"
+    hits = overlaps.groupBy("doc_id").agg(F.expr(covered).alias("n_hit"), F.expr(item_ids))
     documents = index.selectExpr("inline(arrays_zip(doc_ids, n_words)) AS (doc_id, n_words)")
     return documents.join(hits, "doc_id", "left").selectExpr(
         "doc_id", "n_words", "coalesce(n_hit, 0) AS n_hit", "array_sort(coalesce(item_ids, array())) AS item_ids"
@@ -85,8 +94,21 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
 def decontaminate(documents: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents, with all their columns, in which no window of an item occurs."""
     with Steps(documents.sparkSession) as steps:
-        matches = find_matches(build_index(documents, steps=steps), items, window, slop)
-    return one_per_id(documents).join(per_document(matches.select("doc_id").distinct()), "doc_id", "left_anti")
+        overlaps = find_overlaps(build_index(documents, steps=steps), items, window, slop)
+    return one_per_id(documents).join(per_document(overlaps.select("doc_id").distinct()), "doc_id", "left_anti")
+
+
+def _search(
+    index: DataFrame, items: DataFrame, window: int, slop: int, block_bytes: int, report: Callable, schema: str
+) -> DataFrame:
+    if window < 1 or slop < 0:
+        raise ValueError("a window has at least one word, and slop is not negative")
+    found = []
+    for block in _item_blocks(items, block_bytes):
+        shared = index.sparkSession.sparkContext.broadcast(block)
+        found.append(stored(map_partitions(index, partial(_search_segments, shared, window, slop, report), schema)))
+        shared.destroy()
+    return reduce(DataFrame.unionByName, found)
 
 
 def _index_segment(rows: pa.RecordBatch) -> Columns:
@@ -171,22 +193,74 @@ class _Segment:
         return np.minimum(self.postings[np.searchsorted(self.postings, base + position)] - base, 1 << 31)
 
 
-def _search_segments(block: Broadcast, window: int, slop: int, batches: Batches) -> Iterator[Columns]:
-    item_ids = pa.array([item_id for item_id, _ in block.value], pa.string())
-    words = Words.of(pa.array([text for _, text in block.value], pa.binary()), ALPHANUMERIC_FOLDED)
-    counts = np.maximum(words.counts - window + 1, words.counts > 0)
-    item, item_offset = owners(counts), ranges(0, counts)
-    places = (words.offsets[item] + item_offset)[:, None] + np.arange(window)
-    phrases = np.where(places < words.offsets[item + 1, None], words.ids.take(places, mode="clip"), _NO_TERM)
+@dataclass(frozen=True)
+class _Windows:
+    """The distinct ``phrases`` of a block of items, each of which is searched once, and the windows that spell each."""
+
+    vocabulary: pa.Array
+    phrases: np.ndarray
+    offsets: np.ndarray
+    item_ids: pa.Array
+    item: np.ndarray
+    item_offset: np.ndarray
+
+    @classmethod
+    def of(cls, block: list[tuple[str | None, bytes]], window: int) -> "_Windows":
+        words = Words.of(pa.array([text for _, text in block], pa.binary()), ALPHANUMERIC_FOLDED)
+        counts = np.maximum(words.counts - window + 1, words.counts > 0)
+        item, item_offset = owners(counts), ranges(0, counts)
+        places = (words.offsets[item] + item_offset)[:, None] + np.arange(window)
+        terms = np.where(places < words.offsets[item + 1, None], words.ids.take(places, mode="clip"), _NO_TERM)
+        phrases, spelled, uses = np.unique(terms, axis=0, return_inverse=True, return_counts=True)
+        order, item_ids = np.argsort(spelled), pa.array([item_id for item_id, _ in block], pa.string())
+        return cls(words.vocabulary, phrases, offsets_of(uses), item_ids, item[order], item_offset[order])
+
+    def spelling(self, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every window of each of the phrases, after the number of the phrase among them."""
+        uses = np.diff(self.offsets)[phrase]
+        return owners(uses), ranges(self.offsets[phrase], uses)
+
+
+def _search_segments(block: Broadcast, window: int, slop: int, report: Callable, batches: Batches) -> Iterator[Columns]:
+    windows = _Windows.of(block.value, window)
     for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-        terms = pc.index_in(words.vocabulary, row["terms"].flatten().cast(pa.large_binary())).fill_null(_ABSENT)
-        local = np.append(terms.to_numpy(), _NO_TERM)[phrases]
-        possible = np.flatnonzero((local != _ABSENT).all(axis=1))
-        for phrase, document, start, end in _Segment.of(row).search(local[possible], slop):
-            yield {
-                "doc_id": row["doc_ids"].flatten().take(document),
-                "item_id": item_ids.take(item[possible[phrase]]),
-                "item_offset": item_offset[possible[phrase]],
-                "start": start,
-                "end": end,
-            }
+        terms = pc.index_in(windows.vocabulary, row["terms"].flatten().cast(pa.large_binary())).fill_null(_ABSENT)
+        local = np.append(terms.to_numpy(), _NO_TERM)[windows.phrases]
+        possible, segment = np.flatnonzero((local != _ABSENT).all(axis=1)), _Segment.of(row)
+        matches = ((possible[phrase], *place) for phrase, *place in segment.search(local[possible], slop))
+        yield from report(windows, row["doc_ids"].flatten(), segment.document_offsets, matches)
+
+
+def _list_matches(windows: _Windows, doc_ids: pa.Array, _: np.ndarray, matches: Matches) -> Iterator[Columns]:
+    for phrase, document, start, end in matches:
+        match, own = windows.spelling(phrase)
+        yield {
+            "doc_id": doc_ids.take(document[match]),
+            "item_id": windows.item_ids.take(windows.item[own]),
+            "item_offset": windows.item_offset[own],
+            "start": start[match],
+            "end": end[match],
+        }
+
+
+def _merge_matches(windows: _Windows, doc_ids: pa.Array, offsets: np.ndarray, matches: Matches) -> Iterator[Columns]:
+    steps, pairs = np.zeros(offsets[-1] + 1, np.int32), np.empty(0, np.int64)
+    for phrase, document, start, end in matches:
+        np.add.at(steps, offsets[document] + start, 1)
+        np.add.at(steps, offsets[document] + end, -1)
+        found = np.unique(document << 32 | phrase)
+        for part in portions(np.diff(windows.offsets)[found & 0xFFFFFFFF], _CANDIDATES_AT_ONCE):
+            match, own = windows.spelling(found[part] & 0xFFFFFFFF)
+            pairs = np.union1d(pairs, found[part][match] >> 32 << 32 | windows.item[own])
+    covered = np.cumsum(steps) > 0
+    edges = changes(covered)
+    edges[offsets] = True
+    cuts = np.flatnonzero(edges)
+    starts, ends = cuts[:-1][covered[cuts[:-1]]], cuts[1:][covered[cuts[:-1]]]
+    hit, bases = np.unique(pairs >> 32), offsets[np.searchsorted(offsets, starts, "right") - 1]
+    spans, items = as_structs(start=starts - bases, end=ends - bases), windows.item_ids.take(pairs & 0xFFFFFFFF)
+    yield {
+        "doc_id": doc_ids.take(hit),
+        "spans": as_lists(spans, np.append(np.searchsorted(starts, offsets[hit]), len(starts))),
+        "item_ids": as_lists(items, np.append(np.searchsorted(pairs >> 32, hit), len(pairs))),
+    }

@@ -13,13 +13,15 @@ from firmatlas.llm.language import identify_languages, learn_languages
 from firmatlas.llm.lm_scoring import score_texts
 from firmatlas.llm.packing import pack_batches
 from firmatlas.llm.periodic_runs import periodic_runs
-from firmatlas.llm.postings import build_index, contamination, find_matches
+from firmatlas.llm.postings import build_index, contamination, find_overlaps
 from firmatlas.llm.prefix_trie import build_prefix_trie, end_digests
 from firmatlas.llm.quality import learn_rules, score_quality
 from firmatlas.llm.repeats import cut_repeats
+from firmatlas.llm.successors import with_successors
 from firmatlas.llm.token_files import read_token_files, write_token_files
 from firmatlas.llm.tokenizing import token_counts
 from firmatlas.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from firmatlas.llm.winnowing import likeness, winnow, written
 from firmatlas.sources.storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -102,8 +104,8 @@ def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
     index = build_index(read_table(spark, folder, "documents"))
-    matches = find_matches(index, read_table(spark, folder, "benchmark"), window=10)
-    return contamination(index, matches).selectExpr(
+    overlaps = find_overlaps(index, read_table(spark, folder, "benchmark"), window=10)
+    return contamination(index, overlaps).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -128,8 +130,28 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
 
 
+def fingerprint_report(documents: DataFrame, edited_text: Column) -> DataFrame:
+    """Each text's fingerprint, and how near it is to those of an edited version and of the next document.
+
+    The edit may use ``text``, ``n_chars`` and ``next_text``. A text of any length is fingerprinted whole, within its
+    row; for odd rows see ``with_successors``.
+    """
+    paired = with_successors(documents, own=winnow(F.col("text"))).withColumn("n_chars", F.length("text"))
+    edited = paired.withColumn("edited_text", edited_text).withColumn("edited", winnow(F.col("edited_text")))
+    return edited.select(
+        "doc_id",
+        F.col("n_chars").cast("long"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        written(F.col("own")).alias("fingerprint"),
+        written(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+        F.size("own").alias("n_hashes"),
+    )
+
+
 def run_report(documents: DataFrame) -> DataFrame:
-    """Each document's periodic runs: their number, the one that repeats most often, and digests of all and of the rest."""
+    """Each document's periodic runs: their number, the one that repeats most, and digests of all and of the rest."""
     # Products compare the exponents exactly, and of equal ones the first in the list stays.
     keener = "if(best IS NULL OR run.length * best.period > best.length * run.period, run, best)"
     lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"

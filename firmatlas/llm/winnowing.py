@@ -32,6 +32,11 @@ def winnow(text: Column, k: int = 5, window: int = 8, token: str = WORDS) -> Col
     return _let(hashes, lambda own: window_minima(own, window))
 
 
+def written(fingerprint: Column) -> Column:
+    """The fingerprint as text: ``<hash in hexadecimal>@<position>`` for each entry, with a space between two."""
+    return F.array_join(F.transform(fingerprint, lambda own: F.concat_ws("@", F.hex(own.hash), own.position)), " ")
+
+
 def rolling_hashes(tokens: Column, k: int) -> Column:
     """The cyclic polynomial hash of every ``k`` consecutive token hashes, each rolled on from the one before."""
 

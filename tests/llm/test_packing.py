@@ -1,16 +1,17 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from firmatlas.llm import queries
 from firmatlas.llm.packing import optimal_widths, pack_batches
 from firmatlas.llm.tokenizing import token_counts
-from tests.llm.corpus import frame, odd_rows
+from tests.llm.corpus import frame, odd_rows, settled
 
 LENGTHS = "doc_id long, n_tokens long, bucket string, count string"
 
@@ -64,3 +65,11 @@ def test_texts_without_words_are_one_end_token(spark):
     counts = token_counts(frame(spark, odd_rows()), queries.tokenizer_path()).collect()
     assert len(counts) == len(odd_rows())
     assert {doc_id for doc_id, count in counts if count == 1} == {-(2**63), -5, 1001, 1007}
+
+
+def test_the_corpus_s_batches_hold_every_token_once(spark, data_root):
+    folder, tokenizer = str(data_root / "sf0.001"), Tokenizer.from_file(queries.tokenizer_path())
+    texts, packed = settled(queries.read_table(spark, folder, "documents").collect()), Counter()
+    for row in queries.training_batches(spark, folder).collect():
+        packed[row.doc_id] += row.n_tokens
+    assert packed == {own: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for own, text in texts.items()}

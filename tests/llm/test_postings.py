@@ -4,7 +4,7 @@ import re
 import pytest
 
 from firmatlas.llm import queries
-from firmatlas.llm.postings import build_index, contamination, decontaminate, find_matches
+from firmatlas.llm.postings import build_index, contamination, decontaminate, find_matches, find_overlaps
 from tests.llm.corpus import frame, odd_rows, settled, stated
 
 ITEMS = "item_id long, text string"
@@ -46,10 +46,17 @@ def test_matches_are_those_of_a_scan(spark, slop):
         hit = {place for *_, start, end in own for place in range(start, end)}
         return doc_id, len(words_of(text)), len(hit), sorted({match[1] for match in own} - {None})
 
-    found = sorted(map(tuple, contamination(index, matches).collect()))
+    overlaps = find_overlaps(index, spark.createDataFrame(items, ITEMS).coalesce(1), 4, slop, block_bytes=150)
+    found = sorted(map(tuple, contamination(index, overlaps).collect()))
     assert found == [summary(*row) for row in settled(rows).items()]
 
 
+def test_a_repetitive_document_and_repetitive_items_give_one_row(spark):
+    index = build_index(frame(spark, [(1, "la " * 2000)]))
+    [row] = find_overlaps(index, spark.createDataFrame([(number, "la " * 50) for number in range(5)], ITEMS)).collect()
+    assert (row.spans, row.item_ids) == ([(0, 2000)], list("01234"))
+
+
 def test_a_phrase_does_not_run_on_into_the_next_document(spark):
     documents = frame(spark, [(1, "one two"), (2, "one two"), (3, "two one!")], partitions=1)
     kept = decontaminate(documents, spark.createDataFrame([(1, "two one")], ITEMS))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from functools import reduce
@@ -6,8 +7,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from firmatlas.llm.queries import fingerprint_report
 from firmatlas.llm.winnowing import CHARACTERS, fingerprints, likeness, shared_positions, window_minima, winnow
-from tests.llm.corpus import frame, odd_rows, prose
+from tests.llm.corpus import frame, odd_rows, prose, settled
 
 SPARK_HASH_SEED = 42
 
@@ -63,3 +65,21 @@ def test_no_python_runs_and_an_empty_table_stays_empty(spark):
     found = fingerprints(spark.range(0).selectExpr("id AS doc_id", "string(id) AS text"))
     assert found.collect() == []
     assert not re.search("Python|Arrow|Pandas|Exchange", found._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("count", [0, 1, 200])
+def test_the_report_s_likenesses_follow_from_its_written_fingerprints(spark, count):
+    def near(*fingerprints: str) -> float:
+        left, right = ({entry.split("@")[0] for entry in own.split()} for own in fingerprints)
+        return len(left & right) / len(left | right) if left | right else 1
+
+    rows = [(7 * number, f"{prose(number // 3, 60)} {prose(number, 30)}") for number in range(200, 200 + count)]
+    rows += odd_rows() * (count > 1)
+    texts, found = settled(rows), sorted(fingerprint_report(frame(spark, rows), F.expr("text || next_text")).collect())
+    assert [row.doc_id for row in found] == list(texts)
+    for row, following in zip(found, found[1:] + found[:1]):
+        assert row.edited_sha256 == hashlib.sha256((texts[row.doc_id] + texts[following.doc_id]).encode()).hexdigest()
+        assert row.near_next == near(row.fingerprint, following.fingerprint)
+        assert row.near_edited == near(row.fingerprint, row.edited_fingerprint)
+        positions = [int(entry.split("@")[1]) for entry in row.fingerprint.split()]
+        assert all(0 < later - earlier <= 8 for earlier, later in zip([-1, *positions], positions))
