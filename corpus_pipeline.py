@@ -2,6 +2,7 @@
 
 Every stage takes a session, the documents and the folder of the corpus's tables. All but the last return
 documents with all their columns. Rows without an id are left out, and of rows that share an id one stays.
+An empty table stays empty in every stage, and a very long text is read whole by each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice; a document that was nothing else goes.
+    """Leave each repeated passage only where it first occurs; a document that was nothing but later copies goes.
 
-    A passage has 250 bytes or more, which fifty words of ordinary prose exceed.
+    A passage has 250 bytes or more, which fifty words of ordinary prose exceed. Null and empty texts stay as they are.
     """
-    return remove_repeats(docs, min_length=250)
+    return remove_repeats(docs, min_length=250, keep_first=True)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row, or all, of a benchmark item."""
+    """Drop the documents that quote ten words in a row, or all, of a benchmark item. Null and empty texts stay."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
