@@ -62,7 +62,7 @@ EVENTS = Family(
     metrics.EVENT_METRICS,
     (*STOCK.dimensions, "form_key", "form_name", "in_simples", "is_head_office", "is_active"),
     ("start_date", "status_date"),
-    Registry.enriched,
+    lambda registry: registry.facts(regime=True, form=True),
     metrics.event_metrics,
     "day",
 )

@@ -29,10 +29,10 @@ def footer_totals(warehouse: Warehouse, table: Draft, by: Sequence[str] = (), **
 
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Draft]) -> dict[str, int]:
-    """The stored number of rows of each table, from one job."""
+    """The stored number of rows of each table, from one job. A footer without row groups counts as null."""
     totals = {table.name: footer_totals(warehouse, table, rows="count(*)") for table in tables if table.folders}
     found = per_table(totals).collect() if totals else []
-    return {table.name: sum(rows for name, rows in found if name == table.name) for table in tables}
+    return {table.name: sum(rows or 0 for name, rows in found if name == table.name) for table in tables}
 
 
 @cache
