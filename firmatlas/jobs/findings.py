@@ -68,7 +68,7 @@ def audit_freshness(warehouse: Warehouse, tables: SourceTables, month: str, toda
     if stale:
         log.warning("%s is not fresh on %s: %s", month, today, ", ".join(finding.check_name for finding in stale))
     rows = constant_rows(warehouse.spark, stale, check_name="string", days="int", status="string")
-    return Audit(findings, _stored(warehouse, STALE_TABLES, month, rows.coalesce(1))[0])
+    return Audit(findings, _stored(warehouse, STALE_TABLES, month, rows)[0])
 
 
 def audit_statistics(warehouse: Warehouse, built: Registry) -> Audit:
@@ -110,7 +110,7 @@ def audit_built_month(warehouse: Warehouse, built: Registry, freshness: Audit) -
 def record(warehouse: Warehouse, month: str, audits: Sequence[Audit]) -> None:
     """Publish the audits together. Each replaces only what the same audit found in the same month."""
     rows = [(month, *finding, f"{month}_{audit.offenders.name}") for audit in audits for finding in audit.findings]
-    findings = warehouse.draft(FINDINGS, constant_rows(warehouse.spark, rows, **FINDING_TYPES).coalesce(1), "audit")
+    findings = warehouse.draft(FINDINGS, constant_rows(warehouse.spark, rows, **FINDING_TYPES), "audit")
     warehouse.publish(findings, *(audit.offenders.only([month]) for audit in audits))
 
 

@@ -47,7 +47,7 @@ def load_side_tables(warehouse: Warehouse, deliveries: DataFrame, tables: Collec
     if stale:
         for outcomes in concurrently(warehouse.spark, (partial(load, loader) for loader in LOADERS)):
             manifest |= {row[:2]: Row(**stale[row[:2]].asDict(), status=row.status) for row in outcomes}
-        warehouse.write(SIDE_MANIFEST, constant_rows(warehouse.spark, manifest.values(), **MANIFEST_TYPES).coalesce(1))
+        warehouse.write(SIDE_MANIFEST, constant_rows(warehouse.spark, manifest.values(), **MANIFEST_TYPES))
     return [manifest[entry[:2]] for entry in delivered]
 
 

@@ -55,7 +55,7 @@ def table_freshness(tables: SourceTables, today: dt.date, month: str | None = No
         if (stored := tables.storage.months(name)) is None:
             return snapshot_calendar(Registry(tables, EVERY_MONTH).raw(name))
         types = {"month": "string", "row_count": "bigint", "extract_date": "date", "last_loaded": "date"}
-        return constant_rows(tables.spark, [(own, *figures) for own, figures in stored.items()], **types).coalesce(1)
+        return constant_rows(tables.spark, [(own, *figures) for own, figures in stored.items()], **types)
 
     wanted = f"month = {literal(month)}" if month else "true"
     return per_table({name: freshness(calendar(name).where(wanted), today) for name in REGISTRY_TABLES})

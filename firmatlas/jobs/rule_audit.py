@@ -16,7 +16,7 @@ from firmatlas.operators.exploration import root_profiles
 from firmatlas.operators.facts import with_as_of
 from firmatlas.operators.flat import STRATUM
 from firmatlas.operators.frames import stacked, with_stage_break
-from firmatlas.operators.joins import attach, in_one_task_if_small, lookup
+from firmatlas.operators.joins import attach, lookup
 from firmatlas.operators.rules import (
     RULES,
     STATEMENTS,
@@ -57,14 +57,13 @@ def audit_rules(registry: Registry, report_path: str) -> DataFrame:
     def store_tally(stored: Registry, rules: list[Rule]) -> DataFrame:
         # The lists of secondary codes are long and read only once, so they are not among what is stored.
         source = registry if rules[0].subject is Subject.SECONDARY_CODE else stored
-        return in_one_task_if_small(materialize(with_receipts(_tally(source, rules), rules)))
+        return materialize(with_receipts(_tally(source, rules), rules))
 
     with Scratch(registry.spark) as scratch:
         stored, ridden = _stored_subjects(registry, scratch)
         left = [rules for rules in _by_subject(ALL_RULES) if not any(rules[0] in own.rules for own in ridden)]
         tallies = concurrently(registry.spark, (partial(store_tally, stored, rules) for rules in left))
-    counted = stacked(with_receipts(own.results(registry.spark), own.rules) for own in ridden)
-    results = stacked([*tallies, counted.coalesce(1)])
+    results = stacked([*tallies, *(with_receipts(own.results(registry.spark), own.rules) for own in ridden)])
     totals = scorecard(results)
     worst = worst_breakdowns(results, markdown.SHOWN_ROWS).orderBy("rule", "rank").drop("rank")
     _, total_rows, worst_rows = concurrently(

@@ -39,11 +39,11 @@ def spread(rows: Iterable[Mapping[str, str]]) -> str:
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Value]], **types: str) -> DataFrame:
-    """A handful of fixed rows, held in the plan so that reading them starts no Python worker."""
+    """A handful of fixed rows, held in the plan as one partition, so that they need no Python worker or shuffle."""
     listed = [f"({', '.join(map(literal, row))})" for row in rows]
     values = ", ".join(listed) or f"({', '.join('NULL' for _ in types)})"
     typed = ", ".join(f"cast(col{index} AS {kind}) AS `{name}`" for index, (name, kind) in enumerate(types.items(), 1))
-    return spark.sql(f"SELECT {typed} FROM VALUES {values} WHERE {bool(listed)}")
+    return spark.sql(f"SELECT {typed} FROM VALUES {values} WHERE {bool(listed)}").coalesce(1)
 
 
 def in_latest_year(frame: DataFrame, having: str = "true") -> DataFrame:

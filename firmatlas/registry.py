@@ -17,14 +17,7 @@ from firmatlas.functions.expressions import columns, one_of
 from firmatlas.operators import competition, dimensions, directories, employment, facts, flat, lifecycle, staging, towns
 from firmatlas.operators.exploration import root_profiles
 from firmatlas.operators.frames import stacked
-from firmatlas.operators.joins import (
-    Attach,
-    attach,
-    attach_few,
-    attach_in_buckets,
-    in_one_task_if_small,
-    within_broadcast_limit,
-)
+from firmatlas.operators.joins import Attach, attach, attach_few, attach_in_buckets, within_broadcast_limit
 from firmatlas.operators.urban_survey import stage_survey, survey_rows
 from firmatlas.sources.schemas import COMPANIES, MONTH, REGIME, SITES
 from firmatlas.sources.storage import Scratch, materialize
@@ -61,7 +54,7 @@ class Directories:
         """Compute the named table now, so that the plans of a job with many queries only scan it."""
         if name not in self._stored:
             self._stored.add(name)
-            setattr(self, name, in_one_task_if_small(materialize(getattr(self, name))))
+            setattr(self, name, materialize(getattr(self, name)))
 
     def use_built(self, read: Callable[[str], DataFrame]) -> None:
         """Take the ``STORED_DIRECTORIES`` from a build's tables."""

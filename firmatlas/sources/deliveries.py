@@ -18,6 +18,7 @@ from firmatlas.functions.delimited import split_records
 from firmatlas.functions.expressions import aliased, array_of, columns, mapped, named, one_of
 from firmatlas.functions.file_names import entity_of, extract_date
 from firmatlas.operators.frames import constant_rows, stacked
+from firmatlas.operators.joins import in_one_task_if_small
 from firmatlas.sources import file_tasks
 from firmatlas.sources.storage import WIDE_ROWS, Location, Scratch
 from firmatlas.sources.tables import MONTH_FORMAT
@@ -32,7 +33,7 @@ LATIN_1, UTF_8 = "decode(data, 'ISO-8859-1')", "try_validate_utf8(string(data))"
 
 def stored_deliveries(files: DataFrame) -> DataFrame:
     """Deliveries from a table that holds whole files."""
-    return files.selectExpr(
+    return in_one_task_if_small(files).selectExpr(
         "id_arquivo AS file_id",
         "mes AS month",
         "nome AS name",

@@ -93,7 +93,8 @@ def write_raw(warehouse: Warehouse, rows: DataFrame, layout: RootLayout, is_reje
     if layout.buckets:
         rows = rows.selectExpr("*", f"{ROOT} AS {BUCKET_ROOT}")
         rows = rows.withColumns(columns(**{BUCKET_ROOT: f"if({layout.is_bucketed(BUCKET_ROOT)}, {BUCKET_ROOT}, NULL)"}))
-        share = f"if({BUCKET_ROOT} IS NULL, '{HOT}-{layout.name}', '{BUCKETED}-{layout.name}')"
+        by_root = f"if({BUCKET_ROOT} IS NULL, '{HOT}-{layout.name}', '{BUCKETED}-{layout.name}')"
+        share = f"if({one_of('entity', REGISTRY_TABLES)}, {by_root}, {share})"
     # Spark finds a column's extremes in a footer by its place and not by its name, so these two come first.
     rows = rows.selectExpr(
         f"coalesce(unix_date(data_referencia), {NO_DAY}) AS extract_day",

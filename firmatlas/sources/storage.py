@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from firmatlas.operators.joins import in_one_task_if_small
+
 # Parquet options for rows of megabytes: by default the writer first looks at its buffers after 100 rows.
 WIDE_ROWS = {
     "compression": "zstd",
@@ -182,4 +184,4 @@ class Scratch:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """A stored copy of the frame that lasts until the application ends."""
-    return Scratch(frame.sparkSession).store(frame)
+    return in_one_task_if_small(Scratch(frame.sparkSession).store(frame))
