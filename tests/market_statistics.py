@@ -1,6 +1,8 @@
 """Employment, income, trips and output for the towns of the small market. All figures are made up for the tests."""
 
-from firmatlas.sources.schemas import TOWN_YEAR_COLUMNS
+import datetime as dt
+
+from firmatlas.sources.schemas import INFLUENCE_COLUMNS, TOWN_YEAR_COLUMNS
 from tests import small_market
 from tests.small_market import ARACRUZ, FUNDAO, LINHARES, SERRA, VITORIA
 
@@ -36,6 +38,27 @@ EARLIER_YEARS = [
     (SERRA, 2021, 500_000, 5_200_000, 1_000_000, 4_000_000, 0, 1_600_000, 1_600_000, 800_000),
     (VITORIA, 2021, "", 3_300_000),
 ]
+# town, attraction for clothing and for durable goods, then the influencing cities
+SURVEY = [
+    (FUNDAO, 10, "x", "Vitória", " Serra", "Vitória"),
+    (FUNDAO, 99, 99, "Outra"),
+    (SERRA, 10, 7, "", "Vitória"),
+    (VITORIA, 50),
+    (LINHARES, 0),
+    (0, 1, 1, "Vitória"),
+    (9999999, 1, 1, "Vitória"),
+    (None, 1),
+]
+# metrics, dimensions, grain, filters, first and last day
+REQUESTS = [
+    (["actives", "net"], ["state"], None, [("state", "PB"), ("state", " AL"), ("state", None)]),
+    (["sites"], ["status_label"], "year", [("state", "PB")], None, dt.date(2026, 8, 31)),
+    (["sites", "sites"], None, "year", None),
+    (["change"], [], "month", [], dt.date(2026, 9, 1)),
+    (["units"], ["hub_share", "suppressed"], None, [("town_name", "Fundão")]),
+    (["rate_3y"], [], None, [("state", "ES"), ("activity_key", "4741500")]),
+    (["change"], [], "quarter"),
+]
 TIERS = {VITORIA: "1C - Metrópole", SERRA: "1C", FUNDAO: "5"}
 DESCRIPTIONS = {"4741500": "Loja de TINTAS", "4744099": "Fábrica de tínta", "2071100": "Verniz"}
 
@@ -59,6 +82,10 @@ def source_rows() -> dict[str, list[dict]]:
     tables = small_market.source_rows()
     tables["celulas"] = rows(("tabela", "d1c", "d2c", "d3c", "d4c", "v", "d4n", "d5c", "d6c"), [*employment, *incomes])
     tables["regic_ligacoes"] = rows(("id", "mun_origem", "mun_destino", "q1", "q2"), TRIPS)
+    surveyed = rows(("codmun", "ia_q1", "ia_q2", *INFLUENCE_COLUMNS), SURVEY)
+    tables["regic_cidades"] = [{"id_linha": number, **row} for number, row in enumerate(surveyed, 1)]
+    fields = "id_consulta", "metricas", "dimensoes", "grao", "filtros", "desde", "ate"
+    tables["consultas"] = [dict(zip(fields, (number, *request))) for number, request in enumerate(REQUESTS, 1)]
     tables["municipio_ano"] += rows(TOWN_YEAR_COLUMNS, EARLIER_YEARS)
     for town in tables["municipio"]:
         town["hierarquia_3"] = TIERS.get(int(town["id_municipio"]))

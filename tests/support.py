@@ -74,7 +74,7 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -82,7 +82,13 @@ def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, jobs = spark.sparkContext, jobs_run_by(spark, action)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 def rows_scanned(selection: DataFrame) -> int:

@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 import shutil
 from collections import Counter
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -13,8 +14,9 @@ from firmatlas import Warehouse, cli
 from firmatlas.errors import CheckFailed, WarehouseUnfinished
 from firmatlas.jobs import catalog, quality, rule_audit
 from firmatlas.jobs.build import build_warehouse, table_sizes
-from firmatlas.jobs.case_study import CaseStudy, resolve_case
+from firmatlas.jobs.case_study import CaseStudy, resolve_case, write_case_study
 from firmatlas.jobs.series import process_arrivals
+from firmatlas.metric_batches import Request
 from firmatlas.metric_requests import METRIC_NAMES, request_metrics
 from firmatlas.operators import facts, suppliers
 from firmatlas.operators.metrics import Slice
@@ -132,6 +134,22 @@ def test_an_impossible_request_is_refused(ask, names, cut):
         ask(names, **cut)
 
 
+@pytest.mark.parametrize(
+    "fault, parts",
+    [
+        (None, (["actives", "rate_1y"], ["state"], "year")),
+        ("no_metric", ([],)),
+        ("unknown_metric", (["actives", None],)),
+        ("repeated_dimension", (["net"], ["state", "state"])),
+        ("foreign_dimension", (["actives"], [], None, [("form_key", "2062")])),
+        ("wrong_grain", (["net", "rate_1y"], [], "month")),
+        ("wrong_grain", (["change"],)),
+    ],
+)
+def test_a_listed_request_names_its_fault(fault, parts):
+    assert Request(1, *parts).fault == fault
+
+
 def test_a_filter_on_the_registry_reaches_every_family_of_metrics(built, market):
     in_state = Registry(market).where("state = 'ES'")
     assert bag(request_metrics(in_state, ["actives", "openings"])) == {(8, 13): 1}
@@ -168,6 +186,14 @@ def test_the_case_study_of_a_built_month_reads_its_stored_marts(built, market):
         assert any(f"/{name}/" in file for file in section().inputFiles())
 
 
+@pytest.mark.parametrize("case", [CASE, replace(CASE, town_key=2500106, state="PB", radius_km=300)], ids=["ES", "PB"])
+def test_reading_only_the_sites_in_reach_changes_no_line_of_the_study(built, market, tmp_path, case):
+    registries = {"built.md": built_registry(built, market), "raw.md": Registry(market)}
+    figures = [write_case_study(own, case, str(tmp_path / name)).collect() for name, own in registries.items()]
+    assert figures[0] == figures[1] and figures[0][0].suppliers > 0
+    assert (tmp_path / "built.md").read_text() == (tmp_path / "raw.md").read_text()
+
+
 def test_the_rules_find_what_is_known_to_be_wrong(built, market, tmp_path):
     totals = keyed(rule_audit.audit_rules(built_registry(built, market), str(tmp_path / "rules.md")), "rule")
     expected = """18/0 2/0 2/0 1/0 2/1 2/0 2/0 2/0 0/0 18/0 7/1 16/0 51/0 0/0 18/0 16/0 18/1 18/0 18/0 16/0
@@ -219,8 +245,19 @@ def test_a_build_that_loses_a_site_publishes_nothing_and_a_rerun_repairs_it(ware
     assert bag(built_registry(restarted, market).fact().where(f"{PAINT} AND is_active"), "age") == {(10.0,): 1}
 
 
-def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, warehouse, monkeypatch):
-    assert len(catalog.publish_to_catalog(reopened(built), "dashboards")) == 18
+def test_a_join_that_doubles_a_site_fails_the_build(warehouse, market, monkeypatch):
+    members = facts.regime_members
+    monkeypatch.setattr(facts, "regime_members", lambda rows: members(rows).union(members(rows).limit(1)))
+    with pytest.raises(CheckFailed, match=r"'fact_rows': \(18, "):
+        build_warehouse(warehouse, market)
+    assert warehouse.table_names() == []
+
+
+def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, tmp_path, monkeypatch):
+    warehouse, chosen = Warehouse(spark, shutil.copytree(str(built.root), tmp_path / "w")), ["dim_activity", "dim_town"]
+    assert len(catalog.publish_to_catalog(warehouse, "dashboards")) == 18
+    with pytest.raises(ValueError, match="shows the warehouse at"):
+        catalog.publish_to_catalog(reopened(built), "dashboards")
     assert spark.table(f"dashboards.{SUMMARY_TABLE}").selectExpr("sum(sites)").first()[0] == 35
     earlier_files = spark.table("dashboards.dim_town").inputFiles()
 
@@ -230,16 +267,16 @@ def test_publishing_replaces_only_the_chosen_catalog_tables(spark, built, wareho
         with pytest.raises(ValueError):
             catalog.publish_to_catalog(warehouse, database, tables)
     listed, run = bag(spark.sql("SHOW TABLES IN dashboards")), spark.sql
-    # The database, two new tables and two views take five statements; the last stop is at the warehouse's record.
-    for failing in range(6):
+    # The database, its owner, two tables and two views take six statements; the last stop is at the warehouse's record.
+    for failing in range(7):
         statements = count()
         with monkeypatch.context() as faulty, pytest.raises(Stopped):
-            faulty.setattr(spark, "sql", lambda text: stop() if next(statements) == failing < 5 else run(text))
-            catalog.publish_to_catalog(stop_at_publication(reopened(warehouse), 2), "dashboards")
+            faulty.setattr(spark, "sql", lambda text: stop() if next(statements) == failing < 6 else run(text))
+            catalog.publish_to_catalog(stop_at_publication(reopened(warehouse), 2), "dashboards", chosen)
         assert [spark.table(f"dashboards.{name}").count() for name in ("dim_activity", "dim_town")] == [8, 9]
         assert bag(spark.sql("SHOW TABLES IN dashboards")) == listed
 
-    catalog.publish_to_catalog(reopened(warehouse), "dashboards")
+    catalog.publish_to_catalog(reopened(warehouse), "dashboards", chosen)
     names = ("dim_activity", "dim_town", "fact_establishments")
     assert [spark.table(f"dashboards.{name}").count() for name in names] == [1, 2, 18]
     assert all(Path(file.removeprefix("file:")).exists() for file in earlier_files)

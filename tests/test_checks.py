@@ -10,13 +10,14 @@ from firmatlas import Registry
 from firmatlas.errors import CheckFailed
 from firmatlas.jobs import rule_audit
 from firmatlas.jobs.quality import FAILURES, UNREADABLE_VALUES, audit_statistic_values, record_run, run_checks
-from firmatlas.operators import checks, dimensions, flat_audit, privacy, source_quality, towns
+from firmatlas.operators import checks, dimensions, privacy, source_quality, towns
 from firmatlas.operators.frames import asserted
 from firmatlas.operators.table_audit import audit_tables
+from firmatlas.operators.table_diff import table_difference
 from firmatlas.sources.declared import as_declared
 from firmatlas.sources.schemas import SOURCE_SCHEMAS
 from tests.small_market import AUGUST, SEPTEMBER
-from tests.support import bag, frame, keyed
+from tests.support import bag, frame, keyed, rows_shuffled
 
 
 def test_grades_follow_the_number_of_failures(spark):
@@ -101,11 +102,24 @@ def test_tables_are_compared_as_multisets_with_nulls_equal(spark):
     schema = "id string, a string, b string"
     left = frame(spark, schema, [("1", "x", None), (None, None, None), *[("2", "x", "y")] * 3])
     right = frame(spark, schema, [("1", None, "x"), (None, None, None), (None, None, None), ("2", "x", "y")])
-    assert bag(flat_audit.table_difference(left, right, ["id"])) == Counter(
+    assert bag(table_difference(left, right, ["id"])) == Counter(
         [("1", "left_only", 1), ("1", "right_only", 1), (None, "right_only", 1), ("2", "left_only", 2)]
     )
 
 
+def test_only_checksums_and_the_rows_of_unequal_buckets_are_shuffled(spark):
+    table = spark.range(0, 1_000_000, 1, 1).selectExpr("id", "id % 7 AS value")
+    # Two rows that swap their values leave all sums of the columns as they were.
+    swapped = table.selectExpr("id", "CASE id WHEN 1 THEN 2 WHEN 2 THEN 1 ELSE value END AS value")
+    spoiled = swapped.where("id <> 999999").union(table.where("id = 5"))
+    planted = [(1, "left_only"), (1, "right_only"), (2, "left_only"), (2, "right_only"), (5, "right_only")]
+    for other, expected in ((table, []), (spoiled, [*planted, (999_999, "left_only")])):
+        found = []
+        shuffled = rows_shuffled(spark, lambda: found.extend(table_difference(table, other, ["id"]).collect()))
+        assert sorted(found) == [(*row, 1) for row in expected]
+        assert shuffled < 2 * 65536 + 300
+
+
 def test_every_unreadable_statistic_is_reported(spark, warehouse):
     junk = [f"n/a {number}" for number in range(25)]
     values = [*junk, junk[0], "x", "1.5", "X", "-", "..", "...", None, " ", "0", " 3"]

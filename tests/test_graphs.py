@@ -9,7 +9,7 @@ import pytest
 from firmatlas.functions.geo import EARTH_RADIUS_KM
 from firmatlas.operators.distances import within_reach
 from firmatlas.operators.graphs import hops_to_nearest_provider, hub_centres
-from tests.support import bag, frame
+from tests.support import bag, frame, jobs_run_by
 
 
 def test_hops_reach_the_smallest_of_the_nearest_providers(spark):
@@ -27,6 +27,32 @@ def test_hops_reach_the_smallest_of_the_nearest_providers(spark):
     assert bag(hops_to_nearest_provider(sites, towns, neighbours)) == Counter(expected)
 
 
+def test_a_deep_search_equals_one_from_every_town_and_takes_few_jobs(spark):
+    draw = random.Random(3)
+    towns = draw.sample(range(1000), 150)
+    borders = [*zip(towns[:100], towns[1:101]), *(draw.sample(towns[100:], 2) for _ in range(45))]
+    borders = {(a, b) for pair in borders for a, b in (pair, pair[::-1])}
+    served = {activity: set(draw.sample(towns, 1 + activity % 5)) for activity in range(40)}
+
+    def search(activity: int, town: int) -> tuple:
+        seen, ring, hops = {town}, {town}, 0
+        while ring and not ring & served[activity]:
+            ring, hops = {b for a, b in borders if a in ring} - seen, hops + 1
+            seen |= ring
+        return activity, town, *((hops, min(ring & served[activity])) if ring else (None, None))
+
+    sites = [(activity, town, True) for activity, own in served.items() for town in own]
+    result = hops_to_nearest_provider(
+        frame(spark, "activity_key int, town_key int, is_active boolean", sites),
+        frame(spark, "town_key int", zip(towns)),
+        frame(spark, "town_key int, neighbour_key int", borders),
+    )
+    found = Counter()
+    assert len(jobs_run_by(spark, lambda: found.update(bag(result)))) <= 4
+    assert found == Counter(search(activity, town) for activity in served for town in towns)
+    assert max(row[2] or 0 for row in found) > 90
+
+
 def test_hub_chains_end_at_the_smallest_town_of_their_cycle(spark):
     draw = random.Random(5)
     hubs = {town: draw.randrange(130) for town in range(120) if draw.random() < 0.95}

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmatlas import Registry, SourceTables
-from firmatlas.operators import joins
+from firmatlas.operators import joins, staging
+from firmatlas.operators.bloom import bloom_filter, screened
 from firmatlas.plans import exploration, marts, quality, star
 from tests.comparison import assert_matches_statement
 from tests.support import physical_plan
@@ -48,7 +49,20 @@ def test_sites_companies_and_regime_are_each_shuffled_once(spark, market_dir, no
 def test_comparing_only_repeated_roots_chooses_the_same_records(spark, dirty_dir, monkeypatch, setting, limit):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("firmatlas.operators.staging.DIRECTORY_BYTES", limit)
-    assert_matches_statement(Registry.every_month(spark, dirty_dir).companies, "stage_companies", dirty_dir)
+    compared, choose = [], staging.best_company_records
+    monkeypatch.setattr(staging, "best_company_records", lambda raw, root: compared.append(raw) or choose(raw, root))
+    companies = Registry.every_month(spark, dirty_dir).companies
+    assert_matches_statement(companies, "stage_companies", dirty_dir)
+    [[of_repeated_roots]] = companies.where("source_rows > 1").selectExpr("sum(source_rows)").collect()
+    assert [raw.count() for raw in compared] == [of_repeated_roots] and "Sort" not in physical_plan(companies)
+
+
+@pytest.mark.parametrize("words, most_errors", [(1000, 0.05), (1, 1)], ids=["eight keys a word", "overfull"])
+def test_a_bloom_filter_never_clears_one_of_its_keys(spark, words, most_errors):
+    rows = spark.range(80_000).selectExpr("id % 10 = 0 AS is_key", "xxhash64(id) AS key_hash")
+    suspects, cleared = screened(rows, bloom_filter(rows.where("is_key"), "key_hash", words), "key_hash", words)
+    keys, others = suspects.selectExpr("count_if(is_key)", "count_if(NOT is_key)").first()
+    assert keys == 8000 and others <= most_errors * 72_000 and cleared.count() == 72_000 - others
 
 
 def test_a_directory_beyond_the_limit_is_not_broadcast(spark, market_dir, monkeypatch, no_automatic_broadcast):

@@ -206,6 +206,131 @@ ANSWERS = {
     "case_neighbour_competitors": (f"town_key = {FUNDAO}", "neighbour_key actives", (SERRA, 1), (ARACRUZ, 0)),
     "state_overview": ("state = 'ES'", "towns population mean_income actives", (5, 1_150_000, 1800, 8)),
     "code_lookup": (f"{IN_SEPTEMBER} AND table_name = 'motivos'", "code label", ("00", "Item 00"), ("01", "Item 01")),
+    "mask_person_ids": ("true", "*", ("trade_name", "17171717", "Tintas P***.***.***-**", 1, 1)),
+    "check_output_privacy": (
+        "id_like > 0 OR contact_name AND filled > 0",
+        "left(table_name,3) column_name filled id_like is_safe",
+        *(("est", name, 18, 18, False) for name in ("cnpj_raiz", "dat_situacao", "dat_inicio_atividade")),
+        ("est", "nome_fantasia", 2, 1, False),
+        ("est", "email", 18, 0, False),
+        ("emp", "cnpj_raiz", 17, 17, False),
+    ),
+    "viability_all_towns": (
+        f"town_key IN ({FUNDAO}, {SERRA}) OR state = 'AL'",
+        "town_key actives neighbour_actives density suppliers_100km survival_3y",
+        (FUNDAO, 1, 1, 0.5, 3, 0.8),
+        (SERRA, 1, 1, 0.02, 3, 0.8),
+        (2700102, 0, 0, 0, 1, None),
+    ),
+    "bridge_secondary_activity": (
+        "true",
+        "left(site_id,12) code activity_key",
+        ("888888880001", "4679699", 4679699),
+        ("888888880001", "4744099", 4744099),
+    ),
+    "metric_filtered_stock": (
+        "state = 'PB'",
+        "status_key size_key stock_month stock_sites current_sites",
+        (3, 1, AUGUST, 1, 0),
+        (8, 1, SEPTEMBER, 2, 2),
+    ),
+    "metric_month_over_month": (
+        "state = 'ES' AND section = 'G'",
+        "month actives previous_actives change",
+        (AUGUST, 3, None, None),
+        (SEPTEMBER, 4, 3, 1),
+    ),
+    "metric_national_series": ("true", "month actives change_rate", (AUGUST, 10, None), (SEPTEMBER, 11, 0.1)),
+    "metric_request_answers": (
+        "true",
+        "request_id string(period) array_join(labels,'/') metric value",
+        (1, None, "AL", "actives", 1),
+        (1, None, "AL", "net", 1),
+        (1, None, "PB", "actives", 0),
+        (1, None, "PB", "net", 0),
+        (2, "2026-01-01", "BAIXADA", "sites", 1),
+        (2, "2026-01-01", "SUSPENSA", "sites", 1),
+        (3, "2026-01-01", "", "sites", 18),
+        (4, "2026-09-01", "", "change", 1),
+        (5, None, "60.00/false", "units", 4),
+        (5, None, "60.00/true", "units", 3),
+        (6, None, "", "rate_3y", 0.8),
+    ),
+    "raw_value_profile": (
+        f"{IN_SEPTEMBER} AND column_name IN ('situacao', 'opcao_mei')",
+        "value row_count",
+        *{"02": 11, "04": 1, "08": 6, "S": 2, "N": 14}.items(),
+    ),
+    "lookup_coverage": (
+        IN_SEPTEMBER,
+        "sites no_company no_town no_activity no_size no_start_date no_status_date",
+        (18, 0, 2, 1, 1, 1, 2),
+    ),
+    "flat_breakdown": (
+        "dimension = 'state'",
+        "member sites actives if(actives>1,NULL,mean_age)",
+        ("ES", 12, 7, None),
+        ("AL", 1, 1, 7.7),
+        ("PB", 2, 0, None),
+    ),
+    "capital_by_state": (
+        "true",
+        "state head_offices capital",
+        ("ES", 12, 12_000.5),
+        ("AL", 1, 1000),
+        ("PB", 1, 1000),
+        ("NI", 2, 2000),
+    ),
+    "mei_opt_in_years": ("true", "*", (2007, 2, 0)),
+    "town_overview": (
+        "state = 'ES'",
+        "town_key income_rank actives",
+        (VITORIA, 1, 1),
+        (SERRA, 2, 3),
+        (LINHARES, 3, 1),
+        (FUNDAO, 4, 2),
+        (ARACRUZ, None, 1),
+    ),
+    "nearby_supplier_summary": (
+        "true",
+        "town_key route supplier_code suppliers",
+        (SERRA, "principal", "2071100", 1),
+        (ARACRUZ, "principal", "2071100", 1),
+        (LINHARES, "secundario", "4679699", 1),
+    ),
+    "case_secondary_suppliers": ("true", "name town_name secondary_text", ("EMPRESA H", "LINHARES", "4679699,4744099")),
+    "case_destination_competitors": (
+        f"theme = 'moveis_eletro' AND origin_key = {FUNDAO}",
+        "share_rank destination_name actives",
+        (1, "Serra", 1),
+        (2, "Vitória", 0),
+        (None, None, None),
+    ),
+    "town_attraction_themes": (
+        "true",
+        "town_key left(theme,3) attraction state_rank origins",
+        (VITORIA, "ves", 50, 1, 2),
+        (FUNDAO, "ves", 10, 2, 0),
+        (SERRA, "ves", 10, 2, 1),
+        (LINHARES, "ves", 0, 4, 0),
+        (SERRA, "mov", 7, 1, 1),
+    ),
+    "town_influence_areas": (
+        f"city IS NOT NULL OR town_key IN ({VITORIA}, {ARACRUZ})",
+        "town_key city position area_towns area_population area_actives",
+        (FUNDAO, "Vitória", 1, 2, 540_000, 5),
+        (FUNDAO, "Serra", 2, 1, 20_000, 2),
+        (SERRA, "Vitória", 2, 2, 540_000, 5),
+        *((town, None, None, None, None, None) for town in (VITORIA, ARACRUZ)),
+    ),
+    "check_survey_towns": (
+        "true",
+        "line_id finding is_used",
+        (1, "repeated_town", True),
+        (2, "repeated_town", False),
+        (7, "unknown_town", False),
+        (8, "no_town", False),
+    ),
 }
 
 MEI = {"opcao_simples": "S", "opcao_mei": "S"}

@@ -8,14 +8,15 @@ import pytest
 
 from firmatlas import cli
 from firmatlas.errors import CheckFailed, WarehouseUnfinished
-from firmatlas.jobs import update
+from firmatlas.jobs import findings, update
 from firmatlas.jobs.build import STATISTIC_TABLES, build_warehouse
 from firmatlas.jobs.loaded_tables import as_built
 from firmatlas.operators import competition
 from firmatlas.registry import SUMMARY_TABLE, Registry
 from firmatlas.sources.declared import TABLE_SCHEMAS, as_declared
+from firmatlas.sources.schemas import REGISTRY_TABLES
 from tests.landing import LANDING, csv_file, month_archives, side_files
-from tests.small_market import CASE, FUNDAO, SERRA, registry_rows
+from tests.small_market import CASE, FUNDAO, SEPTEMBER, SERRA, registry_rows
 from tests.support import Stopped, bag, reopened, stop
 
 OCTOBER, NOVEMBER = "2026-10", "2026-11"
@@ -26,6 +27,12 @@ def folders(warehouse, names=TABLE_SCHEMAS):
     return [reopened(warehouse).current(name).folders for name in names]
 
 
+def open_findings(warehouse, month: str) -> dict[str, tuple]:
+    """The age of a load is left out, as it depends on when the test wrote its files."""
+    found = findings.recorded_findings(reopened(warehouse)).where(f"month = '{month}' AND status <> 'pass'")
+    return {row.check_name: row[2:] for row in found.collect() if not row.check_name.startswith("load_age")}
+
+
 def test_good_months_are_published_and_bad_ones_change_no_table(spark, warehouse, land, market, tmp_path, monkeypatch):
     def command(name: str, *arguments: str) -> int:
         return cli.main([name, "--warehouse", str(warehouse.root), *arguments])
@@ -42,8 +49,8 @@ def test_good_months_are_published_and_bad_ones_change_no_table(spark, warehouse
 
     land(OCTOBER, october | {"cnae_2.csv.gz": sides["cnae_2.csv.gz"]})
     scheduled = "--landing", str(tmp_path / LANDING), "--town", "Fundão", "ES", "--database", "monthly"
-    assert command("update", *scheduled) == 0
-    built, good = reopened(warehouse), folders(warehouse)
+    assert command("update", *scheduled, "--today", "2026-12-16") == 0
+    built = reopened(warehouse)
     assert (built.notes["processed_month"], built.notes["built_as_of"]) == (OCTOBER, "2026-10-11")
     assert [spark.table(f"monthly.{name}_establishments").count() for name in ("fact", "flat")] == [18, 15]
     [report] = Path(str(warehouse.root), "reports").glob("*.md")
@@ -51,7 +58,17 @@ def test_good_months_are_published_and_bad_ones_change_no_table(spark, warehouse
     assert "| root_repeated | warn | 1 |" in report.read_text()
     assert command("update", *scheduled) == 0 and reopened(warehouse).version == built.version
 
-    ruined = registry_rows(NOVEMBER)
+    stale = {f"extract_age_{name}": (66, "warn") for name in REGISTRY_TABLES}
+    flaws = {"flat_dropped": (3, "warn"), "flat_trimmed": (1, "warn"), "invalid_site_ids": (1, "warn")}
+    assert open_findings(warehouse, OCTOBER) == stale | flaws
+    spoiled = built.read("flat_establishments").where("root <> '22222222'").replace("EMPRESA C", "X")
+    built.write("flat_establishments", spoiled)
+    assert command("findings", "--today", "2026-12-15") == 0
+    assert open_findings(warehouse, OCTOBER) == (audited := flaws | {"flat_parity": (3, "error")})
+    differences = reopened(warehouse).read(findings.FLAT_DIFFERENCES).selectExpr("side", "left(site_id, 2)")
+    assert set(bag(differences)) == {("audit_only", "22"), ("audit_only", "33"), ("flat_only", "33")}
+
+    ruined, good = registry_rows(NOVEMBER), folders(warehouse)
     ruined["estabelecimentos"] = [site | {"dat_inicio_atividade": "01/02/2020"} for site in ruined["estabelecimentos"]]
     assert run(NOVEMBER, month_archives(NOVEMBER, ruined) | {"municipio_ano.csv.gz": b"cut"})[0] == "refused"
     population = gzip.compress(csv_file([{"id_municipio": FUNDAO, "ano": 2026, "populacao": 21_000}]))
@@ -68,6 +85,8 @@ def test_good_months_are_published_and_bad_ones_change_no_table(spark, warehouse
     series = spark.table(f"monthly.{SUMMARY_TABLE}")
     assert bag(series.groupBy("month").sum("sites")) == {(OCTOBER, 18): 1, (NOVEMBER, 18): 1}
     assert spark.table("monthly.dim_town").selectExpr("sum(population)").first()[0] == 21_000
+    assert open_findings(warehouse, OCTOBER) == audited and "flat_parity" not in open_findings(warehouse, NOVEMBER)
+    assert bag(findings.recorded_findings(reopened(warehouse)), "month") == {(OCTOBER,): 11, (NOVEMBER,): 11}
 
 
 def test_a_gated_build_refuses_a_missing_table_and_a_lost_market_gap(warehouse, market, monkeypatch):
@@ -89,6 +108,7 @@ def test_new_statistics_rebuild_only_what_depends_on_them(warehouse, land, marke
     assert folders(warehouse) == everything
 
     cells = [{"D1C": str(FUNDAO), "D2C": "707", "D3C": "2024", "D4C": "9", "D4N": "47.41-5 Tintas", "V": "12"}]
+    cells.append(cells[0] | {"D2C": "706", "V": "ask 52998224725"})
     trips = [{"ID": 1, "Mun Origem": FUNDAO, "Mun Destino": SERRA, "Q2": 80}]
     files = {"cempre_1_de_1.json": json.dumps(cells).encode(), "regic_ligacoes.planilha.csv": csv_file(trips)}
     deliveries = land(OCTOBER, files | {"municipio.csv.gz": gzip.compress(b"id_municipio\n1234567\n")})
@@ -106,6 +126,9 @@ def test_new_statistics_rebuild_only_what_depends_on_them(warehouse, land, marke
     fresh = Registry(as_built(market, warehouse)).market_area()
     assert bag(warehouse.read("mart_market_area")) == bag(as_declared(fresh, "mart_market_area"))
     assert folders(warehouse, others) == untouched and warehouse.read("town_profile").count() == 8
+    assert open_findings(warehouse, SEPTEMBER) == {"unreadable_statistics": (1, "error")}
+    unreadable = warehouse.read(findings.UNREADABLE_STATISTICS)
+    assert bag(unreadable, "town_key", "value") == {(FUNDAO, "ask ***.***.***-**"): 1}
 
     version = warehouse.version
     assert update.refresh_statistics(warehouse, deliveries, market) == ["cempre", "regic_ligacoes"]

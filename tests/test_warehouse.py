@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmatlas import Warehouse
+from firmatlas.sources.clustering import ROW_GROUP_ROWS, clustered_draft
 from firmatlas.sources.storage import materialize, shared_folder
-from tests.support import bag, frame, reopened
+from tests.support import bag, frame, reopened, rows_scanned
 
 
 @pytest.fixture
@@ -73,3 +75,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert all(
         str(shared_folder(spark)).removeprefix("file:") in file for file in materialize(rows(("a", 1))).inputFiles()
     )
+
+
+def test_a_slice_of_a_clustered_mart_skips_most_of_its_rows(spark, warehouse):
+    keys = "int(pmod(hash(id), 1000)) AS activity_key", "int(id % 5000) AS town_key"
+    mart = spark.range(0, 500_000, 1, 1).selectExpr(*keys)
+    plain, clustered = warehouse.draft("plain", mart), clustered_draft(warehouse, "mart_dynamics", mart)
+    [file] = Path(str(warehouse.root), clustered.folders[0]).glob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups == 500_000 // ROW_GROUP_ROWS
+    scanned = [rows_scanned(warehouse.read(draft).where("activity_key = 500")) for draft in (plain, clustered)]
+    assert scanned[0] == 500_000 and scanned[1] <= 40_000
