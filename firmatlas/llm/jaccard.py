@@ -46,6 +46,7 @@ def similarity_classes(
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
     Words are split at ASCII white space, with A-Z in lower case. A text of fewer words is one shingle; a null or
     blank one has none and links with nothing. Ids are settled by ``one_per_id``, and other columns are ignored.
+    A very long text counts with all its shingles, which must fit in one task. An empty table gives no rows.
     """
     with Steps(documents.sparkSession) as steps:
         join = _Join(documents, width, threshold, tile_seats, steps)

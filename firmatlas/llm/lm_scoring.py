@@ -65,6 +65,7 @@ def score_texts(documents: DataFrame, held_out: Column | None = None, settings=M
     text's log10 probability as ``base_score`` under add-one word frequencies and as ``score`` under the model.
     A null or empty text is its end token alone. Null and repeated ids pass through, a repeated row is learned
     again, other columns are ignored, and without training rows the scores are those of the untrained model.
+    A very long text is scored to its last token, and an empty table gives no rows.
     """
     held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = documents.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))

@@ -150,6 +150,7 @@ def lasso_logistic(indicators: np.ndarray, labels: np.ndarray, penalty: float) -
 def score_quality(documents: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
     """``doc_id`` and a ``score`` between 0 and 1 for every row, null and empty texts included.
 
-    Null and repeated ids pass through, other columns are ignored, and an empty table gives no rows.
+    Null and repeated ids pass through, other columns are ignored, and an empty table gives no rows. The statistics
+    of a very long text cover all of it.
     """
     return text_statistics(documents).select("doc_id", ensemble.score().alias("score"))

@@ -91,7 +91,10 @@ def window_minima(hashes: Column, window: int) -> Column:
 
 
 def fingerprints(documents: DataFrame, k: int = 5, window: int = 8, token: str = WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row. Null and repeated ids pass through; other columns are ignored."""
+    """``doc_id`` and ``fingerprint`` of every row, from its whole text however long that is.
+
+    Null and repeated ids pass through, other columns are ignored, and an empty table gives no rows.
+    """
     return texts_of(documents).select("doc_id", winnow(F.col("text"), k, window, token).alias("fingerprint"))
 
 

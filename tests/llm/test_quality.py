@@ -51,6 +51,31 @@ def test_a_few_rules_tell_unseen_junk_from_good_text(spark, ensemble):
     assert 0 < len(ensemble.weights) == str(ensemble).count(" if ") < 15
 
 
+def test_scores_match_statistics_and_rules_in_plain_python(spark, ensemble):
+    def plain_score(text: str) -> float:
+        words, lines = text.split(), text.split("\n")
+        values = {
+            "n_words": len(words),
+            "word_length": len(text) / len(words),
+            "line_words": len(words) / len(lines),
+            "word_variety": np.log(len(set(words)) + 2) / np.log(len(words) + 2),
+            "repeated_lines": 1 - len(set(lines)) / len(lines),
+            "finished_lines": np.mean([line.endswith(".") for line in lines]),
+            "capitals": np.mean([own.isupper() for own in text]),
+            "digits": np.mean([own.isdigit() for own in text]),
+            "pauses": np.mean([own in ".," for own in text]),
+            "symbols": np.mean([not own.isalnum() and own not in " .,\n" for own in text]),
+        }
+        odds = ensemble.intercept
+        for rule, weight in ensemble.weights.items():
+            odds += weight * all((values[name] > threshold) == above for name, above, threshold in rule)
+        return 1 / (1 + np.exp(-odds))
+
+    texts = {number: text.replace("st ", "st, 1.\n", number % 4) for number, text, _ in graded(range(500, 560))}
+    scores = dict(score_quality(frame(spark, texts.items()), ensemble).collect())
+    assert scores == pytest.approx({number: plain_score(text) for number, text in texts.items()})
+
+
 def test_the_compiled_rules_score_odd_rows_as_the_rules_say(spark, ensemble):
     def by_hand(row):
         met = (w for rule, w in ensemble.weights.items() if all(part.holds(row[part.statistic]) for part in rule))
