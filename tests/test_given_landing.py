@@ -37,6 +37,14 @@ def latest_files(path: Path) -> dict[tuple[str, str], dict]:
     return {(row["mes"], row["nome"]): row for row in rows}
 
 
+def stamped(member: str) -> dt.date | None:
+    stamp = re.search(r"\.D([0-9]{5})\.", f".{member}.")
+    try:
+        return stamp and dt.date.fromisoformat(f"202{stamp[1]}")
+    except ValueError:
+        return None
+
+
 def unpacked(folder: Path, month: str) -> dict[str, list[dict]]:
     """The month's registry, and the directories of towns and activities as they then stood."""
     tables = {name: [] for name in (*REGISTRY_TABLES, "dominios", "municipio_ano")}
@@ -44,9 +52,7 @@ def unpacked(folder: Path, month: str) -> dict[str, list[dict]]:
         if own == month and (entity := entity_of(name)) in ENTITY_FIELDS and name[0].isupper():
             archive = zipfile.ZipFile(io.BytesIO(file["conteudo"]))
             [member] = archive.namelist()
-            stamp = re.search(r"\.D([0-9]{5})\.", f".{member}.")
-            extracted = stamp and dt.date.fromisoformat(f"202{stamp[1]}")
-            lineage = {"mes_referencia": month, "data_referencia": extracted, "ingerido_em": file["recebido_em"]}
+            lineage = {"mes_referencia": month, "data_referencia": stamped(member), "ingerido_em": file["recebido_em"]}
             tables["dominios" if entity in CODE_WIDTHS else entity] += [
                 dict(zip(ENTITY_FIELDS[entity], fields), entidade=entity, **lineage)
                 for fields in map(read_fields, read_records(archive.read(member).decode("latin-1")))

@@ -1,7 +1,9 @@
 """The summary series and the site history as months arrive early, late, twice or broken."""
 
 import logging
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +14,7 @@ from firmatlas.jobs.load_records import QUARANTINE
 from firmatlas.jobs.site_history import merge_arrived_months
 from firmatlas.registry import SUMMARY_TABLE, Directories
 from firmatlas.sources.deliveries import stored_records
-from firmatlas.sources.schemas import SOURCE_SCHEMAS
+from firmatlas.sources.schemas import REGISTRY_TABLES, SOURCE_SCHEMAS
 from tests.comparison import assert_matches_statement
 from tests.small_market import AUGUST, SEPTEMBER, delivered_records
 from tests.support import Stopped, bag, frame, reopened, stop_at_publication
@@ -111,4 +113,5 @@ def test_expired_folders_of_earlier_runs_are_reported(warehouse, market, caplog)
     series.import_history(warehouse, market)
     with caplog.at_level(logging.WARNING, "firmatlas"):
         assert series.expire_raw_months(reopened(warehouse), kept=1) == [AUGUST]
-    assert caplog.text.count(f"mes_referencia={AUGUST}") == 3
+    [folder] = re.findall(rf"\S+/mes_referencia={AUGUST}", caplog.text)
+    assert {entry.name for entry in Path(folder).iterdir()} == {f"entity={name}" for name in REGISTRY_TABLES}
