@@ -38,9 +38,10 @@ def latest_files(path: Path) -> dict[tuple[str, str], dict]:
 
 
 def stamped(member: str) -> dt.date | None:
+    """The landed months are of 2026, so a year that ends in a higher digit lies in the decade before."""
     stamp = re.search(r"\.D([0-9]{5})\.", f".{member}.")
     try:
-        return stamp and dt.date.fromisoformat(f"202{stamp[1]}")
+        return stamp and dt.date.fromisoformat(("202" if stamp[1] < "7" else "201") + stamp[1])
     except ValueError:
         return None
 
