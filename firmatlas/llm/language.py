@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import GOLDEN, as_lists, as_structs, changes, offsets_of, owners, ranges, run_offsets, sums
+from firmatlas.llm.arrays import GOLDEN, as_lists, as_structs, changes, offsets_of, owners, run_offsets, sums
+from firmatlas.llm.decoding import viterbi
 from firmatlas.llm.documents import one_per_id, per_document, texts_of
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, slices, stored
 from firmatlas.llm.words import Texts, Words
@@ -114,7 +115,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, switch_
     share of the letters, times the probability of the language given those spans; letters in a script of no
     known language count against it. A null text, a text without a letter, and any text under profiles without
     languages get ``und``, 0 and no spans. Null and repeated ids pass through, other columns are ignored, and an
-    empty table gives no rows. A very long text is decoded whole, in one task, with a score per word and language.
+    empty table gives no rows. A very long text is decoded exactly, in one task, with a score per word and language.
     """
     texts = texts_of(documents)
     if not profiles.languages:
@@ -141,39 +142,6 @@ def keep_languages(
     return documents.join(per_document(stored(rejected)), "doc_id", "left_anti")
 
 
-def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
-    """The state of each row on the best path through each list of rows, if a change of state costs ``penalty``.
-
-    All lists advance together, the longest first, so the rows of one step lie side by side.
-    """
-    lengths = np.diff(offsets)
-    lanes = np.argsort(-lengths, kind="stable")
-    running = np.searchsorted(-lengths[lanes], -np.arange(lengths.max(initial=0)))
-    rows = offsets[lanes][ranges(0, running)] + owners(running)
-    steps = [
-        (slice(before, before + count), slice(start, start + count))
-        for before, start, count in zip(*(part.tolist() for part in _step_bounds(running)))
-    ]
-    # Each state's best total, less that of the best state one step earlier.
-    totals = np.ascontiguousarray(scores[rows].T)
-    for before, now in steps:
-        earlier = totals[:, before]
-        totals[:, now] += np.maximum(earlier - np.maximum.reduce(earlier), -penalty)
-    path = totals.argmax(axis=0)
-    stays = (totals >= totals.max(axis=0) - penalty).T.ravel()
-    cells = np.arange(len(rows)) * scores.shape[1]
-    for before, now in reversed(steps):
-        np.copyto(path[before], path[now], where=stays[cells[before] + path[now]])
-    states = np.empty_like(path)
-    states[rows] = path
-    return states
-
-
-def _step_bounds(running: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    starts = offsets_of(running)
-    return starts[:-2], starts[1:-1], running[1:]
-
-
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per code point: its lower case, its script (0 unless it is a letter or mark), and whether it is a letter."""

@@ -8,7 +8,8 @@ import pytest
 
 from firmatlas.llm import queries
 from firmatlas.llm.arrays import offsets_of
-from firmatlas.llm.language import identify_languages, keep_languages, learn_languages, viterbi
+from firmatlas.llm.decoding import viterbi
+from firmatlas.llm.language import identify_languages, keep_languages, learn_languages
 from tests.llm.corpus import SYLLABLES, frame, odd_rows, prose
 
 
@@ -22,7 +23,8 @@ def labelled(spark, profiles, *texts):
     return sorted(identify_languages(frame(spark, enumerate(texts)), profiles).collect())
 
 
-def test_viterbi_finds_a_best_path():
+@pytest.mark.parametrize("chunk", [1, 2, 3, 5, 1024])
+def test_viterbi_finds_a_best_path(chunk):
     offsets = offsets_of(np.array([3, 0, 6, 1, 6, 5, 0]))
 
     def total(scores, path):
@@ -30,12 +32,19 @@ def test_viterbi_finds_a_best_path():
 
     for seed in range(5):
         scores = np.random.default_rng(seed).normal(size=(offsets[-1], 3))
-        paths = np.split(viterbi(scores, offsets, 0.7), offsets[1:-1])
+        paths = np.split(viterbi(scores, offsets, 0.7, chunk), offsets[1:-1])
         for own, path in zip(np.split(scores, offsets[1:-1]), paths):
             best = max(total(own, other) for other in product(range(3), repeat=len(own)))
             assert total(own, path) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("states, penalty", [(1, 2.0), (4, 0.0), (4, 3.0), (4, 500.0), (70, 3.0)])
+def test_chunks_do_not_change_the_path_through_long_lists(states, penalty):
+    offsets = offsets_of(np.array([3000, 0, 64, 65, 7, 128, 1001]))
+    scores = np.random.default_rng(states).normal(size=(offsets[-1], states))
+    assert np.array_equal(viterbi(scores, offsets, penalty, chunk=64), viterbi(scores, offsets, penalty, chunk=3000))
+
+
 def test_only_labels_with_letters_are_learned(profiles):
     assert profiles.languages == ["aa", "bb", "cc"]
 
