@@ -6,7 +6,8 @@
 3. The others also index their one-deletion neighbourhoods, and allocate their units by the lengths of the lists.
 4. Each probed list has a *pivot*, its most typical member. Lists of like length with one pivot form a *circle*,
    in which a set is seated once, however many of the lists it probes or is posted in.
-5. Probers meet the members of their circles in tiles of bounded size. Pairs that pass a lossless bitmap filter
+5. A crowded circle is divided into parts by the tokens outside its common core (see ``crowds``).
+6. Probers meet the members of their parts in tiles of bounded size. Pairs that pass a lossless bitmap filter
    are verified on the words themselves.
 
 For classes, the probers are first verified against their pivots, and pairs that are then already connected are
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_byte_strings, as_lists, as_structs, offsets_of, owners, struct_lists, sums
 from firmatlas.llm.components import connected_components
+from firmatlas.llm.crowds import CIRCLE, PART, with_parts
 from firmatlas.llm.documents import one_per_id, per_document, texts_of
 from firmatlas.llm.pigeonhole import BAND, DELETION, EMPTY, Partitioning, TokenSets, allocate, shingles
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
@@ -35,7 +37,6 @@ TILE_SEATS = 1024
 
 _TILE_BYTES = 4 << 20
 _ALLOCATED_KEYS = 1 << 16
-_CIRCLE = ["pivot", "band", "scale"]
 
 
 def similarity_classes(
@@ -116,14 +117,17 @@ class _Join:
         """
         classed = self.seats.join(stars, F.expr("id = high"), "left").withColumn("low", F.coalesce("low", "id"))
         seats = classed.join(self.steps.store(stars.groupBy("low").count()), "low", "left").selectExpr(
-            *_CIRCLE, "id", "probes > 0 AS probes", "posted", "struct(coalesce(count, 0) AS others, low) AS rank"
+            *CIRCLE, "id", "probes > 0 AS probes", "posted", "struct(coalesce(count, 0) AS others, low) AS rank"
         )
         extremes = F.expr("min(rank) FILTER (WHERE probes) AS least"), F.expr("max(rank) FILTER (WHERE posted) AS most")
-        contested = seats.join(self.steps.store(seats.groupBy(_CIRCLE).agg(*extremes).where("least < most")), _CIRCLE)
+        contested = seats.join(self.steps.store(seats.groupBy(CIRCLE).agg(*extremes).where("least < most")), CIRCLE)
         roles = {"probes": F.expr("probes AND rank < most"), "posted": F.expr("posted AND rank > least")}
         sketches = self._mapped(self.texts, _sketch_sets, "id long, band int, size long, sketch binary")
         live = contested.withColumns(roles).where("probes OR posted").join(sketches, ["id", "band"])
-        tiles = _tiles(self.steps.store(live.drop("least", "most")), self.tile_seats, self.steps)
+        live = self.steps.store(live.drop("least", "most"))
+        sets = self._mapped(self.texts, _list_tokens, "id long, tokens array<long>")
+        parts = with_parts(live, sets, self.scheme.threshold, self.tile_seats, self.steps)
+        tiles = _tiles(parts, self.tile_seats, self.steps)
         return map_partitions(tiles, partial(_filter_pairs, self.scheme), "low long, high long")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
@@ -187,25 +191,25 @@ def _seats(roles: DataFrame, steps: Steps) -> DataFrame:
     )
     probed = steps.store(lists.where("probed").withColumn("band", F.expr(f"int(key & {BAND})")))
     seated = roles.join(probed.hint("shuffle_hash"), "key")
-    return seated.groupBy(*_CIRCLE, "pivot_weight", "id").agg(
+    return seated.groupBy(*CIRCLE, "pivot_weight", "id").agg(
         F.count_if("probes").alias("probes"), F.bool_or("posted").alias("posted")
     )
 
 
 def _tiles(seats: DataFrame, tile_seats: int, steps: Steps) -> DataFrame:
-    """Cut each circle into a grid, so that every prober meets every member in one tile of bounded size."""
+    """Cut each part of a circle into a grid, so that every prober meets every member in one tile of bounded size."""
     share = f"greatest(1 / {tile_seats}, length(sketch) / {_TILE_BYTES})"
-    grids = seats.groupBy(_CIRCLE).agg(
+    grids = seats.groupBy(PART).agg(
         F.expr(f"ceil(sum({share}) FILTER (WHERE probes)) AS height"),
         F.expr(f"ceil(sum({share}) FILTER (WHERE posted)) AS breadth"),
     )
     own_row = "transform(sequence(0, breadth - 1), x -> (pmod(xxhash64(id), height) AS y, x AS x, true))"
     own_column = "transform(sequence(0, height - 1), y -> (y AS y, pmod(xxhash64(id), breadth) AS x, false))"
     places = f"inline(if(probes, {own_row}, array()) || if(posted, {own_column}, array())) AS (y, x, probing)"
-    placed = seats.join(steps.store(grids), _CIRCLE).selectExpr("*", places)
+    placed = seats.join(steps.store(grids), PART).selectExpr("*", places)
     listed = F.expr("collect_list(struct(id, size, rank.others, rank.low, sketch, probing)) AS seats")
     # Left to itself, Spark would keep a circle's tiles in the one task that joined them to their grid.
-    return placed.repartition(*_CIRCLE, "y", "x").groupBy(*_CIRCLE, "y", "x").agg(listed).select("seats")
+    return placed.repartition(*PART, "y", "x").groupBy(*PART, "y", "x").agg(listed).select("seats")
 
 
 def _describe_sets(scheme: Partitioning, width: int, rows: pa.RecordBatch) -> Columns:
@@ -229,6 +233,11 @@ def _index_subsets(scheme: Partitioning, width: int, rows: pa.RecordBatch) -> Co
     return {"id": rows["id"].take(row[member[filled]]), "key": key[filled]}
 
 
+def _list_tokens(scheme: Partitioning, width: int, rows: pa.RecordBatch) -> Columns:
+    sets = TokenSets.of_shingles(rows["text"], width)
+    return {"id": rows["id"], "tokens": as_lists(sets.tokens.view(np.int64), offsets_of(sets.sizes))}
+
+
 def _banded_sets(rows: pa.RecordBatch, width: int) -> tuple[pa.Array, TokenSets, np.ndarray]:
     counts, bands = struct_lists(rows["bands"])
     row = owners(counts)

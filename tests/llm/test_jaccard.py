@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import pytest
 
 from firmatlas.llm import queries
 from firmatlas.llm.components import connected_components
+from firmatlas.llm.crowds import with_parts
 from firmatlas.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from firmatlas.llm.pigeonhole import allocate
 from firmatlas.llm.runtime import Steps
@@ -76,6 +78,32 @@ def test_no_link_is_lost(spark, width, threshold):
     assert sorted(pairs.collect()) == sorted(expected)
 
 
+def parts_of_one_circle(spark, sets: list[set[int]]) -> dict[int, set[int]]:
+    table = spark.createDataFrame([(own, [*tokens]) for own, tokens in enumerate(sets)], "id long, tokens array<long>")
+    seats = table.selectExpr("0L AS pivot", "7 AS band", "2 AS scale", "id", "true AS probes", "true AS posted")
+    parts = defaultdict(set)
+    with Steps(spark) as steps:
+        for seat in with_parts(steps.store(seats), table, Fraction(9, 10), 8, steps).collect():
+            parts[seat.id].add(seat.part)
+    return parts
+
+
+def test_a_crowd_is_divided_without_parting_any_similar_pair(spark):
+    draw, template = random.Random(0), range(1, 101)
+    fillings = [set(range(start, start + draw.randint(2, 7))) for start in range(1000, 1800, 10)]
+    gaps = [set(draw.sample(template, draw.randint(0, 6))) for _ in range(60)]
+    sets = [set(template).union(*draw.sample(fillings, draw.randint(1, 2))) - draw.choice(gaps) for _ in range(400)]
+    parts, pairs = parts_of_one_circle(spark, sets), [*combinations(range(len(sets)), 2)]
+    similar = {(a, b) for a, b in pairs if 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])}
+    meeting = {(a, b) for a, b in pairs if parts[a] & parts[b]}
+    assert len(similar) > 500 and similar <= meeting and len(meeting) < len(pairs) / 2
+
+
+def test_sets_with_only_a_template_in_common_never_meet(spark):
+    sets = [{*range(1, 91), *range(start, start + 10)} for start in range(1000, 4000, 10)]
+    assert parts_of_one_circle(spark, [*sets, sets[5] - {1}]).keys() == {5, len(sets)}
+
+
 def test_the_first_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     documents = frame(spark, [(3, text), (2, edited(text, 1, 1)), (4, text), (5, ""), (6, ""), (7, prose(2, 200))])
