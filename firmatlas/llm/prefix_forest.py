@@ -71,6 +71,7 @@ class BlockTrie:
 
     Nodes that reach into the block before (``continued``) or after (``continues``) have a share in several blocks.
     The shares add up: a child or a leaf is counted by one block only, and a border's edge by the block after it.
+    A node's members in this block are the paths from ``low`` up to ``high``.
     """
 
     paths: Texts
@@ -80,6 +81,8 @@ class BlockTrie:
     continues: np.ndarray
     figures: dict[str, np.ndarray]
     last_nodes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, paths: Texts, before: int, after: int) -> "BlockTrie":
@@ -113,7 +116,13 @@ class BlockTrie:
         }
         parent = np.where(depth == top[entry], last[above[entry]], np.arange(len(entry)) - 1)
         last_nodes = np.where(chain_sizes > 0, last, last[above])[: len(ids)]
-        return cls(paths, depth, parent, continued, continues, figures, last_nodes)
+        return cls(paths, depth, parent, continued, continues, figures, last_nodes, low, high)
+
+    def add_subtrees(self, children: np.ndarray, leaves: np.ndarray, saved_tokens: np.ndarray) -> None:
+        """Count in what hangs below the end of each path: children for its last node, the rest for all its nodes."""
+        np.add.at(self.figures["n_children"], self.last_nodes, children)
+        for name, totals in (("n_leaves", offsets_of(leaves)), ("saved_tokens", offsets_of(saved_tokens))):
+            self.figures[name] += totals[self.high] - totals[self.low]
 
     def border_nodes(self) -> tuple[np.ndarray, list[bytes]]:
         """The nodes that other blocks have a share in, and the digest of each one's prefix, by which they know it."""

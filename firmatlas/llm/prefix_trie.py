@@ -6,6 +6,10 @@
 3. Each block builds its forest by union-find over its neighbours' common prefixes (``prefix_forest``).
 4. A forest is contracted to the nodes that reach across its borders, and these are merged with their other parts.
 5. Each block writes its nodes, with the merged figures in place of its own.
+
+No row holds more than one *storey* of turns. A longer conversation is cut into pieces, and each later piece starts
+with an *anchor*: a wordless turn whose digest stands for all turns before it. The same steps then build the subtrees
+below all anchors at once, first to learn their totals and then with the totals of the deeper ones added.
 """
 
 import hashlib
@@ -20,16 +24,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmatlas.llm.arrays import as_lists, offsets_of, struct_lists
+from firmatlas.llm.numbering import split_by_size, with_place
 from firmatlas.llm.prefix_forest import NO_NEIGHBOUR, BlockTrie, common_prefixes
 from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
 from firmatlas.llm.words import Texts
 from firmatlas.sources.storage import WIDE_ROWS
 
 BLOCK_BYTES = 1 << 20
+STOREY_TURNS = 4096
 DIGESTS_AT_ONCE = 10_000
 SUMMED = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 NODE_COLUMNS = ("conv_id", "depth", "parent_conv_id", *SUMMED)
 
+_PATH = "unhex(array_join(transform(sort_array(collect_list(step)), own -> hex(own.code)), '')) AS path"
+# A piece's ``storey``: the number of turns above it, and what the deeper storeys add to the figures of its nodes.
+_STOREY = "struct(start, children, leaves, saved_tokens) AS storey"
+_NOTHING_BELOW = ("0L AS children", "0L AS leaves", "0L AS saved_tokens")
+
 
 class PrefixTrie(NamedTuple):
     """A node is named by its ``depth`` and by ``conv_id``, the smallest of the conversations that start with it.
@@ -45,24 +56,28 @@ class PrefixTrie(NamedTuple):
 
 
 def build_prefix_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, block_bytes: int = BLOCK_BYTES
+    turns: DataFrame, conv_ids: DataFrame | None = None, block_bytes: int = BLOCK_BYTES, storey: int = STOREY_TURNS
 ) -> PrefixTrie:
     """The trie of the rows ``conv_id``, ``turn``, ``role``, ``text``. ``conv_ids`` may add turnless conversations.
 
     Turns are equal if role and text are, by a 128-bit digest; a null role or text is empty. They follow each other
     by ``turn``, null first. Rows that tie are all turns, in the order of their digests, so a repeated row is a repeated
     turn. Rows without a ``conv_id`` are left out, and other columns ignored. Without conversations there is not even a
-    root. A text of any length takes 20 bytes of its conversation's path, which is the most that must fit in one row.
+    root. A text of any length takes 20 bytes of a path, and a conversation of any length spreads over many tasks.
+    Neither ``block_bytes`` nor ``storey``, the most turns in one row, changes the result.
     """
     with Steps(turns.sparkSession) as steps:
-        ordered = _paths(turns, conv_ids).repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-        packed = map_slices(ordered, _pack_block, "ids array<long>, paths array<binary>", "path", block_bytes)
-        placed = ("spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
-        rims = ("paths[0] AS first_path", "element_at(paths, -1) AS last_path")
-        blocks = _with_neighbours(steps.store(packed.selectExpr("*", *placed, *rims), WIDE_ROWS))
-        merged = _merged_borders(blocks, steps).hint("shuffle_hash")
-        schema = f"{_longs(*NODE_COLUMNS, 'block')}, continued boolean, ids array<long>"
-        rows = stored(map_partitions(blocks.join(merged, "block", "left"), _write_nodes, schema))
+        short, long = split_by_size(_coded_turns(turns), "conv_id", storey, steps)
+        if conv_ids is not None:
+            listed = conv_ids.select(F.col("conv_id").cast("long")).where("conv_id IS NOT NULL")
+            short = short.unionByName(listed, allowMissingColumns=True)
+        paths = short.groupBy("conv_id").agg(F.expr(_PATH)).selectExpr("*", "0L AS start", *_NOTHING_BELOW)
+        if long is None:
+            rows = _node_rows(paths, block_bytes, steps)
+        else:
+            rows = _rows_of_all_storeys(paths, _pieces(long, storey, steps), block_bytes, steps)
+        # A full piece is always followed by another, so no conversation ends with it.
+        rows = stored(rows.withColumn("ids", F.expr(f"if(depth < start + {storey}, ids, array())")))
     ends = rows.where("size(ids) > 0").select("conv_id", "depth", "block", "ids")
     return PrefixTrie(rows.where("NOT continued").select(*NODE_COLUMNS), ends)
 
@@ -74,21 +89,70 @@ def end_digests(ends: DataFrame) -> DataFrame:
     return map_partitions(ordered.drop("block"), _hash_ends, "conv_id long, depth long, ends_sha256 string")
 
 
-def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+def _coded_turns(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     digest = F.sha2(F.concat(F.length(role).cast("string"), F.lit(":"), role, text), 256).substr(1, 32)
     words = F.lpad(F.hex(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++"))), 8, "0")
-    conv_id = F.col("conv_id").cast("long")
-    rows = turns.select(conv_id, F.struct("turn", F.unhex(F.concat(digest, words)).alias("code")).alias("step"))
-    if conv_ids is not None:
-        rows = rows.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    path = "unhex(array_join(transform(sort_array(collect_list(step)), own -> hex(own.code)), '')) AS path"
-    return rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.expr(path))
+    step = F.struct("turn", F.unhex(F.concat(digest, words)).alias("code"))
+    return turns.select(F.col("conv_id").cast("long"), step.alias("step")).where("conv_id IS NOT NULL")
+
+
+def _pieces(turns: DataFrame, storey: int, steps: Steps) -> DataFrame:
+    """Each conversation's ``path`` from every ``start`` of a storey. Its last piece is never full, and may be empty."""
+    placed = with_place(turns, "conv_id", ["step.turn", "step.code"], steps)
+    cut = placed.groupBy("conv_id", F.expr(f"place - place % {storey} AS start"))
+    pieces = steps.store(cut.agg(F.expr(_PATH), F.expr(f"count(*) = {storey} AS is_full")), WIDE_ROWS)
+    # The window sees one digest for each piece, and no path.
+    digests = pieces.where("is_full").selectExpr(
+        "conv_id", f"start + {storey} AS start", "sha2(binary(string(start)) || path, 256) AS digest"
+    )
+    halves = (f"bit_xor(bigint(conv(substr(digest, {first}, 16), 16, -10)))" for first in (1, 17))
+    anchor = " || ".join(f"lpad(hex({half} OVER (PARTITION BY conv_id ORDER BY start)), 16, '0')" for half in halves)
+    anchors = digests.selectExpr("conv_id", "start", f"unhex({anchor} || '00000000') AS anchor")
+    path = "coalesce(anchor, X'') || coalesce(path, X'') AS path"
+    anchored = pieces.join(anchors, ["conv_id", "start"], "full").selectExpr("conv_id", "start", path)
+    return steps.store(anchored, WIDE_ROWS)
+
+
+def _rows_of_all_storeys(short_paths: DataFrame, pieces: DataFrame, block_bytes: int, steps: Steps) -> DataFrame:
+    """``_node_rows`` where some conversations come in pieces. An anchor continues the last node of the storey above."""
+    alone = _node_rows(pieces.where("start > 0").selectExpr("*", *_NOTHING_BELOW), block_bytes, steps)
+    # The smallest member of an anchor carries its totals upwards. The node above has counted one leaf already.
+    totals = alone.where("depth = 1 AND NOT continued").select("conv_id", "start", *SUMMED)
+    upwards = "PARTITION BY conv_id ORDER BY start DESC"
+    deeper = f"OVER ({upwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    below = totals.join(pieces.drop("path"), ["conv_id", "start"], "right").selectExpr(
+        "conv_id",
+        "start",
+        f"coalesce(lag(n_children) OVER ({upwards}), 0) AS children",
+        f"coalesce(sum(n_leaves - 1) {deeper}, 0) AS leaves",
+        f"coalesce(sum(saved_tokens) {deeper}, 0) AS saved_tokens",
+    )
+    pieces = steps.store(pieces.join(steps.store(below), ["conv_id", "start"]), WIDE_ROWS)
+    heads = pieces.where("start = 0")
+    top = _node_rows(short_paths.join(heads, "conv_id", "left_anti").unionByName(heads), block_bytes, steps)
+    lower = _node_rows(pieces.where("start > 0"), block_bytes, steps).where("depth > 0")
+    in_whole_trie = {"continued": F.expr("continued OR depth = 1"), "depth": F.expr("start + depth - 1")}
+    return top.unionByName(lower.withColumns(in_whole_trie))
+
+
+def _node_rows(pieces: DataFrame, block_bytes: int, steps: Steps) -> DataFrame:
+    """Steps 2 to 5: a row for each node and block that has members of it, with the ``ids`` that end there."""
+    paths = pieces.selectExpr("conv_id", "path", _STOREY)
+    ordered = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    lists = f"ids array<long>, paths array<binary>, storeys array<{paths.schema['storey'].dataType.simpleString()}>"
+    packed = map_slices(ordered, _pack_block, lists, "path", block_bytes)
+    placed = ("spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+    rims = ("paths[0] AS first_path", "element_at(paths, -1) AS last_path")
+    blocks = _with_neighbours(steps.store(packed.selectExpr("*", *placed, *rims), WIDE_ROWS))
+    merged = _merged_borders(blocks, steps).hint("shuffle_hash")
+    schema = f"{_longs(*NODE_COLUMNS, 'start', 'block')}, continued boolean, ids array<long>"
+    return map_partitions(blocks.join(merged, "block", "left"), _write_nodes, schema)
 
 
 def _pack_block(batch: pa.RecordBatch) -> Columns:
-    as_one_row = partial(as_lists, offsets=np.array([0, batch.num_rows]))
-    return {"ids": as_one_row(batch["conv_id"]), "paths": as_one_row(batch["path"])}
+    sources = {"ids": "conv_id", "paths": "path", "storeys": "storey"}
+    return {name: as_lists(batch[source], np.array([0, batch.num_rows])) for name, source in sources.items()}
 
 
 def _with_neighbours(blocks: DataFrame) -> DataFrame:
@@ -101,7 +165,7 @@ def _with_neighbours(blocks: DataFrame) -> DataFrame:
         struct(serial + shift + 1 AS block, last_path AS before, binary(NULL) AS after),
         struct(serial + shift - 1 AS block, binary(NULL) AS before, first_path AS after)))"""
     neighbours = numbered.selectExpr(rims).groupBy("block").agg(*(F.max(own).alias(own) for own in ("before", "after")))
-    contents = numbered.selectExpr("serial + shift AS block", "ids", "paths")
+    contents = numbered.selectExpr("serial + shift AS block", "ids", "paths", "storeys")
     return contents.join(neighbours.hint("shuffle_hash"), "block", "left")
 
 
@@ -124,7 +188,9 @@ def _block_tries(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
         for row in (batch.slice(index, 1) for index in range(batch.num_rows)):
             ids, paths = row["ids"].flatten().to_numpy(), row["paths"].flatten()
             before, after = shared(paths[:1], row["before"]), shared(paths[-1:], row["after"])
-            yield row, ids, BlockTrie.of(ids, Texts.of(paths), before, after)
+            trie, (_, below) = BlockTrie.of(ids, Texts.of(paths), before, after), struct_lists(row["storeys"])
+            trie.add_subtrees(below["children"], below["leaves"], below["saved_tokens"])
+            yield row, ids, trie
 
 
 def _contract(batches: Batches) -> Iterator[Columns]:
@@ -145,6 +211,7 @@ def _write_nodes(batches: Batches) -> Iterator[Columns]:
             **trie.figures,
             "depth": trie.depth,
             "parent_conv_id": pa.array(trie.figures["conv_id"][trie.parent], mask=trie.depth == 0),
+            "start": row["storeys"].flatten().field("start").take(trie.low),
             "block": pa.repeat(row["block"][0], len(trie.depth)),
             "continued": trie.continued,
             "ids": as_lists(ids[np.argsort(trie.last_nodes, kind="stable")], offsets_of(ending)),

@@ -10,9 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from firmatlas.llm.numbering import with_place
 from firmatlas.llm.prefix_forest import MergeForest
 from firmatlas.llm.prefix_trie import build_prefix_trie, end_digests
 from firmatlas.llm.queries import trie_report
+from firmatlas.llm.runtime import Steps
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -45,6 +47,11 @@ def slow_trie(conversations: dict[int, list]) -> list[tuple]:
     return sorted(nodes)
 
 
+def collected(nodes, ends) -> list[tuple]:
+    digests, of_none = {row[:2]: row.ends_sha256 for row in end_digests(ends).collect()}, hashlib.sha256().hexdigest()
+    return sorted((*node, digests.get(node[:2], of_none)) for node in nodes.collect())
+
+
 def branching_conversations(count: int) -> dict[int, list]:
     """Few different turns, so that there are copies, prefixes of each other and branches at every depth."""
     draw = random.Random(count)
@@ -77,14 +84,34 @@ def test_the_trie_is_the_same_however_it_is_cut_into_blocks(spark, setting, bloc
     conversations = branching_conversations(400)
     ids = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id long")
     nodes, ends = build_prefix_trie(turn_table(spark, as_rows(conversations)), ids, block_bytes)
-    digests, of_none = {row[:2]: row.ends_sha256 for row in end_digests(ends).collect()}, hashlib.sha256().hexdigest()
-    assert sorted((*node, digests.get(node[:2], of_none)) for node in nodes.collect()) == slow_trie(conversations)
+    assert collected(nodes, ends) == slow_trie(conversations)
     pieces = [row.ids for row in ends.collect()]
     assert sorted(sum(pieces, [])) == sorted(conversations)
     # A third of the conversations are copies of one, and no row holds them all.
     assert max(map(len, pieces)) < 200
 
 
+@pytest.mark.parametrize("storey, block_bytes", [(1, 1 << 20), (3, 500)])
+def test_the_trie_is_the_same_however_conversations_are_cut_into_storeys(spark, setting, storey, block_bytes):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    conversations = branching_conversations(300)
+    # One conversation has a third of all turns, and two others follow it for a while.
+    endless = [("user", "one")] * 4 + [("user", f"and {number % 7}") for number in range(900)]
+    conversations |= {-90: endless[:60], -70: endless, -80: endless[:100] + [("user", "enough")]}
+    ids = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id long")
+    trie = build_prefix_trie(turn_table(spark, as_rows(conversations)), ids, block_bytes, storey)
+    assert collected(*trie) == slow_trie(conversations)
+
+
+def test_a_group_is_numbered_across_partitions(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, id % 4, 9) AS owner", "nullif(id * 7 % 200, 0) AS value")
+    with Steps(spark) as steps:
+        found = with_place(rows, "owner", ["value"], steps).collect()
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY value) - 1").collect()
+    assert len(found) == 900 and set(found) == set(expected)
+
+
 def test_odd_turns(spark):
     long_text, long_talk = "word " * 4_000_000, [("user", str(number)) for number in range(1500)]
     conversations = {
