@@ -1,14 +1,17 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from firmatlas.llm import queries
+from firmatlas.llm import lm_scoring, queries
 from firmatlas.llm.lm_scoring import ModelSettings, score_texts
 from firmatlas.llm.log_bilinear import LogBilinear
+from firmatlas.llm.words import Texts
 from tests.llm.corpus import frame, odd_rows, prose
 
 
@@ -60,6 +63,37 @@ def test_counts_and_base_scores_are_exact_on_odd_rows(spark):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def test_scores_are_those_of_a_softmax_for_every_token(spark, monkeypatch):
+    # Fixed weights for 5 listed tokens and 3 spelling classes stand in for the training.
+    draw = np.random.default_rng(3)
+    vectors, matrices, targets = (draw.normal(0, 0.7, shape) for shape in [(8, 2), (2, 2, 2), (8, 3)])
+    state = np.tile(np.concatenate([vectors, matrices, targets], axis=None), 2)
+    monkeypatch.setattr(lm_scoring, "_trained", lambda own, *_: replace(own, network=own.network.with_state(state)))
+
+    texts = [None, "Unseen WORDS", *(prose(number, 3 * number) for number in range(20))]
+    tokens = [[*(text or "").encode().lower().split(), b""] for text in texts]
+    counts = Counter(token for own in tokens[2:] for token in own)
+    listed = sorted(counts, key=lambda token: (token != b"", -counts[token], token))[:5]
+
+    def unit(token: bytes) -> int:
+        return listed.index(token) if token in listed else 5 + int(Texts.of(pa.array([token[-2:]])).hashes()[0]) % 3
+
+    places = Counter()
+    for token, count in counts.items():
+        places[unit(token)] += count + 1
+
+    def log_probability(token: bytes, last: bytes, last_but_one: bytes) -> float:
+        predicted = vectors[unit(last)] @ matrices[0] + vectors[unit(last_but_one)] @ matrices[1]
+        odds = [math.exp(predicted @ target[:2] + target[2]) for target in targets]
+        within_unit = 1 if token in listed else (counts[token] + 1) / (places[unit(token)] + 1)
+        return math.log10(odds[unit(token)] / sum(odds) * within_unit)
+
+    settings = ModelSettings(frequent_words=4, spelling_classes=3, dimensions=2, block_bytes=500)
+    found = sorted(score_texts(frame(spark, enumerate(texts)), F.expr("doc_id < 2"), settings).collect())
+    expected = [sum(map(log_probability, own, [b"", *own], [b"", b"", *own])) for own in tokens]
+    assert [row.score for row in found] == pytest.approx(expected, abs=1e-3)
+
+
 def test_the_model_learns_word_order(spark):
     draw = random.Random(0)
     counting = [[f"w{(start + step) % 30}" for step in range(100)] for start in draw.choices(range(30), k=600)]
