@@ -9,7 +9,7 @@ from firmatlas.functions.expressions import columns, literal, mapped, named, one
 from firmatlas.jobs.load_csv_tables import PORTAL_ENDING, SHEET_ENDING, load_portal_tables, load_sheet_exports
 from firmatlas.jobs.load_slices import SLICE_NAME, load_statistic_slices
 from firmatlas.operators.frames import constant_rows
-from firmatlas.operators.side_sources import GZIPPED_TABLES, SHEET_TABLES, SLICED_TABLES
+from firmatlas.operators.side_sources import GZIPPED_TABLES, SHEET_TABLES, SLICED_TABLES, URBAN_SURVEY
 from firmatlas.operators.snapshots import latest_deliveries
 from firmatlas.session import concurrently
 from firmatlas.sources.deliveries import with_sha256
@@ -18,7 +18,8 @@ from firmatlas.sources.warehouse import Warehouse
 SIDE_MANIFEST = "side_manifest"
 MANIFEST_TYPES = {"month": "string", "table_name": "string", "bytes": "bigint", "sha256": "string", "status": "string"}
 
-LOADERS = {load_portal_tables: GZIPPED_TABLES, load_sheet_exports: SHEET_TABLES, load_statistic_slices: SLICED_TABLES}
+SHEETS = (*SHEET_TABLES, URBAN_SURVEY)
+LOADERS = {load_portal_tables: GZIPPED_TABLES, load_sheet_exports: SHEETS, load_statistic_slices: SLICED_TABLES}
 
 
 def load_side_sources(warehouse: Warehouse, deliveries: DataFrame) -> list[DataFrame]:
@@ -53,6 +54,6 @@ def load_side_tables(warehouse: Warehouse, deliveries: DataFrame, tables: Collec
 
 def _side_table(name: str) -> str:
     """The side table that a file of this name belongs to, if it is that table's kind of file."""
-    whole = {table + PORTAL_ENDING: table for table in GZIPPED_TABLES} | {t + SHEET_ENDING: t for t in SHEET_TABLES}
+    whole = {table + PORTAL_ENDING: table for table in GZIPPED_TABLES} | {t + SHEET_ENDING: t for t in SHEETS}
     sliced = f"regexp_extract({name}, {literal(SLICE_NAME)}, 1)"
     return f"if({one_of(sliced, SLICED_TABLES)}, {sliced}, {mapped(name, whole)})"

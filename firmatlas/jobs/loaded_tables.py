@@ -9,7 +9,7 @@ from firmatlas.functions.cleaning import clean
 from firmatlas.functions.expressions import one_of
 from firmatlas.jobs.side_tables import edition, read_side_table
 from firmatlas.operators.frames import stacked
-from firmatlas.operators.side_sources import GZIPPED_TABLES, SLICED_TABLES, STATISTICS, WHOLE_TABLES, statistic_cells
+from firmatlas.operators.side_sources import SIDE_TABLES, SLICED_TABLES, WHOLE_TABLES, statistic_cells
 from firmatlas.operators.snapshots import LOAD_KEY, load_key
 from firmatlas.sources.raw_tables import raw_table, with_raw_tables
 from firmatlas.sources.schemas import MONTH, REGISTRY_TABLES
@@ -19,7 +19,7 @@ from firmatlas.sources.warehouse import Warehouse
 
 def editions_at(warehouse: Warehouse, month: str | None = None) -> Editions:
     """The month of each loaded side table's edition: its latest, or the one that stood at ``month``."""
-    return {name: found for name in GZIPPED_TABLES + STATISTICS if (found := edition(warehouse, name, month))}
+    return {name: found for name in SIDE_TABLES if (found := edition(warehouse, name, month))}
 
 
 def as_built(tables: SourceTables, warehouse: Warehouse) -> SourceTables:

@@ -5,7 +5,7 @@ text. A refused file is only a warning: readers go on seeing the latest month th
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firmatlas.functions.dates import NOW_IN_UTC
 from firmatlas.functions.expressions import aliased
+from firmatlas.operators.side_sources import URBAN_SURVEY
 from firmatlas.session import concurrently
 from firmatlas.sources.schemas import all_text
 from firmatlas.sources.tables import empty_table
@@ -21,6 +22,8 @@ from firmatlas.sources.warehouse import Draft, Warehouse
 log = logging.getLogger(__name__)
 
 LINEAGE = {"arquivo_origem": "name", "ingerido_em": NOW_IN_UTC}
+# In these tables the first of several rows counts, and Parquet would not keep their order.
+ROW_ORDER = {URBAN_SURVEY: {"id_linha": "record_id"}}
 CELL_FIELDS = ("d1c", "d2c", "d3c", "d4c", "d5c", "d6c", "v")
 CELL_SCHEMA = f"{all_text(CELL_FIELDS)}, arquivo_origem string, ingerido_em timestamp_ntz"
 
@@ -48,7 +51,8 @@ def publish_side_tables(
 
     def draft(table: Row) -> Draft:
         rows, cells = content(table)
-        values = dict(zip(_storable(table.column_names), cells)) | LINEAGE
+        added = LINEAGE | (ROW_ORDER.get(table.table_name, {}) if "record_id" in rows.columns else {})
+        values = dict(zip(_storable(table.column_names, added), cells)) | added
         stored = rows.select(*(F.expr(value).alias(name) for name, value in values.items()))
         return warehouse.draft(f"side_{table.table_name}/{table.month}", stored)
 
@@ -66,9 +70,9 @@ def if_published(*details: str) -> list[str]:
     return aliased(**{name: f"CASE WHEN status = 'published' THEN {name} END" for name in details})
 
 
-def _storable(names: Sequence[str]) -> list[str]:
+def _storable(names: Sequence[str], reserved: Iterable[str]) -> list[str]:
     """Parquet needs distinct names, so a blank or repeated one gets its position appended."""
-    taken, result = {"", *LINEAGE}, []
+    taken, result = {"", *reserved}, []
     for position, name in enumerate(names, 1):
         while name.lower() in taken:
             name = f"{name}_{position}"

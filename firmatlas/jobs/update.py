@@ -22,7 +22,7 @@ from firmatlas.jobs.loaded_tables import editions_at, with_loaded_tables
 from firmatlas.jobs.quality import audit_stored_tables, record_run, run_checks
 from firmatlas.jobs.series import expire_raw_months
 from firmatlas.jobs.side_tables import edition
-from firmatlas.operators.side_sources import GZIPPED_TABLES, STATISTICS
+from firmatlas.operators.side_sources import GZIPPED_TABLES, SIDE_TABLES, STATISTICS
 from firmatlas.registry import Directories, Registry, built_registry
 from firmatlas.session import concurrently
 from firmatlas.sources.storage import materialize
@@ -120,7 +120,7 @@ def _load(warehouse: Warehouse, deliveries: DataFrame, months: list[str], tables
     manifest = load_archives(warehouse, deliveries, months)
     refused = manifest.where("NOT published").select("month", "entity").collect()
     side_files = deliveries.where(f"month <= {literal(months[-1])}")
-    entries = load_side_tables(warehouse, side_files, GZIPPED_TABLES + STATISTICS)
+    entries = load_side_tables(warehouse, side_files, SIDE_TABLES)
     refused += [entry[:2] for entry in entries if entry.status != "published" and entry.table_name in GZIPPED_TABLES]
     # In a folder of source tables, metro regions are a column of the towns.
     needed = [name for name in GZIPPED_TABLES if name.replace("regioes_metropolitanas", "municipio") not in tables]

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from firmatlas.functions.cleaning import integer
 from firmatlas.functions.expressions import columns, named
 from firmatlas.operators.joins import lookup
-from firmatlas.sources.schemas import ACTIVITY_COLUMNS, BORDER_COLUMNS, TOWN_COLUMNS, TOWN_YEAR_COLUMNS, TRIP_THEMES
+from firmatlas.sources.schemas import (
+    ACTIVITY_COLUMNS,
+    ATTRACTION_COLUMNS,
+    BORDER_COLUMNS,
+    INFLUENCE_COLUMNS,
+    TOWN_COLUMNS,
+    TOWN_YEAR_COLUMNS,
+    TRIP_THEMES,
+)
 
 Reader = Callable[..., DataFrame]
 
@@ -20,6 +28,9 @@ GZIPPED_TABLES = ("municipio", "regioes_metropolitanas", "cnae_2", "municipio_an
 SLICED_TABLES = ("cempre", "renda")
 SHEET_TABLES = ("regic_ligacoes",)
 STATISTICS = (*SLICED_TABLES, *SHEET_TABLES)
+# A sheet that no built table depends on. Metrics and the reports on attraction and influence read it as it was loaded.
+URBAN_SURVEY = "regic_cidades"
+SIDE_TABLES = (*GZIPPED_TABLES, *STATISTICS, URBAN_SURVEY)
 
 
 def town_directory(read: Reader) -> DataFrame:
@@ -39,6 +50,12 @@ def statistic_cells(read: Reader, table: str) -> DataFrame:
     return read(table, "d1c", "d2c", "d3c", "d4c", "d4n", "d5c", "d6c", "v").selectExpr(f"'{table}' AS tabela", "*")
 
 
+def urban_survey(read: Reader) -> DataFrame:
+    """The survey's rows. Their ``id_linha`` ascends in the order of the sheet, which settles a town listed twice."""
+    names = ("codmun", "arranjo_populacional", "regiao_de_influencia", *INFLUENCE_COLUMNS, *ATTRACTION_COLUMNS)
+    return read(URBAN_SURVEY, "id_linha", *names)
+
+
 # The source tables that a side table of the same name stands for.
 WHOLE_TABLES: dict[str, Callable[[Reader], DataFrame]] = {
     "municipio": town_directory,
@@ -46,4 +63,5 @@ WHOLE_TABLES: dict[str, Callable[[Reader], DataFrame]] = {
     "municipio_ano": lambda read: read("municipio_ano", *TOWN_YEAR_COLUMNS),
     "vizinhanca_municipio": lambda read: read("vizinhanca_municipio", *BORDER_COLUMNS),
     "regic_ligacoes": lambda read: read("regic_ligacoes", "id", "mun_origem", "mun_destino", *TRIP_THEMES),
+    URBAN_SURVEY: urban_survey,
 }
