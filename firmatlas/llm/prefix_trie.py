@@ -67,7 +67,7 @@ def build_prefix_trie(
     Neither ``block_bytes`` nor ``storey``, the most turns in one row, changes the result.
     """
     with Steps(turns.sparkSession) as steps:
-        short, long = split_by_size(_coded_turns(turns), "conv_id", storey, steps)
+        short, long = split_by_size(steps.store(_coded_turns(turns)), "conv_id", storey, steps)
         if conv_ids is not None:
             listed = conv_ids.select(F.col("conv_id").cast("long")).where("conv_id IS NOT NULL")
             short = short.unionByName(listed, allowMissingColumns=True)
