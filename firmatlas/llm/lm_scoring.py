@@ -6,7 +6,8 @@ words have their add-one frequencies, with one place for the unseen. So the mode
 vocabulary, which grows with the corpus and stays a distributed table; only the network is broadcast.
 
 Texts are split once, into stored blocks with a vocabulary of their own. Counts are exchanged once per block and
-word, so the most frequent word is no heavier in a shuffle than any other that most blocks use.
+word, so the most frequent word is no heavier in a shuffle than any other that most blocks use. The blocks
+themselves are never shuffled: the counts of their words travel to them.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmatlas.llm.arrays import as_lists, offsets_of, struct_lists, sums
+from firmatlas.llm.arrays import as_lists, offsets_of, sums
 from firmatlas.llm.log_bilinear import END, LogBilinear
-from firmatlas.llm.runtime import Batches, Columns, Steps, map_partitions, map_slices, stored
+from firmatlas.llm.runtime import Batches, Columns, Settled, Steps, map_partitions, map_slices, stored
 from firmatlas.llm.words import SPACED_FOLDED, Texts, Words
 from firmatlas.sources.storage import WIDE_ROWS
 
@@ -71,21 +72,28 @@ def score_texts(documents: DataFrame, held_out: Column | None = None, settings=M
     texts = documents.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
     with Steps(documents.sparkSession) as steps:
         split = map_slices(texts, partial(_split_block, settings.spelling_classes), BLOCK, limit=settings.block_bytes)
-        blocks = steps.store(split.withColumn("block", F.monotonically_increasing_id()), WIDE_ROWS)
-        uses = blocks.selectExpr("inline(arrays_zip(words, classes, counts)) AS (word, class, count)")
+        blocks = steps.settle(split.withColumn("block", F.monotonically_increasing_id()), WIDE_ROWS)
+        uses = blocks.rows.selectExpr("inline(arrays_zip(words, classes, counts)) AS (word, class, count)")
         vocabulary = steps.store(uses.where("count > 0").groupBy("word", "class").agg(F.sum("count").alias("count")))
-        trained = _trained(_untrained(vocabulary, settings), blocks, settings)
+        trained = _trained(_untrained(vocabulary, settings), blocks.rows, settings)
         model = documents.sparkSession.sparkContext.broadcast(trained)
-        known = (
-            blocks.selectExpr("block", "posexplode(words) AS (number, word)")
-            .join(vocabulary.hint("shuffle_hash"), "word")
-            .groupBy("block")
-            .agg(F.expr("collect_list(struct(number, count)) AS known"))
-        )
-        counted = blocks.drop("counts").join(steps.store(known, WIDE_ROWS).hint("merge"), "block", "left")
         schema = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
             base_score double, score double"""
-        return stored(map_partitions(counted, partial(_score_blocks, model), schema))
+        return stored(map_partitions(_with_counts(blocks, vocabulary), partial(_score_blocks, model), schema))
+
+
+def _with_counts(blocks: Settled, vocabulary: DataFrame) -> DataFrame:
+    """Every block with the ``known`` numbers of its words that were seen in training, and their ``totals``."""
+    uses = blocks.rows.selectExpr("home", "block AS counted", "posexplode(words) AS (number, word)")
+    counts = (
+        blocks.route(uses.join(vocabulary.hint("shuffle_hash"), "word"))
+        .groupBy("home", "counted")
+        .agg(F.expr("collect_list(struct(number, count)) AS found"))
+        .selectExpr("home AS address", "counted", "found.number AS known", "found.count AS totals")
+    )
+    # As an equality, the block would become a second join key, and Spark would shuffle the buckets by both.
+    own_counts = F.expr("home = address AND block BETWEEN counted AND counted")
+    return blocks.rows.drop("counts").join(counts.hint("shuffle_hash"), own_counts, "left")
 
 
 def _split_block(classes: int, rows: pa.RecordBatch) -> Columns:
@@ -176,8 +184,7 @@ def _score_blocks(shared: Broadcast, batches: Batches) -> Iterator[Columns]:
     model = shared.value
     for block in _Block.each(batches, model):
         counts, offsets = np.zeros(len(block.word_units), np.int64), offsets_of(block.lengths)
-        _, known = struct_lists(block.row["known"].fill_null([]))
-        counts[known["number"]] = known["count"]
+        counts[block.row["known"].flatten().to_numpy()] = block.row["totals"].flatten().to_numpy()
         spelling_class = block.word_units - len(model.shortlist)
         within_unit = np.log10((counts + 1) / model.class_totals[spelling_class.clip(0)]) * (spelling_class >= 0)
         of_unit = model.network.log_probabilities(block.contexts, block.units) / np.log(10)

@@ -2,10 +2,12 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -18,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmatlas.llm.arrays import portions
+from firmatlas.sources.buckets import read_bucketed, save_bucketed
 from firmatlas.sources.storage import Scratch, scratch_folder
 
 SLICE_BYTES = 2 << 20
@@ -26,17 +29,32 @@ Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
 
 _LARGE_TYPES = "spark.sql.execution.arrow.useLargeVarTypes"
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _STEP_SETTINGS = {
     # Nothing reads the shuffle files of a step again once it is stored.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A task works on one slice at a time, so larger batches would only hold memory outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+    # A task that fills one bucket need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 _settings_lock = threading.Lock()
 _running_steps: Counter[SparkSession] = Counter()
 _own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
+@dataclass(frozen=True)
+class Settled:
+    """Stored ``rows`` that are too wide to shuffle, bucketed by their column ``home``."""
+
+    rows: DataFrame
+    buckets: int
+
+    def route(self, frame: DataFrame) -> DataFrame:
+        """Deal another frame's rows to the buckets by their ``home``, so that a join on it moves nothing else."""
+        return frame.repartition(self.buckets, "home")
+
+
 class Steps(Scratch):
     """The stored steps of an operator. The session's settings are changed only while one is computed."""
 
@@ -44,6 +62,21 @@ class Steps(Scratch):
         with _step_settings(frame.sparkSession):
             return super().store(frame, options)
 
+    def settle(self, frame: DataFrame, options: Mapping[str, str] | None = None) -> Settled:
+        """Store every partition as a bucket of its own, without a shuffle.
+
+        So buckets grow in number with the data, and partitions share one only beyond the session's most buckets.
+        """
+        spark, folder = frame.sparkSession, str(self.folder / uuid.uuid4().hex)
+        buckets = min(max(frame.rdd.getNumPartitions(), 1), int(spark.conf.get(_MOST_BUCKETS)))
+        homes = _keys_of_distinct_buckets(spark, buckets)
+        home = f"bigint(array({', '.join(map(str, homes))})[spark_partition_id() % {len(homes)}])"
+        rows = frame.withColumn("home", F.expr(home))
+        with _step_settings(spark):
+            save_bucketed(spark, "home", buckets, rows.write.format("parquet").options(**(options or {})), folder)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        return Settled(read_bucketed(spark, "home", buckets, schema, folder), buckets)
+
 
 def stored(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """A step that a result still reads, and which therefore lasts until the application ends."""
@@ -122,6 +155,12 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
                     spark.conf.set(name, value)
 
 
+def _keys_of_distinct_buckets(spark: SparkSession, buckets: int) -> list[int]:
+    """At most one key per bucket. Twenty tries for each leave hardly any bucket out, and that one would stay empty."""
+    tries = spark.range(0, 20 * buckets, numPartitions=1)
+    return sorted(key for _, key in tries.groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(F.min("id")).collect())
+
+
 def _typed(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -13,6 +14,7 @@ from firmatlas.llm.lm_scoring import ModelSettings, score_texts
 from firmatlas.llm.log_bilinear import LogBilinear
 from firmatlas.llm.words import Texts
 from tests.llm.corpus import frame, odd_rows, prose
+from tests.support import physical_plan
 
 
 @pytest.fixture
@@ -94,6 +96,13 @@ def test_scores_are_those_of_a_softmax_for_every_token(spark, monkeypatch):
     assert [row.score for row in found] == pytest.approx(expected, abs=1e-3)
 
 
+def test_counts_travel_to_the_blocks_which_stay_in_place(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "stored", physical_plan)
+    plan = score_texts(frame(spark, [(number, prose(number, 50)) for number in range(20)], partitions=5))
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["home", "word", "word"]
+    assert "SelectedBucketsCount: 5 out of 5" in plan and "Sort" not in plan and "BroadcastExchange" not in plan
+
+
 def test_the_model_learns_word_order(spark):
     draw = random.Random(0)
     counting = [[f"w{(start + step) % 30}" for step in range(100)] for start in draw.choices(range(30), k=600)]

@@ -1,7 +1,11 @@
 from functools import partial
 
-from firmatlas.llm.runtime import stored
+import pytest
+from pyspark.sql import functions as F
+
+from firmatlas.llm.runtime import Steps, stored
 from firmatlas.session import concurrently
+from tests.support import bag, rows_shuffled
 
 
 def test_steps_that_run_side_by_side_leave_the_settings_as_they_were(spark, setting):
@@ -9,3 +13,14 @@ def test_steps_that_run_side_by_side_leave_the_settings_as_they_were(spark, sett
     setting(name, "77m")
     concurrently(spark, (partial(stored, spark.range(0, 10**size, 1, 1)) for size in range(7)))
     assert spark.conf.get(name) == "77m"
+
+
+@pytest.mark.parametrize(("most_buckets", "buckets"), [(100, 12), (4, 4)])
+def test_settled_rows_fill_their_buckets_evenly_and_are_joined_in_place(spark, setting, most_buckets, buckets):
+    setting("spark.sql.sources.bucketing.maxBuckets", str(most_buckets))
+    with Steps(spark) as steps:
+        settled = steps.settle(spark.range(0, 1200, numPartitions=12))
+        notes = steps.store(settled.rows.groupBy("home").count())
+        joined = settled.rows.join(settled.route(notes).hint("shuffle_hash"), "home")
+        assert rows_shuffled(spark, joined.collect) == settled.buckets == buckets
+        assert bag(joined.select(F.spark_partition_id())) == {(task,): 1200 // buckets for task in range(buckets)}
