@@ -105,16 +105,29 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def shared_positions(left: Column, right: Column) -> Column:
-    """Where the hashes of ``left`` recur: their ``position``, and as ``other_position`` the first in ``right``."""
+    """Where the hashes of ``left`` recur: their ``position``, and as ``other_position`` the first in ``right``.
+
+    Each is found by bisection, so two very long texts are not compared entry by entry.
+    """
+
+    def located(ordered: Column) -> Column:
+        bits = F.length(F.bin(F.size(ordered)))
+        strides = F.transform(_range(bits), lambda bit: F.pow(2, bits - 1 - bit).cast("int"))
 
-    def located(hashes: Column) -> Column:
         def place(own: Column) -> Column:
-            other = F.get(right, F.array_position(hashes, own["hash"]).cast("int") - 1)
-            return F.struct(own["position"].alias("position"), other["position"].alias("other_position"))
+            def advance(smaller: Column, stride: Column) -> Column:
+                passed = F.get(ordered, smaller + stride - 1)["hash"] < own["hash"]
+                return F.when(passed, smaller + stride).otherwise(smaller)
+
+            def match(smaller: Column) -> Column:
+                return F.when(F.get(ordered, smaller)["hash"] == own["hash"], F.get(ordered, smaller)["position"])
+
+            other = F.aggregate(strides, F.lit(0), advance, match)
+            return F.struct(own["position"].alias("position"), other.alias("other_position"))
 
         return F.filter(F.transform(left, place), lambda found: found["other_position"].isNotNull())
 
-    return _let(right["hash"], located)
+    return _let(F.sort_array(right), located)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
