@@ -102,9 +102,10 @@ def _load(
     largest_month = max(sum(load.bytes for load in loads if load.month == other.month) for other in loads)
     with Scratch(warehouse.spark) as scratch:
         unpacked = UnpackedFiles.of(chosen, REGISTRY_SEPARATOR, scratch, options.block_bytes)
-        roots = unpacked.first_lines(SAMPLE_FRACTION).selectExpr("entity", f"{LIKELY_ROOT} AS root")
+        sample = unpacked.first_lines(SAMPLE_FRACTION)
+        roots = sample.selectExpr("entity", f"{LIKELY_ROOT} AS root")
         layout = RootLayout.fitting(warehouse, roots, options.buckets, sampled_from=largest_month)
-        parsed = ParsedRecords.write(warehouse, unpacked.registry_records(), layout)
+        parsed = ParsedRecords.write(warehouse, unpacked.registry_records(), layout, sample)
     for file in unpacked.verdicts:
         if file.verdict != "sound" or file.open_block is not None:
             fault = "a quote stays open to its end" if file.verdict == "sound" else file.verdict

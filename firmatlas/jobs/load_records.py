@@ -30,9 +30,18 @@ class ParsedRecords:
     written: Draft
 
     @classmethod
-    def write(cls, warehouse: Warehouse, records: DataFrame, layout: RootLayout = RootLayout()) -> "ParsedRecords":
-        """One scan serves all entities and months. Records go to their buckets as text, and are parsed there."""
-        rows = parse_records(layout.dealt(records.where("entity IS NOT NULL"), LIKELY_ROOT))
+    def write(
+        cls,
+        warehouse: Warehouse,
+        records: DataFrame,
+        layout: RootLayout = RootLayout(),
+        sample: DataFrame | None = None,
+    ) -> "ParsedRecords":
+        """One scan serves all entities and months. Records go to their buckets as text, and are parsed there.
+
+        Where counting the records would mean reading their text, a ``sample`` of them sizes the tasks.
+        """
+        rows = parse_records(layout.dealt(records.where("entity IS NOT NULL"), LIKELY_ROOT, "month", sample))
         rows = rows.withColumns(columns(record_id="if(well_formed, NULL, record_id)")).drop("well_formed")
         return cls(warehouse, write_raw(warehouse, rows, layout, is_rejected="record_id IS NOT NULL"))
 

@@ -136,9 +136,9 @@ class UnpackedFiles:
         return self._records(LATIN_1).selectExpr("record_id", "piece", *lineage, "record")
 
     def first_lines(self, fraction: float) -> DataFrame:
-        """A sample of ``entity`` and ``record`` that costs no parsing: the lines with which each block starts."""
+        """A sample of ``month``, ``entity`` and ``record`` that costs no parsing: the first lines of each block."""
         heads = self.blocks.where("piece = 0").withColumns(columns(data=f"substr(data, 1, {fraction} * length(data))"))
-        return heads.selectExpr("entity", f"explode(split({LATIN_1}, '\\n')) AS record")
+        return heads.selectExpr("month", "entity", f"explode(split({LATIN_1}, '\\n')) AS record")
 
     def text_records(self) -> DataFrame:
         """The records of UTF-8 files, the first of each with ``record_id`` 0.

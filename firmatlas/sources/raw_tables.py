@@ -7,6 +7,7 @@ are spread evenly beside them instead, in a share of their own; their companies
 
 import hashlib
 import json
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import cached_property, partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmatlas.functions.expressions import columns, literal, mapped, named, one_of
-from firmatlas.operators.joins import hot_keys, source_bytes
+from firmatlas.operators.joins import SAMPLE_FRACTION, hot_keys, source_bytes
 from firmatlas.operators.staging import ROOT
 from firmatlas.sources.buckets import read_bucketed, save_bucketed
 from firmatlas.sources.footers import footer_totals
@@ -31,6 +32,8 @@ WHOLE, REJECTED, BUCKETED, HOT = "all", "rejected", "bucketed", "hot"
 
 # Compressed bytes of a load for each bucket. A load of less has so few companies that they are broadcast anyway.
 BUCKET_BYTES = 64 << 20
+# Rows of a bucket for one task to sort and write. Unpacked, a bucket is many times its compressed size.
+TASK_ROWS = 400_000
 # Stands for a missing date in the columns that are kept for their extremes, since a footer has none of nulls.
 NO_DAY = -(1 << 31)
 
@@ -69,18 +72,41 @@ class RootLayout(NamedTuple):
     def is_bucketed(self, root: str) -> str:
         return f"({one_of('entity', REGISTRY_TABLES)} AND {root} IS NOT NULL AND NOT {one_of(root, self.hot)})"
 
-    def dealt(self, rows: DataFrame, root: str) -> DataFrame:
-        """The rows in a task for each entity and bucket, and the unbucketed ones in as many more.
+    def dealt(self, rows: DataFrame, root: str, month: str = MONTH, sample: DataFrame | None = None) -> DataFrame:
+        """The rows in tasks of one entity and bucket, and the unbucketed ones in as many more as there are buckets.
 
-        This only keeps the files few and large. A row whose ``root`` was guessed wrong still gets into its bucket.
+        A bucket gets as many tasks as its rows need, judged by a count per month of them, or of a ``sample`` of
+        ``SAMPLE_FRACTION`` of them. This only sizes the tasks and files. A row whose ``root`` was guessed wrong
+        still gets into its bucket.
         """
         if not self.buckets:
             return rows
-        first = mapped("entity", {name: self.buckets * number for number, name in enumerate(REGISTRY_TABLES, 1)})
-        in_bucket = f"{first} + pmod(hash(likely_root), {self.buckets})"
+        load = f"concat_ws('/', entity, {month})"
+        counted, fraction = (rows, 1) if sample is None else (sample, SAMPLE_FRACTION)
+        sizes = counted.where(one_of("entity", REGISTRY_TABLES)).groupBy("entity", *named(load=load)).count().collect()
+        slices = _slices(sizes, self.buckets * TASK_ROWS * fraction)
+        first = mapped(load, {name: own.start for name, own in slices.items()})
+        count = mapped(load, {name: len(own) for name, own in slices.items()})
+        own_slice = f"coalesce(int({first}) + int(pmod(xxhash64(likely_root), int({count}))), 0)"
+        in_bucket = f"{own_slice} * {self.buckets} + pmod(hash(likely_root), {self.buckets})"
         task = f"if({self.is_bucketed('likely_root')}, {in_bucket}, spark_partition_id() % {self.buckets})"
         routed = rows.selectExpr("*", f"{root} AS likely_root").selectExpr("* EXCEPT (likely_root)", f"{task} AS task")
-        return routed.repartitionById(self.buckets * (len(REGISTRY_TABLES) + 1), F.col("task")).drop("task")
+        tasks = self.buckets * max((own.stop for own in slices.values()), default=1)
+        return routed.repartitionById(tasks, F.col("task")).drop("task")
+
+
+def _slices(sizes: Iterable[Row], capacity: float) -> dict[str, range]:
+    """The slices, of a task per bucket each, for every entity's month. Slice 0 is left for all other rows.
+
+    Small months of an entity share a slice, and only a month of more than ``capacity`` rows is cut into several.
+    """
+    slices, current, owner, room = {}, range(1), None, 0
+    for entity, load, rows in sorted(sizes):
+        if entity != owner or rows > room:
+            current = range(current.stop, current.stop + math.ceil(rows / capacity))
+            owner, room = entity, len(current) * capacity
+        slices[load], room = current, room - rows
+    return slices
 
 
 def raw_table(entity: str) -> str:

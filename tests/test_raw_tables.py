@@ -13,10 +13,11 @@ from firmatlas.jobs.loaded_tables import with_loaded_tables
 from firmatlas.jobs.series import import_history
 from firmatlas.operators import joins
 from firmatlas.registry import EVERY_MONTH, SUMMARY_TABLE
+from firmatlas.sources import raw_tables
 from firmatlas.sources.deliveries import stored_records
 from firmatlas.sources.footers import row_counts
-from firmatlas.sources.raw_tables import month_extremes, raw_table
-from firmatlas.sources.schemas import ENTITY_FIELDS, REGISTRY_TABLES, SITES, SOURCE_SCHEMAS
+from firmatlas.sources.raw_tables import RootLayout, month_extremes, raw_table
+from firmatlas.sources.schemas import ENTITY_FIELDS, MONTH, REGISTRY_TABLES, SITES, SOURCE_SCHEMAS
 from tests.comparison import assert_matches_statement
 from tests.landing import month_archives
 from tests.small_market import delivered_records, registry_rows
@@ -103,3 +104,35 @@ def test_tables_that_lie_differently_are_joined_the_usual_way(spark, warehouse,
     assert load("true", 8) == (True, {(True,): 19})
     assert not SHUFFLE_BY_ROOT.search(physical_plan(Registry(with_loaded_tables(market, warehouse)).fact()))
     assert load("entity = 'empresas'", 16) == (False, {(True,): 19})
+
+
+@pytest.mark.parametrize("months, is_sampled, files", [(1, False, 6), (12, False, 24), (3, True, 6)])
+def test_a_large_bucket_is_written_by_several_tasks_in_few_files(spark, months, is_sampled, files):
+    month = f"format_string('2026-%02d', 1 + id % {months}) AS {MONTH}"
+    rows = spark.range(2_100_000).selectExpr("id", f"'{SITES}' AS entity", f"string(id div {months}) AS root", month)
+    sample = {"sample": rows.where("id % 100 = 0")} if is_sampled else {}
+    dealt = RootLayout(2).dealt(rows, "root", **sample)
+    placed = dealt.selectExpr("spark_partition_id() AS task", MONTH, "pmod(hash(root), 2) AS bucket")
+    per_file, per_task = placed.groupBy(*placed.columns).count().collect(), Counter()
+    for file in per_file:
+        per_task[file.task] += file["count"]
+    assert per_task.total() == 2_100_000 and max(per_task.values()) < 400_000
+    assert len(per_file) == files
+
+
+@pytest.mark.parametrize("sampled", ["false", "id = 0"])
+def test_months_that_a_sample_misses_lose_no_row(spark, sampled):
+    month = f"get(array('2026-01', '2026-02'), int(id % 3)) AS {MONTH}"
+    rows = spark.range(30).selectExpr("id", f"'{SITES}' AS entity", "string(nullif(id, 7)) AS root", month)
+    assert bag(RootLayout(2).dealt(rows, "root", sample=rows.where(sampled))) == bag(rows)
+
+
+def test_buckets_of_several_files_give_the_same_rows_and_summary(spark, dirty_dir, warehouse, monkeypatch):
+    given = SourceTables(spark, dirty_dir)
+    month = Registry(given).month
+    monkeypatch.setattr(raw_tables, "TASK_ROWS", Registry(given).row_count("simples") // 4)
+    import_history(warehouse, given, buckets=2)
+    tables = with_loaded_tables(given, warehouse)
+    assert all(len(rows.inputFiles()) > 2 for rows in tables.storage.shares(month).bucketed.values())
+    assert all(bag(tables[name]) == bag(given[name]) for name in REGISTRY_TABLES)
+    assert_matches_statement(warehouse.read(SUMMARY_TABLE), "fact_monthly_summary", dirty_dir)
