@@ -96,3 +96,15 @@ def test_the_report_describes_the_remaining_bytes(spark, data_root):
             kept = kept[:start] + kept[end:]
         expected.append((doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert sorted(map(tuple, queries.removed_repeats(spark, folder).collect())) == expected
+
+
+def test_the_report_cuts_a_shared_passage_by_its_bytes_however_many_words_it_has(spark, tmp_path):
+    # Made-up passages: 100 words in 399 bytes, and 41 words of 220 characters in 400 bytes.
+    short, long = " ".join(str(number) for number in range(100, 200)), "жщфы " * 40 + "ю" * 20
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", prose(1, 200)]
+    frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.removed_repeats(spark, str(tmp_path)).collect())
+    kept = [texts[0], texts[1], "<>", "[]", texts[4]]
+    assert [row.n_bytes for row in found] == [401, 401, 402, 402, len(texts[4])]
+    assert [(row.n_removed, row.n_spans) for row in found] == [(0, 0), (0, 0), (400, 1), (400, 1), (0, 0)]
+    assert [row.kept_sha256 for row in found] == [hashlib.sha256(text.encode()).hexdigest() for text in kept]
